@@ -20,8 +20,15 @@ def counting_runs(lengths: np.ndarray) -> np.ndarray:
 
 def best_per_row(rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Indices and ranks from 0 of the ``k`` highest scores of each row; the earlier entry wins a tie."""
-    order = np.lexsort((-scores, rows))
-    ranks = counting_runs(np.bincount(rows))
+    if not len(rows):
+        return rows, rows
+    # Sorting by two keys is slow. Sorting one coarse key first finds the few entries that can be among the best.
+    coarse = rows - (scores - scores.min()) / (2 * np.ptp(scores) + 1)
+    lengths = np.bincount(rows)
+    bars = np.sort(coarse)[np.cumsum(lengths) - lengths + np.minimum(lengths, k) - 1]
+    close = np.flatnonzero(coarse <= bars[rows])
+    order = close[np.lexsort((-scores[close], rows[close]))]
+    ranks = counting_runs(np.bincount(rows[close]))
     return order[ranks < k], ranks[ranks < k]
 
 
@@ -75,19 +82,22 @@ class SparseRows:
         entries = np.arange(lengths.sum()) + np.repeat(shifts, lengths)
         return SparseRows(lengths, self.terms[entries], self.weights[entries])
 
+    def keep(self, wanted: np.ndarray) -> SparseRows:
+        """The vectors with only their ``wanted`` entries."""
+        return SparseRows(np.bincount(self.rows[wanted], minlength=len(self)), self.terms[wanted], self.weights[wanted])
+
     def strongest(self, k: int, priority: np.ndarray) -> SparseRows:
         """Each vector cut down to its ``k`` entries of highest ``priority``."""
-        entries, _ = best_per_row(self.rows, priority, k)
-        return SparseRows(np.minimum(self.lengths, k), self.terms[entries], self.weights[entries])
+        return self.keep(best_per_row(self.rows, priority, k)[0])
 
     def transposed(self, width: int) -> SparseRows:
         """One vector per term, whose ``terms`` are the positions of the vectors that hold it."""
         entries = np.argsort(self.terms, kind="stable")
         return SparseRows(np.bincount(self.terms, minlength=width), self.rows[entries], self.weights[entries])
 
-    def dense(self, width: int, order: str = "C") -> np.ndarray:
+    def dense(self, width: int) -> np.ndarray:
         """The vectors as the rows of a matrix."""
-        matrix = np.zeros((len(self), width), order=order)
+        matrix = np.zeros((len(self), width))
         matrix[self.rows, self.terms] = self.weights
         return matrix
 
@@ -100,7 +110,9 @@ class SparseRows:
     def dot_rows(self, matrix: np.ndarray, partners: np.ndarray) -> np.ndarray:
         """The dot product of each vector with the row of ``matrix`` that ``partners`` names for it."""
         products = matrix.ravel()[self.per_entry(partners * matrix.shape[1]) + self.terms] * self.weights
-        return np.bincount(self.rows, products, len(self)).astype(float, copy=False)
+        dots, filled = np.zeros(len(self)), self.lengths > 0
+        dots[filled] = np.add.reduceat(products, self.offsets[:-1][filled])
+        return dots
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """The matrix product of the vectors with ``matrix``, which has one row per term."""

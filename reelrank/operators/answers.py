@@ -35,11 +35,10 @@ def judge_answers(answers: DataFrame, ratings_to_collect: int = RATINGS_TO_COLLE
     order of their ids, which ends with a quit or once ``ratings_to_collect`` different movies are rated. Later
     onboarding answers are 'ignored'.
     """
-    alone = _judge_alone(answers)
+    judged = stage(_judge_alone(answers).distinct())
     too_late = F.col("phase") == ONBOARD
-    judged = alone.distinct()
     if ratings_to_collect > 0:
-        judged = lookup_join(judged, stage(_session_ends(alone, ratings_to_collect)), "profile", "left")
+        judged = lookup_join(judged, stage(_session_ends(judged, ratings_to_collect)), "profile", "left")
         too_late &= F.col("answer_id") > F.col("last_id")
     status = F.when(too_late, "ignored").otherwise(F.col("status"))
     rating = F.when(status == "accepted", F.col("rating"))
@@ -95,7 +94,8 @@ def upsert_ratings(saved: DataFrame, new: DataFrame) -> DataFrame:
 
 def session_profiles(answers: DataFrame, saved: DataFrame) -> DataFrame:
     """The profiles that typed names stand for, with their numbers of saved ratings and of answers."""
-    typed = answers.groupBy(profile_name("profile").alias("profile")).agg(F.countDistinct("answer_id").alias("n_answers"))
+    n_answers = F.countDistinct("answer_id").alias("n_answers")
+    typed = answers.groupBy(profile_name("profile").alias("profile")).agg(n_answers)
     n_saved = F.coalesce("count", F.lit(0)).cast("int")
     return typed.join(saved.groupBy("profile").count(), "profile", "left").select(
         "profile", n_saved.alias("n_saved"), (n_saved == 0).alias("is_new"), "n_answers"

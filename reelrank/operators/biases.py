@@ -20,16 +20,16 @@ def fit_biases(rows: DataFrame, penalty: float = 10.0, tolerance: float = 8e-5)
     pairs = stage(rows.groupBy("user_id", "movie_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total")))
     mean = pairs.agg(F.sum("total") / F.sum("n")).first()[0] or 0.0
 
-    def best_answer(key: str, known: DataFrame) -> DataFrame:
-        residual = F.sum(F.col("total") - F.col("n") * (mean + F.col("bias")))
-        return stage(known.groupBy(key).agg(F.sum("n").alias("n_rows"), (residual / (F.sum("n") + penalty)).alias("bias")))
+    def best_answer(key: str, with_other_bias: DataFrame) -> DataFrame:
+        bias = F.sum(F.col("total") - F.col("n") * (mean + F.col("bias"))) / (F.sum("n") + penalty)
+        return stage(with_other_bias.groupBy(key).agg(F.sum("n").alias("n_rows"), bias.alias("bias")))
 
-    assumed = best_answer("movie_id", pairs.withColumn("bias", F.lit(0.0))).drop("n_rows")
+    assumed = best_answer("movie_id", pairs.withColumn("bias", F.lit(0.0)))
     while True:
-        users = best_answer("user_id", lookup_join(pairs, assumed, "movie_id"))
+        users = best_answer("user_id", lookup_join(pairs, assumed.drop("n_rows"), "movie_id"))
         movies = best_answer("movie_id", lookup_join(pairs, users.drop("n_rows"), "user_id"))
         fitted = _labelled(users, "user").unionByName(_labelled(movies, "movie"))
-        before = assumed.select(F.lit("movie").alias("subject"), F.col("movie_id").alias("subject_id"), F.col("bias").alias("before"))
+        before = _labelled(assumed, "movie").withColumnRenamed("bias", "before")
         signed_bias = F.when(F.col("subject") == "user", F.col("bias")).otherwise(-F.col("bias"))
         compared = fitted.join(before, ["subject", "subject_id"], "left")
         change, imbalance = compared.agg(F.max(F.abs(F.col("bias") - F.col("before"))), F.avg(signed_bias)).first()
@@ -37,7 +37,7 @@ def fit_biases(rows: DataFrame, penalty: float = 10.0, tolerance: float = 8e-5)
             return fitted
         # Moving a constant from all users to all movies changes no prediction, so sweeps alone would be slow to
         # find the split with the least penalty. This step goes there at once.
-        assumed = movies.select("movie_id", (F.col("bias") + imbalance).alias("bias"))
+        assumed = movies.withColumn("bias", F.col("bias") + imbalance)
 
 
 def _labelled(biases: DataFrame, subject: str) -> DataFrame:

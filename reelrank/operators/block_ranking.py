@@ -12,7 +12,13 @@ from reelrank.functions.ratings import RANK_DECIMALS
 from reelrank.functions.sparse import VECTOR_COLUMNS, SparseRows, best_per_row, counting_runs
 
 # Cells of the largest matrix that a task builds; queries are ranked in chunks that respect it.
-_CHUNK_CELLS = 3_000_000
+_CHUNK_CELLS = 1_500_000
+# Sparse arithmetic is done in pieces of this many cells or pairs, which stay in the processor's cache.
+_CACHED_CELLS = 60_000
+_CACHED_PAIRS = 1_000
+# A term that more than this share of all pairs have in common is cheaper to multiply densely.
+_COMMON_SHARE = 0.002
+_MAX_COMMON_TERMS = 768
 
 # Parallel arrays of a query's position, a movie's position and their cosine.
 _Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -26,9 +32,9 @@ class Shortlisting:
     The best movies by those terms alone, ``surplus`` times the length of the list, are then scored exactly.
     """
 
-    champions: int = 64
-    probes: int = 48
-    surplus: int = 3
+    champions: int = 128
+    probes: int = 20
+    surplus: int = 4
 
     @staticmethod
     def promise(prior, weight, gain: float):
@@ -47,8 +53,8 @@ class BlockRanker:
     shortlisting: Shortlisting | None
 
     def __call__(self, asked: pa.Table, movies: pa.Table) -> pa.Table:
-        """``asked`` holds the queries and, in the rows that have a ``movie_id``, the pairs to exclude."""
-        queries = asked.filter(pc.is_null(asked["movie_id"]))
+        """``asked`` holds the queries and, in rows without an ``offset``, the movies that each has ``excluded``."""
+        queries = asked.filter(pc.is_valid(asked["offset"]))
         movies = movies.sort_by([*((name, "descending") for name in self.tie_breakers), ("movie_id", "ascending")])
         query_vectors, movie_vectors = SparseRows.from_arrow(queries), SparseRows.from_arrow(movies)
         offset, prior = queries["offset"].to_numpy(), movies["prior"].to_numpy()
@@ -56,7 +62,7 @@ class BlockRanker:
         if self.shortlisting:
             search = _ChampionSearch(movie_vectors, prior, width, self.gain, self.shortlisting)
         else:
-            search = _ExactSearch(movie_vectors, prior, width, self.gain)
+            search = _ExactSearch(movie_vectors, prior, width, self.gain, query_vectors)
 
         excluded = self._excluded_cells(asked, queries, movies)
         shown = movies.drop_columns(["prior", *VECTOR_COLUMNS])
@@ -73,32 +79,51 @@ class BlockRanker:
             columns |= {name: shown[name].take(movie[best]) for name in shown.column_names}
             columns |= {"rank": pa.array(rank + 1, pa.int32()), "score": score[best], "similarity": cosine[best]}
             lists.append(pa.table(columns))
-        return pa.concat_tables(lists) if lists else pa.table({})
+        return pa.concat_tables(lists).combine_chunks() if lists else pa.table({})
 
     def _excluded_cells(self, asked: pa.Table, queries: pa.Table, movies: pa.Table) -> np.ndarray:
         """The excluded pairs as ascending cell numbers of the matrix of queries by movies."""
-        query = pc.index_in(asked[self.key], value_set=queries[self.key]).cast(pa.int64())
-        movie = pc.index_in(asked["movie_id"], value_set=movies["movie_id"])
+        owner = pc.index_in(asked[self.key], value_set=queries[self.key]).cast(pa.int64())
+        query = owner.take(pc.list_parent_indices(asked["excluded"]))
+        movie = pc.index_in(pc.list_flatten(asked["excluded"]), value_set=movies["movie_id"])
         return np.sort(pc.add(pc.multiply(query, len(movies)), movie).drop_null().to_numpy())
 
 
-@dataclass(frozen=True)
 class _ExactSearch:
-    movies: SparseRows
-    prior: np.ndarray
-    width: int
-    gain: float
+    """Terms that most pairs share, such as genres, are multiplied as matrices; the others use an inverted index."""
+
+    def __init__(self, movies: SparseRows, prior: np.ndarray, width: int, gain: float, queries: SparseRows):
+        self.prior, self.width, self.gain = prior, width, gain
+        n_pairs = np.bincount(movies.terms, minlength=width) * np.bincount(queries.terms, minlength=width)
+        commonest = np.argsort(-n_pairs, kind="stable")[:_MAX_COMMON_TERMS]
+        self.common = commonest[n_pairs[commonest] > _COMMON_SHARE * len(movies) * len(queries)]
+        postings = movies.transposed(width)
+        self.common_postings = postings.take(self.common).dense(len(movies))
+        self.rare_postings = postings.keep(~np.isin(postings.rows, self.common))
 
     def contenders(self, queries: SparseRows, excluded: np.ndarray, k: int) -> _Pairs:
         """Each query's best ``k`` movies, and all that may tie with the last of them."""
-        cosines = self.movies.times(queries.dense(self.width, order="F").T).T
-        scores = np.multiply(cosines, self.gain, order="C")
+        cosines = queries.dense(self.width)[:, self.common] @ self.common_postings
+        for few in np.array_split(np.arange(len(queries)), cosines.size // _CACHED_CELLS + 1):
+            entries = queries.take(few)
+            hits = self.rare_postings.take(entries.terms)
+            cosines[few] += hits.sum_by(entries.rows, entries.weights, (len(few), len(self.prior)))
+        scores = self.gain * cosines
         scores += self.prior
         scores.ravel()[excluded] = -np.inf
-        place = max(len(self.movies) - k, 0)
-        bars = np.partition(scores, place, axis=1)[:, place] - 2 * 10.0**-RANK_DECIMALS
-        query, movie = np.nonzero(scores > bars[:, None])
-        return query, movie, cosines[query, movie]
+        place = max(len(self.prior) - k, 0)
+        bars = np.partition(scores, place, axis=1)[:, [place]] - 2 * 10.0**-RANK_DECIMALS
+        cells = np.flatnonzero(scores > bars)
+        return *np.divmod(cells, len(self.prior)), cosines.ravel()[cells]
+
+
+def _cosines(queries: np.ndarray, query: np.ndarray, movies: SparseRows, movie: np.ndarray) -> np.ndarray:
+    """The dot products of pairs of a row of ``queries`` and a movie."""
+    cosines = np.empty(len(query))
+    for start in range(0, len(query), _CACHED_PAIRS):
+        pairs = slice(start, start + _CACHED_PAIRS)
+        cosines[pairs] = movies.take(movie[pairs]).dot_rows(queries, query[pairs])
+    return cosines
 
 
 class _ChampionSearch:
@@ -116,7 +141,8 @@ class _ChampionSearch:
         hits = self.champions.take(probes.terms)
         hit_cells = hits.per_entry(probes.rows * n_movies) + hits.terms
         n_fillers = np.minimum(size + np.bincount(excluded // n_movies, minlength=len(queries)), n_movies)
-        filler_cells = np.repeat(np.arange(len(queries)) * n_movies, n_fillers) + self.by_prior[counting_runs(n_fillers)]
+        fillers = self.by_prior[counting_runs(n_fillers)]
+        filler_cells = np.repeat(np.arange(len(queries)) * n_movies, n_fillers) + fillers
 
         cells, slots = np.unique(np.concatenate([hit_cells, filler_cells]), return_inverse=True)
         overlap = np.bincount(slots[: len(hit_cells)], hits.per_entry(probes.weights) * hits.weights, len(cells))
@@ -124,4 +150,4 @@ class _ChampionSearch:
         query, movie = np.divmod(cells[allowed], n_movies)
         chosen = np.sort(best_per_row(query, self.prior[movie] + self.gain * overlap[allowed], size)[0])
         query, movie = query[chosen], movie[chosen]
-        return query, movie, self.movies.take(movie).dot_rows(queries.dense(self.width), query)
+        return query, movie, _cosines(queries.dense(self.width), query, self.movies, movie)

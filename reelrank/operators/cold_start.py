@@ -17,7 +17,7 @@ from reelrank.operators.joins import lookup_join
 from reelrank.operators.movie_features import FeatureStore
 from reelrank.operators.ranking import top_overall, top_per_group, with_position
 from reelrank.operators.vectors import vector_entries
-from reelrank.runtime import concurrently
+from reelrank.runtime import concurrently, shuffle_partitions
 from reelrank.sources.scratch import stage
 
 
@@ -59,10 +59,12 @@ def question_pools(
     """
     # All eligible movies form one more list after those of the tokens.
     last_list = settings.n_tokens + 1
-    by_token, eligible = concurrently(
+    eligible_ids = settings.eligibility.select(store.movies).select("movie_id")
+    names, by_token, eligible = concurrently(
         profiles.sparkSession,
+        lambda: stage(profiles.select("profile").distinct()),
         lambda: stage(popular_by_token(store, settings).select("token_rank", "rank", "movie_id", "token")),
-        lambda: stage(with_position(settings.eligibility.select(store.movies).select("movie_id"), ["movie_id"], "rank")),
+        lambda: stage(with_position(eligible_ids, ["movie_id"], "rank")),
     )
     lists = by_token.unionByName(eligible.withColumn("token_rank", F.lit(last_list)), allowMissingColumns=True)
     lengths = {last_list: 0, **dict(lists.groupBy("token_rank").count().collect())}
@@ -71,20 +73,23 @@ def question_pools(
     sizes = dict.fromkeys(lengths, settings.per_token)
     sizes[last_list] = settings.n_extra + settings.n_tokens * settings.per_token
     slots = F.concat(*(_draw_slots(number, sizes[number], length, settings.seed) for number, length in lengths.items()))
-    drawn = lookup_join(profiles.select("profile").distinct().select("profile", F.inline(slots)), lists, ["token_rank", "rank"])
+    # Each name grows into a hundred rows, which adaptive execution cannot foresee, so the partitions are fixed.
+    names = names.repartition(shuffle_partitions(profiles.sparkSession), "profile")
+    drawn = lookup_join(names.select("profile", F.inline(slots)), lists.drop("token"), ["token_rank", "rank"])
 
     def shuffled(purpose: str, *groups: str) -> Column:
         lot = draw(settings.seed, purpose, "profile", "movie_id")
         return F.row_number().over(Window.partitionBy("profile", *groups).orderBy(lot, "movie_id"))
 
     pools = (
-        drawn.repartition("profile")
-        .withColumn("first_list", F.min("token_rank").over(Window.partitionBy("profile", "movie_id")))
-        .where(F.col("token_rank") == F.col("first_list"))
+        drawn.groupBy("profile", "movie_id")
+        .agg(F.min("token_rank").alias("token_rank"))
         .withColumn("turn", shuffled("extra", "token_rank"))
         .where((F.col("token_rank") < last_list) | (F.col("turn") <= settings.n_extra))
         .join(rated, ["profile", "movie_id"], "anti")
-        .select("profile", "movie_id", "token", shuffled("order").alias("pool_position"))
+        .withColumn("pool_position", shuffled("order"))
+        .join(F.broadcast(by_token.where(F.col("rank") == 1).select("token_rank", "token")), "token_rank", "left")
+        .select("profile", "movie_id", "token", "pool_position")
     )
     return pools if settings.max_questions is None else pools.where(F.col("pool_position") <= settings.max_questions)
 

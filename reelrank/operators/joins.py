@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.runtime import shuffle_partitions
 from reelrank.sources.scratch import stage
 
 # Keys with at least this share of the rows are salted; there are at most 1 / share of them.
@@ -36,9 +37,8 @@ def lookup_join(
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     key_hash = F.xxhash64(*keys)
     frequent = facts.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
-    n_partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_frequent = F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(map(str, frequent or [0]))})")
-    n_salts = F.when(is_frequent, n_partitions).otherwise(1)
+    n_salts = F.when(is_frequent, shuffle_partitions(facts.sparkSession)).otherwise(1)
     # The partition id separates even exact copies of a row.
     salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *facts.columns), n_salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))

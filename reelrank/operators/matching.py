@@ -123,7 +123,11 @@ class MovieIndex:
         n_buckets = count_buckets(visits.sparkSession, n_queries)
         in_range = F.col("block").between(blocks[0], blocks[-1])
         first_tile = (F.col("block") - blocks[0]) * n_buckets
-        asked = visits.unionByName(excluded.where(in_range), allowMissingColumns=True)
+        # A query's exclusions in a block are one row beside its vector's, so no join has to move the vectors.
+        exclusions = excluded.where(in_range).groupBy(key, "block").agg(F.collect_list("movie_id").alias("excluded"))
+        asked = visits.withColumn("excluded", F.array()).unionByName(
+            exclusions.withColumns({"offset": F.lit(None), "terms": F.array(), "weights": F.array()})
+        )
         tiles = F.explode(F.sequence(first_tile, first_tile + n_buckets - 1))
         schema = (
             f"{schema_without(visits.select(key))}, {schema_without(self._movies, 'block', 'prior', *VECTOR_COLUMNS)}, "

@@ -20,7 +20,8 @@ def last_records(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """One row per movie: the one with the highest ``record_id``. A stored row without such an id comes first."""
     rows = stored.unionByName(delivered, allowMissingColumns=True)
     values = [name for name in rows.columns if name not in ("movie_id", "record_id")]
-    return rows.groupBy("movie_id").agg(F.max(F.struct("record_id", *values)).alias("last")).select("movie_id", "last.*")
+    last = F.max(F.struct("record_id", *values)).alias("last")
+    return rows.groupBy("movie_id").agg(last).select("movie_id", "last.*")
 
 
 def with_catalog_outcome(merged: DataFrame, before: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ from reelrank.operators.vectors import with_similarity
 LIST_LENGTH = 10
 
 # The columns of a movie table that lists show, where the table has them.
-_SHOWN = ("title", "year", "n_ratings", "mean_rating", "tmdb_id", "overview", "release_date", "vote_count", "popularity")
+_OUTSIDE_DETAILS = ("overview", "release_date", "vote_count", "popularity")
+_SHOWN = ("title", "year", "n_ratings", "mean_rating", "tmdb_id", *_OUTSIDE_DETAILS)
 
 
 class Recommender:
@@ -53,7 +54,8 @@ class Recommender:
         served = lookup_join(known, tastes.profiles.servable().select(key, "user_mean"), key, reused=True)
         priced = _candidates(self.store, Eligibility(None, None), self.model.movie_effect()).drop(*_SHOWN)
         prediction = self._profile_effect() + F.col("prior") + self._gain * F.col("similarity")
-        return with_similarity(served, key, tastes.vectors, priced).select(*pairs.columns, prediction.alias("pred_rating"))
+        scored = with_similarity(served, key, tastes.vectors, priced)
+        return scored.select(*pairs.columns, prediction.alias("pred_rating"))
 
     def _profile_effect(self) -> Column:
         return self.model.intercept + self.model.weight_of("user_mean_rating") * F.col("user_mean")

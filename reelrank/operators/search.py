@@ -26,7 +26,8 @@ def search_catalog(searches: DataFrame, movies: DataFrame, max_results: int = 20
     spark = movies.sparkSession
     searches = searches.withColumn("pattern", F.concat(F.lit(_FLAGS), "search_text"))
     compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), "pattern")
-    patterns = (row.pattern for row in searches.select("pattern").dropna().distinct().where(F.isnotnull(compiled)).toLocalIterator())
+    well_formed = searches.select("pattern").dropna().distinct().where(F.isnotnull(compiled))
+    patterns = (row.pattern for row in well_formed.toLocalIterator())
 
     path = scratch_path(spark)
     while True:

@@ -32,17 +32,7 @@ class Segments:
 
 def segment_users(tastes: DataFrame, n_users: int, n_terms: int, k: int = 8, seed: int = DEFAULT_SEED) -> Segments:
     """Group the taste vectors of about ``n_users`` users into ``k`` segments, or as many as there are tastes."""
-    # MLlib's start depends on the layout of the rows, so the layout is fixed to make reruns agree.
-    ordered = tastes.repartition(count_buckets(tastes.sparkSession, n_users), "user_id").sortWithinPartitions("user_id")
-    points = stage_ml_vectors(ordered, n_terms)
-    if points.isEmpty():
-        assigned = points.withColumn("segment", F.lit(0))
-    else:
-        in_order = points.repartition(count_buckets(tastes.sparkSession, n_users), "user_id").sortWithinPartitions("user_id")
-        assigned = KMeans(k=k, seed=seed, maxIter=200, tol=1e-3, predictionCol="segment").fit(in_order).transform(points)
-    vector = F.unwrap_udt("features")
-    assigned = assigned.select("user_id", "segment", vector["indices"].alias("terms"), vector["values"].alias("weights"))
-
+    assigned = _k_means(stage_ml_vectors(tastes, n_terms), n_users, k, seed)
     while True:
         segments = _measure(assigned, k, n_terms)
         unused = set(range(k)) - {row.segment for row in segments.centres.select("segment").distinct().collect()}
@@ -54,10 +44,24 @@ def segment_users(tastes: DataFrame, n_users: int, n_terms: int, k: int = 8, see
         assigned = assigned.withColumn("segment", founded)
 
 
+def _k_means(points: DataFrame, n_points: int, k: int, seed: int) -> DataFrame:
+    if points.isEmpty():
+        assigned = points.withColumn("segment", F.lit(0))
+    else:
+        # MLlib's start depends on the layout of the rows, so the layout is fixed to make reruns agree.
+        n_partitions = count_buckets(points.sparkSession, n_points)
+        in_order = points.repartition(n_partitions, "user_id").sortWithinPartitions("user_id")
+        k_means = KMeans(k=k, seed=seed, maxIter=200, tol=1e-3, predictionCol="segment")
+        assigned = k_means.fit(in_order).transform(points)
+    vector = F.unwrap_udt("features")
+    return assigned.select("user_id", "segment", vector["indices"].alias("terms"), vector["values"].alias("weights"))
+
+
 def _measure(assigned: DataFrame, k: int, n_terms: int) -> Segments:
     sizes = assigned.groupBy("segment").agg(F.count("*").alias("n_users"))
     sums = vector_entries(assigned, "segment").groupBy("segment", "term_id").agg(F.sum("weight").alias("sum"))
-    centres = stage(sums.join(sizes, "segment").select("segment", "n_users", "term_id", (F.col("sum") / F.col("n_users")).alias("weight")))
+    mean = (F.col("sum") / F.col("n_users")).alias("weight")
+    centres = stage(sums.join(sizes, "segment").select("segment", "n_users", "term_id", mean))
 
     # The centres are as large as k times the vocabulary, whatever the number of users.
     entries = centres.toArrow()

@@ -37,7 +37,8 @@ class Profiles:
         ratings = lookup_join(ratings.select(key, "movie_id", "rating"), catalog, "movie_id", "left", reused=True)
         known = F.when(F.col("known"), F.col("rating"))
         has_favourites = F.max(known) - steady_mean(known) > NOISE
-        reason = F.when(F.count(known) == 0, "no_known_movie").when(~has_favourites & (F.sum(known) <= 0), "bad_weights")
+        has_bad_weights = ~has_favourites & (F.sum(known) <= 0)
+        reason = F.when(F.count(known) == 0, "no_known_movie").when(has_bad_weights, "bad_weights")
         stats = stage(
             ratings.groupBy(key).agg(
                 F.count("*").cast("int").alias("n_saved"),

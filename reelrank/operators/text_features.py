@@ -61,21 +61,23 @@ def movie_corpus(movies: DataFrame, tags: DataFrame) -> DataFrame:
     )
 
 
-def tag_word_counts(tags: DataFrame) -> DataFrame:
-    """How often each word occurs in each movie's tags, as ``tf``. The counts of two sets of tags add up."""
-    words = tags.select("movie_id", F.explode(tag_words("tag")).alias("token"))
-    return words.groupBy("movie_id", "token").agg(F.count("*").alias("tf"))
+def tag_tokens(tags: DataFrame) -> DataFrame:
+    """One row of ``movie_id``, ``token`` and a count ``tf`` of 1 for each word of each tag."""
+    return tags.select("movie_id", F.explode(tag_words("tag")).alias("token"), F.lit(1).alias("tf"))
 
 
-def token_counts(movies: DataFrame, tag_counts: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """The count ``tf`` of every token in the genres and the ``tag_word_counts`` of each of ``movies``."""
+def count_tokens(tokens: DataFrame) -> DataFrame:
+    """One row per movie and token, with the sum of its counts."""
+    return tokens.groupBy("movie_id", "token").agg(F.sum("tf").alias("tf"))
+
+
+def token_counts(movies: DataFrame, from_tags: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """The count of every token of each of ``movies``, in its genres and in ``tag_tokens``, counted or not."""
     from_genres = movies.select("movie_id", F.explode(genre_words(F.col("genres"))).alias("token"))
-    from_tags = tag_counts.join(movies.select("movie_id"), "movie_id", "semi")
     return (
-        from_tags.unionByName(from_genres.withColumn("tf", F.lit(1)))
-        .join(stop_words.select(F.col("word").alias("token")), "token", "anti")
-        .groupBy("movie_id", "token")
-        .agg(F.sum("tf").alias("tf"))
+        count_tokens(from_tags.unionByName(from_genres.withColumn("tf", F.lit(1))))
+        .join(stop_words, F.col("token") == F.col("word"), "anti")
+        .join(movies.select("movie_id"), "movie_id", "semi")
     )
 
 

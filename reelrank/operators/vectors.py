@@ -26,7 +26,7 @@ from reelrank.runtime import HOT_KEY_ROWS
 from reelrank.sources.scratch import stage
 
 # Cells of the dense matrix in which a task holds the vectors of a few keys; small enough to stay in cache.
-_DENSE_CELLS = 320_000
+_DENSE_CELLS = 120_000
 
 
 def vector_entries(vectors: DataFrame, *columns: str) -> DataFrame:
@@ -192,7 +192,7 @@ def _bucket_centroids(rows: pa.Table, movies: pa.Table, key: str, kept: list[str
     for members, owner, firsts in _key_chunks(rows[key], width):
         dense = _unit_centroids(vectors, movie[members], preference[members], owner, width)
         pieces.append(SparseRows.from_dense(dense).append_to(rows.select(kept).take(firsts)))
-    return pa.concat_tables(pieces)
+    return pa.concat_tables(pieces).combine_chunks()
 
 
 def _bucket_centroid_similarity(rows: pa.Table, movies: pa.Table, key: str) -> pa.Table:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import wraps
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -16,12 +17,26 @@ from reelrank.operators.linear_model import LinearModel
 from reelrank.operators.movie_features import FeatureStore, movie_numbers, rating_totals
 from reelrank.operators.recommender import Recommender
 from reelrank.operators.tastes import Profiles, Tastes
-from reelrank.operators.text_features import TextFeatures, choose_vocabulary, tag_word_counts, tfidf_vectors, token_counts
+from reelrank.operators.text_features import TextFeatures, choose_vocabulary, tag_tokens, tfidf_vectors, token_counts
 from reelrank.runtime import concurrently
 from reelrank.sources.scratch import scratch_path, stage
 from reelrank.sources.tables import SourceTables
 
 
+def _built_once(build: Callable[[Dataset], Any]) -> property:
+    """A property that is built on first use. A second thread that needs it waits for the first."""
+
+    @wraps(build)
+    def get(dataset: Dataset) -> Any:
+        lock, built = vars(dataset).setdefault(build.__name__, (Lock(), []))
+        with lock:
+            if not built:
+                built.append(build(dataset))
+            return built[0]
+
+    return property(get)
+
+
 class Dataset(SourceTables):
     """Builds each derived table when it is first used, and at most once. Nothing outlives the object."""
 
@@ -33,67 +48,72 @@ class Dataset(SourceTables):
         """Build parts that don't depend on each other side by side."""
         return concurrently(self.spark, *steps)
 
-    @cached_property
+    @_built_once
     def token_counts(self) -> DataFrame:
         """The count of every token in every catalog movie."""
-        return stage(token_counts(self.movies, tag_word_counts(self.tags), self.stop_words))
+        return stage(token_counts(self.movies, tag_tokens(self.tags), self.stop_words))
 
-    @cached_property
+    @_built_once
     def vocabulary(self) -> DataFrame:
         """The tokens that are features."""
         return stage(choose_vocabulary(self.token_counts, self.movies))
 
-    @cached_property
+    @_built_once
     def text(self) -> TextFeatures:
         """The vocabulary and the movies' vectors."""
         return TextFeatures(self.vocabulary, stage(tfidf_vectors(self.token_counts, self.vocabulary)))
 
-    @cached_property
+    @_built_once
     def movie_numbers(self) -> DataFrame:
         """The catalog with rating statistics and years."""
         return stage(movie_numbers(self.movies, stage(rating_totals(self.ratings))))
 
-    @cached_property
+    @_built_once
     def store(self) -> FeatureStore:
         """All features of the movies."""
         return FeatureStore(*self.together(lambda: self.movie_numbers, lambda: self.text))
 
-    @cached_property
+    @_built_once
     def interactions(self) -> DataFrame:
         """The votes of active users on active movies."""
         return active_votes(self.ratings)
 
-    @cached_property
+    @_built_once
     def training_rows(self) -> DataFrame:
         """The interactions with a catalog movie and a usable rating."""
         return trainable(self.interactions, self.movies)
 
-    @cached_property
+    @_built_once
     def raters(self) -> Raters:
         """The training rows with their users' statistics."""
         return Raters.of(self.training_rows)
 
-    @cached_property
+    @_built_once
     def current_ratings(self) -> DataFrame:
         """Each user's latest usable rating of each movie."""
         return stage(latest_ratings(self.ratings).drop("first_rated_at"))
 
-    @cached_property
+    @_built_once
     def model(self) -> LinearModel:
         """The saved weights, matched to the vocabulary."""
         return LinearModel.from_named(self.model_weights, self.vocabulary)
 
-    @cached_property
+    @_built_once
     def recommender(self) -> Recommender:
         """Ranks the eligible movies by the saved model."""
-        return Recommender(self.store, self.model)
+        return Recommender(*self.together(lambda: self.store, lambda: self.model))
 
-    @cached_property
+    @_built_once
     def profiles(self) -> Profiles:
         """The saved profiles."""
         return Profiles.of(self.saved_ratings, self.movies)
 
-    @cached_property
+    @_built_once
+    def tastes(self) -> Tastes:
+        """The tastes of the saved profiles."""
+        return Tastes.of(*self.together(lambda: self.profiles, lambda: self.text))
+
+    @_built_once
     def answers(self) -> DataFrame:
         """The typed answers with their status."""
         return judge_answers(self.session_answers)
@@ -104,11 +124,10 @@ class Dataset(SourceTables):
 
     def scored_rows(self) -> DataFrame:
         """The design rows with the saved model's ``pred_rating`` and the ``global_mean`` of all ratings."""
-        raters, store = self.training_inputs()
-        design = raters.design(store, F.col("global_mean"), self.model.text_effect().alias("text_effect"))
-        return design.withColumn("pred_rating", self.model.prediction(F.col("text_effect")))
-
-    def serving_inputs(self) -> tuple[Recommender, Tastes]:
-        """The recommender and the tastes of the saved profiles."""
-        self.together(lambda: self.store, lambda: self.profiles)
-        return tuple(self.together(lambda: self.recommender, lambda: Tastes.of(self.profiles, self.text)))
+        (raters, store), model = self.together(self.training_inputs, lambda: self.model)
+        design = raters.design(store, F.col("global_mean"), model.text_effect().alias("text_effect"))
+        return design.withColumn("pred_rating", model.prediction(F.col("text_effect")))
+
+    def serving_inputs(self, reused: bool = False) -> tuple[Recommender, Tastes]:
+        """The recommender and the tastes of the saved profiles, which are computed at once if they are ``reused``."""
+        return tuple(self.together(lambda: self.recommender, lambda: self.tastes.staged() if reused else self.tastes))

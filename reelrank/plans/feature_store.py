@@ -21,7 +21,8 @@ from reelrank.operators.text_features import (
     TextFeatures,
     VocabularySettings,
     choose_vocabulary,
-    tag_word_counts,
+    count_tokens,
+    tag_tokens,
     tfidf_vectors,
     token_counts,
 )
@@ -54,9 +55,14 @@ class Tallies:
     @classmethod
     def of(cls, tables: SourceTables, linked: bool = True) -> Tallies:
         """The tallies of source tables. A store that only serves training can do without links."""
-        links = tables.links if linked else empty_table(tables.spark, SCHEMAS["movie_links"])
-        deliveries = empty_table(tables.spark, "delivery_id bigint")
-        return cls(tables.movies, links, rating_totals(tables.ratings), tag_word_counts(tables.tags), tables.stop_words, deliveries)
+        return cls(
+            catalog=tables.movies,
+            links=tables.links if linked else empty_table(tables.spark, SCHEMAS["movie_links"]),
+            rating_totals=rating_totals(tables.ratings),
+            tag_counts=count_tokens(tag_tokens(tables.tags)),
+            stop_words=tables.stop_words,
+            deliveries=empty_table(tables.spark, "delivery_id bigint"),
+        )
 
     def plus(self, judged: DataFrame) -> Tallies:
         """The tallies after judged records: movies and links are replaced, ratings and tags are added."""
@@ -64,7 +70,7 @@ class Tallies:
             last_records(self.catalog, MOVIES.table_of(judged)),
             last_records(self.links, LINKS.table_of(judged)),
             add_up(self.rating_totals, rating_totals(RATINGS.table_of(judged)), ["movie_id"]),
-            add_up(self.tag_counts, tag_word_counts(TAGS.table_of(judged)), ["movie_id", "token"]),
+            add_up(self.tag_counts, tag_tokens(TAGS.table_of(judged)), ["movie_id", "token"]),
             self.stop_words,
             self.deliveries.union(judged.select("delivery_id")).distinct(),
         )
@@ -126,10 +132,10 @@ def write_store(
     spark = tallies.catalog.sparkSession
     with Versions(spark, store_folder).create() as path:
         tallies = tallies.write(join_path(path, "tallies"))
-        catalog = tallies.catalog.drop("record_id")
+        catalog = with_links(tallies.catalog.drop("record_id"), tallies.links)
         movies, text, *_ = concurrently(
             spark,
-            lambda: write_table(movie_numbers(with_links(catalog, tallies.links), tallies.rating_totals), join_path(path, "movies")),
+            lambda: write_table(movie_numbers(catalog, tallies.rating_totals), join_path(path, "movies")),
             lambda: _write_text_features(tallies, settings, path),
             *(partial(write_table, table, join_path(path, name)) for name, table in side_tables.items()),
         )

@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import display_rating
-from reelrank.operators.answers import ONBOARD, RATINGS_TO_COLLECT, REFINE, accepted_ratings, judge_answers, upsert_ratings
+from reelrank.operators.answers import (
+    ONBOARD,
+    RATINGS_TO_COLLECT,
+    REFINE,
+    accepted_ratings,
+    judge_answers,
+    upsert_ratings,
+)
 from reelrank.operators.cold_start import PoolSettings, question_pools
 from reelrank.operators.recommender import LIST_LENGTH, Recommender
 from reelrank.operators.refinement import Refinement
@@ -66,9 +73,9 @@ def onboard(
     min_ratings: int = MIN_PROFILE_RATINGS,
 ) -> DataFrame:
     """``run_strict_sessions`` from saved inputs. With 0 ratings to collect, sessions start at the feedback."""
-    saved = stage(ProfileFolder(spark, profile_folder).ratings())
+    intake = Intake.of(ProfileFolder(spark, profile_folder).ratings(), answers, ratings_to_collect)
     recommender = load_recommender(spark, model_folder, store_folder)
-    return run_strict_sessions(recommender, Intake.of(saved, answers, ratings_to_collect), output_folder, list_length, min_ratings)
+    return run_strict_sessions(recommender, intake, output_folder, list_length, min_ratings)
 
 
 def run_strict_sessions(
@@ -96,7 +103,8 @@ def run_strict_sessions(
     )
 
     def write_pools() -> None:
-        pools = question_pools(intake.sizes, ratings, recommender.store, PoolSettings(eligibility=recommender.eligibility))
+        settings = PoolSettings(eligibility=recommender.eligibility)
+        pools = question_pools(intake.sizes, ratings, recommender.store, settings)
         save_table(pools, join_path(output_folder, "pools"))
 
     return concurrently(spark, lambda: _save_results(outcomes, ratings, output_folder, intake.sizes), write_pools)[0]

@@ -12,7 +12,7 @@ from reelrank.operators.search import search_catalog
 from reelrank.operators.text_features import (
     choose_vocabulary,
     movie_corpus,
-    tag_word_counts,
+    tag_tokens,
     tfidf_vectors,
     token_counts,
     token_weights,
@@ -26,9 +26,8 @@ def build_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the features of every movie; return the stored movie table with a summary of each vector."""
     folder = scratch_path(spark, "features")
     build_store(spark, data_dir, folder)
-    return load_store(spark, folder).summary().select(
-        "movie_id", "title", "genres", "tmdb_id", "n_ratings", "mean_rating", "log1p_rating_count", "year", "year_norm", "n_terms", "weight_sum"
-    )
+    numbers = ["n_ratings", "mean_rating", "log1p_rating_count", "year", "year_norm", "n_terms", "weight_sum"]
+    return load_store(spark, folder).summary().select("movie_id", "title", "genres", "tmdb_id", *numbers)
 
 
 def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +50,7 @@ def movie_text_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def movie_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word other than a stop word occurs in each movie's genres and tags."""
     data = Dataset(spark, data_dir)
-    return token_counts(data.movies, tag_word_counts(data.tags), data.stop_words)
+    return token_counts(data.movies, tag_tokens(data.tags), data.stop_words)
 
 
 def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators.biases import fit_biases
-from reelrank.operators.interactions import MIN_ACTIVITY, activity_core, with_titles
+from reelrank.operators.interactions import MIN_ACTIVITY, activity_core, in_file_order, with_titles
 from reelrank.operators.sampling import sample_exactly, split_exactly
 from reelrank.operators.summaries import activity_quantiles, audit, histogram, raters_per_movie, table_sizes
 from reelrank.plans.dataset import Dataset
@@ -20,13 +20,14 @@ from reelrank.sources.scratch import scratch_path
 
 def build_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sorted interactions file of users and movies with at least 5 rows, and return its rows."""
-    return export_interactions(spark, data_dir, scratch_path(spark, "interactions.csv"), MIN_ACTIVITY, MIN_ACTIVITY).rows
+    path = scratch_path(spark, "interactions.csv")
+    return export_interactions(spark, data_dir, path, MIN_ACTIVITY, MIN_ACTIVITY).rows
 
 
 def reload_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the interactions as CSV and as Parquet, load both, and total each per movie to show that they agree."""
     data = Dataset(spark, data_dir)
-    interactions = with_titles(data.interactions, data.movies)
+    interactions = in_file_order(with_titles(data.interactions, data.movies))
 
     def totals_after_storing(file_format: str) -> DataFrame:
         path = data.output(f"interactions.{file_format}")
@@ -44,7 +45,7 @@ def reload_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
 
-    from_csv, from_parquet = data.together(partial(totals_after_storing, "csv"), partial(totals_after_storing, "parquet"))
+    from_csv, from_parquet = data.together(*(partial(totals_after_storing, name) for name in ("csv", "parquet")))
     return from_csv.union(from_parquet)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators.tastes import MIN_PROFILE_RATINGS, Tastes, tastes_beside_catalog
+from reelrank.operators.tastes import MIN_PROFILE_RATINGS, tastes_beside_catalog
 from reelrank.operators.text_features import token_weights
 from reelrank.plans.dataset import Dataset
 from reelrank.plans.ingest import import_profiles, ingest_profile_files
@@ -50,11 +50,11 @@ def profile_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
 def serving_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of every saved profile's taste vector. Profiles without one go to a side table."""
     data = Dataset(spark, data_dir)
-    text, _ = data.together(lambda: data.text, lambda: save_table(data.profiles.rejects(), data.output("rejects")))
-    return token_weights(Tastes.of(data.profiles, text).vectors, "profile", text.vocabulary).drop("term_id")
+    tastes, _ = data.together(lambda: data.tastes, lambda: save_table(data.profiles.rejects(), data.output("rejects")))
+    return token_weights(tastes.vectors, "profile", data.vocabulary).drop("term_id")
 
 
 def profile_vs_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved profile's 15 strongest tokens beside the catalog's 15 most widespread."""
     data = Dataset(spark, data_dir)
-    return tastes_beside_catalog(Tastes.of(*data.together(lambda: data.profiles, lambda: data.text)), data.vocabulary)
+    return tastes_beside_catalog(data.tastes, data.vocabulary)

@@ -13,7 +13,7 @@ from reelrank.operators.cards import with_cards, with_details
 from reelrank.operators.eligibility import Eligibility, release_year
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.list_reports import exposure, ranking_agreement, score_breakdown, strongest_reasons
-from reelrank.operators.movie_features import with_links
+from reelrank.operators.movie_features import FeatureStore, with_links
 from reelrank.operators.recommender import LIST_LENGTH, Recommender, closest_to_taste, neighbours
 from reelrank.operators.tastes import MIN_PROFILE_RATINGS, Profiles, Tastes
 from reelrank.plans.dataset import Dataset
@@ -26,11 +26,8 @@ _COMPARED_LENGTH = 200
 def recommend_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every saved profile, the ten unseen, recent and popular enough movies with the highest prediction."""
     data = Dataset(spark, data_dir)
-    store, profiles = data.together(lambda: data.store, lambda: data.profiles)
-    recommender, tastes = data.together(
-        lambda: Recommender(replace(store, movies=with_links(store.movies, data.links)), data.model),
-        lambda: Tastes.of(profiles, store.text),
-    )
+    store, model, tastes = data.together(lambda: data.store, lambda: data.model, lambda: data.tastes)
+    recommender = Recommender(replace(store, movies=with_links(store.movies, data.links)), model)
     lists = write_lists(recommender, tastes, data.output()).lists
     return lists.select("profile", "rank", "movie_id", "title", "year", "n_ratings", "tmdb_id", "pred_rating")
 
@@ -38,12 +35,12 @@ def recommend_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display-ready recommendations, where the outside release date filters and outside votes break ties."""
     data = Dataset(spark, data_dir)
-    store, profiles = data.together(lambda: data.store, lambda: data.profiles)
-    cards, tastes = data.together(
-        lambda: stage(with_cards(Eligibility().select(with_details(store.movies, data.links, data.details)))),
-        lambda: Tastes.of(profiles, store.text),
+    cards, model, tastes = data.together(
+        lambda: stage(with_cards(Eligibility().select(with_details(data.movie_numbers, data.links, data.details)))),
+        lambda: data.model,
+        lambda: data.tastes,
     )
-    lists = Recommender(replace(store, movies=cards.drop("overview", "title")), data.model).recommend(tastes)
+    lists = Recommender(FeatureStore(cards.drop("overview", "title"), data.text), model).recommend(tastes)
     return lookup_join(stage(lists.select("profile", "rank", "movie_id", "pred_rating")), cards, "movie_id").select(
         "profile",
         "rank",
@@ -71,8 +68,7 @@ def approx_recommend_all_raters(spark: SparkSession, data_dir: str) -> DataFrame
 def top_movies_for_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every saved profile, the twenty unseen eligible movies closest to its taste, without any model."""
     data = Dataset(spark, data_dir)
-    store, profiles = data.together(lambda: data.store, lambda: data.profiles)
-    lists = closest_to_taste(Tastes.of(profiles, store.text), store)
+    lists = closest_to_taste(*data.together(lambda: data.tastes, lambda: data.store))
     return lists.select("profile", "rank", "movie_id", "title", "year", "n_ratings", "sim_to_profile")
 
 
@@ -91,8 +87,7 @@ def approx_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each profile's 200 best movies by taste and its 200 best by the model agree."""
     data = Dataset(spark, data_dir)
-    recommender, tastes = data.serving_inputs()
-    tastes = tastes.staged()
+    recommender, tastes = data.serving_inputs(reused=True)
     by_taste = closest_to_taste(tastes, data.store, _COMPARED_LENGTH)
     both = ranking_agreement(by_taste, recommender.recommend(tastes, _COMPARED_LENGTH), "profile")
     return both.select("profile", "movie_id", "title", "sim_to_profile", "rank_profile", "pred_rating", "rank_model")
@@ -100,8 +95,7 @@ def compare_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """What text, movie numbers, the profile's mean and its taste add to each recommended score."""
-    recommender, tastes = Dataset(spark, data_dir).serving_inputs()
-    tastes = tastes.staged()
+    recommender, tastes = Dataset(spark, data_dir).serving_inputs(reused=True)
     lists = recommender.recommend(tastes).select("profile", "rank", "movie_id", "pred_rating", "similarity")
     return score_breakdown(stage(lists), tastes, recommender)
 
@@ -116,8 +110,7 @@ def because_you_liked(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each eligible movie is listed, by the model and by taste alone, those never shown included."""
     data = Dataset(spark, data_dir)
-    recommender, tastes = data.serving_inputs()
-    tastes = tastes.staged()
+    recommender, tastes = data.serving_inputs(reused=True)
     by_model, by_taste = data.together(
         lambda: stage(recommender.recommend(tastes).select("movie_id", "rank", "pred_rating")),
         lambda: closest_to_taste(tastes, data.store, LIST_LENGTH),
@@ -126,9 +119,12 @@ def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lists_of_all_raters(data: Dataset, shortlisting: Shortlisting | None) -> DataFrame:
-    recommender, raters = data.together(
-        lambda: Recommender(data.store, data.model, shortlisting=shortlisting),
-        lambda: Profiles.of(data.current_ratings, data.movies, "user_id").with_at_least(MIN_PROFILE_RATINGS),
+    def tastes_of_raters() -> Tastes:
+        raters = Profiles.of(data.current_ratings, data.movies, "user_id")
+        return Tastes.of(raters.with_at_least(MIN_PROFILE_RATINGS), data.text)
+
+    recommender, tastes = data.together(
+        lambda: Recommender(data.store, data.model, shortlisting=shortlisting), tastes_of_raters
     )
-    lists = write_lists(recommender, Tastes.of(raters, data.text), data.output()).lists
+    lists = write_lists(recommender, tastes, data.output()).lists
     return lists.select("user_id", "rank", "movie_id", "pred_rating")

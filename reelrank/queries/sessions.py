@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.operators.answers import (
     ONBOARD,
@@ -18,6 +19,7 @@ from reelrank.operators.cards import CardStyle, with_cards, with_details
 from reelrank.operators.cold_start import PoolSettings, question_pools
 from reelrank.operators.eligibility import Eligibility
 from reelrank.operators.joins import lookup_join
+from reelrank.operators.recommender import Recommender
 from reelrank.operators.refinement import Refinement
 from reelrank.plans.dataset import Dataset
 from reelrank.plans.sessions import Intake, apply_feedback, run_lenient_sessions, run_strict_sessions
@@ -59,8 +61,9 @@ def question_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 questions for every profile in a session, as the cards that a rating screen shows."""
     data = Dataset(spark, data_dir)
     askable = with_details(Eligibility().select(data.store.movies), data.links, data.details)
+    settings = PoolSettings(max_questions=20)
     pools, cards = data.together(
-        lambda: stage(question_pools(_session_names(data), data.saved_ratings, data.store, PoolSettings(max_questions=20))),
+        lambda: stage(question_pools(_session_names(data), data.saved_ratings, data.store, settings)),
         lambda: stage(with_cards(askable, CardStyle(overview_length=600))),
     )
     return lookup_join(pools, cards, "movie_id").select(
@@ -82,15 +85,17 @@ def refinement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def onboard_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole sessions: merge the first answers, turn away profiles with under ten ratings, refine, and save."""
     data = Dataset(spark, data_dir)
-    recommender, intake = data.together(lambda: data.recommender, lambda: Intake.of(data.saved_ratings, data.session_answers))
-    return run_strict_sessions(recommender, intake, data.output())
+    return run_strict_sessions(*_session_inputs(data), data.output())
 
 
 def two_phase_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole lenient sessions: no minimum of ratings, feedback on thirty movies, then a final ten for display."""
     data = Dataset(spark, data_dir)
-    recommender, intake = data.together(lambda: data.recommender, lambda: Intake.of(data.saved_ratings, data.session_answers))
-    return run_lenient_sessions(recommender, intake, data.output())
+    return run_lenient_sessions(*_session_inputs(data), data.output())
+
+
+def _session_inputs(data: Dataset) -> tuple[Recommender, Intake]:
+    return tuple(data.together(lambda: data.recommender, lambda: Intake.of(data.saved_ratings, data.session_answers)))
 
 
 def _session_names(data: Dataset) -> DataFrame:
@@ -98,5 +103,7 @@ def _session_names(data: Dataset) -> DataFrame:
 
 
 def _refine_saved_profiles(data: Dataset) -> Refinement:
-    feedback_only = judge_answers(data.session_answers, ratings_to_collect=0)
-    return Refinement.run(*data.serving_inputs(), accepted_ratings(feedback_only, REFINE))
+    (recommender, tastes), judged = data.together(
+        data.serving_inputs, lambda: judge_answers(data.session_answers.where(F.col("phase") == REFINE), 0)
+    )
+    return Refinement.run(recommender, tastes, accepted_ratings(judged))

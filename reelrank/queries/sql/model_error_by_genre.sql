@@ -1,6 +1,7 @@
 WITH pieces AS (
     SELECT DISTINCT movie_id,
-           lower(regexp_replace(unnest(string_split(genres, '|')), '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+\z', '', 'g')) AS piece
+           lower(regexp_replace(unnest(string_split(genres, '|')), '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+\z', '', 'g'))
+               AS piece
     FROM movies
 )
 SELECT coalesce(piece, '(no genres listed)') AS genre, count(*) AS n_rows, count(DISTINCT movie_id) AS n_movies,

@@ -92,7 +92,11 @@ def _required_integer(name: str) -> Field:
     return Field(name, "bigint", blanks=())
 
 
-MOVIES = RecordFormat("movies", "movieId,title,genres", (_required_integer("movie_id"), Field("title"), Field("genres")))
+MOVIES = RecordFormat(
+    "movies",
+    "movieId,title,genres",
+    (_required_integer("movie_id"), Field("title"), Field("genres")),
+)
 LINKS = RecordFormat(
     "links",
     "movieId,imdbId,tmdbId",
@@ -146,7 +150,8 @@ def _with_fields(records: DataFrame) -> DataFrame:
     """Add the unquoted ``fields`` of each record; null if its quotes are not in order."""
     terminated = F.concat("raw_text", F.lit(","))
     quoted = F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),"), 1)
-    return records.withColumn("fields", F.when(matches(terminated, f"(?:(?:{_FIELD}),)++"), F.transform(quoted, _unquote)))
+    well_formed = matches(terminated, f"(?:(?:{_FIELD}),)++")
+    return records.withColumn("fields", F.when(well_formed, F.transform(quoted, _unquote)))
 
 
 def _unquote(field: Column) -> Column:

@@ -71,7 +71,8 @@ def profile_listing(parsed: DataFrame) -> DataFrame:
     profiles = parsed.groupBy("profile", "file_name").agg(
         F.bool_and("valid").alias("valid"), F.sum(F.when(F.col("valid"), F.size(ids))).cast("int").alias("n_ratings")
     )
-    return with_position(profiles, ["file_name"], "list_position").select("profile", "list_position", "valid", "n_ratings")
+    numbered = with_position(profiles, ["file_name"], "list_position")
+    return numbered.select("profile", "list_position", "valid", "n_ratings")
 
 
 def profile_objects(ratings: DataFrame) -> DataFrame:
@@ -134,7 +135,8 @@ class ProfileFolder:
         if not exists(self.spark, self.path):
             return empty_table(self.spark, SCHEMAS["profile_files"])
         files = self.spark.read.load(str(self.path), "binaryFile", pathGlobFilter=f"*{_ENDING}")
-        return files.select(F.substring_index("path", "/", -1).alias("file_name"), F.col("content").cast("string").alias("body"))
+        name, body = F.substring_index("path", "/", -1), F.col("content").cast("string")
+        return files.select(name.alias("file_name"), body.alias("body"))
 
 
 def _file_name() -> Column:

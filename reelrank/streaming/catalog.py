@@ -6,7 +6,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.operators.text_features import VocabularySettings, choose_vocabulary, tag_word_counts, token_counts
+from reelrank.operators.text_features import (
+    VocabularySettings,
+    choose_vocabulary,
+    count_tokens,
+    tag_tokens,
+    token_counts,
+)
 from reelrank.runtime import concurrently
 from reelrank.sources.deliveries import FORMATS, judge_records, ledger_of, quarantine_of
 from reelrank.sources.scratch import stage
@@ -34,7 +40,7 @@ class VocabularyJob(StreamJob):
         self.vocabulary = SnapshotTable(spark, self.path("vocabulary"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return tag_word_counts(stream)
+        return count_tokens(tag_tokens(stream))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.tag_counts.upsert(batch, batch_id)

@@ -41,7 +41,9 @@ class ModelRefitJob(StreamJob):
     Only the sums per movie that the fit needs are kept, so a refit never reads an earlier rating again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, raters: Raters, store: FeatureStore, alpha: float = DEFAULT_ALPHA):
+    def __init__(
+        self, spark: SparkSession, folder: str, raters: Raters, store: FeatureStore, alpha: float = DEFAULT_ALPHA
+    ):
         super().__init__(spark, folder)
         self._text, self._alpha = store.text, alpha
         self._features = FrozenFeatures.of(raters, store)

@@ -46,10 +46,9 @@ class _SessionJob(StreamJob):
         return stream.where(F.col("phase") == ONBOARD).withColumn("profile", profile_name("profile"))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.answer_log.write(batch, batch_id).select("profile").distinct()
-        answers, saved = (
-            lookup_join(table, touched, "profile", "semi", reused=True) for table in (self.answer_log.read(), self._saved)
-        )
+        touched = stage(self.answer_log.write(batch, batch_id).select("profile").distinct())
+        answers = lookup_join(self.answer_log.read(), touched, "profile", "semi")
+        saved = lookup_join(self._saved, touched, "profile", "semi")
         self.profiles.upsert(self._rows_of(touched, judge_answers(answers, self._ratings_to_collect), saved), batch_id)
 
     @abstractmethod
