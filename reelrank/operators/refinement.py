@@ -54,9 +54,13 @@ class Refinement:
         """The ratings that the first lists came from, with the feedback added."""
         return _add(ratings, self.feedback)
 
+    def feedback_counts(self) -> DataFrame:
+        """The number ``n_feedback`` of added ratings, for the profiles that have any."""
+        return self._feedback_summary().select("profile", "n_feedback")
+
     def final_lists(self) -> DataFrame:
         """Every profile's final list, with its ``n_feedback``. Without feedback the first list stands."""
-        counts = self._feedback_summary().select("profile", "n_feedback")
+        counts = self.feedback_counts()
         standing = self.shown.where(F.col("rank") <= self.n_final).join(counts, "profile", "anti")
         return standing.withColumn("n_feedback", F.lit(0)).unionByName(self.renewed.join(counts, "profile"))
 

@@ -12,7 +12,6 @@ from dataclasses import asdict, dataclass, fields
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelrank.operators.linear_model import feature_names
 from reelrank.operators.merges import add_up, last_records

@@ -93,7 +93,8 @@ def run_strict_sessions(
     refinement = intake.refine(recommender, min_ratings, list_length, list_length)
     ratings = refinement.applied_to(intake.ratings)
     status = F.when(F.col("n_rated") < min_ratings, "too_few").when(F.isnull("rank"), "no_list").otherwise("ok")
-    outcomes = intake.sizes.join(refinement.final_lists(), "profile", "left").select(
+    sizes = intake.sizes.join(refinement.feedback_counts(), "profile", "left")
+    outcomes = sizes.join(refinement.final_lists().drop("n_feedback"), "profile", "left").select(
         "profile",
         F.coalesce("rank", F.lit(0)).alias("rank"),
         status.alias("status"),

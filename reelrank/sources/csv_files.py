@@ -19,9 +19,13 @@ CSV_DIALECT = {
 _MISSING_NUMBERS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
 
 
-def read_csv(spark: SparkSession, path: str, free_text: bool) -> DataFrame:
-    """All columns as strings. Free text may span lines, which keeps Spark from splitting a single file."""
-    return spark.read.options(**CSV_DIALECT, multiLine=free_text, mode="FAILFAST").csv(path)
+def read_csv(spark: SparkSession, path: str, free_text: bool, keep_empty: bool = False) -> DataFrame:
+    """All columns as strings. An empty field is null, unless it is quoted and ``keep_empty`` is set.
+
+    Free text may span lines, which keeps Spark from splitting a single file between tasks.
+    """
+    null_marker = "\0" if keep_empty else ""
+    return spark.read.options(**CSV_DIALECT, multiLine=free_text, nullValue=null_marker, mode="FAILFAST").csv(path)
 
 
 def require_columns(table: DataFrame, columns: Iterable[str], source: str) -> None:
