@@ -11,6 +11,9 @@ import pyarrow.compute as pc
 from reelrank.functions.ratings import RANK_DECIMALS
 from reelrank.functions.sparse import VECTOR_COLUMNS, SparseRows, best_per_row, counting_runs
 
+# Scores further apart than this cannot be equal at the precision of rankings.
+TIE_MARGIN = 2 * 10.0**-RANK_DECIMALS
+
 # Cells of the largest matrix that a task builds; queries are ranked in chunks that respect it.
 _CHUNK_CELLS = 1_500_000
 # Sparse arithmetic is done in pieces of this many cells or pairs, which stay in the processor's cache.
@@ -112,7 +115,7 @@ class _ExactSearch:
         scores += self.prior
         scores.ravel()[excluded] = -np.inf
         place = max(len(self.prior) - k, 0)
-        bars = np.partition(scores, place, axis=1)[:, [place]] - 2 * 10.0**-RANK_DECIMALS
+        bars = np.partition(scores, place, axis=1)[:, [place]] - TIE_MARGIN
         cells = np.flatnonzero(scores > bars)
         return *np.divmod(cells, len(self.prior)), cosines.ravel()[cells]
 

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from reelrank.runtime import shuffle_partitions
 from reelrank.sources.scratch import stage
 
-# Keys with at least this share of the rows are salted; there are at most 1 / share of them.
-_HOT_SHARE = 0.001
+# Frequent keys are found in this share of the rows. It decides only which keys are salted, never what is joined.
+_PROBED_SHARE = 0.01
+# A frequent key is cut into pieces of about one partition's fair share divided by this.
+_PIECES_PER_PARTITION = 4
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -24,7 +26,7 @@ def lookup_join(
     """Join ``facts`` to ``lookup``, which has one row per key; ``how`` is inner, left, semi or anti.
 
     A lookup that is known to be small is broadcast, and the facts stay where they are. Otherwise both sides
-    are shuffled, with the rows of frequent keys spread over all partitions. Pass ``reused`` if the result is
+    are shuffled, with the rows of a frequent key spread over many partitions. Pass ``reused`` if the result is
     read more than once, so that such a shuffle runs only once.
     """
     keys = [on] if isinstance(on, str) else on
@@ -35,11 +37,16 @@ def lookup_join(
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    key_hash = F.xxhash64(*keys)
-    frequent = facts.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
-    is_frequent = F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(map(str, frequent or [0]))})")
-    n_salts = F.when(is_frequent, shuffle_partitions(facts.sparkSession)).otherwise(1)
+    n_pieces = _PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    counts = facts.select(keys).sample(_PROBED_SHARE, seed=0).groupBy(keys).count()
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    pieces = counts.select(*keys, F.ceil(share * n_pieces).cast("int").alias("_n_salts"))
+    # Fewer than n_pieces keys can fill more than one piece, however large the table is.
+    frequent = F.broadcast(stage(pieces.where(F.col("_n_salts") > 1)))
+
+    n_salts = F.coalesce("_n_salts", F.lit(1))
     # The partition id separates even exact copies of a row.
-    salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *facts.columns), n_salts))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), n_salts).cast("int")
+    salted = facts.join(frequent, keys, "left").withColumn("_salt", salt)
+    copies = lookup.join(frequent, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt", "_n_salts")

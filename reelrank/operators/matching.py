@@ -20,14 +20,16 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import RANK_DECIMALS
 from reelrank.functions.sparse import VECTOR_COLUMNS
-from reelrank.operators.block_ranking import BlockRanker, Shortlisting
+from reelrank.operators.block_ranking import TIE_MARGIN, BlockRanker, Shortlisting
 from reelrank.operators.buckets import BUCKET, apply_to_buckets, bucket_of, count_buckets, schema_without
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.ranking import top_per_group, with_position
 from reelrank.operators.vectors import vector_entries
-from reelrank.runtime import BLOCK_MOVIES
+from reelrank.runtime import BLOCK_MOVIES, shuffle_partitions
 from reelrank.sources.scratch import stage
 
+_COPIES_PER_TASK = 8
+
 
 @dataclass(frozen=True)
 class Queries:
@@ -88,7 +90,7 @@ class MovieIndex:
         lists = stage(self._merge(lists, key, k))
 
         bars = lists.where(F.col("rank") == k).select(key, F.col("score").alias("bar"))
-        unsettled = vectors.join(bars, key, "left").withColumn("reach", self._blocks_within_reach())
+        unsettled = self._with_reach(vectors.join(bars, key, "left"))
         unsettled = stage(unsettled.where(F.col("reach") > self._n_leading))
         n_unsettled = unsettled.count()
         if not n_unsettled:
@@ -105,22 +107,23 @@ class MovieIndex:
         favourites = movies.orderBy(*by_prior).limit(block_size)
         return champions.select("movie_id").union(favourites.select("movie_id")).distinct()
 
-    def _blocks_within_reach(self) -> Column:
-        """How many blocks could hold a movie that scores at least ``bar``; all if a list isn't full yet."""
+    def _with_reach(self, queries: DataFrame) -> DataFrame:
+        """Add how many blocks could hold a movie that scores at least ``bar``; all if a list isn't full yet."""
+        unfilled = F.when(F.isnull("bar"), self._n_blocks)
         if self._shortlisting:
-            reach = F.lit(0)
-        else:
-            ceilings = self._movies.groupBy("block").agg(F.max("prior").alias("prior")).agg(F.collect_list("prior"))
-            best_match = F.when(F.size("terms") > 0, abs(self._gain)).otherwise(0.0)
-            needed = F.col("bar") - F.col("offset") - best_match - 2 * 10.0**-RANK_DECIMALS
-            reach = F.size(F.filter(F.lit(ceilings.first()[0]), lambda ceiling: ceiling >= needed))
-        return F.when(F.col("bar").isNull(), self._n_blocks).otherwise(reach)
+            return queries.withColumn("reach", unfilled)
+        ceilings = self._movies.groupBy("block").agg(F.max("prior").alias("prior")).agg(F.collect_list("prior"))
+        best_match = F.when(F.size("terms") > 0, abs(self._gain)).otherwise(0.0)
+        needed = F.col("bar") - F.col("offset") - best_match - TIE_MARGIN
+        reach = unfilled.otherwise(F.size(F.filter("ceilings", lambda ceiling: ceiling >= needed)))
+        return queries.withColumn("ceilings", ceilings.scalar()).withColumn("reach", reach).drop("ceilings")
 
     def _rank(
         self, key: str, visits: DataFrame, n_queries: int, excluded: DataFrame, blocks: range, k: int
     ) -> DataFrame:
-        """Each query's best ``k`` in every block that it visits."""
+        """Each query's best ``k`` in every block that it visits. A tile is one bucket of queries with one block."""
         n_buckets = count_buckets(visits.sparkSession, n_queries)
+        n_tiles = n_buckets * len(blocks)
         in_range = F.col("block").between(blocks[0], blocks[-1])
         first_tile = (F.col("block") - blocks[0]) * n_buckets
         # A query's exclusions in a block are one row beside its vector's, so no join has to move the vectors.
@@ -128,17 +131,19 @@ class MovieIndex:
         asked = visits.withColumn("excluded", F.array()).unionByName(
             exclusions.withColumns({"offset": F.lit(None), "terms": F.array(), "weights": F.array()})
         )
+        movies = self._movies.where(in_range)
+        if n_buckets > _COPIES_PER_TASK:
+            # A block is one small file. Its copies for all buckets are not, so several tasks make them.
+            n_tasks = min(math.ceil(n_tiles / _COPIES_PER_TASK), shuffle_partitions(visits.sparkSession))
+            movies = movies.repartition(n_tasks, "movie_id")
         tiles = F.explode(F.sequence(first_tile, first_tile + n_buckets - 1))
-        schema = (
-            f"{schema_without(visits.select(key))}, {schema_without(self._movies, 'block', 'prior', *VECTOR_COLUMNS)}, "
-            "rank int, score double, similarity double"
-        )
+        shown = schema_without(movies, "block", "prior", *VECTOR_COLUMNS)
         return apply_to_buckets(
             asked.withColumn(BUCKET, first_tile + bucket_of(key, n_buckets)).drop("block"),
-            self._movies.where(in_range).withColumn(BUCKET, tiles).drop("block"),
-            n_buckets * len(blocks),
+            movies.withColumn(BUCKET, tiles).drop("block"),
+            n_tiles,
             BlockRanker(key, k, self._gain, self._tie_breakers, self._shortlisting),
-            schema,
+            f"{schema_without(visits.select(key))}, {shown}, rank int, score double, similarity double",
         )
 
     def _merge(self, lists: DataFrame, key: str, k: int) -> DataFrame:

@@ -37,10 +37,9 @@ class Recommender:
         candidates = _candidates(store, eligibility, model.movie_effect())
         self._index = MovieIndex(candidates, self._gain, popularity_columns(candidates), shortlisting)
 
-    def tastes_of(self, ratings: DataFrame, among: DataFrame | None = None) -> Tastes:
-        """The tastes of all profiles in a table of one rating per profile and movie, or of those ``among`` them."""
-        profiles = Profiles.of(ratings, self.store.movies)
-        return Tastes.of(profiles if among is None else profiles.among(among), self.store.text)
+    def tastes_of(self, ratings: DataFrame) -> Tastes:
+        """The tastes of the profiles in a table of one rating per ``profile`` and movie."""
+        return Tastes.of(Profiles.of(ratings, self.store.movies), self.store.text)
 
     def recommend(self, tastes: Tastes, n: int = LIST_LENGTH) -> DataFrame:
         """Each profile's ``n`` unrated movies with the highest unclipped ``pred_rating``; popularity breaks ties."""

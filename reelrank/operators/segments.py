@@ -31,8 +31,8 @@ class Segments:
 
 
 def segment_users(tastes: DataFrame, n_users: int, n_terms: int, k: int = 8, seed: int = DEFAULT_SEED) -> Segments:
-    """Group the taste vectors of about ``n_users`` users into ``k`` segments, or as many as there are tastes."""
-    assigned = _k_means(stage_ml_vectors(tastes, n_terms), n_users, k, seed)
+    """Group the non-zero tastes of about ``n_users`` users into ``k`` segments, or as many as there are tastes."""
+    assigned = _k_means(stage_ml_vectors(tastes.where(F.size("terms") > 0), n_terms), n_users, k, seed)
     while True:
         segments = _measure(assigned, k, n_terms)
         unused = set(range(k)) - {row.segment for row in segments.centres.select("segment").distinct().collect()}

@@ -13,6 +13,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.operators.joins import lookup_join
 from reelrank.operators.linear_model import feature_names
 from reelrank.operators.merges import add_up, last_records
 from reelrank.operators.movie_features import MOVIE_NUMBERS, FeatureStore, movie_numbers, rating_totals, with_links
@@ -118,7 +119,7 @@ def refresh_store(spark: SparkSession, store_folder: str, records: DataFrame) ->
     path = Versions(spark, store_folder).latest()
     settings = VocabularySettings(**json.loads(read_text(spark, join_path(path, _SETTINGS_FILE))))
     tallies = Tallies.read(spark, join_path(path, "tallies"))
-    judged = stage(judge_records(records.join(tallies.deliveries, "delivery_id", "anti")))
+    judged = stage(judge_records(lookup_join(records, tallies.deliveries, "delivery_id", "anti")))
     if judged.isEmpty():
         return load_store(spark, store_folder)
     return write_store(tallies.plus(judged), store_folder, settings, quarantine=quarantine_of(judged))

@@ -20,6 +20,7 @@ from reelrank.operators.answers import (
     upsert_ratings,
 )
 from reelrank.operators.cold_start import PoolSettings, question_pools
+from reelrank.operators.joins import lookup_join
 from reelrank.operators.recommender import LIST_LENGTH, Recommender
 from reelrank.operators.refinement import Refinement
 from reelrank.operators.tastes import MIN_PROFILE_RATINGS
@@ -57,7 +58,8 @@ class Intake:
 
     def refine(self, recommender: Recommender, min_ratings: int, n_shown: int, n_final: int) -> Refinement:
         """The second phase, for those who answered and have at least ``min_ratings``."""
-        tastes = recommender.tastes_of(self.ratings, among=self.sizes.where(F.col("n_rated") >= min_ratings))
+        served = self.sizes.where(F.col("n_rated") >= min_ratings)
+        tastes = recommender.tastes_of(lookup_join(self.ratings, served, "profile", "semi", reused=True))
         return Refinement.run(recommender, tastes, self.offered, n_shown, n_final)
 
 

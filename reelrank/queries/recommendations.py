@@ -80,7 +80,8 @@ def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-best neighbours of every movie, for catalogs too large to compare every pair. Similarities are exact."""
-    lists = neighbours(Dataset(spark, data_dir).store, shortlisting=Shortlisting())
+    # No prior helps to find neighbours, so more of each movie's terms are looked up.
+    lists = neighbours(Dataset(spark, data_dir).store, shortlisting=Shortlisting(probes=64))
     return lists.select("movie_id", "rank", "similar_id", "similarity")
 
 

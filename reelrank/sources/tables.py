@@ -78,12 +78,12 @@ class SourceTables:
     @cached_property
     def movies(self) -> DataFrame:
         """The catalog: one row per movie."""
-        return self._open("movies")
+        return self.open("movies")
 
     @cached_property
     def ratings(self) -> DataFrame:
         """One row per vote, repeats and re-ratings included."""
-        return self._open("ratings")
+        return self.open("ratings")
 
     @cached_property
     def tags(self) -> DataFrame:
@@ -94,42 +94,42 @@ class SourceTables:
     @cached_property
     def links(self) -> DataFrame:
         """Each movie's id in the outside details."""
-        return self._open("movie_links")
+        return self.open("movie_links")
 
     @cached_property
     def details(self) -> DataFrame:
         """What an outside service says about each movie."""
-        return self._open("movie_details")
+        return self.open("movie_details")
 
     @cached_property
     def saved_ratings(self) -> DataFrame:
         """The ratings of named profiles: one row per profile and movie."""
-        return self._open("saved_ratings")
+        return self.open("saved_ratings")
 
     @cached_property
     def profile_files(self) -> DataFrame:
         """Names and texts of JSON profile files that wait to be imported."""
-        return self._open("profile_files")
+        return self.open("profile_files")
 
     @cached_property
     def session_answers(self) -> DataFrame:
         """What people typed when they were asked to rate a movie."""
-        return self._open("session_answers")
+        return self.open("session_answers")
 
     @cached_property
     def csv_records(self) -> DataFrame:
         """The raw records of delivered CSV files."""
-        return self._open("csv_records")
+        return self.open("csv_records")
 
     @cached_property
     def model_weights(self) -> DataFrame:
         """The named weights of the saved rating model."""
-        return self._open("model_weights")
+        return self.open("model_weights")
 
     @cached_property
     def title_searches(self) -> DataFrame:
         """Regular expressions to look for in titles."""
-        return self._open("title_searches")
+        return self.open("title_searches")
 
     @cached_property
     def stop_words(self) -> DataFrame:
@@ -140,7 +140,12 @@ class SourceTables:
         english = F.lit(StopWordsRemover.loadDefaultStopWords("english"))
         return self.spark.range(1).select(F.explode(english).alias("word"))
 
-    def _open(self, name: str) -> DataFrame:
+    def parquet_path(self, name: str) -> str:
+        """Where the table ``name`` lies if it is stored as Parquet."""
+        return join_path(self.folder, f"{name}.parquet")
+
+    def open(self, name: str) -> DataFrame:
+        """The table ``name``, which must be there."""
         table = self._find(name)
         if table is None:
             other = f" or {_CSV_LAYOUTS[name].file_name}" if name in _CSV_LAYOUTS else ""
@@ -148,7 +153,7 @@ class SourceTables:
         return table
 
     def _find(self, name: str) -> DataFrame | None:
-        layout, path = _CSV_LAYOUTS.get(name), join_path(self.folder, f"{name}.parquet")
+        layout, path = _CSV_LAYOUTS.get(name), self.parquet_path(name)
         if exists(self.spark, path):
             table = self.spark.read.schema(SCHEMAS[name]).parquet(path)
             return require_values(table, layout.never_null, path) if layout and self._strict else table

@@ -103,10 +103,12 @@ def _ratings(rng: random.Random, ids: list[int]) -> list[tuple]:
         rows += [(user, twin, 1.0 + user % 5, NEW_YEAR_2024 - 5) for twin in (48, 49) if user % 2]
     rows += [(1, 3, rating, NEW_YEAR_2024) for rating in (None, NAN, INF, -INF, -1.0, 7.0, 2.0, 2.0)]
     rows += [(user, UNKNOWN_MOVIE, 4.0, moment()) for user in range(1, 9)]
+    # Users with one mark only, no usable rating, too few rows, only recent rows, and a liking for a textless movie.
     rows += [(200, movie, 3.3, moment()) for movie in ids[:12]]
     rows += [(201, movie, None, moment()) for movie in ids[:6]]
     rows += [(202, movie, 4.0, -86_401) for movie in ids[:4]]
     rows += [(203, movie, 1.0 + movie % 5, NEW_YEAR_2024 + movie) for movie in ids[:9]]
+    rows += [(204, movie, 5.0 if movie == 43 else 2.0, 1) for movie in (1, 2, 3, 4, 43)]
     rows += [(BIG_ID, 5, 4.5, NEW_YEAR_2024 - 1)] * 90 + [(BIG_ID, 7, 1.0, NEW_YEAR_2024)]
     # A chain of users and movies with five rows each, which unravels from one end.
     for link in range(6):

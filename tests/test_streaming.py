@@ -20,7 +20,7 @@ _JOBS = {
     "stream_model_refit": (ModelRefitJob, "ratings", ["raters", "store"]),
     "stream_model_error": (ModelErrorJob, "ratings", ["raters", "store", "model"]),
     "stream_onboarding_progress": (OnboardingProgressJob, "session_answers", ["saved_ratings"]),
-    "stream_vocabulary": (VocabularyJob, "tags", ["movies", "stop_words"]),
+    "stream_vocabulary": (VocabularyJob, "movie_tags", ["movies", "stop_words"]),
     "stream_csv_ingest": (CsvIngestJob, "csv_records", []),
     "stream_weekly_popular": (WeeklyPopularJob, "ratings", ["movies"]),
     "stream_active_interactions": (ActiveInteractionsJob, "ratings", ["movies"]),
@@ -39,7 +39,7 @@ def stop_and_resume(data: Dataset, name: str):
                 raise RuntimeError("power cut")
 
     arguments = [data.spark, data.output(), *(getattr(data, part) for part in parts)]
-    stream = replay(getattr(data, table))
+    stream = replay(data, table)
     with pytest.raises(StreamingQueryException, match="power cut"):
         Interrupted(*arguments).catch_up(stream)
     job = job_type(*arguments)
@@ -79,6 +79,15 @@ def test_a_late_quit_withdraws_a_list(spark, odd_data, tmp_path):
     assert deliver([(35, " Kim", "onboard", 4, "q")]).isEmpty()
 
 
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, odd, odd_data, tmp_path):
+    odd_data.ratings.repartition(6, "rated_at").write.parquet(f"{tmp_path}/ratings.parquet")
+    job = MovieStatsJob(spark, f"{tmp_path}/job")
+    query = job.start(replay(Dataset(spark, str(tmp_path)), "ratings"), availableNow=True)
+    query.awaitTermination()
+    assert [f"{tmp_path}/ratings" in batch.sources[0].description for batch in query.recentProgress] == [True] * 3
+    assert_same_rows(job.result(), odd.expected("stream_movie_stats"))
+
+
 def test_upserts_survive_compaction_and_repeated_batches(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), ["id"], compact_every=2)
     for batch_id in (0, 1, 2, 2, 3):
