@@ -18,7 +18,7 @@ from reelrank.plans.interactions import export_interactions
 from reelrank.plans.serving import recommend_for_profiles
 from reelrank.plans.sessions import onboard
 from reelrank.plans.training import TrainingSettings, explain_saved_model, train_model
-from reelrank.plans.workflow import STAGES, Workflow
+from reelrank.plans.workflow import STAGES, StageError, Workflow
 from reelrank.queries.catalogue import all_queries
 from reelrank.runtime import build_session
 from reelrank.sources.profile_files import ProfileFolder
@@ -27,7 +27,7 @@ from reelrank.sources.versions import save_table
 
 _Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
-_PREVIEW_ROWS = 30
+_PREVIEW_ROWS, _PREVIEW_WIDTH = 30, 50
 _PATH_HELP = {
     "input": "folder of source tables, as Parquet or CSV",
     "store": "folder of the feature store",
@@ -129,6 +129,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session()
     with scratch_scope(spark):
-        result = args.run(spark, args)
+        try:
+            result = args.run(spark, args)
+        except (FileNotFoundError, StageError, ValueError) as error:
+            raise SystemExit(f"reelrank: {error}") from error
         if result is not None:
-            result.show(_PREVIEW_ROWS)
+            result.show(_PREVIEW_ROWS, _PREVIEW_WIDTH)

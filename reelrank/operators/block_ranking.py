@@ -78,9 +78,9 @@ class BlockRanker:
             )
             score = offset[start + query] + (prior[movie] + self.gain * cosine)
             best, rank = best_per_row(query, score.round(RANK_DECIMALS), self.k)
-            columns = {self.key: queries[self.key].take(start + query[best])}
+            columns = {self.key: queries[self.key].take(start + query[best]), "rank": pa.array(rank + 1, pa.int32())}
             columns |= {name: shown[name].take(movie[best]) for name in shown.column_names}
-            columns |= {"rank": pa.array(rank + 1, pa.int32()), "score": score[best], "similarity": cosine[best]}
+            columns |= {"score": score[best], "similarity": cosine[best]}
             lists.append(pa.table(columns))
         return pa.concat_tables(lists).combine_chunks() if lists else pa.table({})
 

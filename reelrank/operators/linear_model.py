@@ -60,8 +60,9 @@ class LinearModel:
         return dot_with(self.weights[: -len(NUMBER_FEATURES)])
 
     def effect_of(self, *columns: str) -> Column:
-        """What some of the five numbers add to a prediction."""
-        return sum((F.col(name) * self.weight_of(name) for name in columns), F.lit(0.0))
+        """What some of the five numbers add to a prediction. A missing value adds nothing."""
+        zero = F.lit(0.0)
+        return sum((F.coalesce(name, zero) * self.weight_of(name) for name in columns), zero)
 
     def movie_effect(self) -> Column:
         """The part of a prediction that is the same for every user."""

@@ -76,7 +76,7 @@ class MovieIndex:
         self._movies = stage(with_position(movies, order, "block").withColumn("block", block).drop("promising"))
 
     def best(self, queries: Queries, k: int) -> DataFrame:
-        """Up to ``k`` rows per query: its key, the movie's columns, ``rank``, ``score`` and ``similarity``."""
+        """Up to ``k`` rows per query: its key, ``rank``, the movie's columns, ``score`` and ``similarity``."""
         key = queries.key
         vectors = queries.vectors.select(key, "offset", *VECTOR_COLUMNS)
         blocks = self._movies.select("movie_id", "block")
@@ -143,7 +143,7 @@ class MovieIndex:
             movies.withColumn(BUCKET, tiles).drop("block"),
             n_tiles,
             BlockRanker(key, k, self._gain, self._tie_breakers, self._shortlisting),
-            f"{schema_without(visits.select(key))}, {shown}, rank int, score double, similarity double",
+            f"{schema_without(visits.select(key))}, rank int, {shown}, score double, similarity double",
         )
 
     def _merge(self, lists: DataFrame, key: str, k: int) -> DataFrame:

@@ -110,6 +110,11 @@ def test_query_command_saves_and_prints_its_result(spark, odd, run_command, tmp_
     assert_same_rows(load_table(spark, str(tmp_path)), odd.expected("title_years"))
 
 
+def test_a_command_reports_bad_input_in_one_line(run_command, tmp_path):
+    with pytest.raises(SystemExit, match="^reelrank: .* has no movies.parquet or movies.csv.$"):
+        run_command("build-features", input=tmp_path, store=tmp_path / "store")
+
+
 def test_onboarding_saves_all_profiles_and_the_next_pools(spark, odd, odd_data, site, tmp_path):
     inputs = f"{site}/model", f"{site}/store", f"{site}/profiles", odd_data.session_answers
     lists = onboard(spark, *inputs, str(tmp_path))
