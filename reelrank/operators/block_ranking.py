@@ -130,6 +130,8 @@ def _cosines(queries: np.ndarray, query: np.ndarray, movies: SparseRows, movie:
 
 
 class _ChampionSearch:
+    """Follows a few terms of each query to their champions, so most pairs are never looked at."""
+
     def __init__(self, movies: SparseRows, prior: np.ndarray, width: int, gain: float, settings: Shortlisting):
         self.movies, self.prior, self.width, self.gain, self.settings = movies, prior, width, gain, settings
         postings = movies.transposed(width)

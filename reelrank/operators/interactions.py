@@ -28,8 +28,11 @@ def keep_active(rows: DataFrame, key: str, minimum: int) -> DataFrame:
     """The rows whose key has at least ``minimum`` rows; 0 turns the filter off."""
     if minimum <= 1:
         return rows
-    active = stage(row_counts(rows, key).where(F.col("n_rows") >= minimum).select(key))
-    return lookup_join(rows, active, key, "semi", reused=True).select(rows.columns)
+    return lookup_join(rows, stage(_active_keys(rows, key, minimum)), key, "semi", reused=True).select(rows.columns)
+
+
+def _active_keys(rows: DataFrame, key: str, minimum: int) -> DataFrame:
+    return row_counts(rows, key).where(F.col("n_rows") >= minimum).select(key)
 
 
 def active_votes(
@@ -43,6 +46,13 @@ def active_votes(
     return keep_active(of_active_users, "movie_id", min_movie_ratings)
 
 
+def training_votes(ratings: DataFrame, movies: DataFrame, minimum: int = MIN_ACTIVITY) -> DataFrame:
+    """The ``trainable`` ones of the ``active_votes``, with both checks on the movie done in one join."""
+    votes = keep_active(clean_votes(ratings), "user_id", minimum)
+    wanted = stage(_active_keys(votes, "movie_id", minimum).join(movies, "movie_id", "semi"))
+    return lookup_join(votes.dropna(subset="rating"), wanted, "movie_id", "semi", reused=True).select(votes.columns)
+
+
 def activity_core(
     ratings: DataFrame, min_user_ratings: int = MIN_ACTIVITY, min_movie_ratings: int = MIN_ACTIVITY
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.answers import judge_answers
 from reelrank.operators.design import Raters
-from reelrank.operators.interactions import active_votes, latest_ratings, trainable
+from reelrank.operators.interactions import active_votes, latest_ratings, training_votes
 from reelrank.operators.linear_model import LinearModel
 from reelrank.operators.movie_features import FeatureStore, movie_numbers, rating_totals
 from reelrank.operators.recommender import Recommender
@@ -81,7 +81,7 @@ class Dataset(SourceTables):
     @_built_once
     def training_rows(self) -> DataFrame:
         """The interactions with a catalog movie and a usable rating."""
-        return trainable(self.interactions, self.movies)
+        return training_votes(self.ratings, self.movies)
 
     @_built_once
     def raters(self) -> Raters:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators.biases import fit_biases
-from reelrank.operators.interactions import MIN_ACTIVITY, activity_core, in_file_order, with_titles
+from reelrank.operators.interactions import MIN_ACTIVITY, activity_core, in_file_order, trainable, with_titles
 from reelrank.operators.sampling import sample_exactly, split_exactly
 from reelrank.operators.summaries import activity_quantiles, audit, histogram, raters_per_movie, table_sizes
 from reelrank.plans.dataset import Dataset
@@ -73,14 +73,14 @@ def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of rows, users and movies at each step from the raw tables to the training rows."""
     data = Dataset(spark, data_dir)
-    training_rows, vocabulary = data.together(lambda: data.training_rows, lambda: data.vocabulary)
+    interactions, vocabulary = data.together(lambda: data.interactions, lambda: data.vocabulary)
     return table_sizes(
         {
             "movies": data.movies,
             "ratings": data.ratings,
             "movie_tags": data.tags,
-            "interactions": data.interactions,
-            "training_rows": training_rows,
+            "interactions": interactions,
+            "training_rows": trainable(interactions, data.movies),
             "text_weights": data.token_counts.join(F.broadcast(vocabulary), "token", "semi"),
         }
     )

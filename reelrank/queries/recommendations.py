@@ -15,9 +15,11 @@ from reelrank.operators.joins import lookup_join
 from reelrank.operators.list_reports import exposure, ranking_agreement, score_breakdown, strongest_reasons
 from reelrank.operators.movie_features import FeatureStore, with_links
 from reelrank.operators.recommender import LIST_LENGTH, Recommender, closest_to_taste, neighbours
+from reelrank.operators.search import search_catalog
 from reelrank.operators.tastes import MIN_PROFILE_RATINGS, Profiles, Tastes
 from reelrank.plans.dataset import Dataset
 from reelrank.plans.serving import write_lists
+from reelrank.sources.profile_files import file_ratings, parse_profile_files
 from reelrank.sources.scratch import stage
 
 _COMPARED_LENGTH = 200
@@ -32,6 +34,15 @@ def recommend_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.select("profile", "rank", "movie_id", "title", "year", "n_ratings", "tmdb_id", "pred_rating")
 
 
+def recommend_from_profile_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten movies for every valid JSON profile file with at least ten ratings, without importing the files."""
+    data = Dataset(spark, data_dir)
+    ratings = file_ratings(parse_profile_files(data.profile_files))
+    recommender, profiles = data.together(lambda: data.recommender, lambda: Profiles.of(stage(ratings), data.movies))
+    lists = recommender.recommend(Tastes.of(profiles.with_at_least(MIN_PROFILE_RATINGS), data.text))
+    return lists.select("profile", "rank", "movie_id", "title", "pred_rating")
+
+
 def recommendation_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display-ready recommendations, where the outside release date filters and outside votes break ties."""
     data = Dataset(spark, data_dir)
@@ -78,6 +89,16 @@ def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.select("movie_id", "rank", "similar_id", "title", "year", "n_ratings", "mean_rating", "similarity")
 
 
+def similar_to_searched_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every title search, the fifteen well-known movies closest to the first movie that it finds."""
+    data = Dataset(spark, data_dir)
+    store, found = data.together(lambda: data.store, lambda: search_catalog(data.title_searches, data.movies, 1))
+    found = stage(found.select("search_id", "movie_id"))
+    entries = F.collect_list(F.struct("rank", "similar_id", "title", "similarity")).alias("entries")
+    lists = stage(neighbours(store, of=found.select("movie_id").distinct()).groupBy("movie_id").agg(entries))
+    return lookup_join(found, lists, "movie_id").select("search_id", "movie_id", F.inline("entries"))
+
+
 def approx_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-best neighbours of every movie, for catalogs too large to compare every pair. Similarities are exact."""
     # No prior helps to find neighbours, so more of each movie's terms are looked up.

@@ -13,6 +13,19 @@ from tests.odd_tables import odd_rows, write_tables
 from tests.support import Results
 
 
+def pytest_collection_modifyitems(items):
+    """Tests that wait for background queries run last, so that the other tests overlap with those queries."""
+    items.sort(key=lambda test: test.get_closest_marker("background") is not None)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def start_background_queries(request):
+    for test in request.session.items:
+        for mark in test.iter_markers("background"):
+            tables, *names = mark.args
+            request.getfixturevalue(tables).start(names)
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
@@ -42,7 +55,7 @@ def cramped_spark(spark):
 
 @pytest.fixture(scope="session")
 def pool():
-    executor = ThreadPoolExecutor(6)
+    executor = ThreadPoolExecutor(4)
     yield executor
     executor.shutdown(cancel_futures=True)
 

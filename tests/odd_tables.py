@@ -152,6 +152,7 @@ def _profile_files() -> list[tuple]:
         "ann.json": '{"1": 4, "01": "2.5", "2": 3, "2": 1}\n',
         "zero.json": " {} ",
         "ドラ+100%.v2.json": '{"\\u0037":5}',
+        "keen.json": json.dumps({movie: 1 + movie % 5 for movie in range(1, 13)}),
         "a.b.json": '{"1": 1}',
         "a.json": '{"1": 1}',
         "steady.JSON": '{"1": 1}',

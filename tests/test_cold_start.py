@@ -24,6 +24,7 @@ def assert_uniform(counts, share: float) -> None:
     assert (abs(counts - _N_NEWCOMERS * share) < 5 * spread).all()
 
 
+@pytest.mark.background("odd", "cold_start_pool")
 def test_pools_hold_unrated_eligible_movies_under_their_tokens(odd, odd_data):
     pools, lists = odd.frame("cold_start_pool"), odd.expected("popular_per_token").to_pandas()
     saved = odd_data.saved_ratings.toPandas()
@@ -37,6 +38,7 @@ def test_pools_hold_unrated_eligible_movies_under_their_tokens(odd, odd_data):
     assert (pools.groupby("profile").pool_position.rank() == pools.pool_position).all()
 
 
+@pytest.mark.background("cramped", "cold_start_pool")
 def test_pools_do_not_depend_on_how_the_work_is_divided(odd, cramped):
     assert_same_rows(cramped.table("cold_start_pool"), odd.table("cold_start_pool"))
 
@@ -59,6 +61,7 @@ def test_no_eligible_movie_gives_no_pools(odd_data, newcomers):
     assert question_pools(newcomers, odd_data.saved_ratings, odd_data.store, settings).isEmpty()
 
 
+@pytest.mark.background("odd", "question_cards")
 def test_question_cards_are_the_start_of_each_session_pool(odd):
     cards, pools = odd.frame("question_cards"), odd.frame("cold_start_pool")
     in_session = pools.profile.isin(odd.expected("open_session_profiles")["profile"].to_pylist())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ def site(spark, odd_data, tmp_path_factory):
     return folder
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="session")
 def workflow(spark, odd, tmp_path_factory):
     finished = Workflow(spark, odd.folder, str(tmp_path_factory.mktemp("workflow")))
     finished.run()
@@ -61,11 +63,16 @@ def test_workflow_lists_are_those_of_the_model_it_saved(spark, odd, workflow):
     assert not load_table(spark, f"{out}/reports/top_coefficients").isEmpty()
 
 
-def test_workflow_restarts_from_stored_outputs_and_reruns_agree(spark, odd, workflow):
-    odd.start(["raw_to_recommendations"])
-    lists = workflow.run(start_at="explanation").select("profile", "rank", "movie_id", "pred_rating")
+def test_workflow_restarts_from_stored_outputs(spark, workflow):
+    earlier = load_table(spark, f"{workflow.output_folder}/recommendations/lists")
+    assert_same_rows(workflow.run(start_at="explanation"), earlier)
     assert len(Versions(spark, f"{workflow.output_folder}/model").committed()) == 1
-    assert_same_rows(lists, odd.table("raw_to_recommendations"))
+
+
+@pytest.mark.background("odd", "raw_to_recommendations")
+def test_two_whole_runs_agree(spark, odd, workflow):
+    lists = load_table(spark, f"{workflow.output_folder}/recommendations/lists")
+    assert_same_rows(lists.select("profile", "rank", "movie_id", "pred_rating"), odd.table("raw_to_recommendations"))
 
 
 def test_workflow_names_the_stage_that_failed(spark, odd, tmp_path):
@@ -89,11 +96,14 @@ def test_model_from_a_sample_loads_again_with_the_same_predictions(spark, workfl
 
 
 def test_explaining_warns_only_about_a_model_of_other_features(spark, odd, site, workflow, caplog):
+    def warnings() -> list[str]:
+        return [record.getMessage() for record in caplog.records if record.thread == threading.get_ident()]
+
     explain_saved_model(spark, f"{workflow.output_folder}/model", f"{workflow.output_folder}/features")
     assert_same_rows(explain_saved_model(spark, f"{site}/model", f"{site}/store"), odd.expected("explain_model"))
-    assert "differ" not in caplog.text
+    assert not warnings()
     assert not explain_saved_model(spark, f"{workflow.output_folder}/model", f"{site}/store").isEmpty()
-    assert "differ" in caplog.text
+    assert "features differ" in warnings()[0]
 
 
 def test_recommend_command_writes_lists_and_rejects(spark, odd, site, run_command, tmp_path):

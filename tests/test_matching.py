@@ -102,6 +102,7 @@ def test_shortlists_are_full_truly_scored_and_mostly_right(request, session, n_m
     ("name", "key", "score"),
     [("similar_movies", "movie_id", "similarity"), ("recommend_all_raters", "user_id", "pred_rating")],
 )
+@pytest.mark.background("sample", "approx_similar_movies", "approx_recommend_all_raters")
 def test_approximate_queries_come_close_to_the_exact_ones(sample, name, key, score):
     lists, exact = sample.frame(f"approx_{name}"), sample.expected(name).to_pandas()
     assert sorted(zip(lists[key], lists["rank"])) == sorted(zip(exact[key], exact["rank"]))

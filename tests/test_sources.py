@@ -47,6 +47,13 @@ def test_store_is_built_from_csv_files_without_tags(spark, tmp_path):
     assert movies == [(1, 'A "B", C (1999) ', 862, 1), (2, "NA", None, 0)]
 
 
+def test_a_rerun_replaces_the_store(spark, tmp_path):
+    inputs, folder = write_files(tmp_path / "in", _CSV_FILES), str(tmp_path / "store")
+    for settings in (_ANY_TOKEN, VocabularySettings(min_df=2)):
+        build_store(spark, inputs, folder, settings)
+    assert rows_of(load_store(spark, folder).text.vocabulary, "token") == [("drama",)]
+
+
 def test_csv_tags_may_span_lines_and_lack_unused_columns(spark, tmp_path):
     tables = SourceTables(spark, write_files(tmp_path, {"tags.csv": 'movieId,tag\n1,"two\nlines"\n'}))
     assert rows_of(tables.tags) == [(None, 1, "two\nlines", None)]

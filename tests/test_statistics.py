@@ -16,10 +16,10 @@ from tests.support import as_matrix, assert_same_rows, rows_of
 
 @pytest.fixture(scope="module")
 def ratings(odd):
-    odd.start(["interaction_core", "fit_rating_biases", "taste_segments"])
     return pd.read_parquet(f"{odd.folder}/ratings.parquet").replace([np.inf, -np.inf], np.nan)
 
 
+@pytest.mark.background("odd", "interaction_core")
 def test_core_is_what_repeated_filtering_leaves(odd, ratings):
     passes = 0
     while True:
@@ -32,6 +32,7 @@ def test_core_is_what_repeated_filtering_leaves(odd, ratings):
     assert_same_rows(odd.table("interaction_core"), pa.Table.from_pandas(ratings, preserve_index=False))
 
 
+@pytest.mark.background("odd", "fit_rating_biases")
 def test_each_bias_is_the_best_answer_to_the_other_side(odd):
     rows, fitted = odd.expected("training_rows").to_pandas(), odd.frame("fit_rating_biases")
     sides = {subject: side.set_index("subject_id").sort_index() for subject, side in fitted.groupby("subject")}
@@ -42,6 +43,7 @@ def test_each_bias_is_the_best_answer_to_the_other_side(odd):
         np.testing.assert_allclose(sides[subject].bias, totals["sum"] / (totals["size"] + 10), atol=1e-4)
 
 
+@pytest.mark.background("odd", "taste_segments")
 def test_segments_are_a_repeatable_fixed_point_of_k_means(odd):
     tastes = as_matrix(odd.expected("training_profiles"), "user_id")
     members = odd.frame("taste_segments").set_index("user_id").sort_index()

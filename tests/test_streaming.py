@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -48,15 +50,18 @@ def stop_and_resume(data: Dataset, name: str):
 
 
 @pytest.fixture(scope="module")
-def resumed(odd_data, pool):
-    return {name: pool.submit(stop_and_resume, odd_data, name) for name in _JOBS}
+def resumed(odd_data):
+    with ThreadPoolExecutor(5) as jobs:
+        yield {name: jobs.submit(stop_and_resume, odd_data, name) for name in _JOBS}
 
 
+@pytest.mark.background("odd", *_JOBS)
 @pytest.mark.parametrize("name", _JOBS)
 def test_a_resumed_job_ends_like_an_unbroken_one(odd, resumed, name):
     assert_same_rows(resumed[name].result().result(), odd.table(name))
 
 
+@pytest.mark.background("odd")
 def test_resumed_ingest_holds_each_record_once(odd, resumed):
     job = resumed["stream_csv_ingest"].result()
     for name, table in job.tables.items():
