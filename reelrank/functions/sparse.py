@@ -107,11 +107,14 @@ class SparseRows:
         sums = np.bincount(cells, self.per_entry(factors) * self.weights, shape[0] * shape[1])
         return sums.astype(float, copy=False).reshape(shape)
 
+    def products(self, matrix: np.ndarray, partners: np.ndarray) -> np.ndarray:
+        """Each entry's weight times that of its term in the row of ``matrix`` that ``partners`` gives its vector."""
+        return matrix.ravel()[self.per_entry(partners * matrix.shape[1]) + self.terms] * self.weights
+
     def dot_rows(self, matrix: np.ndarray, partners: np.ndarray) -> np.ndarray:
-        """The dot product of each vector with the row of ``matrix`` that ``partners`` names for it."""
-        products = matrix.ravel()[self.per_entry(partners * matrix.shape[1]) + self.terms] * self.weights
+        """The sum of each vector's ``products``."""
         dots, filled = np.zeros(len(self)), self.lengths > 0
-        dots[filled] = np.add.reduceat(products, self.offsets[:-1][filled])
+        dots[filled] = np.add.reduceat(self.products(matrix, partners), self.offsets[:-1][filled])
         return dots
 
     def times(self, matrix: np.ndarray) -> np.ndarray:

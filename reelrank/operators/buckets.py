@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
@@ -31,9 +31,10 @@ def bucket_of(key: str, n_buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("int")
 
 
-def schema_without(table: DataFrame, *names: str) -> str:
-    """The columns of ``table`` other than ``names``, as a schema string."""
-    return ", ".join(f"`{name}` {sql_type}" for name, sql_type in table.dtypes if name not in names)
+def schema_of(table: DataFrame, names: Iterable[str]) -> str:
+    """Some columns of ``table`` as a schema string."""
+    types = dict(table.dtypes)
+    return ", ".join(f"`{name}` {types[name]}" for name in names)
 
 
 def apply_to_buckets(

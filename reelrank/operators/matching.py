@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.ratings import RANK_DECIMALS
 from reelrank.functions.sparse import VECTOR_COLUMNS
 from reelrank.operators.block_ranking import TIE_MARGIN, BlockRanker, Shortlisting
-from reelrank.operators.buckets import BUCKET, apply_to_buckets, bucket_of, count_buckets, schema_without
+from reelrank.operators.buckets import BUCKET, apply_to_buckets, bucket_of, count_buckets, schema_of
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.ranking import top_per_group, with_position
 from reelrank.operators.vectors import vector_entries
@@ -36,19 +36,22 @@ class Queries:
     """What lists are wanted for.
 
     ``vectors`` has one row per ``key`` with ``offset`` and a vector of length 1 or 0; ``count`` is about their
-    number. ``excluded`` holds the pairs of ``key`` and ``movie_id`` that must not be listed, each once.
+    number. ``excluded`` holds the pairs of ``key`` and ``movie_id`` that must not be listed, each once. A list has
+    up to ``k`` movies and the columns ``shown`` of each.
     """
 
     key: str
     vectors: DataFrame
     count: int
     excluded: DataFrame
+    k: int
+    shown: Sequence[str] = ()
 
 
 class MovieIndex:
     """Candidate movies, stored in blocks and ready to be ranked for any number of queries.
 
-    ``movies`` has ``movie_id``, ``prior`` and a vector; its other columns are copied to the lists. Equal scores
+    ``movies`` has ``movie_id``, ``prior`` and a vector; lists can show its other columns. Equal scores
     are ordered by ``tie_breakers`` descending and then by id. With ``shortlisting`` the lists are approximate.
     """
 
@@ -75,29 +78,29 @@ class MovieIndex:
         block = F.floor((F.col("block") - 1) / block_size).cast("int")
         self._movies = stage(with_position(movies, order, "block").withColumn("block", block).drop("promising"))
 
-    def best(self, queries: Queries, k: int) -> DataFrame:
-        """Up to ``k`` rows per query: its key, ``rank``, the movie's columns, ``score`` and ``similarity``."""
+    def best(self, queries: Queries) -> DataFrame:
+        """Each query's list: its key, ``rank``, ``movie_id``, the columns shown, ``score`` and ``similarity``."""
         key = queries.key
         vectors = queries.vectors.select(key, "offset", *VECTOR_COLUMNS)
         blocks = self._movies.select("movie_id", "block")
         excluded = lookup_join(queries.excluded.select(key, "movie_id"), blocks, "movie_id", reused=True)
+        queries = replace(queries, excluded=excluded)
         if self._n_blocks == 1:
-            return self._rank(key, vectors.withColumn("block", F.lit(0)), queries.count, excluded, range(1), k)
+            return self._rank(queries, vectors.withColumn("block", F.lit(0)), range(1))
 
         vectors = stage(vectors)
-        visits = _visits(vectors, 0, F.lit(self._n_leading))
-        lists = self._rank(key, visits, queries.count, excluded, range(self._n_leading), k)
-        lists = stage(self._merge(lists, key, k))
+        lists = self._rank(queries, _visits(vectors, 0, F.lit(self._n_leading)), range(self._n_leading))
+        lists = stage(self._merge(queries, lists))
 
-        bars = lists.where(F.col("rank") == k).select(key, F.col("score").alias("bar"))
+        bars = lists.where(F.col("rank") == queries.k).select(key, F.col("score").alias("bar"))
         unsettled = self._with_reach(vectors.join(bars, key, "left"))
         unsettled = stage(unsettled.where(F.col("reach") > self._n_leading))
-        n_unsettled = unsettled.count()
-        if not n_unsettled:
+        queries = replace(queries, count=unsettled.count())
+        if not queries.count:
             return lists
         visits = _visits(unsettled, self._n_leading, F.col("reach")).drop("bar", "reach")
-        more = self._rank(key, visits, n_unsettled, excluded, range(self._n_leading, self._n_blocks), k)
-        return self._merge(lists.unionByName(more), key, k)
+        more = self._rank(queries, visits, range(self._n_leading, self._n_blocks))
+        return self._merge(queries, lists.unionByName(more))
 
     def _promising(self, movies: DataFrame, by_prior: list, block_size: int) -> DataFrame:
         """The champions of every term and the movies of highest prior: a number that the catalog doesn't change."""
@@ -118,37 +121,36 @@ class MovieIndex:
         reach = unfilled.otherwise(F.size(F.filter("ceilings", lambda ceiling: ceiling >= needed)))
         return queries.withColumn("ceilings", ceilings.scalar()).withColumn("reach", reach).drop("ceilings")
 
-    def _rank(
-        self, key: str, visits: DataFrame, n_queries: int, excluded: DataFrame, blocks: range, k: int
-    ) -> DataFrame:
+    def _rank(self, queries: Queries, visits: DataFrame, blocks: range) -> DataFrame:
         """Each query's best ``k`` in every block that it visits. A tile is one bucket of queries with one block."""
-        n_buckets = count_buckets(visits.sparkSession, n_queries)
+        key, n_buckets = queries.key, count_buckets(visits.sparkSession, queries.count)
         n_tiles = n_buckets * len(blocks)
         in_range = F.col("block").between(blocks[0], blocks[-1])
         first_tile = (F.col("block") - blocks[0]) * n_buckets
         # A query's exclusions in a block are one row beside its vector's, so no join has to move the vectors.
-        exclusions = excluded.where(in_range).groupBy(key, "block").agg(F.collect_list("movie_id").alias("excluded"))
+        ids = F.collect_list("movie_id").alias("excluded")
+        exclusions = queries.excluded.where(in_range).groupBy(key, "block").agg(ids)
         asked = visits.withColumn("excluded", F.array()).unionByName(
             exclusions.withColumns({"offset": F.lit(None), "terms": F.array(), "weights": F.array()})
         )
-        movies = self._movies.where(in_range)
+        shown = list(dict.fromkeys(["movie_id", *queries.shown, *self._tie_breakers]))
+        movies = self._movies.where(in_range).select(*shown, "block", "prior", *VECTOR_COLUMNS)
         if n_buckets > _COPIES_PER_TASK:
             # A block is one small file. Its copies for all buckets are not, so several tasks make them.
             n_tasks = min(math.ceil(n_tiles / _COPIES_PER_TASK), shuffle_partitions(visits.sparkSession))
             movies = movies.repartition(n_tasks, "movie_id")
         tiles = F.explode(F.sequence(first_tile, first_tile + n_buckets - 1))
-        shown = schema_without(movies, "block", "prior", *VECTOR_COLUMNS)
         return apply_to_buckets(
             asked.withColumn(BUCKET, first_tile + bucket_of(key, n_buckets)).drop("block"),
             movies.withColumn(BUCKET, tiles).drop("block"),
             n_tiles,
-            BlockRanker(key, k, self._gain, self._tie_breakers, self._shortlisting),
-            f"{schema_without(visits.select(key))}, rank int, {shown}, score double, similarity double",
+            BlockRanker(key, queries.k, self._gain, self._tie_breakers, self._shortlisting),
+            f"{schema_of(visits, [key])}, rank int, {schema_of(movies, shown)}, score double, similarity double",
         )
 
-    def _merge(self, lists: DataFrame, key: str, k: int) -> DataFrame:
+    def _merge(self, queries: Queries, lists: DataFrame) -> DataFrame:
         order = [F.desc(F.round("score", RANK_DECIMALS)), *map(F.desc_nulls_last, self._tie_breakers), "movie_id"]
-        return top_per_group(lists, key, order, k)
+        return top_per_group(lists, queries.key, order, queries.k)
 
 
 def _visits(vectors: DataFrame, first_block: int, end_block: Column) -> DataFrame:

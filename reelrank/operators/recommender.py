@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.sparse import VECTOR_COLUMNS
 from reelrank.operators.block_ranking import Shortlisting
 from reelrank.operators.design import SIMILARITY_SCALE
 from reelrank.operators.eligibility import Eligibility, popularity_columns
@@ -17,9 +18,9 @@ from reelrank.operators.vectors import with_similarity
 
 LIST_LENGTH = 10
 
-# The columns of a movie table that lists show, where the table has them.
+# The columns of a movie table that detailed lists show, where the table has them.
 _OUTSIDE_DETAILS = ("overview", "release_date", "vote_count", "popularity")
-_SHOWN = ("title", "year", "n_ratings", "mean_rating", "tmdb_id", *_OUTSIDE_DETAILS)
+_DETAILS = ("title", "year", "n_ratings", "mean_rating", "tmdb_id", *_OUTSIDE_DETAILS)
 
 
 class Recommender:
@@ -41,9 +42,12 @@ class Recommender:
         """The tastes of the profiles in a table of one rating per ``profile`` and movie."""
         return Tastes.of(Profiles.of(ratings, self.store.movies), self.store.text)
 
-    def recommend(self, tastes: Tastes, n: int = LIST_LENGTH) -> DataFrame:
-        """Each profile's ``n`` unrated movies with the highest unclipped ``pred_rating``; popularity breaks ties."""
-        lists = self._index.best(_queries(tastes, self._profile_effect()), n)
+    def recommend(self, tastes: Tastes, n: int = LIST_LENGTH, detailed: bool = False) -> DataFrame:
+        """Each profile's ``n`` unrated movies with the highest unclipped ``pred_rating``; popularity breaks ties.
+
+        ``detailed`` lists show each movie's title, year and whatever else the store knows of it.
+        """
+        lists = self._index.best(_queries(tastes, self._profile_effect(), n, _details(self.store) if detailed else []))
         return lists.withColumnRenamed("score", "pred_rating")
 
     def predict(self, tastes: Tastes, pairs: DataFrame) -> DataFrame:
@@ -51,7 +55,7 @@ class Recommender:
         key, movies = tastes.profiles.key, self.store.movies
         known = lookup_join(pairs, movies.select("movie_id"), "movie_id", "semi", reused=True)
         served = lookup_join(known, tastes.profiles.servable().select(key, "user_mean"), key, reused=True)
-        priced = _candidates(self.store, Eligibility(None, None), self.model.movie_effect()).drop(*_SHOWN)
+        priced = _candidates(self.store, Eligibility(None, None), self.model.movie_effect()).drop(*_DETAILS)
         prediction = self._profile_effect() + F.col("prior") + self._gain * F.col("similarity")
         scored = with_similarity(served, key, tastes.vectors, priced)
         return scored.select(*pairs.columns, prediction.alias("pred_rating"))
@@ -61,10 +65,11 @@ class Recommender:
 
 
 def closest_to_taste(
-    tastes: Tastes, store: FeatureStore, n: int = 20, eligibility: Eligibility = Eligibility()
+    tastes: Tastes, store: FeatureStore, n: int = 20, eligibility: Eligibility = Eligibility(), detailed: bool = False
 ) -> DataFrame:
     """Each profile's ``n`` unrated eligible movies with the highest cosine ``sim_to_profile``, zeros included."""
-    lists = MovieIndex(_candidates(store, eligibility, F.lit(0.0))).best(_queries(tastes, F.lit(0.0)), n)
+    index = MovieIndex(_candidates(store, eligibility, F.lit(0.0)))
+    lists = index.best(_queries(tastes, F.lit(0.0), n, _details(store) if detailed else []))
     return lists.withColumnRenamed("similarity", "sim_to_profile").drop("score")
 
 
@@ -80,16 +85,19 @@ def neighbours(
     vectors = store.text.attach_to(asked).withColumnRenamed("movie_id", "asked_id").withColumn("offset", F.lit(0.0))
     itself = asked.select(F.col("movie_id").alias("asked_id"), "movie_id")
     index = MovieIndex(_candidates(store, Eligibility(None, min_ratings), F.lit(0.0)), shortlisting=shortlisting)
-    lists = index.best(Queries("asked_id", vectors, asked.count(), itself), n)
+    lists = index.best(Queries("asked_id", vectors, asked.count(), itself, n, _details(store)))
     return lists.withColumnRenamed("movie_id", "similar_id").withColumnRenamed("asked_id", "movie_id").drop("score")
 
 
+def _details(store: FeatureStore) -> list[str]:
+    return [name for name in _DETAILS if name in store.movies.columns]
+
+
 def _candidates(store: FeatureStore, eligibility: Eligibility, prior: Column) -> DataFrame:
-    shown = [name for name in _SHOWN if name in store.movies.columns]
     movies = store.text.attach_to(eligibility.select(store.movies))
-    return movies.select("movie_id", *shown, prior.alias("prior"), "terms", "weights")
+    return movies.select("movie_id", *_details(store), prior.alias("prior"), *VECTOR_COLUMNS)
 
 
-def _queries(tastes: Tastes, offset: Column) -> Queries:
-    profiles = tastes.profiles
-    return Queries(profiles.key, tastes.vectors.withColumn("offset", offset), profiles.count, profiles.ratings)
+def _queries(tastes: Tastes, offset: Column, n: int, shown: list[str]) -> Queries:
+    profiles, vectors = tastes.profiles, tastes.vectors.withColumn("offset", offset)
+    return Queries(profiles.key, vectors, profiles.count, profiles.ratings, n, shown)

@@ -7,7 +7,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.draws import DEFAULT_SEED
@@ -15,7 +17,6 @@ from reelrank.functions.ratings import NOISE
 from reelrank.functions.sparse import VECTOR_COLUMNS, SparseRows
 from reelrank.operators.buckets import count_buckets
 from reelrank.operators.ml_vectors import stage_ml_vectors
-from reelrank.operators.vectors import vector_entries
 from reelrank.sources.scratch import stage
 
 
@@ -23,7 +24,7 @@ from reelrank.sources.scratch import stage
 class Segments:
     """``members`` gives each user's segment and squared distance to its centre.
 
-    ``centres`` has the entries of each segment's mean vector, with its number of users.
+    ``centres`` gives each segment's ``n_users`` and its ``centre``, the mean weight of every term.
     """
 
     members: DataFrame
@@ -33,46 +34,37 @@ class Segments:
 def segment_users(tastes: DataFrame, n_users: int, n_terms: int, k: int = 8, seed: int = DEFAULT_SEED) -> Segments:
     """Group the non-zero tastes of about ``n_users`` users into ``k`` segments, or as many as there are tastes."""
     assigned = _k_means(stage_ml_vectors(tastes.where(F.size("terms") > 0), n_terms), n_users, k, seed)
+    centre = vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")
     while True:
-        segments = _measure(assigned, k, n_terms)
-        unused = set(range(k)) - {row.segment for row in segments.centres.select("segment").distinct().collect()}
-        outlier = unused and segments.members.orderBy(F.desc("sq_distance"), "user_id").first()
-        if not outlier or outlier.sq_distance < NOISE:
-            return segments
+        centres = stage(assigned.groupBy("segment").agg(F.count("*").alias("n_users"), centre))
+        # The centres are as large as k times the vocabulary, whatever the number of users.
+        used = {row.segment: row.centre for row in centres.collect()}
+        matrix = np.array([used.get(segment, np.zeros(n_terms)) for segment in range(k)])
+        members = assigned.select("user_id", "segment", _sq_distance_to(matrix).alias("sq_distance"))
+
+        outlier = members.orderBy(F.desc("sq_distance"), "user_id").first() if len(used) < k else None
+        if outlier is None or outlier.sq_distance < NOISE:
+            return Segments(members, centres)
         # K-means can leave a segment empty. The user who fits worst then founds it.
-        founded = F.when(F.col("user_id") == outlier.user_id, min(unused)).otherwise(F.col("segment"))
-        assigned = assigned.withColumn("segment", founded)
+        founded = F.when(F.col("user_id") == outlier.user_id, min(set(range(k)) - set(used)))
+        assigned = assigned.withColumn("segment", F.coalesce(founded, "segment"))
 
 
 def _k_means(points: DataFrame, n_points: int, k: int, seed: int) -> DataFrame:
     if points.isEmpty():
-        assigned = points.withColumn("segment", F.lit(0))
-    else:
-        # MLlib's start depends on the layout of the rows, so the layout is fixed to make reruns agree.
-        n_partitions = count_buckets(points.sparkSession, n_points)
-        in_order = points.repartition(n_partitions, "user_id").sortWithinPartitions("user_id")
-        k_means = KMeans(k=k, seed=seed, maxIter=200, tol=1e-3, predictionCol="segment")
-        assigned = k_means.fit(in_order).transform(points)
-    vector = F.unwrap_udt("features")
-    return assigned.select("user_id", "segment", vector["indices"].alias("terms"), vector["values"].alias("weights"))
-
+        return points.withColumn("segment", F.lit(0))
+    # MLlib's start depends on the layout of the rows, so the layout is fixed to make reruns agree.
+    in_order = points.repartition(count_buckets(points.sparkSession, n_points), "user_id")
+    k_means = KMeans(k=k, seed=seed, maxIter=200, tol=1e-3, solver="row", predictionCol="segment")
+    return k_means.fit(in_order.sortWithinPartitions("user_id")).transform(points)
 
-def _measure(assigned: DataFrame, k: int, n_terms: int) -> Segments:
-    sizes = assigned.groupBy("segment").agg(F.count("*").alias("n_users"))
-    sums = vector_entries(assigned, "segment").groupBy("segment", "term_id").agg(F.sum("weight").alias("sum"))
-    mean = (F.col("sum") / F.col("n_users")).alias("weight")
-    centres = stage(sums.join(sizes, "segment").select("segment", "n_users", "term_id", mean))
-
-    # The centres are as large as k times the vocabulary, whatever the number of users.
-    entries = centres.toArrow()
-    matrix = np.zeros((k, n_terms))
-    matrix[entries["segment"].to_numpy(), entries["term_id"].to_numpy()] = entries["weight"].to_numpy()
 
+def _sq_distance_to(centres: np.ndarray) -> Column:
     @F.arrow_udf("double")
     def sq_distance(segment: pa.Array, terms: pa.Array, weights: pa.Array) -> pa.Array:
         tastes, own = SparseRows.from_arrow(pa.table([terms, weights], VECTOR_COLUMNS)), segment.to_numpy()
-        squares = np.bincount(tastes.rows, tastes.weights**2, len(tastes)) + (matrix**2).sum(axis=1)[own]
-        return pa.array(np.maximum(squares - 2 * tastes.dot_rows(matrix, own), 0.0))
+        squares = np.bincount(tastes.rows, tastes.weights**2, len(tastes)) + (centres**2).sum(axis=1)[own]
+        return pa.array(np.maximum(squares - 2 * tastes.dot_rows(centres, own), 0.0))
 
-    members = assigned.select("user_id", "segment", sq_distance("segment", *VECTOR_COLUMNS).alias("sq_distance"))
-    return Segments(members, centres)
+    vector = F.unwrap_udt("features")
+    return sq_distance("segment", vector["indices"], vector["values"])

@@ -18,9 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.ratings import NOISE
+from reelrank.functions.ratings import NOISE, RANK_DECIMALS
 from reelrank.functions.sparse import VECTOR_COLUMNS, VECTOR_SCHEMA, SparseRows
-from reelrank.operators.buckets import BUCKET, apply_to_buckets, bucket_of, count_buckets, schema_without
+from reelrank.operators.buckets import BUCKET, apply_to_buckets, bucket_of, count_buckets, schema_of
 from reelrank.operators.joins import lookup_join
 from reelrank.runtime import HOT_KEY_ROWS
 from reelrank.sources.scratch import stage
@@ -73,22 +73,31 @@ def centroids(rows: DataFrame, key: str, movies: DataFrame, sizes: DataFrame | N
         parts.needed("movie_id", movies),
         parts.n_buckets,
         partial(_bucket_centroids, key=key, kept=kept),
-        f"{schema_without(rows, 'movie_id', 'preference')}, {VECTOR_SCHEMA}",
+        f"{schema_of(rows, kept)}, {VECTOR_SCHEMA}",
     )
     return result if parts.hot is None else result.unionByName(_hot_centroids(parts.hot, kept, movies))
 
 
-def with_similarity(rows: DataFrame, key: str, key_vectors: DataFrame, movies: DataFrame) -> DataFrame:
+def with_similarity(
+    rows: DataFrame, key: str, key_vectors: DataFrame, movies: DataFrame, explained: bool = False
+) -> DataFrame:
     """Add the dot product of each row's key vector and movie vector as ``similarity``; 0 if either is missing.
 
-    The other columns of ``movies`` are added too, which saves a join by movie.
+    The other columns of ``movies`` are added too, which saves a join by movie. If ``explained``, so is the shared
+    term that adds most, as ``top_term``.
     """
     key_vectors = key_vectors.select(key, *VECTOR_COLUMNS)
     parts = _divide(rows, key)
-    vectors = parts.needed("movie_id", movies).unionByName(parts.needed(key, key_vectors), allowMissingColumns=True)
-    function = partial(_bucket_similarity, key=key)
-    result = apply_to_buckets(parts.ordinary, vectors, parts.n_buckets, function, _similarity_schema(rows, movies))
-    return result if parts.hot is None else result.unionByName(_hot_similarity(parts.hot, key, key_vectors, movies))
+    result = apply_to_buckets(
+        parts.ordinary,
+        parts.needed("movie_id", movies).unionByName(parts.needed(key, key_vectors), allowMissingColumns=True),
+        parts.n_buckets,
+        partial(_bucket_similarity, key=key, explained=explained),
+        _similarity_schema(rows, movies) + (", top_term int" if explained else ""),
+    )
+    if parts.hot is None:
+        return result
+    return result.unionByName(_hot_similarity(parts.hot, key, key_vectors, movies, explained))
 
 
 def with_centroid_similarity(
@@ -131,8 +140,8 @@ def _divide(rows: DataFrame, key: str, sizes: DataFrame | None = None) -> _Parts
 
 
 def _similarity_schema(rows: DataFrame, movies: DataFrame) -> str:
-    pieces = [schema_without(rows), schema_without(movies, "movie_id", *VECTOR_COLUMNS), "similarity double"]
-    return ", ".join(filter(None, pieces))
+    added = [name for name in movies.columns if name not in ("movie_id", *VECTOR_COLUMNS)]
+    return ", ".join(filter(None, [schema_of(rows, rows.columns), schema_of(movies, added), "similarity double"]))
 
 
 def _hot_centroids(rows: DataFrame, kept: list[str], movies: DataFrame) -> DataFrame:
@@ -143,16 +152,18 @@ def _hot_centroids(rows: DataFrame, kept: list[str], movies: DataFrame) -> DataF
     return unit_vectors(totals.join(sums, kept, "left").withColumn("weight", F.try_divide("sum", "total")), *kept)
 
 
-def _hot_similarity(rows: DataFrame, key: str, key_vectors: DataFrame, movies: DataFrame) -> DataFrame:
+def _hot_similarity(
+    rows: DataFrame, key: str, key_vectors: DataFrame, movies: DataFrame, explained: bool = False
+) -> DataFrame:
     pair = [key, "movie_id"]
     pairs = stage(rows.select(pair).distinct().join(movies, "movie_id", "left"))
     own_vectors = key_vectors.join(pairs.select(key).distinct(), key)
     key_entries = stage(vector_entries(own_vectors, key).withColumnRenamed("weight", "key_weight"))
-    products = (
-        lookup_join(vector_entries(pairs, *pair), key_entries, [key, "term_id"])
-        .groupBy(pair)
-        .agg(F.sum(F.col("weight") * F.col("key_weight")).alias("similarity"))
-    )
+    product = F.col("weight") * F.col("key_weight")
+    measures = [F.sum(product).alias("similarity")]
+    if explained:
+        measures.append(F.min(F.struct(-F.round(product, RANK_DECIMALS), "term_id"))["term_id"].alias("top_term"))
+    products = lookup_join(vector_entries(pairs, *pair), key_entries, [key, "term_id"]).groupBy(pair).agg(*measures)
     scored = pairs.drop(*VECTOR_COLUMNS).join(products, pair, "left").fillna(0.0, "similarity")
     return lookup_join(rows, stage(scored), pair)
 
@@ -205,14 +216,19 @@ def _bucket_centroid_similarity(rows: pa.Table, movies: pa.Table, key: str) -> p
     return _attach(rows, movies, movie, similarity)
 
 
-def _bucket_similarity(rows: pa.Table, shipped: pa.Table, key: str) -> pa.Table:
+def _bucket_similarity(rows: pa.Table, shipped: pa.Table, key: str, explained: bool) -> pa.Table:
     vectors = SparseRows.from_arrow(shipped)
     movie, own = _positions(rows["movie_id"], shipped["movie_id"]), _positions(rows[key], shipped[key])
-    width, similarity = vectors.width, np.empty(len(rows))
+    width, similarity, top_term = vectors.width, np.empty(len(rows)), np.full(len(rows), -1, np.int32)
     for members, owner, firsts in _key_chunks(rows[key], width):
-        dense = vectors.take(own[firsts]).dense(width)
-        similarity[members] = vectors.take(movie[members]).dot_rows(dense, owner)
-    return _attach(rows, shipped.drop_columns(key), movie, similarity)
+        dense, rated = vectors.take(own[firsts]).dense(width), vectors.take(movie[members])
+        similarity[members] = rated.dot_rows(dense, owner)
+        if explained:
+            products = rated.products(dense, owner)
+            best = rated.keep(products != 0).strongest(1, products[products != 0].round(RANK_DECIMALS))
+            top_term[members[best.rows]] = best.terms
+    scored = _attach(rows, shipped.drop_columns(key), movie, similarity)
+    return scored.append_column("top_term", pa.array(top_term, mask=top_term < 0)) if explained else scored
 
 
 def _attach(rows: pa.Table, movies: pa.Table, movie: np.ndarray, similarity: np.ndarray) -> pa.Table:

@@ -11,6 +11,7 @@ from reelrank.functions.ratings import display_rating
 from reelrank.operators.block_ranking import Shortlisting
 from reelrank.operators.cards import with_cards, with_details
 from reelrank.operators.eligibility import Eligibility, release_year
+from reelrank.operators.interactions import with_titles
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.list_reports import exposure, ranking_agreement, score_breakdown, strongest_reasons
 from reelrank.operators.movie_features import FeatureStore, with_links
@@ -39,7 +40,7 @@ def recommend_from_profile_files(spark: SparkSession, data_dir: str) -> DataFram
     data = Dataset(spark, data_dir)
     ratings = file_ratings(parse_profile_files(data.profile_files))
     recommender, profiles = data.together(lambda: data.recommender, lambda: Profiles.of(stage(ratings), data.movies))
-    lists = recommender.recommend(Tastes.of(profiles.with_at_least(MIN_PROFILE_RATINGS), data.text))
+    lists = recommender.recommend(Tastes.of(profiles.with_at_least(MIN_PROFILE_RATINGS), data.text), detailed=True)
     return lists.select("profile", "rank", "movie_id", "title", "pred_rating")
 
 
@@ -79,7 +80,7 @@ def approx_recommend_all_raters(spark: SparkSession, data_dir: str) -> DataFrame
 def top_movies_for_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every saved profile, the twenty unseen eligible movies closest to its taste, without any model."""
     data = Dataset(spark, data_dir)
-    lists = closest_to_taste(*data.together(lambda: data.tastes, lambda: data.store))
+    lists = closest_to_taste(*data.together(lambda: data.tastes, lambda: data.store), detailed=True)
     return lists.select("profile", "rank", "movie_id", "title", "year", "n_ratings", "sim_to_profile")
 
 
@@ -112,14 +113,14 @@ def compare_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     recommender, tastes = data.serving_inputs(reused=True)
     by_taste = closest_to_taste(tastes, data.store, _COMPARED_LENGTH)
     both = ranking_agreement(by_taste, recommender.recommend(tastes, _COMPARED_LENGTH), "profile")
-    return both.select("profile", "movie_id", "title", "sim_to_profile", "rank_profile", "pred_rating", "rank_model")
+    titled = with_titles(stage(both), data.movies)
+    return titled.select("profile", "movie_id", "title", "sim_to_profile", "rank_profile", "pred_rating", "rank_model")
 
 
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """What text, movie numbers, the profile's mean and its taste add to each recommended score."""
     recommender, tastes = Dataset(spark, data_dir).serving_inputs(reused=True)
-    lists = recommender.recommend(tastes).select("profile", "rank", "movie_id", "pred_rating", "similarity")
-    return score_breakdown(stage(lists), tastes, recommender)
+    return score_breakdown(stage(recommender.recommend(tastes)), tastes, recommender)
 
 
 def because_you_liked(spark: SparkSession, data_dir: str) -> DataFrame:

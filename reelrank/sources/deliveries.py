@@ -42,7 +42,9 @@ class Field:
 
     def accepts(self, text: Column) -> Column:
         """Whether a record with this text in the field can be valid."""
-        return F.lit(True) if self.blanks is None else F.isnotnull(self.value(text)) | text.isin(*self.blanks)
+        if self.blanks is None:
+            return F.lit(True)
+        return matches(text, "|".join([_VALUE_PATTERNS[self.sql_type], *self.blanks]))
 
 
 @dataclass(frozen=True)
@@ -151,7 +153,8 @@ def _with_fields(records: DataFrame) -> DataFrame:
     terminated = F.concat("raw_text", F.lit(","))
     quoted = F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),"), 1)
     well_formed = matches(terminated, f"(?:(?:{_FIELD}),)++")
-    return records.withColumn("fields", F.when(well_formed, F.transform(quoted, _unquote)))
+    plain = F.when(~F.col("raw_text").contains('"'), F.split("raw_text", ","))
+    return records.withColumn("fields", plain.when(well_formed, F.transform(quoted, _unquote)))
 
 
 def _unquote(field: Column) -> Column:

@@ -48,9 +48,9 @@ class Problem:
 
     def solve(self, spark, k: int, shortlisting: Shortlisting | None = None) -> pd.DataFrame:
         excluded = spark.createDataFrame(pa.table(list(np.nonzero(self.excluded)), ["key", "movie_id"]))
-        queries = Queries("key", spark.createDataFrame(self.query_table()), len(self.queries), excluded)
+        queries = Queries("key", spark.createDataFrame(self.query_table()), len(self.queries), excluded, k)
         index = MovieIndex(spark.createDataFrame(self.movie_table()), self.gain, ["votes"], shortlisting)
-        return index.best(queries, k).toPandas()
+        return index.best(queries).toPandas()
 
 
 def entries(lists: pd.DataFrame) -> list[tuple]:

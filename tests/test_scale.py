@@ -10,6 +10,7 @@ from reelrank.operators.joins import fits_broadcast, lookup_join
 from reelrank.operators.movie_features import rating_totals
 from reelrank.operators.ranking import top_per_group, with_position
 from reelrank.operators.recommender import neighbours
+from reelrank.operators.vectors import with_similarity
 from reelrank.plans.dataset import Dataset
 from reelrank.runtime import BUCKET_KEYS
 from tests.support import assert_same_rows, rows_of
@@ -48,6 +49,12 @@ def test_salted_join_spreads_a_key_with_half_of_the_rows(shuffling_spark, fact):
     assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 32_000 / 6
 
 
+def test_hot_keys_get_the_same_similarities_and_top_terms(cramped_spark, odd_data):
+    inputs = "profile", odd_data.tastes.staged().vectors, odd_data.text.vectors
+    partly_hot = Dataset(cramped_spark, odd_data.folder).saved_ratings
+    assert_same_rows(*(with_similarity(rows, *inputs, explained=True) for rows in (partly_hot, odd_data.saved_ratings)))
+
+
 def test_only_small_tables_are_broadcast(spark):
     assert fits_broadcast(spark.range(1_000))
     assert not fits_broadcast(spark.range(1_000_000_000))
