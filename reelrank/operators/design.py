@@ -17,7 +17,8 @@ from reelrank.operators.interactions import trainable
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.movie_features import MOVIE_NUMBERS, FeatureStore
 from reelrank.operators.text_features import TextFeatures
-from reelrank.operators.vectors import centroids, with_centroid_similarity, with_similarity
+from reelrank.operators.vectors import centroids, with_centroid_similarity
+from reelrank.runtime import concurrently
 from reelrank.sources.scratch import stage
 
 # The model sees the cosine of user and movie times this factor.
@@ -44,42 +45,56 @@ class Raters:
         joined = lookup_join(rows, stats, "user_id", reused=True)
         return cls(joined.withColumn("preference", preference).drop("n_rows"), stats)
 
+    def liked(self) -> DataFrame:
+        """The user, movie and preference of the rows that have one."""
+        return self.rows.where(F.col("preference") > 0).select("user_id", "movie_id", "preference")
+
     def tastes(self, text: TextFeatures) -> DataFrame:
         """The taste vector of every user who has a preference."""
-        liked = self.rows.where(F.col("preference") > 0).select("user_id", "movie_id", "preference")
-        return centroids(liked, "user_id", text.vectors, self.stats)
+        return centroids(self.liked(), "user_id", text.vectors, self.stats)
 
     def design(self, store: FeatureStore, *movie_columns: Column) -> DataFrame:
         """The design row of every training row, with ``movie_columns`` computed once per movie."""
         movies = _movie_inputs(store, movie_columns)
-        scored = with_centroid_similarity(self.rows, "user_id", movies, self.stats)
-        return _with_scaled_similarity(scored).drop("preference")
+        return _as_design(with_centroid_similarity(self.rows, "user_id", movies, self.stats))
 
 
 @dataclass(frozen=True)
 class FrozenFeatures:
-    """Features of movies and users that were built beforehand, for ratings that come later."""
+    """Features of movies and users that were built beforehand, for ratings that come later.
+
+    Tastes are kept as the ``liked`` rows that define them, which are far smaller and cheaper to read than the vectors.
+    """
 
     movies: DataFrame
-    user_means: DataFrame
-    tastes: DataFrame
+    user_stats: DataFrame
+    liked: DataFrame
 
     @classmethod
     def of(cls, raters: Raters, store: FeatureStore, *movie_columns: Column) -> FrozenFeatures:
         """Compute and keep the features, with ``movie_columns`` once per movie."""
-        return cls(
-            stage(_movie_inputs(store, (F.col("global_mean"), *movie_columns))),
-            raters.stats.select("user_id", "user_mean_rating"),
-            stage(raters.tastes(store.text)),
+        movies, liked = concurrently(
+            store.movies.sparkSession,
+            lambda: stage(_movie_inputs(store, (F.col("global_mean"), *movie_columns))),
+            lambda: stage(raters.liked()),
         )
+        return cls(movies, raters.stats, liked)
 
     def design(self, ratings: DataFrame) -> DataFrame:
         """The design row of every usable rating of a catalog movie.
 
         A user who is not known, as ``is_known`` tells, gets the mean of all ratings and similarity 0.
         """
-        rows = lookup_join(trainable(ratings, self.movies), self.user_means, "user_id", "left", reused=True)
-        scored = _with_scaled_similarity(with_similarity(rows, "user_id", self.tastes, self.movies))
+        rows = trainable(ratings, self.movies)
+        n_rows = F.col("count") + F.coalesce("n_rows", F.lit(0))
+        users = rows.groupBy("user_id").count().join(self.user_stats, "user_id", "left")
+        users = stage(users.select("user_id", "user_mean_rating", n_rows.alias("n_rows")))
+
+        # The new rows have no preference, so they are compared with their user's taste without changing it.
+        new = lookup_join(rows, users.drop("n_rows"), "user_id", reused=True).withColumn("preference", F.lit(0.0))
+        history = lookup_join(self.liked, users, "user_id", "semi", reused=True)
+        both = new.unionByName(history, allowMissingColumns=True)
+        scored = _as_design(with_centroid_similarity(both, "user_id", self.movies, users).where("preference = 0"))
         return scored.withColumns(
             {
                 "is_known": F.isnotnull("user_mean_rating"),
@@ -92,5 +107,5 @@ def _movie_inputs(store: FeatureStore, movie_columns: tuple[Column, ...]) -> Dat
     return store.text.attach_to(store.movies).select("movie_id", *MOVIE_NUMBERS, *movie_columns, *VECTOR_COLUMNS)
 
 
-def _with_scaled_similarity(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("user_movie_sim", F.col("similarity") * SIMILARITY_SCALE).drop("similarity")
+def _as_design(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("user_movie_sim", F.col("similarity") * SIMILARITY_SCALE).drop("similarity", "preference")

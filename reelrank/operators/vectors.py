@@ -59,18 +59,18 @@ def dot_with(coefficients: np.ndarray) -> Column:
     return F.coalesce(F.aggregate(products, F.lit(0.0), lambda total, product: total + product), F.lit(0.0))
 
 
-def centroids(rows: DataFrame, key: str, movies: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+def centroids(rows: DataFrame, key: str, movies: DataFrame, sizes: DataFrame) -> DataFrame:
     """Each key's mean of movie vectors, weighted by ``preference`` and scaled to length 1.
 
-    Further columns of ``rows`` must be constant within a key, and are kept. ``sizes`` saves a pass over the rows:
-    it gives each key's number of rows, or more, as ``n_rows``.
+    Further columns of ``rows`` must be constant within a key, and are kept. ``sizes`` gives each key's number
+    of rows, or more, as ``n_rows``.
     """
     kept = [name for name in rows.columns if name not in ("movie_id", "preference")]
     movies = movies.select("movie_id", *VECTOR_COLUMNS)
     parts = _divide(rows, key, sizes)
     result = apply_to_buckets(
         parts.ordinary,
-        parts.needed("movie_id", movies),
+        parts.needed(movies),
         parts.n_buckets,
         partial(_bucket_centroids, key=key, kept=kept),
         f"{schema_of(rows, kept)}, {VECTOR_SCHEMA}",
@@ -86,11 +86,13 @@ def with_similarity(
     The other columns of ``movies`` are added too, which saves a join by movie. If ``explained``, so is the shared
     term that adds most, as ``top_term``.
     """
-    key_vectors = key_vectors.select(key, *VECTOR_COLUMNS)
-    parts = _divide(rows, key)
+    sizes = stage(rows.groupBy(key).agg(F.count("*").alias("n_rows")))
+    parts = _divide(rows, key, sizes)
+    key_vectors = key_vectors.select(key, *VECTOR_COLUMNS).join(sizes, key, "semi")
+    bucketed_vectors = key_vectors.withColumn(BUCKET, bucket_of(key, parts.n_buckets))
     result = apply_to_buckets(
         parts.ordinary,
-        parts.needed("movie_id", movies).unionByName(parts.needed(key, key_vectors), allowMissingColumns=True),
+        parts.needed(movies).unionByName(bucketed_vectors, allowMissingColumns=True),
         parts.n_buckets,
         partial(_bucket_similarity, key=key, explained=explained),
         _similarity_schema(rows, movies) + (", top_term int" if explained else ""),
@@ -100,12 +102,10 @@ def with_similarity(
     return result.unionByName(_hot_similarity(parts.hot, key, key_vectors, movies, explained))
 
 
-def with_centroid_similarity(
-    rows: DataFrame, key: str, movies: DataFrame, sizes: DataFrame | None = None
-) -> DataFrame:
+def with_centroid_similarity(rows: DataFrame, key: str, movies: DataFrame, sizes: DataFrame) -> DataFrame:
     """``with_similarity`` to the ``centroids`` of the same rows, in one shuffle and without storing them."""
     parts = _divide(rows, key, sizes)
-    vectors = parts.needed("movie_id", movies)
+    vectors = parts.needed(movies)
     function = partial(_bucket_centroid_similarity, key=key)
     result = apply_to_buckets(parts.ordinary, vectors, parts.n_buckets, function, _similarity_schema(rows, movies))
     if parts.hot is None:
@@ -121,15 +121,13 @@ class _Parts:
     n_buckets: int
     hot: DataFrame | None
 
-    def needed(self, column: str, vectors: DataFrame) -> DataFrame:
-        """The row of ``vectors`` for each value of ``column`` in each bucket."""
-        return self.ordinary.select(BUCKET, column).distinct().join(vectors, column, "left")
+    def needed(self, movies: DataFrame) -> DataFrame:
+        """The row of ``movies`` for each movie in each bucket."""
+        return self.ordinary.select(BUCKET, "movie_id").distinct().join(movies, "movie_id", "left")
 
 
-def _divide(rows: DataFrame, key: str, sizes: DataFrame | None = None) -> _Parts:
+def _divide(rows: DataFrame, key: str, sizes: DataFrame) -> _Parts:
     spark = rows.sparkSession
-    if sizes is None:
-        sizes = rows.groupBy(key).agg(F.count("*").alias("n_rows"))
     is_hot = F.col("n_rows") > HOT_KEY_ROWS.of(spark)
     n_keys, n_hot, n_rows = sizes.agg(F.count("*"), F.count_if(is_hot), F.sum(F.when(~is_hot, F.col("n_rows")))).first()
     n_buckets, hot = count_buckets(spark, n_keys, n_rows or 0), None
@@ -217,8 +215,10 @@ def _bucket_centroid_similarity(rows: pa.Table, movies: pa.Table, key: str) -> p
 
 
 def _bucket_similarity(rows: pa.Table, shipped: pa.Table, key: str, explained: bool) -> pa.Table:
-    vectors = SparseRows.from_arrow(shipped)
-    movie, own = _positions(rows["movie_id"], shipped["movie_id"]), _positions(rows[key], shipped[key])
+    # A last row of nulls is the zero vector of the keys that have none.
+    shipped = pa.concat_tables([shipped, shipped.take(pa.nulls(1, pa.int64()))])
+    vectors, movie = SparseRows.from_arrow(shipped), _positions(rows["movie_id"], shipped["movie_id"])
+    own = pc.index_in(rows[key], value_set=shipped[key]).fill_null(len(shipped) - 1).to_numpy()
     width, similarity, top_term = vectors.width, np.empty(len(rows)), np.full(len(rows), -1, np.int32)
     for members, owner, firsts in _key_chunks(rows[key], width):
         dense, rated = vectors.take(own[firsts]).dense(width), vectors.take(movie[members])
