@@ -5,6 +5,9 @@ In tables, a sparse vector is the pair of array columns ``terms`` (ascending ter
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,6 +15,9 @@ import pyarrow.compute as pc
 VECTOR_COLUMNS = ("terms", "weights")
 VECTOR_SCHEMA = "terms array<int>, weights array<double>"
 
+# Repeated vectors are laid out this many entries at a time, which bounds memory and suits the processor's cache.
+_PIECE_ENTRIES = 60_000
+
 
 def counting_runs(lengths: np.ndarray) -> np.ndarray:
     """The numbers 0 to length - 1 for each of ``lengths``, one run after the other."""
@@ -101,20 +107,24 @@ class SparseRows:
         matrix[self.rows, self.terms] = self.weights
         return matrix
 
-    def sum_by(self, groups: np.ndarray, factors: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
-        """A matrix whose row ``g`` is the sum of factor times vector over the vectors of group ``g``."""
-        cells = self.per_entry(groups * shape[1]) + self.terms
-        sums = np.bincount(cells, self.per_entry(factors) * self.weights, shape[0] * shape[1])
-        return sums.astype(float, copy=False).reshape(shape)
+    def sum_by(self, positions: np.ndarray, factors: np.ndarray, groups: np.ndarray, shape: tuple) -> np.ndarray:
+        """A matrix in which each vector at ``positions``, times its factor, is added to the row of its group."""
+        sums = np.zeros(shape[0] * shape[1])
+        for span, piece in self._pieces(positions):
+            cells = piece.per_entry(groups[span] * shape[1]) + piece.terms
+            np.add.at(sums, cells, piece.per_entry(factors[span]) * piece.weights)
+        return sums.reshape(shape)
 
     def products(self, matrix: np.ndarray, partners: np.ndarray) -> np.ndarray:
         """Each entry's weight times that of its term in the row of ``matrix`` that ``partners`` gives its vector."""
         return matrix.ravel()[self.per_entry(partners * matrix.shape[1]) + self.terms] * self.weights
 
-    def dot_rows(self, matrix: np.ndarray, partners: np.ndarray) -> np.ndarray:
-        """The sum of each vector's ``products``."""
-        dots, filled = np.zeros(len(self)), self.lengths > 0
-        dots[filled] = np.add.reduceat(self.products(matrix, partners), self.offsets[:-1][filled])
+    def dot_rows(self, positions: np.ndarray, matrix: np.ndarray, partners: np.ndarray) -> np.ndarray:
+        """The dot product of each vector at ``positions`` with its partner among the rows of ``matrix``."""
+        dots = np.zeros(len(positions))
+        for span, piece in self._pieces(positions):
+            filled = piece.lengths > 0
+            dots[span][filled] = np.add.reduceat(piece.products(matrix, partners[span]), piece.offsets[:-1][filled])
         return dots
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
@@ -123,3 +133,9 @@ class SparseRows:
         for row, start, stop in zip(product, self.offsets, self.offsets[1:]):
             row[:] = self.weights[start:stop] @ matrix[self.terms[start:stop]]
         return product
+
+    def _pieces(self, positions: np.ndarray) -> Iterator[tuple[slice, SparseRows]]:
+        lengths = self.lengths[positions]
+        cuts = np.searchsorted(np.cumsum(lengths), np.arange(_PIECE_ENTRIES, lengths.sum(), _PIECE_ENTRIES))
+        for start, stop in pairwise([0, *cuts, len(positions)]):
+            yield slice(start, stop), self.take(positions[start:stop])

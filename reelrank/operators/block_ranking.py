@@ -16,9 +16,6 @@ TIE_MARGIN = 2 * 10.0**-RANK_DECIMALS
 
 # Cells of the largest matrix that a task builds; queries are ranked in chunks that respect it.
 _CHUNK_CELLS = 1_500_000
-# Sparse arithmetic is done in pieces of this many cells or pairs, which stay in the processor's cache.
-_CACHED_CELLS = 60_000
-_CACHED_PAIRS = 1_000
 # A term that more than this share of all pairs have in common is cheaper to multiply densely.
 _COMMON_SHARE = 0.002
 _MAX_COMMON_TERMS = 768
@@ -107,10 +104,7 @@ class _ExactSearch:
     def contenders(self, queries: SparseRows, excluded: np.ndarray, k: int) -> _Pairs:
         """Each query's best ``k`` movies, and all that may tie with the last of them."""
         cosines = queries.dense(self.width)[:, self.common] @ self.common_postings
-        for few in np.array_split(np.arange(len(queries)), cosines.size // _CACHED_CELLS + 1):
-            entries = queries.take(few)
-            hits = self.rare_postings.take(entries.terms)
-            cosines[few] += hits.sum_by(entries.rows, entries.weights, (len(few), len(self.prior)))
+        cosines += self.rare_postings.sum_by(queries.terms, queries.weights, queries.rows, cosines.shape)
         scores = self.gain * cosines
         scores += self.prior
         scores.ravel()[excluded] = -np.inf
@@ -120,15 +114,6 @@ class _ExactSearch:
         return *np.divmod(cells, len(self.prior)), cosines.ravel()[cells]
 
 
-def _cosines(queries: np.ndarray, query: np.ndarray, movies: SparseRows, movie: np.ndarray) -> np.ndarray:
-    """The dot products of pairs of a row of ``queries`` and a movie."""
-    cosines = np.empty(len(query))
-    for start in range(0, len(query), _CACHED_PAIRS):
-        pairs = slice(start, start + _CACHED_PAIRS)
-        cosines[pairs] = movies.take(movie[pairs]).dot_rows(queries, query[pairs])
-    return cosines
-
-
 class _ChampionSearch:
     """Follows a few terms of each query to their champions, so most pairs are never looked at."""
 
@@ -155,4 +140,4 @@ class _ChampionSearch:
         query, movie = np.divmod(cells[allowed], n_movies)
         chosen = np.sort(best_per_row(query, self.prior[movie] + self.gain * overlap[allowed], size)[0])
         query, movie = query[chosen], movie[chosen]
-        return query, movie, _cosines(queries.dense(self.width), query, self.movies, movie)
+        return query, movie, self.movies.dot_rows(movie, queries.dense(self.width), query)

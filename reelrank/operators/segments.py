@@ -64,7 +64,7 @@ def _sq_distance_to(centres: np.ndarray) -> Column:
     def sq_distance(segment: pa.Array, terms: pa.Array, weights: pa.Array) -> pa.Array:
         tastes, own = SparseRows.from_arrow(pa.table([terms, weights], VECTOR_COLUMNS)), segment.to_numpy()
         squares = np.bincount(tastes.rows, tastes.weights**2, len(tastes)) + (centres**2).sum(axis=1)[own]
-        return pa.array(np.maximum(squares - 2 * tastes.dot_rows(centres, own), 0.0))
+        return pa.array(np.maximum(squares - 2 * tastes.dot_rows(np.arange(len(own)), centres, own), 0.0))
 
     vector = F.unwrap_udt("features")
     return sq_distance("segment", vector["indices"], vector["values"])

@@ -187,7 +187,7 @@ def _unit_centroids(
 ) -> np.ndarray:
     counts = preference != 0
     totals = np.bincount(owner, preference)
-    sums = vectors.take(movie[counts]).sum_by(owner[counts], preference[counts], (len(totals), width))
+    sums = vectors.sum_by(movie[counts], preference[counts], owner[counts], (len(totals), width))
     lengths = np.sqrt(np.einsum("ij,ij->i", sums, sums))
     divisors = np.where(lengths >= NOISE * totals, lengths, totals)
     sums *= 1 / np.where(divisors > 0, divisors, 1)[:, None]
@@ -210,7 +210,7 @@ def _bucket_centroid_similarity(rows: pa.Table, movies: pa.Table, key: str) -> p
     width, similarity = vectors.width, np.empty(len(rows))
     for members, owner, _ in _key_chunks(rows[key], width):
         dense = _unit_centroids(vectors, movie[members], preference[members], owner, width)
-        similarity[members] = vectors.take(movie[members]).dot_rows(dense, owner)
+        similarity[members] = vectors.dot_rows(movie[members], dense, owner)
     return _attach(rows, movies, movie, similarity)
 
 
@@ -221,9 +221,10 @@ def _bucket_similarity(rows: pa.Table, shipped: pa.Table, key: str, explained: b
     own = pc.index_in(rows[key], value_set=shipped[key]).fill_null(len(shipped) - 1).to_numpy()
     width, similarity, top_term = vectors.width, np.empty(len(rows)), np.full(len(rows), -1, np.int32)
     for members, owner, firsts in _key_chunks(rows[key], width):
-        dense, rated = vectors.take(own[firsts]).dense(width), vectors.take(movie[members])
-        similarity[members] = rated.dot_rows(dense, owner)
+        dense = vectors.take(own[firsts]).dense(width)
+        similarity[members] = vectors.dot_rows(movie[members], dense, owner)
         if explained:
+            rated = vectors.take(movie[members])
             products = rated.products(dense, owner)
             best = rated.keep(products != 0).strongest(1, products[products != 0].round(RANK_DECIMALS))
             top_term[members[best.rows]] = best.terms

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -70,6 +72,19 @@ def test_best_per_row(pairs, k):
     assert list(best_per_row(rows, scores, k)[0]) == expected
 
 
+def test_a_long_vector_that_is_repeated_very_often_needs_little_memory():
+    dense = np.random.default_rng(0).random((3, 2_000)) * [[1], [0], [1]]
+    vectors, positions = SparseRows.from_dense(dense), np.arange(9_000) % 3
+    tracemalloc.start()
+    sums = vectors.sum_by(positions, np.ones(9_000), positions, dense.shape)
+    dots = vectors.dot_rows(positions, dense, positions)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    np.testing.assert_allclose(sums, 3_000 * dense)
+    np.testing.assert_allclose(dots, (dense**2).sum(axis=1)[positions])
+    assert peak < 50e6
+
+
 @settings(deadline=None, database=None)
 @given(st.integers(0, 999), st.integers(1, 60), st.integers(1, 60), st.integers(1, 90), st.sampled_from([1.2, 0, -0.7]))
 def test_a_task_ranks_its_block_exactly(seed, n_queries, n_movies, n_terms, gain):
