@@ -134,4 +134,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
         except (FileNotFoundError, StageError, ValueError) as error:
             raise SystemExit(f"reelrank: {error}") from error
         if result is not None:
-            result.show(_PREVIEW_ROWS, _PREVIEW_WIDTH)
+            result.orderBy(result.columns[:2]).show(_PREVIEW_ROWS, _PREVIEW_WIDTH)

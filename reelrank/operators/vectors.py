@@ -122,8 +122,11 @@ class _Parts:
     hot: DataFrame | None
 
     def needed(self, movies: DataFrame) -> DataFrame:
-        """The row of ``movies`` for each movie in each bucket."""
-        return self.ordinary.select(BUCKET, "movie_id").distinct().join(movies, "movie_id", "left")
+        """The row of ``movies`` for each movie in each bucket. Only among very many buckets can a movie be hot."""
+        wanted = self.ordinary.select(BUCKET, "movie_id").distinct()
+        if self.n_buckets <= HOT_KEY_ROWS.of(wanted.sparkSession):
+            return wanted.join(movies, "movie_id", "left")
+        return lookup_join(stage(wanted), movies, "movie_id", "left")
 
 
 def _divide(rows: DataFrame, key: str, sizes: DataFrame) -> _Parts:
@@ -144,7 +147,8 @@ def _similarity_schema(rows: DataFrame, movies: DataFrame) -> str:
 
 def _hot_centroids(rows: DataFrame, kept: list[str], movies: DataFrame) -> DataFrame:
     pairs = stage(rows.groupBy(*kept, "movie_id").agg(F.sum("preference").alias("preference")))
-    entries = vector_entries(pairs.join(movies.select("movie_id", *VECTOR_COLUMNS), "movie_id"), *kept, "preference")
+    liked = pairs.where(F.col("preference") != 0).join(movies.select("movie_id", *VECTOR_COLUMNS), "movie_id")
+    entries = vector_entries(liked, *kept, "preference")
     sums = entries.groupBy(*kept, "term_id").agg(F.sum(F.col("preference") * F.col("weight")).alias("sum"))
     totals = pairs.groupBy(*kept).agg(F.sum("preference").alias("total"))
     return unit_vectors(totals.join(sums, kept, "left").withColumn("weight", F.try_divide("sum", "total")), *kept)

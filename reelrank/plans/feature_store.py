@@ -120,7 +120,9 @@ def refresh_store(spark: SparkSession, store_folder: str, records: DataFrame) ->
     settings = VocabularySettings(**json.loads(read_text(spark, join_path(path, _SETTINGS_FILE))))
     tallies = Tallies.read(spark, join_path(path, "tallies"))
     judged = stage(judge_records(lookup_join(records, tallies.deliveries, "delivery_id", "anti")))
-    if judged.isEmpty():
+    n_records, n_invalid = judged.count(), quarantine_of(judged).count()
+    log.info("Refreshing %s with %d new records, of which %d are invalid", store_folder, n_records, n_invalid)
+    if not n_records:
         return load_store(spark, store_folder)
     return write_store(tallies.plus(judged), store_folder, settings, quarantine=quarantine_of(judged))
 

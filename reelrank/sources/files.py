@@ -30,6 +30,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """The number of paths that a glob pattern matches."""
+    system, location = locate(spark, pattern)
+    return len(system.globStatus(location) or ())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file. An existing file is an error."""
     system, location = locate(spark, path)

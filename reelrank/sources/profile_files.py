@@ -7,6 +7,7 @@ of the same name.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,11 +17,13 @@ from reelrank.functions.text import matches
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.ranking import with_position
 from reelrank.runtime import HOT_KEY_ROWS
-from reelrank.sources.files import exists, join_path
+from reelrank.sources.files import count_matches, exists, join_path
 from reelrank.sources.scratch import stage
 from reelrank.sources.tables import SCHEMAS, empty_table
 from reelrank.sources.versions import Versions
 
+log = logging.getLogger(__name__)
+
 _ENDING = ".json"
 _SAVED_SCHEMA = "profile string, body string"
 
@@ -134,6 +137,8 @@ class ProfileFolder:
         """Spark passes over empty files and names that start with a dot or an underscore."""
         if not exists(self.spark, self.path):
             return empty_table(self.spark, SCHEMAS["profile_files"])
+        if n_hidden := count_matches(self.spark, join_path(self.path, f"[._]*{_ENDING}")):
+            log.warning("%d profile files in %s start with '.' or '_' and are not read.", n_hidden, self.path)
         files = self.spark.read.load(str(self.path), "binaryFile", pathGlobFilter=f"*{_ENDING}")
         name, body = F.substring_index("path", "/", -1), F.col("content").cast("string")
         return files.select(name.alias("file_name"), body.alias("body"))

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.operators.interactions import row_counts
 from reelrank.operators.joins import fits_broadcast, lookup_join
 from reelrank.operators.movie_features import rating_totals
 from reelrank.operators.ranking import top_per_group, with_position
 from reelrank.operators.recommender import neighbours
-from reelrank.operators.vectors import with_similarity
+from reelrank.operators.vectors import centroids, vector_entries, with_similarity
 from reelrank.plans.dataset import Dataset
 from reelrank.runtime import BUCKET_KEYS
 from tests.support import assert_same_rows, rows_of
@@ -55,6 +56,16 @@ def test_hot_keys_get_the_same_similarities_and_top_terms(cramped_spark, odd_dat
     assert_same_rows(*(with_similarity(rows, *inputs, explained=True) for rows in (partly_hot, odd_data.saved_ratings)))
 
 
+def test_a_movie_that_every_bucket_needs_reaches_them_all(cramped_spark, spark, odd_data):
+    def tastes(session):
+        rows = session.range(2_000).selectExpr("id DIV 2 AS user_id", "if(id % 2 = 0, 1, id % 45) AS movie_id")
+        sizes = row_counts(rows, "user_id")
+        found = centroids(rows.withColumn("preference", F.lit(1.0)), "user_id", odd_data.text.vectors, sizes)
+        return vector_entries(found, "user_id")
+
+    assert_same_rows(tastes(cramped_spark), tastes(spark))
+
+
 def test_only_small_tables_are_broadcast(spark):
     assert fits_broadcast(spark.range(1_000))
     assert not fits_broadcast(spark.range(1_000_000_000))

@@ -160,6 +160,11 @@ def test_loose_profile_files_are_read_and_saved_profiles_replace_them(spark, tmp
     assert listing == [(1, "Zoë", 1), (2, "a b+100%", 1), (3, "blank", 0), (4, "cut", None), (5, "new", 1)]
 
 
+def test_profile_files_that_spark_hides_are_reported(spark, tmp_path, caplog):
+    assert ProfileFolder(spark, write_files(tmp_path, {"_kim.json": '{"1": 4}'})).ratings().isEmpty()
+    assert "1 profile files" in caplog.text
+
+
 def test_an_absent_profile_folder_has_no_ratings(spark, tmp_path):
     assert ProfileFolder(spark, f"{tmp_path}/nowhere").ratings().isEmpty()
 
