@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.draws import DEFAULT_SEED, distinct_positions, draw
+from reelrank.operators.buckets import count_buckets
 from reelrank.operators.eligibility import Eligibility, popularity_columns, popularity_order
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.movie_features import FeatureStore
 from reelrank.operators.ranking import top_overall, top_per_group, with_position
 from reelrank.operators.vectors import vector_entries
-from reelrank.runtime import concurrently, shuffle_partitions
+from reelrank.runtime import concurrently
 from reelrank.sources.scratch import stage
 
 
@@ -74,7 +75,7 @@ def question_pools(
     sizes[last_list] = settings.n_extra + settings.n_tokens * settings.per_token
     slots = F.concat(*(_draw_slots(number, sizes[number], length, settings.seed) for number, length in lengths.items()))
     # Each name grows into a hundred rows, which adaptive execution cannot foresee, so the partitions are fixed.
-    names = names.repartition(shuffle_partitions(profiles.sparkSession), "profile")
+    names = names.repartition(count_buckets(profiles.sparkSession, names.count()), "profile")
     drawn = lookup_join(names.select("profile", F.inline(slots)), lists.drop("token"), ["token_rank", "rank"])
 
     def shuffled(purpose: str, *groups: str) -> Column:

@@ -14,6 +14,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.runtime import is_local
 from reelrank.sources.files import join_path, locate, write_table
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -24,7 +25,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.split("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="reelrank-"))
     return context.getCheckpointDir()

@@ -93,6 +93,16 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, odd, odd_data, t
     assert_same_rows(job.result(), odd.expected("stream_movie_stats"))
 
 
+def test_state_on_one_machine_has_no_more_partitions_than_cores(spark, odd, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 2_000)
+    job = MovieStatsJob(session, str(tmp_path))
+    query = job.start(replay(Dataset(session, odd.folder), "ratings"), availableNow=True)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == spark.sparkContext.defaultParallelism
+    assert session.conf.get("spark.sql.shuffle.partitions") == "2000"
+
+
 def test_upserts_survive_compaction_and_repeated_batches(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), ["id"], compact_every=2)
     for batch_id in (0, 1, 2, 2, 3):
