@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +13,8 @@ from reelrank.sources.scratch import stage
 _PROBED_SHARE = 0.01
 # A frequent key is cut into pieces of about one partition's fair share divided by this.
 _PIECES_PER_PARTITION = 4
+# A piece stands for at least this many probed rows, so that chance makes no key of a small table frequent.
+_MIN_PROBED_PIECE = 2
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -37,16 +40,23 @@ def lookup_join(
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    n_pieces = _PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
-    counts = facts.select(keys).sample(_PROBED_SHARE, seed=0).groupBy(keys).count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    pieces = counts.select(*keys, F.ceil(share * n_pieces).cast("int").alias("_n_salts"))
-    # Fewer than n_pieces keys can fill more than one piece, however large the table is.
-    frequent = F.broadcast(stage(pieces.where(F.col("_n_salts") > 1)))
-
+    found = _frequent_keys(facts.select(keys))
+    if not found.num_rows:
+        return facts.join(lookup, keys, how)
+    frequent = F.broadcast(facts.sparkSession.createDataFrame(found))
     n_salts = F.coalesce("_n_salts", F.lit(1))
+    hashable = [name for name, kind in facts.dtypes if "map<" not in kind]
     # The partition id separates even exact copies of a row.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), n_salts).cast("int")
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), n_salts).cast("int")
     salted = facts.join(frequent, keys, "left").withColumn("_salt", salt)
     copies = lookup.join(frequent, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt", "_n_salts")
+
+
+def _frequent_keys(keys: DataFrame) -> pa.Table:
+    """The keys that fill more than one piece, with their ``_n_salts``. There are fewer of them than pieces."""
+    n_pieces = _PIECES_PER_PARTITION * shuffle_partitions(keys.sparkSession)
+    counts = keys.sample(_PROBED_SHARE, seed=0).groupBy(keys.columns).count()
+    piece = F.greatest(counts.agg(F.sum("count")).scalar() / n_pieces, F.lit(_MIN_PROBED_PIECE))
+    n_salts = F.ceil(F.col("count") / piece).cast("int").alias("_n_salts")
+    return counts.select(*keys.columns, n_salts).where("_n_salts > 1").toArrow()

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -16,6 +19,21 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from the root, so that it means the same on every machine."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def in_task_store(path: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system of a qualified path, and the path there. Python tasks cannot call Hadoop's."""
+    scheme, authority, rest = re.fullmatch(r"(?:(\w+):(?://([^/]*))?)?(.*)", path, re.DOTALL).groups()
+    if scheme in (None, "file"):
+        return fs.LocalFileSystem(), rest
+    store, root = fs.FileSystem.from_uri(f"{re.sub('^s3[an]$', 's3', scheme)}://{authority or ''}/")
+    return store, root.rstrip("/") + rest
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = locate(spark, path)
