@@ -23,8 +23,8 @@ ID_TYPE = np.dtype("<u4")
 # Each distinct word of about this much text is encoded only once.
 _SHARED_BYTES = 32 << 20
 _LETTER, _PUNCTUATION = ByteClass(rb"[A-Za-z]"), ByteClass(rb"[!-.:;?]")
-# First bytes of characters that are certainly no white space, not even in Unicode's sense.
-_STARTS_VISIBLE = ByteClass(rb"[^\x00-\x20\xc2\xe1-\xe3]")
+# First bytes of characters that are no white space, not even in Unicode's sense, and that begin no added token.
+_STARTS_VISIBLE = ByteClass(rb"[^\x00-\x20<\xc2\xe1-\xe3]")
 _LATIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
 # Byte-level vocabularies write bytes as in Latin-1, and those that it cannot print as the code points from 256 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
