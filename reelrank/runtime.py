@@ -16,6 +16,10 @@ _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -39,8 +43,12 @@ BUCKET_KEYS = Limit("spark.reelrank.bucketKeys", 5_000)
 HOT_KEY_ROWS = Limit("spark.reelrank.hotKeyRows", 25_000)
 # Candidate movies that a task ranks at a time.
 BLOCK_MOVIES = Limit("spark.reelrank.blockMovies", 20_000)
-# The largest vocabulary for which the ridge model is solved in closed form.
+# The largest vocabulary whose normal equations are held as one matrix.
 CLOSED_FORM_TERMS = Limit("spark.reelrank.closedFormTerms", 6_000)
+# The records of a file that cannot be split are dealt out to other tasks if it is larger than this.
+UNSPLIT_FILE_BYTES = Limit("spark.reelrank.unsplitFileBytes", 256 << 20)
+# Files that one batch of a backfill takes.
+BATCH_FILES = Limit("spark.reelrank.batchFiles", 1_000)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -9,7 +9,7 @@ from reelrank.functions.ratings import error_sums, measures_from_sums, utc_date
 from reelrank.operators.design import FrozenFeatures, Raters
 from reelrank.operators.linear_model import LinearModel, with_intercept_row
 from reelrank.operators.movie_features import FeatureStore
-from reelrank.operators.ridge import DEFAULT_ALPHA, ClosedFormRidge, movie_moments
+from reelrank.operators.ridge import DEFAULT_ALPHA, Ridge, movie_moments
 from reelrank.plans.training import save_fitted
 from reelrank.sources.model_files import load_model
 from reelrank.streaming.base import StreamJob
@@ -51,7 +51,7 @@ class ModelRefitJob(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         moments = self.moments.add(movie_moments(self._features.design(batch)), ["movie_id"], batch_id)
-        solver = ClosedFormRidge(moments, self._text)
+        solver = Ridge(moments, self._text)
         details = {"alpha": self._alpha, "n_rows": solver.n_rows}
         save_fitted(solver.fit(self._alpha), self._text.vocabulary, self.path("model"), batch_id, **details)
 
