@@ -2,47 +2,58 @@
 
 from __future__ import annotations
 
-from itertools import islice
+import math
+import re
+from functools import partial
+from itertools import compress, count, islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import title_year
+from reelrank.operators.buckets import BUCKET, apply_to_buckets, bucket_of, count_buckets
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.ranking import top_per_group
-from reelrank.sources.scratch import scratch_path
+from reelrank.sources.scratch import stage
 
-# Ignore case in every script, let \w and \b cover all scripts, and treat only a line feed as a line end.
-_FLAGS = "(?iuUd)"
-_PATTERNS_PER_SCAN = 500
+_PATTERNS_PER_PAGE = 500
 
 
 def search_catalog(searches: DataFrame, movies: DataFrame, max_results: int = 20) -> DataFrame:
     """For each search, the movies of lowest id whose title holds its regular expression, in any case.
 
-    A null or malformed expression finds nothing. Searches are not paired with movies: the distinct expressions
-    are compiled into a scan of the catalog, a few hundred at a time, and only matches become rows.
+    A null or malformed expression finds nothing. Pairs of searches and movies never become rows: a task tries one
+    page of the distinct expressions on one bucket of titles, and only the first matches leave it. Python's matcher
+    is used because Java's recurses, so that one long title could end the job.
     """
-    spark = movies.sparkSession
-    searches = searches.withColumn("pattern", F.concat(F.lit(_FLAGS), "search_text"))
-    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), "pattern")
-    well_formed = searches.select("pattern").dropna().distinct().where(F.isnotnull(compiled))
-    patterns = (row.pattern for row in well_formed.toLocalIterator())
-
-    path = scratch_path(spark)
-    while True:
-        page = list(islice(patterns, _PATTERNS_PER_SCAN))
-        found = _matches(movies, page, max_results)
-        found.write.parquet(path, mode="append")
-        if len(page) < _PATTERNS_PER_SCAN:
-            break
-    answered = lookup_join(searches, spark.read.schema(found.schema).parquet(path), "pattern")
+    patterns = stage(searches.select("search_text").dropna().distinct())
+    titles = movies.select("movie_id", "title").dropna(subset="title")
+    n_pages = max(math.ceil(patterns.count() / _PATTERNS_PER_PAGE), 1)
+    n_buckets = count_buckets(movies.sparkSession, titles.count())
+    n_tiles, first_tile = n_pages * n_buckets, bucket_of("search_text", n_pages) * n_buckets
+    title_tiles = F.sequence(bucket_of("movie_id", n_buckets), F.lit(n_tiles - 1), F.lit(n_buckets))
+    hits = apply_to_buckets(
+        patterns.withColumn(BUCKET, F.explode(F.sequence(first_tile, first_tile + n_buckets - 1))),
+        titles.withColumn(BUCKET, F.explode(title_tiles)),
+        n_tiles,
+        partial(_first_matches, max_results=max_results),
+        "movie_id bigint, title string, search_text string",
+    )
+    matches = F.collect_list(F.struct("rank", "movie_id", "title")).alias("matches")
+    found = stage(top_per_group(hits, "search_text", ["movie_id"], max_results).groupBy("search_text").agg(matches))
+    answered = lookup_join(searches, found, "search_text")
     return answered.select("search_id", F.inline("matches")).withColumn("year", title_year("title"))
 
 
-def _matches(movies: DataFrame, patterns: list[str], max_results: int) -> DataFrame:
-    title = F.col("title")
-    matching = F.array(*(F.when(title.rlike(pattern), pattern) for pattern in patterns)).cast("array<string>")
-    hits = movies.select("movie_id", "title", F.explode(matching).alias("pattern")).dropna(subset="pattern")
-    first_hits = top_per_group(hits, "pattern", ["movie_id"], max_results)
-    return first_hits.groupBy("pattern").agg(F.collect_list(F.struct("rank", "movie_id", "title")).alias("matches"))
+def _first_matches(patterns: pa.Table, movies: pa.Table, max_results: int) -> pa.Table:
+    movies = movies.sort_by("movie_id")
+    titles, rows, found_by = movies["title"].to_pylist(), [], []
+    for pattern in patterns["search_text"].to_pylist():
+        try:
+            search = re.compile(pattern, re.IGNORECASE).search
+        except (re.error, OverflowError, RecursionError, ValueError):
+            continue
+        rows += islice(compress(count(), map(search, titles)), max_results)
+        found_by += [pattern] * (len(rows) - len(found_by))
+    return movies.take(pa.array(rows, pa.int64())).append_column("search_text", pa.array(found_by, pa.string()))
