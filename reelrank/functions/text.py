@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import unicodedata
+from itertools import filterfalse
+
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -64,11 +66,13 @@ def tag_words(tag: Column | str) -> Column:
 
 def genre_words(genres: Column) -> Column:
     """The words of two or more characters in a genre list, without accents and ligatures."""
-    unaccented = F.regexp_replace(_decompose(clean_genres(genres)), r"\p{M}", "")
-    return F.regexp_extract_all(unaccented, F.lit(_WORD), 0)
+    return F.regexp_extract_all(_strip_accents(clean_genres(genres)), F.lit(_WORD), 0)
 
 
 @F.arrow_udf(StringType())
-def _decompose(text: pa.Array) -> pa.Array:
-    """Unicode form NFKD, for which Spark has no function."""
-    return pc.utf8_normalize(text, "NFKD")
+def _strip_accents(texts: pa.Array) -> pa.Array:
+    """Unicode form NFKD without the characters of a non-zero combining class. Spark has a function for neither."""
+    distinct = texts.dictionary_encode()
+    decomposed = (unicodedata.normalize("NFKD", text) for text in distinct.dictionary.to_pylist())
+    stripped = ["".join(filterfalse(unicodedata.combining, text)) for text in decomposed]
+    return pa.array(stripped, pa.string()).take(distinct.indices)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,10 +16,11 @@ from pyspark.sql import functions as F
 from reelrank.functions.draws import DEFAULT_SEED
 from reelrank.functions.ratings import NOISE
 from reelrank.functions.sparse import VECTOR_COLUMNS, SparseRows
-from reelrank.operators.buckets import count_buckets
 from reelrank.operators.ml_vectors import stage_ml_vectors
 from reelrank.sources.scratch import stage
 
+_USERS_PER_PARTITION = 5_000
+
 
 @dataclass(frozen=True)
 class Segments:
@@ -53,8 +55,8 @@ def segment_users(tastes: DataFrame, n_users: int, n_terms: int, k: int = 8, see
 def _k_means(points: DataFrame, n_points: int, k: int, seed: int) -> DataFrame:
     if points.isEmpty():
         return points.withColumn("segment", F.lit(0))
-    # MLlib's start depends on the layout of the rows, so the layout is fixed to make reruns agree.
-    in_order = points.repartition(count_buckets(points.sparkSession, n_points), "user_id")
+    # MLlib's start depends on the layout of the rows, so that follows from the number of users alone.
+    in_order = points.repartition(math.ceil(n_points / _USERS_PER_PARTITION), "user_id")
     k_means = KMeans(k=k, seed=seed, maxIter=200, tol=1e-3, solver="row", predictionCol="segment")
     return k_means.fit(in_order.sortWithinPartitions("user_id")).transform(points)
 

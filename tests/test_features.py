@@ -13,6 +13,7 @@ from reelrank.operators.design import Raters
 from reelrank.operators.eligibility import Eligibility
 from reelrank.operators.interactions import active_votes, trainable
 from reelrank.operators.recommender import neighbours
+from reelrank.operators.search import search_catalog
 from reelrank.operators.tastes import Profiles, Tastes
 from reelrank.operators.text_features import VocabularySettings, token_weights
 from reelrank.plans.feature_store import Tallies, write_store
@@ -106,3 +107,21 @@ def test_genres_lose_accents_but_tags_lose_the_letters(spark):
 def test_display_rating_clamps_and_keeps_null(spark):
     shown = [display_rating(F.lit(value).cast("double")) for value in (None, -3.0, 3.125, 9.0)]
     assert tuple(spark.range(1).select(shown).first()) == (None, 1.0, 3.13, 5.0)
+
+
+def test_only_marks_of_a_combining_class_vanish_and_the_others_separate_words(spark):
+    # The virama joins two consonants and has a class; the vowel sign after them has none.
+    words = spark.range(1).select(genre_words(F.lit("M\u00e9lo|\u0915\u094d\u0937\u093f\u0924\u091c"))).first()[0]
+    assert words == ["melo", "\u0915\u0937", "\u0924\u091c"]
+
+
+def test_a_search_survives_a_very_long_title(spark):
+    movies = spark.range(1).selectExpr("id AS movie_id", "repeat('la ', 20000) || '(1999)' AS title")
+    searches = spark.range(1).select(F.col("id").alias("search_id"), F.lit(r"^(\w|\s)+\(1999\)").alias("search_text"))
+    assert rows_of(search_catalog(searches, movies), "search_id", "movie_id", "year") == [(0, 0, 1999)]
+
+
+def test_more_searches_than_fit_a_page_are_all_answered(spark):
+    movies = spark.range(1_200).selectExpr("id AS movie_id", "'Part ' || id AS title")
+    searches = spark.range(1_200).selectExpr("id AS search_id", "'PART ' || id || '$' AS search_text")
+    assert rows_of(search_catalog(searches, movies), "search_id", "movie_id") == [(n, n) for n in range(1_200)]

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from reelrank.functions.sparse import SparseRows
 from reelrank.operators.segments import segment_users
 from reelrank.operators.summaries import histogram, raters_per_movie
 from reelrank.queries.training import taste_segments
@@ -65,6 +66,14 @@ def test_every_distinct_taste_gets_a_segment_while_there_are_free_ones(spark, n_
     assert segments.centres.count() == n_segments
 
 
+def test_segments_do_not_depend_on_partitions_or_limits(spark, cramped_spark):
+    vectors = SparseRows.from_dense(np.random.default_rng(0).random((1_200, 2))).append_to(
+        pa.table({"user_id": np.arange(1_200)})
+    )
+    layouts = (session.createDataFrame(vectors).repartition(n) for session, n in ((spark, 2), (cramped_spark, 5)))
+    assert_same_rows(*(segment_users(tastes, 1_200, 2).members for tastes in layouts))
+
+
 def test_distinct_raters_are_exact_when_few_and_close_when_many(spark, odd, ratings):
     expected = ratings.dropna().groupby("movie_id").user_id.agg(n_ratings="size", approx_raters="nunique")
     estimated = odd.frame("approx_distinct_raters").set_index("movie_id").sort_index()
