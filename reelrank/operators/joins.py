@@ -24,23 +24,29 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner", *, reused: bool = False
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: str | list[str],
+    how: str = "inner",
+    *,
+    reused: bool = False,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``lookup``, which has one row per key; ``how`` is inner, left, semi or anti.
 
     A lookup that is known to be small is broadcast, and the facts stay where they are. Otherwise both sides
     are shuffled, with the rows of a frequent key spread over many partitions. Pass ``reused`` if the result is
-    read more than once, so that such a shuffle runs only once.
+    read more than once, so that such a shuffle runs only once. If the facts are costly to compute, ``like`` can
+    name a cheaper table in which the same keys are frequent.
     """
     keys = [on] if isinstance(on, str) else on
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    joined = _salted_join(facts, lookup, keys, how)
+    joined = _salted_join(facts, lookup, keys, how, _frequent_keys((facts if like is None else like).select(keys)))
     return stage(joined) if reused else joined
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    found = _frequent_keys(facts.select(keys))
+def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, found: pa.Table) -> DataFrame:
     if not found.num_rows:
         return facts.join(lookup, keys, how)
     frequent = F.broadcast(facts.sparkSession.createDataFrame(found))

@@ -7,6 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.runtime import UNSPLIT_FILE_BYTES, shuffle_partitions
+from reelrank.sources.files import largest_file_size
+
 # Quotes are escaped by doubling, backslashes are ordinary and nothing is trimmed (RFC 4180).
 CSV_DIALECT = {
     "header": True,
@@ -22,10 +25,14 @@ _MISSING_NUMBERS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
 def read_csv(spark: SparkSession, path: str, free_text: bool, keep_empty: bool = False) -> DataFrame:
     """All columns as strings. An empty field is null, unless it is quoted and ``keep_empty`` is set.
 
-    Free text may span lines, which keeps Spark from splitting a single file between tasks.
+    Free text may span lines, so a file with any must be parsed by one task. If that file is large, its records are
+    dealt out at once, and all further work is spread.
     """
     null_marker = "\0" if keep_empty else ""
-    return spark.read.options(**CSV_DIALECT, multiLine=free_text, nullValue=null_marker, mode="FAILFAST").csv(path)
+    records = spark.read.options(**CSV_DIALECT, multiLine=free_text, nullValue=null_marker, mode="FAILFAST").csv(path)
+    if free_text and largest_file_size(spark, path) > UNSPLIT_FILE_BYTES.of(spark):
+        return records.repartition(shuffle_partitions(spark))
+    return records
 
 
 def require_columns(table: DataFrame, columns: Iterable[str], source: str) -> None:

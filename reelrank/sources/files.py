@@ -48,10 +48,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """The number of paths that a glob pattern matches."""
-    system, location = locate(spark, pattern)
-    return len(system.globStatus(location) or ())
+def has_entry_ending(spark: SparkSession, folder: str, ending: str) -> bool:
+    """Whether the name of any of a folder's entries has an ending. The listing stops at the first."""
+    system, location = locate(spark, folder)
+    entries = system.listStatusIterator(location) if system.exists(location) else None
+    while entries is not None and entries.hasNext():
+        if entries.next().getPath().getName().endswith(ending):
+            return True
+    return False
+
+
+def largest_file_size(spark: SparkSession, path: str) -> int:
+    """The bytes of the file at ``path``, or of the largest in that folder."""
+    system, location = locate(spark, path)
+    return max((status.getLen() for status in system.listStatus(location)), default=0)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -35,8 +35,9 @@ def save_model(coefficients: DataFrame, metadata: dict[str, Any], folder: str, v
         write_text(spark, join_path(path, _METADATA), json.dumps(metadata, indent=2))
 
 
-def load_model(spark: SparkSession, folder: str) -> SavedModel:
-    """The model that was last saved in ``folder``."""
-    path = Versions(spark, folder).latest()
+def load_model(spark: SparkSession, folder: str, version: int | None = None) -> SavedModel:
+    """The model that was last saved in ``folder``, or an earlier ``version``, counted from 0."""
+    versions = Versions(spark, folder)
+    path = versions.latest() if version is None else versions.committed()[version]
     metadata = json.loads(read_text(spark, join_path(path, _METADATA)))
     return SavedModel(spark.read.parquet(join_path(path, _COEFFICIENTS)), metadata)

@@ -1,31 +1,32 @@
 """Profiles as JSON objects from movie id to rating.
 
 A profile folder may hold loose files ``NAME.json`` with one object each. The library itself saves profiles below
-it as JSON lines of name and object, because a file per profile doesn't scale. A saved profile hides a loose file
-of the same name.
+it as JSON lines, because a file per profile doesn't scale. A line has the name and one ``part`` of the
+``n_parts`` objects that together hold the profile. A saved profile hides a loose file of the same name.
 """
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import matches
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.ranking import with_position
-from reelrank.runtime import HOT_KEY_ROWS
-from reelrank.sources.files import count_matches, exists, join_path
+from reelrank.runtime import HOT_KEY_ROWS, shuffle_partitions
+from reelrank.sources.files import has_entry_ending, in_task_store, join_path, qualified
 from reelrank.sources.scratch import stage
 from reelrank.sources.tables import SCHEMAS, empty_table
-from reelrank.sources.versions import Versions
-
-log = logging.getLogger(__name__)
+from reelrank.sources.versions import Versions, save_table
 
 _ENDING = ".json"
-_SAVED_SCHEMA = "profile string, body string"
+_SAVED_SCHEMA = "profile string, part bigint, n_parts bigint, body string"
+_FILES_PER_BATCH = 256
 
 # The JSON grammar of a flat object. Spark's parser alone would let text after the object pass.
 _GAP = r"[ \t\n\r]*+"
@@ -79,18 +80,34 @@ def profile_listing(parsed: DataFrame) -> DataFrame:
 
 
 def profile_objects(ratings: DataFrame) -> DataFrame:
-    """Each profile's ratings as the text ``body`` of a JSON object. A huge profile is cut into several."""
+    """Each profile's ratings as ``n_parts`` JSON objects of bounded size, each with its ``part`` and ``body``."""
     n_parts = F.ceil(F.count("*") / HOT_KEY_ROWS.of(ratings.sparkSession))
     huge = stage(ratings.groupBy("profile").agg(n_parts.alias("n_parts")).where(F.col("n_parts") > 1))
     entries = F.sort_array(F.collect_list(F.when(F.isnotnull("movie_id"), F.struct("movie_id", "rating"))))
     return (
         lookup_join(ratings, huge, "profile", "left")
-        .groupBy("profile", F.pmod(F.xxhash64("movie_id"), "n_parts"))
+        .fillna(1, "n_parts")
+        .groupBy("profile", F.pmod(F.xxhash64("movie_id"), "n_parts").alias("part"), "n_parts")
         .agg(F.to_json(F.map_from_entries(entries)).alias("body"))
-        .select("profile", "body")
     )
 
 
+class LoadedProfiles:
+    """Rows of ``file_name`` and ``body``, parsed once.
+
+    ``ratings`` are those of the valid files, and ``names`` says of each profile whether its file is ``valid``.
+    """
+
+    def __init__(self, files: DataFrame):
+        self._parsed = stage(parse_profile_files(files))
+        self.ratings = stage(file_ratings(self._parsed))
+        self.names = self._parsed.groupBy("profile").agg(F.bool_and("valid").alias("valid"))
+
+    def quarantine(self, output_folder: str) -> None:
+        """Write the invalid files, with name and text, as a folder's table ``quarantine``."""
+        save_table(invalid_files(self._parsed), join_path(output_folder, "quarantine"))
+
+
 @dataclass(frozen=True)
 class ProfileFolder:
     """The profiles in the folder ``path``, which need not exist yet."""
@@ -107,16 +124,28 @@ class ProfileFolder:
         """One row per profile and rated movie. Broken files give no rows."""
         return file_ratings(parse_profile_files(self.files()))
 
+    def load(self, output_folder: str) -> LoadedProfiles:
+        """All profiles, for a job that writes to ``output_folder``. Broken files go to its ``quarantine``."""
+        profiles = LoadedProfiles(self.files())
+        profiles.quarantine(output_folder)
+        return profiles
+
+    def load_named(self, names: DataFrame) -> LoadedProfiles:
+        """The profiles in a table of distinct names; no other file is parsed."""
+        return LoadedProfiles(self.files().join(names.select(_file_name()), "file_name", "semi"))
+
     def save(self, ratings: DataFrame, also: DataFrame | None = None) -> None:
         """Replace the profiles that ``ratings`` names and keep all others. Those in ``also`` may be empty."""
         rows = ratings.select("profile", "movie_id", "rating")
         if also is not None:
             rows = rows.unionByName(also.select("profile"), allowMissingColumns=True)
-        objects = profile_objects(rows)
-        if self._versions.committed():
-            objects = objects.unionByName(self._saved().join(rows.select("profile").distinct(), "profile", "anti"))
-        with self._versions.create() as path:
-            objects.write.json(path)
+        self._replace(profile_objects(rows), rows)
+
+    def add_files(self, files: DataFrame) -> None:
+        """Take in rows of ``file_name`` and ``body`` as they are, as if those files had been put into the folder."""
+        whole = {"part": F.lit(0), "n_parts": F.lit(1)}
+        objects = parse_profile_files(files).select("profile", "body").withColumns(whole)
+        self._replace(objects, objects)
 
     def export(self) -> DataFrame:
         """Each saved profile as the name and the whole text of a file of its own."""
@@ -128,20 +157,43 @@ class ProfileFolder:
     def _versions(self) -> Versions:
         return Versions(self.spark, join_path(self.path, "_saved"))
 
+    def _replace(self, objects: DataFrame, names: DataFrame) -> None:
+        if self._versions.committed():
+            objects = objects.unionByName(self._saved().join(names.select("profile").distinct(), "profile", "anti"))
+        with self._versions.create() as path:
+            objects.write.json(path)
+
     def _saved(self) -> DataFrame:
         if not self._versions.committed():
             return empty_table(self.spark, _SAVED_SCHEMA)
         return self.spark.read.schema(_SAVED_SCHEMA).json(self._versions.latest())
 
     def _loose(self) -> DataFrame:
-        """Spark passes over empty files and names that start with a dot or an underscore."""
-        if not exists(self.spark, self.path):
+        """Spark's file sources skip empty files and names that start with '.' or '_', so tasks read the files."""
+        if not has_entry_ending(self.spark, self.path, _ENDING):
             return empty_table(self.spark, SCHEMAS["profile_files"])
-        if n_hidden := count_matches(self.spark, join_path(self.path, f"[._]*{_ENDING}")):
-            log.warning("%d profile files in %s start with '.' or '_' and are not read.", n_hidden, self.path)
-        files = self.spark.read.load(str(self.path), "binaryFile", pathGlobFilter=f"*{_ENDING}")
-        name, body = F.substring_index("path", "/", -1), F.col("content").cast("string")
-        return files.select(name.alias("file_name"), body.alias("body"))
+        folder = qualified(self.spark, self.path)
+
+        def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            store, path = in_task_store(folder)
+            names = [entry.base_name for entry in store.get_file_info(FileSelector(path)) if entry.is_file]
+            yield from pa.table({"file_name": pa.array(names, pa.string())}).to_batches(_FILES_PER_BATCH)
+
+        def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            store, path = in_task_store(folder)
+
+            def read(name: str) -> str:
+                with store.open_input_stream(join_path(path, name)) as file:
+                    return file.read().decode(errors="replace")
+
+            for batch in batches:
+                for names in pa.table(batch).to_batches(_FILES_PER_BATCH):
+                    yield names.append_column("body", pa.array(map(read, names["file_name"].to_pylist()), pa.string()))
+
+        listed = self.spark.range(0, 1, 1, 1).mapInArrow(list_files, "file_name string")
+        wanted = listed.where(F.col("file_name").endswith(_ENDING))
+        spread = wanted.repartition(shuffle_partitions(self.spark), "file_name")
+        return spread.mapInArrow(read_files, SCHEMAS["profile_files"])
 
 
 def _file_name() -> Column:

@@ -6,6 +6,8 @@ any executor, and gives the optimizer its true size.
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -27,7 +29,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelrank-"))
+    own_folder = tempfile.mkdtemp(prefix="reelrank-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

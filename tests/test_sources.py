@@ -14,6 +14,7 @@ from reelrank.operators.text_features import VocabularySettings
 from reelrank.plans.feature_store import StoreReport, build_store, load_store
 from reelrank.plans.ingest import ingest_profile_files, ingest_records
 from reelrank.plans.interactions import export_interactions
+from reelrank.runtime import UNSPLIT_FILE_BYTES
 from reelrank.sources.deliveries import LINKS, TAGS
 from reelrank.sources.interaction_files import read_interactions
 from reelrank.sources.profile_files import ProfileFolder, parse_profile_files, profile_listing
@@ -160,9 +161,30 @@ def test_loose_profile_files_are_read_and_saved_profiles_replace_them(spark, tmp
     assert listing == [(1, "Zoë", 1), (2, "a b+100%", 1), (3, "blank", 0), (4, "cut", None), (5, "new", 1)]
 
 
-def test_profile_files_that_spark_hides_are_reported(spark, tmp_path, caplog):
-    assert ProfileFolder(spark, write_files(tmp_path, {"_kim.json": '{"1": 4}'})).ratings().isEmpty()
-    assert "1 profile files" in caplog.text
+def test_a_folder_gives_the_same_as_a_table_whatever_the_names_and_sizes_of_its_files(spark, tmp_path):
+    files = {"_kim.json": '{"1": 4}', ".kim.json": '{"2": 3}', "blank.json": "{}", "empty.json": "", "cut.json": '{"1"'}
+    folder = ProfileFolder(spark, write_files(tmp_path / "profiles", files))
+    assert rows_of(folder.files()) == sorted(files.items())
+    assert rows_of(folder.load(str(tmp_path)).ratings) == [(".kim", 2, 3.0), ("_kim", 1, 4.0)]
+    assert rows_of(load_table(spark, f"{tmp_path}/quarantine")) == [("cut.json", '{"1"'), ("empty.json", "")]
+
+
+def test_saved_profiles_have_one_layout_at_every_size(cramped_spark, tmp_path):
+    ratings = [("small", 1, 2.0), *(("huge", movie, 3.0) for movie in range(50))]
+    ProfileFolder(cramped_spark, str(tmp_path)).save(cramped_spark.createDataFrame(ratings, _RATINGS_SCHEMA))
+    lines = [json.loads(line) for path in tmp_path.rglob("part-*.json") for line in path.read_text().splitlines()]
+    labels = sorted((line["profile"], line["part"], line["n_parts"]) for line in lines)
+    assert labels == [("huge", 0, 3), ("huge", 1, 3), ("huge", 2, 3), ("small", 0, 1)]
+
+
+def test_the_records_of_a_large_file_with_line_breaks_are_spread(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(UNSPLIT_FILE_BYTES.name, 1_000)
+    records = "".join(f'1,{movie},"two\nlines",5\n' for movie in range(200))
+    folder = write_files(tmp_path, {"tags.csv": f"userId,movieId,tag,timestamp\n{records}"})
+    tags = SourceTables(session, folder).tags
+    assert rows_of(tags) == [(1, movie, "two\nlines", 5) for movie in range(200)]
+    assert len(set(tags.selectExpr("spark_partition_id()").collect())) == 4
 
 
 def test_an_absent_profile_folder_has_no_ratings(spark, tmp_path):
