@@ -1,7 +1,9 @@
 """Jobs over the stream of typed answers.
 
 Answers are ordered by id and not by arrival, so a late quit can undo what was accepted. Both jobs therefore keep
-a log of the onboarding answers, and judge anew the sessions of the profiles that a batch touches.
+a log of the onboarding answers, and judge anew the sessions of the profiles that a batch touches. The first batch
+adds the saved ratings to that log. It is sharded by profile, and a batch reads only the shards that it touches;
+``n_shards`` should be well above the profiles of a batch, and cannot change once a job has started.
 """
 
 from __future__ import annotations
@@ -20,12 +22,11 @@ from reelrank.operators.answers import (
     session_progress,
     upsert_ratings,
 )
-from reelrank.operators.joins import lookup_join
 from reelrank.operators.recommender import Recommender
 from reelrank.operators.tastes import MIN_PROFILE_RATINGS, Profiles, Tastes
 from reelrank.sources.scratch import stage
 from reelrank.streaming.base import StreamJob
-from reelrank.streaming.tables import AppendTable, UpsertTable
+from reelrank.streaming.tables import ShardedLog, UpsertTable
 
 
 class _SessionJob(StreamJob):
@@ -36,19 +37,23 @@ class _SessionJob(StreamJob):
         saved: DataFrame,
         ratings_to_collect: int = RATINGS_TO_COLLECT,
         min_ratings: int = MIN_PROFILE_RATINGS,
+        n_shards: int = 16,
     ):
         super().__init__(spark, folder)
         self._saved, self._ratings_to_collect, self._min_ratings = saved, ratings_to_collect, min_ratings
-        self.answer_log = AppendTable(spark, self.path("answer_log"))
+        self.answer_log = ShardedLog(spark, self.path("answer_log"), "profile", n_shards)
         self.profiles = UpsertTable(spark, self.path("profiles"), ["profile"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("phase") == ONBOARD).withColumn("profile", profile_name("profile"))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        touched = stage(self.answer_log.write(batch, batch_id).select("profile").distinct())
-        answers = lookup_join(self.answer_log.read(), touched, "profile", "semi")
-        saved = lookup_join(self._saved, touched, "profile", "semi")
+        saved = self._saved.select("profile", "movie_id", "rating")
+        entries = batch.unionByName(saved if batch_id == 0 else saved.limit(0), allowMissingColumns=True)
+        self.answer_log.append(entries, batch_id)
+        touched = stage(batch.select("profile").distinct())
+        history = self.answer_log.history(touched, entries.schema, batch_id)
+        answers, saved = history.dropna(subset="phase"), history.where(F.isnull("phase")).select(saved.columns)
         self.profiles.upsert(self._rows_of(touched, judge_answers(answers, self._ratings_to_collect), saved), batch_id)
 
     @abstractmethod

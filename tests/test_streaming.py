@@ -8,12 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelrank.plans.dataset import Dataset
+from reelrank.queries.streams import stream_movie_stats
+from reelrank.sources.files import list_names
 from reelrank.streaming.base import replay
 from reelrank.streaming.catalog import CsvIngestJob, VocabularyJob
 from reelrank.streaming.model import ModelErrorJob, ModelRefitJob
 from reelrank.streaming.ratings import ActiveInteractionsJob, LatestRatingsJob, MovieStatsJob, WeeklyPopularJob
 from reelrank.streaming.sessions import OnboardingProgressJob, RecommendationRefreshJob
-from reelrank.streaming.tables import UpsertTable
+from reelrank.streaming.tables import ShardedLog, UpsertTable
 from tests.support import assert_same_rows, rows_of
 
 # Per query: its job, the table that is streamed, and the parts of a data set that the job is given.
@@ -93,16 +95,25 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, odd, odd_data, t
     assert_same_rows(job.result(), odd.expected("stream_movie_stats"))
 
 
-def test_state_on_one_machine_has_no_more_partitions_than_cores(spark, odd, tmp_path):
+def test_a_backfill_on_one_machine_has_no_more_state_partitions_than_cores(spark, odd):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", 2_000)
-    job = MovieStatsJob(session, str(tmp_path))
-    query = job.start(replay(Dataset(session, odd.folder), "ratings"), availableNow=True)
-    query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numShufflePartitions == spark.sparkContext.defaultParallelism
+    job_folder = stream_movie_stats(session, odd.folder).inputFiles()[0].rsplit("/", 3)[0]
+    partitions = [name for name in list_names(spark, f"{job_folder}/checkpoint/state/0") if name.isdigit()]
+    assert len(partitions) == spark.sparkContext.defaultParallelism
     assert session.conf.get("spark.sql.shuffle.partitions") == "2000"
 
 
+def test_a_log_opens_only_the_shards_of_the_keys_asked_for_since_its_last_compaction(spark, tmp_path):
+    log = ShardedLog(spark, str(tmp_path), "id", n_shards=8, compact_every=3)
+    for batch_id in (0, 1, 2, 3, 3, 4):
+        rows = spark.range(0, 100, 1, 1).selectExpr("id", f"{batch_id} AS batch")
+        log.append(rows, batch_id)
+    history = log.history(spark.range(7, 8), rows.schema, 4)
+    assert rows_of(history) == [(7, batch_id) for batch_id in range(5)]
+    assert len(history.inputFiles()) == 2
+
+
 def test_upserts_survive_compaction_and_repeated_batches(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), ["id"], compact_every=2)
     for batch_id in (0, 1, 2, 2, 3):
