@@ -9,20 +9,26 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators.answers import RATINGS_TO_COLLECT
+from reelrank.operators.cold_start import PoolSettings
 from reelrank.operators.eligibility import Eligibility
 from reelrank.operators.recommender import LIST_LENGTH
+from reelrank.operators.ridge import DEFAULT_ALPHA
 from reelrank.operators.tastes import MIN_PROFILE_RATINGS
 from reelrank.operators.text_features import VocabularySettings
+from reelrank.plans.audiences import AUDIENCE_SIZE, find_audiences
 from reelrank.plans.feature_store import build_store, refresh_store
 from reelrank.plans.interactions import export_interactions
-from reelrank.plans.serving import recommend_for_profiles
-from reelrank.plans.sessions import onboard
+from reelrank.plans.promotion import promote_better_model
+from reelrank.plans.reports import StoreReports
+from reelrank.plans.serving import recommend_for_profiles, refresh_lists, serve_names
+from reelrank.plans.sessions import ADVISED_RATINGS, continue_sessions, first_questions, onboard
 from reelrank.plans.training import TrainingSettings, explain_saved_model, train_model
 from reelrank.plans.workflow import STAGES, StageError, Workflow
 from reelrank.queries.catalogue import all_queries
 from reelrank.runtime import build_session
 from reelrank.sources.profile_files import ProfileFolder
-from reelrank.sources.scratch import scratch_scope, stage
+from reelrank.sources.scratch import scratch_scope
+from reelrank.sources.tables import SCHEMAS, SourceTables
 from reelrank.sources.versions import save_table
 
 _Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
@@ -68,8 +74,67 @@ def _explain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _recommend(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write a list of movies for every profile."""
-    ratings, floors = stage(ProfileFolder(spark, args.profiles).ratings()), Eligibility(args.min_year, args.min_ratings)
-    return recommend_for_profiles(spark, args.model, args.store, ratings, args.output, args.list_length, floors).lists
+    inputs = args.model, args.store, ProfileFolder(spark, args.profiles).load(args.output).ratings
+    return recommend_for_profiles(spark, *inputs, args.output, args.list_length, _floors(args)).lists
+
+
+def _refresh_lists(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Apply new deliveries to a feature store and to the lists that 'recommend' wrote, and show what changed."""
+    inputs = args.model, args.store, ProfileFolder(spark, args.profiles).load(args.output).ratings
+    return refresh_lists(spark, *inputs, args.output, spark.read.parquet(args.records), args.list_length, _floors(args))
+
+
+def _serve(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Give each named profile its list, or the reason for none."""
+    inputs = args.model, args.store, args.profiles, _names(spark, args)
+    return serve_names(spark, *inputs, args.list_length, args.min_ratings)
+
+
+def _questions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Draw the movies that each named profile, saved or new, should be asked about."""
+    settings = PoolSettings(eligibility=_floors(args), seed=args.seed)
+    return first_questions(spark, args.store, args.profiles, _names(spark, args), settings)
+
+
+def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Find a store's titles by regular expressions, in any case."""
+    searches = spark.createDataFrame(list(enumerate(args.subjects, 1)), SCHEMAS["title_searches"])
+    return StoreReports(spark, args.store).search(searches, args.list_length)
+
+
+def _similar(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the movies that are closest to those of the given ids."""
+    movies = spark.createDataFrame([(int(movie_id),) for movie_id in args.subjects], "movie_id bigint")
+    return StoreReports(spark, args.store).neighbours(movies, args.list_length, args.min_ratings).lists
+
+
+def _inspect(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Report on named profiles: their strongest tokens, their closest movies, or where those and a model agree."""
+    if args.report == "comparison" and args.model is None:
+        raise ValueError("The comparison needs --model.")
+    reports = StoreReports(spark, args.store, _floors(args))
+    tastes = reports.tastes_of(ProfileFolder(spark, args.profiles).ratings(), _names(spark, args))
+    if args.report == "comparison":
+        return reports.comparison(args.model, tastes, n=args.list_length)
+    return (reports.tokens if args.report == "tokens" else reports.closest)(tastes, args.list_length)
+
+
+def _audiences(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Find the users whose taste each newly delivered movie matches best."""
+    ratings, records = SourceTables(spark, args.input).ratings, spark.read.parquet(args.records)
+    return find_audiences(spark, args.store, ratings, records, args.audience_size)
+
+
+def _promote(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fit a new model, and publish it or the saved one, whichever predicts delivered ratings better."""
+    ratings, records = SourceTables(spark, args.input).ratings, spark.read.parquet(args.records)
+    return promote_better_model(spark, args.model, args.store, ratings, records, args.output, args.alpha)
+
+
+def _sessions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run rating sessions that serve everyone, after feedback on a longer first list."""
+    inputs = args.model, args.store, args.profiles, spark.read.parquet(args.answers)
+    return continue_sessions(spark, *inputs, args.output, args.list_length, args.warn_below)
 
 
 def _onboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -85,8 +150,15 @@ def _workflow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one of the ready-made queries."""
-    result = all_queries()[args.name](spark, args.input)
-    return result if args.output is None else save_table(result, args.output)
+    return all_queries()[args.name](spark, args.input)
+
+
+def _floors(args: argparse.Namespace) -> Eligibility:
+    return Eligibility(args.min_year, args.min_ratings)
+
+
+def _names(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return spark.createDataFrame([(name,) for name in args.subjects], "profile string")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -96,7 +168,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     def add(name: str, run: _Command, paths: str, **defaults: float) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, save_as=None)
         for path in paths.split():
             command.add_argument(f"--{path}", required=True, help=_PATH_HELP[path])
         for option, default in defaults.items():
@@ -104,21 +176,42 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
         return command
 
+    def add_report(name: str, run: _Command, paths: str, subjects: str, **defaults: float) -> argparse.ArgumentParser:
+        command = add(name, run, paths, **defaults)
+        command.add_argument("--output", dest="save_as", metavar="OUTPUT", help=_PATH_HELP["output"])
+        if subjects:
+            command.add_argument("subjects", nargs="+", metavar=subjects)
+        return command
+
     add("build-features", _build_features, "input store", **vars(VocabularySettings()))
     add("refresh-features", _refresh_features, "store records")
     add("build-interactions", _build_interactions, "input interactions", min_user_ratings=0, min_movie_ratings=0)
     add("train", _train, "interactions store model", **vars(TrainingSettings()))
     add("explain", _explain, "model store")
-    add("recommend", _recommend, "model store profiles output", list_length=LIST_LENGTH, **vars(Eligibility()))
+    floors = vars(Eligibility())
+    add("recommend", _recommend, "model store profiles output", list_length=LIST_LENGTH, **floors)
     session = {"ratings_to_collect": RATINGS_TO_COLLECT, "list_length": LIST_LENGTH, "min_ratings": MIN_PROFILE_RATINGS}
     add("onboard", _onboard, "model store profiles answers output", **session)
+    lenient = {"list_length": LIST_LENGTH, "warn_below": ADVISED_RATINGS}
+    add("sessions", _sessions, "model store profiles answers output", **lenient)
+    add("refresh-lists", _refresh_lists, "model store profiles records output", list_length=LIST_LENGTH, **floors)
+    add("promote", _promote, "model store input records output", alpha=DEFAULT_ALPHA)
+
+    add_report("questions", _questions, "store profiles", "NAME", seed=PoolSettings.seed, **floors)
+    served = {"list_length": LIST_LENGTH, "min_ratings": MIN_PROFILE_RATINGS}
+    add_report("serve", _serve, "model store profiles", "NAME", **served)
+    add_report("search", _search, "store", "PATTERN", list_length=20)
+    add_report("similar", _similar, "store", "MOVIE_ID", list_length=15, min_ratings=100)
+    add_report("audiences", _audiences, "store input records", "", audience_size=AUDIENCE_SIZE)
+    inspect = add_report("inspect", _inspect, "store profiles", "NAME", list_length=20, **floors)
+    inspect.add_argument("--report", choices=("taste", "tokens", "comparison"), default="taste")
+    inspect.add_argument("--model", help=_PATH_HELP["model"])
 
     workflow = add("workflow", _workflow, "input output")
     workflow.add_argument("--profiles", help=_PATH_HELP["profiles"])
     workflow.add_argument("--start-at", choices=STAGES, default=STAGES[0])
-    query = add("query", _query, "input")
+    query = add_report("query", _query, "input", "")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
-    query.add_argument("--output", help=_PATH_HELP["output"])
     return parser
 
 
@@ -133,5 +226,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             result = args.run(spark, args)
         except (FileNotFoundError, StageError, ValueError) as error:
             raise SystemExit(f"reelrank: {error}") from error
+        if args.save_as is not None:
+            result = save_table(result, args.save_as)
         if result is not None:
             result.orderBy(result.columns[:2]).show(_PREVIEW_ROWS, _PREVIEW_WIDTH)

@@ -6,6 +6,7 @@ In tables, a sparse vector is the pair of array columns ``terms`` (ascending ter
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -61,7 +62,7 @@ class SparseRows:
         rows, terms = np.divmod(cells, matrix.shape[1])
         return cls(np.bincount(rows, minlength=len(matrix)), terms, matrix.ravel()[cells])
 
-    @property
+    @cached_property
     def width(self) -> int:
         """The number of columns that a dense copy needs."""
         return int(self.terms.max(initial=0)) + 1

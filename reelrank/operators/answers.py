@@ -28,6 +28,11 @@ def profile_name(typed: Column | str) -> Column:
     return F.coalesce(F.nullif(trim_space(typed), F.lit("")), F.lit(DEFAULT_PROFILE))
 
 
+def requested_profiles(names: DataFrame) -> DataFrame:
+    """The distinct profiles that the typed names in the column ``profile`` stand for."""
+    return names.select(profile_name("profile").alias("profile")).distinct()
+
+
 def judge_answers(answers: DataFrame, ratings_to_collect: int = RATINGS_TO_COLLECT) -> DataFrame:
     """One row per answer with its ``status`` and, if that is 'accepted', its ``rating``.
 
@@ -35,10 +40,11 @@ def judge_answers(answers: DataFrame, ratings_to_collect: int = RATINGS_TO_COLLE
     order of their ids, which ends with a quit or once ``ratings_to_collect`` different movies are rated. Later
     onboarding answers are 'ignored'.
     """
-    judged = stage(_judge_alone(answers).distinct())
+    alone = _judge_alone(answers)
+    judged = alone.distinct()
     too_late = F.col("phase") == ONBOARD
     if ratings_to_collect > 0:
-        judged = lookup_join(judged, stage(_session_ends(judged, ratings_to_collect)), "profile", "left")
+        judged = lookup_join(judged, stage(_session_ends(alone, ratings_to_collect)), "profile", "left", like=alone)
         too_late &= F.col("answer_id") > F.col("last_id")
     status = F.when(too_late, "ignored").otherwise(F.col("status"))
     rating = F.when(status == "accepted", F.col("rating"))

@@ -13,6 +13,7 @@ from reelrank.functions.sparse import VECTOR_COLUMNS, SparseRows, best_per_row,
 
 # Scores further apart than this cannot be equal at the precision of rankings.
 TIE_MARGIN = 2 * 10.0**-RANK_DECIMALS
+SIMILARITY_RANK = "similarity_rank"
 
 # Cells of the largest matrix that a task builds; queries are ranked in chunks that respect it.
 _CHUNK_CELLS = 1_500_000
@@ -29,12 +30,15 @@ class Shortlisting:
     """Settings of the approximate search by champion lists.
 
     Each term keeps its ``champions`` most promising movies, and a query looks up its ``probes`` strongest terms.
-    The best movies by those terms alone, ``surplus`` times the length of the list, are then scored exactly.
+    The best movies by those terms alone, ``surplus`` times the length of the list, are then scored exactly. The
+    champions and the ``block_movies`` movies of highest prior are searched in blocks of that size. These settings
+    alone decide the lists; no limit of the session does.
     """
 
     champions: int = 128
     probes: int = 20
     surplus: int = 4
+    block_movies: int = 20_000
 
     @staticmethod
     def promise(prior, weight, gain: float):
@@ -44,13 +48,14 @@ class Shortlisting:
 
 @dataclass(frozen=True)
 class BlockRanker:
-    """Ranks a block of movies for the queries of a bucket."""
+    """Ranks a block of movies for the queries of a bucket; ``both_ways`` also by their cosines alone."""
 
     key: str
     k: int
     gain: float
     tie_breakers: tuple[str, ...]
     shortlisting: Shortlisting | None
+    both_ways: bool = False
 
     def __call__(self, asked: pa.Table, movies: pa.Table) -> pa.Table:
         """``asked`` holds the queries and, in rows without an ``offset``, the movies that each has ``excluded``."""
@@ -62,7 +67,7 @@ class BlockRanker:
         if self.shortlisting:
             search = _ChampionSearch(movie_vectors, prior, width, self.gain, self.shortlisting)
         else:
-            search = _ExactSearch(movie_vectors, prior, width, self.gain, query_vectors)
+            search = _ExactSearch(movie_vectors, prior, width, self.gain, query_vectors, self.both_ways)
 
         excluded = self._excluded_cells(asked, queries, movies)
         shown = movies.drop_columns(["prior", *VECTOR_COLUMNS])
@@ -74,13 +79,24 @@ class BlockRanker:
                 query_vectors.take(chunk), excluded[low:high] - start * n_movies, self.k
             )
             score = offset[start + query] + (prior[movie] + self.gain * cosine)
-            best, rank = best_per_row(query, score.round(RANK_DECIMALS), self.k)
-            columns = {self.key: queries[self.key].take(start + query[best]), "rank": pa.array(rank + 1, pa.int32())}
+            ranks = {"rank": self._ranks(query, score, np.arange(len(query)))}
+            if self.both_ways:
+                ranks[SIMILARITY_RANK] = self._ranks(query, cosine, np.argsort(movies["movie_id"].to_numpy()[movie]))
+            best = np.flatnonzero(sum(ranks.values()))
+            columns = {self.key: queries[self.key].take(start + query[best])}
+            columns |= {name: pa.array(rank[best], mask=rank[best] == 0) for name, rank in ranks.items()}
             columns |= {name: shown[name].take(movie[best]) for name in shown.column_names}
             columns |= {"score": score[best], "similarity": cosine[best]}
             lists.append(pa.table(columns))
         return pa.concat_tables(lists).combine_chunks() if lists else pa.table({})
 
+    def _ranks(self, query: np.ndarray, scores: np.ndarray, tie_order: np.ndarray) -> np.ndarray:
+        """Each contender's rank in its query's list, or 0 if it is not on it."""
+        best, places = best_per_row(query[tie_order], scores[tie_order].round(RANK_DECIMALS), self.k)
+        ranks = np.zeros(len(query), np.int32)
+        ranks[tie_order[best]] = places + 1
+        return ranks
+
     def _excluded_cells(self, asked: pa.Table, queries: pa.Table, movies: pa.Table) -> np.ndarray:
         """The excluded pairs as ascending cell numbers of the matrix of queries by movies."""
         owner = pc.index_in(asked[self.key], value_set=queries[self.key]).cast(pa.int64())
@@ -92,8 +108,10 @@ class BlockRanker:
 class _ExactSearch:
     """Terms that most pairs share, such as genres, are multiplied as matrices; the others use an inverted index."""
 
-    def __init__(self, movies: SparseRows, prior: np.ndarray, width: int, gain: float, queries: SparseRows):
-        self.prior, self.width, self.gain = prior, width, gain
+    def __init__(
+        self, movies: SparseRows, prior: np.ndarray, width: int, gain: float, queries: SparseRows, both_ways: bool
+    ):
+        self.prior, self.width, self.gain, self.both_ways = prior, width, gain, both_ways
         n_pairs = np.bincount(movies.terms, minlength=width) * np.bincount(queries.terms, minlength=width)
         commonest = np.argsort(-n_pairs, kind="stable")[:_MAX_COMMON_TERMS]
         self.common = commonest[n_pairs[commonest] > _COMMON_SHARE * len(movies) * len(queries)]
@@ -107,10 +125,11 @@ class _ExactSearch:
         cosines += self.rare_postings.sum_by(queries.terms, queries.weights, queries.rows, cosines.shape)
         scores = self.gain * cosines
         scores += self.prior
-        scores.ravel()[excluded] = -np.inf
-        place = max(len(self.prior) - k, 0)
-        bars = np.partition(scores, place, axis=1)[:, [place]] - TIE_MARGIN
-        cells = np.flatnonzero(scores > bars)
+        place, contends = max(len(self.prior) - k, 0), False
+        for measure in (scores, cosines) if self.both_ways else (scores,):
+            measure.ravel()[excluded] = -np.inf
+            contends |= measure > np.partition(measure, place, axis=1)[:, [place]] - TIE_MARGIN
+        cells = np.flatnonzero(contends)
         return *np.divmod(cells, len(self.prior)), cosines.ravel()[cells]
 
 

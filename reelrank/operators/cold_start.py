@@ -65,7 +65,7 @@ def question_pools(
         profiles.sparkSession,
         lambda: stage(profiles.select("profile").distinct()),
         lambda: stage(popular_by_token(store, settings).select("token_rank", "rank", "movie_id", "token")),
-        lambda: stage(with_position(eligible_ids, ["movie_id"], "rank")),
+        lambda: with_position(eligible_ids, ["movie_id"], "rank"),
     )
     lists = by_token.unionByName(eligible.withColumn("token_rank", F.lit(last_list)), allowMissingColumns=True)
     lengths = {last_list: 0, **dict(lists.groupBy("token_rank").count().collect())}

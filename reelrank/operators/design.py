@@ -35,14 +35,17 @@ class Raters:
     stats: DataFrame
 
     @classmethod
-    def of(cls, rows: DataFrame) -> Raters:
-        """Summarize usable ratings of catalog movies. Only a rating above its user's mean has a preference."""
+    def of(cls, rows: DataFrame, reused: bool = True) -> Raters:
+        """Summarize usable ratings of catalog movies. Only a rating above its user's mean has a preference.
+
+        Rows that feed only one query need not be ``reused``, which saves storing them.
+        """
         stats = stage(
             rows.groupBy("user_id").agg(F.count("*").alias("n_rows"), steady_mean("rating").alias("user_mean_rating"))
         )
         margin = F.col("rating") - F.col("user_mean_rating")
         preference = F.when((F.col("n_rows") >= MIN_TASTE_ROWS) & (margin > NOISE), margin).otherwise(0.0)
-        joined = lookup_join(rows, stats, "user_id", reused=True)
+        joined = lookup_join(rows, stats, "user_id", reused=reused)
         return cls(joined.withColumn("preference", preference).drop("n_rows"), stats)
 
     def liked(self) -> DataFrame:

@@ -46,6 +46,18 @@ def active_votes(
     return keep_active(of_active_users, "movie_id", min_movie_ratings)
 
 
+def titled_votes(
+    ratings: DataFrame, movies: DataFrame, min_user_ratings: int = MIN_ACTIVITY, min_movie_ratings: int = MIN_ACTIVITY
+) -> DataFrame:
+    """The ``active_votes`` with their titles, for which one join by movie is enough."""
+    votes = keep_active(clean_votes(ratings), "user_id", min_user_ratings)
+    if min_movie_ratings <= 1:
+        return with_titles(votes, movies)
+    titles = movies.select("movie_id", "title")
+    wanted = stage(_active_keys(votes, "movie_id", min_movie_ratings).join(titles, "movie_id", "left"))
+    return lookup_join(votes, wanted, "movie_id").select(*votes.columns, "title")
+
+
 def training_votes(ratings: DataFrame, movies: DataFrame, minimum: int = MIN_ACTIVITY) -> DataFrame:
     """The ``trainable`` ones of the ``active_votes``, with both checks on the movie done in one join."""
     votes = keep_active(clean_votes(ratings), "user_id", minimum)
@@ -93,9 +105,9 @@ def in_file_order(interactions: DataFrame) -> DataFrame:
     return spread.orderBy("user_id", "movie_id", "rated_at", "_origin").drop("_origin")
 
 
-def trainable(votes: DataFrame, movies: DataFrame) -> DataFrame:
+def trainable(votes: DataFrame, movies: DataFrame, reused: bool = True) -> DataFrame:
     """The votes that a model can learn from or be judged on: usable ratings of catalog movies."""
-    known = lookup_join(votes.where(is_finite("rating")), movies.select("movie_id"), "movie_id", "semi", reused=True)
+    known = lookup_join(votes.where(is_finite("rating")), movies.select("movie_id"), "movie_id", "semi", reused=reused)
     return known.select(votes.columns)
 
 

@@ -3,24 +3,28 @@
 A movie's score for a query is ``offset + prior + gain * cosine``: the offset belongs to the query and the prior
 to the movie. That covers the linear rating model as well as plain similarity.
 
-Pairs of queries and movies never become rows. Candidates are cut into blocks in descending order of prior, a
-task ranks one bucket of queries against one block, and only each query's best leave the task. All queries meet
-the leading block. They go on to a later block only if a perfect match in it could still enter their list, so
-the result is exact.
+Pairs of queries and movies never become rows. Candidates are cut into blocks by prior and, among equal priors, by
+strongest term. A task ranks one bucket of queries against one block, and only each query's best leave the task.
+A block's highest prior and its largest weight of each term bound what it can score for a query. Each query meets
+its most promising block first, and then only those whose bound reaches its list, so the result is exact.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import RANK_DECIMALS
-from reelrank.functions.sparse import VECTOR_COLUMNS
-from reelrank.operators.block_ranking import TIE_MARGIN, BlockRanker, Shortlisting
+from reelrank.functions.sparse import VECTOR_COLUMNS, SparseRows
+from reelrank.operators.block_ranking import SIMILARITY_RANK, TIE_MARGIN, BlockRanker, Shortlisting
 from reelrank.operators.buckets import BUCKET, apply_to_buckets, bucket_of, count_buckets, schema_of
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.ranking import top_per_group, with_position
@@ -28,7 +32,11 @@ from reelrank.operators.vectors import vector_entries
 from reelrank.runtime import BLOCK_MOVIES, shuffle_partitions
 from reelrank.sources.scratch import stage
 
+log = logging.getLogger(__name__)
+
 _COPIES_PER_TASK = 8
+# Consecutive blocks share their bounds on at most this many shelves, so the bounds don't grow with the catalog.
+_MAX_SHELVES = 256
 
 
 @dataclass(frozen=True)
@@ -37,7 +45,7 @@ class Queries:
 
     ``vectors`` has one row per ``key`` with ``offset`` and a vector of length 1 or 0; ``count`` is about their
     number. ``excluded`` holds the pairs of ``key`` and ``movie_id`` that must not be listed, each once. A list has
-    up to ``k`` movies and the columns ``shown`` of each.
+    up to ``k`` movies and the columns ``shown`` of each. ``both_ways`` asks for a second list by similarity alone.
     """
 
     key: str
@@ -46,6 +54,7 @@ class Queries:
     excluded: DataFrame
     k: int
     shown: Sequence[str] = ()
+    both_ways: bool = False
 
 
 class MovieIndex:
@@ -63,67 +72,92 @@ class MovieIndex:
         shortlisting: Shortlisting | None = None,
     ):
         self._gain, self._tie_breakers, self._shortlisting = gain, tuple(tie_breakers), shortlisting
-        block_size = BLOCK_MOVIES.of(movies.sparkSession)
+        block_size = shortlisting.block_movies if shortlisting else BLOCK_MOVIES.of(movies.sparkSession)
         movies = stage(movies)
-        self._n_blocks, self._n_leading = max(math.ceil(movies.count() / block_size), 1), 1
+        n_movies, self._has_equal_priors = movies.agg(F.count("*"), F.min("prior") == F.max("prior")).first()
+        self._n_blocks, self._n_leading = max(math.ceil(n_movies / block_size), 1), 1
         if self._n_blocks == 1:
             self._movies = movies.withColumn("block", F.lit(0))
             return
-        order = [F.desc("prior"), "movie_id"]
+        leading = movies.orderBy(*self._order("prior")).limit(block_size).select("movie_id")
         if shortlisting:
-            promising = stage(self._promising(movies, order, block_size))
-            self._n_leading = math.ceil(promising.count() / block_size)
-            movies = movies.join(promising.withColumn("promising", F.lit(True)), "movie_id", "left")
-            order = [F.desc_nulls_last("promising"), *order]
+            leading = stage(leading.union(self._champions(movies)).distinct())
+            self._n_leading = math.ceil(leading.count() / block_size)
+        marked = movies.join(leading.withColumn("leading", F.lit(True)), "movie_id", "left")
+        strongest_term = F.array_max(F.arrays_zip("weights", "terms"))["terms"]
+        order = [F.desc_nulls_last("leading"), F.desc("prior"), strongest_term, "movie_id"]
         block = F.floor((F.col("block") - 1) / block_size).cast("int")
-        self._movies = stage(with_position(movies, order, "block").withColumn("block", block).drop("promising"))
+        self._movies = stage(with_position(marked, order, "block").withColumn("block", block).drop("leading"))
 
     def best(self, queries: Queries) -> DataFrame:
-        """Each query's list: its key, ``rank``, ``movie_id``, the columns shown, ``score`` and ``similarity``."""
+        """Each query's list: its key, ``rank``, ``movie_id``, the columns shown, ``score`` and ``similarity``.
+
+        Ranked both ways, a movie on either list has one row, with a ``similarity_rank`` too; one rank may be null.
+        """
         key = queries.key
         vectors = queries.vectors.select(key, "offset", *VECTOR_COLUMNS)
         blocks = self._movies.select("movie_id", "block")
-        excluded = lookup_join(queries.excluded.select(key, "movie_id"), blocks, "movie_id", reused=True)
+        excluded = lookup_join(queries.excluded.select(key, "movie_id"), blocks, "movie_id", reused=self._n_blocks > 1)
         queries = replace(queries, excluded=excluded)
         if self._n_blocks == 1:
-            return self._rank(queries, vectors.withColumn("block", F.lit(0)), range(1))
-
-        vectors = stage(vectors)
-        lists = self._rank(queries, _visits(vectors, 0, F.lit(self._n_leading)), range(self._n_leading))
-        lists = stage(self._merge(queries, lists))
-
-        bars = lists.where(F.col("rank") == queries.k).select(key, F.col("score").alias("bar"))
-        unsettled = self._with_reach(vectors.join(bars, key, "left"))
-        unsettled = stage(unsettled.where(F.col("reach") > self._n_leading))
-        queries = replace(queries, count=unsettled.count())
-        if not queries.count:
+            return self._rank(queries, vectors.withColumn("blocks", F.lit([0])), range(1))
+
+        vectors = stage(self._with_first_blocks(vectors))
+        first_range = range(self._n_leading if self._shortlisting else self._n_blocks)
+        lists = stage(self._merge(queries, self._rank(queries, vectors, first_range)))
+
+        ends = {"rank": "score", SIMILARITY_RANK: "similarity"} if queries.both_ways else {"rank": "score"}
+        bars = (F.max(F.when(F.col(rank) == queries.k, F.col(name))).alias(name) for rank, name in ends.items())
+        remaining = F.array_except(F.sequence(F.lit(0), F.lit(self._n_blocks - 1)), "blocks")
+        needed = F.filter(remaining, lambda block: self._could_enter(block, queries.both_ways))
+        pending = vectors.join(lists.groupBy(key).agg(*bars), key, "left").withColumn("blocks", needed)
+        pending = stage(pending.where(F.size("blocks") > 0))
+        n_pending, n_visits = pending.agg(F.count("*"), F.sum(F.size("blocks"))).first()
+        log.debug("After their first of %d blocks, queries make %d further visits", self._n_blocks, n_visits or 0)
+        if not n_pending:
             return lists
-        visits = _visits(unsettled, self._n_leading, F.col("reach")).drop("bar", "reach")
-        more = self._rank(queries, visits, range(self._n_leading, self._n_blocks))
+        more = self._rank(replace(queries, count=n_pending), pending, range(self._n_blocks))
         return self._merge(queries, lists.unionByName(more))
 
-    def _promising(self, movies: DataFrame, by_prior: list, block_size: int) -> DataFrame:
-        """The champions of every term and the movies of highest prior: a number that the catalog doesn't change."""
+    def _champions(self, movies: DataFrame) -> DataFrame:
+        """The champions of every term: a number of movies that the catalog doesn't change."""
         entries = vector_entries(movies, "movie_id", "prior")
         order = [F.desc(self._shortlisting.promise(F.col("prior"), F.col("weight"), self._gain)), "movie_id"]
-        champions = top_per_group(entries, "term_id", order, self._shortlisting.champions)
-        favourites = movies.orderBy(*by_prior).limit(block_size)
-        return champions.select("movie_id").union(favourites.select("movie_id")).distinct()
+        return top_per_group(entries, "term_id", order, self._shortlisting.champions).select("movie_id")
 
-    def _with_reach(self, queries: DataFrame) -> DataFrame:
-        """Add how many blocks could hold a movie that scores at least ``bar``; all if a list isn't full yet."""
-        unfilled = F.when(F.isnull("bar"), self._n_blocks)
+    @cached_property
+    def _shelves(self) -> _Shelves:
+        return _Shelves(self._movies, math.ceil(self._n_blocks / _MAX_SHELVES))
+
+    def _with_first_blocks(self, vectors: DataFrame) -> DataFrame:
+        """Add the ``blocks`` that each query starts with and, for an exact search, its ``cosines`` by shelf."""
+        if self._shortlisting:
+            return vectors.withColumn("blocks", F.sequence(F.lit(0), F.lit(self._n_leading - 1)))
+        shelves = self._shelves
+        ceilings = F.zip_with(shelves.priors, "cosines", lambda prior, cosine: prior + abs(self._gain) * cosine)
+        first = (F.array_position(ceilings, F.array_max(ceilings)) - 1).cast("int") * shelves.n_blocks
+        return vectors.withColumn("cosines", shelves.highest_cosines()).withColumn("blocks", F.array(first))
+
+    def _could_enter(self, block: Column, both_ways: bool) -> Column:
+        """Whether a block could beat the ``score`` or ``similarity`` that ends a list, null until it is full."""
         if self._shortlisting:
-            return queries.withColumn("reach", unfilled)
-        ceilings = self._movies.groupBy("block").agg(F.max("prior").alias("prior")).agg(F.collect_list("prior"))
-        best_match = F.when(F.size("terms") > 0, abs(self._gain)).otherwise(0.0)
-        needed = F.col("bar") - F.col("offset") - best_match - TIE_MARGIN
-        reach = unfilled.otherwise(F.size(F.filter("ceilings", lambda ceiling: ceiling >= needed)))
-        return queries.withColumn("ceilings", ceilings.scalar()).withColumn("reach", reach).drop("ceilings")
-
-    def _rank(self, queries: Queries, visits: DataFrame, blocks: range) -> DataFrame:
-        """Each query's best ``k`` in every block that it visits. A tile is one bucket of queries with one block."""
-        key, n_buckets = queries.key, count_buckets(visits.sparkSession, queries.count)
+            return F.isnull("score")
+        shelf = self._shelves.of(block)
+        cosine = F.col("cosines")[shelf]
+        ceiling = F.col("offset") + self._shelves.priors[shelf] + abs(self._gain) * cosine
+        enters = ceiling >= F.col("score") - TIE_MARGIN
+        if both_ways:
+            enters |= cosine >= F.col("similarity") - TIE_MARGIN
+        elif self._has_equal_priors:
+            # All movies tie for a zero vector, and the leading block holds those that win ties.
+            enters &= F.coalesce(F.array_size("terms"), F.lit(0)) > 0
+        return F.isnull("score") | enters
+
+    def _rank(self, queries: Queries, vectors: DataFrame, blocks: range) -> DataFrame:
+        """Each query's best ``k`` in each of its ``blocks``. A tile is one bucket of queries with one block."""
+        key, n_buckets = queries.key, count_buckets(vectors.sparkSession, queries.count)
+        visits = vectors.select(key, "offset", *VECTOR_COLUMNS, F.explode("blocks").alias("block"))
+        ranks = f"rank int, {SIMILARITY_RANK} int" if queries.both_ways else "rank int"
         n_tiles = n_buckets * len(blocks)
         in_range = F.col("block").between(blocks[0], blocks[-1])
         first_tile = (F.col("block") - blocks[0]) * n_buckets
@@ -144,14 +178,51 @@ class MovieIndex:
             asked.withColumn(BUCKET, first_tile + bucket_of(key, n_buckets)).drop("block"),
             movies.withColumn(BUCKET, tiles).drop("block"),
             n_tiles,
-            BlockRanker(key, queries.k, self._gain, self._tie_breakers, self._shortlisting),
-            f"{schema_of(visits, [key])}, rank int, {schema_of(movies, shown)}, score double, similarity double",
+            BlockRanker(key, queries.k, self._gain, self._tie_breakers, self._shortlisting, queries.both_ways),
+            f"{schema_of(visits, [key])}, {ranks}, {schema_of(movies, shown)}, score double, similarity double",
         )
 
     def _merge(self, queries: Queries, lists: DataFrame) -> DataFrame:
-        order = [F.desc(F.round("score", RANK_DECIMALS)), *map(F.desc_nulls_last, self._tie_breakers), "movie_id"]
-        return top_per_group(lists, queries.key, order, queries.k)
-
-
-def _visits(vectors: DataFrame, first_block: int, end_block: Column) -> DataFrame:
-    return vectors.withColumn("block", F.explode(F.sequence(F.lit(first_block), end_block - 1)))
+        if not queries.both_ways:
+            return top_per_group(lists, queries.key, self._order("score"), queries.k)
+        own = Window.partitionBy(queries.key)
+        by_similarity = own.orderBy(F.desc(F.round("similarity", RANK_DECIMALS)), "movie_id")
+        windows = {"rank": own.orderBy(*self._order("score")), SIMILARITY_RANK: by_similarity}
+        ranked = lists.withColumns({name: F.row_number().over(window) for name, window in windows.items()})
+        cut = ranked.withColumns({name: F.when(F.col(name) <= queries.k, F.col(name)) for name in windows})
+        return cut.dropna("all", subset=list(windows))
+
+    def _order(self, measure: str) -> list:
+        return [F.desc(F.round(measure, RANK_DECIMALS)), *map(F.desc_nulls_last, self._tie_breakers), "movie_id"]
+
+
+class _Shelves:
+    """Runs of ``n_blocks`` blocks, with the highest of their ``priors`` and their largest weight of each term."""
+
+    def __init__(self, movies: DataFrame, n_blocks: int):
+        self.n_blocks = n_blocks
+        shelved = movies.withColumn("shelf", self.of(F.col("block")))
+        priors = [prior for _, prior in sorted(shelved.groupBy("shelf").max("prior").collect())]
+        peaks = vector_entries(shelved, "shelf").groupBy("term_id", "shelf").agg(F.max(F.abs("weight"))).toArrow()
+        terms, shelves, weights = (column.to_numpy() for column in peaks.columns)
+        self.priors, self._peaks = F.lit(priors), np.zeros((terms.max(initial=0) + 1, len(priors)))
+        self._peaks[terms, shelves] = weights
+
+    def of(self, block: Column) -> Column:
+        """The shelf of a block."""
+        return F.floor(block / self.n_blocks).cast("int")
+
+    def highest_cosines(self) -> Column:
+        """For each shelf, a bound on the absolute cosine of the row's vector with any movie there."""
+        peaks = self._peaks
+
+        @F.arrow_udf("array<double>")
+        def bounds(terms: pa.Array, weights: pa.Array) -> pa.Array:
+            vectors = SparseRows.from_arrow(pa.table([terms, weights], VECTOR_COLUMNS))
+            known = vectors.keep(vectors.terms < len(peaks))
+            by_peaks = SparseRows(known.lengths, known.terms, np.abs(known.weights)).times(peaks)
+            # A unit vector cannot score more than the length of the part of the query whose terms it has.
+            by_length = np.sqrt(SparseRows(known.lengths, known.terms, known.weights**2).times(np.sign(peaks)))
+            return pa.array(list(np.minimum(by_peaks, by_length)), pa.list_(pa.float64()))
+
+        return bounds(*VECTOR_COLUMNS)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.sparse import VECTOR_COLUMNS
-from reelrank.operators.block_ranking import Shortlisting
+from reelrank.operators.block_ranking import SIMILARITY_RANK, Shortlisting
 from reelrank.operators.design import SIMILARITY_SCALE
 from reelrank.operators.eligibility import Eligibility, popularity_columns
 from reelrank.operators.joins import lookup_join
@@ -50,6 +53,15 @@ class Recommender:
         lists = self._index.best(_queries(tastes, self._profile_effect(), n, _details(self.store) if detailed else []))
         return lists.withColumnRenamed("score", "pred_rating")
 
+    def rank_both_ways(self, tastes: Tastes, n: int = LIST_LENGTH, shown: Sequence[str] = ()) -> DataFrame:
+        """The movies of ``recommend`` and of ``closest_to_taste``, from one pass that computes each cosine once.
+
+        ``rank_model`` or ``rank_profile`` is null for a movie that is only on the other list.
+        """
+        lists = self._index.best(replace(_queries(tastes, self._profile_effect(), n, list(shown)), both_ways=True))
+        ranks = {"rank": "rank_model", SIMILARITY_RANK: "rank_profile"}
+        return lists.withColumnsRenamed({**ranks, "score": "pred_rating", "similarity": "sim_to_profile"})
+
     def predict(self, tastes: Tastes, pairs: DataFrame) -> DataFrame:
         """Add ``pred_rating`` to the pairs of a servable profile and a catalog movie, eligible or not."""
         key, movies = tastes.profiles.key, self.store.movies

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.recommender import LIST_LENGTH, Recommender
-from reelrank.operators.tastes import Tastes, taste_cosines
+from reelrank.operators.tastes import Profiles, Tastes, taste_cosines
 from reelrank.sources.scratch import stage
 
 _PAIR = ["profile", "movie_id"]
@@ -46,7 +46,8 @@ class Refinement:
         feedback = stage(offered.select(*_PAIR, "rating").join(shown, _PAIR))
         changed = feedback.select("profile").distinct()
         earlier = lookup_join(tastes.profiles.ratings, changed, "profile", "semi", reused=True)
-        after = recommender.tastes_of(_add(earlier, feedback))
+        added = feedback.select(*_PAIR, "rating", F.lit(True).alias("known"))
+        after = Tastes.of(Profiles.of_marked(earlier.unionByName(added)), recommender.store.text)
         renewed = recommender.recommend(after, n_final).select(_LIST_COLUMNS)
         return cls(tastes, shown, feedback, after, renewed, n_final)
 

@@ -35,6 +35,11 @@ class Profiles:
         """Summarize ``ratings`` against the catalog ``movies``."""
         catalog = movies.select("movie_id", F.lit(True).alias("known"))
         ratings = lookup_join(ratings.select(key, "movie_id", "rating"), catalog, "movie_id", "left", reused=True)
+        return cls.of_marked(ratings, key)
+
+    @classmethod
+    def of_marked(cls, ratings: DataFrame, key: str = "profile") -> Profiles:
+        """Summarize ``ratings`` that already say whether their movie is ``known`` to the catalog."""
         known = F.when(F.col("known"), F.col("rating"))
         has_favourites = F.max(known) - steady_mean(known) > NOISE
         has_bad_weights = ~has_favourites & (F.sum(known) <= 0)
@@ -76,7 +81,7 @@ class Profiles:
         margin, has_favourites = F.col("rating") - F.col("baseline"), F.col("has_favourites")
         preference = F.when(has_favourites, margin).otherwise(F.col("rating"))
         return (
-            lookup_join(self.ratings.where("known"), servable, self.key, reused=True)
+            lookup_join(self.ratings.where("known"), servable, self.key)
             .where(~has_favourites | (margin > NOISE))
             .select(self.key, "user_mean", "movie_id", "rating", preference.alias("preference"))
         )

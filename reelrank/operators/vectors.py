@@ -67,7 +67,7 @@ def centroids(rows: DataFrame, key: str, movies: DataFrame, sizes: DataFrame) ->
     """
     kept = [name for name in rows.columns if name not in ("movie_id", "preference")]
     movies = movies.select("movie_id", *VECTOR_COLUMNS)
-    parts = _divide(rows, key, sizes)
+    parts = divide_by_heat(rows, key, sizes)
     result = apply_to_buckets(
         parts.ordinary,
         parts.needed(movies),
@@ -87,7 +87,7 @@ def with_similarity(
     term that adds most, as ``top_term``.
     """
     sizes = stage(rows.groupBy(key).agg(F.count("*").alias("n_rows")))
-    parts = _divide(rows, key, sizes)
+    parts = divide_by_heat(rows, key, sizes)
     key_vectors = key_vectors.select(key, *VECTOR_COLUMNS).join(sizes, key, "semi")
     bucketed_vectors = key_vectors.withColumn(BUCKET, bucket_of(key, parts.n_buckets))
     result = apply_to_buckets(
@@ -104,7 +104,7 @@ def with_similarity(
 
 def with_centroid_similarity(rows: DataFrame, key: str, movies: DataFrame, sizes: DataFrame) -> DataFrame:
     """``with_similarity`` to the ``centroids`` of the same rows, in one shuffle and without storing them."""
-    parts = _divide(rows, key, sizes)
+    parts = divide_by_heat(rows, key, sizes)
     vectors = parts.needed(movies)
     function = partial(_bucket_centroid_similarity, key=key)
     result = apply_to_buckets(parts.ordinary, vectors, parts.n_buckets, function, _similarity_schema(rows, movies))
@@ -114,7 +114,7 @@ def with_centroid_similarity(rows: DataFrame, key: str, movies: DataFrame, sizes
 
 
 @dataclass(frozen=True)
-class _Parts:
+class KeyParts:
     """Rows divided into those of ordinary keys, which carry their bucket, and those of hot keys, if any."""
 
     ordinary: DataFrame
@@ -129,7 +129,8 @@ class _Parts:
         return lookup_join(stage(wanted), movies, "movie_id", "left")
 
 
-def _divide(rows: DataFrame, key: str, sizes: DataFrame) -> _Parts:
+def divide_by_heat(rows: DataFrame, key: str, sizes: DataFrame) -> KeyParts:
+    """Bucket the rows of ordinary keys, and set those of hot keys apart. ``sizes`` has each key's ``n_rows``."""
     spark = rows.sparkSession
     is_hot = F.col("n_rows") > HOT_KEY_ROWS.of(spark)
     n_keys, n_hot, n_rows = sizes.agg(F.count("*"), F.count_if(is_hot), F.sum(F.when(~is_hot, F.col("n_rows")))).first()
@@ -137,7 +138,7 @@ def _divide(rows: DataFrame, key: str, sizes: DataFrame) -> _Parts:
     if n_hot:
         hot_keys = stage(sizes.where(is_hot).select(key))
         rows, hot = (lookup_join(rows, hot_keys, key, how, reused=True) for how in ("anti", "semi"))
-    return _Parts(rows.withColumn(BUCKET, bucket_of(key, n_buckets)), n_buckets, hot)
+    return KeyParts(rows.withColumn(BUCKET, bucket_of(key, n_buckets)), n_buckets, hot)
 
 
 def _similarity_schema(rows: DataFrame, movies: DataFrame) -> str:

@@ -17,8 +17,18 @@ from reelrank.operators.linear_model import LinearModel
 from reelrank.operators.movie_features import FeatureStore, movie_numbers, rating_totals
 from reelrank.operators.recommender import Recommender
 from reelrank.operators.tastes import Profiles, Tastes
-from reelrank.operators.text_features import TextFeatures, choose_vocabulary, tag_tokens, tfidf_vectors, token_counts
+from reelrank.operators.text_features import (
+    TextFeatures,
+    VocabularySettings,
+    choose_vocabulary,
+    tag_tokens,
+    tfidf_vectors,
+    token_counts,
+)
+from reelrank.plans.feature_store import Tallies, write_store
+from reelrank.plans.training import save_weights
 from reelrank.runtime import concurrently
+from reelrank.sources.profile_files import ProfileFolder
 from reelrank.sources.scratch import scratch_path, stage
 from reelrank.sources.tables import SourceTables
 
@@ -44,6 +54,24 @@ class Dataset(SourceTables):
         """A new path in the shared folder, for a job whose caller wants the result rather than the files."""
         return scratch_path(self.spark, name)
 
+    def written_store(self, settings: VocabularySettings = VocabularySettings(), linked: bool = False) -> str:
+        """The folder of a newly written feature store."""
+        folder = self.output("features")
+        write_store(Tallies.of(self, linked), folder, settings, needs_text=False)
+        return folder
+
+    def written_model(self) -> str:
+        """The folder of a newly written model with the saved weights."""
+        folder = self.output("model")
+        save_weights(self.model_weights, folder)
+        return folder
+
+    def written_profiles(self) -> str:
+        """A new profile folder with the profile files, broken ones included."""
+        folder = self.output("profiles")
+        ProfileFolder(self.spark, folder).add_files(self.profile_files)
+        return folder
+
     def together(self, *steps: Callable[[], Any]) -> list[Any]:
         """Build parts that don't depend on each other side by side."""
         return concurrently(self.spark, *steps)

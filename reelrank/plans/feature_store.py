@@ -13,7 +13,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.operators.joins import lookup_join
 from reelrank.operators.linear_model import feature_names
 from reelrank.operators.merges import add_up, last_records
 from reelrank.operators.movie_features import MOVIE_NUMBERS, FeatureStore, movie_numbers, rating_totals, with_links
@@ -50,7 +49,7 @@ class Tallies:
     rating_totals: DataFrame
     tag_counts: DataFrame
     stop_words: DataFrame
-    deliveries: DataFrame
+    applied_records: DataFrame
 
     @classmethod
     def of(cls, tables: SourceTables, linked: bool = True) -> Tallies:
@@ -61,7 +60,7 @@ class Tallies:
             rating_totals=rating_totals(tables.ratings),
             tag_counts=count_tokens(tag_tokens(tables.tags)),
             stop_words=tables.stop_words,
-            deliveries=empty_table(tables.spark, "delivery_id bigint"),
+            applied_records=empty_table(tables.spark, "record_id bigint"),
         )
 
     def plus(self, judged: DataFrame) -> Tallies:
@@ -72,7 +71,7 @@ class Tallies:
             add_up(self.rating_totals, rating_totals(RATINGS.table_of(judged)), ["movie_id"]),
             add_up(self.tag_counts, tag_tokens(TAGS.table_of(judged)), ["movie_id", "token"]),
             self.stop_words,
-            self.deliveries.union(judged.select("delivery_id")).distinct(),
+            self.applied_records.union(judged.select("record_id")),
         )
 
     def write(self, folder: str) -> Tallies:
@@ -111,15 +110,15 @@ def build_store(
 
 
 def refresh_store(spark: SparkSession, store_folder: str, records: DataFrame) -> FeatureStore:
-    """Apply the deliveries among ``records`` that the store hasn't seen. A delivery must be passed whole.
+    """Apply those of the delivered ``records`` that the store hasn't seen. A delivery may arrive in pieces.
 
-    The list of deliveries is part of the store's version, so none counts twice, whenever a run stops. Invalid
-    records go to the ``quarantine`` table of the new version.
+    The ids of the applied records are part of the store's version, so none counts twice, whenever a run stops.
+    Invalid records go to the ``quarantine`` table of the new version.
     """
     path = Versions(spark, store_folder).latest()
     settings = VocabularySettings(**json.loads(read_text(spark, join_path(path, _SETTINGS_FILE))))
     tallies = Tallies.read(spark, join_path(path, "tallies"))
-    judged = stage(judge_records(lookup_join(records, tallies.deliveries, "delivery_id", "anti")))
+    judged = stage(judge_records(records.join(tallies.applied_records, "record_id", "anti")))
     n_records, n_invalid = judged.count(), quarantine_of(judged).count()
     log.info("Refreshing %s with %d new records, of which %d are invalid", store_folder, n_records, n_invalid)
     if not n_records:
@@ -128,9 +127,13 @@ def refresh_store(spark: SparkSession, store_folder: str, records: DataFrame) ->
 
 
 def write_store(
-    tallies: Tallies, store_folder: str, settings: VocabularySettings = VocabularySettings(), **side_tables: DataFrame
+    tallies: Tallies,
+    store_folder: str,
+    settings: VocabularySettings = VocabularySettings(),
+    needs_text: bool = True,
+    **side_tables: DataFrame,
 ) -> FeatureStore:
-    """Compute the features of ``tallies`` and make them the current store. An empty vocabulary is an error."""
+    """Make the features of ``tallies`` the current store. If it ``needs_text``, an empty vocabulary is an error."""
     spark = tallies.catalog.sparkSession
     with Versions(spark, store_folder).create() as path:
         tallies = tallies.write(join_path(path, "tallies"))
@@ -141,6 +144,8 @@ def write_store(
             lambda: _write_text_features(tallies, settings, path),
             *(partial(write_table, table, join_path(path, name)) for name, table in side_tables.items()),
         )
+        if needs_text and not text.size:
+            raise ValueError(f"The vocabulary is empty: no token occurs in {settings.min_df} movies. Lower min_df.")
         write_text(spark, join_path(path, _SETTINGS_FILE), json.dumps(asdict(settings)))
     return FeatureStore(movies, text)
 
@@ -152,11 +157,14 @@ def load_store(spark: SparkSession, store_folder: str) -> FeatureStore:
     return FeatureStore(movies, TextFeatures(vocabulary, vectors))
 
 
+def load_tallies(spark: SparkSession, store_folder: str) -> Tallies:
+    """The tallies of the store that was last written to a folder."""
+    return Tallies.read(spark, join_path(Versions(spark, store_folder).latest(), "tallies"))
+
+
 def _write_text_features(tallies: Tallies, settings: VocabularySettings, path: str) -> TextFeatures:
     counts = stage(token_counts(tallies.catalog, tallies.tag_counts, tallies.stop_words))
     vocabulary = write_table(choose_vocabulary(counts, tallies.catalog, settings), join_path(path, "vocabulary"))
-    if vocabulary.isEmpty():
-        raise ValueError(f"The vocabulary is empty: no token occurs in {settings.min_df} movies. Lower min_df.")
     vectors, _ = concurrently(
         counts.sparkSession,
         lambda: write_table(tfidf_vectors(counts, vocabulary), join_path(path, "token_weights")),

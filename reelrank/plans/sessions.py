@@ -1,11 +1,12 @@
 """Whole rating sessions in batch: from typed answers to saved profiles and final lists.
 
 A session's output folder is apart from its input, so a rerun starts from the same profiles and saves the same.
+It holds every valid profile, so it can be the profile folder of the next run.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,22 +18,27 @@ from reelrank.operators.answers import (
     REFINE,
     accepted_ratings,
     judge_answers,
+    profile_name,
+    requested_profiles,
     upsert_ratings,
 )
 from reelrank.operators.cold_start import PoolSettings, question_pools
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.recommender import LIST_LENGTH, Recommender
 from reelrank.operators.refinement import Refinement
-from reelrank.operators.tastes import MIN_PROFILE_RATINGS
+from reelrank.operators.tastes import MIN_PROFILE_RATINGS, Profiles, Tastes
+from reelrank.plans.feature_store import load_store
 from reelrank.plans.serving import load_recommender
 from reelrank.runtime import concurrently
 from reelrank.sources.files import join_path
-from reelrank.sources.profile_files import ProfileFolder
+from reelrank.sources.profile_files import LoadedProfiles, ProfileFolder
 from reelrank.sources.scratch import stage
 from reelrank.sources.versions import save_table
 
 # A lenient session asks for feedback on this many times the movies that it finally lists.
 _LENIENT_SURPLUS = 3
+# A lenient session warns of profiles with fewer ratings than this.
+ADVISED_RATINGS = 4
 
 
 @dataclass(frozen=True)
@@ -41,11 +47,13 @@ class Intake:
 
     ``ratings`` are those of all profiles with the onboarding answers merged in, ``sizes`` counts them as
     ``n_rated`` for each profile that answered anything, and ``offered`` are the ratings of the second phase.
+    ``names`` are the profiles to save even if they have no rating.
     """
 
     ratings: DataFrame
     sizes: DataFrame
     offered: DataFrame
+    names: DataFrame
 
     @classmethod
     def of(cls, saved: DataFrame, answers: DataFrame, ratings_to_collect: int = RATINGS_TO_COLLECT) -> Intake:
@@ -53,16 +61,39 @@ class Intake:
         judged = stage(judge_answers(answers, ratings_to_collect))
         ratings = stage(upsert_ratings(saved, accepted_ratings(judged, ONBOARD)).drop("outcome"))
         counts = ratings.groupBy("profile").agg(F.count("*").cast("int").alias("n_rated"))
-        sizes = judged.select("profile").distinct().join(counts, "profile", "left").fillna(0, "n_rated")
-        return cls(ratings, stage(sizes), accepted_ratings(judged, REFINE))
+        sizes = stage(judged.select("profile").distinct().join(counts, "profile", "left").fillna(0, "n_rated"))
+        return cls(ratings, sizes, accepted_ratings(judged, REFINE), sizes.select("profile"))
+
+    @classmethod
+    def of_files(
+        cls, files: LoadedProfiles, answers: DataFrame, ratings_to_collect: int = RATINGS_TO_COLLECT
+    ) -> Intake:
+        """The same for profile files. A profile whose file is broken takes no part, lest it be saved as a new one."""
+        named = answers.withColumn("profile", profile_name("profile"))
+        usable = lookup_join(named, files.names.where("NOT valid"), "profile", "anti", reused=True)
+        intake = cls.of(files.ratings, usable, ratings_to_collect)
+        return replace(intake, names=intake.names.union(files.names.where("valid").select("profile")))
 
     def refine(self, recommender: Recommender, min_ratings: int, n_shown: int, n_final: int) -> Refinement:
         """The second phase, for those who answered and have at least ``min_ratings``."""
-        served = self.sizes.where(F.col("n_rated") >= min_ratings)
-        tastes = recommender.tastes_of(lookup_join(self.ratings, served, "profile", "semi", reused=True))
+        store, served = recommender.store, self.sizes.where(F.col("n_rated") >= min_ratings)
+        tastes = Tastes.of(Profiles.of(self.ratings, store.movies).among(served), store.text)
         return Refinement.run(recommender, tastes, self.offered, n_shown, n_final)
 
 
+def first_questions(
+    spark: SparkSession,
+    store_folder: str,
+    profile_folder: str,
+    names: DataFrame,
+    settings: PoolSettings = PoolSettings(),
+) -> DataFrame:
+    """A pool of unrated movies to ask about for each typed name, saved or new, from a stored feature store."""
+    asked = stage(requested_profiles(names))
+    rated = ProfileFolder(spark, profile_folder).load_named(asked).ratings
+    return question_pools(asked, rated, load_store(spark, store_folder), settings)
+
+
 def onboard(
     spark: SparkSession,
     model_folder: str,
@@ -74,8 +105,11 @@ def onboard(
     list_length: int = LIST_LENGTH,
     min_ratings: int = MIN_PROFILE_RATINGS,
 ) -> DataFrame:
-    """``run_strict_sessions`` from saved inputs. With 0 ratings to collect, sessions start at the feedback."""
-    intake = Intake.of(ProfileFolder(spark, profile_folder).ratings(), answers, ratings_to_collect)
+    """``run_strict_sessions`` from saved inputs. With 0 ratings to collect, sessions start at the feedback.
+
+    A broken profile file goes to the output's ``quarantine``, and its profile is neither served nor saved.
+    """
+    intake = Intake.of_files(ProfileFolder(spark, profile_folder).load(output_folder), answers, ratings_to_collect)
     recommender = load_recommender(spark, model_folder, store_folder)
     return run_strict_sessions(recommender, intake, output_folder, list_length, min_ratings)
 
@@ -87,7 +121,7 @@ def run_strict_sessions(
     list_length: int = LIST_LENGTH,
     min_ratings: int = MIN_PROFILE_RATINGS,
 ) -> DataFrame:
-    """Serve those with ``min_ratings``; write all ``profiles``, the ``lists`` and the next session's ``pools``.
+    """Serve those with ``min_ratings``; write all profiles, the ``lists`` and the next session's ``pools``.
 
     A profile has its list with status 'ok', or one row of rank 0 with status 'too_few' or 'no_list'.
     """
@@ -110,13 +144,17 @@ def run_strict_sessions(
         pools = question_pools(intake.sizes, ratings, recommender.store, settings)
         save_table(pools, join_path(output_folder, "pools"))
 
-    return concurrently(spark, lambda: _save_results(outcomes, ratings, output_folder, intake.sizes), write_pools)[0]
+    return concurrently(spark, lambda: _save_results(outcomes, ratings, output_folder, intake.names), write_pools)[0]
 
 
 def run_lenient_sessions(
-    recommender: Recommender, intake: Intake, output_folder: str, list_length: int = LIST_LENGTH, warn_below: int = 4
+    recommender: Recommender,
+    intake: Intake,
+    output_folder: str,
+    list_length: int = LIST_LENGTH,
+    warn_below: int = ADVISED_RATINGS,
 ) -> DataFrame:
-    """Serve everyone who has a rating, after feedback on a longer first list, and write all ``profiles``.
+    """Serve everyone who has a rating, after feedback on a longer first list, and write all profiles.
 
     ``few_ratings`` only warns that a profile had fewer than ``warn_below`` ratings before the feedback.
     """
@@ -130,11 +168,53 @@ def run_lenient_sessions(
         "n_feedback",
         (F.col("n_rated") < warn_below).alias("few_ratings"),
     )
-    return _save_results(lists, refinement.applied_to(intake.ratings), output_folder, intake.sizes)
+    return _save_results(lists, refinement.applied_to(intake.ratings), output_folder, intake.names)
+
+
+def continue_sessions(
+    spark: SparkSession,
+    model_folder: str,
+    store_folder: str,
+    profile_folder: str,
+    answers: DataFrame,
+    output_folder: str,
+    list_length: int = LIST_LENGTH,
+    warn_below: int = ADVISED_RATINGS,
+) -> DataFrame:
+    """``run_lenient_sessions`` from saved inputs, with an account of every profile that has a file or answers.
+
+    Its ``outcome`` is 'invalid' for a broken file, which is quarantined, or else 'untouched', 'created' or
+    'resumed'. Each has its list or one row of rank 0, and its ratings are counted before and as they were saved.
+    """
+    files, recommender = concurrently(
+        spark,
+        lambda: ProfileFolder(spark, profile_folder).load(output_folder),
+        lambda: load_recommender(spark, model_folder, store_folder),
+    )
+    intake = Intake.of_files(files, answers)
+    lists = run_lenient_sessions(recommender, intake, output_folder, list_length, warn_below)
+    before = files.ratings.groupBy("profile").agg(F.count("*").alias("n_before"))
+    saved = ProfileFolder(spark, output_folder).ratings()
+    after = saved.groupBy("profile").agg(F.count("*").alias("n_after"), F.avg("rating").alias("mean_after"))
+
+    profiles = files.names.join(intake.sizes, "profile", "full")
+    for details in (before, after, lists):
+        profiles = profiles.join(details, "profile", "left")
+    is_broken = F.col("valid").eqNullSafe(False)
+    unchanged = F.when(is_broken, "invalid").when(F.isnull("n_rated"), "untouched")
+    return profiles.fillna(0, ["rank", "n_before", "n_after"]).select(
+        "profile",
+        "rank",
+        unchanged.when(F.isnull("valid"), "created").otherwise("resumed").alias("outcome"),
+        "movie_id",
+        "pred_rating",
+        *(F.when(~is_broken, F.col(name).cast("int")).alias(name) for name in ("n_before", "n_after")),
+        F.when(~is_broken, F.col("mean_after")).alias("mean_after"),
+    )
 
 
 def apply_feedback(refinement: Refinement, saved: DataFrame, output_folder: str) -> DataFrame:
-    """Write the final ``lists`` of a refinement, and all ``profiles`` with their feedback merged in."""
+    """Write the final ``lists`` of a refinement, and all profiles with their feedback merged in."""
     return _save_results(refinement.final_lists(), refinement.applied_to(saved), output_folder)
 
 
@@ -143,6 +223,6 @@ def _save_results(lists: DataFrame, ratings: DataFrame, output_folder: str, also
     written, _ = concurrently(
         spark,
         lambda: save_table(lists, join_path(output_folder, "lists")),
-        lambda: ProfileFolder(spark, join_path(output_folder, "profiles")).save(ratings, also),
+        lambda: ProfileFolder(spark, output_folder).save(ratings, also),
     )
     return written

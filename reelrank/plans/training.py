@@ -25,6 +25,7 @@ from reelrank.operators.linear_model import (
 from reelrank.operators.movie_features import FeatureStore
 from reelrank.operators.ridge import DEFAULT_ALPHA, ridge_solver
 from reelrank.operators.sampling import sample_exactly, split_exactly
+from reelrank.operators.text_features import TextFeatures
 from reelrank.plans.feature_store import load_store
 from reelrank.runtime import concurrently
 from reelrank.sources.interaction_files import read_interactions
@@ -48,12 +49,18 @@ class TrainingSettings:
 
 @dataclass(frozen=True)
 class TrainingRun:
-    """A fitted ``model``, its design rows ``scored`` with it, and a one-row ``report`` of its held-out errors."""
+    """A fitted ``model``, the ``design`` rows and ``text`` behind it, and a one-row ``report`` of held-out errors."""
 
     model: LinearModel
-    scored: DataFrame
+    design: DataFrame
+    text: TextFeatures
     report: DataFrame
 
+    @property
+    def scored(self) -> DataFrame:
+        """All design rows with the model's ``pred_rating``."""
+        return with_predictions(self.design, self.text, {"pred_rating": self.model})
+
 
 def train_model(
     spark: SparkSession,
@@ -68,7 +75,7 @@ def train_model(
     """
     interactions, store = read_interactions(spark, interactions_path), load_store(spark, store_folder)
     votes = interactions.select([name for name in VOTE_COLUMNS if name in interactions.columns])
-    rows = trainable(sample_exactly(votes, settings.max_samples, settings.seed), store.movies)
+    rows = trainable(sample_exactly(votes, settings.max_samples, settings.seed), store.movies, reused=False)
     run = fit_and_test(split_exactly(rows, settings.test_share, settings.seed), store, settings.alpha)
 
     report = run.report.first().asDict()
@@ -82,18 +89,18 @@ def train_model(
 
 def fit_and_test(rows: DataFrame, store: FeatureStore, alpha: float = DEFAULT_ALPHA) -> TrainingRun:
     """Build user features from all ``rows``, fit on those without ``is_test``, and measure on the others."""
-    design, _ = concurrently(rows.sparkSession, lambda: stage(Raters.of(rows).design(store)), lambda: store.text.size)
-    is_test = F.col("is_test")
-    model = ridge_solver(design.where(~is_test), store.text).fit(alpha)
-    scored = with_predictions(design, store.text, {"pred_rating": model})
-    report = scored.agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(~is_test).alias("n_train"),
-        F.count_if(is_test).alias("n_test"),
+    raters, _ = concurrently(rows.sparkSession, lambda: Raters.of(rows, reused=False), lambda: store.text.size)
+    design = stage(raters.design(store))
+    solver = ridge_solver(design.where("NOT is_test"), store.text)
+    model = solver.fit(alpha)
+    report = with_predictions(design.where("is_test"), store.text, {"pred_rating": model}).agg(
+        (F.count("*") + solver.n_rows).alias("n_rows"),
+        F.lit(solver.n_rows).cast("bigint").alias("n_train"),
+        F.count("*").alias("n_test"),
         F.lit(len(model.weights)).alias("n_features"),
-        *error_measures(F.when(is_test, prediction_error()), "mae", "mse", "rmse"),
+        *error_measures(prediction_error(), "mae", "mse", "rmse"),
     )
-    return TrainingRun(model, scored, stage(report))
+    return TrainingRun(model, design, store.text, stage(report))
 
 
 def save_fitted(
@@ -119,6 +126,15 @@ def publish_weights(
     return load_model(vocabulary.sparkSession, model_folder)
 
 
+def save_weights(named_weights: DataFrame, model_folder: str, **details: object) -> None:
+    """Save a table of named weights as a model, all of them, also those of tokens that only a later store may have."""
+    is_intercept = F.col("feature") == INTERCEPT
+    measures = F.count_if(~is_intercept), F.max(F.when(is_intercept, F.col("coef")))
+    n_features, intercept = named_weights.agg(*measures).first()
+    metadata = {INTERCEPT: intercept or 0.0, "n_features": n_features, "description": _DESCRIPTION, **details}
+    save_model(named_weights.where(~is_intercept), metadata, model_folder)
+
+
 def load_weights(spark: SparkSession, model_folder: str) -> DataFrame:
     """The named weights of a saved model, its intercept included."""
     saved = load_model(spark, model_folder)

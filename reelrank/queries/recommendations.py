@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,19 +12,28 @@ from reelrank.functions.ratings import display_rating
 from reelrank.operators.block_ranking import Shortlisting
 from reelrank.operators.cards import with_cards, with_details
 from reelrank.operators.eligibility import Eligibility, release_year
-from reelrank.operators.interactions import with_titles
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.list_reports import exposure, ranking_agreement, score_breakdown, strongest_reasons
 from reelrank.operators.movie_features import FeatureStore, with_links
-from reelrank.operators.recommender import LIST_LENGTH, Recommender, closest_to_taste, neighbours
+from reelrank.operators.recommender import Recommender, closest_to_taste, neighbours
 from reelrank.operators.search import search_catalog
 from reelrank.operators.tastes import MIN_PROFILE_RATINGS, Profiles, Tastes
 from reelrank.plans.dataset import Dataset
-from reelrank.plans.serving import write_lists
-from reelrank.sources.profile_files import file_ratings, parse_profile_files
+from reelrank.plans.ingest import ingest_profile_files
+from reelrank.plans.reports import StoreReports
+from reelrank.plans.serving import serve_names, write_lists
+from reelrank.plans.workflow import Workflow
 from reelrank.sources.scratch import stage
 
-_COMPARED_LENGTH = 200
+_REPORT_COLUMNS = {
+    "subject": "string",
+    "rank": "int",
+    "movie_id": "bigint",
+    "label": "string",
+    "score": "double",
+    "other_rank": "int",
+    "other_score": "double",
+}
 
 
 def recommend_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,12 +48,22 @@ def recommend_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_from_profile_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten movies for every valid JSON profile file with at least ten ratings, without importing the files."""
     data = Dataset(spark, data_dir)
-    ratings = file_ratings(parse_profile_files(data.profile_files))
-    recommender, profiles = data.together(lambda: data.recommender, lambda: Profiles.of(stage(ratings), data.movies))
-    lists = recommender.recommend(Tastes.of(profiles.with_at_least(MIN_PROFILE_RATINGS), data.text), detailed=True)
+    output = data.output()
+    recommender, ratings = data.together(
+        lambda: data.recommender, lambda: ingest_profile_files(data.profile_files, output)
+    )
+    profiles = Profiles.of(ratings, data.movies).with_at_least(MIN_PROFILE_RATINGS)
+    lists = write_lists(recommender, Tastes.of(profiles, data.text), output).lists
     return lists.select("profile", "rank", "movie_id", "title", "pred_rating")
 
 
+def serve_named_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each name typed in a session, the list of its profile file or why there is none, all from stored inputs."""
+    data = Dataset(spark, data_dir)
+    stored = data.together(data.written_model, data.written_store, data.written_profiles)
+    return serve_names(spark, *stored, data.session_answers)
+
+
 def recommendation_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display-ready recommendations, where the outside release date filters and outside votes break ties."""
     data = Dataset(spark, data_dir)
@@ -109,12 +129,41 @@ def approx_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each profile's 200 best movies by taste and its 200 best by the model agree."""
+    return ranking_agreement(*Dataset(spark, data_dir).serving_inputs())
+
+
+def stored_store_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All five reports on a stored store and model: for the searches, what they find, and the sessions' profiles."""
     data = Dataset(spark, data_dir)
-    recommender, tastes = data.serving_inputs(reused=True)
-    by_taste = closest_to_taste(tastes, data.store, _COMPARED_LENGTH)
-    both = ranking_agreement(by_taste, recommender.recommend(tastes, _COMPARED_LENGTH), "profile")
-    titled = with_titles(stage(both), data.movies)
-    return titled.select("profile", "movie_id", "title", "sim_to_profile", "rank_profile", "pred_rating", "rank_model")
+    model_folder, store_folder = data.together(
+        data.written_model, lambda: data.written_store(Workflow.vocabulary, linked=True)
+    )
+    reports, saved = StoreReports(spark, store_folder), data.saved_ratings
+    found, tastes = data.together(
+        lambda: stage(reports.search(data.title_searches)), lambda: reports.tastes_of(saved, data.session_answers)
+    )
+    parts = data.together(
+        lambda: _as_report("search", found, subject="search_id"),
+        lambda: _as_report(
+            "neighbours", reports.neighbours(found).lists, subject="movie_id", movie_id="similar_id", score="similarity"
+        ),
+        lambda: _as_report("taste", reports.closest(tastes), score="sim_to_profile"),
+        lambda: _as_report(
+            "tokens",
+            reports.tokens(tastes).withColumnsRenamed({"list_position": "rank", "token": "title"}),
+            score="user_profile",
+            other_score="global_importance",
+        ),
+        lambda: _as_report(
+            "comparison",
+            reports.comparison(model_folder, tastes),
+            rank="rank_profile",
+            score="sim_to_profile",
+            other_rank="rank_model",
+            other_score="pred_rating",
+        ),
+    )
+    return reduce(DataFrame.union, parts)
 
 
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,12 +182,16 @@ def because_you_liked(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each eligible movie is listed, by the model and by taste alone, those never shown included."""
     data = Dataset(spark, data_dir)
-    recommender, tastes = data.serving_inputs(reused=True)
-    by_model, by_taste = data.together(
-        lambda: stage(recommender.recommend(tastes).select("movie_id", "rank", "pred_rating")),
-        lambda: closest_to_taste(tastes, data.store, LIST_LENGTH),
-    )
-    return exposure(Eligibility().select(data.store.movies), by_model, by_taste)
+    recommender, tastes = data.serving_inputs()
+    return exposure(Eligibility().select(data.store.movies), recommender.rank_both_ways(tastes))
+
+
+def _as_report(name: str, rows: DataFrame, **sources: str) -> DataFrame:
+    """A report in the columns that all reports share; ``sources`` names those that are called otherwise in it."""
+    sources = {column: column for column in _REPORT_COLUMNS} | {"subject": "profile", "label": "title"} | sources
+    values = {column: F.col(source) if source in rows.columns else F.lit(None) for column, source in sources.items()}
+    typed = (values[column].cast(kind).alias(column) for column, kind in _REPORT_COLUMNS.items())
+    return rows.select(F.lit(name).alias("report"), *typed)
 
 
 def _lists_of_all_raters(data: Dataset, shortlisting: Shortlisting | None) -> DataFrame:

@@ -22,7 +22,7 @@ from reelrank.operators.joins import lookup_join
 from reelrank.operators.recommender import Recommender
 from reelrank.operators.refinement import Refinement
 from reelrank.plans.dataset import Dataset
-from reelrank.plans.sessions import Intake, apply_feedback, run_lenient_sessions, run_strict_sessions
+from reelrank.plans.sessions import Intake, apply_feedback, continue_sessions, run_lenient_sessions, run_strict_sessions
 from reelrank.sources.scratch import stage
 from reelrank.sources.versions import save_table
 
@@ -94,6 +94,13 @@ def two_phase_session(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_lenient_sessions(*_session_inputs(data), data.output())
 
 
+def run_folder_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lenient sessions on a stored profile folder: every profile's outcome, final list and number of saved ratings."""
+    data = Dataset(spark, data_dir)
+    stored = data.together(data.written_model, data.written_store, data.written_profiles)
+    return continue_sessions(spark, *stored, data.session_answers, data.output())
+
+
 def _session_inputs(data: Dataset) -> tuple[Recommender, Intake]:
     return tuple(data.together(lambda: data.recommender, lambda: Intake.of(data.saved_ratings, data.session_answers)))
 

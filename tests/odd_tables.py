@@ -53,7 +53,7 @@ def odd_rows() -> dict[str, list[tuple]]:
     tags += [(None, 1, tag, None) for tag in (None, "", "NA", "Café!", "a\nb DARK", "ドラ", "dark", "dark")]
     tags += [(1, UNKNOWN_MOVIE, "dark", 1), (1, 60, "heist heist", 1)]
     dates = ["2001-02-03", "1989-12-31", "1999", "TBA", "0000-00-00", "2003-02-30", None, "", "2004-2-3", "99"]
-    overviews = [None, "", " \t\n", " padded\n", "🎬" * 501, "x" * 500]
+    overviews = [None, "", " \t\n", " padded\n", "🎬" * 601, "x" * 500]
     return {
         "movies": [*movies, (50, "Never rated (2015)", "Drama")],
         "ratings": _ratings(rng, ids),

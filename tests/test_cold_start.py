@@ -67,4 +67,4 @@ def test_question_cards_are_the_start_of_each_session_pool(odd):
     in_session = pools.profile.isin(odd.expected("open_session_profiles")["profile"].to_pylist())
     expected = pools[in_session & (pools.pool_position <= 20)].merge(odd.expected("movie_cards").to_pandas())
     assert len(cards.drop(columns="overview").merge(expected)) == len(expected) == len(cards)
-    assert cards.overview.str.len().max() == 501
+    assert max(cards.overview.dropna(), key=len) == "🎬" * 600 + "..."

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import threading
 
 import pytest
@@ -15,6 +16,7 @@ from reelrank.plans.ingest import merge_rating_deliveries
 from reelrank.plans.sessions import onboard
 from reelrank.plans.training import TrainingSettings, explain_saved_model, load_weights, publish_weights, train_model
 from reelrank.plans.workflow import StageError, Workflow
+from reelrank.queries.training import publish_model
 from reelrank.sources.model_files import load_model
 from reelrank.sources.profile_files import ProfileFolder
 from reelrank.sources.versions import Versions, load_table, save_table
@@ -106,6 +108,12 @@ def test_explaining_warns_only_about_a_model_of_other_features(spark, odd, site,
     assert "features differ" in warnings()[0]
 
 
+def test_a_published_model_can_be_explained_from_the_store_that_it_names(spark, odd):
+    model_folder = publish_model(spark, odd.folder).inputFiles()[0].rsplit("/", 3)[0]
+    features_path = load_model(spark, model_folder).metadata["features_path"]
+    assert_same_rows(explain_saved_model(spark, model_folder, features_path), odd.expected("explain_model"))
+
+
 def test_recommend_command_writes_lists_and_rejects(spark, odd, site, run_command, tmp_path):
     run_command("recommend", model=site / "model", store=site / "store", profiles=site / "profiles", output=tmp_path)
     expected = odd.expected("recommend_movies")
@@ -130,7 +138,7 @@ def test_onboarding_saves_all_profiles_and_the_next_pools(spark, odd, odd_data,
     lists = onboard(spark, *inputs, str(tmp_path))
     assert_same_rows(lists, odd.expected("onboard_profiles"))
 
-    folder = ProfileFolder(spark, f"{tmp_path}/profiles")
+    folder = ProfileFolder(spark, str(tmp_path))
     sizes = folder.export().select("profile", F.size(F.json_object_keys("body")).alias("n_saved"))
     assert set(rows_of(sizes)) > set(rows_of(lists, "profile", "n_saved")) > {("quitter", 0)}
     assert_same_rows(*(table.join(lists, "profile", "anti") for table in (folder.ratings(), odd_data.saved_ratings)))
@@ -143,10 +151,44 @@ def test_onboarding_saves_all_profiles_and_the_next_pools(spark, odd, odd_data,
     assert_same_rows(again.drop("status", "n_saved"), refined.drop("n_feedback"))
 
 
+def test_chained_sessions_keep_every_valid_profile_and_quarantine_the_others(spark, odd_data, site, tmp_path):
+    # The files and the answers are made up.
+    files = {"_kim": json.dumps({movie: 1 + movie % 5 for movie in range(1, 13)}), "blank": "{}", "cut": '{"1"'}
+    for name, body in files.items():
+        (tmp_path / f"{name}.json").write_text(body)
+    for movie, source, output in (20, tmp_path, tmp_path / "first"), (21, tmp_path / "first", tmp_path / "second"):
+        typed = [(1, "_kim", "onboard", movie, "4"), *[(2, "cut", "onboard", 1, "5")] * (source == tmp_path)]
+        answers = spark.createDataFrame(typed, odd_data.session_answers.schema)
+        onboard(spark, f"{site}/model", f"{site}/store", str(source), answers, str(output))
+    saved = ProfileFolder(spark, str(output)).export().select("profile", F.size(F.json_object_keys("body")).alias("n"))
+    assert rows_of(saved) == [("_kim", 14), ("blank", 0)]
+    assert rows_of(load_table(spark, f"{tmp_path}/first/quarantine")) == [("cut.json", '{"1"')]
+
+
+@pytest.mark.background("odd", "cold_start_pool")
+def test_questions_command_draws_the_pools_of_named_profiles_from_a_store(spark, odd, site, run_command, tmp_path):
+    pools = odd.table("cold_start_pool")
+    names = set(pools["profile"].to_pylist())
+    run_command("questions", *names, store=site / "store", profiles=site / "profiles", output=tmp_path)
+    assert_same_rows(load_table(spark, str(tmp_path)).select(pools.column_names), pools)
+
+
+def test_report_commands_take_their_subjects_and_lengths(spark, odd, site, run_command, tmp_path, caplog):
+    def check(expected_name: str, condition: str, *words: str, **options: object) -> None:
+        run_command(*words, "--list-length=3", store=site / "store", output=tmp_path, **options)
+        expected = spark.createDataFrame(odd.expected(expected_name)).where(f"{condition} AND rank <= 3")
+        assert expected.count() == 3
+        assert_same_rows(load_table(spark, str(tmp_path)).select(expected.columns), expected)
+
+    check("similar_movies", "movie_id = 1", "similar", "1", "987654")
+    assert "lacks 1 of the requested movies, such as 987654" in caplog.text
+    check("top_movies_for_profile", "profile = 'default'", "inspect", " ", profiles=site / "profiles")
+
+
 def test_refresh_ignores_the_grouping_order_and_repetition_of_deliveries(spark, odd, odd_data, tmp_path):
     folder, records = str(tmp_path), odd_data.csv_records
     build_store(spark, odd.folder, folder)
-    for part in (records.where("delivery_id = 1"), records, records):
+    for part in (records.where("delivery_id = 1 AND hash(record_id) > 0"), records, records):
         refresh_store(spark, folder, part)
     expected = odd.expected("refresh_feature_store").drop_columns("is_new")
     assert_same_rows(load_store(spark, folder).summary().select(expected.column_names), expected)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import tracemalloc
 
 import numpy as np
@@ -48,9 +49,10 @@ class Problem:
         pairs = pairs.sort_values(["key", "score", "votes", "movie_id"], ascending=[True, False, False, True])
         return pairs.assign(rank=pairs.groupby("key").cumcount() + 1)
 
-    def solve(self, spark, k: int, shortlisting: Shortlisting | None = None) -> pd.DataFrame:
+    def solve(self, spark, k: int, shortlisting: Shortlisting | None = None, both_ways: bool = False) -> pd.DataFrame:
         excluded = spark.createDataFrame(pa.table(list(np.nonzero(self.excluded)), ["key", "movie_id"]))
-        queries = Queries("key", spark.createDataFrame(self.query_table()), len(self.queries), excluded, k)
+        vectors = spark.createDataFrame(self.query_table())
+        queries = Queries("key", vectors, len(self.queries), excluded, k, both_ways=both_ways)
         index = MovieIndex(spark.createDataFrame(self.movie_table()), self.gain, ["votes"], shortlisting)
         return index.best(queries).toPandas()
 
@@ -101,10 +103,35 @@ def test_skipping_blocks_keeps_lists_exact(cramped_spark, gain):
     assert entries(problem.solve(cramped_spark, 6)) == entries(problem.all_pairs().query("rank <= 6"))
 
 
-@pytest.mark.parametrize(("session", "n_movies", "champions"), [("spark", 3000, 128), ("cramped_spark", 150, 3)])
-def test_shortlists_are_full_truly_scored_and_mostly_right(request, session, n_movies, champions):
+def test_blocks_of_other_terms_are_skipped_even_without_a_prior(cramped_spark, caplog):
+    problem, rng = Problem(3, 60, 120, 10, 1.0), np.random.default_rng(3)
+    problem.prior[:], problem.excluded[:] = 0, False
+    for vectors in (problem.queries, problem.movies):
+        vectors[:] = np.eye(10)[rng.integers(0, 10, len(vectors))] + 0.05 * rng.random(vectors.shape)
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    problem.queries[:20] = 0
+    with caplog.at_level("DEBUG", MovieIndex.__module__):
+        assert entries(problem.solve(cramped_spark, 3)) == entries(problem.all_pairs().query("rank <= 3"))
+    ((n_blocks, n_further_visits),) = (log.args for log in caplog.records if log.thread == threading.get_ident())
+    assert n_blocks == 10 and n_further_visits < 3 * len(problem.queries)
+
+
+def test_one_pass_over_many_blocks_ranks_both_ways(cramped_spark):
+    problem = Problem(4, 50, 70, 30, 0.8)
+    lists = problem.solve(cramped_spark, 6, both_ways=True)
+    assert entries(lists.dropna(subset="rank")) == entries(problem.all_pairs().query("rank <= 6"))
+    problem.prior[:], problem.votes[:], problem.gain = 0, 0, 1.0
+    by_similarity = lists.assign(rank=lists.similarity_rank).dropna(subset="rank")
+    assert entries(by_similarity) == entries(problem.all_pairs().query("rank <= 6"))
+
+
+@pytest.mark.parametrize(
+    ("n_movies", "shortlisting"), [(3000, Shortlisting()), (150, Shortlisting(champions=3, block_movies=12))]
+)
+def test_shortlists_are_full_truly_scored_mostly_right_and_alike_anywhere(spark, cramped_spark, n_movies, shortlisting):
     problem = Problem(2, 80, n_movies, 25, 1.0)
-    lists = problem.solve(request.getfixturevalue(session), 6, Shortlisting(champions=champions))
+    lists = problem.solve(spark, 6, shortlisting)
+    assert entries(lists) == entries(problem.solve(cramped_spark, 6, shortlisting))
     pairs = problem.all_pairs()
     exact = pairs.query("rank <= 6")
     assert [entry[:2] for entry in entries(lists)] == [entry[:2] for entry in entries(exact)]

@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.operators.sampling import sample_exactly, split_exactly
+from reelrank.queries.interactions import sample_interactions
+from tests.odd_tables import write_tables
 from tests.support import assert_same_rows, rows_of
 
 
@@ -57,3 +59,10 @@ def test_split_query_marks_a_fifth_of_the_training_rows(odd):
 
 def test_sample_query_keeps_all_of_a_small_table(odd):
     assert_same_rows(odd.table("sample_interactions"), odd.expected("build_interactions"))
+
+
+def test_sample_query_draws_from_a_large_table(spark, tmp_path):
+    votes = [(number % 997, number % 101, 3.0, number) for number in range(250_000)]
+    times = sample_interactions(spark, write_tables(tmp_path, {"ratings": votes})).toArrow()["rated_at"].to_numpy()
+    assert len(times) == len(set(times)) == 200_000
+    assert times.mean() == pytest.approx(125_000, rel=0.005)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
+from pyarrow.dataset import dataset
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +16,10 @@ from reelrank.operators.ranking import top_per_group, with_position
 from reelrank.operators.recommender import neighbours
 from reelrank.operators.vectors import centroids, vector_entries, with_similarity
 from reelrank.plans.dataset import Dataset
+from reelrank.queries.sessions import onboard_profiles
+from reelrank.queries.training import train_rating_model
 from reelrank.runtime import BUCKET_KEYS
+from reelrank.sources.scratch import scratch_path, scratch_scope
 from tests.support import assert_same_rows, rows_of
 
 
@@ -38,7 +44,7 @@ def shuffling_spark(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salted_join_equals_a_plain_join(shuffling_spark, how):
-    facts = shuffling_spark.range(900).selectExpr("if(id % 3 = 0, 2, nullif(id % 50, 7)) AS key", "id % 2 AS fact")
+    facts = shuffling_spark.range(9_000).selectExpr("if(id % 3 = 0, 2, nullif(id % 50, 7)) AS key", "id % 2 AS fact")
     lookup = shuffling_spark.range(0, 60, 2).selectExpr("id AS key", "-id AS value")
     assert_same_rows(lookup_join(facts, lookup, "key", how), facts.join(lookup, "key", how))
 
@@ -66,6 +72,18 @@ def test_a_movie_that_every_bucket_needs_reaches_them_all(cramped_spark, spark,
     assert_same_rows(tastes(cramped_spark), tastes(spark))
 
 
+@pytest.mark.parametrize(("query", "min_share", "limit"), [(train_rating_model, 0.8, 3), (onboard_profiles, 0, 20)])
+def test_jobs_store_few_intermediate_tables_when_nothing_is_broadcast(spark, odd_data, query, min_share, limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    with scratch_scope(session):
+        query(session, odd_data.folder).count()
+        scope = Path(scratch_path(session).removeprefix("file:")).parent
+        sizes = [dataset(table).count_rows() for table in scope.glob("*-table")]
+    min_rows = min_share * odd_data.ratings.count()
+    assert 0 < sum(size >= min_rows for size in sizes) <= limit
+
+
 def test_only_small_tables_are_broadcast(spark):
     assert fits_broadcast(spark.range(1_000))
     assert not fits_broadcast(spark.range(1_000_000_000))
