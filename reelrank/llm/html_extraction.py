@@ -8,6 +8,7 @@ whole. The article is the region whose slots hold most of that.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import groupby
@@ -122,8 +123,11 @@ def _align_parts(rows: Iterable[tuple]) -> Iterator[tuple]:
 def _extract(rows: Iterable[tuple]) -> Iterator[tuple]:
     load = lru_cache(maxsize=64)(Pattern.loads)
     for page_id, url, markup, wrapper in rows:
-        region = _main_region(_match(read_page(markup), wrapper and load(wrapper), in_article=False))
-        yield page_id, url, "\n\n".join(_prose(region, region.varies))
+        pattern = wrapper and load(wrapper)
+        region = _main_region(_match(read_page(markup), pattern, in_article=False))
+        # Copies of one article share texts too. So within an article, only those of most pages are the template's.
+        max_uses = pattern.uses / 2 if pattern and region.varies else math.inf
+        yield page_id, url, "\n\n".join(_prose(region, max_uses))
 
 
 class _Match(NamedTuple):
@@ -135,6 +139,7 @@ class _Match(NamedTuple):
     weight: float
     varies: bool
     is_menu: bool = False
+    uses: int = 1
 
 
 def _match(block: Block, pattern: Pattern | None, in_article: bool) -> _Match:
@@ -143,7 +148,7 @@ def _match(block: Block, pattern: Pattern | None, in_article: bool) -> _Match:
         slot = pattern or Pattern(block.label, [], 1, len(block.text), block.link_chars)
         varies = slot.constant is None or slot.uses == 1
         weight = (slot.chars - slot.link_chars + 1) / slot.uses * (1 if varies else _FIXED_WEIGHT)
-        return _Match(block.label, block.text, [], weight, varies, slot.link_chars > _MENU_SHARE * slot.chars)
+        return _Match(block.label, block.text, [], weight, varies, slot.link_chars > _MENU_SHARE * slot.chars, slot.uses)
     expected = pattern.children if pattern else []
     repeats = {child.label: child for child in expected if child.repeated}
     is_article = not _ARTICLES.isdisjoint(block.label.split("."))
@@ -189,11 +194,11 @@ def _has_headline(region: _Match) -> bool:
     return region.varies and (region.tag == "h1" or any(map(_has_headline, region.children)))
 
 
-def _prose(region: _Match, without_fixed: bool) -> Iterator[str]:
+def _prose(region: _Match, max_uses: float) -> Iterator[str]:
     """A region's texts without menus and the template's own words. Paragraphs and headings are always prose."""
     is_prose = region.tag in HEADINGS or region.tag == "p"
     for child in region.children:
         if not child.text:
-            yield from _prose(child, without_fixed)
-        elif is_prose or not (child.is_menu or (without_fixed and not child.varies)):
+            yield from _prose(child, max_uses)
+        elif is_prose or (not child.is_menu and (child.varies or child.uses <= max_uses)):
             yield child.text

@@ -97,6 +97,12 @@ def test_only_the_wrapper_tells_a_template_from_the_article(spark):
     assert by_wrapper == text and "accept its terms" in alone
 
 
+def test_what_only_copies_of_one_article_share_is_no_template(spark):
+    bodies = ["<p>same<blockquote>quoted"] * 2 + [f"<p>text {n}" for n in range(3)]
+    pages = table(spark, [(n, "http://a.test", f"<article>{body}") for n, body in enumerate(bodies)], PAGES)
+    assert rows_of(extract_main_text(pages), "text")[:2] == [("same\n\nquoted",)] * 2
+
+
 def test_odd_pages_each_have_a_text(spark):
     long = " ".join(prose(0, 300_000).split())
     cases = [
