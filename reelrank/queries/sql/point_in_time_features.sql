@@ -17,16 +17,19 @@ by_user AS MATERIALIZED (
     WHERE h.utc_day < d.utc_day GROUP BY ALL
 ),
 tastes AS MATERIALIZED (
-    SELECT user_id, u.utc_day, token, sum((rating - mean) * weight) AS total
+    SELECT user_id, u.utc_day, term_id, sum((rating - mean) * weight) AS total
     FROM by_user u JOIN votes h USING (user_id) JOIN movie_tfidf USING (movie_id)
     WHERE h.utc_day < u.utc_day AND n >= 5 AND rating - mean > 1e-12 GROUP BY ALL
 ),
 lengths AS (SELECT user_id, utc_day, sqrt(sum(total ^ 2)) AS length FROM tastes GROUP BY ALL),
+rated AS MATERIALIZED (
+    SELECT user_id, utc_day, movie_id, term_id, weight
+    FROM (SELECT DISTINCT user_id, utc_day, movie_id FROM votes SEMI JOIN lengths USING (user_id, utc_day))
+         JOIN movie_tfidf USING (movie_id)
+),
 dots AS (
     SELECT user_id, utc_day, movie_id, sum(total * weight) AS dot
-    FROM (SELECT DISTINCT user_id, utc_day, movie_id FROM votes) JOIN movie_tfidf USING (movie_id)
-         JOIN tastes USING (user_id, utc_day, token)
-    GROUP BY ALL
+    FROM rated JOIN tastes USING (user_id, utc_day, term_id) GROUP BY ALL
 )
 SELECT user_id, movie_id, rated_at, rating,
        coalesce(m.n, 0) AS n_ratings, coalesce(m.mean, global_mean) AS mean_rating,
