@@ -148,7 +148,8 @@ def _match(block: Block, pattern: Pattern | None, in_article: bool) -> _Match:
         slot = pattern or Pattern(block.label, [], 1, len(block.text), block.link_chars)
         varies = slot.constant is None or slot.uses == 1
         weight = (slot.chars - slot.link_chars + 1) / slot.uses * (1 if varies else _FIXED_WEIGHT)
-        return _Match(block.label, block.text, [], weight, varies, slot.link_chars > _MENU_SHARE * slot.chars, slot.uses)
+        is_menu = slot.link_chars > _MENU_SHARE * slot.chars
+        return _Match(block.label, block.text, [], weight, varies, is_menu, slot.uses)
     expected = pattern.children if pattern else []
     repeats = {child.label: child for child in expected if child.repeated}
     is_article = not _ARTICLES.isdisjoint(block.label.split("."))
