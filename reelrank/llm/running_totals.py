@@ -12,14 +12,12 @@ from pyspark.sql import functions as F
 from reelrank.runtime import shuffle_partitions
 from reelrank.sources.scratch import stage
 
-_SHARDS_PER_PARTITION = 4
-
 
 class RunningTotals:
     """Totals over ``rows``, which have a ``key`` that may be null, a ``weight`` and a 64-bit ``lot``."""
 
     def __init__(self, rows: DataFrame):
-        shard_bits = (_SHARDS_PER_PARTITION * shuffle_partitions(rows.sparkSession)).bit_length()
+        shard_bits = shuffle_partitions(rows.sparkSession).bit_length()
         # In a struct, a null key joins like any other.
         self._rows = rows.withColumns({"boxed": F.struct("key"), "shard": F.shiftright("lot", 64 - shard_bits)})
         self._shards = stage(self._rows.groupBy("boxed", "shard").agg(F.sum("weight").alias("weight")))
