@@ -52,6 +52,8 @@ def with_text_fields(
 
     def apply(texts: pa.Array) -> pa.Array:
         parts = [pa.RecordBatch.from_pydict(compute(part), schema=schema) for part in slices(texts, slice_bytes)]
+        # Workers outlive their tasks, and Arrow would keep the working memory for them.
+        pa.default_memory_pool().release_unused()
         return pa.Table.from_batches(parts, schema).to_struct_array().combine_chunks()
 
     # Unpacked by a generator, the function runs once per row even if the caller filters on its result.

@@ -21,7 +21,7 @@ from reelrank.llm.batches import NOT_SPACE, ByteClass, Words, cut_bytes, flat_by
 ID_TYPE = np.dtype("<u4")
 
 # Each distinct word of about this much text is encoded only once.
-_SHARED_BYTES = 32 << 20
+_SHARED_BYTES = 16 << 20
 _LETTER, _PUNCTUATION = ByteClass(rb"[A-Za-z]"), ByteClass(rb"[!-.:;?]")
 # First bytes of characters that are no white space, not even in Unicode's sense, and that begin no added token.
 _STARTS_VISIBLE = ByteClass(rb"[^\x00-\x20<\xc2\xe1-\xe3]")
