@@ -8,7 +8,9 @@ edit that its signature is likely to survive. Only built-in functions are used.
 
 from __future__ import annotations
 
+import json
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +25,7 @@ from reelrank.sources.scratch import stage
 INLINE_TERMS = Limit("spark.reelrank.llm.inlineTerms", 100_000)
 
 _NO_TERMS = "-"
+_TERMS_PER_PAGE = 4
 
 
 @dataclass(frozen=True)
@@ -91,14 +94,21 @@ def _with_lexicon_terms(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add ``known``: those of a row's ``terms`` that are in the lexicon."""
     n_terms = lexicon.count()
     if n_terms <= INLINE_TERMS.of(rows.sparkSession):
-        listed = lexicon.agg(F.array_join(F.collect_list(F.xxhash64("term").cast("string")), "L, ")).first()[0]
-        is_known = f"xxhash64(term) IN ({listed}L)" if n_terms else "false"
-        return rows.withColumn("known", F.expr(f"filter(terms, term -> {is_known})"))
+        return rows.withColumn("known", F.filter("terms", _is_listed(lexicon, n_terms)))
     keyed = stage(rows.withColumn("key", F.sha2(F.array_join("terms", " "), 256)))
     found = lookup_join(keyed.select("key", F.explode("terms").alias("term")), lexicon, "term", "semi")
     return lookup_join(keyed, found.groupBy("key").agg(F.collect_set("term").alias("known")), "key", "left")
 
 
+def _is_listed(lexicon: DataFrame, n_terms: int) -> Callable[[Column], Column]:
+    """A test for the terms of a small lexicon. One text that folds into a constant plans far cheaper than a list."""
+    pages: list[list[int]] = [[] for _ in range(n_terms // _TERMS_PER_PAGE + 1)]
+    for code in lexicon.select(F.xxhash64("term")).toArrow()[0].to_pylist():
+        pages[code % len(pages)].append(code)
+    listed = F.from_json(F.lit(json.dumps(pages, separators=(",", ":"))), "array<array<long>>")
+    return lambda term: F.array_contains(listed[F.pmod(F.xxhash64(term), len(pages)).cast("int")], F.xxhash64(term))
+
+
 def _signature(terms: Column) -> Column:
     return F.lpad(F.hex(F.xxhash64(terms)), 16, "0")
 
