@@ -95,11 +95,11 @@ def _cut_words(texts: pa.Array) -> Words:
     """
     data, bounds = flat_bytes(texts)
     before, after = data[:-1], data[1:]
-    last_blank = ~NOT_SPACE.among(before) & _STARTS_VISIBLE.among(after)
     begins = np.zeros(len(data), bool)
-    begins[:-1] = last_blank
-    begins[1:] |= last_blank & (before != ord(" ")) | _LETTER.among(before) & _PUNCTUATION.among(after)
     begins[bounds[bounds < len(data)]] = True
+    last_blank = ~NOT_SPACE.among(before) & _STARTS_VISIBLE.among(after) & ~begins[1:]
+    begins[:-1] |= last_blank
+    begins[1:] |= last_blank & (before != ord(" ")) | _LETTER.among(before) & _PUNCTUATION.among(after)
     starts = np.flatnonzero(begins)
     return Words(cut_bytes(data, starts), np.searchsorted(starts, bounds))
 

@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -52,6 +52,7 @@ def n_sequences(patterns) -> int:
 
 @settings(deadline=None, database=None, max_examples=400)
 @given(st.lists(st.lists(st.sampled_from(_FRAGMENTS), max_size=25).map("".join) | st.text(), max_size=5))
+@example(texts=["\n\n", "a", "\n\n<|endoftext|>"])
 def test_encoding_words_once_gives_the_ids_of_whole_texts(tokenizer, texts):
     found = [ids.tolist() for ids in encode(tokenizer, pa.array(texts, pa.string()))]
     assert found == [ids_of(tokenizer, text) for text in texts]
