@@ -45,7 +45,7 @@ HOT_KEY_ROWS = Limit("spark.reelrank.hotKeyRows", 25_000)
 BLOCK_MOVIES = Limit("spark.reelrank.blockMovies", 20_000)
 # The largest vocabulary whose normal equations are held as one matrix.
 CLOSED_FORM_TERMS = Limit("spark.reelrank.closedFormTerms", 6_000)
-# The records of a file that cannot be split are dealt out to other tasks if it is larger than this.
+# A CSV file whose records may span lines is split among tasks if it is larger than this.
 UNSPLIT_FILE_BYTES = Limit("spark.reelrank.unsplitFileBytes", 256 << 20)
 # Files that one batch of a backfill takes.
 BATCH_FILES = Limit("spark.reelrank.batchFiles", 1_000)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.runtime import UNSPLIT_FILE_BYTES, shuffle_partitions
-from reelrank.sources.files import largest_file_size
+from reelrank.runtime import UNSPLIT_FILE_BYTES
+from reelrank.sources.csv_records import record_texts
+from reelrank.sources.files import largest_file, read_start
 
 # Quotes are escaped by doubling, backslashes are ordinary and nothing is trimmed (RFC 4180).
 CSV_DIALECT = {
@@ -20,19 +22,23 @@ CSV_DIALECT = {
 
 # Spellings of a missing value in a numeric column. In a text column they are ordinary text.
 _MISSING_NUMBERS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
+_MAX_HEADER_BYTES = 1 << 20
 
 
 def read_csv(spark: SparkSession, path: str, free_text: bool, keep_empty: bool = False) -> DataFrame:
     """All columns as strings. An empty field is null, unless it is quoted and ``keep_empty`` is set.
 
-    Free text may span lines, so a file with any must be parsed by one task. If that file is large, its records are
-    dealt out at once, and all further work is spread.
+    Free text may span lines, and Spark's reader gives such a file to one task. So if a file is large, its records
+    are first told apart by many tasks, which then parse them.
     """
-    null_marker = "\0" if keep_empty else ""
-    records = spark.read.options(**CSV_DIALECT, multiLine=free_text, nullValue=null_marker, mode="FAILFAST").csv(path)
-    if free_text and largest_file_size(spark, path) > UNSPLIT_FILE_BYTES.of(spark):
-        return records.repartition(shuffle_partitions(spark))
-    return records
+    options = {**CSV_DIALECT, "nullValue": "\0" if keep_empty else "", "mode": "FAILFAST"}
+    by_file = spark.read.options(**options, multiLine=free_text).csv(path)
+    size, largest = largest_file(spark, path)
+    if not free_text or size <= UNSPLIT_FILE_BYTES.of(spark):
+        return by_file
+    line_end = re.search(rb"\r\n?|\n", read_start(spark, largest, _MAX_HEADER_BYTES) + b"\n").group().decode()
+    fields = F.from_csv("text", by_file.schema.toDDL(), options)
+    return record_texts(spark, path, line_end).select(F.inline(F.array(fields)))
 
 
 def require_columns(table: DataFrame, columns: Iterable[str], source: str) -> None:

@@ -58,10 +58,22 @@ def has_entry_ending(spark: SparkSession, folder: str, ending: str) -> bool:
     return False
 
 
-def largest_file_size(spark: SparkSession, path: str) -> int:
-    """The bytes of the file at ``path``, or of the largest in that folder."""
+def largest_file(spark: SparkSession, path: str) -> tuple[int, str]:
+    """The size in bytes and the path of the file at ``path``, or of the largest in that folder."""
     system, location = locate(spark, path)
-    return max((status.getLen() for status in system.listStatus(location)), default=0)
+    return max(((file.getLen(), file.getPath().toString()) for file in system.listStatus(location)), default=(0, path))
+
+
+def read_start(spark: SparkSession, path: str, n_bytes: int) -> bytes:
+    """The first bytes of a file, after any decompression that its name asks for."""
+    system, location = locate(spark, path)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf())
+    codec, stream = codecs.getCodec(location), system.open(location)
+    try:
+        stream = stream if codec is None else codec.createInputStream(stream)
+        return bytes(stream.readNBytes(n_bytes))
+    finally:
+        stream.close()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

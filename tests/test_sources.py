@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import json
+import random
 from pathlib import Path
 
 import pytest
@@ -15,6 +17,7 @@ from reelrank.plans.feature_store import StoreReport, build_store, load_store
 from reelrank.plans.ingest import ingest_profile_files, ingest_records
 from reelrank.plans.interactions import export_interactions
 from reelrank.runtime import UNSPLIT_FILE_BYTES
+from reelrank.sources.csv_files import read_csv
 from reelrank.sources.deliveries import LINKS, TAGS
 from reelrank.sources.interaction_files import read_interactions
 from reelrank.sources.profile_files import ProfileFolder, parse_profile_files, profile_listing
@@ -187,6 +190,35 @@ def test_the_records_of_a_large_file_with_line_breaks_are_spread(spark, tmp_path
     assert len(set(tags.selectExpr("spark_partition_id()").collect())) == 4
 
 
+@pytest.fixture(scope="module")
+def splitting_spark(spark):
+    session = spark.newSession()
+    session.conf.set(UNSPLIT_FILE_BYTES.name, 1)
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1_000)
+    return session
+
+
+@pytest.mark.parametrize("name, line_end", [("a.csv", "\n"), ("a.csv", "\r\n"), ("a.csv.gz", "\r\n")])
+def test_a_split_file_has_the_records_of_an_unsplit_one(spark, splitting_spark, tmp_path, name, line_end):
+    fields = ["plain", "", '""', '12" record', '"a,""b"""', '"two\nlines"', '"\n\n"', '"x\n7,""y"",z\n,"', " é\\"]
+    draw = random.Random(0).choice
+    records = [f"{number},{draw(fields)},{draw(fields)}{draw(['', '', chr(10)])}" for number in range(200)]
+    longer_than_a_split = '200,"' + "1,like,a record\n" * 200 + '",last'
+    content = "\n".join(["\ufeffid,one,the other", *records[:100], longer_than_a_split, *records[100:]])
+    stored = content.replace("\n", line_end).encode()
+    (tmp_path / name).write_bytes(gzip.compress(stored) if name.endswith(".gz") else stored)
+
+    whole, split = (read_csv(own, f"{tmp_path}/{name}", True, line_end == "\n") for own in (spark, splitting_spark))
+    assert split.columns == ["id", "one", "the other"]
+    assert rows_of(split) == rows_of(whole) and whole.count() == 201
+
+
+def test_split_files_with_unlike_line_ends_are_refused(splitting_spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": "id,tag\r\n1,the larger file\r\n", "b.csv": "id,tag\n2,b\n"})
+    with pytest.raises(PySparkException, match="other line ends"):
+        read_csv(splitting_spark, folder, free_text=True).collect()
+
+
 def test_an_absent_profile_folder_has_no_ratings(spark, tmp_path):
     assert ProfileFolder(spark, f"{tmp_path}/nowhere").ratings().isEmpty()
 
