@@ -16,6 +16,7 @@ from reelrank.functions.sparse import VECTOR_COLUMNS
 from reelrank.operators.interactions import trainable
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.movie_features import MOVIE_NUMBERS, FeatureStore
+from reelrank.operators.shards import ShardedTable
 from reelrank.operators.text_features import TextFeatures
 from reelrank.operators.vectors import centroids, with_centroid_similarity
 from reelrank.runtime import concurrently
@@ -67,21 +68,23 @@ class FrozenFeatures:
     """Features of movies and users that were built beforehand, for ratings that come later.
 
     Tastes are kept as the ``liked`` rows that define them, which are far smaller and cheaper to read than the vectors.
+    A few new ratings open only the shards of their own users.
     """
 
     movies: DataFrame
-    user_stats: DataFrame
-    liked: DataFrame
+    user_stats: ShardedTable
+    liked: ShardedTable
 
     @classmethod
     def of(cls, raters: Raters, store: FeatureStore, *movie_columns: Column) -> FrozenFeatures:
         """Compute and keep the features, with ``movie_columns`` once per movie."""
-        movies, liked = concurrently(
+        tables = concurrently(
             store.movies.sparkSession,
             lambda: stage(_movie_inputs(store, (F.col("global_mean"), *movie_columns))),
-            lambda: stage(raters.liked()),
+            lambda: ShardedTable(raters.stats, "user_id"),
+            lambda: ShardedTable(raters.liked(), "user_id"),
         )
-        return cls(movies, raters.stats, liked)
+        return cls(*tables)
 
     def design(self, ratings: DataFrame) -> DataFrame:
         """The design row of every usable rating of a catalog movie.
@@ -90,12 +93,12 @@ class FrozenFeatures:
         """
         rows = trainable(ratings, self.movies)
         n_rows = F.col("count") + F.coalesce("n_rows", F.lit(0))
-        users = rows.groupBy("user_id").count().join(self.user_stats, "user_id", "left")
+        users = rows.groupBy("user_id").count().join(self.user_stats.shards_of(rows), "user_id", "left")
         users = stage(users.select("user_id", "user_mean_rating", n_rows.alias("n_rows")))
 
         # The new rows have no preference, so they are compared with their user's taste without changing it.
         new = lookup_join(rows, users.drop("n_rows"), "user_id", reused=True).withColumn("preference", F.lit(0.0))
-        history = lookup_join(self.liked, users, "user_id", "semi", reused=True)
+        history = lookup_join(self.liked.shards_of(users), users, "user_id", "semi", reused=True)
         both = new.unionByName(history, allowMissingColumns=True)
         scored = _as_design(with_centroid_similarity(both, "user_id", self.movies, users).where("preference = 0"))
         return scored.withColumns(

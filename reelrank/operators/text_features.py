@@ -81,15 +81,23 @@ def token_counts(movies: DataFrame, from_tags: DataFrame, stop_words: DataFrame)
     )
 
 
+def token_totals(counts: DataFrame) -> DataFrame:
+    """Per token: ``df``, the movies that have it, and ``total_tf``, its count in all of them."""
+    return counts.groupBy("token").agg(F.count("*").alias("df"), F.sum("tf").alias("total_tf"))
+
+
 def choose_vocabulary(
     counts: DataFrame, movies: DataFrame, settings: VocabularySettings = VocabularySettings()
 ) -> DataFrame:
     """The most frequent tokens that are widespread enough, numbered in code point order, with smoothed idf."""
+    return vocabulary_from_totals(token_totals(counts), movies, settings)
+
+
+def vocabulary_from_totals(totals: DataFrame, movies: DataFrame, settings: VocabularySettings) -> DataFrame:
+    """The vocabulary among the tokens of a table like that of ``token_totals``."""
     n_movies = movies.agg(F.count("*")).scalar()
     return (
-        counts.groupBy("token")
-        .agg(F.count("*").alias("df"), F.sum("tf").alias("total_tf"))
-        .where(F.col("df") >= settings.min_df)
+        totals.where(F.col("df") >= settings.min_df)
         .orderBy(F.desc("total_tf"), "token")
         .limit(settings.max_features)
         .select(

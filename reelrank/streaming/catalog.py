@@ -5,25 +5,30 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelrank.functions.text import genre_words
+from reelrank.operators.joins import lookup_join
 from reelrank.operators.text_features import (
     VocabularySettings,
-    choose_vocabulary,
     count_tokens,
     tag_tokens,
     token_counts,
+    token_totals,
+    vocabulary_from_totals,
 )
 from reelrank.runtime import concurrently
 from reelrank.sources.deliveries import FORMATS, judge_records, ledger_of, quarantine_of
 from reelrank.sources.scratch import stage
 from reelrank.streaming.base import StreamJob
-from reelrank.streaming.tables import AppendTable, SnapshotTable, UpsertTable
+from reelrank.streaming.tables import AppendTable, ShardedLog, SnapshotTable, UpsertTable
 
 
 class VocabularyJob(StreamJob):
     """Keeps each movie's word counts, and the vocabulary chosen from them, current as tags arrive.
 
-    All words are counted, so one that enters the vocabulary late brings its earlier occurrences along.
+    All words are counted, so one that enters the vocabulary late brings its earlier occurrences along. A batch
+    reads the totals of its own words only. The movies, stop words and settings must stay the same between starts.
     """
 
     def __init__(
@@ -37,14 +42,41 @@ class VocabularyJob(StreamJob):
         super().__init__(spark, folder)
         self._movies, self._stop_words, self._settings = movies, stop_words, settings
         self.tag_counts = UpsertTable(spark, self.path("tag_counts"), ["movie_id", "token"])
+        self.totals = ShardedLog(spark, self.path("token_totals"), "token", condense=_summed)
         self.vocabulary = SnapshotTable(spark, self.path("vocabulary"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return count_tokens(tag_tokens(stream))
+        tokens = tag_tokens(stream)
+        return count_tokens(tokens).unionByName(tokens.withColumnRenamed("tf", "added"), allowMissingColumns=True)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.tag_counts.upsert(batch, batch_id)
-        self.vocabulary.write(choose_vocabulary(self.token_counts(), self._movies, self._settings), batch_id)
+        changed = stage(batch.groupBy("movie_id", "token").agg(F.max("tf").alias("tf"), F.sum("added").alias("added")))
+        concurrently(
+            self.spark,
+            partial(self.tag_counts.upsert, changed.drop("added"), batch_id),
+            partial(self._update_vocabulary, changed, batch_id),
+        )
+
+    def _update_vocabulary(self, changed: DataFrame, batch_id: int) -> None:
+        growth = stage(self._growth(changed, with_genres=batch_id == 0))
+        self.totals.append(growth, batch_id)
+        # Totals only grow, so a word that is outside the vocabulary and didn't change cannot enter it.
+        contenders = _summed(self.totals.history(growth.select("token"), growth.schema, batch_id))
+        if (earlier := self.vocabulary.read_before(batch_id)) is not None:
+            contenders = contenders.unionByName(earlier.select(growth.columns).join(growth, "token", "anti"))
+        self.vocabulary.write(vocabulary_from_totals(contenders, self._movies, self._settings), batch_id)
+
+    def _growth(self, changed: DataFrame, with_genres: bool) -> DataFrame:
+        """What a batch adds to each word's totals. A word is new to a movie if all its occurrences have just come."""
+        words = changed.join(self._stop_words, F.col("token") == F.col("word"), "anti")
+        known = lookup_join(words, self._movies.select("movie_id", "genres"), "movie_id", like=changed)
+        in_genres = F.coalesce(F.array_contains(genre_words(F.col("genres")), F.col("token")), F.lit(False))
+        is_new = (F.col("tf") == F.col("added")) & ~in_genres
+        growth = known.select("token", is_new.cast("long").alias("df"), F.col("added").alias("total_tf"))
+        if with_genres:
+            no_tags = changed.drop("added").limit(0)
+            growth = growth.unionByName(token_totals(token_counts(self._movies, no_tags, self._stop_words)))
+        return _summed(growth)
 
     def token_counts(self) -> DataFrame:
         """The current counts of each catalog movie's tokens, those of its genres included."""
@@ -77,3 +109,7 @@ class CsvIngestJob(StreamJob):
 
     def result(self) -> DataFrame:
         return self.ledger.read()
+
+
+def _summed(growth: DataFrame) -> DataFrame:
+    return growth.groupBy("token").agg(F.sum("df").alias("df"), F.sum("total_tf").alias("total_tf"))

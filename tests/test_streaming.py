@@ -7,6 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reelrank.operators.shards import ShardedTable
+from reelrank.operators.text_features import VocabularySettings
 from reelrank.plans.dataset import Dataset
 from reelrank.queries.streams import stream_movie_stats
 from reelrank.sources.files import list_names
@@ -74,16 +76,12 @@ def test_resumed_ingest_holds_each_record_once(odd, resumed):
 
 
 def test_a_late_quit_withdraws_a_list(spark, odd_data, tmp_path):
-    schema, inbox = odd_data.session_answers.schema, f"{tmp_path}/inbox"
-    job = RecommendationRefreshJob(spark, f"{tmp_path}/job", odd_data.saved_ratings, odd_data.recommender)
-
-    def deliver(answers: list[tuple]):
-        spark.createDataFrame(answers, schema).coalesce(1).write.parquet(inbox, mode="append")
-        return job.catch_up(spark.readStream.schema(schema).parquet(inbox))
-
+    job = RecommendationRefreshJob(spark, str(tmp_path), odd_data.saved_ratings, odd_data.recommender)
+    schema = odd_data.session_answers.schema
     # The answers are made up.
-    assert deliver([(10 * movie, "Kim", "onboard", movie, str(1 + movie % 5)) for movie in range(1, 13)]).count() == 10
-    assert deliver([(35, " Kim", "onboard", 4, "q")]).isEmpty()
+    answers = [(10 * movie, "Kim", "onboard", movie, str(1 + movie % 5)) for movie in range(1, 13)]
+    assert deliver(job, answers, schema).count() == 10
+    assert deliver(job, [(35, " Kim", "onboard", 4, "q")], schema).isEmpty()
 
 
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, odd, odd_data, tmp_path):
@@ -114,6 +112,52 @@ def test_a_log_opens_only_the_shards_of_the_keys_asked_for_since_its_last_compac
     assert len(history.inputFiles()) == 2
 
 
+def deliver(job, rows: list[tuple], schema):
+    inbox = job.path("inbox")
+    job.spark.createDataFrame(rows, schema).coalesce(1).write.parquet(inbox, mode="append")
+    return job.catch_up(job.spark.readStream.schema(schema).parquet(inbox))
+
+
+def spoil_other_shards(spark, folder, key: str, value) -> None:
+    """Deliberately corrupt the shards of a log that don't hold ``value``, so that reading one fails."""
+    files = [str(file) for file in folder.rglob("*.parquet")]
+    holders = spark.read.parquet(*files).where(f"{key} = {value!r}").select("_metadata.file_path").collect()
+    needed = {path.split("/")[-2] for (path,) in holders}
+    others = [file for file in folder.rglob("*.parquet") if file.parent.name not in needed]
+    assert others
+    for file in others:
+        file.write_bytes(b"spoilt")
+
+
+def test_a_small_batch_of_votes_reads_only_the_state_of_its_users(spark, odd_data, tmp_path):
+    job, schema = ActiveInteractionsJob(spark, str(tmp_path), odd_data.movies, 3), odd_data.ratings.schema
+    job.users.compact_every = 2
+    assert deliver(job, [(user, 1, 4.0, 0) for user in range(50)], schema).isEmpty()
+    assert deliver(job, [(8, 2, 4.0, 1), (8, 2, 4.0, 1)], schema).count() == 3
+    assert deliver(job, [(7, 2, None, 2), (8, 3, 4.0, 2)], schema).count() == 4
+    spoil_other_shards(spark, tmp_path / "users", "user_id", 7)
+    released = rows_of(deliver(job, [(7, 3, 4.0, 3)], schema), "user_id", "movie_id")
+    assert released == [(7, 1), (7, 2), (7, 3), (8, 1), (8, 2), (8, 2), (8, 3)]
+
+
+def test_a_small_batch_of_tags_reads_only_the_totals_of_its_words(spark, odd_data, tmp_path):
+    movies = spark.createDataFrame([(1, "One", "Drama"), (2, "Two", None)], odd_data.movies.schema)
+    settings, schema = VocabularySettings(min_df=1, max_features=2), odd_data.tags.schema
+    job = VocabularyJob(spark, str(tmp_path), movies, odd_data.stop_words, settings)
+    tags = [(1, 1, "drama drama drama", 0), (1, 2, "noir noir heist slow funny", 0), (1, 3, "heist heist", 0)]
+    assert rows_of(deliver(job, tags, schema), "token", "df", "total_tf") == [("drama", 1, 4), ("noir", 1, 2)]
+    spoil_other_shards(spark, tmp_path / "token_totals", "token", "heist")
+    later = deliver(job, [(1, 1, "heist", 1), (1, 2, "heist", 1)], schema)
+    assert rows_of(later, "token", "df", "total_tf") == [("drama", 1, 4), ("heist", 2, 3)]
+
+
+def test_a_lookup_gets_all_rows_of_its_keys_and_few_others(spark):
+    table = ShardedTable(spark.range(400).selectExpr("id % 200 AS id", "id AS value"), "id")
+    found = rows_of(table.shards_of(spark.range(7, 8)))
+    assert {(7, 7), (7, 207)} <= set(found) and len(found) < 60
+    assert table.shards_of(spark.range(0)).isEmpty()
+
+
 def test_upserts_survive_compaction_and_repeated_batches(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), ["id"], compact_every=2)
     for batch_id in (0, 1, 2, 2, 3):
