@@ -12,11 +12,12 @@ import json
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.columns import let, restore, set_aside, text_of
+from reelrank.llm.columns import ROW, let, restore, set_aside, text_of
 from reelrank.operators.joins import lookup_join
 from reelrank.runtime import Limit
 from reelrank.sources.scratch import stage
@@ -24,7 +25,8 @@ from reelrank.sources.scratch import stage
 # A lexicon up to this size becomes part of the plan, and no text is shuffled. A larger one is joined.
 INLINE_TERMS = Limit("spark.reelrank.llm.inlineTerms", 100_000)
 
-_NO_TERMS = "-"
+# A term of a subset is one number: the subset above this many bits of the term's hash. So is a subset's signature.
+_HASH_BITS = 32
 _TERMS_PER_PAGE = 4
 
 
@@ -34,13 +36,14 @@ class IMatch:
 
     The lexicon has the terms whose ``ln(documents / documents with the term)`` lies from ``min_idf`` to
     ``max_idf``. It therefore cannot exceed ``exp(max_idf)`` times the distinct terms of an average document,
-    whatever the size of the corpus. For each ``n`` in ``thinning``, a subset keeps one term in ``n``. A text with
-    fewer than ``min_terms`` lexicon terms is signed with all its terms, so that short texts don't all look alike.
+    whatever the size of the corpus. For each ``n`` in ``deals``, the lexicon is dealt at random to ``n`` subsets.
+    A text with fewer than ``min_terms`` lexicon terms is signed with all its terms, so that short texts don't all
+    look alike.
     """
 
     min_idf: float = math.log(10)
     max_idf: float = math.log(1_000)
-    thinning: tuple[int, ...] = (2, 2, 4, 4, 8, 8, 8, 16, 16, 16, 32, 32, 32, 64, 64)
+    deals: tuple[int, ...] = (8, 128)
     min_terms: int = 5
     seed: int = 0
 
@@ -61,29 +64,34 @@ def with_fingerprints(
 ) -> DataFrame:
     """Add the fingerprint of the column ``text`` as ``name``, which replaces a column of that name.
 
-    A fingerprint is its signatures in hexadecimal, joined by colons, with ``-`` for a subset that has none of
-    the text's terms. It depends on the whole text and nothing else, so every row is returned, ids may be null or
-    repeated, and equal texts get equal fingerprints. A null text counts as empty.
+    A fingerprint is its signatures in hexadecimal, joined by colons: that of the whole lexicon, and then that of
+    each subset with any of the text's terms, led by the subset's number. It depends on the whole text and nothing
+    else, so every row is returned, ids may be null or repeated, and equal texts get equal fingerprints. A null
+    text counts as empty.
     """
     rows = _with_lexicon_terms(set_aside(docs, terms=_distinct_terms(text_of(text))), lexicon)
     chosen = F.coalesce(let(F.col("known"), lambda known: F.when(F.size(known) >= imatch.min_terms, known)), "terms")
     hashes = F.transform(F.sort_array(chosen), lambda term: F.xxhash64(term, F.lit(imatch.seed)))
-
-    def signatures(terms: Column) -> Column:
-        thinned = (_subset_signature(terms, number, one_in) for number, one_in in enumerate(imatch.thinning))
-        return F.concat_ws(":", _signature(terms), *thinned)
-
-    return restore(rows, **{name: let(hashes, signatures)})
+    deals = list(zip(accumulate(imatch.deals, initial=1), imatch.deals))
+    dealt = F.sort_array(F.concat(F.array().cast("array<long>"), *(_deal(F.col("hashes"), *deal) for deal in deals)))
+    rows = _computed_once(_computed_once(rows, hashes=hashes), whole=F.xxhash64("hashes"), dealt=dealt)
+    rows = rows.withColumn("bounds", _subset_bounds(F.col("dealt")))
+    signatures = F.lpad(F.hex("whole"), 16, "0"), _subset_signatures(F.col("dealt"), F.col("bounds"))
+    return restore(rows, **{name: F.concat_ws(":", *signatures)})
 
 
 def likeness(one: Column, other: Column) -> Column:
     """The share of equal signatures in two fingerprints, among the subsets in which either text has a term."""
 
-    def agreement(a: Column, b: Column) -> Column:
-        return F.when((a != _NO_TERMS) | (b != _NO_TERMS), a == b)
+    def subsets(signatures: Column) -> Column:
+        numbered = F.slice(signatures, 2, F.size(signatures))
+        return F.transform(numbered, lambda signature: F.left(signature, F.length(signature) - _HASH_BITS // 4))
 
-    votes = F.array_compact(F.zip_with(F.split(one, ":"), F.split(other, ":"), agreement))
-    return let(votes, lambda cast: F.size(F.array_remove(cast, False)) / F.size(cast))
+    def share(both: Column) -> Column:
+        n_subsets = 1 + F.size(F.array_union(subsets(both[0]), subsets(both[1])))
+        return F.size(F.array_intersect(both[0], both[1])) / n_subsets
+
+    return let(F.array(F.split(one, ":"), F.split(other, ":")), share)
 
 
 def _distinct_terms(text: Column) -> Column:
@@ -109,10 +117,35 @@ def _is_listed(lexicon: DataFrame, n_terms: int) -> Callable[[Column], Column]:
     return lambda term: F.array_contains(listed[F.pmod(F.xxhash64(term), len(pages)).cast("int")], F.xxhash64(term))
 
 
-def _signature(terms: Column) -> Column:
-    return F.lpad(F.hex(F.xxhash64(terms)), 16, "0")
+def _computed_once(rows: DataFrame, **working: Column) -> DataFrame:
+    """The rows with other working columns. The optimizer cannot copy a generator's work into a later lambda."""
+    return rows.select(ROW, F.inline(F.array(F.struct(*(column.alias(name) for name, column in working.items())))))
+
+
+def _numbered(subset: Column, code: Column) -> Column:
+    return F.shiftleft(subset, _HASH_BITS) + F.shiftrightunsigned(code, 64 - _HASH_BITS)
+
+
+def _subset_at(dealt: Column, place: Column) -> Column:
+    return F.shiftright(F.get(dealt, place), _HASH_BITS)
+
+
+def _deal(terms: Column, first: int, n_subsets: int) -> Column:
+    """Each term with its subset, which is numbered from ``first``. A sort then brings each subset together."""
+    return F.transform(terms, lambda term: _numbered(first + F.pmod(F.xxhash64(term, F.lit(first)), n_subsets), term))
+
+
+def _subset_bounds(dealt: Column) -> Column:
+    places = F.sequence(F.lit(0), F.size(dealt))
+    return F.filter(places, lambda place: ~_subset_at(dealt, place).eqNullSafe(_subset_at(dealt, place - 1)))
+
+
+def _subset_signatures(dealt: Column, bounds: Column) -> Column:
+    """The signature of the terms from each bound to the next, and null for the last bound."""
 
+    def signature(start: Column, end: Column) -> Column:
+        # A slice would copy the whole array for each subset.
+        own = F.transform(F.sequence(start, end - 1), lambda place: dealt[place])
+        return F.hex(_numbered(_subset_at(dealt, start), F.xxhash64(own)))
 
-def _subset_signature(terms: Column, number: int, one_in: int) -> Column:
-    subset = F.filter(terms, lambda term: F.xxhash64(term, F.lit(number)) % one_in == 0)
-    return let(subset, lambda kept: F.when(F.size(kept) > 0, _signature(kept)).otherwise(_NO_TERMS))
+    return F.zip_with(bounds, F.slice(bounds, 2, F.size(bounds)), signature)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.llm.fingerprints import IMatch, fit_lexicon, likeness, with_fingerprints
+from reelrank.sources.scratch import stage
 from tests.llm.corpus import calls_python, prose, table
 from tests.support import rows_of
 
@@ -36,7 +37,8 @@ def lexicon(spark):
 
 @pytest.fixture(scope="module")
 def fingerprints(spark, lexicon):
-    return dict(rows_of(with_fingerprints(table(spark, enumerate(_TEXTS)), lexicon), "doc_id", "fingerprint"))
+    docs = stage(table(spark, enumerate(_TEXTS)))
+    return dict(rows_of(with_fingerprints(docs, lexicon), "doc_id", "fingerprint"))
 
 
 def test_lexicon_is_the_band_of_inverse_document_frequencies(lexicon):
@@ -57,7 +59,7 @@ def test_likeness_falls_with_the_size_of_an_edit(spark, fingerprints):
     pairs = [*((n, fingerprints[0], fingerprints[n]) for n in range(1, 5)), (5, empty, empty)]
     compared = table(spark, pairs, "n int, a string, b string").select("n", likeness(F.col("a"), F.col("b")).alias("x"))
     reordered, trimmed, halved, unrelated, both_empty = (value for _, value in rows_of(compared))
-    assert 1 == reordered == both_empty >= trimmed > halved >= unrelated == 0
+    assert 1 == reordered == both_empty >= trimmed > halved > unrelated == 0
 
 
 def test_a_joined_lexicon_gives_the_same_fingerprints_to_odd_rows(narrow_spark, lexicon, fingerprints, capsys):
