@@ -11,11 +11,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.columns import let, restore, set_aside
 from reelrank.llm.running_totals import RunningTotals
+from reelrank.operators.joins import lookup_join
 from reelrank.operators.ranking import with_position
 from reelrank.sources.scratch import stage
 
@@ -65,6 +67,24 @@ def training_order(docs: DataFrame, schedule: DataFrame, mix: Mix = Mix(), size:
     return restore(uses.orderBy("position", "lot"))
 
 
+def with_stored_position(docs: DataFrame) -> DataFrame:
+    """Add ``position``: the share of rows that precede a row in its Parquet files, taken in the order of their names.
+
+    That recovers a ``training_order`` that was written without its positions. Rows that are not read straight
+    from files have no order, so their position is null. A column of that name is replaced.
+    """
+    try:
+        origin = docs.metadataColumn("_metadata")
+        rows = set_aside(docs, file=origin["file_path"], index=origin["row_index"])
+    except AnalysisException:
+        return restore(set_aside(docs), position=F.lit(None).cast("double"))
+    # These windows see one row per file.
+    before = F.sum("count").over(Window.orderBy("file")) - F.col("count")
+    n_rows = F.sum("count").over(Window.partitionBy())
+    files = stage(rows.groupBy("file").count().select("file", before.alias("before"), n_rows.alias("n_rows")))
+    return restore(lookup_join(rows, files, "file"), position=(F.col("before") + F.col("index")) / F.col("n_rows"))
+
+
 def _positioned(docs: DataFrame, schedule: DataFrame, mix: Mix, size: Column | None = None) -> DataFrame:
     weight = F.greatest((F.col("size") if size is None else size).cast("long"), F.lit(0))
     rows = set_aside(docs, key=F.col("source").cast("string"), weight=weight, id=F.col("doc_id"))

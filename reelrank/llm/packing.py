@@ -16,30 +16,43 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.batches import arrow_schema
 from reelrank.llm.columns import restore, set_aside
-from reelrank.llm.packing_plan import Pattern, plan_sequences
+from reelrank.llm.packing_plan import Pattern, in_phases, plan_sequences
 from reelrank.llm.running_totals import RunningTotals
 from reelrank.sources.scratch import stage
 
 _RUN_FIELDS = "key long, first_number long, end_number long, per_sequence long, first_sequence long, first_offset long"
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, identity: Sequence[str] = ("doc_id", "piece")) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame,
+    capacity: int,
+    identity: Sequence[str] = ("doc_id", "piece"),
+    position: str | None = None,
+    n_phases: int = 16,
+) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to every row of ``pieces``, replacing columns of those names.
 
     Sequences are numbered from 0, hold at most ``capacity`` tokens and have no gaps. The column ``length`` must
     lie from 1 to ``capacity``; anything else raises ``ValueError``. Pieces of equal length take their places in the
     order of a hash of the ``identity`` columns, which may be null, so reruns agree. Repeated rows are each placed.
+
+    ``position`` may name a column with each piece's time in training, from 0 to 1. The sequences are then numbered
+    in ``n_phases`` phases, of which the first holds the earliest pieces of every length, and so on. That costs no
+    further sequence. A piece whose position is null may land in any phase.
     """
-    pieces = stage(pieces)
-    rows = set_aside(pieces, key=F.col("length").cast("long"), weight=F.lit(1), lot=F.xxhash64(*identity))
+    pieces, lot = stage(pieces), F.xxhash64(*identity)
+    if position is not None:
+        lot = F.coalesce(_led_by(F.col(position), lot), lot)
+    rows = set_aside(pieces, key=F.col("length").cast("long"), weight=F.lit(1), lot=lot)
     numbers = RunningTotals(rows)
     valid_length = F.when(F.col("key").between(1, capacity), F.col("key"))
     histogram = dict(numbers.per_key().groupBy(valid_length).agg(F.sum("total")).collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}.")
 
-    # The plan has a few patterns per length, so the capacity bounds this table.
-    runs = pa.Table.from_pylist(list(_runs(plan_sequences(histogram, capacity))), arrow_schema(_RUN_FIELDS))
+    # The plan has a few patterns per length and phase, so the settings bound this table.
+    plan = in_phases(plan_sequences(histogram, capacity), 1 if position is None else n_phases)
+    runs = pa.Table.from_pylist(list(_runs(plan)), arrow_schema(_RUN_FIELDS))
     placed = (
         numbers.per_row()
         .join(F.broadcast(pieces.sparkSession.createDataFrame(runs)), "key")
@@ -66,6 +79,12 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _led_by(position: Column, lot: Column) -> Column:
+    """A lot whose upper half grows with ``position``, over the whole range of lots."""
+    step = F.when(position >= 1, 2**32 - 1).when(position < 0, 0).otherwise(F.floor(position * 2**32))
+    return F.shiftleft(step - 2**31, 32) + F.shiftrightunsigned(lot, 32)
+
+
 def _runs(patterns: list[Pattern]) -> Iterator[dict[str, int]]:
     """For each length of each pattern, which of that length's numbered pieces it takes and where it puts them."""
     used, first_sequence = Counter(), 0

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left, insort
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
@@ -63,6 +63,24 @@ def best_fit(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     return patterns
 
 
+def in_phases(patterns: list[Pattern], n_phases: int) -> list[Pattern]:
+    """The same sequences, ordered as ``n_phases`` phases that each take about an equal share of every length."""
+    phases: list[list[Pattern]] = [[] for _ in range(n_phases)]
+    surplus = defaultdict(lambda: np.zeros(n_phases, np.int64))
+    sizes = np.zeros(n_phases, np.int64)
+    for pieces, n_sequences in patterns:
+        each, rest = divmod(n_sequences, n_phases)
+        extra = np.zeros(n_phases, np.int64)
+        extra[np.lexsort([sizes, sum(surplus[length] for length in pieces)])[:rest]] = 1
+        sizes += extra
+        for length, count in pieces.items():
+            surplus[length] += count * extra
+        for phase, share in zip(phases, (each + extra).tolist()):
+            if share:
+                phase.append(Pattern(pieces, share))
+    return [pattern for phase in phases for pattern in phase]
+
+
 class _SumIndex:
     """The pieces not yet placed. ``ways[k][total]`` counts the ways to add ``k`` available lengths up to a total."""
 

@@ -39,9 +39,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(join_path(folder, f"{name}.parquet"))
 
 
-def document_pieces(docs: DataFrame) -> DataFrame:
+def document_pieces(docs: DataFrame, *kept: str) -> DataFrame:
     """The token pieces of documents, by the byte-level tokenizer in the folder that ``TOKENIZER_DIR`` names."""
-    return token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), SEQUENCE_TOKENS, END_ID)
+    return token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), SEQUENCE_TOKENS, END_ID, kept)
 
 
 def is_held_out() -> Column:

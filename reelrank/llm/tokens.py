@@ -5,7 +5,7 @@ from __future__ import annotations
 import codecs
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
 
@@ -31,13 +31,15 @@ _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_SYMBOLS = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id: int) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_path: str, max_length: int, end_id: int, kept: Sequence[str] = ()
+) -> DataFrame:
     """``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` (little-endian, 32 bits each) of every piece.
 
     A document is its token ids followed by ``end_id``, so a null or empty text is that id alone. Only a document
     above ``max_length`` is cut: into full pieces, of which the first may be shorter. Every row is a document,
-    also a repeated one or one without an id. Other columns are ignored. The tokenizer file is read once and
-    sent with the job.
+    also a repeated one or one without an id. Its pieces get its columns ``kept``, and others are ignored. The
+    tokenizer file is read once and sent with the job.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
@@ -50,10 +52,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id:
         return {"pieces": [cut(ids) for ids in encode(Tokenizer.from_str(definition), texts)]}
 
     fields = "pieces array<struct<start: long, ids: binary>>"
-    encoded = with_text_fields(docs.select("doc_id", "text"), tokenize, fields, _SHARED_BYTES)
-    pieces = encoded.select("doc_id", F.posexplode("pieces").alias("piece", "cut"))
+    encoded = with_text_fields(docs.select("doc_id", "text", *kept), tokenize, fields, _SHARED_BYTES)
+    pieces = encoded.select("doc_id", *kept, F.posexplode("pieces").alias("piece", "cut"))
     length = (F.length("cut.ids") / ID_TYPE.itemsize).cast("long")
-    return pieces.select("doc_id", "piece", "cut.start", length.alias("length"), "cut.ids")
+    return pieces.select("doc_id", "piece", "cut.start", length.alias("length"), "cut.ids", *kept)
 
 
 def encode(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:

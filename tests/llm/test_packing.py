@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from reelrank.llm.packing import assemble_sequences, pack_pieces
-from reelrank.llm.packing_plan import best_fit, plan_sequences
+from reelrank.llm.packing_plan import best_fit, in_phases, plan_sequences
 from reelrank.llm.queries import TOKENIZER_FILE, packed_documents
 from reelrank.llm.tokens import ID_TYPE, encode, token_pieces
 from tests.llm.corpus import DOCUMENTS, prose, table, write_folder
@@ -121,3 +121,14 @@ def test_no_documents_give_no_pieces_and_impossible_lengths_are_refused(spark, t
     assert packed_documents(spark, write_folder(tmp_path, documents=([], DOCUMENTS))).isEmpty()
     with pytest.raises(ValueError, match="3 pieces have no length from 1 to 8"):
         pack_pieces(table(spark, [(None,), (0,), (9,), (8,)], "length long"), 8, ["length"])
+
+
+@settings(deadline=None)
+@given(st.dictionaries(st.integers(1, 40), st.integers(1, 200)), st.integers(1, 20))
+def test_phases_hold_the_same_sequences(histogram, n_phases):
+    def sequences(patterns) -> Counter:
+        return Counter(frozenset(pieces.items()) for pieces, n_sequences in patterns for _ in range(n_sequences))
+
+    plan = plan_sequences(histogram, 40)
+    assert sequences(in_phases(plan, n_phases)) == sequences(plan)
+    assert in_phases(plan, 1) == plan
