@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm.columns import text_of, word_count
-from reelrank.llm.curriculum import ramp_schedule, training_order
+from reelrank.llm.curriculum import ramp_schedule, training_order, with_stored_position
 from reelrank.llm.minhash import MinHash
 from reelrank.llm.near_duplicates import drop_near_duplicates
 from reelrank.llm.packing import pack_pieces
@@ -52,9 +52,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token pieces of every row, with their ids and their places in sequences. An empty text is one end token."""
-    pieces = document_pieces(docs)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
+    """The token pieces of every row, with their ids and their places in sequences. An empty text is one end token.
+
+    Sequences are numbered in phases that follow the order in which the documents are stored: that of the mix.
+    """
+    pieces = document_pieces(with_stored_position(docs), "position")
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS, position="position")
 
 
 STAGES = [
