@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter
+from statistics import correlation
 
 import corpus_pipeline
-from reelrank.llm.queries import read_table
+from reelrank.llm.queries import SEQUENCE_TOKENS, read_table
 from reelrank.sources.scratch import stage
-from tests.llm.corpus import LABELS, prose, write_folder
+from tests.llm.corpus import LABELS, prose, table, write_folder
 
 _FIELDS = "doc_id long, text string, source string, n_chars long, size string, score string, row string"
 
@@ -34,5 +35,19 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert Counter(row.doc_id for row in results[4] if row.piece == 0) == mixed
 
 
+def test_sequences_follow_the_stored_order_and_are_no_more_for_it(spark):
+    # With the end token, these texts make pieces that fill a sequence two by two.
+    texts = [" a" * (length - 1) for length in (300, SEQUENCE_TOKENS - 300, 500, SEQUENCE_TOKENS - 500)]
+    docs = table(spark, [(doc_id, texts[doc_id % 4]) for doc_id in range(280)], clashing="position file _metadata")
+    stored = stage(docs.repartitionByRange(3, "doc_id").sortWithinPartitions("doc_id"))
+    ordered, unordered = (corpus_pipeline.pack_sequences(spark, rows, "").collect() for rows in (stored, docs))
+
+    assert {row.doc_id: row.position for row in ordered} == {doc_id: doc_id / 280 for doc_id in range(280)}
+    assert correlation([row.doc_id for row in ordered], [row.sequence_id for row in ordered]) > 0.98
+    assert {row.position for row in unordered} == {None}
+    assert {row.sequence_id for row in ordered} == {row.sequence_id for row in unordered} == set(range(140))
+    assert len({(row.sequence_id, row.offset) for row in ordered}) == 280
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(tmp_path, documents=([], _FIELDS), labels=([], LABELS))).isEmpty()
