@@ -12,7 +12,6 @@ import json
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,14 +35,15 @@ class IMatch:
 
     The lexicon has the terms whose ``ln(documents / documents with the term)`` lies from ``min_idf`` to
     ``max_idf``. It therefore cannot exceed ``exp(max_idf)`` times the distinct terms of an average document,
-    whatever the size of the corpus. For each ``n`` in ``deals``, the lexicon is dealt at random to ``n`` subsets.
+    whatever the size of the corpus. It has ``n_subsets`` disjoint random subsets, each with one term in ``one_in``.
     A text with fewer than ``min_terms`` lexicon terms is signed with all its terms, so that short texts don't all
     look alike.
     """
 
     min_idf: float = math.log(10)
     max_idf: float = math.log(1_000)
-    deals: tuple[int, ...] = (8, 128)
+    n_subsets: int = 40
+    one_in: int = 128
     min_terms: int = 5
     seed: int = 0
 
@@ -71,10 +71,9 @@ def with_fingerprints(
     """
     rows = _with_lexicon_terms(set_aside(docs, terms=_distinct_terms(text_of(text))), lexicon)
     chosen = F.coalesce(let(F.col("known"), lambda known: F.when(F.size(known) >= imatch.min_terms, known)), "terms")
-    hashes = F.transform(F.sort_array(chosen), lambda term: F.xxhash64(term, F.lit(imatch.seed)))
-    deals = list(zip(accumulate(imatch.deals, initial=1), imatch.deals))
-    dealt = F.sort_array(F.concat(F.array().cast("array<long>"), *(_deal(F.col("hashes"), *deal) for deal in deals)))
-    rows = _computed_once(_computed_once(rows, hashes=hashes), whole=F.xxhash64("hashes"), dealt=dealt)
+    hashes = F.sort_array(F.transform(chosen, lambda term: F.xxhash64(term, F.lit(imatch.seed))))
+    rows = _computed_once(rows, hashes=hashes)
+    rows = _computed_once(rows, whole=F.xxhash64("hashes"), dealt=_deal(F.col("hashes"), imatch))
     rows = rows.withColumn("bounds", _subset_bounds(F.col("dealt")))
     signatures = F.lpad(F.hex("whole"), 16, "0"), _subset_signatures(F.col("dealt"), F.col("bounds"))
     return restore(rows, **{name: F.concat_ws(":", *signatures)})
@@ -130,9 +129,10 @@ def _subset_at(dealt: Column, place: Column) -> Column:
     return F.shiftright(F.get(dealt, place), _HASH_BITS)
 
 
-def _deal(terms: Column, first: int, n_subsets: int) -> Column:
-    """Each term with its subset, which is numbered from ``first``. A sort then brings each subset together."""
-    return F.transform(terms, lambda term: _numbered(first + F.pmod(F.xxhash64(term, F.lit(first)), n_subsets), term))
+def _deal(terms: Column, imatch: IMatch) -> Column:
+    """The terms that are in a subset, each led by its number, and sorted so that each subset stands together."""
+    members = F.filter(terms, lambda term: F.pmod(term, imatch.one_in) < imatch.n_subsets)
+    return F.sort_array(F.transform(members, lambda term: _numbered(1 + F.pmod(term, imatch.one_in), term)))
 
 
 def _subset_bounds(dealt: Column) -> Column:
