@@ -183,6 +183,7 @@ def test_saved_profiles_have_one_layout_at_every_size(cramped_spark, tmp_path):
 def test_the_records_of_a_large_file_with_line_breaks_are_spread(spark, tmp_path):
     session = spark.newSession()
     session.conf.set(UNSPLIT_FILE_BYTES.name, 1_000)
+    session.conf.set("spark.sql.shuffle.partitions", 4)
     records = "".join(f'1,{movie},"two\nlines",5\n' for movie in range(200))
     folder = write_files(tmp_path, {"tags.csv": f"userId,movieId,tag,timestamp\n{records}"})
     tags = SourceTables(session, folder).tags
