@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from reelrank.runtime import shuffle_partitions
 from reelrank.sources.scratch import stage
@@ -46,10 +46,10 @@ def lookup_join(
     return stage(joined) if reused else joined
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, found: pa.Table) -> DataFrame:
-    if not found.num_rows:
+def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, found: DataFrame | None) -> DataFrame:
+    if found is None:
         return facts.join(lookup, keys, how)
-    frequent = F.broadcast(facts.sparkSession.createDataFrame(found))
+    frequent = F.broadcast(found)
     n_salts = F.coalesce("_n_salts", F.lit(1))
     hashable = [name for name, kind in facts.dtypes if "map<" not in kind]
     # The partition id separates even exact copies of a row.
@@ -59,10 +59,18 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str,
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt", "_n_salts")
 
 
-def _frequent_keys(keys: DataFrame) -> pa.Table:
-    """The keys that fill more than one piece, with their ``_n_salts``. There are fewer of them than pieces."""
+def _frequent_keys(keys: DataFrame) -> DataFrame | None:
+    """The keys that fill more than one piece, if any, with their ``_n_salts``. There are fewer of them than pieces."""
     n_pieces = _PIECES_PER_PARTITION * shuffle_partitions(keys.sparkSession)
     counts = keys.sample(_PROBED_SHARE, seed=0).groupBy(keys.columns).count()
     piece = F.greatest(counts.agg(F.sum("count")).scalar() / n_pieces, F.lit(_MIN_PROBED_PIECE))
     n_salts = F.ceil(F.col("count") / piece).cast("int").alias("_n_salts")
-    return counts.select(*keys.columns, n_salts).where("_n_salts > 1").toArrow()
+    frequent = counts.select(*keys.columns, n_salts).where("_n_salts > 1")
+    listed = ",".join(text for (text,) in frequent.select(F.to_json(F.struct("*"))).collect())
+    if not listed:
+        return None
+    # As a constant of the plan, the keys are the same for both sides of the join and for every retry.
+    rows = F.inline(F.from_json(F.lit(f"[{listed}]"), ArrayType(frequent.schema)))
+    # Keys that JSON cannot tell apart, such as close timestamps, must not multiply the rows that they meet.
+    constant = keys.sparkSession.range(1, numPartitions=1).select(rows)
+    return constant.groupBy(keys.columns).agg(F.max("_n_salts").alias("_n_salts"))
