@@ -8,7 +8,6 @@ edit that its signature is likely to survive. Only built-in functions are used.
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -109,11 +108,13 @@ def _with_lexicon_terms(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def _is_listed(lexicon: DataFrame, n_terms: int) -> Callable[[Column], Column]:
     """A test for the terms of a small lexicon. One text that folds into a constant plans far cheaper than a list."""
-    pages: list[list[int]] = [[] for _ in range(n_terms // _TERMS_PER_PAGE + 1)]
-    for code in lexicon.select(F.xxhash64("term")).toArrow()[0].to_pylist():
-        pages[code % len(pages)].append(code)
-    listed = F.from_json(F.lit(json.dumps(pages, separators=(",", ":"))), "array<array<long>>")
-    return lambda term: F.array_contains(listed[F.pmod(F.xxhash64(term), len(pages)).cast("int")], F.xxhash64(term))
+    n_pages = n_terms // _TERMS_PER_PAGE + 1
+    codes = lexicon.select(F.pmod(F.xxhash64("term"), n_pages).alias("page"), F.xxhash64("term").alias("code"))
+    blanks = lexicon.sparkSession.range(n_pages, numPartitions=1).withColumn("code", F.lit(None))
+    pages = codes.union(blanks).groupBy("page").agg(F.collect_list("code").alias("codes"))
+    (book,) = pages.agg(F.to_json(F.sort_array(F.collect_list(F.struct("page", "codes")))["codes"])).first()
+    listed = F.from_json(F.lit(book), "array<array<long>>")
+    return lambda term: F.array_contains(listed[F.pmod(F.xxhash64(term), n_pages).cast("int")], F.xxhash64(term))
 
 
 def _computed_once(rows: DataFrame, **working: Column) -> DataFrame:
