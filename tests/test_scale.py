@@ -49,6 +49,13 @@ def test_salted_join_equals_a_plain_join(shuffling_spark, how):
     assert_same_rows(lookup_join(facts, lookup, "key", how), facts.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("key", ["concat('é\"', nullif(n, 1))", "unhex(sha(string(n)))", "timestamp_micros(n)"])
+def test_frequent_keys_of_any_type_are_joined_once(shuffling_spark, key):
+    facts = shuffling_spark.range(3_000).selectExpr("id % 3 AS n", "id").selectExpr(f"{key} AS key", "id")
+    lookup = shuffling_spark.range(3).toDF("n").selectExpr(f"{key} AS key", "n")
+    assert_same_rows(lookup_join(facts, lookup, "key").drop("key"), facts.join(lookup, "key").drop("key"))
+
+
 @pytest.mark.parametrize("fact", ["id", "0"], ids=["distinct rows", "exact copies"])
 def test_salted_join_spreads_a_key_with_half_of_the_rows(shuffling_spark, fact):
     facts = shuffling_spark.range(0, 32_000, 1, 32).selectExpr("if(id % 2 = 0, 0, id) AS key", f"{fact} AS fact")
