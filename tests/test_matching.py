@@ -49,6 +49,11 @@ class Problem:
         pairs = pairs.sort_values(["key", "score", "votes", "movie_id"], ascending=[True, False, False, True])
         return pairs.assign(rank=pairs.groupby("key").cumcount() + 1)
 
+    def rank_in_one_task(self, k: int, shortlisting: Shortlisting | None = None) -> pd.DataFrame:
+        excluded = pa.array([np.flatnonzero(row) for row in self.excluded], pa.list_(pa.int64()))
+        asked = self.query_table().append_column("excluded", excluded)
+        return BlockRanker("key", k, self.gain, ("votes",), shortlisting)(asked, self.movie_table()).to_pandas()
+
     def solve(self, spark, k: int, shortlisting: Shortlisting | None = None, both_ways: bool = False) -> pd.DataFrame:
         excluded = spark.createDataFrame(pa.table(list(np.nonzero(self.excluded)), ["key", "movie_id"]))
         vectors = spark.createDataFrame(self.query_table())
@@ -91,10 +96,25 @@ def test_a_long_vector_that_is_repeated_very_often_needs_little_memory():
 @given(st.integers(0, 999), st.integers(1, 60), st.integers(1, 60), st.integers(1, 90), st.sampled_from([1.2, 0, -0.7]))
 def test_a_task_ranks_its_block_exactly(seed, n_queries, n_movies, n_terms, gain):
     problem = Problem(seed, n_queries, n_movies, n_terms, gain)
-    excluded = pa.array([np.flatnonzero(row) for row in problem.excluded], pa.list_(pa.int64()))
-    asked = problem.query_table().append_column("excluded", excluded)
-    lists = BlockRanker("key", 5, gain, ("votes",), None)(asked, problem.movie_table())
-    assert entries(lists.to_pandas()) == entries(problem.all_pairs().query("rank <= 5"))
+    assert entries(problem.rank_in_one_task(5)) == entries(problem.all_pairs().query("rank <= 5"))
+
+
+@pytest.mark.parametrize("prior_scale", [0, 1])
+@pytest.mark.parametrize(("n_movies", "n_terms"), [(10_000, 25), (20_000, 300)])
+def test_shortlists_find_the_best_movies_when_terms_are_crowded(n_movies, n_terms, prior_scale):
+    problem = Problem(5, 80, n_movies, n_terms, 1.0)
+    problem.prior *= prior_scale
+    exact = problem.all_pairs().query("rank <= 6")
+    assert share_of_good_rows(problem.rank_in_one_task(6, Shortlisting()), exact, "key", "score") > 0.9
+
+
+@settings(deadline=None, database=None)
+@given(st.integers(0, 999), st.integers(1, 60), st.integers(1, 40), st.integers(1, 9), st.integers(0, 6))
+def test_a_task_fills_its_shortlists_under_any_settings(seed, n_movies, n_terms, champions, crowded):
+    problem = Problem(seed, 12, n_movies, n_terms, 1.0)
+    lists = problem.rank_in_one_task(5, Shortlisting(champions=champions, crowded=crowded))
+    exact = problem.all_pairs().query("rank <= 5")
+    assert [entry[:2] for entry in entries(lists)] == [entry[:2] for entry in entries(exact)]
 
 
 @pytest.mark.parametrize("gain", [0.8, -0.8])
@@ -126,7 +146,7 @@ def test_one_pass_over_many_blocks_ranks_both_ways(cramped_spark):
 
 
 @pytest.mark.parametrize(
-    ("n_movies", "shortlisting"), [(3000, Shortlisting()), (150, Shortlisting(champions=3, block_movies=12))]
+    ("n_movies", "shortlisting"), [(5000, Shortlisting()), (150, Shortlisting(champions=3, block_movies=12))]
 )
 def test_shortlists_are_full_truly_scored_mostly_right_and_alike_anywhere(spark, cramped_spark, n_movies, shortlisting):
     problem = Problem(2, 80, n_movies, 25, 1.0)
