@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,15 +35,14 @@ class IMatch:
 
     The lexicon has the terms whose ``ln(documents / documents with the term)`` lies from ``min_idf`` to
     ``max_idf``. It therefore cannot exceed ``exp(max_idf)`` times the distinct terms of an average document,
-    whatever the size of the corpus. It has ``n_subsets`` disjoint random subsets, each with one term in ``one_in``.
-    A text with fewer than ``min_terms`` lexicon terms is signed with all its terms, so that short texts don't all
-    look alike.
+    whatever the size of the corpus. For each ``n`` in ``deals``, the whole lexicon is dealt at random to ``n``
+    subsets, so every term is in one subset of each deal. A text with fewer than ``min_terms`` lexicon terms is signed
+    with all its terms, so that short texts don't all look alike.
     """
 
     min_idf: float = math.log(10)
     max_idf: float = math.log(1_000)
-    n_subsets: int = 40
-    one_in: int = 128
+    deals: tuple[int, ...] = (8, 128)
     min_terms: int = 5
     seed: int = 0
 
@@ -131,9 +131,13 @@ def _subset_at(dealt: Column, place: Column) -> Column:
 
 
 def _deal(terms: Column, imatch: IMatch) -> Column:
-    """The terms that are in a subset, each led by its number, and sorted so that each subset stands together."""
-    members = F.filter(terms, lambda term: F.pmod(term, imatch.one_in) < imatch.n_subsets)
-    return F.sort_array(F.transform(members, lambda term: _numbered(1 + F.pmod(term, imatch.one_in), term)))
+    """Every term once for each deal, led by its subset's number, and sorted so that each subset stands together."""
+
+    def to_subsets(first: int, count: int) -> Column:
+        return F.transform(terms, lambda term: _numbered(first + F.pmod(F.xxhash64(term, F.lit(first)), count), term))
+
+    deals = map(to_subsets, accumulate(imatch.deals, initial=1), imatch.deals)
+    return F.sort_array(F.concat(F.array().cast("array<long>"), *deals))
 
 
 def _subset_bounds(dealt: Column) -> Column:

@@ -62,6 +62,19 @@ def test_likeness_falls_with_the_size_of_an_edit(spark, fingerprints):
     assert 1 == reordered == both_empty >= trimmed > halved > unrelated == 0
 
 
+def test_every_lexicon_term_is_signed_in_a_wide_and_in_a_thin_subset(lexicon):
+    signed = with_fingerprints(lexicon.select(F.col("term").alias("text")), lexicon)
+    assert {fingerprint.count(":") for (fingerprint,) in rows_of(signed, "fingerprint")} == {2}
+
+
+def test_short_texts_that_differ_in_one_term_are_still_alike(spark, lexicon):
+    known = [term for term, _ in rows_of(lexicon)]
+    pairs = [(" ".join(known[n : n + 5]), " ".join(known[n + 1 : n + 6])) for n in range(200)]
+    signed = with_fingerprints(table(spark, pairs, "text string, edited string"), lexicon, name="a")
+    signed = with_fingerprints(signed, lexicon, text="edited", name="b")
+    assert signed.where(likeness(F.col("a"), F.col("b")) > 0).count() == len(pairs)
+
+
 def test_a_joined_lexicon_gives_the_same_fingerprints_to_odd_rows(narrow_spark, lexicon, fingerprints, capsys):
     rows = [*enumerate(_TEXTS), (0, _TEXTS[0]), (None, _TEXTS[0])]
     signed = with_fingerprints(table(narrow_spark, rows, clashing="terms Fingerprint row"), lexicon)
