@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from reelrank.llm.batches import map_rows
 from reelrank.llm.columns import text_of
 from reelrank.llm.html_tokens import FLOW, HEADINGS, Block, read_page, tag_of
-from reelrank.llm.wrappers import Pattern, align
+from reelrank.llm.wrappers import Pattern, join_regions, patterns_for, split_regions
 from reelrank.operators.joins import lookup_join
 from reelrank.sources.scratch import stage
 
@@ -37,7 +37,9 @@ _ARTICLES = frozenset("article content entry main post story".split())
 
 # Hosts are aligned in this many parts, whose wrappers are then aligned with each other.
 _PARTS_PER_HOST = 1_024
+# A host whose wrapper outgrows this many patterns has a mark in its stead, and a wrapper for each of its regions.
 _MAX_WRAPPER_SIZE = 4_000
+_SPLIT = "split"
 # How much a character counts in the template's fixed texts, and within an element that is marked as an article.
 _FIXED_WEIGHT, _ARTICLE_WEIGHT = 0.02, 4.0
 # The search for the article enters an element that holds this share of the text.
@@ -52,10 +54,20 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     """``host`` and ``wrapper`` (for ``Pattern.loads``) from all of ``pages``. Pages without a host are left out.
 
     Pages of equal outline are added up before they are aligned, and outlines are aligned in sorted order, so
-    the result does not depend on the layout of the data.
+    the result does not depend on the layout of the data. A host with too many patterns for one wrapper has a further
+    row for each of its regions, with the region's place as ``host``. No pattern is left out.
     """
     hosted = pages.select(_host(), text_of("html")).where(F.col("host") != "")
-    outlines = stage(map_rows(hosted, _outlines, _OUTLINE_FIELDS).withColumn("shape", F.xxhash64("host", "outline")))
+    whole = _wrappers_of(map_rows(hosted, _outlines, _OUTLINE_FIELDS), _MAX_WRAPPER_SIZE)
+    split_hosts = whole.where(F.col("wrapper") == _SPLIT).select("host")
+    if split_hosts.isEmpty():
+        return whole
+    regions = map_rows(lookup_join(hosted, split_hosts, "host", "semi"), _region_outlines, _OUTLINE_FIELDS)
+    return whole.union(_wrappers_of(regions, math.inf))
+
+
+def _wrappers_of(outlines: DataFrame, max_size: float) -> DataFrame:
+    outlines = stage(outlines.withColumn("shape", F.xxhash64("host", "outline")))
     constant = F.when(F.min("text.hash") == F.max("text.hash"), F.min("text.hash")).alias("constant")
     totals = F.struct(F.sum("text.chars").alias("chars"), F.sum("text.link_chars").alias("link_chars"), constant)
     texts = (
@@ -65,12 +77,12 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         .groupBy("shape")
         .agg(F.sort_array(F.collect_list(F.struct("place", "totals")))["totals"].alias("texts"))
     )
-    shapes = outlines.groupBy("shape", "host", "outline").count().join(texts, "shape")
+    shapes = outlines.groupBy("shape", "host", "outline").count().join(texts, "shape", "left")
     parts = shapes.select("host", F.pmod("shape", _PARTS_PER_HOST).alias("part"), "outline", "count", "texts")
     ordered = parts.repartition("host", "part").sortWithinPartitions("host", "part", "outline")
-    partial = map_rows(ordered, _align_outlines, "host string, part long, wrapper string")
-    by_host = partial.repartition("host").sortWithinPartitions("host", "part")
-    return stage(map_rows(by_host, _align_parts, "host string, wrapper string"))
+    aligned = map_rows(ordered, partial(_align_outlines, max_size=max_size), "host string, part long, wrapper string")
+    by_host = aligned.repartition("host").sortWithinPartitions("host", "part")
+    return stage(map_rows(by_host, partial(_align_parts, max_size=max_size), "host string, wrapper string"))
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -83,48 +95,90 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers.select("host", "wrapper")
     keys = F.col("page_id").cast("long"), F.col("url").cast("string")
     rows = pages.select(_host(), *keys, text_of("html").alias("html"))
-    matched = lookup_join(rows, wrappers, "host", "left").select("page_id", "url", "html", "wrapper")
+    if wrappers.where(F.col("wrapper") == _SPLIT).isEmpty():
+        matched = lookup_join(rows, wrappers, "host", "left").withColumn("regions", F.lit(None).cast("string"))
+    else:
+        matched = _with_regions(rows, wrappers)
+    matched = matched.select("page_id", "url", "html", "host", "wrapper", "regions")
     return map_rows(matched, _extract, "page_id long, url string, text string")
 
 
+def _with_regions(rows: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Add the host's ``wrapper`` and, if that is split, those of the page's own ``regions`` as JSON by place."""
+    rows = lookup_join(rows, stage(wrappers.where(~F.col("host").contains("/"))), "host", "left", reused=True)
+    digest = F.sha2(F.concat_ws("/", "host", "html"), 256)
+    is_split = F.col("wrapper").eqNullSafe(_SPLIT)
+    split = rows.where(is_split).withColumn("digest", digest)
+    places = stage(map_rows(split.select("digest", "host", "html"), _places, "digest string, host string").distinct())
+    regions = F.to_json(F.map_from_entries(F.collect_list(F.struct("host", "wrapper")))).alias("regions")
+    by_page = stage(lookup_join(places, wrappers, "host").groupBy("digest").agg(regions))
+    return lookup_join(split, by_page, "digest", "left").unionByName(rows.where(~is_split), allowMissingColumns=True)
+
+
 def _host() -> Column:
     return F.lower(F.regexp_extract(text_of("url"), r"^[^/]*//(?:[^/?#@]*@)?([^/?#:]*)", 1)).alias("host")
 
 
 def _outlines(rows: Iterable[tuple]) -> Iterator[tuple]:
     for host, markup in rows:
-        page = read_page(markup)
-        yield host, json.dumps(page.outline()), [_measure(block) for block in page.texts()]
+        if (page := read_page(markup)).children:
+            yield host, *_outline(page)
+
+
+def _region_outlines(rows: Iterable[tuple]) -> Iterator[tuple]:
+    for host, markup in rows:
+        if (page := read_page(markup)).children:
+            yield from ((place, *_outline(region)) for place, region in split_regions(page, host))
+
+
+def _places(rows: Iterable[tuple]) -> Iterator[tuple]:
+    for digest, host, markup in rows:
+        for place in dict(split_regions(read_page(markup), host)):
+            yield digest, place
+
+
+def _outline(region: Block) -> tuple[str, list]:
+    return json.dumps(region.outline()), [_measure(block) for block in region.texts()]
 
 
 def _measure(block: Block) -> tuple[int, int, int]:
     return len(block.text), block.link_chars, xxhash.xxh3_64_intdigest(block.text.encode()) >> 1
 
 
-def _generalize(patterns: Iterator[Pattern]) -> str:
+def _generalize(patterns: Iterator[Pattern | None], max_size: float) -> str:
+    """One wrapper for all patterns, or the mark of a split if it outgrows ``max_size``. None stands for that mark."""
     wrapper = next(patterns)
     for pattern in patterns:
+        if not (wrapper and pattern):
+            return _SPLIT
         wrapper.absorb(pattern)
-        wrapper.forget_rare(_MAX_WRAPPER_SIZE)
-    return wrapper.dumps()
+        if max_size < math.inf and sum(1 for _ in wrapper.walk()) > max_size:
+            return _SPLIT
+    return wrapper.dumps() if wrapper else _SPLIT
 
 
-def _align_outlines(rows: Iterable[tuple]) -> Iterator[tuple]:
+def _align_outlines(rows: Iterable[tuple], max_size: float) -> Iterator[tuple]:
     for key, shapes in groupby(rows, itemgetter(0, 1)):
-        patterns = (Pattern.of_pages(json.loads(outline), n, iter(texts)) for *_, outline, n, texts in shapes)
-        yield *key, _generalize(patterns)
+        patterns = (Pattern.of_pages(json.loads(outline), n, iter(texts or ())) for *_, outline, n, texts in shapes)
+        yield *key, _generalize(patterns, max_size)
 
 
-def _align_parts(rows: Iterable[tuple]) -> Iterator[tuple]:
+def _align_parts(rows: Iterable[tuple], max_size: float) -> Iterator[tuple]:
     for host, parts in groupby(rows, itemgetter(0)):
-        yield host, _generalize(Pattern.loads(wrapper) for *_, wrapper in parts)
+        patterns = (None if wrapper == _SPLIT else Pattern.loads(wrapper) for *_, wrapper in parts)
+        yield host, _generalize(patterns, max_size)
 
 
 def _extract(rows: Iterable[tuple]) -> Iterator[tuple]:
     load = lru_cache(maxsize=64)(Pattern.loads)
-    for page_id, url, markup, wrapper in rows:
-        pattern = wrapper and load(wrapper)
-        region = _main_region(_match(read_page(markup), pattern, in_article=False))
+    for page_id, url, markup, host, wrapper, regions in rows:
+        page = read_page(markup)
+        if wrapper == _SPLIT:
+            own = {place: load(stored) for place, stored in json.loads(regions or "{}").items()}
+            pattern = join_regions(page, host, own)
+        else:
+            pattern = wrapper and load(wrapper)
+        region = _main_region(_match(page, pattern, in_article=False))
         # Copies of one article share texts too. So within an article, only those of most pages are the template's.
         max_uses = pattern.uses / 2 if pattern and region.varies else math.inf
         yield page_id, url, "\n\n".join(_prose(region, max_uses))
@@ -150,13 +204,11 @@ def _match(block: Block, pattern: Pattern | None, in_article: bool) -> _Match:
         weight = (slot.chars - slot.link_chars + 1) / slot.uses * (1 if varies else _FIXED_WEIGHT)
         is_menu = slot.link_chars > _MENU_SHARE * slot.chars
         return _Match(block.label, block.text, [], weight, varies, is_menu, slot.uses)
-    expected = pattern.children if pattern else []
-    repeats = {child.label: child for child in expected if child.repeated}
     is_article = not _ARTICLES.isdisjoint(block.label.split("."))
     children = [
-        _match(child, paired or repeats.get(child.label), in_article or is_article)
-        for paired, child in align(expected, block.children)
-        if child and not _surrounds(child, in_article or is_article)
+        _match(child, paired, in_article or is_article)
+        for child, paired in zip(block.children, patterns_for(block.children, pattern.children if pattern else []))
+        if not _surrounds(child, in_article or is_article)
     ]
     weight = sum(child.weight for child in children) * (_ARTICLE_WEIGHT if is_article else 1)
     return _Match(tag_of(block.label), "", children, weight, any(child.varies for child in children))

@@ -3,16 +3,22 @@
 A page is the first wrapper. Aligning it with the next generalizes it at each mismatch: differing texts make a
 slot, tokens on one side only become optional, and tokens that recur become a repeated group. Because the result
 is again a wrapper, parts of a site can be aligned apart and then with each other.
+
+Names of elements are what makes a wrapper grow with its site. So a large one is held in regions: the page and each
+named element in it have a wrapper of their own, which covers what lies there outside further named elements.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from difflib import SequenceMatcher
 from operator import attrgetter
 
+import xxhash
+
 from reelrank.llm.html_tokens import LAYOUT, TEXT, Block
 
 # Unnamed layout elements are told apart by their place. More of them in a row than this are a list.
@@ -87,13 +93,55 @@ class Pattern:
         for child in self.children:
             yield from child.walk()
 
-    def forget_rare(self, max_size: int) -> None:
-        """Drop the least used patterns if there are too many. A page's parts without one are judged on their own."""
-        nodes = list(self.walk())
-        if len(nodes) > max_size:
-            rare = sorted(node.uses for node in nodes)[-max_size // 2]
-            for node in nodes:
-                node.children = [child for child in node.children if child.uses > rare]
+
+def split_regions(page: Block, host: str) -> list[tuple[str, Block]]:
+    """The regions of a page, each with the place that it has on all pages of its host."""
+    regions = []
+
+    def unnamed_part(block: Block, place: str) -> Block:
+        parts = [(own, unnamed_part(child, own)) for own, child in _placed_children(block, place)]
+        regions.extend((own, part) for own, part in parts if _is_named(part))
+        return block._replace(children=[part for _, part in parts if not _is_named(part)])
+
+    rest = unnamed_part(page, f"{host}/")
+    return [(f"{host}/", rest), *regions]
+
+
+def join_regions(page: Block, host: str, wrappers: Mapping[str, Pattern]) -> Pattern:
+    """A wrapper with one pattern for each block of a page, from the ``wrappers`` of its regions by place."""
+
+    def mirror(block: Block, place: str, pattern: Pattern | None) -> Pattern:
+        pattern = pattern or Pattern(block.label, [], 1, len(block.text), block.link_chars)
+        if block.text:
+            return pattern
+        unnamed = patterns_for([child for child in block.children if not _is_named(child)], pattern.children)
+        children = [
+            mirror(child, own, wrappers.get(own) if _is_named(child) else next(unnamed))
+            for own, child in _placed_children(block, place)
+        ]
+        return Pattern(block.label, children, pattern.uses)
+
+    return mirror(page, f"{host}/", wrappers.get(f"{host}/"))
+
+
+def _is_named(block: Block) -> bool:
+    return "." in block.label
+
+
+def _placed_children(block: Block, place: str) -> Iterator[tuple[str, Block]]:
+    """Each child with its place: the host, a slash, and a hash of the labels and positions that lead to it."""
+    host, seen = place.partition("/")[0], Counter()
+    is_list = sum(child.label in LAYOUT for child in block.children) > _MAX_POSITIONS
+    for child in block.children:
+        seen[child.label] += child.label in LAYOUT and not is_list
+        path = f"{place} {child.label} {seen[child.label]}"
+        yield f"{host}/{xxhash.xxh3_128_hexdigest(path.encode())}", child
+
+
+def patterns_for(blocks: Sequence[Block], expected: Sequence[Pattern]) -> Iterator[Pattern | None]:
+    """For each of some sibling blocks, the one of the ``expected`` patterns that matches it, if any."""
+    repeats = {pattern.label: pattern for pattern in expected if pattern.repeated}
+    return (paired or repeats.get(block.label) for paired, block in align(expected, blocks) if block)
 
 
 def align(left: Sequence[Pattern], right: Sequence[Pattern | Block]) -> list[tuple]:

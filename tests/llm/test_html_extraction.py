@@ -76,10 +76,25 @@ def test_a_wrapper_accounts_for_all_text_of_its_pages(pages):
     assert sum(pattern.chars for pattern in wrapper_of(*pages).walk()) == n_chars
 
 
-def test_a_wrapper_that_grows_too_large_keeps_what_pages_share():
-    wrapper = wrapper_of(*(f'<h1>{n}</h1><p class="{"x" * n}">{n}' for n in range(1, 40)))
-    wrapper.forget_rare(20)
-    assert str(wrapper) == "<page><h1>#slot</></>"
+def letters(n: int) -> str:
+    return "q" + "".join(chr(ord("a") + int(digit)) for digit in str(n))
+
+
+@pytest.mark.parametrize(("n_templates", "n_pages"), [(500, 1_000), (2, 2_200)])
+def test_a_host_with_very_many_templates_or_names_loses_no_pattern(narrow_spark, n_templates, n_pages):
+    def markup(n: int) -> str:
+        body = f'<div><h1>Title {n}</h1><p id="{letters(n)}">Text {n}</div>'
+        return f'<div class="{letters(n % n_templates)}"><div><p class="small">{_TERMS[:129]}</div>{body}</div>'
+
+    rows = [(n, "http://a.test", markup(n)) for n in range(n_pages)]
+    wrappers = infer_wrappers(table(narrow_spark, rows, PAGES))
+    others = [rows[0], (n_pages, "http://a.test", markup(n_pages)), (-1, "http://a.test", None), (-2, None, "alone")]
+    found = rows_of(extract_main_text(table(narrow_spark, rows + others, PAGES), wrappers), "page_id", "text")
+    assert found == [(-2, "alone"), (-1, ""), *((n, f"Title {n}\n\nText {n}") for n in (0, *range(n_pages + 1)))]
+    patterns = [list(Pattern.loads(wrapper).walk()) for host, wrapper in rows_of(wrappers) if host != "a.test"]
+    n_chars = sum(len(block.text) for *_, page in rows for block in read_page(page).texts())
+    assert sum(pattern.chars for own in patterns for pattern in own) == n_chars
+    assert max(map(len, patterns)) < 20
 
 
 def test_articles_of_different_sites_are_extracted(narrow_spark, tmp_path):
