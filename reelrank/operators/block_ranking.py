@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from reelrank.functions.ratings import RANK_DECIMALS
-from reelrank.functions.sparse import VECTOR_COLUMNS, SparseRows, best_per_row, counting_runs
+from reelrank.functions.sparse import VECTOR_COLUMNS, SparseRows, best_per_row
 
 # Scores further apart than this cannot be equal at the precision of rankings.
 TIE_MARGIN = 2 * 10.0**-RANK_DECIMALS
@@ -20,8 +20,6 @@ _CHUNK_CELLS = 1_500_000
 # A term that more than this share of all pairs have in common is cheaper to multiply densely.
 _COMMON_SHARE = 0.002
 _MAX_COMMON_TERMS = 768
-# This many of a vector's crowded terms are paired with each other.
-_PAIRED_TERMS = 4
 
 # Parallel arrays of a query's position, a movie's position and their cosine.
 _Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -31,10 +29,10 @@ _Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 class Shortlisting:
     """Settings of the approximate search by champion lists.
 
-    Each term keeps its ``champions`` most promising movies, and a query looks up its ``probes`` strongest terms.
-    The best movies by those and the ``crowded`` commonest terms, ``surplus`` times the length of the list, are then
-    scored exactly. The champions and the ``block_movies`` movies of highest prior are searched in blocks of that
-    size. These settings alone decide the lists; no limit of the session does.
+    All candidates are cut into blocks of ``block_movies``. In every block each term keeps its ``champions`` most
+    promising movies, and a query looks up its ``probes`` strongest terms. The best movies by those and the ``crowded``
+    commonest terms, ``surplus`` times the length of the list, are then scored exactly. A query skips a block only if
+    no movie there can enter its list. These settings alone decide the lists; no limit of the session does.
     """
 
     champions: int = 128
@@ -137,54 +135,34 @@ class _ExactSearch:
 
 
 class _ChampionSearch:
-    """Follows a few terms of each query to their champions, so most pairs are never looked at.
+    """Estimates cosines from a few terms of each query, so that only a shortlist is scored on all terms.
 
-    Most holders of a crowded term, such as a genre, are not its champions. So pairs of the most crowded terms have
-    champions of their own, and those terms count in full for every movie that is found.
+    Most holders of a crowded term, such as a genre, could not be its champions. So the most crowded terms count in
+    full for every movie, and only the other terms are followed to their champions.
     """
 
     def __init__(self, movies: SparseRows, prior: np.ndarray, width: int, gain: float, settings: Shortlisting):
         self.movies, self.prior, self.width, self.gain, self.settings = movies, prior, width, gain, settings
-        n_holders = np.bincount(movies.terms, minlength=width)
-        commonest = np.argsort(-n_holders, kind="stable")[: settings.crowded]
-        self.crowded = commonest[n_holders[commonest] > settings.champions]
-        self.crowded_parts = movies.keep(np.isin(movies.terms, self.crowded))
-        self.champions = self._champions(movies, width)
-        self.pair_champions = self._champions(self._term_pairs(self.crowded_parts), len(self.crowded) ** 2)
-        self.by_prior = np.argsort(-prior, kind="stable")
+        postings = movies.transposed(width)
+        commonest = np.argsort(-postings.lengths, kind="stable")[: settings.crowded]
+        self.crowded = commonest[postings.lengths[commonest] > settings.champions]
+        self.crowded_postings = postings.take(self.crowded).dense(len(movies))
+        others = postings.keep(~np.isin(postings.rows, self.crowded))
+        promise = settings.promise(prior[others.terms], others.weights, gain)
+        self.champions = others.strongest(settings.champions, promise)
 
     def contenders(self, queries: SparseRows, excluded: np.ndarray, k: int) -> _Pairs:
-        """Each query's shortlist. Movies of high prior fill it up, so it is short only if the block runs out."""
-        n_movies, size = len(self.movies), k * self.settings.surplus
-        probes, pairs = queries.strongest(self.settings.probes, queries.weights), self._term_pairs(queries)
-        hits, pair_hits = self.champions.take(probes.terms), self.pair_champions.take(pairs.terms)
-        hit_cells = hits.per_entry(probes.rows * n_movies) + hits.terms
-        pair_cells = pair_hits.per_entry(pairs.rows * n_movies) + pair_hits.terms
-        n_fillers = np.minimum(size + np.bincount(excluded // n_movies, minlength=len(queries)), n_movies)
-        fillers = self.by_prior[counting_runs(n_fillers)]
-        filler_cells = np.repeat(np.arange(len(queries)) * n_movies, n_fillers) + fillers
-
-        cells, slots = np.unique(np.concatenate([hit_cells, pair_cells, filler_cells]), return_inverse=True)
-        other_weights = np.where(np.isin(probes.terms, self.crowded), 0.0, probes.weights)
-        overlap = np.bincount(slots[: len(hit_cells)], hits.per_entry(other_weights) * hits.weights, len(cells))
-        allowed = ~np.isin(cells, excluded)
-        (query, movie), dense = np.divmod(cells[allowed], n_movies), queries.dense(self.width)
-        estimate = overlap[allowed] + self.crowded_parts.dot_rows(movie, dense, query)
-        chosen = np.sort(best_per_row(query, self.prior[movie] + self.gain * estimate, size)[0])
+        """Each query's shortlist. Every movie competes for it, so it is short only if the block runs out."""
+        size, dense = k * self.settings.surplus, queries.dense(self.width)
+        others = queries.keep(~np.isin(queries.terms, self.crowded))
+        probes = others.strongest(self.settings.probes, others.weights)
+        estimates = dense[:, self.crowded] @ self.crowded_postings
+        estimates += self.champions.sum_by(probes.terms, probes.weights, probes.rows, estimates.shape)
+        estimates *= self.gain
+        estimates += self.prior
+        estimates.ravel()[excluded] = -np.inf
+        place = max(len(self.movies) - size, 0)
+        query, movie = np.nonzero(estimates > np.partition(estimates, place, axis=1)[:, [place]] - TIE_MARGIN)
+        chosen = np.sort(best_per_row(query, estimates[query, movie].round(RANK_DECIMALS), size)[0])
         query, movie = query[chosen], movie[chosen]
         return query, movie, self.movies.dot_rows(movie, dense, query)
-
-    def _champions(self, vectors: SparseRows, width: int) -> SparseRows:
-        postings = vectors.transposed(width)
-        promise = self.settings.promise(self.prior[postings.terms], postings.weights, self.gain)
-        return postings.strongest(self.settings.champions, promise)
-
-    def _term_pairs(self, vectors: SparseRows) -> SparseRows:
-        """The pairs among each vector's strongest crowded terms, weighted by its cosine with an even mix of the two."""
-        parts = vectors.transposed(self.width).take(self.crowded).dense(len(vectors)).T
-        strongest = np.sort(np.argsort(-parts, axis=1, kind="stable")[:, :_PAIRED_TERMS], axis=1)
-        one, other = (strongest[:, places] for places in np.triu_indices(strongest.shape[1], 1))
-        first, second = (np.take_along_axis(parts, terms, axis=1).ravel() for terms in (one, other))
-        numbers = (one * len(self.crowded) + other).ravel()
-        pairs = SparseRows(np.full(len(vectors), one.shape[1]), numbers, (first + second) / np.sqrt(2))
-        return pairs.keep(first * second != 0)

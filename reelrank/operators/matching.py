@@ -7,6 +7,7 @@ Pairs of queries and movies never become rows. Candidates are cut into blocks by
 strongest term. A task ranks one bucket of queries against one block, and only each query's best leave the task.
 A block's highest prior and its largest weight of each term bound what it can score for a query. Each query meets
 its most promising block first, and then only those whose bound reaches its list, so the result is exact.
+An approximate search visits blocks by the same rule, and differs only in how a task searches its block.
 """
 
 from __future__ import annotations
@@ -75,14 +76,11 @@ class MovieIndex:
         block_size = shortlisting.block_movies if shortlisting else BLOCK_MOVIES.of(movies.sparkSession)
         movies = stage(movies)
         n_movies, self._has_equal_priors = movies.agg(F.count("*"), F.min("prior") == F.max("prior")).first()
-        self._n_blocks, self._n_leading = max(math.ceil(n_movies / block_size), 1), 1
+        self._n_blocks = max(math.ceil(n_movies / block_size), 1)
         if self._n_blocks == 1:
             self._movies = movies.withColumn("block", F.lit(0))
             return
         leading = movies.orderBy(*self._order("prior")).limit(block_size).select("movie_id")
-        if shortlisting:
-            leading = stage(leading.union(self._champions(movies)).distinct())
-            self._n_leading = math.ceil(leading.count() / block_size)
         marked = movies.join(leading.withColumn("leading", F.lit(True)), "movie_id", "left")
         strongest_term = F.array_max(F.arrays_zip("weights", "terms"))["terms"]
         order = [F.desc_nulls_last("leading"), F.desc("prior"), strongest_term, "movie_id"]
@@ -103,8 +101,7 @@ class MovieIndex:
             return self._rank(queries, vectors.withColumn("blocks", F.lit([0])), range(1))
 
         vectors = stage(self._with_first_blocks(vectors))
-        first_range = range(self._n_leading if self._shortlisting else self._n_blocks)
-        lists = stage(self._merge(queries, self._rank(queries, vectors, first_range)))
+        lists = stage(self._merge(queries, self._rank(queries, vectors, range(self._n_blocks))))
 
         ends = {"rank": "score", SIMILARITY_RANK: "similarity"} if queries.both_ways else {"rank": "score"}
         bars = (F.max(F.when(F.col(rank) == queries.k, F.col(name))).alias(name) for rank, name in ends.items())
@@ -119,20 +116,12 @@ class MovieIndex:
         more = self._rank(replace(queries, count=n_pending), pending, range(self._n_blocks))
         return self._merge(queries, lists.unionByName(more))
 
-    def _champions(self, movies: DataFrame) -> DataFrame:
-        """The champions of every term: a number of movies that the catalog doesn't change."""
-        entries = vector_entries(movies, "movie_id", "prior")
-        order = [F.desc(self._shortlisting.promise(F.col("prior"), F.col("weight"), self._gain)), "movie_id"]
-        return top_per_group(entries, "term_id", order, self._shortlisting.champions).select("movie_id")
-
     @cached_property
     def _shelves(self) -> _Shelves:
         return _Shelves(self._movies, math.ceil(self._n_blocks / _MAX_SHELVES))
 
     def _with_first_blocks(self, vectors: DataFrame) -> DataFrame:
-        """Add the ``blocks`` that each query starts with and, for an exact search, its ``cosines`` by shelf."""
-        if self._shortlisting:
-            return vectors.withColumn("blocks", F.sequence(F.lit(0), F.lit(self._n_leading - 1)))
+        """Add the ``blocks`` that each query starts with, and its ``cosines`` by shelf."""
         shelves = self._shelves
         ceilings = F.zip_with(shelves.priors, "cosines", lambda prior, cosine: prior + abs(self._gain) * cosine)
         first = (F.array_position(ceilings, F.array_max(ceilings)) - 1).cast("int") * shelves.n_blocks
@@ -140,8 +129,6 @@ class MovieIndex:
 
     def _could_enter(self, block: Column, both_ways: bool) -> Column:
         """Whether a block could beat the ``score`` or ``similarity`` that ends a list, null until it is full."""
-        if self._shortlisting:
-            return F.isnull("score")
         shelf = self._shelves.of(block)
         cosine = F.col("cosines")[shelf]
         ceiling = F.col("offset") + self._shelves.priors[shelf] + abs(self._gain) * cosine

@@ -93,7 +93,7 @@ def recommend_all_raters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_recommend_all_raters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Near-best tens for all users, at a cost per user that stops growing with the catalog. Predictions are exact."""
+    """Near-best tens for all users, from a shortlist of each block that could improve them. Predictions are exact."""
     return _lists_of_all_raters(Dataset(spark, data_dir), Shortlisting())
 
 

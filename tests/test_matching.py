@@ -160,6 +160,21 @@ def test_shortlists_are_full_truly_scored_mostly_right_and_alike_anywhere(spark,
     assert share_of_good_rows(lists, exact, "key", "score") > 0.9
 
 
+def test_a_late_movie_that_only_mixes_common_terms_is_found(spark):
+    problem = Problem(0, 1, 61, 2, 1.0)
+    problem.prior[:], problem.votes[:], problem.excluded[:] = 0, 0, False
+    problem.movies[:] = np.eye(2)[np.arange(61) % 2]
+    problem.movies[60] = problem.queries[0] = np.sqrt(0.5)
+    assert entries(problem.solve(spark, 1, Shortlisting(champions=3, block_movies=16))) == [(0, 1, 60)]
+
+
+def test_shortlists_find_the_best_movies_of_a_catalog_of_many_blocks(spark):
+    problem = Problem(5, 60, 100_000, 25, 1.0)
+    problem.prior[:], problem.votes[:], problem.excluded[:] = 0, 0, False
+    exact = problem.solve(spark, 15)
+    assert share_of_good_rows(problem.solve(spark, 15, Shortlisting()), exact, "key", "score") > 0.9
+
+
 @pytest.mark.parametrize(
     ("name", "key", "score"),
     [("similar_movies", "movie_id", "similarity"), ("recommend_all_raters", "user_id", "pred_rating")],
