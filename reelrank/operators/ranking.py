@@ -12,7 +12,7 @@ from reelrank.sources.scratch import stage
 Order = Sequence[Column | str]
 
 
-def top_per_group(rows: DataFrame, group: str, order: Order, k: int, name: str = "rank") -> DataFrame:
+def top_per_group(rows: DataFrame, group: str | list[str], order: Order, k: int, name: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group, ranked from 1.
 
     Spark cuts each group to ``k`` rows per partition before the shuffle, so a hot group is harmless.
