@@ -60,3 +60,28 @@ SELECT doc_id,
     n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM texts LEFT JOIN repeats USING (doc_id)
 """
+
+INFILLED_DOCUMENTS_SQL = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[A-Za-z]+|[^A-Za-z]') AS units,
+        len(units) AS n,
+        list_transform([1, 9, 17, 25], lambda place: ('0x' || substr(sha256('1:' || doc_id), place, 8))::BIGINT) AS h
+    FROM documents
+), cut AS (
+    SELECT doc_id, body, n,
+        CASE WHEN body = '' OR regexp_matches(body, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+            WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form,
+        least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+        coalesce(array_to_string(units[1:low], ''), '') AS prefix,
+        coalesce(array_to_string(units[low + 1:high], ''), '') AS middle,
+        coalesce(array_to_string(units[high + 1:n], ''), '') AS suffix
+    FROM drawn
+)
+SELECT doc_id, n, form,
+    CASE WHEN form != 'plain' THEN length(prefix) END AS prefix_chars,
+    CASE WHEN form != 'plain' THEN length(middle) END AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+        WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle ELSE body END) AS output_sha256,
+    sha256(body) AS restored_sha256
+FROM cut
+"""

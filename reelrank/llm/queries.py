@@ -11,9 +11,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.llm.byte_bpe import ByteBpe
 from reelrank.llm.columns import text_of, word_count
 from reelrank.llm.curriculum import assign_positions, ramp_schedule
 from reelrank.llm.html_extraction import extract_main_text
+from reelrank.llm.infilling import fill_in_middle, original_text
 from reelrank.llm.licenses import BASE_NOTICES, find_notices
 from reelrank.llm.minhash import MinHash
 from reelrank.llm.near_duplicates import near_duplicate_groups
@@ -30,6 +32,7 @@ from reelrank.sources.scratch import scratch_path, stage
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
+RANK_FILE = "byte_bpe_50k.tiktoken"
 SOURCE_WEIGHTS = (5, 2, 1)
 TOXIC_FROM = 0.3
 
@@ -156,3 +159,27 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
         labels(F.col("notices")).alias("labels"),
         F.coalesce(F.array_max("notices.score"), F.lit(0.0)).alias("score"),
     )
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document is cut for fill-in-the-middle, with digests of the result and of the text rebuilt from it."""
+    return fill_in_middle(read_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(original_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of byte-level tokens, with digests of their ids and of the bytes that they decode to."""
+    bpe = ByteBpe.load(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
+    return bpe.with_ids(read_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(bpe.decoded("ids"), 256).alias("decoded_sha256"),
+    )
