@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.runtime import BUCKET_KEYS, BUCKET_ROWS
+from reelrank.runtime import BUCKET_KEYS, BUCKET_ROWS, shuffle_partitions
 
 BUCKET = "_bucket"
 
 _MIN_KEYS_PER_TASK = 256
 _MAX_TASKS_PER_CORE = 32
+_COPIES_PER_TASK = 8
 
 
 def count_buckets(spark: SparkSession, n_keys: int, n_rows: int = 0) -> int:
@@ -57,3 +59,49 @@ def apply_to_buckets(
         return side.toDF(*side.columns).repartitionById(n_tasks, BUCKET).groupBy(BUCKET)
 
     return grouped(left).cogroup(grouped(right)).applyInArrow(apply, schema)
+
+
+def count_visits(visits: DataFrame) -> dict[int, int]:
+    """The number of rows for each ``block`` that has any."""
+    return dict(visits.groupBy("block").count().collect())
+
+
+def apply_to_blocks(
+    visits: DataFrame,
+    key: str,
+    n_visits: Mapping[int, int],
+    blocks: DataFrame,
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Call ``function`` on ``visits`` and all rows of ``blocks`` with the same number in ``block``.
+
+    A block is small enough for a task, but may have any number of visitors; ``n_visits`` says about how many. They
+    are dealt to buckets by ``key``. A block is copied once for each of its own buckets, and not moved if it has none.
+    """
+    spark, total = visits.sparkSession, max(sum(n_visits.values()), 1)
+    per_bucket = math.ceil(total / count_buckets(spark, total))
+    copies = [math.ceil(n_visits.get(block, 0) / per_bucket) for block in range(max(n_visits, default=0) + 1)]
+    # One string that the optimizer folds into an array is much cheaper to plan than thousands of literals.
+    starts = F.split(F.lit(",".join(map(str, accumulate(copies, initial=0)))), ",").cast("array<int>")
+    first, end = F.get(starts, F.col("block")), F.get(starts, F.col("block") + 1)
+    visits, blocks = visits.where(first < end), blocks.where(first < end)
+    if max(copies) > _COPIES_PER_TASK:
+        # A block is one small file. Its copies for all buckets are not, so several tasks make them.
+        n_tasks = min(math.ceil(sum(copies) / _COPIES_PER_TASK), shuffle_partitions(spark))
+        blocks = blocks.repartition(n_tasks, blocks.columns[0])
+    return apply_to_buckets(
+        visits.withColumn(BUCKET, first + F.pmod(F.xxhash64(key), end - first).cast("int")).drop("block"),
+        blocks.withColumn(BUCKET, F.explode(F.sequence(first, end - 1))).drop("block"),
+        max(sum(copies), 1),
+        function,
+        schema,
+    )
+
+
+def growing_ranges(count: int, first: int, factor: int) -> Iterator[range]:
+    """The numbers below ``count`` in ranges: the ``first`` few, and then each time up to ``factor`` times as many."""
+    start, end = 0, max(first, 1)
+    while start < count:
+        yield range(start, min(end, count))
+        start, end = end, end * factor

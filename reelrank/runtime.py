@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import Accumulator, AccumulatorParam, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SESSION_DEFAULTS = {
@@ -43,7 +44,7 @@ BUCKET_KEYS = Limit("spark.reelrank.bucketKeys", 5_000)
 HOT_KEY_ROWS = Limit("spark.reelrank.hotKeyRows", 25_000)
 # Candidate movies that a task ranks at a time.
 BLOCK_MOVIES = Limit("spark.reelrank.blockMovies", 20_000)
-# The largest vocabulary whose normal equations are held as one matrix.
+# The commonest terms, up to this many, whose normal equations the driver holds as one matrix.
 CLOSED_FORM_TERMS = Limit("spark.reelrank.closedFormTerms", 6_000)
 # A CSV file whose records may span lines is split among tasks if it is larger than this.
 UNSPLIT_FILE_BYTES = Limit("spark.reelrank.unsplitFileBytes", 256 << 20)
@@ -67,6 +68,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+class _AddCounts(AccumulatorParam):
+    def zero(self, value: Counter) -> Counter:
+        return Counter()
+
+    def addInPlace(self, value1: Counter, value2: Counter) -> Counter:
+        return value1 + value2
+
+
+def named_counts(spark: SparkSession) -> Accumulator:
+    """An accumulator to which tasks add a ``Counter``. It is for reports only, since a repeated task counts twice."""
+    return spark.sparkContext.accumulator(Counter(), _AddCounts())
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run steps that don't depend on each other side by side, and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:
