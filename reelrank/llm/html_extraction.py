@@ -1,118 +1,84 @@
-"""The main text of web pages, read through a wrapper that is inferred from all pages of the same host.
-
-One page cannot show which of its texts belong to the template, or whether a short text is the article. A wrapper
-can: it knows for each place whether the text varies, and how much unlinked text stands there on the site as a
-whole. The article is the region whose slots hold most of that.
-"""
+"""The main text of web pages, read through wrappers that are inferred from all pages of the same host."""
 
 from __future__ import annotations
 
 import json
-import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from functools import lru_cache, partial
 from itertools import groupby
 from operator import itemgetter
-from typing import NamedTuple
 
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.llm.articles import article_blocks
 from reelrank.llm.batches import map_rows
 from reelrank.llm.columns import text_of
-from reelrank.llm.html_tokens import FLOW, HEADINGS, Block, read_page, tag_of
-from reelrank.llm.wrappers import Pattern, join_regions, patterns_for, split_regions
+from reelrank.llm.html_tokens import read_page
+from reelrank.llm.wrappers import Pattern, split_regions, text_hash
 from reelrank.operators.joins import lookup_join
+from reelrank.runtime import Limit
 from reelrank.sources.scratch import stage
 
-# Tags, and words of ids, classes and roles, that mark what surrounds an article, and that mark an article.
-_SURROUNDINGS = frozenset(
-    """ad ads adv advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies copyright dialog disclaimer foot footer form hidden masthead menu modal nav
-    navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing side sidebar
-    social sponsor sponsored subscribe toolbar topbar widget""".split()
-)
-_ARTICLES = frozenset("article content entry main post story".split())
-
-# Hosts are aligned in this many parts, whose wrappers are then aligned with each other.
-_PARTS_PER_HOST = 1_024
-# A host whose wrapper outgrows this many patterns has a mark in its stead, and a wrapper for each of its regions.
-_MAX_WRAPPER_SIZE = 4_000
-_SPLIT = "split"
-# How much a character counts in the template's fixed texts, and within an element that is marked as an article.
-_FIXED_WEIGHT, _ARTICLE_WEIGHT = 0.02, 4.0
-# The search for the article enters an element that holds this share of the text.
-_DOMINANT_SHARE = 0.7
-# A slot with this share of its text in links is a menu.
-_MENU_SHARE = 0.7
+# Wrappers up to this size in all are broadcast. Beyond it, each page is joined to those of its own regions.
+BROADCAST_WRAPPER_BYTES = Limit("spark.reelrank.llm.broadcastWrapperBytes", 16 << 20)
 
-_OUTLINE_FIELDS = "host string, outline string, texts array<struct<chars: long, link_chars: long, hash: long>>"
+# The outlines at one place are aligned in this many parts, whose wrappers are then aligned with each other.
+_PARTS_PER_PLACE = 1_024
+_OUTLINE_FIELDS = "place string, outline string, texts array<struct<chars: long, link_chars: long, hash: long>>"
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host`` and ``wrapper`` (for ``Pattern.loads``) from all of ``pages``. Pages without a host are left out.
+    """The ``wrapper`` (for ``Pattern.loads``) of every region's ``place``. Pages without a host are left out.
 
-    Pages of equal outline are added up before they are aligned, and outlines are aligned in sorted order, so
-    the result does not depend on the layout of the data. A host with too many patterns for one wrapper has a further
-    row for each of its regions, with the region's place as ``host``. No pattern is left out.
+    Regions of equal outline are added up before they are aligned, and outlines are aligned in sorted order, so
+    the result does not depend on the layout of the data.
     """
     hosted = pages.select(_host(), text_of("html")).where(F.col("host") != "")
-    whole = _wrappers_of(map_rows(hosted, _outlines, _OUTLINE_FIELDS), _MAX_WRAPPER_SIZE)
-    split_hosts = whole.where(F.col("wrapper") == _SPLIT).select("host")
-    if split_hosts.isEmpty():
-        return whole
-    regions = map_rows(lookup_join(hosted, split_hosts, "host", "semi"), _region_outlines, _OUTLINE_FIELDS)
-    return whole.union(_wrappers_of(regions, math.inf))
-
-
-def _wrappers_of(outlines: DataFrame, max_size: float) -> DataFrame:
-    outlines = stage(outlines.withColumn("shape", F.xxhash64("host", "outline")))
+    outlines = stage(map_rows(hosted, _outlines, _OUTLINE_FIELDS).withColumn("shape", F.xxhash64("place", "outline")))
     constant = F.when(F.min("text.hash") == F.max("text.hash"), F.min("text.hash")).alias("constant")
     totals = F.struct(F.sum("text.chars").alias("chars"), F.sum("text.link_chars").alias("link_chars"), constant)
     texts = (
-        outlines.select("shape", F.posexplode("texts").alias("place", "text"))
-        .groupBy("shape", "place")
+        outlines.select("shape", F.posexplode("texts").alias("number", "text"))
+        .groupBy("shape", "number")
         .agg(totals.alias("totals"))
         .groupBy("shape")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "totals")))["totals"].alias("texts"))
+        .agg(F.sort_array(F.collect_list(F.struct("number", "totals")))["totals"].alias("texts"))
     )
-    shapes = outlines.groupBy("shape", "host", "outline").count().join(texts, "shape", "left")
-    parts = shapes.select("host", F.pmod("shape", _PARTS_PER_HOST).alias("part"), "outline", "count", "texts")
-    ordered = parts.repartition("host", "part").sortWithinPartitions("host", "part", "outline")
-    aligned = map_rows(ordered, partial(_align_outlines, max_size=max_size), "host string, part long, wrapper string")
-    by_host = aligned.repartition("host").sortWithinPartitions("host", "part")
-    return stage(map_rows(by_host, partial(_align_parts, max_size=max_size), "host string, wrapper string"))
+    shapes = outlines.groupBy("shape", "place", "outline").count().join(texts, "shape", "left")
+    parts = shapes.select("place", F.pmod("shape", _PARTS_PER_PLACE).alias("part"), "outline", "count", "texts")
+    ordered = parts.repartition("place", "part").sortWithinPartitions("place", "part", "outline")
+    aligned = map_rows(ordered, _align_outlines, "place string, part long, wrapper string")
+    by_place = aligned.repartition("place").sortWithinPartitions("place", "part")
+    return stage(map_rows(by_place, _align_parts, "place string, wrapper string"))
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """``page_id``, ``url`` and ``text`` of every row of ``pages``, by stored ``wrappers`` or by newly inferred ones.
 
     The text is the article's blocks in page order, joined by blank lines; it is empty if the html is null or has
-    no article. A page without a url or a wrapper is its own wrapper. Pages of any size are read whole, repeated
-    rows and rows without an id are each returned, and other columns are ignored.
+    no article. If two parts of a page weigh the same, both count as the article. A page without a url or a wrapper is
+    its own wrapper. Pages of any size and depth are read whole, repeated rows and rows without an id are each
+    returned, and other columns are ignored. An empty table gives no rows.
     """
-    wrappers = infer_wrappers(pages) if wrappers is None else wrappers.select("host", "wrapper")
+    wrappers = infer_wrappers(pages) if wrappers is None else wrappers.select("place", "wrapper")
     keys = F.col("page_id").cast("long"), F.col("url").cast("string")
-    rows = pages.select(_host(), *keys, text_of("html").alias("html"))
-    if wrappers.where(F.col("wrapper") == _SPLIT).isEmpty():
-        matched = lookup_join(rows, wrappers, "host", "left").withColumn("regions", F.lit(None).cast("string"))
+    rows = pages.select(*keys, _host(), text_of("html").alias("html"))
+    (n_bytes,) = wrappers.agg(F.sum(F.octet_length("place") + F.octet_length("wrapper"))).first()
+    if (n_bytes or 0) <= BROADCAST_WRAPPER_BYTES.of(pages.sparkSession):
+        rows, shared = rows.withColumn("own", F.lit(None).cast("string")), dict(wrappers.collect())
     else:
-        matched = _with_regions(rows, wrappers)
-    matched = matched.select("page_id", "url", "html", "host", "wrapper", "regions")
-    return map_rows(matched, _extract, "page_id long, url string, text string")
+        rows, shared = _with_own_wrappers(rows, wrappers), {}
+    return map_rows(rows, partial(_extract, shared=shared), "page_id long, url string, text string")
 
 
-def _with_regions(rows: DataFrame, wrappers: DataFrame) -> DataFrame:
-    """Add the host's ``wrapper`` and, if that is split, those of the page's own ``regions`` as JSON by place."""
-    rows = lookup_join(rows, stage(wrappers.where(~F.col("host").contains("/"))), "host", "left", reused=True)
-    digest = F.sha2(F.concat_ws("/", "host", "html"), 256)
-    is_split = F.col("wrapper").eqNullSafe(_SPLIT)
-    split = rows.where(is_split).withColumn("digest", digest)
-    places = stage(map_rows(split.select("digest", "host", "html"), _places, "digest string, host string").distinct())
-    regions = F.to_json(F.map_from_entries(F.collect_list(F.struct("host", "wrapper")))).alias("regions")
-    by_page = stage(lookup_join(places, wrappers, "host").groupBy("digest").agg(regions))
-    return lookup_join(split, by_page, "digest", "left").unionByName(rows.where(~is_split), allowMissingColumns=True)
+def _with_own_wrappers(rows: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Add the wrappers of each page's ``own`` regions, as JSON by place."""
+    keyed = rows.withColumn("digest", F.sha2(F.concat_ws("/", "host", "html"), 256))
+    places = stage(map_rows(keyed.select("digest", "host", "html"), _places, "digest string, place string").distinct())
+    own = F.to_json(F.map_from_entries(F.collect_list(F.struct("place", "wrapper")))).alias("own")
+    by_page = stage(lookup_join(places, wrappers, "place").groupBy("digest").agg(own))
+    return lookup_join(keyed, by_page, "digest", "left").select(*rows.columns, "own")
 
 
 def _host() -> Column:
@@ -122,13 +88,9 @@ def _host() -> Column:
 def _outlines(rows: Iterable[tuple]) -> Iterator[tuple]:
     for host, markup in rows:
         if (page := read_page(markup)).children:
-            yield host, *_outline(page)
-
-
-def _region_outlines(rows: Iterable[tuple]) -> Iterator[tuple]:
-    for host, markup in rows:
-        if (page := read_page(markup)).children:
-            yield from ((place, *_outline(region)) for place, region in split_regions(page, host))
+            for place, region in split_regions(page, host):
+                texts = [(len(block.text), block.link_chars, text_hash(block.text)) for block in region.texts()]
+                yield place, json.dumps(region.outline(), separators=(",", ":")), texts
 
 
 def _places(rows: Iterable[tuple]) -> Iterator[tuple]:
@@ -137,121 +99,27 @@ def _places(rows: Iterable[tuple]) -> Iterator[tuple]:
             yield digest, place
 
 
-def _outline(region: Block) -> tuple[str, list]:
-    return json.dumps(region.outline()), [_measure(block) for block in region.texts()]
-
-
-def _measure(block: Block) -> tuple[int, int, int]:
-    return len(block.text), block.link_chars, xxhash.xxh3_64_intdigest(block.text.encode()) >> 1
-
-
-def _generalize(patterns: Iterator[Pattern | None], max_size: float) -> str:
-    """One wrapper for all patterns, or the mark of a split if it outgrows ``max_size``. None stands for that mark."""
+def _generalize(patterns: Iterator[Pattern]) -> str:
     wrapper = next(patterns)
     for pattern in patterns:
-        if not (wrapper and pattern):
-            return _SPLIT
         wrapper.absorb(pattern)
-        if max_size < math.inf and sum(1 for _ in wrapper.walk()) > max_size:
-            return _SPLIT
-    return wrapper.dumps() if wrapper else _SPLIT
+    return wrapper.dumps()
 
 
-def _align_outlines(rows: Iterable[tuple], max_size: float) -> Iterator[tuple]:
+def _align_outlines(rows: Iterable[tuple]) -> Iterator[tuple]:
     for key, shapes in groupby(rows, itemgetter(0, 1)):
         patterns = (Pattern.of_pages(json.loads(outline), n, iter(texts or ())) for *_, outline, n, texts in shapes)
-        yield *key, _generalize(patterns, max_size)
-
-
-def _align_parts(rows: Iterable[tuple], max_size: float) -> Iterator[tuple]:
-    for host, parts in groupby(rows, itemgetter(0)):
-        patterns = (None if wrapper == _SPLIT else Pattern.loads(wrapper) for *_, wrapper in parts)
-        yield host, _generalize(patterns, max_size)
-
-
-def _extract(rows: Iterable[tuple]) -> Iterator[tuple]:
-    load = lru_cache(maxsize=64)(Pattern.loads)
-    for page_id, url, markup, host, wrapper, regions in rows:
-        page = read_page(markup)
-        if wrapper == _SPLIT:
-            own = {place: load(stored) for place, stored in json.loads(regions or "{}").items()}
-            pattern = join_regions(page, host, own)
-        else:
-            pattern = wrapper and load(wrapper)
-        region = _main_region(_match(page, pattern, in_article=False))
-        # Copies of one article share texts too. So within an article, only those of most pages are the template's.
-        max_uses = pattern.uses / 2 if pattern and region.varies else math.inf
-        yield page_id, url, "\n\n".join(_prose(region, max_uses))
-
-
-class _Match(NamedTuple):
-    """A block of a page as its wrapper sees it. ``weight`` is the unlinked text there on an average page."""
-
-    tag: str
-    text: str
-    children: list[_Match]
-    weight: float
-    varies: bool
-    is_menu: bool = False
-    uses: int = 1
-
-
-def _match(block: Block, pattern: Pattern | None, in_article: bool) -> _Match:
-    """Parse a block with its pattern, leaving out what is marked as surroundings."""
-    if block.text:
-        slot = pattern or Pattern(block.label, [], 1, len(block.text), block.link_chars)
-        varies = slot.constant is None or slot.uses == 1
-        weight = (slot.chars - slot.link_chars + 1) / slot.uses * (1 if varies else _FIXED_WEIGHT)
-        is_menu = slot.link_chars > _MENU_SHARE * slot.chars
-        return _Match(block.label, block.text, [], weight, varies, is_menu, slot.uses)
-    is_article = not _ARTICLES.isdisjoint(block.label.split("."))
-    children = [
-        _match(child, paired, in_article or is_article)
-        for child, paired in zip(block.children, patterns_for(block.children, pattern.children if pattern else []))
-        if not _surrounds(child, in_article or is_article)
-    ]
-    weight = sum(child.weight for child in children) * (_ARTICLE_WEIGHT if is_article else 1)
-    return _Match(tag_of(block.label), "", children, weight, any(child.varies for child in children))
-
-
-def _surrounds(block: Block, in_article: bool) -> bool:
-    """Whether a block is marked as surroundings. One that holds the whole article only bears such a name."""
-    tag, *names = block.label.split(".")
-    if _SURROUNDINGS.isdisjoint([tag, *names]) and (in_article or "header" not in (tag, *names)):
-        return False
-    if tag in ("aside", "footer", "header", "nav") or "header" in names:
-        return True
-    tags = set(_tags(block))
-    return not ("main" in tags or {"h1", "p"} <= tags)
-
-
-def _tags(block: Block) -> Iterator[str]:
-    yield tag_of(block.label)
-    for child in block.children:
-        yield from _tags(child)
-
-
-def _main_region(region: _Match) -> _Match:
-    """Descend while one container holds most of the text, but not away from the article's headline."""
-    while region.tag != "article" and region.children:
-        heaviest = max(region.children, key=lambda child: child.weight)
-        leaves_headline = not _has_headline(heaviest) and _has_headline(region) and heaviest.tag != "article"
-        is_container = not heaviest.text and heaviest.tag not in FLOW
-        if leaves_headline or not is_container or heaviest.weight < _DOMINANT_SHARE * region.weight:
-            break
-        region = heaviest
-    return region
+        yield *key, _generalize(patterns)
 
 
-def _has_headline(region: _Match) -> bool:
-    return region.varies and (region.tag == "h1" or any(map(_has_headline, region.children)))
+def _align_parts(rows: Iterable[tuple]) -> Iterator[tuple]:
+    for place, parts in groupby(rows, itemgetter(0)):
+        yield place, _generalize(Pattern.loads(wrapper) for *_, wrapper in parts)
 
 
-def _prose(region: _Match, max_uses: float) -> Iterator[str]:
-    """A region's texts without menus and the template's own words. Paragraphs and headings are always prose."""
-    is_prose = region.tag in HEADINGS or region.tag == "p"
-    for child in region.children:
-        if not child.text:
-            yield from _prose(child, max_uses)
-        elif is_prose or (not child.is_menu and (child.varies or child.uses <= max_uses)):
-            yield child.text
+def _extract(rows: Iterable[tuple], shared: Mapping[str, str]) -> Iterator[tuple]:
+    load = lru_cache(maxsize=1_024)(lambda wrapper: wrapper and Pattern.loads(wrapper))
+    for page_id, url, host, markup, own in rows:
+        stored = json.loads(own) if own else shared
+        blocks = article_blocks(split_regions(read_page(markup), host), lambda place: load(stored.get(place)))
+        yield page_id, url, "\n\n".join(blocks)

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 TEXT = "#text"
 
+_Node = TypeVar("_Node")
+
 # HTML elements by their part in a page. Every other element is inline and leaves only its text.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 FLOW = HEADINGS | frozenset("address blockquote caption dd dl dt figcaption figure li ol p pre summary ul".split())
@@ -32,29 +35,42 @@ _MARKUP = re.compile(
 )
 _END_TAGS = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in _SKIPPED}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-# Deeper elements still separate texts, but no longer nest them.
-_MAX_DEPTH = 100
 
 
 class Block(NamedTuple):
     """An element with its ``children``, or a ``text`` of which ``link_chars`` lie in links.
 
-    An element's label is its tag followed by the words of its id, classes and role, each after a dot.
+    An element's label is its tag followed by its id, classes and role, each after a dot and with hyphens between its
+    words. A stub stands for the element that is a page's ``region`` of that number.
     """
 
     label: str
     children: list[Block]
     text: str = ""
     link_chars: int = 0
+    region: int = 0
 
     def texts(self) -> Iterator[Block]:
         """The texts below this block, in page order."""
-        for child in self.children:
-            yield from (child,) if child.text else child.texts()
+        return (block for _, block in preorder(self) if block.text)
+
+    def outline(self) -> list[tuple[int, str]]:
+        """The depths and labels alone."""
+        return [(depth, block.label) for depth, block in preorder(self)]
+
 
-    def outline(self) -> list:
-        """The labels alone, as nested lists."""
-        return [self.label, *(child.outline() for child in self.children)]
+def preorder(root: _Node) -> Iterator[tuple[int, _Node]]:
+    """Every node of a tree of ``children`` with its depth, in page order. The tree may be nested to any depth."""
+    yield 0, root
+    unvisited = [iter(root.children)]
+    while unvisited:
+        for node in unvisited[-1]:
+            yield len(unvisited), node
+            if node.children:
+                unvisited.append(iter(node.children))
+                break
+        else:
+            unvisited.pop()
 
 
 def tag_of(label: str) -> str:
@@ -64,14 +80,14 @@ def tag_of(label: str) -> str:
 
 def read_page(markup: str) -> Block:
     """The blocks of a whole page. References are decoded, white space is collapsed, and empty elements are left out."""
-    path, open_tags = [Block("page", [])], ["page"]
+    path, open_tags, n_open = [Block("page", [])], ["page"], defaultdict(int)
     parts, link_chars, in_link = [], 0, False
 
-    def close(depth: int) -> None:
-        del open_tags[depth:]
-        while len(path) > depth:
-            if (block := path.pop()).children:
-                path[-1].children.append(block)
+    def close() -> str:
+        if (block := path.pop()).children:
+            path[-1].children.append(block)
+        n_open[open_tags[-1]] -= 1
+        return open_tags.pop()
 
     for text, closing, tag, attributes in _tokens(markup):
         if text:
@@ -87,15 +103,16 @@ def read_page(markup: str) -> Block:
                 in_link &= not closing
             parts, link_chars = [], 0
             if closing:
-                if tag in open_tags:
-                    close(len(path) - 1 - open_tags[::-1].index(tag))
+                while n_open[tag] and close() != tag:
+                    pass
             elif tag in _BLOCKS:
                 while (inner := open_tags[-1]) == "p" or inner in HEADINGS or inner in _ENDED_BY.get(tag, ()):
-                    close(len(path) - 1)
-                if len(path) < _MAX_DEPTH:
-                    path.append(Block(_label(tag, attributes) if attributes else tag, []))
-                    open_tags.append(tag)
-    close(1)
+                    close()
+                path.append(Block(_label(tag, attributes) if attributes else tag, []))
+                open_tags.append(tag)
+                n_open[tag] += 1
+    while len(path) > 1:
+        close()
     return path[0]
 
 
@@ -118,11 +135,12 @@ def _tokens(markup: str) -> Iterator[tuple[str, bool, str | None, str]]:
 
 def _label(tag: str, attributes: str) -> str:
     """Names with digits belong to one page rather than to its template, so only their plain words are used."""
-    words = set()
-    for name, value in _ATTRIBUTE.findall(attributes):
-        if (name := name.lower()) in ("id", "class", "role"):
-            parts = re.findall("[A-Z]+[a-z0-9]*|[a-z0-9]+", re.sub(r"\b(?:category|tag|has|with|no)-[\w-]+", "", value))
-            words.update(part.lower() for part in parts if part.isalpha())
-        elif name == "hidden" or (name == "style" and re.search(r"display\s*:\s*none", value)):
-            words.add("hidden")
-    return ".".join([tag, *sorted(words)])
+    names = set()
+    for attribute, value in _ATTRIBUTE.findall(attributes):
+        if (attribute := attribute.lower()) in ("id", "class", "role"):
+            for name in re.sub(r"\b(?:category|tag|has|with|no)-[\w-]+", "", value).split():
+                words = re.findall("[A-Z]+[a-z0-9]*|[a-z0-9]+", name)
+                names.add("-".join(word.lower() for word in words if word.isalpha()))
+        elif attribute == "hidden" or (attribute == "style" and re.search(r"display\s*:\s*none", value)):
+            names.add("hidden")
+    return ".".join([tag, *sorted(names - {""})])

@@ -4,144 +4,127 @@ A page is the first wrapper. Aligning it with the next generalizes it at each mi
 slot, tokens on one side only become optional, and tokens that recur become a repeated group. Because the result
 is again a wrapper, parts of a site can be aligned apart and then with each other.
 
-Names of elements are what makes a wrapper grow with its site. So a large one is held in regions: the page and each
-named element in it have a wrapper of their own, which covers what lies there outside further named elements.
+Names of elements are what would make a wrapper grow with its site. So every site is held in regions: the page and each
+named element in it have a wrapper of their own, in which further named elements are stubs that keep only their tag.
 """
 
 from __future__ import annotations
 
 import json
-from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections import deque
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
 from difflib import SequenceMatcher
-from operator import attrgetter
+from itertools import takewhile
+from operator import attrgetter, eq
 
 import xxhash
 
-from reelrank.llm.html_tokens import LAYOUT, TEXT, Block
+from reelrank.llm.html_tokens import LAYOUT, TEXT, Block, preorder, tag_of
 
-# Unnamed layout elements are told apart by their place. More of them in a row than this are a list.
-_MAX_POSITIONS = 12
 
-
-@dataclass
+@dataclass(eq=False)
 class Pattern:
     """A tag around its ``children``, or a text. If ``grouped``, it repeats together with its left neighbour.
 
-    ``uses``, ``chars`` and ``link_chars`` add up what it has matched. ``constant`` is the hash of a text that has
-    been the same each time; a text without one is a slot.
+    ``pages``, ``uses``, ``chars`` and ``link_chars`` add up what it has matched. ``constants`` are the hashes of the
+    texts that it has held on every one of those pages; for any other text it is a slot.
     """
 
     label: str
-    children: list[Pattern]
-    uses: int
+    pages: int = 1
+    uses: int = 1
     chars: int = 0
     link_chars: int = 0
-    constant: int | None = None
+    constants: list[int] = field(default_factory=list)
     optional: bool = False
     repeated: bool = False
     grouped: bool = False
+    children: list[Pattern] = field(default_factory=list, repr=False)
 
     @classmethod
     def of_pages(cls, outline: list, n_pages: int, texts: Iterator[dict]) -> Pattern:
         """The wrapper of pages with one outline, given the totals of each of their texts in order."""
-        label, *children = outline
-        if label == TEXT:
-            return cls(label, [], n_pages, **next(texts))
-        return cls(label, _fold([cls.of_pages(child, n_pages, texts) for child in children]), n_pages)
+
+        def text(chars: int, link_chars: int = 0, constant: int | None = None) -> Pattern:
+            return cls(TEXT, n_pages, n_pages, chars, link_chars, [] if constant is None else [constant])
+
+        patterns = _nested(
+            (depth, text(**next(texts)) if label == TEXT else cls(label, n_pages, n_pages)) for depth, label in outline
+        )
+        for pattern in reversed(patterns):
+            if len(pattern.children) > 1:
+                pattern.children = _fold(pattern.children, recurrences := deque())
+                _merge(recurrences, same_pages=True)
+        return patterns[0]
 
     @classmethod
     def loads(cls, text: str) -> Pattern:
         """The wrapper that ``dumps`` wrote."""
-        return json.loads(text, object_hook=lambda fields: cls(**fields))
+        return _nested((depth, cls(*values)) for depth, *values in json.loads(text))[0]
 
     def dumps(self) -> str:
-        """The wrapper as JSON."""
-        return json.dumps(self, default=vars, separators=(",", ":"))
+        """The wrapper as JSON: the depth and the own fields of each pattern, in page order."""
+        rows = [[depth, *vars(pattern).values()][:-1] for depth, pattern in preorder(self)]
+        return json.dumps(rows, separators=(",", ":"))
 
     def __str__(self) -> str:
         runs: list[list[Pattern]] = []
         for child in self.children:
             runs.append([*runs.pop(), child] if child.grouped and runs else [child])
         if self.label == TEXT:
-            return "#slot" if self.constant is None else "#fixed"
+            return "#fixed" if self.uses == self.pages * len(self.constants) else "#slot"
         return f"<{self.label}>{''.join(map(_describe, runs))}</>"
 
     def absorb(self, other: Pattern) -> None:
-        """Generalize this pattern so that it also matches all that ``other`` does, which is used up."""
-        self.uses, self.chars = self.uses + other.uses, self.chars + other.chars
-        self.link_chars += other.link_chars
-        self.constant = self.constant if self.constant == other.constant else None
-        self.optional, self.repeated = self.optional or other.optional, self.repeated or other.repeated
-        merged, last_of_side = [], [0, 0]
-        for pair in align(self.children, other.children):
-            first, *second = filter(None, pair)
-            group_starts = [last for last, node in zip(last_of_side, pair) if node and node.grouped]
-            last_of_side = [len(merged) if node else last for last, node in zip(last_of_side, pair)]
-            merged.append(first)
-            first.optional |= not second
-            for node in second:
-                first.absorb(node)
-            if group_starts:
-                _group(merged[min(group_starts) :])
-        self.children = _fold(merged)
+        """Generalize this pattern so that it also matches the further pages of ``other``, which is used up."""
+        _merge(deque([(self, other)]), same_pages=False)
 
     def walk(self) -> Iterator[Pattern]:
         """This pattern and all below it."""
-        yield self
-        for child in self.children:
-            yield from child.walk()
-
-
-def split_regions(page: Block, host: str) -> list[tuple[str, Block]]:
-    """The regions of a page, each with the place that it has on all pages of its host."""
-    regions = []
-
-    def unnamed_part(block: Block, place: str) -> Block:
-        parts = [(own, unnamed_part(child, own)) for own, child in _placed_children(block, place)]
-        regions.extend((own, part) for own, part in parts if _is_named(part))
-        return block._replace(children=[part for _, part in parts if not _is_named(part)])
-
-    rest = unnamed_part(page, f"{host}/")
-    return [(f"{host}/", rest), *regions]
+        return (pattern for _, pattern in preorder(self))
 
 
-def join_regions(page: Block, host: str, wrappers: Mapping[str, Pattern]) -> Pattern:
-    """A wrapper with one pattern for each block of a page, from the ``wrappers`` of its regions by place."""
+def text_hash(text: str) -> int:
+    """What stands for a text among ``constants``."""
+    return xxhash.xxh3_64_intdigest(text.encode()) >> 1
 
-    def mirror(block: Block, place: str, pattern: Pattern | None) -> Pattern:
-        pattern = pattern or Pattern(block.label, [], 1, len(block.text), block.link_chars)
-        if block.text:
-            return pattern
-        unnamed = patterns_for([child for child in block.children if not _is_named(child)], pattern.children)
-        children = [
-            mirror(child, own, wrappers.get(own) if _is_named(child) else next(unnamed))
-            for own, child in _placed_children(block, place)
-        ]
-        return Pattern(block.label, children, pattern.uses)
-
-    return mirror(page, f"{host}/", wrappers.get(f"{host}/"))
-
-
-def _is_named(block: Block) -> bool:
-    return "." in block.label
-
-
-def _placed_children(block: Block, place: str) -> Iterator[tuple[str, Block]]:
-    """Each child with its place: the host, a slash, and a hash of the labels and positions that lead to it."""
-    host, seen = place.partition("/")[0], Counter()
-    is_list = sum(child.label in LAYOUT for child in block.children) > _MAX_POSITIONS
-    for child in block.children:
-        seen[child.label] += child.label in LAYOUT and not is_list
-        path = f"{place} {child.label} {seen[child.label]}"
-        yield f"{host}/{xxhash.xxh3_128_hexdigest(path.encode())}", child
 
+def split_regions(page: Block, host: str) -> list[tuple[str, Block]]:
+    """The regions of a page, itself first, each with the place that it has on all pages of its host.
 
-def patterns_for(blocks: Sequence[Block], expected: Sequence[Pattern]) -> Iterator[Pattern | None]:
+    A place is the host, a slash, and a hash of the labels and positions that lead there.
+    """
+    regions = [(f"{host}/", Block(page.label, []))]
+    pending = [(page, regions[0][1], "")]
+    while pending:
+        block, copy, path = pending.pop()
+        positions: dict[str, int] = {}
+        for child in block.children:
+            if not child.text:
+                position = positions[child.label] = positions.get(child.label, 0) + (child.label in LAYOUT)
+                own = xxhash.xxh3_128_hexdigest(f"{path} {child.label} {position}".encode())
+                part = Block(child.label, [])
+                pending.append((child, part, own))
+                child = part
+                if "." in part.label:
+                    child = Block(f"{tag_of(part.label)}.", [], region=len(regions))
+                    regions.append((f"{host}/{own}", part))
+            copy.children.append(child)
+    return regions
+
+
+def patterns_for(blocks: Sequence[Block], expected: Sequence[Pattern]) -> list[Pattern | None]:
     """For each of some sibling blocks, the one of the ``expected`` patterns that matches it, if any."""
-    repeats = {pattern.label: pattern for pattern in expected if pattern.repeated}
-    return (paired or repeats.get(block.label) for paired, block in align(expected, blocks) if block)
+    by_label = {pattern.label: pattern for pattern in expected}
+    if not any(_has_position(block) for block in blocks):
+        return [by_label.get(block.label) for block in blocks]
+    repeats = {key: pattern for pattern in expected if pattern.repeated for key in (pattern.label, _shape(pattern))}
+    aligned = ((paired, block) for paired, block in align(expected, blocks) if block)
+    return [
+        paired or repeats.get(_shape(block)) or (repeats if _has_position(block) else by_label).get(block.label)
+        for paired, block in aligned
+    ]
 
 
 def align(left: Sequence[Pattern], right: Sequence[Pattern | Block]) -> list[tuple]:
@@ -159,38 +142,94 @@ def _align_by(keys: tuple, left: Sequence, right: Sequence) -> Iterator[tuple]:
         yield from [(node, None) for node in left] + [(None, node) for node in right]
         return
     key, *coarser = keys
-    matcher = SequenceMatcher(None, list(map(key, left)), list(map(key, right)), autojunk=False)
+    left_keys, right_keys = list(map(key, left)), list(map(key, right))
+    # Long lists of like elements agree until the shorter ends, and the matcher would take quadratic time on them.
+    same = sum(takewhile(bool, map(eq, left_keys, right_keys)))
+    yield from zip(left[:same], right[:same])
+    matcher = SequenceMatcher(None, left_keys[same:], right_keys[same:], autojunk=False)
     for verdict, start, end, other_start, other_end in matcher.get_opcodes():
-        parts = left[start:end], right[other_start:other_end]
+        parts = left[same + start : same + end], right[same + other_start : same + other_end]
         yield from zip(*parts) if verdict == "equal" else _align_by(coarser, *parts)
 
 
+def _nested(listed: Iterable[tuple[int, Pattern]]) -> list[Pattern]:
+    """Patterns in page order, each made a child of the last that is one level higher."""
+    patterns, path = [], []
+    for depth, pattern in listed:
+        path[depth:] = [pattern]
+        patterns.append(pattern)
+        if depth:
+            path[depth - 1].children.append(pattern)
+    return patterns
+
+
+def _merge(pending: deque[tuple[Pattern, Pattern]], same_pages: bool) -> None:
+    """Merge the second of each pair into the first, level by level, so that pages may be nested to any depth."""
+    while pending:
+        kept, other = pending.popleft()
+        kept.uses, kept.chars = kept.uses + other.uses, kept.chars + other.chars
+        kept.link_chars += other.link_chars
+        if same_pages:
+            kept.constants += other.constants
+        else:
+            kept.pages, kept.constants = kept.pages + other.pages, sorted({*kept.constants} & {*other.constants})
+        merged, last_of_side = [], [0, 0]
+        for pair in align(kept.children, other.children):
+            first, *second = filter(None, pair)
+            group_starts = [last for last, node in zip(last_of_side, pair) if node and node.grouped]
+            last_of_side = [len(merged) if node else last for last, node in zip(last_of_side, pair)]
+            merged.append(first)
+            first.optional |= not second
+            for node in second:
+                _take_in(first, node, pending)
+            if group_starts:
+                _group(merged[min(group_starts) :])
+        kept.children = _fold(merged, pending)
+
+
+def _take_in(kept: Pattern, other: Pattern, pending: deque) -> None:
+    kept.optional, kept.repeated = kept.optional or other.optional, kept.repeated or other.repeated
+    pending.append((kept, other))
+
+
 def _shape(node: Pattern | Block) -> tuple:
     return node.label, frozenset(child.label for child in node.children)
 
 
-def _fold(siblings: list[Pattern]) -> list[Pattern]:
-    """Merge each sibling that recurs into its first occurrence; all from there on becomes a repeated group."""
-    is_list = sum(node.label in LAYOUT for node in siblings) > _MAX_POSITIONS
-    kept: list[Pattern] = []
-    places: dict[str, int] = {}
+def _has_position(node: Pattern | Block) -> bool:
+    """Whether siblings of this label may be different parts of the template: unnamed layout elements and stubs."""
+    return node.label in LAYOUT or node.label.endswith(".")
+
+
+def _fold(siblings: list[Pattern], pending: deque) -> list[Pattern]:
+    """Merge each sibling that recurs into its first occurrence; all from there on becomes a repeated group.
+
+    Elements that have a position recur only once a mismatch has shown that their number varies, however many they are.
+    """
+    runs: list[Pattern] = []
     for node in siblings:
-        if node.label in LAYOUT and not is_list:
-            # Neighbours of one shape repeat only once a mismatch has shown that their number varies.
-            while kept and _shape(kept[-1]) == _shape(node) and any(n.optional or n.repeated for n in (kept[-1], node)):
-                kept[-1].absorb(node)
-                node = kept.pop()
-                node.repeated = True
-            kept.append(node)
-        elif node.label in places:
-            kept[places[node.label]].absorb(node)
-            _group(kept[places[node.label] :])
+        while runs and _has_position(node) and _varies(runs[-1], node) and _shape(runs[-1]) == _shape(node):
+            _take_in(runs[-1], node, pending)
+            node = runs.pop()
+            node.repeated = True
+        runs.append(node)
+    kept: list[Pattern] = []
+    places: dict[object, int] = {}
+    for node in runs:
+        kind = node.label if not _has_position(node) else _shape(node) if node.optional else node
+        if kind in places:
+            _take_in(kept[places[kind]], node, pending)
+            _group(kept[places[kind] :])
         else:
-            places[node.label] = len(kept)
+            places[kind] = len(kept)
             kept.append(node)
     return kept
 
 
+def _varies(*nodes: Pattern) -> bool:
+    return any(node.optional or node.repeated for node in nodes)
+
+
 def _group(members: list[Pattern]) -> None:
     for place, member in enumerate(members):
         member.repeated, member.grouped = True, member.grouped or place > 0

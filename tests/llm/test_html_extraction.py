@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import html
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -26,6 +27,20 @@ _SITES = {
     "bare": f"""<div>{{menu}}</div><div><p>{_TERMS}</p></div>{{extra}}
         <div><h1>{{title}}</h1>{{body}}<div>Thanks for reading</div></div><div>Page {{n}}</div>""",
     "table": f"<table><tr><td>{{menu}}<td><h2>{{title}}</h2>{{body}}<td>{_TERMS}</table>",
+    "sticky": '<div class="page sticky-header"><nav>{menu}</nav><article><h1>{title}</h1>{body}</article></div>',
+    "headless": '<div class="page sticky-header"><article><p>{title}{body}</article></div><footer>{noise}',
+    "columns": '<div class="layout sidebar-right"><article><h2>{title}</h2>{body}</article><aside><h3>More</h3>{noise}',
+    "open": '<div class="post comments-open"><h2>{title}</h2>{body}</div><div class="comment-list"><p>{noise}</div>',
+    "anchors": '<article><h2 id="side-effects">{title}</h2><section id="related-work">{body}</section></article>',
+    "cookies": "<article><h1>{title}</h1>{body}<p>We use cookies.</article>",
+    **{
+        f"deep{depth}": "<div>" * depth + '<nav>{menu}</nav><article><h1>{title}</h1>{body}<div id="comments">{noise}'
+        for depth in (5, 5_000)
+    },
+    **{
+        f"wide{n_notices}": f"<div><p>{_TERMS[:40]}</div>" * n_notices + "<div><p>{title}{body}</div>"
+        for n_notices in (11, 12, 40)
+    },
 }
 
 
@@ -76,6 +91,27 @@ def test_a_wrapper_accounts_for_all_text_of_its_pages(pages):
     assert sum(pattern.chars for pattern in wrapper_of(*pages).walk()) == n_chars
 
 
+def expression(patterns: list[Pattern]) -> str:
+    """Sibling patterns as an ordinary regular expression over token streams."""
+    runs = []
+    for pattern in patterns:
+        runs.append([*runs.pop(), pattern] if pattern.grouped and runs else [pattern])
+    spelled = ("|".join(f"<{re.escape(own.label)}>{expression(own.children)}</>" for own in run) for run in runs)
+    counts = ("*" if len(run) > 1 else ("", "?", "+", "*")[run[0].optional + 2 * run[0].repeated] for run in runs)
+    return "".join(f"(?:{members}){count}" for members, count in zip(spelled, counts))
+
+
+def token_stream(block) -> str:
+    return f"<{block.label}>{''.join(map(token_stream, block.children))}</>"
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.lists(st.sampled_from("<div> </div> <p> <li> <td> <h1> a bb".split())).map("".join), min_size=1))
+def test_a_wrapper_read_as_a_regular_expression_matches_all_its_pages(pages):
+    compiled = re.compile(expression([wrapper_of(*pages)]))
+    assert all(compiled.fullmatch(token_stream(read_page(page))) for page in pages)
+
+
 def letters(n: int) -> str:
     return "q" + "".join(chr(ord("a") + int(digit)) for digit in str(n))
 
@@ -91,19 +127,29 @@ def test_a_host_with_very_many_templates_or_names_loses_no_pattern(narrow_spark,
     others = [rows[0], (n_pages, "http://a.test", markup(n_pages)), (-1, "http://a.test", None), (-2, None, "alone")]
     found = rows_of(extract_main_text(table(narrow_spark, rows + others, PAGES), wrappers), "page_id", "text")
     assert found == [(-2, "alone"), (-1, ""), *((n, f"Title {n}\n\nText {n}") for n in (0, *range(n_pages + 1)))]
-    patterns = [list(Pattern.loads(wrapper).walk()) for host, wrapper in rows_of(wrappers) if host != "a.test"]
+    patterns = [list(Pattern.loads(wrapper).walk()) for _, wrapper in rows_of(wrappers)]
     n_chars = sum(len(block.text) for *_, page in rows for block in read_page(page).texts())
     assert sum(pattern.chars for own in patterns for pattern in own) == n_chars
     assert max(map(len, patterns)) < 20
 
 
-def test_articles_of_different_sites_are_extracted(narrow_spark, tmp_path):
+@pytest.mark.parametrize("session", ["spark", "narrow_spark"])
+def test_articles_of_different_sites_are_extracted(request, session, tmp_path):
     made = [(f"https://{site}.test/{n}", *article(site, n)) for site in _SITES for n in range(8)]
     pages = [(page_id, url, markup) for page_id, (url, markup, _) in enumerate(made)]
-    found = rows_of(page_texts(narrow_spark, write_folder(tmp_path, pages=(pages, PAGES))))
+    found = rows_of(page_texts(request.getfixturevalue(session), write_folder(tmp_path, pages=(pages, PAGES))))
     assert found == [(page_id, url, text, len(text)) for page_id, (url, _, text) in enumerate(made)]
 
 
+@pytest.mark.parametrize("n_names", [20, 2_200])
+def test_a_pages_text_does_not_depend_on_how_many_names_its_host_uses(spark, n_names):
+    markup = '<article><h1>Title {0}</h1><div><p id="{1}">Text {0}</div>{2}<div>Thanks for reading</div></article>'
+    photos = ["<div><figure>Photo {0}</figure></div>".format(n) * (n % 2) for n in range(2_200)]
+    rows = [(n, "http://a.test", markup.format(n, letters(n % n_names), photo)) for n, photo in enumerate(photos)]
+    expected = [(n, f"Title {n}\n\nText {n}" + f"\n\nPhoto {n}" * (n % 2)) for n in range(2_200)]
+    assert rows_of(extract_main_text(table(spark, rows, PAGES)), "page_id", "text") == expected
+
+
 def test_only_the_wrapper_tells_a_template_from_the_article(spark):
     wrappers = infer_wrappers(table(spark, [(n, "http://A.test:80/", article("bare", n)[0]) for n in range(4)], PAGES))
     markup, text = article("bare", 8)
@@ -127,6 +173,8 @@ def test_odd_pages_each_have_a_text(spark):
         *[(3, "http://b.test", "<article><h1>Copy</h1><div>twice</div></article>", "Copy\n\ntwice")] * 2,
         (4, "no url", "<div>" * 5_000 + "deep" + "</p>" * 9 + "<script>open", "deep"),
         (5, "http://c.test", f'<p title="a > b">{long}', long),
+        (6, "http://d.test", "<div><p>one</div><div><p>two</div>", "one\n\ntwo"),
+        (7, "http://e.test", "<blockquote>a" * 5_000, "\n\n".join("a" * 5_000)),
     ]
     found = extract_main_text(table(spark, [case[:3] for case in cases], PAGES, "host text wrapper"))
     assert rows_of(found, "page_id", "text") == [(case[0], case[3]) for case in cases]
