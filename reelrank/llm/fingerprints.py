@@ -26,6 +26,7 @@ INLINE_TERMS = Limit("spark.reelrank.llm.inlineTerms", 100_000)
 
 # A term of a subset is one number: the subset above this many bits of the term's hash. So is a subset's signature.
 _HASH_BITS = 32
+_WIDE_DIGITS = 16
 _TERMS_PER_PAGE = 4
 
 
@@ -36,14 +37,12 @@ class IMatch:
     The lexicon has the terms whose ``ln(documents / documents with the term)`` lies from ``min_idf`` to
     ``max_idf``. It therefore cannot exceed ``exp(max_idf)`` times the distinct terms of an average document,
     whatever the size of the corpus. For each ``n`` in ``deals``, the whole lexicon is dealt at random to ``n``
-    subsets, so every term is in one subset of each deal. A text with fewer than ``min_terms`` lexicon terms is signed
-    with all its terms, so that short texts don't all look alike.
+    subsets, so every term is in one subset of each deal.
     """
 
     min_idf: float = math.log(10)
     max_idf: float = math.log(1_000)
     deals: tuple[int, ...] = (8, 128)
-    min_terms: int = 5
     seed: int = 0
 
 
@@ -63,27 +62,37 @@ def with_fingerprints(
 ) -> DataFrame:
     """Add the fingerprint of the column ``text`` as ``name``, which replaces a column of that name.
 
-    A fingerprint is its signatures in hexadecimal, joined by colons: that of the whole lexicon, and then that of
-    each subset with any of the text's terms, led by the subset's number. It depends on the whole text and nothing
-    else, so every row is returned, ids may be null or repeated, and equal texts get equal fingerprints. A null
-    text counts as empty.
+    A fingerprint is signatures in hexadecimal, joined by colons. The first covers all the text's terms, so that short
+    texts without a lexicon term don't all look alike. Then follow that of the whole lexicon and, led by its number,
+    that of each subset, as far as the text has a term in them. It depends on the whole text and nothing else, so every
+    row is returned, ids may be null or repeated, and equal texts get equal fingerprints. A null text counts as empty,
+    and an empty table stays empty.
     """
     rows = _with_lexicon_terms(set_aside(docs, terms=_distinct_terms(text_of(text))), lexicon)
-    chosen = F.coalesce(let(F.col("known"), lambda known: F.when(F.size(known) >= imatch.min_terms, known)), "terms")
-    hashes = F.sort_array(F.transform(chosen, lambda term: F.xxhash64(term, F.lit(imatch.seed))))
-    rows = _computed_once(rows, hashes=hashes)
-    rows = _computed_once(rows, whole=F.xxhash64("hashes"), dealt=_deal(F.col("hashes"), imatch))
+    of_all = F.aggregate("terms", F.lit(0).cast("long"), lambda so_far, term: so_far.bitwiseXOR(F.xxhash64(term)))
+    hashes = F.sort_array(F.transform("known", lambda term: F.xxhash64(term, F.lit(imatch.seed))))
+    rows = _computed_once(rows, of_all=of_all, hashes=hashes)
+    of_lexicon = F.when(F.size("hashes") > 0, F.xxhash64("hashes"))
+    wide = F.array(*(F.lpad(F.hex(code), _WIDE_DIGITS, "0") for code in (F.col("of_all"), of_lexicon)))
+    rows = _computed_once(rows, wide=wide, dealt=_deal(F.col("hashes"), imatch))
     rows = rows.withColumn("bounds", _subset_bounds(F.col("dealt")))
-    signatures = F.lpad(F.hex("whole"), 16, "0"), _subset_signatures(F.col("dealt"), F.col("bounds"))
-    return restore(rows, **{name: F.concat_ws(":", *signatures)})
+    return restore(rows, **{name: F.concat_ws(":", "wide", _subset_signatures(F.col("dealt"), F.col("bounds")))})
+
+
+def lexicon_signature(fingerprint: Column) -> Column:
+    """The key that texts share if they have the same lexicon terms; null for a text without any."""
+    return F.get(F.split(fingerprint, ":", 3), 1)
 
 
 def likeness(one: Column, other: Column) -> Column:
     """The share of equal signatures in two fingerprints, among the subsets in which either text has a term."""
 
+    def subset_of(signature: Column) -> Column:
+        number = F.left(signature, F.length(signature) - _HASH_BITS // 4)
+        return F.when(F.length(signature) < _WIDE_DIGITS, number).otherwise("lexicon")
+
     def subsets(signatures: Column) -> Column:
-        numbered = F.slice(signatures, 2, F.size(signatures))
-        return F.transform(numbered, lambda signature: F.left(signature, F.length(signature) - _HASH_BITS // 4))
+        return F.transform(F.slice(signatures, 2, F.size(signatures)), subset_of)
 
     def share(both: Column) -> Column:
         n_subsets = 1 + F.size(F.array_union(subsets(both[0]), subsets(both[1])))

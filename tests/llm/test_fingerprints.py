@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank.llm.fingerprints import IMatch, fit_lexicon, likeness, with_fingerprints
+from reelrank.llm.fingerprints import fit_lexicon, lexicon_signature, likeness, with_fingerprints
 from reelrank.sources.scratch import stage
 from tests.llm.corpus import calls_python, prose, table
 from tests.support import rows_of
@@ -47,11 +47,27 @@ def test_lexicon_is_the_band_of_inverse_document_frequencies(lexicon):
     assert dict(rows_of(lexicon)) == pytest.approx(expected)
 
 
-def test_fingerprints_are_equal_just_if_the_signed_terms_are(lexicon, fingerprints):
+def test_signatures_are_equal_just_if_the_signed_terms_are(spark, lexicon, fingerprints):
     known = {term for term, _ in rows_of(lexicon)}
-    signed = [own & known if len(own & known) >= IMatch().min_terms else own for own in map(terms, _TEXTS)]
-    assert len(set(signed)) == len(set(fingerprints.values())) == len(set(zip(signed, fingerprints.values())))
-    assert fingerprints[0] == fingerprints[1]
+    stored = table(spark, fingerprints.items()).select("doc_id", lexicon_signature(F.col("text")).alias("key"))
+    keys = [key for _, key in rows_of(stored)]
+    for found, signed in (keys, [terms(text) & known for text in _TEXTS]), (fingerprints.values(), [*map(terms, _TEXTS)]):
+        assert len(set(signed)) == len(set(found)) == len(set(zip(signed, found)))
+    assert fingerprints[0].split(":")[1:] == fingerprints[1].split(":")[1:] and keys[_TEXTS.index("?!")] is None
+
+
+def test_likeness_is_the_share_of_subsets_with_equal_terms(spark, lexicon, fingerprints):
+    alone = rows_of(with_fingerprints(lexicon.select(F.col("term").alias("text")), lexicon))
+    subsets = {"all": frozenset().union(*map(terms, _TEXTS)), "lexicon": {term for term, _ in alone}}
+    for term, fingerprint in alone:
+        for signature in fingerprint.split(":")[2:]:
+            subsets.setdefault(signature[:-8], set()).add(term)
+    pairs = [(n, fingerprints[0], other) for n, other in fingerprints.items()]
+    compared = table(spark, pairs, "n int, a string, b string").select("n", likeness(F.col("a"), F.col("b")).alias("x"))
+    for n, value in rows_of(compared):
+        one, other = terms(_TEXTS[0]), terms(_TEXTS[n])
+        agreements = [one & subset == other & subset for subset in subsets.values() if (one | other) & subset]
+        assert value == pytest.approx(sum(agreements) / len(agreements))
 
 
 def test_likeness_falls_with_the_size_of_an_edit(spark, fingerprints):
@@ -59,12 +75,12 @@ def test_likeness_falls_with_the_size_of_an_edit(spark, fingerprints):
     pairs = [*((n, fingerprints[0], fingerprints[n]) for n in range(1, 5)), (5, empty, empty)]
     compared = table(spark, pairs, "n int, a string, b string").select("n", likeness(F.col("a"), F.col("b")).alias("x"))
     reordered, trimmed, halved, unrelated, both_empty = (value for _, value in rows_of(compared))
-    assert 1 == reordered == both_empty >= trimmed > halved > unrelated == 0
+    assert 1 == both_empty > reordered >= trimmed > halved > unrelated == 0
 
 
 def test_every_lexicon_term_is_signed_in_a_wide_and_in_a_thin_subset(lexicon):
     signed = with_fingerprints(lexicon.select(F.col("term").alias("text")), lexicon)
-    assert {fingerprint.count(":") for (fingerprint,) in rows_of(signed, "fingerprint")} == {2}
+    assert {fingerprint.count(":") for (fingerprint,) in rows_of(signed, "fingerprint")} == {3}
 
 
 def test_short_texts_that_differ_in_one_term_are_still_alike(spark, lexicon):
