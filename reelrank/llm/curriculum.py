@@ -15,12 +15,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.llm.columns import let, restore, set_aside
+from reelrank.llm.columns import ROW, let, restore, set_aside
 from reelrank.llm.running_totals import RunningTotals
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.ranking import with_position
 from reelrank.sources.scratch import stage
 
+_RESULTS = ("source_size", "target", "taken", "positions")
+_ORDER = ("position", "lot")
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -52,10 +55,21 @@ def assign_positions(docs: DataFrame, schedule: DataFrame, mix: Mix = Mix()) ->
 
     Null is a source like any other. A source without a schedule, or with no weight above 0, is not taken, and
     neither is a document whose size is null or not above 0. Every row is a document, also a repeated one or one
-    without an id. Other columns are kept, unless they are named like a new one.
+    without an id. Other columns are kept, unless they are named like a new one. An empty table stays empty.
+    """
+    return restore(_positioned(docs, schedule, mix), **{name: F.col(name) for name in _RESULTS})
+
+
+def assign_ranks(docs: DataFrame, schedule: DataFrame, mix: Mix = Mix()) -> DataFrame:
+    """``assign_positions``, with the ``ranks`` from 1 that each row's uses have in the ``training_order``.
+
+    The uses are range-sorted without their rows, and each range numbers its own.
     """
-    names = "source_size", "target", "taken", "positions"
-    return restore(_positioned(docs, schedule, mix), **{name: F.col(name) for name in names})
+    placed = _positioned(docs, schedule, mix)
+    rows = stage(placed.select(ROW, *_RESULTS, "lot", F.monotonically_increasing_id().alias("number")))
+    uses = with_position(rows.select(F.explode("positions").alias("position"), "lot", "number"), _ORDER, "rank")
+    ranked = rows.join(uses.groupBy("number").agg(F.sort_array(F.collect_list("rank")).alias("ranks")), "number", "left")
+    return restore(ranked, **{name: F.col(name) for name in _RESULTS}, ranks=F.coalesce("ranks", F.array()))
 
 
 def training_order(docs: DataFrame, schedule: DataFrame, mix: Mix = Mix(), size: Column | None = None) -> DataFrame:
@@ -64,7 +78,7 @@ def training_order(docs: DataFrame, schedule: DataFrame, mix: Mix = Mix(), size:
     ``size`` may stand in for the column of that name. Equal positions are ordered by a hash of the documents.
     """
     uses = _positioned(docs, schedule, mix, size).withColumn("position", F.explode("positions"))
-    return restore(uses.orderBy("position", "lot"))
+    return restore(uses.orderBy(*_ORDER))
 
 
 def with_stored_position(docs: DataFrame) -> DataFrame:

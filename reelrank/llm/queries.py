@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.byte_bpe import ByteBpe
 from reelrank.llm.columns import text_of, word_count
-from reelrank.llm.curriculum import assign_positions, ramp_schedule
+from reelrank.llm.curriculum import assign_ranks, ramp_schedule
 from reelrank.llm.html_extraction import extract_main_text
 from reelrank.llm.infilling import fill_in_middle, original_text
 from reelrank.llm.licenses import BASE_NOTICES, find_notices
@@ -94,11 +94,11 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document a curriculum takes, and when, if the sources weigh 5, 2, 1 in turn."""
+    """How many words of each document a curriculum takes, and in what order, if the sources weigh 5, 2, 1 in turn."""
     docs = read_table(spark, folder, "documents")
     sizes = stage(docs.select("doc_id", word_count(text_of()).alias("size"), "source"))
-    mixed = assign_positions(sizes, ramp_schedule(sizes, SOURCE_WEIGHTS))
-    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
+    mixed = assign_ranks(sizes, ramp_schedule(sizes, SOURCE_WEIGHTS))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "positions", "ranks")
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,7 +162,7 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Where every document is cut for fill-in-the-middle, with digests of the result and of the text rebuilt from it."""
+    """Where each document is cut for fill-in-the-middle, with digests of the result and the text rebuilt from it."""
     return fill_in_middle(read_table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id",
         F.col("n_units").alias("n"),

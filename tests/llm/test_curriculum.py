@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from reelrank.llm.curriculum import Mix, assign_positions, ramp_schedule, training_order
+from reelrank.llm.curriculum import Mix, assign_positions, assign_ranks, ramp_schedule, training_order
 from reelrank.llm.queries import mixed_sources
 from tests.llm.corpus import calls_python, table, write_folder
 from tests.support import rows_of
@@ -54,6 +54,21 @@ def test_positions_invert_the_cumulative_demand(spark, narrow_spark, capsys):
     assert not calls_python(ordered, capsys)
 
 
+def test_ranks_number_the_training_order(spark):
+    docs = table(spark, [(n, "abbbbccccccc"[n % 12], n % 7) for n in range(120)], _SIZES)
+    schedule = ramp_schedule(docs, [5, 2, 1])
+    ranked = rows_of(assign_ranks(docs, schedule), "doc_id", "ranks")
+    in_order = [row.doc_id for row in training_order(docs, schedule).collect()]
+    assert sorted((rank, doc_id) for doc_id, ranks in ranked for rank in ranks) == list(enumerate(in_order, 1))
+    assert {len(ranks) for _, ranks in ranked} == {0, 1, 2, 3}
+
+
+def test_a_very_long_text_is_counted_and_taken_whole(spark, tmp_path):
+    documents = [(1, "a", "word " * 300_000), (2, "a", None)], "doc_id long, source string, text string"
+    mixed = mixed_sources(spark, write_folder(tmp_path, documents=documents))
+    assert rows_of(mixed, "doc_id", "size", "taken", "ranks") == [(1, 300_000, 300_000, [1]), (2, 0, 0, [])]
+
+
 def test_odd_rows_each_have_a_result(spark):
     rows = [(None, "a", 4), (1, "a", 4), (1, "a", 4), (2, "a", None), (3, "unplanned", 6), (4, "unwanted", 6)]
     schedule = table(spark, [("a", [1.0, None]), ("unwanted", [0.0]), ("absent", [])], _SCHEDULE)
