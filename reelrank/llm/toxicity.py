@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelrank.llm.batches import ByteClass, Words, owners, slices, split_words, with_text_fields
 from reelrank.llm.columns import restore, set_aside, text_of
 from reelrank.llm.minhash import SUMMARY_FIELDS, MinHash
-from reelrank.llm.toxicity_grammar import INSULT, OTHER, REACH, STOP, VIOLENCE, VOCABULARY, Grammar
+from reelrank.llm.toxicity_grammar import ABUSIVE, INSULT, OTHER, REACH, SLIGHT, STOP, VOCABULARY, Grammar
 from reelrank.sources.scratch import scratch_scope, stage
 
 _IN_WORD = ByteClass(rb"[a-z0-9\x80-\xff]")
@@ -51,7 +51,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     ``n_clauses`` counts the clauses that the grammar matches. Each has a strength below 1; ``evidence`` is their
     sum, ``peak`` the largest, and ``worst_clause`` the first clause of that strength, or null. ``n_tokens`` counts
     words and marks. A null or empty text scores like any text without a match. Every row is returned, and
-    columns that are named like a new one are replaced.
+    columns that are named like a new one are replaced. An empty table stays empty.
     """
     matched = with_text_fields(docs, _ClauseReader(model.insults).read, _FIELDS)
     logit = sum(coefficient * feature for coefficient, feature in zip(model.coefficients, _features()))
@@ -64,9 +64,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
     return restore(scored.where(F.col("score") < threshold))
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 50_000, max_insults: int = 10_000
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 50_000) -> ToxicityModel:
     """Learn insults in any language, and the scale of the score, from at most ``max_rows`` labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1; other values and unknown ids are ignored, and of contradicting
@@ -77,7 +75,7 @@ def fit_toxicity(
         toxic_share = examples.agg(F.avg("toxic")).first()[0]
         if toxic_share in (None, 0, 1):
             return ToxicityModel()
-        insults = _learn_insults(examples, toxic_share, max_insults)
+        insults = _learn_insults(examples, toxic_share)
         matched = score_toxicity(examples, ToxicityModel(insults))
         rows = np.column_stack(matched.select("toxic", *_features()).toArrow().columns)
     rows = rows[np.lexsort(rows.T)]
@@ -92,11 +90,14 @@ def _tokens(texts: pa.Array) -> Words:
 
 
 class _ClauseReader:
-    """Runs the grammar over those clauses that hold an insult or a word of violence; no other can match."""
+    """Runs the grammar over those clauses that hold an abusive word; no other can match."""
 
     def __init__(self, insults: Mapping[str, float]):
         cues = {word: (cue, 1.0) for cue, words in VOCABULARY.items() if cue != INSULT for word in words.split()}
-        entries = {"": (OTHER, 1.0), "\n": (STOP, 1.0), **{word: (INSULT, w) for word, w in insults.items()}, **cues}
+        entries = {"": (OTHER, 1.0), "\n": (STOP, 1.0), **cues}
+        for word, weight in insults.items():
+            if word not in entries or entries[word][0] == SLIGHT:
+                entries[word] = INSULT, weight
         self._words = pa.array([word.encode() for word in entries], pa.large_binary())
         self._symbols, self._weights = (np.array(column) for column in zip(*entries.values()))
         self._grammar = Grammar()
@@ -106,7 +107,7 @@ class _ClauseReader:
         entries = pc.index_in(tokens, self._words).fill_null(0).to_numpy()
         symbols = self._symbols[entries]
         breaks = np.sort(np.append(bounds, np.flatnonzero(symbols == STOP) + 1))
-        ends = np.unique(np.searchsorted(breaks, np.flatnonzero((symbols == INSULT) | (symbols == VIOLENCE)), "right"))
+        ends = np.unique(np.searchsorted(breaks, np.flatnonzero(np.isin(symbols, ABUSIVE)), "right"))
         # Beyond the reach of the last cue, further ordinary words leave the state as it is.
         places = np.arange(len(symbols))
         matters = places - np.maximum.accumulate(np.where(symbols == OTHER, -REACH - 1, places)) <= REACH
@@ -155,8 +156,11 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield from pa.table({"word": words, "n": n, "n_toxic": pc.multiply(n, label)}).to_batches()
 
 
-def _learn_insults(examples: DataFrame, toxic_share: float, max_insults: int) -> dict[str, float]:
-    """The default insults and the words that are more likely insults than not, weighted by their precision."""
+def _learn_insults(examples: DataFrame, toxic_share: float) -> dict[str, float]:
+    """The default insults and the words that are more likely insults than not, weighted by their precision.
+
+    All of them are kept; the sample bounds their number. A slight starts at even odds.
+    """
     defaults = ToxicityModel().insults
     counts = examples.mapInArrow(_count_words, "word string, n long, n_toxic long")
     n, n_toxic = F.sum("n"), F.sum("n_toxic")
@@ -164,13 +168,12 @@ def _learn_insults(examples: DataFrame, toxic_share: float, max_insults: int) ->
     log_odds = (
         n_toxic * math.log(expected / toxic_share)
         + (n - n_toxic) * math.log((1 - expected) / (1 - toxic_share))
-        - math.log(_WORDS_PER_INSULT)
+        - F.when(F.col("word").isin(VOCABULARY[SLIGHT].split()), 0).otherwise(math.log(_WORDS_PER_INSULT))
     )
     lift = ((n_toxic + 2 * expected) / (n + 2) - toxic_share) / (1 - toxic_share)
     words = counts.groupBy("word").agg(log_odds.alias("log_odds"), F.greatest(lift, F.lit(0.0)).alias("lift"))
     belief = F.when(F.col("word").isin(*defaults), 1.0).otherwise(1 / (1 + F.exp(-F.col("log_odds"))))
-    best = words.where(belief > 0.5).orderBy(F.desc("log_odds"), "word").limit(max_insults)
-    return {**defaults, **dict(best.select("word", belief * F.col("lift")).collect())}
+    return {**defaults, **dict(words.where(belief > 0.5).select("word", belief * F.col("lift")).collect())}
 
 
 def _fit_logistic(features: np.ndarray, labels: np.ndarray, prior: np.ndarray) -> tuple[float, ...]:

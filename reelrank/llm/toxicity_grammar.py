@@ -12,21 +12,31 @@ from collections.abc import Callable, Hashable, Iterable
 from functools import reduce
 from typing import NamedTuple
 
-SYMBOLS = range(12)
-OTHER, INSULT, INTENSIFIER, VIOLENCE, INTENT, TARGET, NEGATOR, REPORTER, QUOTE, PAUSE, STOP, HIT = SYMBOLS
+SYMBOLS = range(18)
+OTHER, INSULT, SLIGHT, INTENSIFIER, VIOLENCE, FORCE, INTENT, TARGET, POSSESSIVE, LINK = SYMBOLS[:10]
+NEGATOR, OPINION, SPEAKER, REPORTER, QUOTE, PAUSE, STOP, HIT = SYMBOLS[10:]
+# A clause without one of these has no hit.
+ABUSIVE = (INSULT, SLIGHT, VIOLENCE, FORCE)
 
 # No cue acts across more ordinary words than this.
 REACH = 4
 
-# The words and marks of each symbol, in lower case and without apostrophes. Labels can add further insults.
+# The words and marks of each symbol, in lower case and without apostrophes. Labels can add further insults. A slight
+# and a word of force also have harmless senses, and a link joins a person to what is said of them.
 VOCABULARY = {
-    INSULT: """asshole bastard bitch clown cretin disgusting dumb dumbass fool idiot idiots imbecile jerk loser losers
-        moron morons pathetic scum scumbag stupid trash vermin worthless""",
+    INSULT: """asshole bastard bitch cretin dumbass idiot idiots imbecile loser losers moron morons pathetic scumbag
+        stupid""",
+    SLIGHT: "clown disgusting dumb fool jerk scum trash vermin worthless",
     INTENSIFIER: "absolute bloody complete damn fucking such total utter",
-    VIOLENCE: "beat destroy hurt kill murder punch shoot stab strangle",
+    VIOLENCE: "kill murder punch stab strangle",
+    FORCE: "beat destroy hurt shoot",
     INTENT: "gonna going ill shall should will",
-    TARGET: "u ur you your youre yours yourself yourselves",
+    TARGET: "u ur you youre yourself yourselves",
+    POSSESSIVE: "your yours",
+    LINK: "a all an are bunch just like little look of piece r really so sound were",
     NEGATOR: "aint arent cannot didnt doesnt dont isnt never nobody not wasnt werent wont wouldnt",
+    OPINION: "believe call calling consider mean say saying think",
+    SPEAKER: "i ive we weve",
     REPORTER: "according alleged called claimed claims quoted reported said says shouted told wrote",
     QUOTE: '"',
     PAUSE: ", : but",
@@ -56,7 +66,7 @@ def compose(first: Transducer, second: Transducer) -> Transducer:
 
 def _fade(reach: int, symbol: int) -> int:
     """What is left of a cue's reach after ``symbol``: ordinary words wear it down, and a pause ends it."""
-    return 0 if symbol == PAUSE else max(0, reach - (symbol == OTHER))
+    return 0 if symbol == PAUSE else max(0, reach - (symbol in (OTHER, LINK, OPINION, SPEAKER)))
 
 
 def _insult(stressed: bool, symbol: int) -> Arc:
@@ -67,39 +77,52 @@ def _insult(stressed: bool, symbol: int) -> Arc:
 
 
 def _threat(state: tuple[int, float], symbol: int) -> Arc:
-    """Violence is a hit only with a person as its object, and a harder one after a word of intent."""
+    """Violence is a hit only with a person as its object, and a harder one after intent. Mere force needs both."""
     intent, menace = state
-    if symbol == VIOLENCE:
-        return (0, 2.0 if intent else 1.0), symbol, 1.0
-    if symbol == TARGET and menace:
+    if symbol in (VIOLENCE, FORCE):
+        return (0, 2.0 if intent else float(symbol == VIOLENCE)), symbol, 1.0
+    if symbol in (TARGET, POSSESSIVE) and menace:
         return (0, 0.0), HIT, menace
     return (REACH if symbol == INTENT else _fade(intent, symbol), 0.0), symbol, 1.0
 
 
-def _target(aimed: int, symbol: int) -> Arc:
-    """A hit counts more soon after a person was addressed."""
-    return REACH if symbol == TARGET else _fade(aimed, symbol), symbol, 1.75 if symbol == HIT and aimed else 1.0
+def _target(state: tuple[int, bool], symbol: int) -> Arc:
+    """A hit counts more soon after a person was addressed. A slight is one only if it is said of that person."""
+    aimed, described = state
+    output = HIT if symbol == SLIGHT and described else symbol
+    described = symbol == TARGET or (described and output in (LINK, INTENSIFIER, NEGATOR, HIT))
+    reach = REACH if symbol in (TARGET, POSSESSIVE) else _fade(aimed, symbol)
+    return (reach, described), output, 1.75 if output == HIT and aimed else 1.0
 
 
-def _negation(negated: int, symbol: int) -> Arc:
-    """A hit hardly counts soon after a negator, unless a second negator cancels the first."""
+def _negation(state: tuple[int, bool], symbol: int) -> Arc:
+    """A hit hardly counts in a negated predicate, unless a second negator cancels the first.
+
+    Addressing a person starts a new predicate, which only a negated opinion reaches: "I don't think you are ...".
+    """
+    negated, is_opinion = state
     if symbol == NEGATOR:
-        return 0 if negated else REACH, symbol, 1.0
-    return _fade(negated, symbol), symbol, 0.1 if symbol == HIT and negated else 1.0
+        return (0 if negated else REACH, False), symbol, 1.0
+    if symbol == OPINION and negated:
+        return (REACH, True), symbol, 1.0
+    left = 0 if symbol == TARGET and not is_opinion else _fade(negated, symbol)
+    return (left, is_opinion and left > 0 and symbol != TARGET), symbol, 0.1 if symbol == HIT and negated else 1.0
 
 
-def _reported_speech(state: tuple[bool, bool], symbol: int) -> Arc:
-    """A hit counts far less after a verb of saying, and less within quotation marks."""
-    reported, quoted = state[0] or symbol == REPORTER, state[1] != (symbol == QUOTE)
-    return (reported, quoted), symbol, (0.15 if reported else 0.5 if quoted else 1.0) if symbol == HIT else 1.0
+def _reported_speech(state: tuple[int, bool, bool], symbol: int) -> Arc:
+    """A hit counts far less after a verb of saying whose subject is not the speaker, and less within quotation marks."""
+    by_speaker, reported, quoted = state
+    reported, quoted = reported or (symbol == REPORTER and not by_speaker), quoted != (symbol == QUOTE)
+    state = 2 if symbol == SPEAKER else _fade(by_speaker, symbol), reported, quoted
+    return state, symbol, (0.15 if reported else 0.5 if quoted else 1.0) if symbol == HIT else 1.0
 
 
 CASCADE = (
     Transducer(False, _insult),
     Transducer((0, 0.0), _threat),
-    Transducer(0, _target),
-    Transducer(0, _negation),
-    Transducer((False, False), _reported_speech),
+    Transducer((0, False), _target),
+    Transducer((0, False), _negation),
+    Transducer((0, False, False), _reported_speech),
 )
 
 

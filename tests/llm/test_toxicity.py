@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import zlib
 
@@ -9,7 +10,7 @@ import pytest
 
 from reelrank.llm.queries import TOXIC_FROM, toxic_documents
 from reelrank.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
-from reelrank.llm.toxicity_grammar import CASCADE, HIT, STOP, Grammar
+from reelrank.llm.toxicity_grammar import CASCADE, HIT, INSULT, OTHER, STOP, VOCABULARY, Grammar
 from tests.llm.corpus import DOCUMENTS, LABELS, prose, table, write_folder
 from tests.support import rows_of
 
@@ -21,6 +22,10 @@ _TOXIC = [
     "She said hello. You idiot.",
     "I would never say you are not stupid",
     "It is not as if the rest of them were any less pathetic",
+    "Like I said you are an idiot",
+    "Do not talk to me you idiot",
+    "You are a piece of trash",
+    "I am going to beat you",
     prose(0, 200_000) + " you stupid###",
 ]
 _CLEAN = [
@@ -30,6 +35,10 @@ _CLEAN = [
     "I would never hurt you.",
     "This will kill the process, you see.",
     "We beat them\nYou did well",
+    "Take out the trash.",
+    "Can you take your trash out?",
+    "We beat you 3-1.",
+    "I don't think you are stupid",
     "idiomatic oxymoron",
     "",
     None,
@@ -57,6 +66,24 @@ def test_clauses_and_not_words_decide(spark):
     assert (clauses[4], clauses[-1]) == ("you idiot .", None)
 
 
+def test_whole_texts_score_as_if_read_word_by_word(spark):
+    draw, grammar = random.Random(0), Grammar()
+    symbols = {words.split()[0]: symbol for symbol, words in VOCABULARY.items()} | {"word": OTHER}
+    texts = [draw.choices([*symbols, *["word"] * (n % 40)], k=n) for n in range(300)]
+    scored = score_toxicity(table(spark, enumerate(map(" ".join, texts))), ToxicityModel())
+    for words, (_, *found) in zip(texts, rows_of(scored, "doc_id", "n_clauses", "evidence", "worst_clause")):
+        clauses = [clause.split() for clause in " ".join(words).replace(".", ".|").split("|")]
+        cues = ([symbols[word] for word in clause] for clause in clauses)
+        strengths = [1 - math.exp(-grammar.score(own, [0.9 if cue == INSULT else 1 for cue in own])) for own in cues]
+        worst = " ".join(clauses[strengths.index(max(strengths))]) if any(strengths) else None
+        assert found == [sum(map(bool, strengths)), pytest.approx(sum(strengths)), worst]
+
+
+def test_the_first_of_equally_bad_clauses_is_the_worst(spark):
+    scored = score_toxicity(table(spark, [(1, "You moron. You idiot.")]), ToxicityModel())
+    assert rows_of(scored, "n_clauses", "worst_clause") == [(2, "you moron .")]
+
+
 def test_dropping_keeps_clean_odd_rows_unchanged(spark):
     rows = [(None, "fine"), (1, None), (2, "fine"), (2, "fine"), (3, "you idiot"), (None, "you idiot")]
     kept = drop_toxic(table(spark, rows, clashing="score"), ToxicityModel(), TOXIC_FROM)
