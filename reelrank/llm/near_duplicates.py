@@ -6,7 +6,8 @@
 3. Buckets with common members form clusters, and a cluster is cut into blocks of bounded size. A task links the
    texts of one block with each other and with the cluster's pivot, its most central text. That settles all
    clusters that fit a block, and nearly all of a huge group of near copies, in linear time.
-4. Only texts that did not reach their pivot meet the other blocks with which they share a bucket.
+4. Only texts that did not reach their pivot meet other blocks, and only those with which they share one of their
+   rarest shingles. That filter loses no link, and it spares texts that have nothing in common but boilerplate.
 
 Tasks return one label per text, never pairs, and no bucket or cluster is capped.
 """
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.llm.batches import with_text_fields
+from reelrank.llm.batches import count_between, with_text_fields
 from reelrank.llm.columns import restore, set_aside, text_of
 from reelrank.llm.components import connected_components
 from reelrank.llm.minhash import SUMMARY_FIELDS, MinHash
@@ -71,15 +72,14 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
 def _confirmed_links(texts: DataFrame, classes: DataFrame, minhash: MinHash) -> DataFrame:
     """Pairs of ids that connect exactly the classes that confirmed links connect."""
-    members = _bucket_members(classes, minhash.max_distance())
-    plan = _plan_blocks(members, classes)
+    plan = _plan_blocks(_bucket_members(classes, minhash.max_distance()), classes)
     fetched = texts.join(plan.hint("shuffle_hash"), "id")
     candidates = stage(fetched.groupBy(*plan.columns).agg(F.max("text").alias("text")))
 
     is_pivot = F.col("id") == F.col("pivot")
     visited = F.when(is_pivot, F.sequence(F.lit(0), F.col("n_blocks") - 1)).otherwise(F.array("block"))
     tiles = candidates.withColumn("block", F.explode(visited)).withColumns(
-        {"tile": F.col("block"), "label": F.col("id")}
+        {"tile": F.col("block"), "label": F.col("id"), "may_go_on": F.col("n_blocks") > 1}
     )
     labels = stage(_label_tiles(tiles, minhash))
 
@@ -87,7 +87,7 @@ def _confirmed_links(texts: DataFrame, classes: DataFrame, minhash: MinHash) ->
     split = candidates.where((F.col("n_blocks") > 1) & ~is_pivot)
     if split.isEmpty():
         return links
-    return links.union(_label_tiles(_remaining_tiles(split, labels, members), minhash).select("id", "label"))
+    return links.union(_label_tiles(_remaining_tiles(split, labels, minhash), minhash).select("id", "label"))
 
 
 def _bucket_members(classes: DataFrame, max_distance: int) -> DataFrame:
@@ -136,7 +136,7 @@ def _plan_blocks(members: DataFrame, classes: DataFrame) -> DataFrame:
     return planned.withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks"))
 
 
-def _remaining_tiles(split: DataFrame, labels: DataFrame, members: DataFrame) -> DataFrame:
+def _remaining_tiles(split: DataFrame, labels: DataFrame, minhash: MinHash) -> DataFrame:
     """The texts of split clusters, once for each pair of blocks in which they may still have an unknown link.
 
     Texts that missed their pivot move to blocks with negative numbers. The others need to meet only those.
@@ -145,28 +145,51 @@ def _remaining_tiles(split: DataFrame, labels: DataFrame, members: DataFrame) ->
     loose = rest.where("NOT settled").groupBy("cluster").agg(F.ceil(F.sum("load")).alias("n_loose"))
     loose_block = -1 - F.pmod(F.xxhash64("id"), "n_loose")
     placed = lookup_join(rest, loose, "cluster").select(
-        "id",
+        *("id", "cluster", "n_of_pivot", "own"),
         F.when(F.col("settled"), F.col("block")).otherwise(loose_block).alias("block"),
         F.when(F.col("settled"), F.col("pivot")).otherwise(F.col("label")).alias("label"),
     )
-    seats = stage(placed.join(members.select("id", "bucket"), "id"))
+    seats = stage(_rarest_shingles(stage(placed), minhash.threshold))
+    guest = F.struct("block", "is_rarest")
     present = seats.groupBy("bucket").agg(
-        F.collect_set("block").alias("blocks"), F.collect_set(F.when(F.col("block") < 0, F.col("block"))).alias("loose")
+        F.collect_set(guest).alias("all"), F.collect_set(F.when(F.col("block") < 0, guest)).alias("loose")
     )
-    to_meet = F.when(F.col("block") < 0, F.col("blocks")).otherwise(F.col("loose"))
+    guests = F.when(F.col("block") < 0, F.col("all")).otherwise(F.col("loose"))
+    to_meet = F.filter(guests, lambda other: other["is_rarest"] | F.col("is_rarest"))["block"]
     meetings = (
         lookup_join(seats, present.where(F.size("loose") > 0), "bucket")
         .groupBy("id", "block", "label")
         .agg(F.array_distinct(F.flatten(F.collect_set(to_meet))).alias("others"))
     )
     tiles = split.select("id", "cluster", "pivot", "text").join(meetings, "id").withColumn("other", F.explode("others"))
-    return tiles.withColumn("tile", F.array_sort(F.array("block", "other")))
+    return tiles.withColumns({"tile": F.array_sort(F.array("block", "other")), "may_go_on": F.lit(False)})
+
+
+def _rarest_shingles(texts: DataFrame, threshold: float) -> DataFrame:
+    """A ``bucket`` for each shingle of a text that can be the rarest one it shares with a linked text.
+
+    That takes enough commoner shingles to reach the threshold, and in the smaller of two texts even more; such a one
+    ``is_rarest`` (the prefix filters of Xiao et al., 2008). The pivot's shingles count as the commonest and as one.
+    """
+    size = F.col("n_of_pivot") + F.size("own")
+    of_text = ["id", "block", "label", "n_of_pivot", size.alias("size")]
+    buckets = F.transform("own", lambda shingle: F.xxhash64("cluster", shingle))
+    entries = texts.select(*of_text, F.explode(buckets).alias("bucket"))
+    shared = stage(entries.groupBy("bucket").count().where("count > 1"))
+    commoner = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("count"), "bucket"))
+    seats = lookup_join(entries, shared, "bucket").withColumn("n_of_own", commoner).drop("count")
+    seats = seats.unionByName(texts.select(*of_text, F.xxhash64("cluster").alias("bucket"), F.lit(0).alias("n_of_own")))
+    # Half a shingle more keeps rounding from deciding.
+    overlap = (F.col("n_of_pivot") + F.col("n_of_own") + 0.5) / F.col("size")
+    is_rarest = overlap >= 2 * threshold / (1 + threshold)
+    return seats.where(overlap >= threshold).select("id", "block", "label", "bucket", is_rarest.alias("is_rarest"))
 
 
 def _label_tiles(tiles: DataFrame, minhash: MinHash) -> DataFrame:
     """Merge the labels of linked texts within each tile, which is one block or the meeting of two.
 
-    Returns ``id``, ``label``, and ``settled``: whether the text is now connected to the pivot.
+    Returns ``id``, ``label``, and ``settled``: whether the text is now connected to the pivot. For texts that
+    ``may_go_on`` to other blocks, it counts the shingles ``n_of_pivot`` and lists the others as their ``own``.
     """
     max_distance = minhash.max_distance()
 
@@ -185,11 +208,19 @@ def _label_tiles(tiles: DataFrame, minhash: MinHash) -> DataFrame:
             if len(linked):
                 merged = np.append(labels[linked], labels[one])
                 labels[np.isin(labels, merged)] = merged.min()
-        settled = np.isin(labels, labels[ids == rows["pivot"][0].as_py()])
-        return pa.table({"id": ids, "label": labels, "settled": settled})
-
-    grouped = tiles.select("cluster", "tile", "id", "block", "label", "pivot", "text").groupBy("cluster", "tile")
-    return grouped.applyInArrow(relabel, "id long, label long, settled boolean")
+        is_pivot = ids == rows["pivot"][0].as_py()
+        of_pivot = is_own = np.zeros(len(sets.shingles), bool)
+        if rows["may_go_on"][0].as_py():
+            of_pivot = np.isin(sets.shingles, sets.shingles[np.repeat(is_pivot, sizes)])
+            is_own = ~of_pivot
+        own_bounds = np.append(0, np.cumsum(count_between(is_own, sets.bounds)))
+        own = pa.ListArray.from_arrays(own_bounds, sets.shingles[is_own].view(np.int64))
+        shingles = {"n_of_pivot": count_between(of_pivot, sets.bounds), "own": own}
+        return pa.table({"id": ids, "label": labels, "settled": np.isin(labels, labels[is_pivot]), **shingles})
+
+    needed = tiles.select("cluster", "tile", "id", "block", "label", "pivot", "may_go_on", "text")
+    fields = "id long, label long, settled boolean, n_of_pivot long, own array<long>"
+    return needed.groupBy("cluster", "tile").applyInArrow(relabel, fields)
 
 
 def _count_bits(rows: np.ndarray) -> np.ndarray:

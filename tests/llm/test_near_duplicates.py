@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reelrank.llm import near_duplicates
 from reelrank.llm.components import connected_components
 from reelrank.llm.expected import NEAR_DUPLICATE_GROUPS_SQL
 from reelrank.llm.minhash import MinHash
@@ -64,6 +65,21 @@ def test_groups_equal_those_of_all_pairs(request, session, tmp_path):
     assert_same_rows(groups, run_sql(NEAR_DUPLICATE_GROUPS_SQL, folder))
 
 
+def test_texts_that_share_only_boilerplate_are_not_copied_to_other_blocks(narrow_spark, monkeypatch):
+    texts = [f"{prose(0, 300)} {run_of_words(f'own{n}_', 0, 50 + n % 100)}" for n in range(300)]
+    texts += [f"{text} more" for text in texts[:20]]
+    label_tiles, n_moved = near_duplicates._label_tiles, []
+
+    def counted(tiles, minhash):
+        n_moved.append(tiles.count())
+        return label_tiles(tiles, minhash)
+
+    monkeypatch.setattr(near_duplicates, "_label_tiles", counted)
+    groups = near_duplicate_groups(table(narrow_spark, enumerate(texts)))
+    assert rows_of(groups, "doc_id", "component_id") == [(n, n % 300) for n in range(320)]
+    assert n_moved[0] < 1.2 * len(texts) and n_moved[1] <= 2 * 40
+
+
 def test_dropping_keeps_one_of_each_group_and_all_rows_without_ids(spark):
     text = prose(3, 200)
     rows = [(2, text), (2, text), (5, text + " more"), (None, text), (7, None), (8, None)]
