@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: drop abuse and copies, mask secrets, mix sources, pack.
 
 Each stage takes a session, the documents that the stage before it kept, and the input folder. All but the last
-return the columns of the documents.
+return the columns of the documents, also those that are named like one of a stage's working columns. Every stage uses
+texts of any length whole, and gives no rows for an empty table.
 """
 
 from __future__ import annotations
@@ -28,7 +29,10 @@ from reelrank.sources.scratch import scratch_path, stage
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a model learned from the folder's labels does not reject. Null and empty texts stay."""
+    """The documents that a model learned from the folder's labels does not reject.
+
+    Null and empty texts stay, repeated rows share their verdict, and a score right at the threshold is rejected.
+    """
     return drop_toxic(docs, trained_toxicity(spark, docs, sf_dir), TOXIC_FROM)
 
 
@@ -38,7 +42,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with their secrets masked and ``n_chars`` counted anew. A null text stays null."""
+    """All documents, with their secrets masked and ``n_chars`` counted anew.
+
+    A null text stays null, and repeated rows are masked alike.
+    """
     masked = SecretLedger(spark, scratch_path(spark, "ledger")).redact(docs)
     if "n_chars" not in docs.columns:
         return masked
@@ -47,7 +54,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in training order, each as often as the mix takes it: up to three times, and never if empty."""
+    """The documents in training order, each as often as the mix takes it: up to three times, and never if empty.
+
+    A null source is a source of its own, and equal positions are ordered by a hash of the documents.
+    """
     return training_order(docs, ramp_schedule(docs, SOURCE_WEIGHTS), size=word_count(text_of()))
 
 

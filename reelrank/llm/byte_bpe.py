@@ -6,7 +6,7 @@ import base64
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -28,7 +28,6 @@ _SAFE_CUT = regex.compile(
     r"|(?P<by_category>(?<=\p{L})(?=[\p{N}\p{P}])|(?<=\p{N})(?=[\p{L}\p{P}]))"
 )
 _FINAL_SPACE = regex.compile(r"(?r)\p{White_Space}*+")
-_ONE_MATCH = r"(?s).+"
 
 
 @dataclass(frozen=True)
@@ -63,33 +62,38 @@ class ByteBpe:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of one text."""
-        encoding = _encoding(self.rank_file, SPLIT_PATTERN)
         if len(text) <= self.piece_chars:
-            return _ordinary_ids(encoding, text)
+            return _ordinary_ids(self._by_matches, text)
         ids = []
         for piece in safe_pieces(text, self.piece_chars):
             # White space at the end is one match, and a huge one would overflow the stack of tiktoken's matcher.
             gap = _FINAL_SPACE.match(piece).group()
             if len(gap) > self.piece_chars:
-                ids.append(_ordinary_ids(encoding, piece.removesuffix(gap)))
-                ids.append(_ordinary_ids(_encoding(self.rank_file, _ONE_MATCH), gap))
+                ids.append(_ordinary_ids(self._by_matches, piece.removesuffix(gap)))
+                ids.append(_ordinary_ids(self._as_one_match, gap))
             else:
-                ids.append(_ordinary_ids(encoding, piece))
+                ids.append(_ordinary_ids(self._by_matches, piece))
         return np.concatenate(ids)
 
+    @cached_property
+    def _by_matches(self) -> tiktoken.Encoding:
+        return _encoding(self.rank_file, SPLIT_PATTERN)
+
+    @cached_property
+    def _as_one_match(self) -> tiktoken.Encoding:
+        return _encoding(self.rank_file, "(?s).+")
+
     def _encode_texts(self, texts: pa.Array) -> dict:
         ids = [self.encode(text.decode(errors="replace")) for text in texts.cast(pa.large_binary()).to_pylist()]
         bounds = np.cumsum([0, *map(len, ids)])
         return {"ids": pa.ListArray.from_arrays(bounds, np.concatenate(ids).astype(np.int32))}
 
     def _decode_lists(self, lists: pa.Array) -> pa.Array:
-        encoding = _encoding(self.rank_file, SPLIT_PATTERN)
-
         def decode(ids: pa.Array | None) -> bytes | None:
             if ids is None or ids.null_count:
                 return None
             try:
-                return encoding.decode_bytes(ids.to_numpy().tolist())
+                return self._by_matches.decode_bytes(ids.to_numpy().tolist())
             except (KeyError, OverflowError):
                 return None
 
@@ -116,9 +120,7 @@ def _ordinary_ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
     return encoding.encode_to_numpy(text, disallowed_special=())
 
 
-@lru_cache(maxsize=4)
 def _encoding(rank_file: bytes, pattern: str) -> tiktoken.Encoding:
-    """Built once in each Python worker."""
     lines = (line.split() for line in rank_file.splitlines() if line)
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     return tiktoken.Encoding("byte_bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})

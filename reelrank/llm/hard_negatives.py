@@ -8,7 +8,6 @@ visited in growing waves, and what a wave finds raises the floors of the windows
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.sparse import counting_runs
 from reelrank.llm.vertical_scan import ColumnBlock
-from reelrank.operators.buckets import BUCKET, apply_to_buckets, bucket_of
+from reelrank.operators.buckets import BUCKET, apply_to_buckets, bucket_of, growing_ranges
 from reelrank.operators.ranking import top_per_group
 from reelrank.runtime import Limit
 from reelrank.sources.scratch import stage
@@ -98,7 +97,7 @@ class _BlockedRows:
     def best_in(self, windows: DataFrame, k: int, same_label: bool) -> DataFrame:
         """The first ``k`` other rows whose ``score`` is from ``low`` to ``high``, for each window of each anchor."""
         best = None
-        for blocks in _waves(self._n_blocks):
+        for blocks in growing_ranges(self._n_blocks, _WAVE_GROWTH, _WAVE_GROWTH):
             if best is None:
                 found = self._scan(windows, blocks, k, same_label)
             else:
@@ -140,20 +139,13 @@ def _as_score(bound: Column) -> Column:
     return F.greatest(F.least(bound, F.lit(_SCORE_LIMIT)), F.lit(-_SCORE_LIMIT)).cast("long")
 
 
-def _waves(n_blocks: int) -> Iterator[range]:
-    start = 0
-    while start < n_blocks:
-        end = min(max(start, 1) * _WAVE_GROWTH, n_blocks)
-        yield range(start, end)
-        start = end
-
-
 def _scan_tile(anchors: pa.Table, rows: pa.Table, k: int, same_label: bool) -> pa.Table:
     rows = rows.sort_by("vec_id")
     width = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (anchors, rows))
     anchor_vectors, labels = _padded(anchors["vector"], width), pc.unique(rows["label"])
     block = ColumnBlock(_padded(rows["vector"], width), np.abs(anchor_vectors).max(axis=0))
-    anchor_labels, row_labels = (pc.index_in(side["label"], labels).fill_null(-1).to_numpy() for side in (anchors, rows))
+    anchor_labels = pc.index_in(anchors["label"], labels).fill_null(-1).to_numpy()
+    row_labels = pc.index_in(rows["label"], labels).to_numpy()
     ids, asked, hits = rows["vec_id"].to_numpy(), [], []
     for anchor_id, label, vector, listed in zip(
         anchors["anchor_id"].to_numpy(), anchor_labels, anchor_vectors, anchors["windows"].to_pylist()
