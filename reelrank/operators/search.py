@@ -1,59 +1,126 @@
-"""Batches of title searches."""
+"""Batches of title searches by regular expressions, through an index of trigrams.
+
+A pattern with literal text is tried only on the titles that hold the rarest trigram of that text; alternatives each
+bring their own. Patterns and titles meet by that trigram, so the work follows the number of likely matches. Only a
+pattern without three literal characters in a row is tried on all titles.
+"""
 
 from __future__ import annotations
 
+import logging
 import math
-import re
-from functools import partial
-from itertools import compress, count, islice
+from functools import cache, partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
+from reelrank.functions.patterns import Titles, required_texts
 from reelrank.functions.text import title_year
-from reelrank.operators.buckets import BUCKET, apply_to_buckets, bucket_of, count_buckets
+from reelrank.operators.buckets import apply_to_blocks, count_visits
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.ranking import top_per_group
+from reelrank.runtime import BLOCK_MOVIES
 from reelrank.sources.scratch import stage
 
-_PATTERNS_PER_PAGE = 500
+log = logging.getLogger(__name__)
 
 
 def search_catalog(searches: DataFrame, movies: DataFrame, max_results: int = 20) -> DataFrame:
     """For each search, the movies of lowest id whose title holds its regular expression, in any case.
 
-    A null or malformed expression finds nothing. Pairs of searches and movies never become rows: a task tries one
-    page of the distinct expressions on one bucket of titles, and only the first matches leave it. Python's matcher
-    is used because Java's recurses, so that one long title could end the job.
+    A null or malformed expression finds nothing. Matching takes linear time, so no expression can stall the job. One
+    with look-arounds or back-references may need backtracking; if that runs away, it finds nothing and is logged.
     """
-    patterns = stage(searches.select("search_text").dropna().distinct())
     titles = movies.select("movie_id", "title").dropna(subset="title")
-    n_pages = max(math.ceil(patterns.count() / _PATTERNS_PER_PAGE), 1)
-    n_buckets = count_buckets(movies.sparkSession, titles.count())
-    n_tiles, first_tile = n_pages * n_buckets, bucket_of("search_text", n_pages) * n_buckets
-    title_tiles = F.sequence(bucket_of("movie_id", n_buckets), F.lit(n_tiles - 1), F.lit(n_buckets))
-    hits = apply_to_buckets(
-        patterns.withColumn(BUCKET, F.explode(F.sequence(first_tile, first_tile + n_buckets - 1))),
-        titles.withColumn(BUCKET, F.explode(title_tiles)),
-        n_tiles,
+    lookups = choose_trigrams(searches, titles)
+    # The titles of a frequent trigram are dealt to several parts, and the parts of all trigrams to blocks.
+    block_size, trigrams = BLOCK_MOVIES.of(movies.sparkSession), stage(lookups.drop("search_text").distinct())
+    n_blocks = math.ceil((trigrams.agg(F.sum("n_titles")).first()[0] or 1) / block_size)
+    n_parts = F.ceil(F.col("n_titles") / block_size)
+
+    def block_of(part: Column) -> Column:
+        return F.pmod(F.hash("trigram") + part, n_blocks).cast("int")
+
+    visits = lookups.withColumn("block", F.explode(F.transform(F.sequence(F.lit(0), n_parts - 1), block_of)))
+    own_block = block_of(F.pmod(F.xxhash64("movie_id"), n_parts)).alias("block")
+    hits = apply_to_blocks(
+        visits,
+        "search_text",
+        count_visits(visits),
+        lookup_join(_postings(titles), trigrams, "trigram").select("movie_id", "title", "trigram", own_block),
         partial(_first_matches, max_results=max_results),
-        "movie_id bigint, title string, search_text string",
+        "search_text string, movie_id bigint, title string",
     )
+    # A search that was given up has a hit without a movie, which ranks first.
     matches = F.collect_list(F.struct("rank", "movie_id", "title")).alias("matches")
-    found = stage(top_per_group(hits, "search_text", ["movie_id"], max_results).groupBy("search_text").agg(matches))
-    answered = lookup_join(searches, found, "search_text")
+    firsts = top_per_group(hits.distinct(), "search_text", [F.asc_nulls_first("movie_id")], max_results)
+    found = stage(firsts.groupBy("search_text").agg(matches, F.bool_or(F.isnull("movie_id")).alias("given_up")))
+    for (example,) in found.where("given_up").select("search_text").take(1):
+        log.warning("Searches that backtrack too long were given up, such as %r.", example)
+    answered = lookup_join(searches, found.where("NOT given_up"), "search_text")
     return answered.select("search_id", F.inline("matches")).withColumn("year", title_year("title"))
 
 
-def _first_matches(patterns: pa.Table, movies: pa.Table, max_results: int) -> pa.Table:
-    movies = movies.sort_by("movie_id")
-    titles, rows, found_by = movies["title"].to_pylist(), [], []
-    for pattern in patterns["search_text"].to_pylist():
+def choose_trigrams(searches: DataFrame, titles: DataFrame) -> DataFrame:
+    """For each well-formed ``search_text``, the rarest choice of ``trigram`` such that every match holds one of them.
+
+    ``n_titles`` hold the trigram, and those that none holds are left out. The empty trigram is in every title.
+    """
+    patterns = searches.select("search_text").dropna().distinct()
+    choices = F.array_append(_required_texts("search_text"), F.array(F.lit("")))
+    wanted = stage(
+        patterns.select("search_text", F.posexplode(choices).alias("choice", "texts"))
+        .select("search_text", "choice", F.posexplode("texts").alias("alternative", "text"))
+        .select("search_text", "choice", "alternative", F.explode(_trigrams(F.col("text"))).alias("trigram"))
+    )
+    held = _postings(titles).groupBy("trigram").count().join(wanted.select("trigram").distinct(), "trigram", "semi")
+    rarest = F.min(F.struct(F.zeroifnull("count").alias("n_titles"), "trigram")).alias("rarest")
+    cheapest = F.min(F.struct("n_titles", "lookups"))["lookups"].alias("lookups")
+    return stage(
+        lookup_join(wanted, stage(held), "trigram", "left")
+        .groupBy("search_text", "choice", "alternative")
+        .agg(rarest)
+        .groupBy("search_text", "choice")
+        .agg(F.sum("rarest.n_titles").alias("n_titles"), F.sort_array(F.collect_set("rarest")).alias("lookups"))
+        .groupBy("search_text")
+        .agg(cheapest)
+        .select("search_text", F.inline("lookups"))
+        .where("n_titles > 0")
+    )
+
+
+def _postings(titles: DataFrame) -> DataFrame:
+    return titles.withColumn("trigram", F.explode(_trigrams(F.col("title"))))
+
+
+def _trigrams(text: Column) -> Column:
+    """The distinct trigrams of a text in any case, and the empty one. The dot that İ leaves behind is dropped."""
+    folded = F.upper(F.replace(F.lower(text), F.lit("\N{COMBINING DOT ABOVE}")))
+    return F.array_union(F.regexp_extract_all(folded, F.lit("(?s)(?=(...))."), 1), F.lit([""]))
+
+
+@F.arrow_udf(ArrayType(ArrayType(StringType())))
+def _required_texts(patterns: pa.Array) -> pa.Array:
+    return pa.array(map(required_texts, patterns.to_pylist()), pa.list_(pa.list_(pa.string())))
+
+
+def _first_matches(patterns: pa.Table, postings: pa.Table, max_results: int) -> pa.Table:
+    postings, hits = postings.sort_by("movie_id"), []
+
+    @cache
+    def holders(trigram: str) -> tuple[pa.Table, Titles]:
+        movies = postings.filter(pc.equal(postings["trigram"], trigram)).select(["movie_id", "title"])
+        return movies, Titles(movies["title"].combine_chunks())
+
+    for pattern, trigram in zip(patterns["search_text"].to_pylist(), patterns["trigram"].to_pylist()):
+        movies, titles = holders(trigram)
         try:
-            search = re.compile(pattern, re.IGNORECASE).search
-        except (re.error, OverflowError, RecursionError, ValueError):
-            continue
-        rows += islice(compress(count(), map(search, titles)), max_results)
-        found_by += [pattern] * (len(rows) - len(found_by))
-    return movies.take(pa.array(rows, pa.int64())).append_column("search_text", pa.array(found_by, pa.string()))
+            positions = titles.first_matches(pattern, max_results)
+        except TimeoutError:
+            positions = [None]
+        searched = pa.array([pattern] * len(positions), pa.string())
+        hits.append(movies.take(pa.array(positions, pa.int64())).add_column(0, "search_text", searched))
+    return pa.concat_tables(hits).combine_chunks()
