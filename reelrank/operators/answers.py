@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from operator import itemgetter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ def judge_answers(answers: DataFrame, ratings_to_collect: int = RATINGS_TO_COLLE
     order of their ids, which ends with a quit or once ``ratings_to_collect`` different movies are rated. Later
     onboarding answers are 'ignored'.
     """
-    alone = _judge_alone(answers)
+    alone = judge_alone(answers)
     judged = alone.distinct()
     too_late = F.col("phase") == ONBOARD
     if ratings_to_collect > 0:
@@ -51,7 +53,8 @@ def judge_answers(answers: DataFrame, ratings_to_collect: int = RATINGS_TO_COLLE
     return judged.select("answer_id", "profile", "phase", "movie_id", status.alias("status"), rating.alias("rating"))
 
 
-def _judge_alone(answers: DataFrame) -> DataFrame:
+def judge_alone(answers: DataFrame) -> DataFrame:
+    """Every answer's ``profile``, ``status`` and ``rating``, as if its session had no end."""
     text = F.col("text")
     number = F.when(matches(text, _DECIMAL_NUMBER), text.try_cast("double"))
     status = (
@@ -79,6 +82,22 @@ def _session_ends(answers: DataFrame, ratings_to_collect: int) -> DataFrame:
     return completions.union(quits).groupBy("profile").agg(F.min("answer_id").alias("last_id"))
 
 
+def until_session_end(ratings_to_collect: int, answers: list[dict]) -> list[dict]:
+    """The same rule for some of one profile's onboarding answers: those up to the end, and one row for all later ones.
+
+    ``n_answers`` says how many answers a row stands for. Further answers can be added to the result and cut again.
+    """
+    kept, rated = [], set()
+    for answer in sorted((answer for answer in answers if answer["status"] != "ignored"), key=itemgetter("answer_id")):
+        if len(rated) >= ratings_to_collect or (kept and kept[-1]["status"] == "quit"):
+            break
+        kept.append(answer)
+        if answer["status"] == "accepted":
+            rated.add(answer["movie_id"])
+    n_ignored = sum(answer["n_answers"] for answer in answers) - len(kept)
+    return [*kept, {"status": "ignored", "n_answers": n_ignored}]
+
+
 def accepted_ratings(judged: DataFrame, phase: str | None = None) -> DataFrame:
     """The last accepted rating of each profile and movie, in one phase or in all."""
     accepted = judged.where(F.col("status") == "accepted")
@@ -114,15 +133,18 @@ def session_progress(
     ratings_to_collect: int = RATINGS_TO_COLLECT,
     min_ratings: int = MIN_PROFILE_RATINGS,
 ) -> DataFrame:
-    """Where each profile's onboarding session stands, and whether the profile has enough ratings to be served."""
-    onboarding = judged.where(F.col("phase") == ONBOARD).select(*_PAIR, "status")
-    events = onboarding.union(saved.select(*_PAIR, F.lit("saved")))
+    """Where each profile's onboarding session stands, and whether the profile has enough ratings to be served.
+
+    ``judged`` has the rows that ``until_session_end`` leaves of each profile's answers.
+    """
+    events = judged.select(*_PAIR, "status", "n_answers").union(saved.select(*_PAIR, F.lit("saved"), F.lit(0)))
     status = F.col("status")
     per_movie = events.groupBy(_PAIR).agg(
-        F.count_if(status != "saved").alias("n_answers"),
+        F.sum("n_answers").alias("n_answers"),
         F.bool_or(status == "accepted").alias("is_new"),
         F.bool_or(status.isin("accepted", "saved")).alias("is_rated"),
-        *_status_counts("skipped", "rejected", "ignored", "quit"),
+        F.sum(F.when(status == "ignored", F.col("n_answers")).otherwise(0)).alias("n_ignored"),
+        *_status_counts("skipped", "rejected", "quit"),
     )
     n_new, n_total = F.count_if("is_new"), F.count_if("is_rated")
     state = F.when(F.sum("n_quit") > 0, "quit").when(n_new >= ratings_to_collect, "complete").otherwise("open")

@@ -21,14 +21,15 @@ from reelrank.runtime import concurrently
 from reelrank.sources.deliveries import FORMATS, judge_records, ledger_of, quarantine_of
 from reelrank.sources.scratch import stage
 from reelrank.streaming.base import StreamJob
-from reelrank.streaming.tables import AppendTable, ShardedLog, SnapshotTable, UpsertTable
+from reelrank.streaming.tables import AppendTable, SnapshotTable, UpsertTable
 
 
 class VocabularyJob(StreamJob):
     """Keeps each movie's word counts, and the vocabulary chosen from them, current as tags arrive.
 
-    All words are counted, so one that enters the vocabulary late brings its earlier occurrences along. A batch
-    reads the totals of its own words only. The movies, stop words and settings must stay the same between starts.
+    All words are counted, so one that enters the vocabulary late brings its earlier occurrences along. The counts
+    are a streaming aggregation, whose changes are added to a table of one row per word. The movies, stop words and
+    settings must stay the same between starts.
     """
 
     def __init__(
@@ -42,7 +43,7 @@ class VocabularyJob(StreamJob):
         super().__init__(spark, folder)
         self._movies, self._stop_words, self._settings = movies, stop_words, settings
         self.tag_counts = UpsertTable(spark, self.path("tag_counts"), ["movie_id", "token"])
-        self.totals = ShardedLog(spark, self.path("token_totals"), "token", condense=_summed)
+        self.totals = SnapshotTable(spark, self.path("token_totals"))
         self.vocabulary = SnapshotTable(spark, self.path("vocabulary"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -58,13 +59,8 @@ class VocabularyJob(StreamJob):
         )
 
     def _update_vocabulary(self, changed: DataFrame, batch_id: int) -> None:
-        growth = stage(self._growth(changed, with_genres=batch_id == 0))
-        self.totals.append(growth, batch_id)
-        # Totals only grow, so a word that is outside the vocabulary and didn't change cannot enter it.
-        contenders = _summed(self.totals.history(growth.select("token"), growth.schema, batch_id))
-        if (earlier := self.vocabulary.read_before(batch_id)) is not None:
-            contenders = contenders.unionByName(earlier.select(growth.columns).join(growth, "token", "anti"))
-        self.vocabulary.write(vocabulary_from_totals(contenders, self._movies, self._settings), batch_id)
+        totals = self.totals.add(self._growth(changed, with_genres=batch_id == 0), ["token"], batch_id)
+        self.vocabulary.write(vocabulary_from_totals(totals, self._movies, self._settings), batch_id)
 
     def _growth(self, changed: DataFrame, with_genres: bool) -> DataFrame:
         """What a batch adds to each word's totals. A word is new to a movie if all its occurrences have just come."""
@@ -76,7 +72,7 @@ class VocabularyJob(StreamJob):
         if with_genres:
             no_tags = changed.drop("added").limit(0)
             growth = growth.unionByName(token_totals(token_counts(self._movies, no_tags, self._stop_words)))
-        return _summed(growth)
+        return growth.groupBy("token").agg(F.sum("df").alias("df"), F.sum("total_tf").alias("total_tf"))
 
     def token_counts(self) -> DataFrame:
         """The current counts of each catalog movie's tokens, those of its genres included."""
@@ -109,7 +105,3 @@ class CsvIngestJob(StreamJob):
 
     def result(self) -> DataFrame:
         return self.ledger.read()
-
-
-def _summed(growth: DataFrame) -> DataFrame:
-    return growth.groupBy("token").agg(F.sum("df").alias("df"), F.sum("total_tf").alias("total_tf"))

@@ -1,14 +1,14 @@
 """Jobs over the stream of typed answers.
 
-Answers are ordered by id and not by arrival, so a late quit can undo what was accepted. Both jobs therefore keep
-a log of the onboarding answers, and judge anew the sessions of the profiles that a batch touches. The first batch
-adds the saved ratings to that log. It is sharded by profile, and a batch reads only the shards that it touches;
-``n_shards`` should be well above the profiles of a batch, and cannot change once a job has started.
+Answers are ordered by id and not by arrival, so a late quit can undo what was accepted. But a late answer can only
+bring the end of a session forward. So Spark's state store keeps each profile's answers up to that end, and just a
+count of the later ones. A batch renews the rows of the profiles whose session it changes.
 """
 
 from __future__ import annotations
 
 from abc import abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,16 +17,18 @@ from reelrank.operators.answers import (
     ONBOARD,
     RATINGS_TO_COLLECT,
     accepted_ratings,
-    judge_answers,
-    profile_name,
+    judge_alone,
     session_progress,
+    until_session_end,
     upsert_ratings,
 )
+from reelrank.operators.joins import lookup_join
 from reelrank.operators.recommender import Recommender
 from reelrank.operators.tastes import MIN_PROFILE_RATINGS, Profiles, Tastes
 from reelrank.sources.scratch import stage
 from reelrank.streaming.base import StreamJob
-from reelrank.streaming.tables import ShardedLog, UpsertTable
+from reelrank.streaming.state import summarize_by_key
+from reelrank.streaming.tables import UpsertTable
 
 
 class _SessionJob(StreamJob):
@@ -37,24 +39,21 @@ class _SessionJob(StreamJob):
         saved: DataFrame,
         ratings_to_collect: int = RATINGS_TO_COLLECT,
         min_ratings: int = MIN_PROFILE_RATINGS,
-        n_shards: int = 16,
     ):
         super().__init__(spark, folder)
         self._saved, self._ratings_to_collect, self._min_ratings = saved, ratings_to_collect, min_ratings
-        self.answer_log = ShardedLog(spark, self.path("answer_log"), "profile", n_shards)
         self.profiles = UpsertTable(spark, self.path("profiles"), ["profile"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.col("phase") == ONBOARD).withColumn("profile", profile_name("profile"))
+        onboarding = stream.where(F.col("phase") == ONBOARD).dropDuplicates(["answer_id"])
+        judged = judge_alone(onboarding).withColumn("n_answers", F.lit(1).cast("long"))
+        return summarize_by_key(judged, "profile", partial(until_session_end, self._ratings_to_collect))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        saved = self._saved.select("profile", "movie_id", "rating")
-        entries = batch.unionByName(saved if batch_id == 0 else saved.limit(0), allowMissingColumns=True)
-        self.answer_log.append(entries, batch_id)
-        touched = stage(batch.select("profile").distinct())
-        history = self.answer_log.history(touched, entries.schema, batch_id)
-        answers, saved = history.dropna(subset="phase"), history.where(F.isnull("phase")).select(saved.columns)
-        self.profiles.upsert(self._rows_of(touched, judge_answers(answers, self._ratings_to_collect), saved), batch_id)
+        sessions = stage(batch.drop("before"))
+        touched, judged = sessions.select("profile"), sessions.select("profile", F.inline("after"))
+        saved = lookup_join(self._saved, touched, "profile", "semi")
+        self.profiles.upsert(self._rows_of(touched, judged, saved), batch_id)
 
     @abstractmethod
     def _rows_of(self, touched: DataFrame, judged: DataFrame, saved: DataFrame) -> DataFrame:

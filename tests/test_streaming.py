@@ -5,8 +5,11 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 
+from reelrank.operators.answers import until_session_end
 from reelrank.operators.shards import ShardedTable
 from reelrank.operators.text_features import VocabularySettings
 from reelrank.plans.dataset import Dataset
@@ -17,7 +20,7 @@ from reelrank.streaming.catalog import CsvIngestJob, VocabularyJob
 from reelrank.streaming.model import ModelErrorJob, ModelRefitJob
 from reelrank.streaming.ratings import ActiveInteractionsJob, LatestRatingsJob, MovieStatsJob, WeeklyPopularJob
 from reelrank.streaming.sessions import OnboardingProgressJob, RecommendationRefreshJob
-from reelrank.streaming.tables import ShardedLog, UpsertTable
+from reelrank.streaming.tables import UpsertTable
 from tests.support import assert_same_rows, rows_of
 
 # Per query: its job, the table that is streamed, and the parts of a data set that the job is given.
@@ -102,51 +105,48 @@ def test_a_backfill_on_one_machine_has_no_more_state_partitions_than_cores(spark
     assert session.conf.get("spark.sql.shuffle.partitions") == "2000"
 
 
-def test_a_log_opens_only_the_shards_of_the_keys_asked_for_since_its_last_compaction(spark, tmp_path):
-    log = ShardedLog(spark, str(tmp_path), "id", n_shards=8, compact_every=3)
-    for batch_id in (0, 1, 2, 3, 3, 4):
-        rows = spark.range(0, 100, 1, 1).selectExpr("id", f"{batch_id} AS batch")
-        log.append(rows, batch_id)
-    history = log.history(spark.range(7, 8), rows.schema, 4)
-    assert rows_of(history) == [(7, batch_id) for batch_id in range(5)]
-    assert len(history.inputFiles()) == 2
-
-
-def deliver(job, rows: list[tuple], schema):
+def run_batch(job, rows: list[tuple], schema):
     inbox = job.path("inbox")
     job.spark.createDataFrame(rows, schema).coalesce(1).write.parquet(inbox, mode="append")
-    return job.catch_up(job.spark.readStream.schema(schema).parquet(inbox))
+    query = job.start(job.spark.readStream.schema(schema).parquet(inbox), availableNow=True)
+    query.awaitTermination()
+    return query.lastProgress
 
 
-def spoil_other_shards(spark, folder, key: str, value) -> None:
-    """Deliberately corrupt the shards of a log that don't hold ``value``, so that reading one fails."""
-    files = [str(file) for file in folder.rglob("*.parquet")]
-    holders = spark.read.parquet(*files).where(f"{key} = {value!r}").select("_metadata.file_path").collect()
-    needed = {path.split("/")[-2] for (path,) in holders}
-    others = [file for file in folder.rglob("*.parquet") if file.parent.name not in needed]
-    assert others
-    for file in others:
-        file.write_bytes(b"spoilt")
+def deliver(job, rows: list[tuple], schema):
+    run_batch(job, rows, schema)
+    return job.result()
 
 
-def test_a_small_batch_of_votes_reads_only_the_state_of_its_users(spark, odd_data, tmp_path):
+def test_a_small_batch_of_votes_changes_only_the_state_of_its_users(spark, odd_data, tmp_path):
     job, schema = ActiveInteractionsJob(spark, str(tmp_path), odd_data.movies, 3), odd_data.ratings.schema
-    job.users.compact_every = 2
     assert deliver(job, [(user, 1, 4.0, 0) for user in range(50)], schema).isEmpty()
     assert deliver(job, [(8, 2, 4.0, 1), (8, 2, 4.0, 1)], schema).count() == 3
     assert deliver(job, [(7, 2, None, 2), (8, 3, 4.0, 2)], schema).count() == 4
-    spoil_other_shards(spark, tmp_path / "users", "user_id", 7)
-    released = rows_of(deliver(job, [(7, 3, 4.0, 3)], schema), "user_id", "movie_id")
-    assert released == [(7, 1), (7, 2), (7, 3), (8, 1), (8, 2), (8, 2), (8, 3)]
+    (state,) = run_batch(job, [(7, 3, 4.0, 3), *[(8, 4, 4.0, 3)] * 500], schema).stateOperators
+    assert (state.numRowsUpdated, state.numRowsTotal) == (1, 50)
+    released = rows_of(job.result(), "user_id", "movie_id")
+    assert released == [(7, 1), (7, 2), (7, 3), (8, 1), (8, 2), (8, 2), (8, 3), *[(8, 4)] * 500]
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(0, 5), st.sampled_from(["accepted"] * 4 + ["skipped", "quit"]))), st.randoms())
+def test_a_session_is_cut_alike_in_whatever_pieces_its_answers_come(typed, draw):
+    answers = [{"answer_id": n, "movie_id": m, "status": status, "n_answers": 1} for n, (m, status) in enumerate(typed)]
+    whole, state, late = until_session_end(3, answers), [], draw.sample(answers, len(answers))
+    for start in range(0, len(late) + 1, 4):
+        state = until_session_end(3, state + until_session_end(3, late[start : start + 4]))
+    assert state == whole and sum(row["n_answers"] for row in whole) == len(answers)
+    assert whole[:-1] == answers[: len(whole) - 1]
+    assert len({row["movie_id"] for row in whole if row["status"] == "accepted"}) <= 3
 
 
-def test_a_small_batch_of_tags_reads_only_the_totals_of_its_words(spark, odd_data, tmp_path):
+def test_a_word_that_enters_the_vocabulary_late_brings_its_earlier_counts(spark, odd_data, tmp_path):
     movies = spark.createDataFrame([(1, "One", "Drama"), (2, "Two", None)], odd_data.movies.schema)
-    settings, schema = VocabularySettings(min_df=1, max_features=2), odd_data.tags.schema
-    job = VocabularyJob(spark, str(tmp_path), movies, odd_data.stop_words, settings)
+    two_words, schema = VocabularySettings(min_df=1, max_features=2), odd_data.tags.schema
+    job = VocabularyJob(spark, str(tmp_path), movies, odd_data.stop_words, two_words)
     tags = [(1, 1, "drama drama drama", 0), (1, 2, "noir noir heist slow funny", 0), (1, 3, "heist heist", 0)]
     assert rows_of(deliver(job, tags, schema), "token", "df", "total_tf") == [("drama", 1, 4), ("noir", 1, 2)]
-    spoil_other_shards(spark, tmp_path / "token_totals", "token", "heist")
     later = deliver(job, [(1, 1, "heist", 1), (1, 2, "heist", 1)], schema)
     assert rows_of(later, "token", "df", "total_tf") == [("drama", 1, 4), ("heist", 2, 3)]
 
