@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelrank.runtime import UNSPLIT_FILE_BYTES
 from reelrank.sources.csv_records import record_texts
-from reelrank.sources.files import largest_file, read_start
+from reelrank.sources.files import has_file_above
 
 # Quotes are escaped by doubling, backslashes are ordinary and nothing is trimmed (RFC 4180).
 CSV_DIALECT = {
@@ -22,23 +21,21 @@ CSV_DIALECT = {
 
 # Spellings of a missing value in a numeric column. In a text column they are ordinary text.
 _MISSING_NUMBERS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
-_MAX_HEADER_BYTES = 1 << 20
 
 
 def read_csv(spark: SparkSession, path: str, free_text: bool, keep_empty: bool = False) -> DataFrame:
     """All columns as strings. An empty field is null, unless it is quoted and ``keep_empty`` is set.
 
-    Free text may span lines, and Spark's reader gives such a file to one task. So if a file is large, its records
-    are first told apart by many tasks, which then parse them.
+    Free text may span lines, and Spark's reader gives such a file to one task. So the records of each large file are
+    first told apart by many tasks, which then parse them. Every file may have line ends of its own.
     """
     options = {**CSV_DIALECT, "nullValue": "\0" if keep_empty else "", "mode": "FAILFAST"}
-    by_file = spark.read.options(**options, multiLine=free_text).csv(path)
-    size, largest = largest_file(spark, path)
-    if not free_text or size <= UNSPLIT_FILE_BYTES.of(spark):
+    by_file, limit = spark.read.options(**options, multiLine=free_text).csv(path), UNSPLIT_FILE_BYTES.of(spark)
+    if not (free_text and has_file_above(spark, path, limit)):
         return by_file
-    line_end = re.search(rb"\r\n?|\n", read_start(spark, largest, _MAX_HEADER_BYTES) + b"\n").group().decode()
-    fields = F.from_csv("text", by_file.schema.toDDL(), options)
-    return record_texts(spark, path, line_end).select(F.inline(F.array(fields)))
+    is_large, fields = F.col("_metadata.file_size") > limit, F.from_csv("text", by_file.schema.toDDL(), options)
+    split = record_texts(spark, path, is_large).select(F.inline(F.array(fields)))
+    return by_file.where(~is_large).union(split)
 
 
 def require_columns(table: DataFrame, columns: Iterable[str], source: str) -> None:

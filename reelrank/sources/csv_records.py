@@ -6,6 +6,8 @@ lines is worked out for both cases, and one row per run is enough to settle whic
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -21,12 +23,12 @@ _RUN = ["file", "split", "run"]
 _CASES = (False, True)
 
 
-def record_texts(spark: SparkSession, path: str, line_end: str) -> DataFrame:
-    """The ``text`` of every record after the header of each file, with ``\\n`` for a ``line_end`` within quotes.
+def record_texts(spark: SparkSession, path: str, chosen: Column) -> DataFrame:
+    """The ``text`` of every record after the header of each file that is ``chosen`` by its ``_metadata``.
 
-    Empty lines between records are skipped. A file whose lines end otherwise fails the job.
+    A file's line end is its first: LF, CRLF or CR. Within quotes it becomes LF. Empty lines are skipped.
     """
-    lines = stage(_lines(spark, path, line_end))
+    lines = stage(_traced(_lines(spark, path, chosen)))
     case = F.col("case")
     placed = lines.join(_settled_runs(lines), _RUN).select(
         "file",
@@ -38,20 +40,38 @@ def record_texts(spark: SparkSession, path: str, line_end: str) -> DataFrame:
     parts = placed.where("is_partial").repartition(shuffle_partitions(spark), "file", "record")
     spanning = parts.groupBy("file", "record").agg(joined.alias("text"))
     records = placed.where("NOT is_partial AND part.text != ''").select("file", "record", "part.text").union(spanning)
-    complaint = F.raise_error(F.concat("file", F.lit(" has other line ends than the largest file beside it")))
-    follows_header = F.when(F.col("record") > 0, True).when(F.col("text").rlike("[\r\n]"), complaint)
-    return records.where(follows_header).select("text")
+    return records.where(F.col("record") > 0).select("text")
 
 
-def _lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
-    """Every line and, for each case, whether it starts and ends quoted and how many of its run's records precede it."""
-    line, text = F.col("line"), F.col("text")
-    lines = spark.read.text(path, lineSep=line_end).select(
+def _lines(spark: SparkSession, path: str, chosen: Column) -> DataFrame:
+    """The ``file``, ``split``, ascending number ``line`` and ``text`` of every line."""
+    line_ends = _line_ends(spark, path, chosen)
+    usual = line_ends.agg(F.mode("line_end")).first()[0] or "\n"
+    unusual = line_ends.where(F.col("line_end") != usual).groupBy("line_end").agg(F.collect_list("file")).collect()
+    kinds = {line_end: F.col("_metadata.file_path").isin(files) for line_end, files in unusual}
+    kinds[usual] = reduce(lambda rest, kind: rest & ~kind, kinds.values(), chosen)
+    return reduce(DataFrame.union, (_pieces(spark, path, files, line_end) for line_end, files in kinds.items()))
+
+
+def _line_ends(spark: SparkSession, path: str, chosen: Column) -> DataFrame:
+    """The first ``line_end`` of each ``file``. Cut at a wrong one, a file would be a single piece, so commas are used."""
+    text = F.col("text")
+    breaks = _pieces(spark, path, chosen, ",").where("split = 0").where(text.contains("\n") | text.contains("\r"))
+    return stage(breaks.groupBy("file").agg(F.regexp_extract(F.min_by(text, "line"), r"\r\n?|\n", 0).alias("line_end")))
+
+
+def _pieces(spark: SparkSession, path: str, files: Column, separator: str) -> DataFrame:
+    return spark.read.text(path, lineSep=separator).where(files).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line"),
         F.col("value").alias("text"),
     )
+
+
+def _traced(lines: DataFrame) -> DataFrame:
+    """Add, for each case, whether a line starts and ends quoted and how many of its run's records precede it."""
+    line, text = F.col("line"), F.col("text")
     alone = F.array(text.rlike(_ENDS_QUOTED), F.concat(F.lit('"'), text).rlike(_ENDS_QUOTED))
     in_run = Window.partitionBy(_RUN).orderBy(line)
     lines = _chained(lines.withColumns({"run": F.shiftright(line, _RUN_BITS), "ends_quoted": alone}), in_run)

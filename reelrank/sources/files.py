@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -48,32 +49,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def has_entry_ending(spark: SparkSession, folder: str, ending: str) -> bool:
-    """Whether the name of any of a folder's entries has an ending. The listing stops at the first."""
-    system, location = locate(spark, folder)
-    entries = system.listStatusIterator(location) if system.exists(location) else None
-    while entries is not None and entries.hasNext():
-        if entries.next().getPath().getName().endswith(ending):
-            return True
-    return False
+def entry_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names of a folder's entries, fetched page by page as they are asked for; none if the folder is absent."""
+    return (status.getPath().getName() for status in _entries(spark, folder))
 
 
-def largest_file(spark: SparkSession, path: str) -> tuple[int, str]:
-    """The size in bytes and the path of the file at ``path``, or of the largest in that folder."""
-    system, location = locate(spark, path)
-    return max(((file.getLen(), file.getPath().toString()) for file in system.listStatus(location)), default=(0, path))
+def has_file_above(spark: SparkSession, path: str, n_bytes: int) -> bool:
+    """Whether the file at ``path``, or any in that folder, is larger than ``n_bytes``. It stops at the first."""
+    return any(status.getLen() > n_bytes for status in _entries(spark, path))
 
 
-def read_start(spark: SparkSession, path: str, n_bytes: int) -> bytes:
-    """The first bytes of a file, after any decompression that its name asks for."""
+def _entries(spark: SparkSession, path: str) -> Iterator:
     system, location = locate(spark, path)
-    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf())
-    codec, stream = codecs.getCodec(location), system.open(location)
-    try:
-        stream = stream if codec is None else codec.createInputStream(stream)
-        return bytes(stream.readNBytes(n_bytes))
-    finally:
-        stream.close()
+    if system.exists(location):
+        entries = system.listStatusIterator(location)
+        while entries.hasNext():
+            yield entries.next()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

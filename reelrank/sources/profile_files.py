@@ -1,32 +1,29 @@
 """Profiles as JSON objects from movie id to rating.
 
-A profile folder may hold loose files ``NAME.json`` with one object each. The library itself saves profiles below
-it as JSON lines, because a file per profile doesn't scale. A line has the name and one ``part`` of the
-``n_parts`` objects that together hold the profile. A saved profile hides a loose file of the same name.
+A profile lives in its own file ``NAME.json`` if the folder has one, so whatever last replaced that file counts. All
+other profiles are packed below the folder as JSON lines, which suits whole populations. A line has the name and one
+``part`` of the ``n_parts`` objects that together hold the profile.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import matches
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.ranking import with_position
-from reelrank.runtime import HOT_KEY_ROWS, shuffle_partitions
-from reelrank.sources.files import has_entry_ending, in_task_store, join_path, qualified
+from reelrank.runtime import HOT_KEY_ROWS
+from reelrank.sources.files import entry_names, join_path
 from reelrank.sources.scratch import stage
-from reelrank.sources.tables import SCHEMAS, empty_table
+from reelrank.sources.tables import empty_table
+from reelrank.sources.text_files import is_file_name, list_folder, read_files, write_files
 from reelrank.sources.versions import Versions, save_table
 
 _ENDING = ".json"
-_SAVED_SCHEMA = "profile string, part bigint, n_parts bigint, body string"
-_FILES_PER_BATCH = 256
+_PACKED_SCHEMA = "profile string, part bigint, n_parts bigint, body string"
 
 # The JSON grammar of a flat object. Spark's parser alone would let text after the object pass.
 _GAP = r"[ \t\n\r]*+"
@@ -95,17 +92,18 @@ def profile_objects(ratings: DataFrame) -> DataFrame:
 class LoadedProfiles:
     """Rows of ``file_name`` and ``body``, parsed once.
 
-    ``ratings`` are those of the valid files, and ``names`` says of each profile whether its file is ``valid``.
+    ``files`` are the parsed rows and ``ratings`` those of the valid ones. ``names`` says of each profile whether its
+    file is ``valid``.
     """
 
     def __init__(self, files: DataFrame):
-        self._parsed = stage(parse_profile_files(files))
-        self.ratings = stage(file_ratings(self._parsed))
-        self.names = self._parsed.groupBy("profile").agg(F.bool_and("valid").alias("valid"))
+        self.files = stage(parse_profile_files(files))
+        self.ratings = stage(file_ratings(self.files))
+        self.names = self.files.groupBy("profile").agg(F.bool_and("valid").alias("valid"))
 
     def quarantine(self, output_folder: str) -> None:
         """Write the invalid files, with name and text, as a folder's table ``quarantine``."""
-        save_table(invalid_files(self._parsed), join_path(output_folder, "quarantine"))
+        save_table(invalid_files(self.files), join_path(output_folder, "quarantine"))
 
 
 @dataclass(frozen=True)
@@ -116,14 +114,19 @@ class ProfileFolder:
     path: str
 
     def files(self) -> DataFrame:
-        """Rows of ``file_name`` and ``body`` for all loose files and saved objects."""
-        saved = self._saved().select(_file_name(), "body")
-        return self._loose().join(saved.select("file_name"), "file_name", "anti").unionByName(saved)
+        """Rows of ``file_name`` and ``body`` for all profiles, packed or not."""
+        if not self._has_own_files():
+            return self._packed().select(file_name(), "body")
+        return self._with_packed(list_folder(self.spark, self.path).where(F.col("file_name").endswith(_ENDING)))
 
     def ratings(self) -> DataFrame:
         """One row per profile and rated movie. Broken files give no rows."""
         return file_ratings(parse_profile_files(self.files()))
 
+    def listing(self) -> DataFrame:
+        """The profiles in order, with the number of ratings of each valid one."""
+        return profile_listing(parse_profile_files(self.files()))
+
     def load(self, output_folder: str) -> LoadedProfiles:
         """All profiles, for a job that writes to ``output_folder``. Broken files go to its ``quarantine``."""
         profiles = LoadedProfiles(self.files())
@@ -131,70 +134,77 @@ class ProfileFolder:
         return profiles
 
     def load_named(self, names: DataFrame) -> LoadedProfiles:
-        """The profiles in a table of distinct names; no other file is parsed."""
-        return LoadedProfiles(self.files().join(names.select(_file_name()), "file_name", "semi"))
+        """The profiles in a table of distinct names. The folder is not listed, and no other profile's file is opened."""
+        wanted = names.select(file_name())
+        return LoadedProfiles(self._with_packed(wanted).join(wanted, "file_name", "semi"))
 
     def save(self, ratings: DataFrame, also: DataFrame | None = None) -> None:
-        """Replace the profiles that ``ratings`` names and keep all others. Those in ``also`` may be empty."""
-        rows = ratings.select("profile", "movie_id", "rating")
-        if also is not None:
-            rows = rows.unionByName(also.select("profile"), allowMissingColumns=True)
-        self._replace(profile_objects(rows), rows)
+        """Replace the profiles that ``ratings`` names and keep all others. Those in ``also`` may be empty.
+
+        A profile that has its own file is saved there, and any other is packed.
+        """
+        rows = _with_empty(ratings, also)
+        objects = profile_objects(rows)
+        if self._has_own_files():
+            objects = stage(objects.withColumn("file_name", file_name()))
+            owned = stage(read_files(self.path, objects.select("file_name").distinct()).select("file_name"))
+            write_files(self.path, _whole_files(objects.join(owned, "file_name", "semi")))
+            objects = objects.join(owned, "file_name", "anti").drop("file_name")
+        self._pack(objects, rows)
+
+    def save_files(self, ratings: DataFrame, also: DataFrame | None = None) -> None:
+        """Like ``save``, but give each of these profiles its own file. Names that no file can have are skipped."""
+        write_files(self.path, _whole_files(profile_objects(_with_empty(ratings, also))))
 
     def add_files(self, files: DataFrame) -> None:
-        """Take in rows of ``file_name`` and ``body`` as they are, as if those files had been put into the folder."""
-        whole = {"part": F.lit(0), "n_parts": F.lit(1)}
-        objects = parse_profile_files(files).select("profile", "body").withColumns(whole)
-        self._replace(objects, objects)
+        """Put rows of ``file_name`` and ``body`` into the folder as they are. Names that no file can have are packed."""
+        write_files(self.path, files)
+        others = parse_profile_files(files.where(~is_file_name(F.col("file_name")))).select("profile", "body")
+        if not others.isEmpty():
+            self._pack(others.withColumns({"part": F.lit(0), "n_parts": F.lit(1)}), others)
 
     def export(self) -> DataFrame:
-        """Each saved profile as the name and the whole text of a file of its own."""
-        inner = F.nullif(F.substring("body", 2, F.length("body") - 2), F.lit(""))
-        body = F.concat(F.lit("{"), F.array_join(F.sort_array(F.collect_list(inner)), ","), F.lit("}"))
-        return self._saved().groupBy("profile", _file_name()).agg(body.alias("body"))
+        """Each packed profile as the name and the whole text of a file of its own."""
+        return _whole_files(self._packed())
 
     @property
     def _versions(self) -> Versions:
         return Versions(self.spark, join_path(self.path, "_saved"))
 
-    def _replace(self, objects: DataFrame, names: DataFrame) -> None:
+    def _has_own_files(self) -> bool:
+        return any(name.endswith(_ENDING) for name in entry_names(self.spark, self.path))
+
+    def _with_packed(self, names: DataFrame) -> DataFrame:
+        """The files of some names, and the packed objects that those don't replace."""
+        own = read_files(self.path, names)
+        if not self._versions.committed():
+            return own
+        own, packed = stage(own), self._packed().select(file_name(), "body")
+        return own.unionByName(packed.join(own.select("file_name"), "file_name", "anti"))
+
+    def _pack(self, objects: DataFrame, names: DataFrame) -> None:
         if self._versions.committed():
-            objects = objects.unionByName(self._saved().join(names.select("profile").distinct(), "profile", "anti"))
+            objects = objects.unionByName(self._packed().join(names.select("profile").distinct(), "profile", "anti"))
         with self._versions.create() as path:
             objects.write.json(path)
 
-    def _saved(self) -> DataFrame:
+    def _packed(self) -> DataFrame:
         if not self._versions.committed():
-            return empty_table(self.spark, _SAVED_SCHEMA)
-        return self.spark.read.schema(_SAVED_SCHEMA).json(self._versions.latest())
+            return empty_table(self.spark, _PACKED_SCHEMA)
+        return self.spark.read.schema(_PACKED_SCHEMA).json(self._versions.latest())
 
-    def _loose(self) -> DataFrame:
-        """Spark's file sources skip empty files and names that start with '.' or '_', so tasks read the files."""
-        if not has_entry_ending(self.spark, self.path, _ENDING):
-            return empty_table(self.spark, SCHEMAS["profile_files"])
-        folder = qualified(self.spark, self.path)
 
-        def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            store, path = in_task_store(folder)
-            names = [entry.base_name for entry in store.get_file_info(FileSelector(path)) if entry.is_file]
-            yield from pa.table({"file_name": pa.array(names, pa.string())}).to_batches(_FILES_PER_BATCH)
-
-        def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            store, path = in_task_store(folder)
-
-            def read(name: str) -> str:
-                with store.open_input_stream(join_path(path, name)) as file:
-                    return file.read().decode(errors="replace")
+def file_name() -> Column:
+    """The name of the file of a row's ``profile``."""
+    return F.concat("profile", F.lit(_ENDING)).alias("file_name")
 
-            for batch in batches:
-                for names in pa.table(batch).to_batches(_FILES_PER_BATCH):
-                    yield names.append_column("body", pa.array(map(read, names["file_name"].to_pylist()), pa.string()))
 
-        listed = self.spark.range(0, 1, 1, 1).mapInArrow(list_files, "file_name string")
-        wanted = listed.where(F.col("file_name").endswith(_ENDING))
-        spread = wanted.repartition(shuffle_partitions(self.spark), "file_name")
-        return spread.mapInArrow(read_files, SCHEMAS["profile_files"])
+def _with_empty(ratings: DataFrame, also: DataFrame | None) -> DataFrame:
+    rows = ratings.select("profile", "movie_id", "rating")
+    return rows if also is None else rows.unionByName(also.select("profile"), allowMissingColumns=True)
 
 
-def _file_name() -> Column:
-    return F.concat("profile", F.lit(_ENDING)).alias("file_name")
+def _whole_files(objects: DataFrame) -> DataFrame:
+    inner = F.nullif(F.substring("body", 2, F.length("body") - 2), F.lit(""))
+    body = F.concat(F.lit("{"), F.array_join(F.sort_array(F.collect_list(inner)), ","), F.lit("}"))
+    return objects.groupBy("profile").agg(body.alias("body")).select("profile", file_name(), "body")

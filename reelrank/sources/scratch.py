@@ -6,9 +6,6 @@ any executor, and gives the optimizer its true size.
 
 from __future__ import annotations
 
-import atexit
-import shutil
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,7 +13,6 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.runtime import is_local
 from reelrank.sources.files import join_path, locate, write_table
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -27,11 +23,11 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not is_local(spark):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    own_folder = tempfile.mkdtemp(prefix="reelrank-")
-    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    # The warehouse is shared too. This new folder in it is removed when Spark exits.
+    own_folder = join_path(spark.conf.get("spark.sql.warehouse.dir"), f"reelrank-{uuid.uuid4().hex}")
     context.setCheckpointDir(own_folder)
+    system, location = locate(spark, own_folder)
+    system.deleteOnExit(location)
     return context.getCheckpointDir()
 
 

@@ -214,10 +214,29 @@ def test_a_split_file_has_the_records_of_an_unsplit_one(spark, splitting_spark,
     assert rows_of(split) == rows_of(whole) and whole.count() == 201
 
 
-def test_split_files_with_unlike_line_ends_are_refused(splitting_spark, tmp_path):
-    folder = write_files(tmp_path, {"a.csv": "id,tag\r\n1,the larger file\r\n", "b.csv": "id,tag\n2,b\n"})
-    with pytest.raises(PySparkException, match="other line ends"):
-        read_csv(splitting_spark, folder, free_text=True).collect()
+@pytest.mark.parametrize("unsplit_bytes", [1, 1_500, 1 << 20])
+def test_a_folder_that_mixes_line_ends_gives_the_same_rows_at_every_limit(spark, tmp_path, unsplit_bytes):
+    session, files, expected = spark.newSession(), {"bare header.csv": "id,tag"}, []
+    session.conf.set(UNSPLIT_FILE_BYTES.name, unsplit_bytes)
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1_000)
+    # Within quotes, a file's own line end becomes LF, and a CR that is not part of one stays.
+    for name, line_end, kept in ("lf", "\n", "a\r\nb\r"), ("crlf 100%", "\r\n", "a\rb"), ("cr 100%", "\r", "a\nb"):
+        for size in (2, 60):
+            records = [f'{name} {size}-{n},"two{line_end}lines"' for n in range(size)] + [f'{name} {size},"{kept}"']
+            files[f"{name} {size}.csv"] = line_end.join(["id,tag", *records, ""])
+            expected += [(f"{name} {size}-{n}", "two\nlines") for n in range(size)]
+            expected.append((f"{name} {size}", kept))
+    assert rows_of(read_csv(session, write_files(tmp_path, files), free_text=True)) == sorted(expected)
+
+
+def test_catalog_tags_and_interactions_may_be_folders_of_large_files_with_unlike_line_ends(splitting_spark, tmp_path):
+    headers = "movieId,genres,x,title", "movieId,userId,x,tag", "userId,movie_rowid,rating,title"
+    for name, header in zip(["movies", "tags", "rows"], headers):
+        parts = {"a.csv": f'{header}\r\n1,1,4,"a\r\nb"\r\n', "b.csv": f'{header}\n2,2,4,"c\nd"\n'}
+        write_files(tmp_path / f"{name}.csv", parts)
+    tables, expected = SourceTables(splitting_spark, str(tmp_path)), [(1, "a\nb"), (2, "c\nd")]
+    assert rows_of(tables.movies, "movie_id", "title") == rows_of(tables.tags, "movie_id", "tag") == expected
+    assert rows_of(read_interactions(splitting_spark, f"{tmp_path}/rows.csv"), "movie_id", "title") == expected
 
 
 def test_an_absent_profile_folder_has_no_ratings(spark, tmp_path):
