@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.operators.answers import RATINGS_TO_COLLECT
+from reelrank.operators.answers import RATINGS_TO_COLLECT, requested_profiles
 from reelrank.operators.cold_start import PoolSettings
 from reelrank.operators.eligibility import Eligibility
 from reelrank.operators.recommender import LIST_LENGTH
@@ -19,9 +19,10 @@ from reelrank.plans.audiences import AUDIENCE_SIZE, find_audiences
 from reelrank.plans.feature_store import build_store, refresh_store
 from reelrank.plans.interactions import export_interactions
 from reelrank.plans.promotion import promote_better_model
+from reelrank.plans.replay import replay_sessions
 from reelrank.plans.reports import StoreReports
-from reelrank.plans.serving import recommend_for_profiles, refresh_lists, serve_names
-from reelrank.plans.sessions import ADVISED_RATINGS, continue_sessions, first_questions, onboard
+from reelrank.plans.serving import compare_floors, recommend_for_profiles, refresh_lists, serve_names
+from reelrank.plans.sessions import ADVISED_RATINGS, continue_sessions, first_questions, onboard, sync_profiles
 from reelrank.plans.training import TrainingSettings, explain_saved_model, train_model
 from reelrank.plans.workflow import STAGES, StageError, Workflow
 from reelrank.queries.catalogue import all_queries
@@ -87,7 +88,29 @@ def _refresh_lists(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _serve(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Give each named profile its list, or the reason for none."""
     inputs = args.model, args.store, args.profiles, _names(spark, args)
-    return serve_names(spark, *inputs, args.list_length, args.min_ratings)
+    return serve_names(spark, *inputs, args.list_length, args.min_ratings, _floors(args))
+
+
+def _compare_floors(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show what the year and popularity floors keep from the lists of named profiles."""
+    inputs = args.model, args.store, args.profiles, _names(spark, args)
+    return compare_floors(spark, *inputs, args.list_length, args.min_ratings, _floors(args))
+
+
+def _profiles(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the profiles of a folder, with the number of ratings in each."""
+    return ProfileFolder(spark, args.profiles).listing()
+
+
+def _sync(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge onboarding answers into the files of the profiles that they name, in place."""
+    return sync_profiles(spark, args.profiles, spark.read.parquet(args.answers), args.ratings_to_collect)
+
+
+def _replay(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Take every rater through a session as a newcomer, and report how each stage would be answered."""
+    inputs = args.model, args.store, SourceTables(spark, args.input).ratings
+    return replay_sessions(spark, *inputs, args.questions, args.list_length, args.seed, _floors(args)).report()
 
 
 def _questions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -113,7 +136,8 @@ def _inspect(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.report == "comparison" and args.model is None:
         raise ValueError("The comparison needs --model.")
     reports = StoreReports(spark, args.store, _floors(args))
-    tastes = reports.tastes_of(ProfileFolder(spark, args.profiles).ratings(), _names(spark, args))
+    names = requested_profiles(_names(spark, args))
+    tastes = reports.tastes_of(ProfileFolder(spark, args.profiles).load_named(names).ratings, names)
     if args.report == "comparison":
         return reports.comparison(args.model, tastes, n=args.list_length)
     return (reports.tokens if args.report == "tokens" else reports.closest)(tastes, args.list_length)
@@ -134,13 +158,14 @@ def _promote(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _sessions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run rating sessions that serve everyone, after feedback on a longer first list."""
     inputs = args.model, args.store, args.profiles, spark.read.parquet(args.answers)
-    return continue_sessions(spark, *inputs, args.output, args.list_length, args.warn_below)
+    return continue_sessions(spark, *inputs, args.output, args.list_length, args.warn_below, _floors(args))
 
 
 def _onboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run rating sessions from typed answers to saved profiles, lists and the next questions."""
     inputs = args.model, args.store, args.profiles, spark.read.parquet(args.answers)
-    return onboard(spark, *inputs, args.output, args.ratings_to_collect, args.list_length, args.min_ratings)
+    limits = args.ratings_to_collect, args.list_length, args.min_ratings
+    return onboard(spark, *inputs, args.output, *limits, _floors(args))
 
 
 def _workflow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -154,7 +179,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _floors(args: argparse.Namespace) -> Eligibility:
-    return Eligibility(args.min_year, args.min_ratings)
+    """0 turns a floor off."""
+    return Eligibility(args.min_year or None, args.min_movie_ratings or None)
 
 
 def _names(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -188,18 +214,23 @@ def build_parser() -> argparse.ArgumentParser:
     add("build-interactions", _build_interactions, "input interactions", min_user_ratings=0, min_movie_ratings=0)
     add("train", _train, "interactions store model", **vars(TrainingSettings()))
     add("explain", _explain, "model store")
-    floors = vars(Eligibility())
+    floors = {"min_year": Eligibility.min_year, "min_movie_ratings": Eligibility.min_ratings}
     add("recommend", _recommend, "model store profiles output", list_length=LIST_LENGTH, **floors)
     session = {"ratings_to_collect": RATINGS_TO_COLLECT, "list_length": LIST_LENGTH, "min_ratings": MIN_PROFILE_RATINGS}
-    add("onboard", _onboard, "model store profiles answers output", **session)
+    add("onboard", _onboard, "model store profiles answers output", **session, **floors)
     lenient = {"list_length": LIST_LENGTH, "warn_below": ADVISED_RATINGS}
-    add("sessions", _sessions, "model store profiles answers output", **lenient)
+    add("sessions", _sessions, "model store profiles answers output", **lenient, **floors)
     add("refresh-lists", _refresh_lists, "model store profiles records output", list_length=LIST_LENGTH, **floors)
     add("promote", _promote, "model store input records output", alpha=DEFAULT_ALPHA)
 
     add_report("questions", _questions, "store profiles", "NAME", seed=PoolSettings.seed, **floors)
     served = {"list_length": LIST_LENGTH, "min_ratings": MIN_PROFILE_RATINGS}
-    add_report("serve", _serve, "model store profiles", "NAME", **served)
+    add_report("serve", _serve, "model store profiles", "NAME", **served, **floors)
+    add_report("floors", _compare_floors, "model store profiles", "NAME", **served, **floors)
+    add_report("profiles", _profiles, "profiles", "")
+    add_report("sync", _sync, "profiles answers", "", ratings_to_collect=RATINGS_TO_COLLECT)
+    replayed = {"questions": RATINGS_TO_COLLECT, "list_length": LIST_LENGTH, "seed": PoolSettings.seed}
+    add_report("replay", _replay, "model store input", "", **replayed, **floors)
     add_report("search", _search, "store", "PATTERN", list_length=20)
     add_report("similar", _similar, "store", "MOVIE_ID", list_length=15, min_ratings=100)
     add_report("audiences", _audiences, "store input records", "", audience_size=AUDIENCE_SIZE)

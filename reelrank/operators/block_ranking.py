@@ -1,86 +1,88 @@
-"""The part of matching that runs inside a task: one bucket of queries against one block of movies."""
+"""The part of exact matching that runs inside a task: one bucket of queries against one block of movies.
+
+The block is cut into growing strips, the best priors first. The first strip fills a query's list. From then on the end
+of the list says what cosine a movie needs, and the query reads only those postings that are heavy enough to matter.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections import Counter
+from dataclasses import dataclass, field
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Accumulator
 
 from reelrank.functions.ratings import RANK_DECIMALS
-from reelrank.functions.sparse import VECTOR_COLUMNS, SparseRows, best_per_row
+from reelrank.functions.sparse import VECTOR_COLUMNS, SparseRows, best_per_row, counting_runs
+from reelrank.operators.buckets import growing_ranges
 
 # Scores further apart than this cannot be equal at the precision of rankings.
 TIE_MARGIN = 2 * 10.0**-RANK_DECIMALS
 SIMILARITY_RANK = "similarity_rank"
-
 # Cells of the largest matrix that a task builds; queries are ranked in chunks that respect it.
-_CHUNK_CELLS = 1_500_000
+CHUNK_CELLS = 1_500_000
+
 # A term that more than this share of all pairs have in common is cheaper to multiply densely.
 _COMMON_SHARE = 0.002
 _MAX_COMMON_TERMS = 768
+# The first strip has at least this many movies, and so many for each place on a list. Fewer don't repay a strip.
+_FIRST_STRIP, _MOVIES_PER_PLACE = 1_500, 16
+_STRIP_GROWTH = 4
+# The postings that a query leaves unread can add at most this share of the cosine that a movie needs.
+_UNREAD_SHARE = 0.7
+# With more postings than this to read for each movie of a strip, scoring the whole strip is faster.
+_POSTINGS_PER_MOVIE = 0.5
 
-# Parallel arrays of a query's position, a movie's position and their cosine.
-_Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
+class _Pairs(NamedTuple):
+    """Parallel arrays of a query's position, a movie's position and their cosine."""
 
-@dataclass(frozen=True)
-class Shortlisting:
-    """Settings of the approximate search by champion lists.
-
-    All candidates are cut into blocks of ``block_movies``. In every block each term keeps its ``champions`` most
-    promising movies, and a query looks up its ``probes`` strongest terms. The best movies by those and the ``crowded``
-    commonest terms, ``surplus`` times the length of the list, are then scored exactly. A query skips a block only if
-    no movie there can enter its list. These settings alone decide the lists; no limit of the session does.
-    """
-
-    champions: int = 128
-    probes: int = 20
-    surplus: int = 4
-    block_movies: int = 20_000
-    crowded: int = 32
-
-    @staticmethod
-    def promise(prior, weight, gain: float):
-        """How good a movie is for queries that hold a term. No query is all one term, so the prior is damped."""
-        return 0.5 * prior + gain * weight
+    query: np.ndarray
+    movie: np.ndarray
+    cosine: np.ndarray
 
 
 @dataclass(frozen=True)
 class BlockRanker:
-    """Ranks a block of movies for the queries of a bucket; ``both_ways`` also by their cosines alone."""
+    """Ranks a block of movies for the queries of a bucket; ``both_ways`` also by their cosines alone.
+
+    The ``visits`` of queries, the ``postings`` that they read and the ``pairs`` scored are added to ``effort``.
+    """
 
     key: str
     k: int
     gain: float
-    tie_breakers: tuple[str, ...]
-    shortlisting: Shortlisting | None
+    tie_breakers: tuple[str, ...] = ()
     both_ways: bool = False
+    effort: Accumulator | Counter = field(default_factory=Counter)
+    first_strip: int = _FIRST_STRIP
 
     def __call__(self, asked: pa.Table, movies: pa.Table) -> pa.Table:
-        """``asked`` holds the queries and, in rows without an ``offset``, the movies that each has ``excluded``."""
-        queries = asked.filter(pc.is_valid(asked["offset"]))
-        movies = movies.sort_by([*((name, "descending") for name in self.tie_breakers), ("movie_id", "ascending")])
-        query_vectors, movie_vectors = SparseRows.from_arrow(queries), SparseRows.from_arrow(movies)
+        """``asked`` holds the queries and, in rows without an ``offset``, the movies that each has ``excluded``.
+
+        A query may bring the ``score`` and the ``similarity`` that end its lists from other blocks.
+        """
+        queries, movies = asked.filter(pc.is_valid(asked["offset"])), in_tie_order(movies, self.tie_breakers)
         offset, prior = queries["offset"].to_numpy(), movies["prior"].to_numpy()
-        width, n_movies = max(query_vectors.width, movie_vectors.width), len(movies)
-        if self.shortlisting:
-            search = _ChampionSearch(movie_vectors, prior, width, self.gain, self.shortlisting)
-        else:
-            search = _ExactSearch(movie_vectors, prior, width, self.gain, query_vectors, self.both_ways)
+        query_vectors = SparseRows.from_arrow(queries)
+        search = _Search(self, SparseRows.from_arrow(movies), prior, query_vectors)
+        bars = np.stack([list_ends(queries, "score") - offset, list_ends(queries, "similarity")])[: 1 + self.both_ways]
 
-        excluded = self._excluded_cells(asked, queries, movies)
+        excluded, n_movies = self._excluded_cells(asked, queries, movies), len(movies)
         shown = movies.drop_columns(["prior", *VECTOR_COLUMNS])
-        step, lists = max(_CHUNK_CELLS // max(width, n_movies), 1), []
+        step, lists = max(CHUNK_CELLS // max(search.width, n_movies), 1), []
         for start in range(0, len(queries), step):
             chunk = np.arange(start, min(start + step, len(queries)))
             low, high = np.searchsorted(excluded, [start * n_movies, (start + step) * n_movies])
-            query, movie, cosine = search.contenders(
-                query_vectors.take(chunk), excluded[low:high] - start * n_movies, self.k
-            )
+            is_excluded = np.zeros((len(chunk), n_movies), bool)
+            is_excluded.ravel()[excluded[low:high] - start * n_movies] = True
+            query, movie, cosine = search.contenders(query_vectors.take(chunk), is_excluded, bars[:, chunk])
             score = offset[start + query] + (prior[movie] + self.gain * cosine)
-            ranks = {"rank": self._ranks(query, score, np.arange(len(query)))}
+            ranks = {"rank": self._ranks(query, score, np.argsort(movie))}
             if self.both_ways:
                 ranks[SIMILARITY_RANK] = self._ranks(query, cosine, np.argsort(movies["movie_id"].to_numpy()[movie]))
             best = np.flatnonzero(sum(ranks.values()))
@@ -89,6 +91,8 @@ class BlockRanker:
             columns |= {name: shown[name].take(movie[best]) for name in shown.column_names}
             columns |= {"score": score[best], "similarity": cosine[best]}
             lists.append(pa.table(columns))
+        effort = self.effort
+        effort += search.effort + Counter(visits=len(queries))
         return pa.concat_tables(lists).combine_chunks() if lists else pa.table({})
 
     def _ranks(self, query: np.ndarray, scores: np.ndarray, tie_order: np.ndarray) -> np.ndarray:
@@ -106,63 +110,149 @@ class BlockRanker:
         return np.sort(pc.add(pc.multiply(query, len(movies)), movie).drop_null().to_numpy())
 
 
-class _ExactSearch:
-    """Terms that most pairs share, such as genres, are multiplied as matrices; the others use an inverted index."""
-
-    def __init__(
-        self, movies: SparseRows, prior: np.ndarray, width: int, gain: float, queries: SparseRows, both_ways: bool
-    ):
-        self.prior, self.width, self.gain, self.both_ways = prior, width, gain, both_ways
-        n_pairs = np.bincount(movies.terms, minlength=width) * np.bincount(queries.terms, minlength=width)
-        commonest = np.argsort(-n_pairs, kind="stable")[:_MAX_COMMON_TERMS]
-        self.common = commonest[n_pairs[commonest] > _COMMON_SHARE * len(movies) * len(queries)]
-        postings = movies.transposed(width)
-        self.common_postings = postings.take(self.common).dense(len(movies))
-        self.rare_postings = postings.keep(~np.isin(postings.rows, self.common))
-
-    def contenders(self, queries: SparseRows, excluded: np.ndarray, k: int) -> _Pairs:
-        """Each query's best ``k`` movies, and all that may tie with the last of them."""
-        cosines = queries.dense(self.width)[:, self.common] @ self.common_postings
-        cosines += self.rare_postings.sum_by(queries.terms, queries.weights, queries.rows, cosines.shape)
-        scores = self.gain * cosines
-        scores += self.prior
-        place, contends = max(len(self.prior) - k, 0), False
-        for measure in (scores, cosines) if self.both_ways else (scores,):
-            measure.ravel()[excluded] = -np.inf
-            contends |= measure > np.partition(measure, place, axis=1)[:, [place]] - TIE_MARGIN
-        cells = np.flatnonzero(contends)
-        return *np.divmod(cells, len(self.prior)), cosines.ravel()[cells]
-
-
-class _ChampionSearch:
-    """Estimates cosines from a few terms of each query, so that only a shortlist is scored on all terms.
-
-    Most holders of a crowded term, such as a genre, could not be its champions. So the most crowded terms count in
-    full for every movie, and only the other terms are followed to their champions.
+def in_tie_order(movies: pa.Table, tie_breakers: tuple[str, ...]) -> pa.Table:
+    """The movies in the order in which they win ties."""
+    return movies.sort_by([*((name, "descending") for name in tie_breakers), ("movie_id", "ascending")])
+
+
+def list_ends(queries: pa.Table, measure: str) -> np.ndarray:
+    """The value that ends each query's list so far; minus infinity for a list that is not full."""
+    if measure not in queries.column_names:
+        return np.full(len(queries), -np.inf)
+    return queries[measure].fill_null(-np.inf).to_numpy()
+
+
+class _Search:
+    """Takes queries through the strips of a block. ``bars`` has a row of list ends for each measure in use."""
+
+    def __init__(self, ranker: BlockRanker, movies: SparseRows, prior: np.ndarray, queries: SparseRows):
+        self.ranker, self.prior, self.effort = ranker, prior, Counter()
+        self.width = max(movies.width, queries.width)
+        term_shares = np.bincount(queries.terms, minlength=self.width) / max(len(queries), 1)
+        by_prior = np.argsort(-prior, kind="stable")
+        spans = growing_ranges(len(movies), max(ranker.first_strip, _MOVIES_PER_PLACE * ranker.k), _STRIP_GROWTH)
+        self.strips = [_Strip(movies, by_prior[span.start : span.stop], term_shares) for span in spans]
+
+    def contenders(self, queries: SparseRows, is_excluded: np.ndarray, bars: np.ndarray) -> _Pairs:
+        """Each query's best movies that reach its bars, and all that may tie with the last of them."""
+        found = [_Pairs(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        for strip in self.strips:
+            if len(found) > 1:
+                found = [self._reaching(found, bars)]
+                self._raise(bars, found[0])
+            needed = self._needed(bars, self.prior[strip.movies[0]])
+            scans = needed <= 0
+            if len(readers := np.flatnonzero(~scans & (needed <= 1 + TIE_MARGIN))):
+                pairs, scans[readers] = self._read(strip, queries, readers, is_excluded, bars)
+                found.append(pairs)
+            if scans.any():
+                found.append(self._scanned(strip, queries, np.flatnonzero(scans), is_excluded))
+        return self._reaching(found, bars)
+
+    def _measures(self, movie: np.ndarray, cosine: np.ndarray) -> list[np.ndarray]:
+        return [self.prior[movie] + self.ranker.gain * cosine, cosine][: 1 + self.ranker.both_ways]
+
+    def _needed(self, bars: np.ndarray, prior: np.ndarray) -> np.ndarray:
+        """The least absolute cosine with which a movie of this prior could be on a list. Above 1, none can."""
+        by_score = (bars[0] - TIE_MARGIN - prior) / max(abs(self.ranker.gain), TIE_MARGIN)
+        return np.minimum(by_score, bars[1] - TIE_MARGIN) if self.ranker.both_ways else by_score
+
+    def _read(
+        self, strip: _Strip, queries: SparseRows, chosen: np.ndarray, is_excluded: np.ndarray, bars: np.ndarray
+    ) -> tuple[_Pairs, np.ndarray]:
+        """The movies that the heavy postings lead to, and which of the queries would have too many of those."""
+        queries, unread = queries.take(chosen), _UNREAD_SHARE * self._needed(bars, self.prior[strip.movies[0]])[chosen]
+        depths = strip.depths(queries, unread)
+        is_broad = np.bincount(queries.rows, depths, len(queries)) > _POSTINGS_PER_MOVIE * len(strip.movies)
+        depths[queries.per_entry(is_broad)] = 0
+        reader, place, ceiling = strip.ceilings(queries, depths, unread)
+        query, movie = chosen[reader], strip.movies[place]
+        may_enter = (ceiling >= self._needed(bars[:, query], self.prior[movie])) & ~is_excluded[query, movie]
+        cosine = strip.cosines_at(queries, reader[may_enter], place[may_enter])
+        self.effort.update(postings=int(depths.sum()), pairs=len(cosine))
+        return _Pairs(query[may_enter], movie[may_enter], cosine), is_broad
+
+    def _scanned(self, strip: _Strip, queries: SparseRows, chosen: np.ndarray, is_excluded: np.ndarray) -> _Pairs:
+        cosines = strip.all_cosines(queries if len(chosen) == len(queries) else queries.take(chosen))
+        barred, last, contends = is_excluded[chosen][:, strip.movies], max(len(strip.movies) - self.ranker.k, 0), False
+        for measure in self._measures(strip.movies, cosines):
+            measure[barred] = -np.inf
+            contends |= measure > np.partition(measure, last, axis=1)[:, [last]] - TIE_MARGIN
+        query, place = np.divmod(np.flatnonzero(contends), len(strip.movies))
+        self.effort.update(pairs=cosines.size)
+        return _Pairs(chosen[query], strip.movies[place], cosines[query, place])
+
+    def _reaching(self, found: list[_Pairs], bars: np.ndarray) -> _Pairs:
+        query, movie, cosine = map(np.concatenate, zip(*found))
+        reaches = (self._measures(movie, cosine) >= bars[:, query] - TIE_MARGIN).any(axis=0)
+        return _Pairs(query[reaches], movie[reaches], cosine[reaches])
+
+    def _raise(self, bars: np.ndarray, pairs: _Pairs) -> None:
+        for bar, measure in zip(bars, self._measures(pairs.movie, pairs.cosine)):
+            best, places = best_per_row(pairs.query, measure, self.ranker.k)
+            last = best[places == self.ranker.k - 1]
+            np.maximum.at(bar, pairs.query[last], measure[last])
+
+
+class _Strip:
+    """The ``movies`` at some positions of a block.
+
+    A posting's reach is its weight times its movie's number of terms, and each term's postings are ordered by it. If a
+    query stops reading where its own weight times the reach falls below ``x``, then all that it has not read of any
+    one movie adds up to less than ``x``.
     """
 
-    def __init__(self, movies: SparseRows, prior: np.ndarray, width: int, gain: float, settings: Shortlisting):
-        self.movies, self.prior, self.width, self.gain, self.settings = movies, prior, width, gain, settings
-        postings = movies.transposed(width)
-        commonest = np.argsort(-postings.lengths, kind="stable")[: settings.crowded]
-        self.crowded = commonest[postings.lengths[commonest] > settings.champions]
-        self.crowded_postings = postings.take(self.crowded).dense(len(movies))
-        others = postings.keep(~np.isin(postings.rows, self.crowded))
-        promise = settings.promise(prior[others.terms], others.weights, gain)
-        self.champions = others.strongest(settings.champions, promise)
-
-    def contenders(self, queries: SparseRows, excluded: np.ndarray, k: int) -> _Pairs:
-        """Each query's shortlist. Every movie competes for it, so it is short only if the block runs out."""
-        size, dense = k * self.settings.surplus, queries.dense(self.width)
-        others = queries.keep(~np.isin(queries.terms, self.crowded))
-        probes = others.strongest(self.settings.probes, others.weights)
-        estimates = dense[:, self.crowded] @ self.crowded_postings
-        estimates += self.champions.sum_by(probes.terms, probes.weights, probes.rows, estimates.shape)
-        estimates *= self.gain
-        estimates += self.prior
-        estimates.ravel()[excluded] = -np.inf
-        place = max(len(self.movies) - size, 0)
-        query, movie = np.nonzero(estimates > np.partition(estimates, place, axis=1)[:, [place]] - TIE_MARGIN)
-        chosen = np.sort(best_per_row(query, estimates[query, movie].round(RANK_DECIMALS), size)[0])
-        query, movie = query[chosen], movie[chosen]
-        return query, movie, self.movies.dot_rows(movie, dense, query)
+    def __init__(self, block: SparseRows, movies: np.ndarray, term_shares: np.ndarray):
+        self.movies, self._vectors, self._term_shares = movies, block.take(movies), term_shares
+        reaches = np.abs(self._vectors.weights) * self._vectors.per_entry(self._vectors.lengths)
+        keys = _posting_keys(self._vectors.terms, reaches)
+        order = np.argsort(keys)
+        self._keys, self._reaches, self._holders = keys[order], reaches[order], self._vectors.rows[order]
+        self._starts, self._peaks = np.searchsorted(self._keys, np.arange(len(term_shares))), np.zeros(len(term_shares))
+        np.maximum.at(self._peaks, self._vectors.terms, reaches)
+
+    def depths(self, queries: SparseRows, unread: np.ndarray) -> np.ndarray:
+        """For each entry of the queries, how many postings of its term must be read to leave less than ``unread``."""
+        weights, limits = np.abs(queries.weights), queries.per_entry(unread)
+        reads = np.flatnonzero(weights * self._peaks[queries.terms] >= limits)
+        terms, depths = queries.terms[reads], np.zeros(len(weights), np.int64)
+        ends = np.searchsorted(self._keys, _posting_keys(terms, limits[reads] / weights[reads]), "right")
+        depths[reads] = ends - self._starts[terms]
+        return depths
+
+    def ceilings(self, queries: SparseRows, depths: np.ndarray, unread: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The queries and places that meet in those postings, with a bound on their absolute cosine."""
+        entries = np.flatnonzero(depths)
+        postings, entries = counting_runs(depths[entries]), np.repeat(entries, depths[entries])
+        postings += self._starts[queries.terms[entries]]
+        query, place = queries.rows[entries], self._holders[postings]
+        excess = np.abs(queries.weights[entries]) * self._reaches[postings] - unread[query]
+        sums = np.bincount(query * len(self.movies) + place, excess)
+        cells = np.flatnonzero(sums > 0)
+        query, place = np.divmod(cells, len(self.movies))
+        return query, place, unread[query] + sums[cells] / self._vectors.lengths[place]
+
+    def cosines_at(self, queries: SparseRows, query: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """The cosines of some queries with the movies at some places."""
+        used, query = np.unique(query, return_inverse=True)
+        return self._vectors.dot_rows(place, queries.take(used).dense(len(self._term_shares)), query)
+
+    def all_cosines(self, queries: SparseRows) -> np.ndarray:
+        """Terms that most pairs share, such as genres, are multiplied as matrices; the others use their postings."""
+        common, common_postings, rare_postings = self._postings_by_kind
+        cosines = queries.dense(len(self._term_shares))[:, common] @ common_postings
+        cosines += rare_postings.sum_by(queries.terms, queries.weights, queries.rows, cosines.shape)
+        return cosines
+
+    @cached_property
+    def _postings_by_kind(self) -> tuple[np.ndarray, np.ndarray, SparseRows]:
+        postings = self._vectors.transposed(len(self._term_shares))
+        pair_shares = self._term_shares * postings.lengths / len(self.movies)
+        commonest = np.argsort(-pair_shares, kind="stable")[:_MAX_COMMON_TERMS]
+        common = commonest[pair_shares[commonest] > _COMMON_SHARE]
+        return common, postings.take(common).dense(len(self.movies)), postings.keep(~np.isin(postings.rows, common))
+
+
+def _posting_keys(terms: np.ndarray, reaches: np.ndarray) -> np.ndarray:
+    """One number that sorts by term and then by falling reach."""
+    return terms + 1 / (2 + reaches)

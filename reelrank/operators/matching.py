@@ -1,18 +1,16 @@
-"""The best movies for each of many query vectors.
+"""The exactly best movies for each of many query vectors, however many terms those have.
 
 A movie's score for a query is ``offset + prior + gain * cosine``: the offset belongs to the query and the prior
 to the movie. That covers the linear rating model as well as plain similarity.
 
-Pairs of queries and movies never become rows. Candidates are cut into blocks by prior and, among equal priors, by
-strongest term. A task ranks one bucket of queries against one block, and only each query's best leave the task.
-A block's highest prior and its largest weight of each term bound what it can score for a query. Each query meets
-its most promising block first, and then only those whose bound reaches its list, so the result is exact.
-An approximate search visits blocks by the same rule, and differs only in how a task searches its block.
+Pairs of queries and movies never become rows. Candidates are cut into blocks by their number of terms, their prior and
+their strongest term. A block's best prior, longest vector and largest weight of each term bound what it can score for
+a query. Each query meets its most promising block first, and then, in growing waves, only those whose bound reaches its
+list. The end of that list travels along, so that ``block_ranking`` scores few movies even of the blocks visited.
 """
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -25,19 +23,20 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import RANK_DECIMALS
 from reelrank.functions.sparse import VECTOR_COLUMNS, SparseRows
-from reelrank.operators.block_ranking import SIMILARITY_RANK, TIE_MARGIN, BlockRanker, Shortlisting
-from reelrank.operators.buckets import BUCKET, apply_to_buckets, bucket_of, count_buckets, schema_of
+from reelrank.operators.block_ranking import SIMILARITY_RANK, TIE_MARGIN, BlockRanker
+from reelrank.operators.buckets import apply_to_blocks, count_visits, growing_ranges, schema_of
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.ranking import top_per_group, with_position
 from reelrank.operators.vectors import vector_entries
-from reelrank.runtime import BLOCK_MOVIES, shuffle_partitions
+from reelrank.runtime import BLOCK_MOVIES, named_counts
 from reelrank.sources.scratch import stage
 
-log = logging.getLogger(__name__)
-
-_COPIES_PER_TASK = 8
 # Consecutive blocks share their bounds on at most this many shelves, so the bounds don't grow with the catalog.
 _MAX_SHELVES = 256
+# The first wave has this many blocks, and each wave multiplies the blocks seen by it.
+_WAVE_GROWTH = 32
+# Movies are kept apart if their numbers of terms have different whole logarithms to this base.
+_LENGTH_BASE = 3.0
 
 
 @dataclass(frozen=True)
@@ -58,32 +57,31 @@ class Queries:
     both_ways: bool = False
 
 
+def list_order(measure: str, tie_breakers: Sequence[str] = ()) -> list:
+    """The order of every list: by a measure at the precision of rankings, by ``tie_breakers`` and by id."""
+    return [F.desc(F.round(measure, RANK_DECIMALS)), *map(F.desc_nulls_last, tie_breakers), "movie_id"]
+
+
 class MovieIndex:
-    """Candidate movies, stored in blocks and ready to be ranked for any number of queries.
+    """Candidate movies, stored in ``n_blocks`` blocks and ready to be ranked for any number of queries.
 
-    ``movies`` has ``movie_id``, ``prior`` and a vector; lists can show its other columns. Equal scores
-    are ordered by ``tie_breakers`` descending and then by id. With ``shortlisting`` the lists are approximate.
+    ``movies`` has ``movie_id``, ``prior`` and a vector; lists can show its other columns. Equal scores are ordered by
+    ``tie_breakers`` descending and then by id. ``effort`` adds up what all tasks have done, as ``BlockRanker`` counts.
     """
 
-    def __init__(
-        self,
-        movies: DataFrame,
-        gain: float = 1.0,
-        tie_breakers: Sequence[str] = (),
-        shortlisting: Shortlisting | None = None,
-    ):
-        self._gain, self._tie_breakers, self._shortlisting = gain, tuple(tie_breakers), shortlisting
-        block_size = shortlisting.block_movies if shortlisting else BLOCK_MOVIES.of(movies.sparkSession)
-        movies = stage(movies)
+    def __init__(self, movies: DataFrame, gain: float = 1.0, tie_breakers: Sequence[str] = ()):
+        self._gain, self._tie_breakers, self.effort = gain, tuple(tie_breakers), named_counts(movies.sparkSession)
+        movies, block_size = stage(movies), BLOCK_MOVIES.of(movies.sparkSession)
         n_movies, self._has_equal_priors = movies.agg(F.count("*"), F.min("prior") == F.max("prior")).first()
-        self._n_blocks = max(math.ceil(n_movies / block_size), 1)
-        if self._n_blocks == 1:
+        self.n_blocks = max(math.ceil(n_movies / block_size), 1)
+        if self.n_blocks == 1:
             self._movies = movies.withColumn("block", F.lit(0))
             return
-        leading = movies.orderBy(*self._order("prior")).limit(block_size).select("movie_id")
+        leading = movies.orderBy(*list_order("prior", tie_breakers)).limit(block_size).select("movie_id")
         marked = movies.join(leading.withColumn("leading", F.lit(True)), "movie_id", "left")
+        length_class = F.floor(F.log(_LENGTH_BASE, F.array_size("terms")))
         strongest_term = F.array_max(F.arrays_zip("weights", "terms"))["terms"]
-        order = [F.desc_nulls_last("leading"), F.desc("prior"), strongest_term, "movie_id"]
+        order = [F.desc_nulls_last("leading"), length_class, F.desc("prior"), strongest_term, "movie_id"]
         block = F.floor((F.col("block") - 1) / block_size).cast("int")
         self._movies = stage(with_position(marked, order, "block").withColumn("block", block).drop("leading"))
 
@@ -95,37 +93,36 @@ class MovieIndex:
         key = queries.key
         vectors = queries.vectors.select(key, "offset", *VECTOR_COLUMNS)
         blocks = self._movies.select("movie_id", "block")
-        excluded = lookup_join(queries.excluded.select(key, "movie_id"), blocks, "movie_id", reused=self._n_blocks > 1)
+        excluded = lookup_join(queries.excluded.select(key, "movie_id"), blocks, "movie_id", reused=self.n_blocks > 1)
         queries = replace(queries, excluded=excluded)
-        if self._n_blocks == 1:
-            return self._rank(queries, vectors.withColumn("blocks", F.lit([0])), range(1))
-
-        vectors = stage(self._with_first_blocks(vectors))
-        lists = stage(self._merge(queries, self._rank(queries, vectors, range(self._n_blocks))))
+        if self.n_blocks == 1:
+            return self._rank(queries, vectors.withColumn("block", F.lit(0)), {0: max(queries.count, 1)})
 
+        vectors = stage(self._with_first_block(vectors))
+        first = vectors.withColumnRenamed("first_block", "block")
+        lists = stage(self._rank(queries, first, count_visits(first)))
         ends = {"rank": "score", SIMILARITY_RANK: "similarity"} if queries.both_ways else {"rank": "score"}
-        bars = (F.max(F.when(F.col(rank) == queries.k, F.col(name))).alias(name) for rank, name in ends.items())
-        remaining = F.array_except(F.sequence(F.lit(0), F.lit(self._n_blocks - 1)), "blocks")
-        needed = F.filter(remaining, lambda block: self._could_enter(block, queries.both_ways))
-        pending = vectors.join(lists.groupBy(key).agg(*bars), key, "left").withColumn("blocks", needed)
-        pending = stage(pending.where(F.size("blocks") > 0))
-        n_pending, n_visits = pending.agg(F.count("*"), F.sum(F.size("blocks"))).first()
-        log.debug("After their first of %d blocks, queries make %d further visits", self._n_blocks, n_visits or 0)
-        if not n_pending:
-            return lists
-        more = self._rank(replace(queries, count=n_pending), pending, range(self._n_blocks))
-        return self._merge(queries, lists.unionByName(more))
+        bars = [F.max(F.when(F.col(rank) == queries.k, F.col(name))).alias(name) for rank, name in ends.items()]
+        for wave in growing_ranges(self.n_blocks, _WAVE_GROWTH, _WAVE_GROWTH):
+            remaining = F.array_remove(F.sequence(F.lit(wave[0]), F.lit(wave[-1])), F.col("first_block"))
+            needed = F.filter(remaining, lambda block: self._could_enter(block, queries.both_ways))
+            pending = vectors.join(lists.groupBy(key).agg(*bars), key, "left").withColumn("blocks", needed)
+            visits = stage(pending.where(F.size("blocks") > 0)).withColumn("block", F.explode("blocks"))
+            if n_visits := count_visits(visits):
+                lists = stage(self._merge(queries, lists.unionByName(self._rank(queries, visits, n_visits))))
+        return lists
 
     @cached_property
     def _shelves(self) -> _Shelves:
-        return _Shelves(self._movies, math.ceil(self._n_blocks / _MAX_SHELVES))
+        return _Shelves(self._movies, math.ceil(self.n_blocks / _MAX_SHELVES))
 
-    def _with_first_blocks(self, vectors: DataFrame) -> DataFrame:
-        """Add the ``blocks`` that each query starts with, and its ``cosines`` by shelf."""
+    def _with_first_block(self, vectors: DataFrame) -> DataFrame:
+        """Add the ``first_block`` of each query, and its ``cosines`` by shelf."""
         shelves = self._shelves
-        ceilings = F.zip_with(shelves.priors, "cosines", lambda prior, cosine: prior + abs(self._gain) * cosine)
-        first = (F.array_position(ceilings, F.array_max(ceilings)) - 1).cast("int") * shelves.n_blocks
-        return vectors.withColumn("cosines", shelves.highest_cosines()).withColumn("blocks", F.array(first))
+        # The leading block has the best priors and wins ties, so only without a prior is another more promising.
+        closest = (F.array_position("cosines", F.array_max("cosines")) - 1).cast("int") * shelves.n_blocks
+        first = closest if self._has_equal_priors else F.lit(0)
+        return vectors.withColumn("cosines", shelves.highest_cosines()).withColumn("first_block", first)
 
     def _could_enter(self, block: Column, both_ways: bool) -> Column:
         """Whether a block could beat the ``score`` or ``similarity`` that ends a list, null until it is full."""
@@ -140,59 +137,41 @@ class MovieIndex:
             enters &= F.coalesce(F.array_size("terms"), F.lit(0)) > 0
         return F.isnull("score") | enters
 
-    def _rank(self, queries: Queries, vectors: DataFrame, blocks: range) -> DataFrame:
-        """Each query's best ``k`` in each of its ``blocks``. A tile is one bucket of queries with one block."""
-        key, n_buckets = queries.key, count_buckets(vectors.sparkSession, queries.count)
-        visits = vectors.select(key, "offset", *VECTOR_COLUMNS, F.explode("blocks").alias("block"))
+    def _rank(self, queries: Queries, visits: DataFrame, n_visits: dict[int, int]) -> DataFrame:
+        """Each query's best ``k`` in each ``block`` that it visits, as far as they reach the list that it has."""
+        key = queries.key
         ranks = f"rank int, {SIMILARITY_RANK} int" if queries.both_ways else "rank int"
-        n_tiles = n_buckets * len(blocks)
-        in_range = F.col("block").between(blocks[0], blocks[-1])
-        first_tile = (F.col("block") - blocks[0]) * n_buckets
         # A query's exclusions in a block are one row beside its vector's, so no join has to move the vectors.
-        ids = F.collect_list("movie_id").alias("excluded")
-        exclusions = queries.excluded.where(in_range).groupBy(key, "block").agg(ids)
-        asked = visits.withColumn("excluded", F.array()).unionByName(
-            exclusions.withColumns({"offset": F.lit(None), "terms": F.array(), "weights": F.array()})
-        )
+        exclusions = queries.excluded.groupBy(key, "block").agg(F.collect_list("movie_id").alias("excluded"))
+        asked = visits.drop("cosines", "first_block", "blocks").unionByName(exclusions, allowMissingColumns=True)
         shown = list(dict.fromkeys(["movie_id", *queries.shown, *self._tie_breakers]))
-        movies = self._movies.where(in_range).select(*shown, "block", "prior", *VECTOR_COLUMNS)
-        if n_buckets > _COPIES_PER_TASK:
-            # A block is one small file. Its copies for all buckets are not, so several tasks make them.
-            n_tasks = min(math.ceil(n_tiles / _COPIES_PER_TASK), shuffle_partitions(visits.sparkSession))
-            movies = movies.repartition(n_tasks, "movie_id")
-        tiles = F.explode(F.sequence(first_tile, first_tile + n_buckets - 1))
-        return apply_to_buckets(
-            asked.withColumn(BUCKET, first_tile + bucket_of(key, n_buckets)).drop("block"),
-            movies.withColumn(BUCKET, tiles).drop("block"),
-            n_tiles,
-            BlockRanker(key, queries.k, self._gain, self._tie_breakers, self._shortlisting, queries.both_ways),
-            f"{schema_of(visits, [key])}, {ranks}, {schema_of(movies, shown)}, score double, similarity double",
-        )
+        movies = self._movies.select(*shown, "block", "prior", *VECTOR_COLUMNS)
+        ranker = BlockRanker(key, queries.k, self._gain, self._tie_breakers, queries.both_ways, self.effort)
+        schema = f"{schema_of(visits, [key])}, {ranks}, {schema_of(movies, shown)}, score double, similarity double"
+        return apply_to_blocks(asked, key, n_visits, movies, ranker, schema)
 
     def _merge(self, queries: Queries, lists: DataFrame) -> DataFrame:
+        by_score = list_order("score", self._tie_breakers)
         if not queries.both_ways:
-            return top_per_group(lists, queries.key, self._order("score"), queries.k)
+            return top_per_group(lists, queries.key, by_score, queries.k)
         own = Window.partitionBy(queries.key)
-        by_similarity = own.orderBy(F.desc(F.round("similarity", RANK_DECIMALS)), "movie_id")
-        windows = {"rank": own.orderBy(*self._order("score")), SIMILARITY_RANK: by_similarity}
+        windows = {"rank": own.orderBy(*by_score), SIMILARITY_RANK: own.orderBy(*list_order("similarity"))}
         ranked = lists.withColumns({name: F.row_number().over(window) for name, window in windows.items()})
         cut = ranked.withColumns({name: F.when(F.col(name) <= queries.k, F.col(name)) for name in windows})
         return cut.dropna("all", subset=list(windows))
 
-    def _order(self, measure: str) -> list:
-        return [F.desc(F.round(measure, RANK_DECIMALS)), *map(F.desc_nulls_last, self._tie_breakers), "movie_id"]
-
 
 class _Shelves:
-    """Runs of ``n_blocks`` blocks, with the highest of their ``priors`` and their largest weight of each term."""
+    """Runs of ``n_blocks`` blocks, with their best ``priors``, most terms and largest weight of each term."""
 
     def __init__(self, movies: DataFrame, n_blocks: int):
         self.n_blocks = n_blocks
         shelved = movies.withColumn("shelf", self.of(F.col("block")))
-        priors = [prior for _, prior in sorted(shelved.groupBy("shelf").max("prior").collect())]
+        most_terms = F.coalesce(F.max(F.array_size("terms")), F.lit(0))
+        _, priors, self._most_terms = zip(*sorted(shelved.groupBy("shelf").agg(F.max("prior"), most_terms).collect()))
         peaks = vector_entries(shelved, "shelf").groupBy("term_id", "shelf").agg(F.max(F.abs("weight"))).toArrow()
         terms, shelves, weights = (column.to_numpy() for column in peaks.columns)
-        self.priors, self._peaks = F.lit(priors), np.zeros((terms.max(initial=0) + 1, len(priors)))
+        self.priors, self._peaks = F.lit(list(priors)), np.zeros((terms.max(initial=0) + 1, len(priors)))
         self._peaks[terms, shelves] = weights
 
     def of(self, block: Column) -> Column:
@@ -201,15 +180,20 @@ class _Shelves:
 
     def highest_cosines(self) -> Column:
         """For each shelf, a bound on the absolute cosine of the row's vector with any movie there."""
-        peaks = self._peaks
+        peaks, most_terms = self._peaks, self._most_terms
 
         @F.arrow_udf("array<double>")
         def bounds(terms: pa.Array, weights: pa.Array) -> pa.Array:
             vectors = SparseRows.from_arrow(pa.table([terms, weights], VECTOR_COLUMNS))
             known = vectors.keep(vectors.terms < len(peaks))
+            squares = known.weights**2
             by_peaks = SparseRows(known.lengths, known.terms, np.abs(known.weights)).times(peaks)
-            # A unit vector cannot score more than the length of the part of the query whose terms it has.
-            by_length = np.sqrt(SparseRows(known.lengths, known.terms, known.weights**2).times(np.sign(peaks)))
+            # A unit vector cannot score more than the length of the part of the query whose terms it has. Those are
+            # terms of its shelf, and at best they are the query's strongest.
+            on_shelf = SparseRows(known.lengths, known.terms, squares).times(np.sign(peaks))
+            running = (np.append(0, np.cumsum(-np.sort(-own))) for own in np.split(squares, known.offsets[1:-1]))
+            strongest = [sums.take(most_terms, mode="clip") for sums in running]
+            by_length = np.sqrt(np.minimum(on_shelf, strongest))
             return pa.array(list(np.minimum(by_peaks, by_length)), pa.list_(pa.float64()))
 
         return bounds(*VECTOR_COLUMNS)

@@ -1,4 +1,4 @@
-"""Lists of movies: by predicted rating, by closeness to a taste, and by closeness to another movie."""
+"""Lists of movies for people: by predicted rating, and by closeness to their taste."""
 
 from __future__ import annotations
 
@@ -9,15 +9,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.sparse import VECTOR_COLUMNS
-from reelrank.operators.block_ranking import SIMILARITY_RANK, Shortlisting
+from reelrank.operators.block_ranking import SIMILARITY_RANK, TIE_MARGIN
 from reelrank.operators.design import SIMILARITY_SCALE
 from reelrank.operators.eligibility import Eligibility, popularity_columns
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.linear_model import LinearModel
-from reelrank.operators.matching import MovieIndex, Queries
+from reelrank.operators.matching import MovieIndex, Queries, list_order
 from reelrank.operators.movie_features import FeatureStore
+from reelrank.operators.posting_cells import Probing
+from reelrank.operators.postings import PostingIndex
+from reelrank.operators.ranking import top_per_group
 from reelrank.operators.tastes import Profiles, Tastes
 from reelrank.operators.vectors import with_similarity
+from reelrank.sources.scratch import stage
 
 LIST_LENGTH = 10
 
@@ -27,19 +31,31 @@ _DETAILS = ("title", "year", "n_ratings", "mean_rating", "tmdb_id", *_OUTSIDE_DE
 
 
 class Recommender:
-    """Ranks a store's eligible movies by a model's predictions, for any number of profiles at once."""
+    """Ranks a store's eligible movies by a model's predictions, for any number of profiles at once.
+
+    With ``probing`` the lists are approximate, unless the model gives similarity no positive weight.
+    """
 
     def __init__(
         self,
         store: FeatureStore,
         model: LinearModel,
         eligibility: Eligibility = Eligibility(),
-        shortlisting: Shortlisting | None = None,
+        probing: Probing | None = None,
     ):
         self.store, self.model, self.eligibility = store, model, eligibility
         self._gain = model.weight_of("user_movie_sim") * SIMILARITY_SCALE
-        candidates = _candidates(store, eligibility, model.movie_effect())
-        self._index = MovieIndex(candidates, self._gain, popularity_columns(candidates), shortlisting)
+        candidates = candidate_movies(store, eligibility, model.movie_effect())
+        self._tie_breakers = popularity_columns(candidates)
+        if probing and self._gain > 0:
+            self.index = PostingIndex(candidates, self._gain, self._tie_breakers, probing)
+        else:
+            self.index = MovieIndex(candidates, self._gain, self._tie_breakers)
+
+    @property
+    def profits_from_reserves(self) -> bool:
+        """Whether lists are exact and take several blocks, so that ``revise`` is cheaper than ranking anew."""
+        return isinstance(self.index, MovieIndex) and self.index.n_blocks > 1
 
     def tastes_of(self, ratings: DataFrame) -> Tastes:
         """The tastes of the profiles in a table of one rating per ``profile`` and movie."""
@@ -50,7 +66,8 @@ class Recommender:
 
         ``detailed`` lists show each movie's title, year and whatever else the store knows of it.
         """
-        lists = self._index.best(_queries(tastes, self._profile_effect(), n, _details(self.store) if detailed else []))
+        shown = detail_columns(self.store) if detailed else []
+        lists = self.index.best(_queries(tastes, self._profile_effect(), n, shown))
         return lists.withColumnRenamed("score", "pred_rating")
 
     def rank_both_ways(self, tastes: Tastes, n: int = LIST_LENGTH, shown: Sequence[str] = ()) -> DataFrame:
@@ -58,7 +75,7 @@ class Recommender:
 
         ``rank_model`` or ``rank_profile`` is null for a movie that is only on the other list.
         """
-        lists = self._index.best(replace(_queries(tastes, self._profile_effect(), n, list(shown)), both_ways=True))
+        lists = self.index.best(replace(_queries(tastes, self._profile_effect(), n, list(shown)), both_ways=True))
         ranks = {"rank": "rank_model", SIMILARITY_RANK: "rank_profile"}
         return lists.withColumnsRenamed({**ranks, "score": "pred_rating", "similarity": "sim_to_profile"})
 
@@ -67,10 +84,43 @@ class Recommender:
         key, movies = tastes.profiles.key, self.store.movies
         known = lookup_join(pairs, movies.select("movie_id"), "movie_id", "semi", reused=True)
         served = lookup_join(known, tastes.profiles.servable().select(key, "user_mean"), key, reused=True)
-        priced = _candidates(self.store, Eligibility(None, None), self.model.movie_effect()).drop(*_DETAILS)
-        prediction = self._profile_effect() + F.col("prior") + self._gain * F.col("similarity")
-        scored = with_similarity(served, key, tastes.vectors, priced)
-        return scored.select(*pairs.columns, prediction.alias("pred_rating"))
+        return self._with_predictions(served, tastes).select(*pairs.columns, "pred_rating")
+
+    def revise(self, reserves: DataFrame, length: int, before: Tastes, after: Tastes, n: int) -> DataFrame:
+        """The lists of ``n`` for the tastes ``after``, for those profiles whose list can be proven without a search.
+
+        ``reserves`` are the lists of ``length`` for the tastes ``before``, since when ratings were only added. A movie
+        outside a reserve scored no more than its end, and its cosine has moved by no more than the taste has. If the
+        best ``n`` of the reserve now score above that, they are the list.
+        """
+        key = after.profiles.key
+        unrated = reserves.select(key, "movie_id").join(after.profiles.ratings, [key, "movie_id"], "anti")
+        scored = self._with_predictions(stage(unrated.join(after.vectors.select(key, "user_mean"), key)), after)
+        lists = stage(top_per_group(scored, key, list_order("pred_rating", self._tie_breakers), n))
+
+        def summary(tastes: Tastes, name: str) -> DataFrame:
+            vector = F.map_from_arrays(*VECTOR_COLUMNS).alias("vector")
+            return tastes.vectors.select(key, F.struct(self._profile_effect().alias("effect"), vector).alias(name))
+
+        def squared_gain(_: Column, old: Column, new: Column) -> Column:
+            # No movie has a negative weight, so a term that moved the other way cannot raise a score.
+            return F.greatest(self._gain * (F.zeroifnull(new) - F.zeroifnull(old)), F.lit(0.0)) ** 2
+
+        gains = F.map_values(F.map_zip_with("old.vector", "new.vector", squared_gain))
+        shift = F.col("new.effect") - F.col("old.effect") + F.sqrt(F.aggregate(gains, F.lit(0.0), lambda a, b: a + b))
+        old_ends = reserves.where(F.col("rank") == length).select(key, F.col("pred_rating").alias("old_end"))
+        new_ends = lists.where(F.col("rank") == n).select(key, F.col("pred_rating").alias("new_end"))
+        both = summary(before, "old").join(summary(after, "new"), key)
+        proven = both.join(old_ends, key, "left").join(new_ends, key, "left").where(
+            F.isnull("old_end") | (F.col("new_end") > F.col("old_end") + shift + 2 * TIE_MARGIN)
+        )
+        return lists.join(proven.select(key), key, "semi").select(key, "rank", "movie_id", "pred_rating")
+
+    def _with_predictions(self, pairs: DataFrame, tastes: Tastes) -> DataFrame:
+        movies = candidate_movies(self.store, Eligibility(None, None), self.model.movie_effect())
+        priced = movies.select("movie_id", *self._tie_breakers, "prior", *VECTOR_COLUMNS)
+        prediction = self._profile_effect() + (F.col("prior") + self._gain * F.col("similarity"))
+        return with_similarity(pairs, tastes.profiles.key, tastes.vectors, priced).withColumn("pred_rating", prediction)
 
     def _profile_effect(self) -> Column:
         return self.model.intercept + self.model.weight_of("user_mean_rating") * F.col("user_mean")
@@ -80,34 +130,20 @@ def closest_to_taste(
     tastes: Tastes, store: FeatureStore, n: int = 20, eligibility: Eligibility = Eligibility(), detailed: bool = False
 ) -> DataFrame:
     """Each profile's ``n`` unrated eligible movies with the highest cosine ``sim_to_profile``, zeros included."""
-    index = MovieIndex(_candidates(store, eligibility, F.lit(0.0)))
-    lists = index.best(_queries(tastes, F.lit(0.0), n, _details(store) if detailed else []))
+    index = MovieIndex(candidate_movies(store, eligibility, F.lit(0.0)))
+    lists = index.best(_queries(tastes, F.lit(0.0), n, detail_columns(store) if detailed else []))
     return lists.withColumnRenamed("similarity", "sim_to_profile").drop("score")
 
 
-def neighbours(
-    store: FeatureStore,
-    n: int = 15,
-    min_ratings: int | None = 100,
-    of: DataFrame | None = None,
-    shortlisting: Shortlisting | None = None,
-) -> DataFrame:
-    """For each catalog movie, or each named in ``of``, the ``n`` closest other movies with ``min_ratings``."""
-    asked = store.movies if of is None else store.movies.join(of, "movie_id", "semi")
-    vectors = store.text.attach_to(asked).withColumnRenamed("movie_id", "asked_id").withColumn("offset", F.lit(0.0))
-    itself = asked.select(F.col("movie_id").alias("asked_id"), "movie_id")
-    index = MovieIndex(_candidates(store, Eligibility(None, min_ratings), F.lit(0.0)), shortlisting=shortlisting)
-    lists = index.best(Queries("asked_id", vectors, asked.count(), itself, n, _details(store)))
-    return lists.withColumnRenamed("movie_id", "similar_id").withColumnRenamed("asked_id", "movie_id").drop("score")
-
-
-def _details(store: FeatureStore) -> list[str]:
+def detail_columns(store: FeatureStore) -> list[str]:
+    """What detailed lists show of the store's movies."""
     return [name for name in _DETAILS if name in store.movies.columns]
 
 
-def _candidates(store: FeatureStore, eligibility: Eligibility, prior: Column) -> DataFrame:
+def candidate_movies(store: FeatureStore, eligibility: Eligibility, prior: Column) -> DataFrame:
+    """The eligible movies with their details, ``prior`` and vector, as an index takes them."""
     movies = store.text.attach_to(eligibility.select(store.movies))
-    return movies.select("movie_id", *_details(store), prior.alias("prior"), *VECTOR_COLUMNS)
+    return movies.select("movie_id", *detail_columns(store), prior.alias("prior"), *VECTOR_COLUMNS)
 
 
 def _queries(tastes: Tastes, offset: Column, n: int, shown: list[str]) -> Queries:

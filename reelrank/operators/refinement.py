@@ -12,6 +12,9 @@ from reelrank.operators.recommender import LIST_LENGTH, Recommender
 from reelrank.operators.tastes import Profiles, Tastes, taste_cosines
 from reelrank.sources.scratch import stage
 
+# Movies beyond the first list that are kept, so that a small change of taste needs no new search.
+RESERVE = 100
+
 _PAIR = ["profile", "movie_id"]
 _LIST_COLUMNS = ["profile", "rank", "movie_id", "pred_rating"]
 
@@ -20,13 +23,15 @@ _LIST_COLUMNS = ["profile", "rank", "movie_id", "pred_rating"]
 class Refinement:
     """The lists ``shown``, the ``feedback`` taken on them, and the ``renewed`` lists of those who gave some.
 
-    ``before`` holds the tastes of all profiles, and ``after`` the new tastes of those with feedback.
+    ``before`` holds the tastes of all profiles, and ``after`` the new tastes of those with feedback. Of these, the
+    profiles ``ranked_again`` needed a second search.
     """
 
     before: Tastes
     shown: DataFrame
     feedback: DataFrame
     after: Tastes
+    ranked_again: Profiles
     renewed: DataFrame
     n_final: int
 
@@ -38,18 +43,32 @@ class Refinement:
         offered: DataFrame,
         n_shown: int = LIST_LENGTH,
         n_final: int = LIST_LENGTH,
+        reserve: int = RESERVE,
     ) -> Refinement:
-        """Of the ``offered`` ratings, only those of movies on the profile's first list count as feedback."""
+        """Of the ``offered`` ratings, only those of movies on the profile's first list count as feedback.
+
+        In a large catalog the first search keeps ``reserve`` further movies, and only the profiles whose new list
+        cannot be proven from those are ranked again. The lists are the same for any reserve.
+        """
         if n_shown < n_final:
             raise ValueError("The first list must be at least as long as the final one.")
-        shown = stage(recommender.recommend(tastes, n_shown).select(_LIST_COLUMNS))
+        reserve = reserve if recommender.profits_from_reserves else 0
+        tastes = tastes.staged() if reserve else tastes
+        reserves = stage(recommender.recommend(tastes, n_shown + reserve).select(_LIST_COLUMNS))
+        shown = reserves.where(F.col("rank") <= n_shown)
         feedback = stage(offered.select(*_PAIR, "rating").join(shown, _PAIR))
         changed = feedback.select("profile").distinct()
         earlier = lookup_join(tastes.profiles.ratings, changed, "profile", "semi", reused=True)
         added = feedback.select(*_PAIR, "rating", F.lit(True).alias("known"))
         after = Tastes.of(Profiles.of_marked(earlier.unionByName(added)), recommender.store.text)
-        renewed = recommender.recommend(after, n_final).select(_LIST_COLUMNS)
-        return cls(tastes, shown, feedback, after, renewed, n_final)
+        if reserve:
+            after = after.staged()
+            proven = stage(recommender.revise(reserves, n_shown + reserve, tastes, after, n_final))
+            ranked_again = after.without(proven.where("rank = 1"))
+        else:
+            proven, ranked_again = shown.limit(0), after
+        renewed = proven.union(recommender.recommend(ranked_again, n_final).select(_LIST_COLUMNS))
+        return cls(tastes, shown, feedback, after, ranked_again.profiles, renewed, n_final)
 
     def applied_to(self, ratings: DataFrame) -> DataFrame:
         """The ratings that the first lists came from, with the feedback added."""

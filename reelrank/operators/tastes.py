@@ -104,6 +104,12 @@ class Tastes:
         """The same tastes, computed now for use in several places."""
         return Tastes(self.profiles, stage(self.vectors))
 
+    def without(self, others: DataFrame) -> Tastes:
+        """The tastes of the profiles whose key is not in ``others``, which has one row per key."""
+        key = self.profiles.key
+        stats = stage(self.profiles.stats.join(others, key, "anti"))
+        return Tastes(replace(self.profiles, stats=stats, count=stats.count()), self.vectors.join(others, key, "anti"))
+
 
 def taste_cosines(first: Tastes, second: Tastes) -> DataFrame:
     """The ``taste_cosine`` of each profile whose two vectors share a term."""

@@ -72,7 +72,7 @@ def _closest_users(movies: DataFrame, tastes: Tastes, rated: DataFrame, size: in
         asking.unionByName(exclusions, allowMissingColumns=True),
         ranked,
         n_blocks * n_buckets,
-        BlockRanker("asking_id", size, 1.0, (), None),
+        BlockRanker("asking_id", size, 1.0),
         "asking_id bigint, rank int, movie_id bigint, score double, similarity double",
     )
     similarity = F.round("similarity", RANK_DECIMALS)

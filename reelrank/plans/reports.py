@@ -13,7 +13,8 @@ from reelrank.operators.eligibility import Eligibility
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.linear_model import LinearModel
 from reelrank.operators.list_reports import ranking_agreement
-from reelrank.operators.recommender import Recommender, closest_to_taste, neighbours
+from reelrank.operators.neighbours import neighbours
+from reelrank.operators.recommender import Recommender, closest_to_taste
 from reelrank.operators.search import search_catalog
 from reelrank.operators.tastes import Profiles, Tastes, tastes_beside_catalog
 from reelrank.plans.feature_store import load_store

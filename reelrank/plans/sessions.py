@@ -1,11 +1,12 @@
 """Whole rating sessions in batch: from typed answers to saved profiles and final lists.
 
 A session's output folder is apart from its input, so a rerun starts from the same profiles and saves the same.
-It holds every valid profile, so it can be the profile folder of the next run.
+It holds every valid profile, so it can be the profile folder of the next run. Only ``sync_profiles`` works in place.
 """
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from reelrank.operators.answers import (
     upsert_ratings,
 )
 from reelrank.operators.cold_start import PoolSettings, question_pools
+from reelrank.operators.eligibility import Eligibility
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.recommender import LIST_LENGTH, Recommender
 from reelrank.operators.refinement import Refinement
@@ -31,12 +33,15 @@ from reelrank.plans.feature_store import load_store
 from reelrank.plans.serving import load_recommender
 from reelrank.runtime import concurrently
 from reelrank.sources.files import join_path
-from reelrank.sources.profile_files import LoadedProfiles, ProfileFolder
+from reelrank.sources.profile_files import LoadedProfiles, ProfileFolder, file_name
 from reelrank.sources.scratch import stage
+from reelrank.sources.text_files import is_file_name
 from reelrank.sources.versions import save_table
 
+log = logging.getLogger(__name__)
+
 # A lenient session asks for feedback on this many times the movies that it finally lists.
-_LENIENT_SURPLUS = 3
+LENIENT_SURPLUS = 3
 # A lenient session warns of profiles with fewer ratings than this.
 ADVISED_RATINGS = 4
 
@@ -94,6 +99,27 @@ def first_questions(
     return question_pools(asked, rated, load_store(spark, store_folder), settings)
 
 
+def sync_profiles(
+    spark: SparkSession, profile_folder: str, answers: DataFrame, ratings_to_collect: int = RATINGS_TO_COLLECT
+) -> DataFrame:
+    """Merge onboarding answers into the files of the profiles that they name, in place. No other file is opened.
+
+    Each named profile gets a ``status``: 'saved', with the ``n_answered`` movies merged in; 'invalid' if its file is
+    broken, which is left as it is; or 'bad_name' if no file can be called so. A rerun changes no rating.
+    """
+    folder, judged = ProfileFolder(spark, profile_folder), stage(judge_answers(answers, ratings_to_collect))
+    named = stage(judged.select("profile").distinct())
+    files = folder.load_named(named)
+    status = F.when(~is_file_name(file_name()), "bad_name").when(~F.col("valid"), "invalid").otherwise("saved")
+    profiles = stage(named.join(files.names, "profile", "left").select("profile", status.alias("status")))
+    saved = profiles.where(F.col("status") == "saved").select("profile")
+    new = stage(lookup_join(accepted_ratings(judged, ONBOARD), saved, "profile", "semi", like=judged))
+    folder.save_files(upsert_ratings(files.ratings, new), also=saved)
+    log.info("Profiles of %s by status: %s", profile_folder, dict(profiles.groupBy("status").count().collect()))
+    counts = new.groupBy("profile").agg(F.count("*").cast("int").alias("n_answered"))
+    return profiles.join(counts, "profile", "left").fillna(0, "n_answered")
+
+
 def onboard(
     spark: SparkSession,
     model_folder: str,
@@ -104,13 +130,14 @@ def onboard(
     ratings_to_collect: int = RATINGS_TO_COLLECT,
     list_length: int = LIST_LENGTH,
     min_ratings: int = MIN_PROFILE_RATINGS,
+    eligibility: Eligibility = Eligibility(),
 ) -> DataFrame:
     """``run_strict_sessions`` from saved inputs. With 0 ratings to collect, sessions start at the feedback.
 
     A broken profile file goes to the output's ``quarantine``, and its profile is neither served nor saved.
     """
     intake = Intake.of_files(ProfileFolder(spark, profile_folder).load(output_folder), answers, ratings_to_collect)
-    recommender = load_recommender(spark, model_folder, store_folder)
+    recommender = load_recommender(spark, model_folder, store_folder, eligibility)
     return run_strict_sessions(recommender, intake, output_folder, list_length, min_ratings)
 
 
@@ -158,7 +185,7 @@ def run_lenient_sessions(
 
     ``few_ratings`` only warns that a profile had fewer than ``warn_below`` ratings before the feedback.
     """
-    refinement = intake.refine(recommender, 1, _LENIENT_SURPLUS * list_length, list_length)
+    refinement = intake.refine(recommender, 1, LENIENT_SURPLUS * list_length, list_length)
     lists = refinement.final_lists().join(intake.sizes, "profile").select(
         "profile",
         "rank",
@@ -180,6 +207,7 @@ def continue_sessions(
     output_folder: str,
     list_length: int = LIST_LENGTH,
     warn_below: int = ADVISED_RATINGS,
+    eligibility: Eligibility = Eligibility(),
 ) -> DataFrame:
     """``run_lenient_sessions`` from saved inputs, with an account of every profile that has a file or answers.
 
@@ -189,7 +217,7 @@ def continue_sessions(
     files, recommender = concurrently(
         spark,
         lambda: ProfileFolder(spark, profile_folder).load(output_folder),
-        lambda: load_recommender(spark, model_folder, store_folder),
+        lambda: load_recommender(spark, model_folder, store_folder, eligibility),
     )
     intake = Intake.of_files(files, answers)
     lists = run_lenient_sessions(recommender, intake, output_folder, list_length, warn_below)

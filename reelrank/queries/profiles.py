@@ -9,7 +9,10 @@ from reelrank.operators.tastes import MIN_PROFILE_RATINGS, tastes_beside_catalog
 from reelrank.operators.text_features import token_weights
 from reelrank.plans.dataset import Dataset
 from reelrank.plans.ingest import import_profiles, ingest_profile_files
+from reelrank.plans.sessions import sync_profiles
+from reelrank.sources.files import join_path
 from reelrank.sources.profile_files import ProfileFolder, parse_profile_files, profile_listing
+from reelrank.sources.text_files import write_files
 from reelrank.sources.versions import save_table
 
 
@@ -40,6 +43,33 @@ def write_profile_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.withColumns({"n_ratings": F.size("ratings"), "mean_rating": total / F.size("ratings")}).drop("ratings")
 
 
+def sync_profile_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file of a profile folder, as read back after saves, outside edits and the sessions' onboarding answers."""
+    data = Dataset(spark, data_dir)
+    folder, output = ProfileFolder(spark, data.output("profiles")), data.output()
+    folder.save_files(data.saved_ratings)
+    write_files(folder.path, data.profile_files)
+    sessions = save_table(sync_profiles(spark, folder.path, data.session_answers), join_path(output, "sessions"))
+
+    final = folder.load(output)
+    n_ratings, mean_rating = F.count("*").cast("int").alias("n_ratings"), F.avg("rating").alias("mean_rating")
+    files = (
+        final.files.join(final.ratings.groupBy("profile").agg(n_ratings, mean_rating), "profile", "left")
+        .join(sessions, "profile", "left")
+        .join(data.saved_ratings.select("profile", F.lit("saved").alias("saved")).distinct(), "profile", "left")
+        .join(data.profile_files.select("file_name", F.lit("edited").alias("edited")), "file_name", "left")
+    )
+    return files.fillna(0, ["n_ratings", "n_answered"]).select(
+        "profile",
+        F.coalesce("edited", "saved", F.lit("new")).alias("origin"),
+        "valid",
+        F.when(F.col("valid"), F.col("n_ratings")).alias("n_ratings"),
+        "mean_rating",
+        "n_answered",
+        "body",
+    )
+
+
 def profile_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved profile's counts and means, whether it has enough ratings, and what stops it being served."""
     enough = (F.col("n_saved") >= MIN_PROFILE_RATINGS).alias("enough")

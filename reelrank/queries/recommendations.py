@@ -9,19 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import display_rating
-from reelrank.operators.block_ranking import Shortlisting
 from reelrank.operators.cards import with_cards, with_details
 from reelrank.operators.eligibility import Eligibility, release_year
+from reelrank.operators.interactions import trainable
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.list_reports import exposure, ranking_agreement, score_breakdown, strongest_reasons
 from reelrank.operators.movie_features import FeatureStore, with_links
-from reelrank.operators.recommender import Recommender, closest_to_taste, neighbours
+from reelrank.operators.neighbours import neighbours, rater_agreement
+from reelrank.operators.posting_cells import Probing
+from reelrank.operators.recommender import Recommender, closest_to_taste
 from reelrank.operators.search import search_catalog
 from reelrank.operators.tastes import MIN_PROFILE_RATINGS, Profiles, Tastes
 from reelrank.plans.dataset import Dataset
 from reelrank.plans.ingest import ingest_profile_files
 from reelrank.plans.reports import StoreReports
-from reelrank.plans.serving import serve_names, write_lists
+from reelrank.plans.serving import compare_floors, serve_names, write_lists
 from reelrank.plans.workflow import Workflow
 from reelrank.sources.scratch import stage
 
@@ -64,6 +66,13 @@ def serve_named_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return serve_names(spark, *stored, data.session_answers)
 
 
+def floor_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the year and popularity floors, each on and off, keep from the lists of the profiles that sessions name."""
+    data = Dataset(spark, data_dir)
+    stored = data.together(data.written_model, data.written_store, data.written_profiles)
+    return compare_floors(spark, *stored, data.session_answers)
+
+
 def recommendation_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display-ready recommendations, where the outside release date filters and outside votes break ties."""
     data = Dataset(spark, data_dir)
@@ -93,8 +102,8 @@ def recommend_all_raters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_recommend_all_raters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Near-best tens for all users, from a shortlist of each block that could improve them. Predictions are exact."""
-    return _lists_of_all_raters(Dataset(spark, data_dir), Shortlisting())
+    """Near-best tens for all users, from the few cells of postings that promise most. Predictions are exact."""
+    return _lists_of_all_raters(Dataset(spark, data_dir), Probing())
 
 
 def top_movies_for_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,11 +131,20 @@ def similar_to_searched_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-best neighbours of every movie, for catalogs too large to compare every pair. Similarities are exact."""
-    # No prior helps to find neighbours, so more of each movie's terms are looked up.
-    lists = neighbours(Dataset(spark, data_dir).store, shortlisting=Shortlisting(probes=64))
+    lists = neighbours(Dataset(spark, data_dir).store, probing=Probing())
     return lists.select("movie_id", "rank", "similar_id", "similarity")
 
 
+def neighbour_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every movie and each of its fifteen neighbours, whether the people who like the one like the other too."""
+    data = Dataset(spark, data_dir)
+    lists, ratings = data.together(
+        lambda: stage(neighbours(data.store).select("movie_id", "rank", "similar_id", "similarity")),
+        lambda: trainable(data.current_ratings, data.movies),
+    )
+    return rater_agreement(lists, ratings)
+
+
 def compare_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each profile's 200 best movies by taste and its 200 best by the model agree."""
     return ranking_agreement(*Dataset(spark, data_dir).serving_inputs())
@@ -194,13 +212,13 @@ def _as_report(name: str, rows: DataFrame, **sources: str) -> DataFrame:
     return rows.select(F.lit(name).alias("report"), *typed)
 
 
-def _lists_of_all_raters(data: Dataset, shortlisting: Shortlisting | None) -> DataFrame:
+def _lists_of_all_raters(data: Dataset, probing: Probing | None) -> DataFrame:
     def tastes_of_raters() -> Tastes:
         raters = Profiles.of(data.current_ratings, data.movies, "user_id")
         return Tastes.of(raters.with_at_least(MIN_PROFILE_RATINGS), data.text)
 
     recommender, tastes = data.together(
-        lambda: Recommender(data.store, data.model, shortlisting=shortlisting), tastes_of_raters
+        lambda: Recommender(data.store, data.model, probing=probing), tastes_of_raters
     )
     lists = write_lists(recommender, tastes, data.output()).lists
     return lists.select("user_id", "rank", "movie_id", "pred_rating")

@@ -22,6 +22,7 @@ from reelrank.operators.joins import lookup_join
 from reelrank.operators.recommender import Recommender
 from reelrank.operators.refinement import Refinement
 from reelrank.plans.dataset import Dataset
+from reelrank.plans.replay import replay_sessions
 from reelrank.plans.sessions import Intake, apply_feedback, continue_sessions, run_lenient_sessions, run_strict_sessions
 from reelrank.sources.scratch import stage
 from reelrank.sources.versions import save_table
@@ -101,6 +102,14 @@ def run_folder_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return continue_sessions(spark, *stored, data.session_answers, data.output())
 
 
+def replay_onboarding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every rater would be shown as a newcomer, and would answer. A report of each stage goes to a side table."""
+    data = Dataset(spark, data_dir)
+    replay = replay_sessions(spark, *data.together(data.written_model, data.written_store), data.ratings)
+    save_table(replay.report(), data.output("report"))
+    return replay.shown
+
+
 def _session_inputs(data: Dataset) -> tuple[Recommender, Intake]:
     return tuple(data.together(lambda: data.recommender, lambda: Intake.of(data.saved_ratings, data.session_answers)))
 

@@ -153,6 +153,7 @@ def _profile_files() -> list[tuple]:
         "zero.json": " {} ",
         "ドラ+100%.v2.json": '{"\\u0037":5}',
         "keen.json": json.dumps({movie: 1 + movie % 5 for movie in range(1, 13)}),
+        "default.json": json.dumps({movie: 1 + movie % 4 for movie in range(5, 45, 3)}),
         "a.b.json": '{"1": 1}',
         "a.json": '{"1": 1}',
         "steady.JSON": '{"1": 1}',

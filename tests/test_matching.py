@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import threading
 import tracemalloc
 
 import numpy as np
@@ -13,8 +12,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelrank.functions.sparse import SparseRows, best_per_row
-from reelrank.operators.block_ranking import BlockRanker, Shortlisting
+from reelrank.operators.block_ranking import BlockRanker
 from reelrank.operators.matching import MovieIndex, Queries
+from reelrank.operators.neighbours import NeighbourIndex
+from reelrank.operators.posting_cells import Probing
+from reelrank.operators.postings import PostingIndex
 
 
 class Problem:
@@ -49,17 +51,21 @@ class Problem:
         pairs = pairs.sort_values(["key", "score", "votes", "movie_id"], ascending=[True, False, False, True])
         return pairs.assign(rank=pairs.groupby("key").cumcount() + 1)
 
-    def rank_in_one_task(self, k: int, shortlisting: Shortlisting | None = None) -> pd.DataFrame:
+    def rank_in_one_task(self, ranker: BlockRanker) -> pd.DataFrame:
         excluded = pa.array([np.flatnonzero(row) for row in self.excluded], pa.list_(pa.int64()))
-        asked = self.query_table().append_column("excluded", excluded)
-        return BlockRanker("key", k, self.gain, ("votes",), shortlisting)(asked, self.movie_table()).to_pandas()
+        return ranker(self.query_table().append_column("excluded", excluded), self.movie_table()).to_pandas()
 
-    def solve(self, spark, k: int, shortlisting: Shortlisting | None = None, both_ways: bool = False) -> pd.DataFrame:
+    def solve(self, spark, k: int, kind=MovieIndex, both_ways: bool = False, **settings) -> pd.DataFrame:
         excluded = spark.createDataFrame(pa.table(list(np.nonzero(self.excluded)), ["key", "movie_id"]))
         vectors = spark.createDataFrame(self.query_table())
         queries = Queries("key", vectors, len(self.queries), excluded, k, both_ways=both_ways)
-        index = MovieIndex(spark.createDataFrame(self.movie_table()), self.gain, ["votes"], shortlisting)
-        return index.best(queries).toPandas()
+        index = kind(spark.createDataFrame(self.movie_table()), self.gain, ["votes"], **settings)
+        lists, self.effort = index.best(queries).toPandas(), index.effort.value
+        return lists
+
+    def by_similarity(self) -> Problem:
+        self.prior[:], self.votes[:], self.gain = 0, 0, 1.0
+        return self
 
 
 def entries(lists: pd.DataFrame) -> list[tuple]:
@@ -96,25 +102,33 @@ def test_a_long_vector_that_is_repeated_very_often_needs_little_memory():
 @given(st.integers(0, 999), st.integers(1, 60), st.integers(1, 60), st.integers(1, 90), st.sampled_from([1.2, 0, -0.7]))
 def test_a_task_ranks_its_block_exactly(seed, n_queries, n_movies, n_terms, gain):
     problem = Problem(seed, n_queries, n_movies, n_terms, gain)
-    assert entries(problem.rank_in_one_task(5)) == entries(problem.all_pairs().query("rank <= 5"))
-
-
-@pytest.mark.parametrize("prior_scale", [0, 1])
-@pytest.mark.parametrize(("n_movies", "n_terms"), [(10_000, 25), (20_000, 300)])
-def test_shortlists_find_the_best_movies_when_terms_are_crowded(n_movies, n_terms, prior_scale):
-    problem = Problem(5, 80, n_movies, n_terms, 1.0)
-    problem.prior *= prior_scale
-    exact = problem.all_pairs().query("rank <= 6")
-    assert share_of_good_rows(problem.rank_in_one_task(6, Shortlisting()), exact, "key", "score") > 0.9
+    lists = problem.rank_in_one_task(BlockRanker("key", 5, gain, ("votes",)))
+    assert entries(lists) == entries(problem.all_pairs().query("rank <= 5"))
 
 
 @settings(deadline=None, database=None)
-@given(st.integers(0, 999), st.integers(1, 60), st.integers(1, 40), st.integers(1, 9), st.integers(0, 6))
-def test_a_task_fills_its_shortlists_under_any_settings(seed, n_movies, n_terms, champions, crowded):
-    problem = Problem(seed, 12, n_movies, n_terms, 1.0)
-    lists = problem.rank_in_one_task(5, Shortlisting(champions=champions, crowded=crowded))
-    exact = problem.all_pairs().query("rank <= 5")
-    assert [entry[:2] for entry in entries(lists)] == [entry[:2] for entry in entries(exact)]
+@given(st.integers(0, 999), st.integers(1, 900), st.integers(1, 300), st.sampled_from([3, 0, -0.7]), st.booleans())
+def test_stopping_early_in_later_strips_keeps_lists_exact(seed, n_movies, n_terms, gain, both_ways):
+    problem = Problem(seed, 20, n_movies, n_terms, gain)
+    lists = problem.rank_in_one_task(BlockRanker("key", 2, gain, ("votes",), both_ways, first_strip=1))
+    assert entries(lists.dropna(subset="rank")) == entries(problem.all_pairs().query("rank <= 2"))
+    if both_ways:
+        closest = lists.assign(rank=lists.similarity_rank).dropna(subset="rank")
+        assert entries(closest) == entries(problem.by_similarity().all_pairs().query("rank <= 2"))
+
+
+@pytest.mark.parametrize("prior_spread", [0, 0.3])
+def test_tastes_of_many_terms_score_few_movies_of_a_block(prior_spread):
+    problem, rng = Problem(0, 30, 12_000, 1_000, 1.2), np.random.default_rng(0)
+    problem.prior, problem.excluded[:] = rng.normal(0, prior_spread, 12_000), False
+    problem.movies *= np.log(np.arange(2, 1_002)) ** 2
+    problem.movies /= np.maximum(np.linalg.norm(problem.movies, axis=1, keepdims=True), 1e-9)
+    problem.queries = problem.movies[rng.integers(0, 12_000, (30, 12))].sum(axis=1)
+    problem.queries /= np.linalg.norm(problem.queries, axis=1, keepdims=True)
+    ranker = BlockRanker("key", 10, 1.2, ("votes",))
+    assert entries(problem.rank_in_one_task(ranker)) == entries(problem.all_pairs().query("rank <= 10"))
+    n_postings = (problem.queries > 0).sum(axis=0) @ (problem.movies > 0).sum(axis=0)
+    assert ranker.effort["pairs"] < 0.2 * problem.excluded.size and ranker.effort["postings"] < 0.2 * n_postings
 
 
 @pytest.mark.parametrize("gain", [0.8, -0.8])
@@ -123,35 +137,45 @@ def test_skipping_blocks_keeps_lists_exact(cramped_spark, gain):
     assert entries(problem.solve(cramped_spark, 6)) == entries(problem.all_pairs().query("rank <= 6"))
 
 
-def test_blocks_of_other_terms_are_skipped_even_without_a_prior(cramped_spark, caplog):
+def test_blocks_of_other_terms_are_skipped_even_without_a_prior(cramped_spark):
     problem, rng = Problem(3, 60, 120, 10, 1.0), np.random.default_rng(3)
     problem.prior[:], problem.excluded[:] = 0, False
     for vectors in (problem.queries, problem.movies):
         vectors[:] = np.eye(10)[rng.integers(0, 10, len(vectors))] + 0.05 * rng.random(vectors.shape)
         vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     problem.queries[:20] = 0
-    with caplog.at_level("DEBUG", MovieIndex.__module__):
-        assert entries(problem.solve(cramped_spark, 3)) == entries(problem.all_pairs().query("rank <= 3"))
-    ((n_blocks, n_further_visits),) = (log.args for log in caplog.records if log.thread == threading.get_ident())
-    assert n_blocks == 10 and n_further_visits < 3 * len(problem.queries)
+    assert entries(problem.solve(cramped_spark, 3)) == entries(problem.all_pairs().query("rank <= 3"))
+    # There are ten blocks, and every query has a first.
+    assert problem.effort["visits"] < (1 + 3) * len(problem.queries)
 
 
 def test_one_pass_over_many_blocks_ranks_both_ways(cramped_spark):
     problem = Problem(4, 50, 70, 30, 0.8)
     lists = problem.solve(cramped_spark, 6, both_ways=True)
     assert entries(lists.dropna(subset="rank")) == entries(problem.all_pairs().query("rank <= 6"))
-    problem.prior[:], problem.votes[:], problem.gain = 0, 0, 1.0
-    by_similarity = lists.assign(rank=lists.similarity_rank).dropna(subset="rank")
-    assert entries(by_similarity) == entries(problem.all_pairs().query("rank <= 6"))
+    closest = lists.assign(rank=lists.similarity_rank).dropna(subset="rank")
+    assert entries(closest) == entries(problem.by_similarity().all_pairs().query("rank <= 6"))
 
 
-@pytest.mark.parametrize(
-    ("n_movies", "shortlisting"), [(5000, Shortlisting()), (150, Shortlisting(champions=3, block_movies=12))]
-)
-def test_shortlists_are_full_truly_scored_mostly_right_and_alike_anywhere(spark, cramped_spark, n_movies, shortlisting):
-    problem = Problem(2, 80, n_movies, 25, 1.0)
-    lists = problem.solve(spark, 6, shortlisting)
-    assert entries(lists) == entries(problem.solve(cramped_spark, 6, shortlisting))
+def test_later_waves_visit_only_the_blocks_whose_priors_can_reach_a_list(cramped_spark):
+    problem = Problem(6, 40, 600, 30, 0.8)
+    problem.prior, problem.excluded[4:] = np.random.default_rng(6).normal(0, 0.4, 600), False
+    problem.excluded[:4] = problem.prior > np.median(problem.prior)
+    assert entries(problem.solve(cramped_spark, 3)) == entries(problem.all_pairs().query("rank <= 3"))
+    assert problem.effort["visits"] < 0.4 * 50 * len(problem.queries)
+
+
+@pytest.mark.parametrize("prior_scale", [0, 0.2])
+def test_the_postings_join_is_exact(cramped_spark, prior_scale):
+    problem = Problem(7, 80, 400, 40, 1.0)
+    problem.prior *= prior_scale
+    assert entries(problem.solve(cramped_spark, 2, PostingIndex)) == entries(problem.all_pairs().query("rank <= 2"))
+
+
+def test_probed_lists_are_full_truly_scored_mostly_right_and_alike_anywhere(spark, cramped_spark):
+    problem = Problem(2, 80, 500, 25, 1.0)
+    lists = problem.solve(spark, 6, PostingIndex, probing=Probing())
+    assert entries(lists) == entries(problem.solve(cramped_spark, 6, PostingIndex, probing=Probing()))
     pairs = problem.all_pairs()
     exact = pairs.query("rank <= 6")
     assert [entry[:2] for entry in entries(lists)] == [entry[:2] for entry in entries(exact)]
@@ -161,18 +185,31 @@ def test_shortlists_are_full_truly_scored_mostly_right_and_alike_anywhere(spark,
 
 
 def test_a_late_movie_that_only_mixes_common_terms_is_found(spark):
-    problem = Problem(0, 1, 61, 2, 1.0)
-    problem.prior[:], problem.votes[:], problem.excluded[:] = 0, 0, False
-    problem.movies[:] = np.eye(2)[np.arange(61) % 2]
+    problem = Problem(0, 1, 61, 2, 1.0).by_similarity()
+    problem.excluded[:], problem.movies[:] = False, np.eye(2)[np.arange(61) % 2]
     problem.movies[60] = problem.queries[0] = np.sqrt(0.5)
-    assert entries(problem.solve(spark, 1, Shortlisting(champions=3, block_movies=16))) == [(0, 1, 60)]
-
-
-def test_shortlists_find_the_best_movies_of_a_catalog_of_many_blocks(spark):
-    problem = Problem(5, 60, 100_000, 25, 1.0)
-    problem.prior[:], problem.votes[:], problem.excluded[:] = 0, 0, False
-    exact = problem.solve(spark, 15)
-    assert share_of_good_rows(problem.solve(spark, 15, Shortlisting()), exact, "key", "score") > 0.9
+    assert entries(problem.solve(spark, 1, PostingIndex, probing=Probing())) == [(0, 1, 60)]
+
+
+@pytest.mark.parametrize("prior_spread", [0, 0.3])
+def test_probing_finds_the_best_of_200_000_movies_among_few_of_them(spark, prior_spread):
+    problem = Problem(5, 60, 200_000, 150, 1.0).by_similarity()
+    problem.prior, problem.excluded[:] = np.random.default_rng(5).normal(0, prior_spread, 200_000), False
+    lists = problem.solve(spark, 15, PostingIndex, probing=Probing())
+    scores = problem.offset[:, None] + problem.prior + problem.queries @ problem.movies.T
+    is_good = lists.score >= np.partition(scores, -15)[lists.key, -15] - 1e-9
+    assert len(lists) == 60 * 15 and is_good.mean() > 0.9
+    assert problem.effort["pairs"] < 0.04 * scores.size
+
+
+def test_equal_vectors_are_scored_once_and_still_list_each_other(spark):
+    problem = Problem(8, 1, 1_000, 3, 1.0).by_similarity()
+    problem.queries, problem.offset, problem.excluded = problem.movies, problem.prior, np.eye(1_000, dtype=bool)
+    movies = spark.createDataFrame(problem.movie_table())
+    index = NeighbourIndex(movies, 4)
+    lists = index.closest(movies).withColumnRenamed("asked_id", "key").toPandas()
+    assert entries(lists) == entries(problem.all_pairs().query("rank <= 4"))
+    assert index.postings.effort.value["pairs"] <= 2 * len(np.unique(problem.movies.round(9), axis=0)) ** 2 < 1_000
 
 
 @pytest.mark.parametrize(

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from reelrank.operators.interactions import row_counts
 from reelrank.operators.joins import fits_broadcast, lookup_join
 from reelrank.operators.movie_features import rating_totals
+from reelrank.operators.neighbours import neighbours
 from reelrank.operators.ranking import top_per_group, with_position
-from reelrank.operators.recommender import neighbours
 from reelrank.operators.vectors import centroids, vector_entries, with_similarity
 from reelrank.plans.dataset import Dataset
 from reelrank.queries.sessions import onboard_profiles
