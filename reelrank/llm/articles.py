@@ -27,8 +27,8 @@ _SURROUNDINGS = _SURROUNDING_TAGS | frozenset(
 )
 _PLAIN_WORDS = frozenset(
     """area articles author bar block body bottom box button buttons col column container content icons info inner item
-    items left links list main message meta module outer overlay panel posts primary right secondary section slot stories
-    text thread top unit wrap wrapper""".split()
+    items left links list main message meta module outer overlay panel posts primary right secondary section slot
+    stories text thread top unit wrap wrapper""".split()
 )
 # Tags, and words of names, that mark an article.
 _ARTICLES = frozenset("article content entry main post story".split())

@@ -68,7 +68,8 @@ def assign_ranks(docs: DataFrame, schedule: DataFrame, mix: Mix = Mix()) -> Data
     placed = _positioned(docs, schedule, mix)
     rows = stage(placed.select(ROW, *_RESULTS, "lot", F.monotonically_increasing_id().alias("number")))
     uses = with_position(rows.select(F.explode("positions").alias("position"), "lot", "number"), _ORDER, "rank")
-    ranked = rows.join(uses.groupBy("number").agg(F.sort_array(F.collect_list("rank")).alias("ranks")), "number", "left")
+    ranks = uses.groupBy("number").agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
+    ranked = rows.join(ranks, "number", "left")
     return restore(ranked, **{name: F.col(name) for name in _RESULTS}, ranks=F.coalesce("ranks", F.array()))
 
 

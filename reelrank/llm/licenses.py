@@ -87,7 +87,7 @@ def find_notices(docs: DataFrame, notices: Sequence[Notice] = DEFAULT_NOTICES) -
     the number of its first ``word``, the notice's ``label`` and ``phrase``, its ``edits``, and a ``score`` that is
     1 without edits. Matches are ordered by these fields. Every exact place is reported; an inexact one is not if
     it overlaps a match of the same notice that is better, or as good and earlier. A null or empty text has no
-    words and no matches. Every row is returned, whatever its other columns hold.
+    words and no matches. Every row is returned, whatever its other columns hold, and an empty table stays empty.
     """
     return with_text_fields(docs, _Search(notices).in_texts, _FIELDS)
 

@@ -41,7 +41,7 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     ``component_id`` is the smallest id that links lead to, and ``kept`` says whether that is the row's own.
     A null, empty or blank text has no shingles and no links; a text of any length is used whole. A row without
     an id has no links either, so its component is null and it is kept. Repeated rows get equal results, and
-    other columns are ignored.
+    other columns are ignored. An empty table gives no rows.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), text_of().alias("text"))

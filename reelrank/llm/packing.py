@@ -34,7 +34,8 @@ def pack_pieces(
 
     Sequences are numbered from 0, hold at most ``capacity`` tokens and have no gaps. The column ``length`` must
     lie from 1 to ``capacity``; anything else raises ``ValueError``. Pieces of equal length take their places in the
-    order of a hash of the ``identity`` columns, which may be null, so reruns agree. Repeated rows are each placed.
+    order of a hash of the ``identity`` columns, which may be null, so reruns agree. Repeated rows are each placed,
+    and an empty table stays empty.
 
     ``position`` may name a column with each piece's time in training, from 0 to 1. The sequences are then numbered
     in ``n_phases`` phases, of which the first holds the earliest pieces of every length, and so on. That costs no

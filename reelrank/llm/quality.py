@@ -72,7 +72,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, rules: QualityRules = Qual
     ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad; other values and unknown ids are ignored.
     The threshold makes the fewest errors on all labelled rows that pass the fixed rules; of equally good ones,
     the middle one is taken. Null and empty texts fail the fixed rules. Repeated rows and rows without an id are
-    judged like any other, and further columns are ignored.
+    judged like any other, and further columns are ignored. An empty table gives no rows.
     """
     too_short = F.col("n_words") < max(rules.min_words, 1)
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")

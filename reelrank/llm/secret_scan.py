@@ -78,7 +78,7 @@ class SecretLedger:
         """The ``keys`` of every row and its ``spans``; other columns are ignored.
 
         A span has ``kind``, ``start``, ``secret_start`` and an exclusive ``end``, in code points. Spans are
-        ordered by start and then like the rules.
+        ordered by start and then like the rules. An empty table gives no rows.
         """
         self.update(versions, keys)
         ordered = F.sort_array(F.collect_list(F.struct("start", "rank", "kind", "secret_start", "end")))

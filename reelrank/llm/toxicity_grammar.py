@@ -110,7 +110,7 @@ def _negation(state: tuple[int, bool], symbol: int) -> Arc:
 
 
 def _reported_speech(state: tuple[int, bool, bool], symbol: int) -> Arc:
-    """A hit counts far less after a verb of saying whose subject is not the speaker, and less within quotation marks."""
+    """A hit counts far less after a verb of saying that isn't the speaker's own, and less within quotation marks."""
     by_speaker, reported, quoted = state
     reported, quoted = reported or (symbol == REPORTER and not by_speaker), quoted != (symbol == QUOTE)
     state = 2 if symbol == SPEAKER else _fade(by_speaker, symbol), reported, quoted

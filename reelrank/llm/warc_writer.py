@@ -57,7 +57,7 @@ def write_packages(
     the smallest id is a response and the others are revisits of it; null ids come last. A null or empty url
     becomes ``about:blank``, and spaces and line breaks in one are percent-encoded. A repeated row is written
     once, and other columns are ignored. ``folder`` must hold no manifest yet. Only packages of successful tasks
-    enter the manifest, so a retry never doubles a record.
+    enter the manifest, so a retry never doubles a record. An empty table gives no packages.
     """
     spark, when = pages.sparkSession, (captured_at or datetime.now()).astimezone(timezone.utc)
     captures = _captures(pages, min_revisit_bytes)

@@ -51,7 +51,8 @@ def test_signatures_are_equal_just_if_the_signed_terms_are(spark, lexicon, finge
     known = {term for term, _ in rows_of(lexicon)}
     stored = table(spark, fingerprints.items()).select("doc_id", lexicon_signature(F.col("text")).alias("key"))
     keys = [key for _, key in rows_of(stored)]
-    for found, signed in (keys, [terms(text) & known for text in _TEXTS]), (fingerprints.values(), [*map(terms, _TEXTS)]):
+    all_terms = [terms(text) for text in _TEXTS]
+    for found, signed in (keys, [own & known for own in all_terms]), (fingerprints.values(), all_terms):
         assert len(set(signed)) == len(set(found)) == len(set(zip(signed, found)))
     assert fingerprints[0].split(":")[1:] == fingerprints[1].split(":")[1:] and keys[_TEXTS.index("?!")] is None
 

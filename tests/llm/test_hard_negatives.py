@@ -79,7 +79,8 @@ def test_several_pages_and_waves_of_blocks_give_the_same_triples(narrow_spark):
 
 def test_odd_rows(spark):
     huge = [(500, [4e6, 4e6], "x"), (501, [4e6, 4e6 + 1], "x"), (502, [4e6, 1.0], "y")]
-    usable = [*random_rows(60), *huge, (100, [], "a"), (110, [0.0] * 10, "b"), (120, [0.02] * 700, "c"), (130, [1], "z")]
+    uneven = [(100, [], "a"), (110, [0.0] * 10, "b"), (120, [0.02] * 700, "c"), (130, [1], "z")]
+    usable = [*random_rows(60), *huge, *uneven]
     broken = [[None, 0.5], [math.nan], [math.inf], [-math.inf], [1e300], [1e7], None]
     unusable = [(None, [0.5], "a"), (200, [0.5], None), *((300 + 10 * n, bad, "a") for n, bad in enumerate(broken))]
     repeated = [*usable[:20], (130, [1], "zz")]

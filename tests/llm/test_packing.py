@@ -75,6 +75,21 @@ def test_plans_use_every_piece_once_and_overfill_nothing(lengths):
     assert n_sequences(best_fit(Counter(lengths), 40)) == one_by_one(lengths, 40)
 
 
+def fewest_sequences(lengths: tuple[int, ...], gaps: tuple[int, ...] = ()) -> int:
+    """Try every place for every piece, in sequences of 40."""
+    if not lengths:
+        return len(gaps)
+    first, rest = lengths[0], lengths[1:]
+    filled = [(*gaps[:n], gap - first, *gaps[n + 1 :]) for n, gap in enumerate(gaps) if gap >= first]
+    return min(fewest_sequences(rest, left) for left in [*filled, (*gaps, 40 - first)])
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(1, 40), max_size=8))
+def test_small_plans_are_within_one_sequence_of_the_optimum(lengths):
+    assert 0 <= n_sequences(plan_sequences(Counter(lengths), 40)) - fewest_sequences(tuple(lengths)) <= 1
+
+
 def test_exact_complements_save_sequences_that_best_fit_wastes():
     histogram = {51: 6 * 10**9, 27: 6 * 10**9, 26: 6 * 10**9, 23: 12 * 10**9}
     assert n_sequences(plan_sequences(histogram, 100)) == 9 * 10**9

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from reelrank.llm.expected import RULE_STATISTICS_SQL
 from reelrank.llm.isolation_forest import IsolationForest
-from reelrank.llm.quality import judge_quality
+from reelrank.llm.quality import _calibrate, judge_quality
 from reelrank.llm.queries import document_quality
 from tests.llm.corpus import DOCUMENTS, LABELS, prose, run_sql, table, write_folder
 from tests.support import assert_same_rows, rows_of
@@ -25,6 +26,29 @@ def test_forest_scores_outliers_highest():
         np.testing.assert_allclose(IsolationForest.grow(few, 5, 256, 0).anomaly(points), 0.5)
 
 
+def test_scores_follow_the_path_lengths_of_splitting_the_points_one_by_one():
+    points = np.random.default_rng(1).integers(0, 4, (32, 3)).astype(float)
+    forest = IsolationForest.grow(points, 20, 32, 0)
+
+    def expected_rest(n: int) -> float:
+        return 2 * sum(1 / k for k in range(1, n)) - 2 * (n - 1) / n
+
+    def path_length(point: np.ndarray, features: np.ndarray, cuts: np.ndarray) -> float:
+        node, depth, rows = 1, 0, points
+        while depth < 5 and (rows != point).any():
+            side = point[features[node]] > cuts[node]
+            node, depth, rows = 2 * node + side, depth + 1, rows[(rows[:, features[node]] > cuts[node]) == side]
+        return depth + expected_rest(len(rows))
+
+    means = [np.mean([path_length(point, *tree) for tree in zip(forest.features, forest.cuts)]) for point in points]
+    assert list(forest.anomaly(points)) == pytest.approx([2 ** (-mean / expected_rest(32)) for mean in means])
+
+
+def test_of_equally_good_thresholds_the_middle_one_is_taken(spark):
+    labelled = table(spark, [(0.25, 1), (0.75, 0)], "anomaly double, quality int")
+    assert _calibrate(labelled, 0.9) == pytest.approx(0.5, abs=0.01)
+
+
 def test_statistics_are_exact_and_unlabelled_junk_is_rejected(spark, tmp_path):
     texts = [spoiled(prose(n, 60 + n % 90), n) if n % 8 == 0 else prose(n, 60 + n % 90) for n in range(1_000)]
     odd = [None, "", " \n\n \n ", "a a a", "a a a a", "x y z\nx y z\nx y z \nX y z", "é😀\xa0<\x0b>", "a b c " * 20]
