@@ -35,7 +35,7 @@ _STRIP_GROWTH = 4
 # The postings that a query leaves unread can add at most this share of the cosine that a movie needs.
 _UNREAD_SHARE = 0.7
 # With more postings than this to read for each movie of a strip, scoring the whole strip is faster.
-_POSTINGS_PER_MOVIE = 0.5
+_POSTINGS_PER_MOVIE = 2
 
 
 class _Pairs(NamedTuple):
@@ -129,9 +129,10 @@ class _Search:
         self.ranker, self.prior, self.effort = ranker, prior, Counter()
         self.width = max(movies.width, queries.width)
         term_shares = np.bincount(queries.terms, minlength=self.width) / max(len(queries), 1)
-        by_prior = np.argsort(-prior, kind="stable")
+        # Long vectors are the hardest to rule out, so among equal priors they fill the first strip.
+        order = np.lexsort((-movies.lengths, -prior))
         spans = growing_ranges(len(movies), max(ranker.first_strip, _MOVIES_PER_PLACE * ranker.k), _STRIP_GROWTH)
-        self.strips = [_Strip(movies, by_prior[span.start : span.stop], term_shares) for span in spans]
+        self.strips = [_Strip(movies, order[span.start : span.stop], term_shares) for span in spans]
 
     def contenders(self, queries: SparseRows, is_excluded: np.ndarray, bars: np.ndarray) -> _Pairs:
         """Each query's best movies that reach its bars, and all that may tie with the last of them."""
@@ -221,16 +222,16 @@ class _Strip:
         return depths
 
     def ceilings(self, queries: SparseRows, depths: np.ndarray, unread: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The queries and places that meet in those postings, with a bound on their absolute cosine."""
-        entries = np.flatnonzero(depths)
-        postings, entries = counting_runs(depths[entries]), np.repeat(entries, depths[entries])
-        postings += self._starts[queries.terms[entries]]
-        query, place = queries.rows[entries], self._holders[postings]
-        excess = np.abs(queries.weights[entries]) * self._reaches[postings] - unread[query]
-        sums = np.bincount(query * len(self.movies) + place, excess)
-        cells = np.flatnonzero(sums > 0)
-        query, place = np.divmod(cells, len(self.movies))
-        return query, place, unread[query] + sums[cells] / self._vectors.lengths[place]
+        """The queries and places that could have the cosine needed, with a bound on their absolute cosine."""
+        entries, n_movies = np.flatnonzero(depths), len(self.movies)
+        query, weights, depths = queries.rows[entries], np.abs(queries.weights[entries]), depths[entries]
+        postings = np.repeat(self._starts[queries.terms[entries]], depths) + counting_runs(depths)
+        excess = np.repeat(weights / unread[query], depths) * self._reaches[postings] - 1
+        cells = np.repeat(query * n_movies, depths) + self._holders[postings]
+        sums, lengths = np.bincount(cells, excess, len(queries) * n_movies), self._vectors.lengths
+        cells = np.flatnonzero(sums.reshape(-1, n_movies) > (1 / _UNREAD_SHARE - 1) * lengths)
+        query, place = np.divmod(cells, n_movies)
+        return query, place, unread[query] * (1 + sums[cells] / lengths[place])
 
     def cosines_at(self, queries: SparseRows, query: np.ndarray, place: np.ndarray) -> np.ndarray:
         """The cosines of some queries with the movies at some places."""

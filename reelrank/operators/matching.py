@@ -28,7 +28,7 @@ from reelrank.operators.buckets import apply_to_blocks, count_visits, growing_ra
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.ranking import top_per_group, with_position
 from reelrank.operators.vectors import vector_entries
-from reelrank.runtime import BLOCK_MOVIES, named_counts
+from reelrank.runtime import BLOCK_MOVIES, Limit, named_counts
 from reelrank.sources.scratch import stage
 
 # Consecutive blocks share their bounds on at most this many shelves, so the bounds don't grow with the catalog.
@@ -69,9 +69,11 @@ class MovieIndex:
     ``tie_breakers`` descending and then by id. ``effort`` adds up what all tasks have done, as ``BlockRanker`` counts.
     """
 
-    def __init__(self, movies: DataFrame, gain: float = 1.0, tie_breakers: Sequence[str] = ()):
+    def __init__(
+        self, movies: DataFrame, gain: float = 1.0, tie_breakers: Sequence[str] = (), block_limit: Limit = BLOCK_MOVIES
+    ):
         self._gain, self._tie_breakers, self.effort = gain, tuple(tie_breakers), named_counts(movies.sparkSession)
-        movies, block_size = stage(movies), BLOCK_MOVIES.of(movies.sparkSession)
+        movies, block_size = stage(movies), block_limit.of(movies.sparkSession)
         n_movies, self._has_equal_priors = movies.agg(F.count("*"), F.min("prior") == F.max("prior")).first()
         self.n_blocks = max(math.ceil(n_movies / block_size), 1)
         if self.n_blocks == 1:

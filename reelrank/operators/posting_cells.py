@@ -130,7 +130,8 @@ class CellRanker:
             score = chunk["offset"].to_numpy()[query] + (prior[movie] + self.gain * cosine)
             self.effort.add(Counter(visits=len(chunk), pairs=len(query)))
 
-            depth, good = chunk["depth"].to_numpy(), np.flatnonzero(score >= list_ends(chunk, "score")[query] - TIE_MARGIN)
+            depth = chunk["depth"].to_numpy()
+            good = np.flatnonzero(score >= list_ends(chunk, "score")[query] - TIE_MARGIN)
             best, places = best_per_row(query[good], score[good].round(RANK_DECIMALS), depth.max())
             best = good[best][places < depth[query[good][best]]]
             listed = {name: movies[name].take(movie[best]) for name in ("movie_id", *self.tie_breakers)}

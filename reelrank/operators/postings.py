@@ -35,7 +35,7 @@ _CELL = ["term_id", "tier", "weight_level", "rest_level"]
 
 
 class PostingIndex:
-    """Candidate movies as in ``MovieIndex``, stored by the cells of their postings. ``probing`` makes lists approximate.
+    """Candidate movies as in ``MovieIndex``, stored by cells of postings. ``probing`` makes lists approximate.
 
     Every posting of every movie is indexed. The directory of cells is broadcast: a term has at most 13 times 13 cells
     or, where priors differ, 13 for each doubling of the catalog. ``effort`` adds up ``visits`` and scored ``pairs``.

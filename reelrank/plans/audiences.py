@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import RANK_DECIMALS, is_finite
 from reelrank.functions.sparse import VECTOR_COLUMNS
-from reelrank.operators.block_ranking import BlockRanker
-from reelrank.operators.buckets import BUCKET, apply_to_buckets, bucket_of, count_buckets
 from reelrank.operators.interactions import latest_ratings
 from reelrank.operators.joins import lookup_join
+from reelrank.operators.matching import MovieIndex, Queries
 from reelrank.operators.merges import last_records
-from reelrank.operators.ranking import top_per_group
 from reelrank.operators.tastes import MIN_PROFILE_RATINGS, Profiles, Tastes
 from reelrank.operators.text_features import tag_tokens, tfidf_vectors, token_counts
 from reelrank.plans.feature_store import load_store, load_tallies
 from reelrank.plans.ingest import judged_of_kinds
-from reelrank.runtime import BLOCK_MOVIES, concurrently
+from reelrank.runtime import BUCKET_KEYS, concurrently
 from reelrank.sources.deliveries import MOVIES, RATINGS, TAGS
 from reelrank.sources.scratch import stage
 
@@ -49,32 +47,16 @@ def find_audiences(
 
     vectors, raters = concurrently(spark, vectorize, lambda: Profiles.of(current, store.movies, "user_id"))
     votes = current.select(_PAIR).union(RATINGS.table_of(judged).where(is_finite("rating")).select(_PAIR))
-    rated = lookup_join(votes, vectors.select("movie_id"), "movie_id", "semi")
+    rated = lookup_join(votes, vectors.select("movie_id"), "movie_id", "semi").distinct()
     return _closest_users(vectors, Tastes.of(raters.with_at_least(MIN_PROFILE_RATINGS), store.text), rated, size)
 
 
 def _closest_users(movies: DataFrame, tastes: Tastes, rated: DataFrame, size: int) -> DataFrame:
-    """Matching with the roles swapped: a block of movies asks, and a bucket of users is ranked."""
-    spark = movies.sparkSession
-    n_buckets, n_blocks = count_buckets(spark, tastes.profiles.count), movies.count() // BLOCK_MOVIES.of(spark) + 1
-    first_tile, bucket = bucket_of("movie_id", n_blocks) * n_buckets, bucket_of("user_id", n_buckets)
-    key, zero = F.col("movie_id").alias("asking_id"), F.lit(0.0)
-
-    def tiles(first: Column, count: int, step: int) -> Column:
-        return F.explode(F.sequence(first, first + (count - 1) * step, F.lit(step))).alias(BUCKET)
-
-    asking = movies.select(key, zero.alias("offset"), *VECTOR_COLUMNS, tiles(first_tile, n_buckets, 1))
-    exclusions = rated.groupBy(key, (first_tile + bucket).alias(BUCKET)).agg(F.collect_set("user_id").alias("excluded"))
-    ranked = tastes.vectors.select(
-        F.col("user_id").alias("movie_id"), zero.alias("prior"), *VECTOR_COLUMNS, tiles(bucket, n_blocks, n_buckets)
-    )
-    lists = apply_to_buckets(
-        asking.unionByName(exclusions, allowMissingColumns=True),
-        ranked,
-        n_blocks * n_buckets,
-        BlockRanker("asking_id", size, 1.0),
-        "asking_id bigint, rank int, movie_id bigint, score double, similarity double",
-    )
-    similarity = F.round("similarity", RANK_DECIMALS)
-    matches = lists.where(similarity > 0).drop("score").toDF("movie_id", "rank", "user_id", "similarity")
-    return top_per_group(matches, "movie_id", [F.desc(similarity), "user_id"], size)
+    """Matching with the roles swapped: movies ask, and users are ranked. Tastes are long, so their blocks are small."""
+    zero = F.lit(0.0)
+    users = tastes.vectors.select(F.col("user_id").alias("movie_id"), zero.alias("prior"), *VECTOR_COLUMNS)
+    asking = movies.withColumnRenamed("movie_id", "asking_id").withColumn("offset", zero)
+    queries = Queries("asking_id", asking, movies.count(), rated.select(_PAIR).toDF("movie_id", "asking_id"), size)
+    lists = MovieIndex(users, block_limit=BUCKET_KEYS).best(queries)
+    matches = lists.where(F.round("similarity", RANK_DECIMALS) > 0)
+    return matches.selectExpr("asking_id AS movie_id", "rank", "movie_id AS user_id", "similarity")

@@ -7,8 +7,9 @@ settings(floors, by_year, by_count) AS (
 ),
 ranked AS (
     SELECT profile, floors, movie_id, pred_rating, n_ratings,
-           row_number() OVER (PARTITION BY profile, floors ORDER BY round(pred_rating, 9) DESC, n_ratings DESC, movie_id)
-               AS rank
+           row_number() OVER (
+               PARTITION BY profile, floors ORDER BY round(pred_rating, 9) DESC, n_ratings DESC, movie_id
+           ) AS rank
     FROM $unrated_scores JOIN movie_features USING (movie_id)
          JOIN settings ON (NOT by_year OR year >= 1990) AND (NOT by_count OR n_ratings >= 50)
 ),

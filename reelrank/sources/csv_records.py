@@ -54,7 +54,7 @@ def _lines(spark: SparkSession, path: str, chosen: Column) -> DataFrame:
 
 
 def _line_ends(spark: SparkSession, path: str, chosen: Column) -> DataFrame:
-    """The first ``line_end`` of each ``file``. Cut at a wrong one, a file would be a single piece, so commas are used."""
+    """The first ``line_end`` of each ``file``. At a wrong one, a file would be one piece, so it is cut at commas."""
     text = F.col("text")
     breaks = _pieces(spark, path, chosen, ",").where("split = 0").where(text.contains("\n") | text.contains("\r"))
     return stage(breaks.groupBy("file").agg(F.regexp_extract(F.min_by(text, "line"), r"\r\n?|\n", 0).alias("line_end")))

@@ -134,7 +134,7 @@ class ProfileFolder:
         return profiles
 
     def load_named(self, names: DataFrame) -> LoadedProfiles:
-        """The profiles in a table of distinct names. The folder is not listed, and no other profile's file is opened."""
+        """The profiles in a table of distinct names. The folder is not listed, and no other file is opened."""
         wanted = names.select(file_name())
         return LoadedProfiles(self._with_packed(wanted).join(wanted, "file_name", "semi"))
 
@@ -157,7 +157,7 @@ class ProfileFolder:
         write_files(self.path, _whole_files(profile_objects(_with_empty(ratings, also))))
 
     def add_files(self, files: DataFrame) -> None:
-        """Put rows of ``file_name`` and ``body`` into the folder as they are. Names that no file can have are packed."""
+        """Put rows of ``file_name`` and ``body`` into the folder as they are. Impossible file names are packed."""
         write_files(self.path, files)
         others = parse_profile_files(files.where(~is_file_name(F.col("file_name")))).select("profile", "body")
         if not others.isEmpty():

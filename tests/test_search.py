@@ -14,7 +14,8 @@ from reelrank.functions.patterns import Titles, required_texts
 from reelrank.operators.search import choose_trigrams, search_catalog
 from tests.support import rows_of
 
-_ATOMS = [*"aBéÉж漢٤ .", r"\w", r"\W", r"\d", r"\s", r"\n", "[^a]", r"[^\W\d]", r"[\Sa-é]", "(?-i:B)", "(?s:.)", r"(?a:\w)"]
+_ATOMS = [*"aBéÉж漢٤ .", r"\w", r"\W", r"\d", r"\s", r"\n", "[^a]", r"[^\W\d]", r"[\Sa-é]"]
+_ATOMS += ["(?-i:B)", "(?s:.)", r"(?a:\w)"]
 _ANCHORS = ["^", r"\b", r"\B", r"\Z", "(?m:^)", "(?m:$)", "(?=a)", "(?<!é)"]
 _PATTERNS = st.recursive(
     st.sampled_from(_ATOMS + _ANCHORS),
@@ -61,7 +62,8 @@ def test_a_malformed_pattern_requires_nothing(pattern):
 @pytest.mark.parametrize("session", ["spark", "cramped_spark"])
 def test_a_batch_finds_what_trying_every_title_finds(request, session, caplog):
     spark, runaway = request.getfixturevalue(session), r"^(\w|\w\w|\w\w\w)+\1(?<=z)"
-    searches = spark.createDataFrame(enumerate([*_SEARCHES, None, "(19", runaway]), "search_id long, search_text string")
+    patterns = [*_SEARCHES, None, "(19", runaway]
+    searches = spark.createDataFrame(enumerate(patterns), "search_id long, search_text string")
     found = search_catalog(searches, spark.createDataFrame(enumerate(_TITLES), "movie_id long, title string"), 15)
     expected = []
     for search_id, pattern in enumerate(_SEARCHES):

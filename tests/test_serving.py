@@ -141,7 +141,8 @@ def test_only_a_profile_whose_taste_moves_far_is_ranked_again(spark, stored):
 
 def test_sessions_rewrite_only_the_files_that_they_name_and_see_outside_edits(spark, profiles):
     (profiles / "cut.json").write_text('{"1"')
-    typed = [("_kim", 2, "4"), ("_Kim", 3, "2"), (".quiet", 1, ""), ("cut", 1, "3"), ("a/b", 1, "3"), ("é" * 126, 1, "3")]
+    typed = [("_kim", 2, "4"), ("_Kim", 3, "2"), (".quiet", 1, ""), ("cut", 1, "3")]
+    typed += [("a/b", 1, "3"), ("é" * 126, 1, "3")]
     rows = [(number, name, "onboard", movie, answer) for number, (name, movie, answer) in enumerate(typed)]
 
     def sync() -> list[tuple]:
@@ -181,13 +182,15 @@ def test_a_folder_is_listed_page_by_page(spark, tmp_path):
 
 @pytest.mark.background("odd", "sync_profile_folder")
 def test_a_synced_folder_holds_saves_edits_and_answers_in_that_order(odd, odd_data):
-    edits = {name.removesuffix(".json"): body for name, body in rows_of(odd_data.profile_files) if name.endswith(".json")}
+    files = rows_of(odd_data.profile_files)
+    edits = {name.removesuffix(".json"): body for name, body in files if name.endswith(".json")}
     broken = {row["profile"] for row in odd.expected("list_profiles").to_pylist() if not row["valid"]}
     opened, saved = set(odd.expected("open_session_profiles")["profile"].to_pylist()), rows_of(odd_data.saved_ratings)
     answered = odd.expected("answered_ratings").to_pandas().query("phase == 'onboard' and profile not in @broken")
     origins = dict.fromkeys(opened, "new") | {name: "saved" for name, _, _ in saved} | dict.fromkeys(edits, "edited")
     expected = {name: {} for name in origins}
-    rows = [row for row in saved if row[0] not in edits] + odd.expected("read_profile_files").to_pandas().values.tolist()
+    rows = [row for row in saved if row[0] not in edits]
+    rows += odd.expected("read_profile_files").to_pandas().values.tolist()
     for name, movie, rating in rows + answered.drop(columns="phase").values.tolist():
         expected[name][str(movie)] = rating
 
