@@ -30,7 +30,7 @@ CHUNK_CELLS = 1_500_000
 _COMMON_SHARE = 0.002
 _MAX_COMMON_TERMS = 768
 # The first strip has at least this many movies, and so many for each place on a list. Fewer don't repay a strip.
-_FIRST_STRIP, _MOVIES_PER_PLACE = 1_500, 16
+_FIRST_STRIP, _MOVIES_PER_PLACE = 1_500, 64
 _STRIP_GROWTH = 4
 # The postings that a query leaves unread can add at most this share of the cosine that a movie needs.
 _UNREAD_SHARE = 0.7

@@ -9,19 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.sparse import VECTOR_COLUMNS
-from reelrank.operators.block_ranking import SIMILARITY_RANK, TIE_MARGIN
+from reelrank.operators.block_ranking import SIMILARITY_RANK
 from reelrank.operators.design import SIMILARITY_SCALE
 from reelrank.operators.eligibility import Eligibility, popularity_columns
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.linear_model import LinearModel
-from reelrank.operators.matching import MovieIndex, Queries, list_order
+from reelrank.operators.matching import MovieIndex, Queries
 from reelrank.operators.movie_features import FeatureStore
 from reelrank.operators.posting_cells import Probing
 from reelrank.operators.postings import PostingIndex
-from reelrank.operators.ranking import top_per_group
 from reelrank.operators.tastes import Profiles, Tastes
 from reelrank.operators.vectors import with_similarity
-from reelrank.sources.scratch import stage
 
 LIST_LENGTH = 10
 
@@ -44,18 +42,18 @@ class Recommender:
         probing: Probing | None = None,
     ):
         self.store, self.model, self.eligibility = store, model, eligibility
-        self._gain = model.weight_of("user_movie_sim") * SIMILARITY_SCALE
+        self.gain = model.weight_of("user_movie_sim") * SIMILARITY_SCALE
         candidates = candidate_movies(store, eligibility, model.movie_effect())
-        self._tie_breakers = popularity_columns(candidates)
-        if probing and self._gain > 0:
-            self.index = PostingIndex(candidates, self._gain, self._tie_breakers, probing)
+        self.tie_breakers = popularity_columns(candidates)
+        if probing and self.gain > 0:
+            self.index = PostingIndex(candidates, self.gain, self.tie_breakers, probing)
         else:
-            self.index = MovieIndex(candidates, self._gain, self._tie_breakers)
+            self.index = MovieIndex(candidates, self.gain, self.tie_breakers)
 
     @property
     def profits_from_reserves(self) -> bool:
-        """Whether lists are exact and take several blocks, so that ``revise`` is cheaper than ranking anew."""
-        return isinstance(self.index, MovieIndex) and self.index.n_blocks > 1
+        """Whether lists are exact and take several blocks, so that proving a new one is cheaper than a search."""
+        return isinstance(self.index, MovieIndex) and self.index.n_blocks > 1 and self.gain > 0
 
     def tastes_of(self, ratings: DataFrame) -> Tastes:
         """The tastes of the profiles in a table of one rating per ``profile`` and movie."""
@@ -67,7 +65,7 @@ class Recommender:
         ``detailed`` lists show each movie's title, year and whatever else the store knows of it.
         """
         shown = detail_columns(self.store) if detailed else []
-        lists = self.index.best(_queries(tastes, self._profile_effect(), n, shown))
+        lists = self.index.best(_queries(tastes, self.profile_effect(), n, shown))
         return lists.withColumnRenamed("score", "pred_rating")
 
     def rank_both_ways(self, tastes: Tastes, n: int = LIST_LENGTH, shown: Sequence[str] = ()) -> DataFrame:
@@ -75,7 +73,7 @@ class Recommender:
 
         ``rank_model`` or ``rank_profile`` is null for a movie that is only on the other list.
         """
-        lists = self.index.best(replace(_queries(tastes, self._profile_effect(), n, list(shown)), both_ways=True))
+        lists = self.index.best(replace(_queries(tastes, self.profile_effect(), n, list(shown)), both_ways=True))
         ranks = {"rank": "rank_model", SIMILARITY_RANK: "rank_profile"}
         return lists.withColumnsRenamed({**ranks, "score": "pred_rating", "similarity": "sim_to_profile"})
 
@@ -84,45 +82,17 @@ class Recommender:
         key, movies = tastes.profiles.key, self.store.movies
         known = lookup_join(pairs, movies.select("movie_id"), "movie_id", "semi", reused=True)
         served = lookup_join(known, tastes.profiles.servable().select(key, "user_mean"), key, reused=True)
-        return self._with_predictions(served, tastes).select(*pairs.columns, "pred_rating")
+        return self.with_predictions(served, tastes).select(*pairs.columns, "pred_rating")
 
-    def revise(self, reserves: DataFrame, length: int, before: Tastes, after: Tastes, n: int) -> DataFrame:
-        """The lists of ``n`` for the tastes ``after``, for those profiles whose list can be proven without a search.
-
-        ``reserves`` are the lists of ``length`` for the tastes ``before``, since when ratings were only added. A movie
-        outside a reserve scored no more than its end, and its cosine has moved by no more than the taste has. If the
-        best ``n`` of the reserve now score above that, they are the list.
-        """
-        key = after.profiles.key
-        unrated = reserves.select(key, "movie_id").join(after.profiles.ratings, [key, "movie_id"], "anti")
-        scored = self._with_predictions(stage(unrated.join(after.vectors.select(key, "user_mean"), key)), after)
-        lists = stage(top_per_group(scored, key, list_order("pred_rating", self._tie_breakers), n))
-
-        def summary(tastes: Tastes, name: str) -> DataFrame:
-            vector = F.map_from_arrays(*VECTOR_COLUMNS).alias("vector")
-            return tastes.vectors.select(key, F.struct(self._profile_effect().alias("effect"), vector).alias(name))
-
-        def squared_gain(_: Column, old: Column, new: Column) -> Column:
-            # No movie has a negative weight, so a term that moved the other way cannot raise a score.
-            return F.greatest(self._gain * (F.zeroifnull(new) - F.zeroifnull(old)), F.lit(0.0)) ** 2
-
-        gains = F.map_values(F.map_zip_with("old.vector", "new.vector", squared_gain))
-        shift = F.col("new.effect") - F.col("old.effect") + F.sqrt(F.aggregate(gains, F.lit(0.0), lambda a, b: a + b))
-        old_ends = reserves.where(F.col("rank") == length).select(key, F.col("pred_rating").alias("old_end"))
-        new_ends = lists.where(F.col("rank") == n).select(key, F.col("pred_rating").alias("new_end"))
-        both = summary(before, "old").join(summary(after, "new"), key)
-        proven = both.join(old_ends, key, "left").join(new_ends, key, "left").where(
-            F.isnull("old_end") | (F.col("new_end") > F.col("old_end") + shift + 2 * TIE_MARGIN)
-        )
-        return lists.join(proven.select(key), key, "semi").select(key, "rank", "movie_id", "pred_rating")
-
-    def _with_predictions(self, pairs: DataFrame, tastes: Tastes) -> DataFrame:
+    def with_predictions(self, pairs: DataFrame, tastes: Tastes) -> DataFrame:
+        """The same for pairs that are known to be such and have their ``user_mean``; adds the tie breakers too."""
         movies = candidate_movies(self.store, Eligibility(None, None), self.model.movie_effect())
-        priced = movies.select("movie_id", *self._tie_breakers, "prior", *VECTOR_COLUMNS)
-        prediction = self._profile_effect() + (F.col("prior") + self._gain * F.col("similarity"))
+        priced = movies.select("movie_id", *self.tie_breakers, "prior", *VECTOR_COLUMNS)
+        prediction = self.profile_effect() + (F.col("prior") + self.gain * F.col("similarity"))
         return with_similarity(pairs, tastes.profiles.key, tastes.vectors, priced).withColumn("pred_rating", prediction)
 
-    def _profile_effect(self) -> Column:
+    def profile_effect(self) -> Column:
+        """The part of a prediction that a row's ``user_mean`` decides, whatever the movie."""
         return self.model.intercept + self.model.weight_of("user_mean_rating") * F.col("user_mean")
 
 

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.recommender import LIST_LENGTH, Recommender
+from reelrank.operators.revision import proven_lists
 from reelrank.operators.tastes import Profiles, Tastes, taste_cosines
 from reelrank.sources.scratch import stage
 
 # Movies beyond the first list that are kept, so that a small change of taste needs no new search.
-RESERVE = 100
+RESERVE = 20
 
 _PAIR = ["profile", "movie_id"]
 _LIST_COLUMNS = ["profile", "rank", "movie_id", "pred_rating"]
@@ -47,28 +48,32 @@ class Refinement:
     ) -> Refinement:
         """Of the ``offered`` ratings, only those of movies on the profile's first list count as feedback.
 
-        In a large catalog the first search keeps ``reserve`` further movies, and only the profiles whose new list
-        cannot be proven from those are ranked again. The lists are the same for any reserve.
+        In a large catalog the first search keeps ``reserve`` further movies for those who offer ratings, and only a
+        profile whose new list cannot be proven from them is ranked again. The lists are the same for any reserve.
         """
         if n_shown < n_final:
             raise ValueError("The first list must be at least as long as the final one.")
-        reserve = reserve if recommender.profits_from_reserves else 0
-        tastes = tastes.staged() if reserve else tastes
-        reserves = stage(recommender.recommend(tastes, n_shown + reserve).select(_LIST_COLUMNS))
-        shown = reserves.where(F.col("rank") <= n_shown)
+
+        def lists_of(some: Tastes, n: int) -> DataFrame:
+            return recommender.recommend(some, n).select(_LIST_COLUMNS)
+
+        if keeps_reserves := reserve > 0 and recommender.profits_from_reserves:
+            tastes, offering = tastes.staged(), stage(offered.select("profile").distinct())
+            reserves = lists_of(tastes.among(offering), n_shown + reserve)
+            shown = reserves.where(F.col("rank") <= n_shown).union(lists_of(tastes.among(offering, "anti"), n_shown))
+        else:
+            shown = stage(lists_of(tastes, n_shown))
         feedback = stage(offered.select(*_PAIR, "rating").join(shown, _PAIR))
         changed = feedback.select("profile").distinct()
         earlier = lookup_join(tastes.profiles.ratings, changed, "profile", "semi", reused=True)
         added = feedback.select(*_PAIR, "rating", F.lit(True).alias("known"))
         after = Tastes.of(Profiles.of_marked(earlier.unionByName(added)), recommender.store.text)
-        if reserve:
-            after = after.staged()
-            proven = stage(recommender.revise(reserves, n_shown + reserve, tastes, after, n_final))
-            ranked_again = after.without(proven.where("rank = 1"))
-        else:
-            proven, ranked_again = shown.limit(0), after
-        renewed = proven.union(recommender.recommend(ranked_again, n_final).select(_LIST_COLUMNS))
-        return cls(tastes, shown, feedback, after, ranked_again.profiles, renewed, n_final)
+        if not keeps_reserves:
+            return cls(tastes, shown, feedback, after, after.profiles, lists_of(after, n_final), n_final)
+        after = after.staged()
+        proven = stage(proven_lists(recommender, reserves, n_shown + reserve, tastes, after, n_final))
+        others = after.among(proven.where("rank = 1"), "anti")
+        return cls(tastes, shown, feedback, after, others.profiles, proven.union(lists_of(others, n_final)), n_final)
 
     def applied_to(self, ratings: DataFrame) -> DataFrame:
         """The ratings that the first lists came from, with the feedback added."""

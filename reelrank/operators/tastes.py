@@ -104,11 +104,11 @@ class Tastes:
         """The same tastes, computed now for use in several places."""
         return Tastes(self.profiles, stage(self.vectors))
 
-    def without(self, others: DataFrame) -> Tastes:
-        """The tastes of the profiles whose key is not in ``others``, which has one row per key."""
+    def among(self, chosen: DataFrame, how: str = "semi") -> Tastes:
+        """The tastes of the profiles whose key is in ``chosen``, which has one row per key; with 'anti', the others."""
         key = self.profiles.key
-        stats = stage(self.profiles.stats.join(others, key, "anti"))
-        return Tastes(replace(self.profiles, stats=stats, count=stats.count()), self.vectors.join(others, key, "anti"))
+        stats = stage(self.profiles.stats.join(chosen, key, how))
+        return Tastes(replace(self.profiles, stats=stats, count=stats.count()), self.vectors.join(stats, key, "semi"))
 
 
 def taste_cosines(first: Tastes, second: Tastes) -> DataFrame:

@@ -139,6 +139,17 @@ def test_only_a_profile_whose_taste_moves_far_is_ranked_again(spark, stored):
     assert rows_of(refinement.renewed) == [(name, *entry) for name in ("steady", "swayed") for entry in lists]
 
 
+def test_lists_proven_from_a_short_reserve_equal_those_of_a_second_search(spark, sample):
+    session = spark.newSession()
+    session.conf.set(BLOCK_MOVIES.name, 20)
+    data = Dataset(session, sample.folder)
+    recommender, tastes = data.serving_inputs(reused=True)
+    offered = recommender.recommend(tastes, 2).selectExpr("*", "1.0D + pmod(hash(profile, rank), 5) AS rating")
+    refinement = Refinement.run(recommender, tastes, offered, n_shown=3, n_final=3, reserve=3)
+    assert 0 < refinement.ranked_again.count < refinement.after.profiles.count
+    assert_same_rows(refinement.renewed, recommender.recommend(refinement.after, 3).select(refinement.renewed.columns))
+
+
 def test_sessions_rewrite_only_the_files_that_they_name_and_see_outside_edits(spark, profiles):
     (profiles / "cut.json").write_text('{"1"')
     typed = [("_kim", 2, "4"), ("_Kim", 3, "2"), (".quiet", 1, ""), ("cut", 1, "3")]
