@@ -7,9 +7,10 @@ a pattern is respelled from the tree that Python's parser makes of it. Case is i
 from __future__ import annotations
 
 import re
+import time
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import groupby
+from itertools import groupby, islice
 from re import _constants as sre
 from re import _parser
 
@@ -18,8 +19,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-# A pattern that RE2 cannot decide alone, such as one with a back-reference, gets this long for each title.
-BACKTRACKING_SECONDS = 2.0
+# A pattern that RE2 cannot decide alone, such as one with a back-reference, gets this much processor time per array.
+BACKTRACKING_SECONDS = 5.0
 
 _CATEGORIES = {"DIGIT": r"\d", "NOT_DIGIT": r"\D", "SPACE": r"\s", "NOT_SPACE": r"\S", "WORD": r"\w", "NOT_WORD": r"\W"}
 # Python takes these four letters for one, and RE2 only the first two.
@@ -63,7 +64,7 @@ class Titles:
         """The positions of the first ``n`` texts that hold a match.
 
         Where a pattern goes beyond RE2, that finds the texts that could match, and only those are tried by
-        backtracking. It raises ``TimeoutError`` if one of them takes more than ``BACKTRACKING_SECONDS``.
+        backtracking. It raises ``TimeoutError`` if they take more than ``BACKTRACKING_SECONDS``.
         """
         try:
             spelling = _Spelling(self, padded=bool(re.search(r"\\[bB]", pattern)))
@@ -73,11 +74,13 @@ class Titles:
                 return positions[:n]
         except (pa.ArrowInvalid, RecursionError):
             positions = range(len(self._texts))
-        search, found = regex.compile(pattern, regex.IGNORECASE).search, []
-        for position in positions:
-            if len(found) < n and search(self._texts[position].as_py(), timeout=BACKTRACKING_SECONDS):
-                found.append(position)
-        return found
+        deadline = time.process_time() + BACKTRACKING_SECONDS
+
+        def holds_match(position: int) -> bool:
+            left = max(deadline - time.process_time(), 0)
+            return bool(regex.search(pattern, self._texts[position].as_py(), regex.IGNORECASE, timeout=left))
+
+        return list(islice(filter(holds_match, positions), n))
 
     @cached_property
     def alphabet(self) -> str:

@@ -13,6 +13,7 @@ from functools import cache, partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
@@ -119,7 +120,7 @@ def _first_matches(patterns: pa.Table, postings: pa.Table, max_results: int) ->
         movies, titles = holders(trigram)
         try:
             positions = titles.first_matches(pattern, max_results)
-        except TimeoutError:
+        except (TimeoutError, RecursionError, regex.error):
             positions = [None]
         searched = pa.array([pattern] * len(positions), pa.string())
         hits.append(movies.take(pa.array(positions, pa.int64())).add_column(0, "search_text", searched))

@@ -16,10 +16,10 @@ from reelrank.functions.text import matches
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.ranking import with_position
 from reelrank.runtime import HOT_KEY_ROWS
-from reelrank.sources.files import entry_names, join_path
+from reelrank.sources.files import join_path
 from reelrank.sources.scratch import stage
 from reelrank.sources.tables import empty_table
-from reelrank.sources.text_files import is_file_name, list_folder, read_files, write_files
+from reelrank.sources.text_files import has_entry_ending, is_file_name, list_folder, read_files, write_files
 from reelrank.sources.versions import Versions, save_table
 
 _ENDING = ".json"
@@ -172,7 +172,7 @@ class ProfileFolder:
         return Versions(self.spark, join_path(self.path, "_saved"))
 
     def _has_own_files(self) -> bool:
-        return any(name.endswith(_ENDING) for name in entry_names(self.spark, self.path))
+        return has_entry_ending(self.spark, self.path, _ENDING)
 
     def _with_packed(self, names: DataFrame) -> DataFrame:
         """The files of some names, and the packed objects that those don't replace."""

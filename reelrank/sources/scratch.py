@@ -13,6 +13,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.runtime import is_local
 from reelrank.sources.files import join_path, locate, write_table
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -23,8 +24,11 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    # The warehouse is shared too. This new folder in it is removed when Spark exits.
-    own_folder = join_path(spark.conf.get("spark.sql.warehouse.dir"), f"reelrank-{uuid.uuid4().hex}")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not is_local(spark):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    # This new folder is removed when Spark exits.
+    own_folder = join_path(warehouse, f"reelrank-{uuid.uuid4().hex}")
     context.setCheckpointDir(own_folder)
     system, location = locate(spark, own_folder)
     system.deleteOnExit(location)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.runtime import shuffle_partitions
-from reelrank.sources.files import entry_names, in_task_store, join_path, locate, qualified, write_text
+from reelrank.sources.files import entry_names, exists, in_task_store, join_path, locate, qualified, write_text
 from reelrank.sources.scratch import scratch_path, stage
 
 FILES_SCHEMA = "file_name string, body string"
@@ -34,16 +34,21 @@ def is_file_name(name: Column) -> Column:
     return (F.octet_length(name) <= _MAX_NAME_BYTES) & ~name.rlike(r"[/\x00]|\A\.{0,2}\z")
 
 
+def has_entry_ending(spark: SparkSession, folder: str, ending: str) -> bool:
+    """Whether the name of any of a folder's entries has an ending. The listing stops at the first."""
+    folder = qualified(spark, folder)
+    names = _mounted_names(folder) if _is_mounted(folder) else entry_names(spark, folder)
+    return exists(spark, folder) and any(name.endswith(ending) for name in names)
+
+
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` of every entry of a folder that exists. Nothing holds more than one page of the listing."""
     folder = qualified(spark, folder)
-    if not folder.startswith("file:"):
+    if not _is_mounted(folder):
         return list_in_pages(spark, folder)
 
     def scan(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with os.scandir(in_task_store(folder)[1]) as entries:
-            for names in _pages((os.fsencode(entry.name).decode(errors="replace") for entry in entries)):
-                yield pa.record_batch({"file_name": names})
+        return (pa.record_batch({"file_name": names}) for names in _pages(_mounted_names(folder)))
 
     return spark.range(0, 1, 1, 1).mapInArrow(scan, "file_name string")
 
@@ -109,6 +114,16 @@ def write_files(folder: str, files: DataFrame) -> None:
     written.write.format("noop").mode("append").save()
 
 
+def _is_mounted(folder: str) -> bool:
+    return folder.startswith("file:")
+
+
+def _mounted_names(folder: str) -> Iterator[str]:
+    """Hadoop lists a mounted folder in one piece, while the operating system gives it entry by entry."""
+    with os.scandir(in_task_store(folder)[1]) as entries:
+        yield from (os.fsencode(entry.name).decode(errors="replace") for entry in entries)
+
+
 def _pages(items: Iterable[str], size: int = _NAMES_PER_PAGE) -> Iterator[list[str]]:
     items = iter(items)
     while page := list(islice(items, size)):
