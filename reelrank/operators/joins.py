@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -15,12 +17,30 @@ _PROBED_SHARE = 0.01
 _PIECES_PER_PARTITION = 4
 # A piece stands for at least this many probed rows, so that chance makes no key of a small table frequent.
 _MIN_PROBED_PIECE = 2
+# How EXPLAIN COST ends the line of each step of a plan. The result's own line comes first.
+_ESTIMATED_SIZE = re.compile(r"Statistics\(sizeInBytes=([^,()]+)[^()]*\)$", re.MULTILINE)
+# The first letters of Spark's units of size, each 1024 times the one before.
+_SIZE_UNITS = "bkmgtpe"
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the stored size of ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    """Whether the optimizer's size of ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``. No row is read.
+
+    A table whose plan states no size does not fit.
+    """
+    spark = table.sparkSession
+    limit = _in_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    if limit < 0:
+        return False
+    [(plan,)] = spark.sql("EXPLAIN COST SELECT * FROM {table}", table=table).collect()
+    size = _ESTIMATED_SIZE.search(plan)
+    return size is not None and _in_bytes(size[1]) <= limit
+
+
+def _in_bytes(size: str) -> float:
+    """A size as settings or plans write it, such as ``-1``, ``64MB``, ``7.8 KiB`` or ``1.2E+30 B``."""
+    number, unit = re.match(r"\s*(-?[\d.]+(?:e\+\d+)?) ?([a-z]?)", size.lower()).groups()
+    return float(number) * 1024 ** _SIZE_UNITS.index(unit or "b")
 
 
 def lookup_join(

@@ -96,6 +96,23 @@ def test_only_small_tables_are_broadcast(spark):
     assert not fits_broadcast(spark.range(1_000_000_000))
 
 
+@pytest.mark.parametrize(
+    ("limit", "fits"), [("-1", False), ("7000", False), ("9000b", True), ("7k", False), ("8KB", True), ("1g", True)]
+)
+def test_the_broadcast_limit_is_read_in_any_unit(spark, limit, fits):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert fits_broadcast(session.range(1_000)) == fits
+    assert not session.catalog.listTables()
+
+
+def test_the_size_of_the_result_decides_and_not_that_of_its_inputs(spark):
+    small = spark.range(100_000)
+    joined = small.join(small, "id").join(small, "id").join(small, "id").join(small, "id")
+    assert not fits_broadcast(joined.withColumn("text", F.lit("Statistics(sizeInBytes=1.0 B)")))
+    assert fits_broadcast(spark.range(1_000_000_000).agg(F.max("id")))
+
+
 def test_positions_run_through_all_partitions(shuffling_spark):
     numbered = with_position(shuffling_spark.range(500), [F.desc("id")], "position")
     assert rows_of(numbered) == [(number, 500 - number) for number in range(500)]
