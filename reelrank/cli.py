@@ -16,7 +16,7 @@ from reelrank.operators.ridge import DEFAULT_ALPHA
 from reelrank.operators.tastes import MIN_PROFILE_RATINGS
 from reelrank.operators.text_features import VocabularySettings
 from reelrank.plans.audiences import AUDIENCE_SIZE, find_audiences
-from reelrank.plans.feature_store import build_store, refresh_store
+from reelrank.plans.feature_store import build_store, index_titles, refresh_store
 from reelrank.plans.interactions import export_interactions
 from reelrank.plans.promotion import promote_better_model
 from reelrank.plans.replay import replay_sessions
@@ -57,6 +57,11 @@ def _refresh_features(spark: SparkSession, args: argparse.Namespace) -> None:
     refresh_store(spark, args.store, spark.read.parquet(args.records))
 
 
+def _index_titles(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Index the titles of a feature store, which speeds up 'search' until the store next changes."""
+    index_titles(spark, args.store)
+
+
 def _build_interactions(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the filtered, titled and sorted ratings that training reads."""
     export_interactions(spark, args.input, args.interactions, args.min_user_ratings, args.min_movie_ratings)
@@ -211,6 +216,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add("build-features", _build_features, "input store", **vars(VocabularySettings()))
     add("refresh-features", _refresh_features, "store records")
+    add("index-titles", _index_titles, "store")
     add("build-interactions", _build_interactions, "input interactions", min_user_ratings=0, min_movie_ratings=0)
     add("train", _train, "interactions store model", **vars(TrainingSettings()))
     add("explain", _explain, "model store")

@@ -23,6 +23,7 @@ from reelrank.functions.text import title_year
 from reelrank.operators.buckets import apply_to_blocks, count_visits
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.ranking import top_per_group
+from reelrank.operators.title_index import TitleIndex, trigrams_of
 from reelrank.runtime import BLOCK_MOVIES
 from reelrank.sources.scratch import stage
 
@@ -30,15 +31,19 @@ log = logging.getLogger(__name__)
 
 
 def search_catalog(searches: DataFrame, movies: DataFrame, max_results: int = 20) -> DataFrame:
+    """``search_index`` on a catalog that has no stored index."""
+    return search_index(searches, TitleIndex.of(movies), max_results)
+
+
+def search_index(searches: DataFrame, index: TitleIndex, max_results: int = 20) -> DataFrame:
     """For each search, the movies of lowest id whose title holds its regular expression, in any case.
 
     A null or malformed expression finds nothing. Matching takes linear time, so no expression can stall the job. One
     with look-arounds or back-references may need backtracking; if that runs away, it finds nothing and is logged.
     """
-    titles = movies.select("movie_id", "title").dropna(subset="title")
-    lookups = choose_trigrams(searches, titles)
+    lookups = choose_trigrams(searches, index)
     # The titles of a frequent trigram are dealt to several parts, and the parts of all trigrams to blocks.
-    block_size, trigrams = BLOCK_MOVIES.of(movies.sparkSession), stage(lookups.drop("search_text").distinct())
+    block_size, trigrams = BLOCK_MOVIES.of(searches.sparkSession), stage(lookups.drop("search_text").distinct())
     n_blocks = math.ceil((trigrams.agg(F.sum("n_titles")).first()[0] or 1) / block_size)
     n_parts = F.ceil(F.col("n_titles") / block_size)
 
@@ -51,7 +56,7 @@ def search_catalog(searches: DataFrame, movies: DataFrame, max_results: int = 20
         visits,
         "search_text",
         count_visits(visits),
-        lookup_join(_postings(titles), trigrams, "trigram").select("movie_id", "title", "trigram", own_block),
+        index.holders_of(trigrams).select("movie_id", "title", "trigram", own_block),
         partial(_first_matches, max_results=max_results),
         "search_text string, movie_id bigint, title string",
     )
@@ -65,7 +70,7 @@ def search_catalog(searches: DataFrame, movies: DataFrame, max_results: int = 20
     return answered.select("search_id", F.inline("matches")).withColumn("year", title_year("title"))
 
 
-def choose_trigrams(searches: DataFrame, titles: DataFrame) -> DataFrame:
+def choose_trigrams(searches: DataFrame, index: TitleIndex) -> DataFrame:
     """For each well-formed ``search_text``, the rarest choice of ``trigram`` such that every match holds one of them.
 
     ``n_titles`` hold the trigram, and those that none holds are left out. The empty trigram is in every title.
@@ -75,10 +80,10 @@ def choose_trigrams(searches: DataFrame, titles: DataFrame) -> DataFrame:
     wanted = stage(
         patterns.select("search_text", F.posexplode(choices).alias("choice", "texts"))
         .select("search_text", "choice", F.posexplode("texts").alias("alternative", "text"))
-        .select("search_text", "choice", "alternative", F.explode(_trigrams(F.col("text"))).alias("trigram"))
+        .select("search_text", "choice", "alternative", F.explode(trigrams_of(F.col("text"))).alias("trigram"))
     )
-    held = _postings(titles).groupBy("trigram").count().join(wanted.select("trigram").distinct(), "trigram", "semi")
-    rarest = F.min(F.struct(F.zeroifnull("count").alias("n_titles"), "trigram")).alias("rarest")
+    held = index.counts_of(wanted.select("trigram").distinct())
+    rarest = F.min(F.struct(F.zeroifnull("n_titles").alias("n_titles"), "trigram")).alias("rarest")
     cheapest = F.min(F.struct("n_titles", "lookups"))["lookups"].alias("lookups")
     return stage(
         lookup_join(wanted, stage(held), "trigram", "left")
@@ -93,16 +98,6 @@ def choose_trigrams(searches: DataFrame, titles: DataFrame) -> DataFrame:
     )
 
 
-def _postings(titles: DataFrame) -> DataFrame:
-    return titles.withColumn("trigram", F.explode(_trigrams(F.col("title"))))
-
-
-def _trigrams(text: Column) -> Column:
-    """The distinct trigrams of a text in any case, and the empty one. The dot that İ leaves behind is dropped."""
-    folded = F.upper(F.replace(F.lower(text), F.lit("\N{COMBINING DOT ABOVE}")))
-    return F.array_union(F.regexp_extract_all(folded, F.lit("(?s)(?=(...))."), 1), F.lit([""]))
-
-
 @F.arrow_udf(ArrayType(ArrayType(StringType())))
 def _required_texts(patterns: pa.Array) -> pa.Array:
     return pa.array(map(required_texts, patterns.to_pylist()), pa.list_(pa.list_(pa.string())))

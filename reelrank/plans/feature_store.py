@@ -25,6 +25,7 @@ from reelrank.operators.text_features import (
     tfidf_vectors,
     token_counts,
 )
+from reelrank.operators.title_index import TitleIndex
 from reelrank.runtime import concurrently
 from reelrank.sources.deliveries import LINKS, MOVIES, RATINGS, TAGS, judge_records, quarantine_of
 from reelrank.sources.files import join_path, read_text, write_table, write_text
@@ -34,6 +35,7 @@ from reelrank.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
+_TITLE_INDEX = "title_index"
 _SETTINGS_FILE = "settings.json"
 
 
@@ -157,6 +159,20 @@ def load_store(spark: SparkSession, store_folder: str) -> FeatureStore:
     return FeatureStore(movies, TextFeatures(vocabulary, vectors))
 
 
+def index_titles(spark: SparkSession, store_folder: str) -> TitleIndex:
+    """Store an index of the titles for faster searches. It belongs to the current version, so it is never stale."""
+    path = Versions(spark, store_folder).latest()
+    return TitleIndex.of(spark.read.parquet(join_path(path, "movies"))).save(join_path(path, _TITLE_INDEX))
+
+
+def load_title_index(spark: SparkSession, store_folder: str) -> TitleIndex:
+    """What ``index_titles`` stored for the current version of a store, or else an index that is computed on the way."""
+    path = Versions(spark, store_folder).latest()
+    if Versions(spark, join_path(path, _TITLE_INDEX)).committed():
+        return TitleIndex.load(spark, join_path(path, _TITLE_INDEX))
+    return TitleIndex.of(spark.read.parquet(join_path(path, "movies")))
+
+
 def load_tallies(spark: SparkSession, store_folder: str) -> Tallies:
     """The tallies of the store that was last written to a folder."""
     return Tallies.read(spark, join_path(Versions(spark, store_folder).latest(), "tallies"))

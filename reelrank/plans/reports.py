@@ -15,9 +15,9 @@ from reelrank.operators.linear_model import LinearModel
 from reelrank.operators.list_reports import ranking_agreement
 from reelrank.operators.neighbours import neighbours
 from reelrank.operators.recommender import Recommender, closest_to_taste
-from reelrank.operators.search import search_catalog
+from reelrank.operators.search import search_index
 from reelrank.operators.tastes import Profiles, Tastes, tastes_beside_catalog
-from reelrank.plans.feature_store import load_store
+from reelrank.plans.feature_store import load_store, load_title_index
 from reelrank.plans.training import load_weights
 from reelrank.sources.scratch import stage
 
@@ -37,10 +37,11 @@ class StoreReports:
 
     def __init__(self, spark: SparkSession, store_folder: str, eligibility: Eligibility = Eligibility()):
         self._spark, self._store, self._eligibility = spark, load_store(spark, store_folder), eligibility
+        self._titles = load_title_index(spark, store_folder)
 
     def search(self, searches: DataFrame, max_results: int = 20) -> DataFrame:
         """The first movies whose title matches each ``search_text``."""
-        return search_catalog(searches, self._store.movies, max_results)
+        return search_index(searches, self._titles, max_results)
 
     def neighbours(self, movies: DataFrame, n: int = 15, min_ratings: int | None = 100) -> Neighbours:
         """The closest well-known movies for each ``movie_id``. An id that the store lacks also gets a warning."""

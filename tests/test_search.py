@@ -11,7 +11,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelrank.functions.patterns import Titles, required_texts
-from reelrank.operators.search import choose_trigrams, search_catalog
+from reelrank.operators.search import choose_trigrams, search_catalog, search_index
+from reelrank.operators.text_features import VocabularySettings
+from reelrank.operators.title_index import TitleIndex
+from reelrank.plans.feature_store import build_store, index_titles, load_title_index, refresh_store
+from reelrank.plans.reports import StoreReports
 from tests.support import rows_of
 
 _ATOMS = [*"aBéÉж漢٤ .", r"\w", r"\W", r"\d", r"\s", r"\n", "[^a]", r"[^\W\d]", r"[\Sa-é]"]
@@ -38,6 +42,18 @@ _SEARCHES = [
 ]
 
 
+def _catalog(spark):
+    return spark.createDataFrame(enumerate(_TITLES), "movie_id long, title string")
+
+
+def _found_by_trying_all(max_results):
+    found = []
+    for search_id, pattern in enumerate(_SEARCHES):
+        hits = [n for n, title in enumerate(_TITLES) if title is not None and re.search(pattern, title, re.IGNORECASE)]
+        found += [(search_id, rank, movie_id) for rank, movie_id in enumerate(hits[:max_results], 1)]
+    return found
+
+
 @settings(deadline=None, database=None, max_examples=600)
 @given(_PATTERNS, st.sampled_from(["", "$"]), st.lists(st.text("aAbBéÉЖ漢٤ \n-", min_size=1, max_size=6), max_size=12))
 def test_matches_and_required_texts_agree_with_pythons_matcher(pattern, ending, titles):
@@ -64,18 +80,45 @@ def test_a_batch_finds_what_trying_every_title_finds(request, session, caplog):
     spark, runaway = request.getfixturevalue(session), r"^(\w|\w\w|\w\w\w)+\1(?<=z)"
     patterns = [*_SEARCHES, None, "(19", runaway]
     searches = spark.createDataFrame(enumerate(patterns), "search_id long, search_text string")
-    found = search_catalog(searches, spark.createDataFrame(enumerate(_TITLES), "movie_id long, title string"), 15)
-    expected = []
-    for search_id, pattern in enumerate(_SEARCHES):
-        hits = [n for n, title in enumerate(_TITLES) if title is not None and re.search(pattern, title, re.IGNORECASE)]
-        expected += [(search_id, rank, movie_id) for rank, movie_id in enumerate(hits[:15], 1)]
-    assert rows_of(found, "search_id", "rank", "movie_id") == expected
+    found = search_catalog(searches, _catalog(spark), 15)
+    assert rows_of(found, "search_id", "rank", "movie_id") == _found_by_trying_all(15)
     assert "backtrack too long" in caplog.text
 
 
 def test_a_pattern_meets_only_the_titles_of_its_rarest_trigrams(spark):
     patterns = ["harbor lights 17", "harbor.*(winter|summer)", "no such title", r"\d\d"]
     searches = spark.createDataFrame(zip(patterns), "search_text string")
-    chosen = choose_trigrams(searches, spark.createDataFrame(zip(_TITLES), "title string").dropna())
+    chosen = choose_trigrams(searches, TitleIndex.of(_catalog(spark)))
     n_titles = dict(rows_of(chosen.groupBy("search_text").sum().toDF("search_text", "n_titles")))
     assert n_titles == {patterns[0]: 1, patterns[1]: 2, patterns[3]: len(_TITLES) - 1}
+
+
+def test_a_stored_index_finds_the_same_and_filters_in_its_scan(spark, tmp_path, capsys):
+    TitleIndex.of(_catalog(spark)).save(str(tmp_path))
+    index = TitleIndex.load(spark, str(tmp_path))
+    searches = spark.createDataFrame(enumerate(_SEARCHES), "search_id long, search_text string")
+    assert rows_of(search_index(searches, index, 15), "search_id", "rank", "movie_id") == _found_by_trying_all(15)
+
+    index.holders_of(spark.createDataFrame([("FER",)], "trigram string")).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "EqualTo(trigram,FER)" in plan
+    assert "Generate" not in plan
+
+
+def test_the_stored_index_of_an_empty_catalog_finds_nothing(spark, tmp_path):
+    TitleIndex.of(_catalog(spark).limit(0)).save(str(tmp_path))
+    searches = spark.createDataFrame(enumerate(["", "harbor"]), "search_id long, search_text string")
+    assert search_index(searches, TitleIndex.load(spark, str(tmp_path))).isEmpty()
+
+
+def test_a_refreshed_store_is_not_searched_through_its_earlier_index(spark, odd, tmp_path):
+    store = str(tmp_path)
+    build_store(spark, odd.folder, store, VocabularySettings(min_df=1))
+    stored = index_titles(spark, store)
+    assert set(load_title_index(spark, store).postings.inputFiles()) == set(stored.postings.inputFiles())
+
+    lines = ["movieId,title,genres", "777777,Quixotic Zeppelin (2024),Drama"]
+    records = [(number, 1, "movies.csv", line) for number, line in enumerate(lines)]
+    refresh_store(spark, store, spark.createDataFrame(records, ["record_id", "delivery_id", "file_name", "raw_text"]))
+    searches = spark.createDataFrame([(1, "quixotic zep")], "search_id long, search_text string")
+    assert rows_of(StoreReports(spark, store).search(searches), "movie_id", "year") == [(777777, 2024)]
