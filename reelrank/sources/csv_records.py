@@ -6,12 +6,16 @@ lines is worked out for both cases, and one row per run is enough to settle whic
 
 from __future__ import annotations
 
-from functools import reduce
+import re
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from reelrank.operators.joins import lookup_join
 from reelrank.runtime import shuffle_partitions
+from reelrank.sources.files import in_task_store
 from reelrank.sources.scratch import stage
 
 # Complete fields, and then a quoted one that is not closed. A quote within an unquoted field is ordinary text.
@@ -21,12 +25,15 @@ _RUN_BITS = 18
 _RUN = ["file", "split", "run"]
 # Arrays hold a value for each case, in this order: the run starts outside quotes, or inside.
 _CASES = (False, True)
+_LINE_END = r"\r\n?|\n"
+_PEEK_BYTES = 1 << 16
 
 
 def record_texts(spark: SparkSession, path: str, chosen: Column) -> DataFrame:
     """The ``text`` of every record after the header of each file that is ``chosen`` by its ``_metadata``.
 
-    A file's line end is its first: LF, CRLF or CR. Within quotes it becomes LF. Empty lines are skipped.
+    A file's line end is its first: LF, CRLF or CR. Within quotes it becomes LF. As in Spark's own reader, a bare LF
+    ends a line in every file. Empty lines are skipped.
     """
     lines = stage(_traced(_lines(spark, path, chosen)))
     case = F.col("case")
@@ -43,21 +50,65 @@ def record_texts(spark: SparkSession, path: str, chosen: Column) -> DataFrame:
     return records.where(F.col("record") > 0).select("text")
 
 
-def _lines(spark: SparkSession, path: str, chosen: Column) -> DataFrame:
-    """The ``file``, ``split``, ascending number ``line`` and ``text`` of every line."""
-    line_ends = _line_ends(spark, path, chosen)
-    usual = line_ends.agg(F.mode("line_end")).first()[0] or "\n"
-    unusual = line_ends.where(F.col("line_end") != usual).groupBy("line_end").agg(F.collect_list("file")).collect()
-    kinds = {line_end: F.col("_metadata.file_path").isin(files) for line_end, files in unusual}
-    kinds[usual] = reduce(lambda rest, kind: rest & ~kind, kinds.values(), chosen)
-    return reduce(DataFrame.union, (_pieces(spark, path, files, line_end) for line_end, files in kinds.items()))
-
+def line_ends(spark: SparkSession, path: str, chosen: Column) -> DataFrame:
+    """The first ``line_end`` of each ``file`` that is ``chosen`` and has one.
 
-def _line_ends(spark: SparkSession, path: str, chosen: Column) -> DataFrame:
-    """The first ``line_end`` of each ``file``. At a wrong one, a file would be one piece, so it is cut at commas."""
+    Tasks read just the head of a file named ``.csv``. Other files may be compressed, so Spark scans those; and it
+    scans all if PyArrow cannot reach their storage.
+    """
+    is_plain = F.lower("_metadata.file_name").endswith(".csv")
+    files = spark.read.format("binaryFile").load(path).where(chosen & is_plain)
+    peeked = stage(files.select(F.col("_metadata.file_path").alias("file"), _peek("path").alias("line_end")))
+    if not peeked.where(F.isnull("line_end")).isEmpty():
+        return stage(_scanned_line_ends(spark, path, chosen))
+    return stage(peeked.where("line_end != ''").union(_scanned_line_ends(spark, path, chosen & ~is_plain)))
+
+
+@F.arrow_udf(StringType())
+def _peek(paths: pa.Array) -> pa.Array:
+    return pa.array(map(_first_line_end, paths.to_pylist()), pa.string())
+
+
+def _first_line_end(path: str) -> str | None:
+    """Empty for a file of one unfinished line, and None for one that PyArrow cannot read."""
+    try:
+        store, name = in_task_store(path)
+        with store.open_input_file(name) as file:
+            while chunk := file.read(_PEEK_BYTES):
+                if chunk.endswith(b"\r"):
+                    chunk += file.read(1)
+                if found := re.search(_LINE_END.encode(), chunk):
+                    return found[0].decode()
+    except (OSError, pa.ArrowException):
+        return None
+    return ""
+
+
+def _scanned_line_ends(spark: SparkSession, path: str, chosen: Column) -> DataFrame:
+    """At a wrong line end, a file would be one piece, so it is cut at commas."""
     text = F.col("text")
     breaks = _pieces(spark, path, chosen, ",").where("split = 0").where(text.contains("\n") | text.contains("\r"))
-    return stage(breaks.groupBy("file").agg(F.regexp_extract(F.min_by(text, "line"), r"\r\n?|\n", 0).alias("line_end")))
+    return breaks.groupBy("file").agg(F.regexp_extract(F.min_by(text, "line"), _LINE_END, 0).alias("line_end"))
+
+
+def _lines(spark: SparkSession, path: str, chosen: Column) -> DataFrame:
+    """The ``file``, ``split``, ascending number ``line`` and ``text`` of every line.
+
+    One scan reads the files with LF and with CRLF. Only the rare ones with CR are named in a scan of their own.
+    """
+    ends, text = line_ends(spark, path, chosen), F.col("text")
+    cr_files = [file for (file,) in ends.where(F.col("line_end") == "\r").select("file").collect()]
+    ends_in_cr = F.col("_metadata.file_path").isin(cr_files) if cr_files else F.lit(False)
+    has_spare_cr = (F.col("line_end") == "\r\n") & text.endswith("\r")
+    by_lf = (
+        lookup_join(_pieces(spark, path, chosen & ~ends_in_cr, "\n"), ends, "file", "left")
+        .withColumn("text", F.when(has_spare_cr, F.left(text, F.length(text) - 1)).otherwise(text))
+        .drop("line_end")
+    )
+    if not cr_files:
+        return by_lf
+    by_cr = _pieces(spark, path, ends_in_cr, "\r").withColumn("text", F.explode(F.split(text, "\n")))
+    return by_lf.unionByName(by_cr.withColumn("line", F.monotonically_increasing_id()))
 
 
 def _pieces(spark: SparkSession, path: str, files: Column, separator: str) -> DataFrame:

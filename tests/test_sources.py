@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from reelrank.operators.eligibility import Eligibility
 from reelrank.operators.text_features import VocabularySettings
@@ -18,6 +19,7 @@ from reelrank.plans.ingest import ingest_profile_files, ingest_records
 from reelrank.plans.interactions import export_interactions
 from reelrank.runtime import UNSPLIT_FILE_BYTES
 from reelrank.sources.csv_files import read_csv
+from reelrank.sources.csv_records import line_ends
 from reelrank.sources.deliveries import LINKS, TAGS
 from reelrank.sources.interaction_files import read_interactions
 from reelrank.sources.profile_files import ProfileFolder, parse_profile_files, profile_listing
@@ -229,6 +231,34 @@ def test_a_folder_that_mixes_line_ends_gives_the_same_rows_at_every_limit(spark,
     assert rows_of(read_csv(session, write_files(tmp_path, files), free_text=True)) == sorted(expected)
 
 
+def test_a_file_whose_line_ends_change_has_the_same_records_split_or_not(spark, splitting_spark, tmp_path):
+    files = {}
+    for name, first in {"crlf": "\r\n", "cr": "\r"}.items():
+        appended = "".join(f'{name} {n},"two\nlines"\n' for n in range(80))
+        files[f"{name}.csv"] = f"id,tag{first}{name} first,a{first}{appended}{name} last,z{first}"
+    folder = write_files(tmp_path, files)
+    whole, split = (rows_of(read_csv(session, folder, free_text=True)) for session in (spark, splitting_spark))
+    assert len(whole) == 164
+    assert split == whole
+
+
+def test_line_ends_are_found_behind_long_headers_and_in_compressed_files(spark, tmp_path):
+    # The first chunk that a task reads ends between the CR and the LF of a.csv.
+    files = {"a.csv": "x" * 65_535 + "\r\n1\n", "b.csv": "x" * 200_000 + "\r1\r\n", "c.csv": "x", "d.txt": "x\n1\r"}
+    folder = write_files(tmp_path, files)
+    (tmp_path / "e.csv.gz").write_bytes(gzip.compress(b"x,y\r\n1,2\n"))
+    found = {Path(file).name: line_end for file, line_end in line_ends(spark, folder, F.lit(True)).collect()}
+    assert found == {"a.csv": "\r\n", "b.csv": "\r", "d.txt": "\n", "e.csv.gz": "\r\n"}
+
+
+def test_line_ends_are_found_in_storage_that_only_hadoop_can_open(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.exports.link./csv", tmp_path.as_uri())
+    write_files(tmp_path, {"a.csv": "x,y\r\n1,2\r\n", "b.csv": "x,y\r1,2\r"})
+    found = line_ends(session, "viewfs://exports/csv/*.csv", F.lit(True)).collect()
+    assert {Path(file).name: line_end for file, line_end in found} == {"a.csv": "\r\n", "b.csv": "\r"}
+
+
 def test_catalog_tags_and_interactions_may_be_folders_of_large_files_with_unlike_line_ends(splitting_spark, tmp_path):
     headers = "movieId,genres,x,title", "movieId,userId,x,tag", "userId,movie_rowid,rating,title"
     for name, header in zip(["movies", "tags", "rows"], headers):
