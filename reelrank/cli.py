@@ -127,7 +127,10 @@ def _questions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Find a store's titles by regular expressions, in any case."""
     searches = spark.createDataFrame(list(enumerate(args.subjects, 1)), SCHEMAS["title_searches"])
-    return StoreReports(spark, args.store).search(searches, args.list_length)
+    answers = StoreReports(spark, args.store).answers(searches, args.list_length)
+    if args.refused:
+        save_table(answers.refused, args.refused)
+    return answers.matches
 
 
 def _similar(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -237,7 +240,8 @@ def build_parser() -> argparse.ArgumentParser:
     add_report("sync", _sync, "profiles answers", "", ratings_to_collect=RATINGS_TO_COLLECT)
     replayed = {"questions": RATINGS_TO_COLLECT, "list_length": LIST_LENGTH, "seed": PoolSettings.seed}
     add_report("replay", _replay, "model store input", "", **replayed, **floors)
-    add_report("search", _search, "store", "PATTERN", list_length=20)
+    search = add_report("search", _search, "store", "PATTERN", list_length=20)
+    search.add_argument("--refused", help="folder for the table of patterns that are malformed or too slow")
     add_report("similar", _similar, "store", "MOVIE_ID", list_length=15, min_ratings=100)
     add_report("audiences", _audiences, "store input records", "", audience_size=AUDIENCE_SIZE)
     inspect = add_report("inspect", _inspect, "store profiles", "NAME", list_length=20, **floors)

@@ -10,7 +10,7 @@ import re
 import time
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import groupby, islice
+from itertools import groupby, islice, product
 from re import _constants as sre
 from re import _parser
 
@@ -27,10 +27,12 @@ _CATEGORIES = {"DIGIT": r"\d", "NOT_DIGIT": r"\D", "SPACE": r"\s", "NOT_SPACE":
 _KINDS_OF_I = tuple(map(ord, "iIıİ"))
 _ANY, _NOTHING = "(?s:.)", r"[^\x00-\x{10ffff}]"
 _MAX_RE2_REPEAT = 1_000
+# A class of up to this many characters is spelled out, and so are three places in a row with up to so many spellings.
+_MAX_CLASS_SIZE, _MAX_SPELLINGS = 10, 40
 
 
 def required_texts(pattern: str) -> list[list[str]] | None:
-    """Lists of texts such that every match holds, in some case, a text of each list. None for a malformed pattern."""
+    """Lists of texts such that a matching title holds, in some case, one of each list. None if it is malformed."""
     try:
         re.compile(pattern)
         return list(_requirements(_parser.parse(pattern)))
@@ -39,17 +41,39 @@ def required_texts(pattern: str) -> list[list[str]] | None:
 
 
 def _requirements(nodes: _parser.SubPattern) -> Iterator[list[str]]:
-    for is_literal, run in groupby(nodes, lambda node: node[0] is sre.LITERAL):
-        if is_literal:
-            yield ["".join(chr(code) for _, code in run).encode(errors="replace").decode()]
+    for is_listed, run in groupby(nodes, lambda node: bool(_listed_chars(*node))):
+        if is_listed:
+            yield from _spellings([_listed_chars(*node) for node in run])
             continue
         for kind, value in run:
-            if kind is sre.SUBPATTERN or (kind in (sre.MAX_REPEAT, sre.MIN_REPEAT) and value[0] > 0):
+            if kind in (sre.SUBPATTERN, sre.ASSERT) or (kind in (sre.MAX_REPEAT, sre.MIN_REPEAT) and value[0] > 0):
                 yield from _requirements(value[-1])
             elif kind is sre.BRANCH:
                 yield [text for branch in value[1] for text in max(_requirements(branch), key=_shortest, default=[""])]
 
 
+def _listed_chars(kind: int, value) -> str:
+    """The characters that a literal or a small class stands for, and none for any other node."""
+    members = value if kind is sre.IN else [(kind, value)]
+    if any(member not in (sre.LITERAL, sre.RANGE) for member, _ in members):
+        return ""
+    spans = [range(own, own + 1) if member is sre.LITERAL else range(own[0], own[1] + 1) for member, own in members]
+    if sum(map(len, spans)) > _MAX_CLASS_SIZE:
+        return ""
+    return "".join(chr(code) for span in spans for code in span).encode(errors="replace").decode()
+
+
+def _spellings(places: list[str]) -> Iterator[list[str]]:
+    """Each run of fixed characters, and the ways to fill any three places in a row that leave a few choices."""
+    for is_fixed, run in groupby(places, lambda chars: len(chars) == 1):
+        if is_fixed:
+            yield ["".join(run)]
+    for start in range(max(len(places) - 2, 1)):
+        spellings = ["".join(chars) for chars in product(*places[start : start + 3])]
+        if 1 < len(spellings) <= _MAX_SPELLINGS:
+            yield spellings
+
+
 def _shortest(texts: list[str]) -> int:
     return min(map(len, texts))
 

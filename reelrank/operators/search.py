@@ -1,14 +1,16 @@
 """Batches of title searches by regular expressions, through an index of trigrams.
 
 A pattern with literal text is tried only on the titles that hold the rarest trigram of that text; alternatives each
-bring their own. Patterns and titles meet by that trigram, so the work follows the number of likely matches. Only a
-pattern without three literal characters in a row is tried on all titles.
+bring their own. Patterns and titles meet by that trigram, so the work follows the number of likely matches. Small
+classes such as ``19[5-7]`` count as alternatives, and one uncommon character is as good as a trigram. Only a pattern
+with none of these is tried on all titles.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+from dataclasses import dataclass
 from functools import cache, partial
 
 import pyarrow as pa
@@ -30,16 +32,32 @@ from reelrank.sources.scratch import stage
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Answers:
+    """The ``matches`` of a batch of searches, and the searches that were ``refused``.
+
+    Their ``reason`` is 'missing', 'malformed' or 'too slow'. A search that is in neither table has no match.
+    """
+
+    matches: DataFrame
+    refused: DataFrame
+
+
 def search_catalog(searches: DataFrame, movies: DataFrame, max_results: int = 20) -> DataFrame:
     """``search_index`` on a catalog that has no stored index."""
     return search_index(searches, TitleIndex.of(movies), max_results)
 
 
 def search_index(searches: DataFrame, index: TitleIndex, max_results: int = 20) -> DataFrame:
+    """Just the matches of ``answer_searches``."""
+    return answer_searches(searches, index, max_results).matches
+
+
+def answer_searches(searches: DataFrame, index: TitleIndex, max_results: int = 20) -> Answers:
     """For each search, the movies of lowest id whose title holds its regular expression, in any case.
 
-    A null or malformed expression finds nothing. Matching takes linear time, so no expression can stall the job. One
-    with look-arounds or back-references may need backtracking; if that runs away, it finds nothing and is logged.
+    A null or malformed expression is refused. Matching takes linear time, so no expression can stall the job. One
+    with look-arounds or back-references may need backtracking; if that runs away, it is refused too, with a warning.
     """
     lookups = choose_trigrams(searches, index)
     # The titles of a frequent trigram are dealt to several parts, and the parts of all trigrams to blocks.
@@ -67,7 +85,8 @@ def search_index(searches: DataFrame, index: TitleIndex, max_results: int = 20)
     for (example,) in found.where("given_up").select("search_text").take(1):
         log.warning("Searches that backtrack too long were given up, such as %r.", example)
     answered = lookup_join(searches, found.where("NOT given_up"), "search_text")
-    return answered.select("search_id", F.inline("matches")).withColumn("year", title_year("title"))
+    listed = answered.select("search_id", F.inline("matches")).withColumn("year", title_year("title"))
+    return Answers(listed, _refused(searches, found.where("given_up").select("search_text", "given_up")))
 
 
 def choose_trigrams(searches: DataFrame, index: TitleIndex) -> DataFrame:
@@ -98,6 +117,17 @@ def choose_trigrams(searches: DataFrame, index: TitleIndex) -> DataFrame:
     )
 
 
+def _refused(searches: DataFrame, given_up: DataFrame) -> DataFrame:
+    text = F.col("search_text")
+    reason = (
+        F.when(F.isnull(text), "missing")
+        .when(F.isnull(_required_texts(F.coalesce(text, F.lit("")))), "malformed")
+        .when(F.col("given_up"), "too slow")
+    )
+    judged = searches.select("search_id", text).join(given_up, "search_text", "left")
+    return judged.select("search_id", text, reason.alias("reason")).dropna(subset="reason")
+
+
 @F.arrow_udf(ArrayType(ArrayType(StringType())))
 def _required_texts(patterns: pa.Array) -> pa.Array:
     return pa.array(map(required_texts, patterns.to_pylist()), pa.list_(pa.list_(pa.string())))

@@ -13,6 +13,8 @@ from reelrank.sources.versions import Versions
 
 # Up to this many trigrams are also given to the scan as a filter. More would hardly let it skip a page.
 _MAX_PUSHED_TRIGRAMS = 1_000
+# Characters that are indexed on their own too: all but those of which nearly every title has some.
+_TELLING_CHAR = "[^A-Z0-9 ()]"
 
 
 @dataclass(frozen=True)
@@ -59,9 +61,13 @@ class TitleIndex:
 
 
 def trigrams_of(text: Column) -> Column:
-    """The distinct trigrams of a text in any case, and the empty one. The dot that İ leaves behind is dropped."""
+    """The distinct trigrams of a text in any case, and the empty one. The dot that İ leaves behind is dropped.
+
+    An uncommon character also counts as a trigram by itself, since in many scripts a word has only one or two.
+    """
     folded = F.upper(F.replace(F.lower(text), F.lit("\N{COMBINING DOT ABOVE}")))
-    return F.array_union(F.regexp_extract_all(folded, F.lit("(?s)(?=(...))."), 1), F.lit([""]))
+    trigrams = F.regexp_extract_all(folded, F.lit("(?s)(?=(...))."), 1)
+    return F.array_union(trigrams, F.array_append(F.regexp_extract_all(folded, F.lit(_TELLING_CHAR), 0), ""))
 
 
 def _count_titles(postings: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from reelrank.operators.linear_model import LinearModel
 from reelrank.operators.list_reports import ranking_agreement
 from reelrank.operators.neighbours import neighbours
 from reelrank.operators.recommender import Recommender, closest_to_taste
-from reelrank.operators.search import search_index
+from reelrank.operators.search import Answers, answer_searches
 from reelrank.operators.tastes import Profiles, Tastes, tastes_beside_catalog
 from reelrank.plans.feature_store import load_store, load_title_index
 from reelrank.plans.training import load_weights
@@ -41,7 +41,11 @@ class StoreReports:
 
     def search(self, searches: DataFrame, max_results: int = 20) -> DataFrame:
         """The first movies whose title matches each ``search_text``."""
-        return search_index(searches, self._titles, max_results)
+        return self.answers(searches, max_results).matches
+
+    def answers(self, searches: DataFrame, max_results: int = 20) -> Answers:
+        """The same, together with the searches that could not be answered."""
+        return answer_searches(searches, self._titles, max_results)
 
     def neighbours(self, movies: DataFrame, n: int = 15, min_ratings: int | None = 100) -> Neighbours:
         """The closest well-known movies for each ``movie_id``. An id that the store lacks also gets a warning."""

@@ -10,16 +10,18 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reelrank.cli import build_parser
 from reelrank.functions.patterns import Titles, required_texts
-from reelrank.operators.search import choose_trigrams, search_catalog, search_index
+from reelrank.operators.search import answer_searches, choose_trigrams, search_index
 from reelrank.operators.text_features import VocabularySettings
 from reelrank.operators.title_index import TitleIndex
 from reelrank.plans.feature_store import build_store, index_titles, load_title_index, refresh_store
 from reelrank.plans.reports import StoreReports
+from reelrank.sources.versions import load_table
 from tests.support import rows_of
 
 _ATOMS = [*"aBéÉж漢٤ .", r"\w", r"\W", r"\d", r"\s", r"\n", "[^a]", r"[^\W\d]", r"[\Sa-é]"]
-_ATOMS += ["(?-i:B)", "(?s:.)", r"(?a:\w)"]
+_ATOMS += ["(?-i:B)", "(?s:.)", r"(?a:\w)", "[aÉ]", "[a-c漢]"]
 _ANCHORS = ["^", r"\b", r"\B", r"\Z", "(?m:^)", "(?m:$)", "(?=a)", "(?<!é)"]
 _PATTERNS = st.recursive(
     st.sampled_from(_ATOMS + _ANCHORS),
@@ -39,6 +41,8 @@ _SEARCHES = [
     *("harbor", "harbor", r"lights 1\d", "οδυσσευς", "ΥΣΣ", "straße", "strasse", "ISTANBUL", "ILIK", "kelvin SIGN"),
     *("ネル港", "港", "🎬{3}", "🎬🎬🎬", "", "ferry|bridge$", "a|zzz", "last.*(winter|summer)", "(?:harbor )?ferry"),
     *(r"\bвелмора\b", r"caf\b", r"(\b\w{4}) \1", "(?<!the )last", r"\(1999\)", "(ab){2000}", "no such title"),
+    *(r"\(19[58][0-4]\)", "[wv][ai]nter", "[k-l]elvin", "stra[ßx]e", "ẞ", "İ", "ı", "ς", "É", "[港ж]", r"\n", "ル港"),
+    *("^(?=.*summer)(?=.*last)", "^(?!.*summer).*last", "(?<=the )last", "[^b]ora"),
 ]
 
 
@@ -80,8 +84,10 @@ def test_a_batch_finds_what_trying_every_title_finds(request, session, caplog):
     spark, runaway = request.getfixturevalue(session), r"^(\w|\w\w|\w\w\w)+\1(?<=z)"
     patterns = [*_SEARCHES, None, "(19", runaway]
     searches = spark.createDataFrame(enumerate(patterns), "search_id long, search_text string")
-    found = search_catalog(searches, _catalog(spark), 15)
-    assert rows_of(found, "search_id", "rank", "movie_id") == _found_by_trying_all(15)
+    answers = answer_searches(searches, TitleIndex.of(_catalog(spark)), 15)
+    assert rows_of(answers.matches, "search_id", "rank", "movie_id") == _found_by_trying_all(15)
+    reasons = enumerate(["missing", "malformed", "too slow"], len(_SEARCHES))
+    assert rows_of(answers.refused) == [(search_id, patterns[search_id], reason) for search_id, reason in reasons]
     assert "backtrack too long" in caplog.text
 
 
@@ -93,6 +99,13 @@ def test_a_pattern_meets_only_the_titles_of_its_rarest_trigrams(spark):
     assert n_titles == {patterns[0]: 1, patterns[1]: 2, patterns[3]: len(_TITLES) - 1}
 
 
+def test_small_classes_single_uncommon_characters_and_look_aheads_use_the_index(spark):
+    expected = {"[wv][ai][nm]": 2, "19[5-7]": 1, "港": 1, "é|ネ": 2, "^(?=.*summer)(?=.*last)": 1}
+    searches = spark.createDataFrame(zip(expected), "search_text string")
+    chosen = choose_trigrams(searches, TitleIndex.of(_catalog(spark)))
+    assert dict(chosen.groupBy("search_text").sum().collect()) == expected
+
+
 def test_a_stored_index_finds_the_same_and_filters_in_its_scan(spark, tmp_path, capsys):
     TitleIndex.of(_catalog(spark)).save(str(tmp_path))
     index = TitleIndex.load(spark, str(tmp_path))
@@ -122,3 +135,7 @@ def test_a_refreshed_store_is_not_searched_through_its_earlier_index(spark, odd,
     refresh_store(spark, store, spark.createDataFrame(records, ["record_id", "delivery_id", "file_name", "raw_text"]))
     searches = spark.createDataFrame([(1, "quixotic zep")], "search_id long, search_text string")
     assert rows_of(StoreReports(spark, store).search(searches), "movie_id", "year") == [(777777, 2024)]
+
+    args = build_parser().parse_args(["search", "--store", store, "--refused", f"{store}/refused", "quixotic", "(19"])
+    assert rows_of(args.run(spark, args), "search_id", "movie_id") == [(1, 777777)]
+    assert rows_of(load_table(spark, f"{store}/refused")) == [(2, "(19", "malformed")]
