@@ -3,11 +3,14 @@
 Rows are hashed to blocks and anchors to pages, both of bounded size and whatever their labels or vectors are. A task
 scans one block for one page by ``vertical_scan``, and only the best rows of each score window leave it. Blocks are
 visited in growing waves, and what a wave finds raises the floors of the windows for the next. The result is exact.
+
+For the positives, each label has blocks and pages of its own, so an anchor never meets the rows of other labels.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.sparse import counting_runs
 from reelrank.llm.vertical_scan import ColumnBlock
 from reelrank.operators.buckets import BUCKET, apply_to_buckets, bucket_of, growing_ranges
+from reelrank.operators.joins import lookup_join
 from reelrank.operators.ranking import top_per_group
 from reelrank.runtime import Limit
 from reelrank.sources.scratch import stage
@@ -33,6 +37,7 @@ _WAVE_GROWTH = 16
 # Vectors of a smaller squared length than this have inner products that fit 64 bits.
 _SCORE_LIMIT = 2**62
 _WINDOW = ["anchor_id", "window_id"]
+_FOUND = "anchor_id long, window_id long, vec_id long, score long"
 
 
 @dataclass(frozen=True)
@@ -64,13 +69,13 @@ def mine_hard_negatives(embeddings: DataFrame, is_anchor: Column, settings: Mini
     anything = index.anchors.select("anchor_id").withColumns(
         {"window_id": F.col("anchor_id"), "low": F.lit(-_SCORE_LIMIT), "high": F.lit(_SCORE_LIMIT)}
     )
-    positives = index.best_in(anything, settings.n_positives, same_label=True).select(
+    positives = index.best_of_own_label(anything, settings.n_positives).select(
         "anchor_id", F.col("vec_id").alias("window_id"), F.col("score").alias("positive_score")
     )
     one_percent = F.col("positive_score").cast("decimal(19, 0)") / 100
     bounds = {"low": F.ceil(one_percent * settings.low_percent), "high": F.floor(one_percent * settings.high_percent)}
     windows = positives.select(*_WINDOW, *(_as_score(bound).alias(name) for name, bound in bounds.items()))
-    negatives = index.best_in(windows.where("low <= high"), settings.n_negatives, same_label=False)
+    negatives = index.best_of_other_labels(windows.where("low <= high"), settings.n_negatives)
     return negatives.join(positives, _WINDOW).select(
         "anchor_id",
         F.col("window_id").alias("positive_id"),
@@ -82,43 +87,90 @@ def mine_hard_negatives(embeddings: DataFrame, is_anchor: Column, settings: Mini
 
 
 class _BlockedRows:
-    """Stored rows of ``vec_id``, ``label``, ``vector`` and ``is_anchor``, and how they are tiled."""
+    """Stored rows of ``vec_id``, ``label``, ``vector`` and ``is_anchor``, and how they are tiled.
+
+    Both searches give, for each window of each anchor, the first ``k`` rows with a ``score`` from ``low`` to ``high``.
+    """
 
     def __init__(self, rows: DataFrame):
-        spark = rows.sparkSession
-        n_rows, n_anchors, width = rows.agg(F.count("*"), F.count_if("is_anchor"), F.max(F.size("vector"))).first()
-        block_rows = max(BLOCK_CELLS.of(spark) // (width or 1), 1)
+        spark, size, asking = rows.sparkSession, F.col("n_rows"), F.col("n_anchors")
+        counts = rows.groupBy("label").agg(F.count("*"), F.count_if("is_anchor"), F.max(F.size("vector")))
+        labels = stage(counts.toDF("label", "n_rows", "n_anchors", "width"))
+        totals = F.sum(size), F.sum(asking), F.max("width"), F.max(size), F.sum(size.cast("double") * asking)
+        n_rows, n_anchors, width, largest_label, n_own_pairs = (total or 1 for total in labels.agg(*totals).first())
+
+        most_rows = max(BLOCK_CELLS.of(spark) // width, 1)
         for_all_cores = min(spark.sparkContext.defaultParallelism, n_rows // _MIN_BLOCK_ROWS)
-        self._n_blocks = max(math.ceil(n_rows / block_rows), for_all_cores, 1)
-        self._n_pages = max(math.ceil(n_anchors / block_rows), 1)
+        self._n_blocks = max(math.ceil(n_rows / most_rows), for_all_cores)
+        self._n_pages = math.ceil(n_anchors / most_rows)
         self._rows = rows.drop("is_anchor")
         self.anchors = rows.where("is_anchor").select(F.col("vec_id").alias("anchor_id"), "label", "vector")
 
-    def best_in(self, windows: DataFrame, k: int, same_label: bool) -> DataFrame:
-        """The first ``k`` other rows whose ``score`` is from ``low`` to ``high``, for each window of each anchor."""
+        block_rows = math.ceil(n_rows / self._n_blocks)
+        self._own_tilings = labels.where(asking > 0).select(
+            "label", F.ceil(size / block_rows).alias("n_blocks"), F.ceil(asking / most_rows).alias("n_pages")
+        )
+        self._most_own_blocks = math.ceil(largest_label / block_rows)
+        # A row is copied once for each page of its label, and small labels share a bucket.
+        self._n_own_buckets = self._n_blocks + int(n_own_pairs / most_rows / block_rows)
+
+    def best_of_own_label(self, windows: DataFrame, k: int) -> DataFrame:
+        """Search the other rows of each anchor's label."""
+        return self._in_waves(windows, k, self._most_own_blocks, self._scan_own_label)
+
+    def best_of_other_labels(self, windows: DataFrame, k: int) -> DataFrame:
+        """Search the rows of all labels but the anchor's."""
+        return self._in_waves(windows, k, self._n_blocks, self._scan_other_labels)
+
+    def _in_waves(
+        self, windows: DataFrame, k: int, n_blocks: int, scan: Callable[[DataFrame, range, int], DataFrame]
+    ) -> DataFrame:
         best = None
-        for blocks in growing_ranges(self._n_blocks, _WAVE_GROWTH, _WAVE_GROWTH):
+        for blocks in growing_ranges(n_blocks, _WAVE_GROWTH, _WAVE_GROWTH):
             if best is None:
-                found = self._scan(windows, blocks, k, same_label)
+                found = scan(self._asking(windows), blocks, k)
             else:
                 floors = best.where(F.col("rank") == k).select(*_WINDOW, "score")
                 narrowed = windows.join(floors, _WINDOW, "left").withColumn("low", F.greatest("low", "score"))
-                found = self._scan(narrowed, blocks, k, same_label).unionByName(best.drop("rank"))
+                found = scan(self._asking(narrowed), blocks, k).unionByName(best.drop("rank"))
             best = stage(top_per_group(found, _WINDOW, [F.desc("score"), "vec_id"], k))
         return best
 
-    def _scan(self, windows: DataFrame, blocks: range, k: int, same_label: bool) -> DataFrame:
-        n_pages, n_tiles = self._n_pages, self._n_pages * len(blocks)
+    def _asking(self, windows: DataFrame) -> DataFrame:
         listed = windows.groupBy("anchor_id").agg(F.collect_list(F.array("window_id", "low", "high")).alias("windows"))
+        return self.anchors.join(listed, "anchor_id")
+
+    def _scan_own_label(self, anchors: DataFrame, blocks: range, k: int) -> DataFrame:
+        n_blocks, n_pages, block, page = map(F.col, ["n_blocks", "n_pages", "block", "page"])
+        visits = (
+            lookup_join(anchors, self._own_tilings, "label", like=self.anchors)
+            .where(n_blocks > blocks[0])
+            .withColumn("page", F.pmod(F.xxhash64("anchor_id"), n_pages))
+            .withColumn("block", F.explode(F.sequence(F.lit(blocks[0]), F.least(F.lit(blocks[-1]), n_blocks - 1))))
+        )
+        rows = (
+            lookup_join(self._rows, self._own_tilings, "label")
+            .withColumn("block", F.pmod(F.xxhash64("vec_id"), n_blocks))
+            .where(block.between(blocks[0], blocks[-1]))
+            .withColumn("page", F.explode(F.sequence(F.lit(0), n_pages - 1)))
+        )
+        # Tiles of one label have different numbers. If two labels share a number, the scan's bitmap keeps them apart.
+        tile = F.hash("label") + block * n_pages + page
+        placed = {"tile": tile, BUCKET: F.pmod(tile, self._n_own_buckets).cast("int")}
+        sides = (side.withColumns(placed).drop("n_blocks", "n_pages", "block", "page") for side in (visits, rows))
+        return apply_to_buckets(*sides, self._n_own_buckets, partial(_scan_own_tiles, k=k), _FOUND)
+
+    def _scan_other_labels(self, anchors: DataFrame, blocks: range, k: int) -> DataFrame:
+        n_pages, n_tiles = self._n_pages, self._n_pages * len(blocks)
         page_tiles = F.sequence(bucket_of("anchor_id", n_pages), F.lit(n_tiles - 1), F.lit(n_pages))
         first_tile = (bucket_of("vec_id", self._n_blocks) - blocks[0]) * n_pages
         rows = self._rows.where(first_tile.between(0, n_tiles - 1))
         return apply_to_buckets(
-            self.anchors.join(listed, "anchor_id").withColumn(BUCKET, F.explode(page_tiles)),
+            anchors.withColumn(BUCKET, F.explode(page_tiles)),
             rows.withColumn(BUCKET, F.explode(F.sequence(first_tile, first_tile + n_pages - 1))),
             n_tiles,
-            partial(_scan_tile, k=k, same_label=same_label),
-            "anchor_id long, window_id long, vec_id long, score long",
+            partial(_scan_tile, k=k, same_label=False),
+            _FOUND,
         )
 
 
@@ -139,6 +191,18 @@ def _as_score(bound: Column) -> Column:
     return F.greatest(F.least(bound, F.lit(_SCORE_LIMIT)), F.lit(-_SCORE_LIMIT)).cast("long")
 
 
+def _scan_own_tiles(anchors: pa.Table, rows: pa.Table, k: int) -> pa.Table:
+    pages, blocks = _by_tile(anchors), _by_tile(rows)
+    found = [_scan_tile(page, blocks[tile], k, same_label=True) for tile, page in pages.items() if tile in blocks]
+    return pa.concat_tables(found).combine_chunks() if found else pa.table({})
+
+
+def _by_tile(rows: pa.Table) -> dict[int, pa.Table]:
+    rows = rows.sort_by("tile")
+    tiles, starts, counts = np.unique(rows["tile"].to_numpy(), return_index=True, return_counts=True)
+    return {tile: rows.slice(start, count) for tile, start, count in zip(tiles, starts, counts)}
+
+
 def _scan_tile(anchors: pa.Table, rows: pa.Table, k: int, same_label: bool) -> pa.Table:
     rows = rows.sort_by("vec_id")
     width = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (anchors, rows))

@@ -77,6 +77,17 @@ def test_several_pages_and_waves_of_blocks_give_the_same_triples(narrow_spark):
     assert rows_of(found) == all_pairs(rows, 15, Mining())
 
 
+def test_a_label_of_many_blocks_and_pages_beside_many_tiny_labels(spark):
+    session = spark.newSession()
+    session.conf.set(BLOCK_CELLS.name, 100)
+    # 200 rows fill more blocks than the first wave has. The other labels have one to three rows, or no anchor.
+    rows = [(n, vector, "hot" if n < 160 else str(n**2 // 1_000)) for n, vector, _ in random_rows(400)]
+    found = mine_hard_negatives(table(session, rows, EMBEDDINGS), F.col("vec_id") % 7 == 0)
+    expected = all_pairs(rows, 7, Mining())
+    assert {anchor < 160 for anchor, *_ in expected} == {True, False}
+    assert rows_of(found) == expected
+
+
 def test_odd_rows(spark):
     huge = [(500, [4e6, 4e6], "x"), (501, [4e6, 4e6 + 1], "x"), (502, [4e6, 1.0], "y")]
     uneven = [(100, [], "a"), (110, [0.0] * 10, "b"), (120, [0.02] * 700, "c"), (130, [1], "z")]
