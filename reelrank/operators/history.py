@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import NOISE, utc_date
 from reelrank.functions.sparse import SparseRows
-from reelrank.operators.buckets import apply_to_buckets, schema_of
+from reelrank.operators.buckets import schema_of
 from reelrank.operators.design import MIN_TASTE_ROWS, SIMILARITY_SCALE
 from reelrank.operators.joins import lookup_join
+from reelrank.operators.movie_rows import MovieRows
 from reelrank.operators.text_features import TextFeatures
 from reelrank.operators.vectors import divide_by_heat, unit_vectors, vector_entries, with_similarity
 from reelrank.runtime import concurrently
@@ -76,7 +77,7 @@ def _with_history(days: DataFrame, *keys: str) -> DataFrame:
 def _with_daily_similarity(rows: DataFrame, text: TextFeatures, sizes: DataFrame) -> DataFrame:
     parts = divide_by_heat(rows, "user_id", sizes)
     schema = f"{schema_of(rows, rows.columns)}, similarity double"
-    result = apply_to_buckets(parts.ordinary, parts.needed(text.vectors), parts.n_buckets, _bucket_similarities, schema)
+    result = parts.apply(MovieRows(text.vectors), _bucket_similarities, schema)
     if parts.hot is None:
         return result
     user_day = F.concat_ws(":", "user_id", "day")

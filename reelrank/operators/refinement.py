@@ -59,18 +59,18 @@ class Refinement:
 
         if keeps_reserves := reserve > 0 and recommender.profits_from_reserves:
             tastes, offering = tastes.staged(), stage(offered.select("profile").distinct())
-            reserves = lists_of(tastes.among(offering), n_shown + reserve)
-            shown = reserves.where(F.col("rank") <= n_shown).union(lists_of(tastes.among(offering, "anti"), n_shown))
+            reserves = stage(lists_of(tastes.among(offering), n_shown + reserve))
+            of_others = stage(lists_of(tastes.among(offering, "anti"), n_shown))
+            shown = reserves.where(F.col("rank") <= n_shown).union(of_others)
         else:
             shown = stage(lists_of(tastes, n_shown))
         feedback = stage(offered.select(*_PAIR, "rating").join(shown, _PAIR))
         changed = feedback.select("profile").distinct()
         earlier = lookup_join(tastes.profiles.ratings, changed, "profile", "semi", reused=True)
         added = feedback.select(*_PAIR, "rating", F.lit(True).alias("known"))
-        after = Tastes.of(Profiles.of_marked(earlier.unionByName(added)), recommender.store.text)
+        after = Tastes(Profiles.of_marked(earlier.unionByName(added)), tastes.movies)
         if not keeps_reserves:
             return cls(tastes, shown, feedback, after, after.profiles, lists_of(after, n_final), n_final)
-        after = after.staged()
         proven = stage(proven_lists(recommender, reserves, n_shown + reserve, tastes, after, n_final))
         others = after.among(proven.where("rank = 1"), "anti")
         return cls(tastes, shown, feedback, after, others.profiles, proven.union(lists_of(others, n_final)), n_final)
