@@ -8,19 +8,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Accumulator
+from pyspark import Accumulator, Broadcast
 
 from reelrank.functions.ratings import RANK_DECIMALS
-from reelrank.functions.sparse import SparseRows, best_per_row, counting_runs
-from reelrank.operators.block_ranking import CHUNK_CELLS, TIE_MARGIN, in_tie_order, list_ends
+from reelrank.functions.sparse import SparseRows, best_per_row, counting_runs, even_spans
+from reelrank.operators.block_ranking import CHUNK_CELLS, TIE_MARGIN, in_tie_order, listed_pairs, ranked_again
+from reelrank.operators.buckets import stacked
+from reelrank.sources.shared_blocks import SharedBlocks
 
 # Every movie has a posting under this term, which fills lists with movies that share no real term with their query.
 NO_TERM = -1
-ROUTE_TYPE = "array<struct<block: int, cells: array<int>>>"
 
 # A query starts with about this many postings for each movie that it asks for, out of at most this many cells.
 _FIRST_POSTINGS, _FIRST_CELLS = 8, 64
-_QUERIES_PER_STEP = 200
 
 
 @dataclass(frozen=True)
@@ -46,37 +46,39 @@ class CellDirectory:
         self._starts = np.searchsorted(terms, np.arange(terms.max(initial=0) + 2))
         self._n_postings = np.diff(np.append(0, np.cumsum(self._cells["size"]))[self._starts])
         self._commonness = np.argsort(np.argsort(self._n_postings, kind="stable"))
+        self.width = len(self._n_postings)
 
-    def routes(self, queries: pa.Table) -> pa.Array:
-        """Each query's first route or, if it brings the ``score`` that ends its list, the route that remains."""
-        steps = range(0, len(queries), _QUERIES_PER_STEP)
-        return pa.concat_arrays([self._routes(queries.slice(start, _QUERIES_PER_STEP)) for start in steps])
+    def count_cells(self, vectors: SparseRows) -> np.ndarray:
+        """For each query, a bound on the number of cells that its routes are chosen from."""
+        n_terms = vectors.lengths if self._is_exact else np.minimum(vectors.lengths, self._probing.n_terms)
+        return n_terms * np.diff(self._starts).max()
 
-    def _routes(self, queries: pa.Table) -> pa.Array:
-        is_first, depth = "score" not in queries.column_names, queries["depth"].to_numpy()
-        query, cell, ceiling, promise = self._prospects(SparseRows.from_arrow(queries), self._is_exact and not is_first)
+    def routes(self, vectors: SparseRows, depth: np.ndarray) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
+        """The queries and cells that give first lists of ``depth``, and the other pairs with what each may score."""
+        query, cell, ceiling, promise = self._prospects(vectors)
         best, places = best_per_row(query[promise > -np.inf], promise[promise > -np.inf], _FIRST_CELLS)
         best = np.flatnonzero(promise > -np.inf)[best]
         before = np.cumsum(self._cells["size"][cell[best]]) - self._cells["size"][cell[best]]
         first = best[before - before[np.arange(len(best)) - places] < _FIRST_POSTINGS * depth[query[best]]]
-        if is_first:
-            # Of the movies that share no term with a query, only the first ``depth`` by prior can be on its list.
-            n_tiers = np.minimum(np.frexp(depth)[1], self._starts[0])
-            fillers = np.repeat(np.arange(len(queries)), n_tiers), counting_runs(n_tiers)
-            return self._by_block(len(queries), *map(np.append, (query[first], cell[first]), fillers))
-        bars = list_ends(queries, "score") - queries["offset"].to_numpy() - TIE_MARGIN
-        remains = (ceiling if self._is_exact else promise) >= bars[query]
-        remains[first] = False
-        return self._by_block(len(queries), query[remains], cell[remains])
-
-    def _prospects(self, vectors: SparseRows, of_all_terms: bool) -> tuple[np.ndarray, ...]:
+        # Of the movies that share no term with a query, only the first ``depth`` by prior can be on its list.
+        n_tiers, numbers = np.minimum(np.frexp(depth)[1], self._starts[0]), self._cells["cell"]
+        starters = np.append(query[first], np.repeat(np.arange(len(vectors)), n_tiers))
+        later = query, numbers[cell], ceiling if self._is_exact else promise
+        return (
+            (starters, numbers[np.append(cell[first], counting_runs(n_tiers))]),
+            tuple(np.delete(values, first) for values in later),
+        )
+
+    def _prospects(self, vectors: SparseRows) -> tuple[np.ndarray, ...]:
         """Queries, their terms' cells, the most that each can score and, for the strongest terms, what it promises."""
         vectors = vectors.keep(np.append(self._n_postings, 0).take(vectors.terms, mode="clip") > 0)
         is_strong = np.zeros(len(vectors.terms), bool)
         is_strong[best_per_row(vectors.rows, vectors.weights.round(RANK_DECIMALS), self._probing.n_terms)[0]] = True
-        n_cells = np.diff(self._starts)[vectors.terms] * (is_strong | of_all_terms)
-        cell = np.repeat(self._starts[vectors.terms], n_cells) + counting_runs(n_cells)
         rests = self._rests(vectors)
+        if not self._is_exact:
+            vectors, rests, is_strong = vectors.keep(is_strong), rests[is_strong], is_strong[is_strong]
+        n_cells = np.diff(self._starts)[vectors.terms]
+        cell = np.repeat(self._starts[vectors.terms], n_cells) + counting_runs(n_cells)
         own = {"weight": vectors.weights, "rest": rests, "length": np.hypot(vectors.weights, rests)}
         by_term, by_rest, by_length = (np.repeat(own[name], n_cells) * self._cells[name][cell] for name in own)
         cosine, prior = np.minimum(by_term + by_rest, by_length), self._cells["prior"][cell]
@@ -86,60 +88,91 @@ class CellDirectory:
 
     def _rests(self, vectors: SparseRows) -> np.ndarray:
         """For each entry, the length of the part of its vector that lies in commoner terms."""
-        order = np.argsort(vectors.rows * len(self._commonness) - self._commonness[vectors.terms])
-        running, rests = np.append(0, np.cumsum(vectors.weights[order] ** 2)), np.empty(len(order))
-        rests[order] = np.sqrt(running[:-1] - vectors.per_entry(running[vectors.offsets[:-1]]))
-        return rests
-
-    def _by_block(self, n_queries: int, query: np.ndarray, cell: np.ndarray) -> pa.Array:
-        n_blocks = self._cells["n_blocks"][cell]
-        block = np.repeat(self._cells["first_block"][cell], n_blocks) + counting_runs(n_blocks)
-        stops = np.repeat(query, n_blocks) << 32 | block
-        order = np.argsort(stops)
-        stops, starts = np.unique(stops[order], return_index=True)
-        numbers = np.repeat(self._cells["cell"][cell], n_blocks)[order]
-        cells = pa.ListArray.from_arrays(np.append(starts, len(order)), numbers)
-        visits = pa.StructArray.from_arrays([stops.astype(np.int32), cells], ["block", "cells"])
-        return pa.ListArray.from_arrays(np.searchsorted(stops >> 32, np.arange(n_queries + 1)), visits)
+        places = vectors.rows * (self.width + 1) + (self.width - self._commonness)[vectors.terms]
+        squares = np.zeros((len(vectors), self.width + 1))
+        squares.ravel()[places] = vectors.weights**2
+        return np.sqrt(np.cumsum(squares, axis=1).ravel()[places - 1])
+
+
+def with_inverted_cells(movies: pa.Table, tie_breakers: tuple[str, ...]) -> pa.Table:
+    """A block whose ``cells``, read end to end, ascend. Beside each, ``holders`` has the position of its movie."""
+    movies = in_tie_order(movies, tie_breakers)
+    cells = movies["cells"].combine_chunks()
+    order, offsets = pc.sort_indices(cells.flatten()), np.append(0, np.cumsum(cells.value_lengths()))
+    movies = movies.drop_columns("cells")
+    for name, values in {"cells": cells.flatten(), "holders": cells.value_parent_indices().cast(pa.int32())}.items():
+        movies = movies.append_column(name, pa.ListArray.from_arrays(offsets, values.take(order)))
+    return movies
 
 
 @dataclass(frozen=True)
 class CellRanker:
-    """Scores the movies of a block that lie in each visitor's ``cells``, and keeps its ``depth`` best."""
+    """Scores the movies in the cells on each query's routes, and keeps the ``k`` best that it doesn't exclude."""
 
+    directory: Broadcast
+    blocks: SharedBlocks
+    block_size: int
     key: str
+    k: int
     gain: float
     tie_breakers: tuple[str, ...]
+    shown: list[str]
     effort: Accumulator
 
-    def __call__(self, visits: pa.Table, movies: pa.Table) -> pa.Table:
-        movies = in_tie_order(movies, self.tie_breakers)
-        vectors, prior = SparseRows.from_arrow(movies), movies["prior"].to_numpy()
-        holders, held = _listed_cells(movies)
-        order = np.argsort(held)
-        holders, held = holders[order], held[order]
-        width = max(vectors.width, SparseRows.from_arrow(visits).width)
-        step, lists = max(CHUNK_CELLS // max(width, len(held)), 1), []
-        for chunk in (visits.slice(start, step) for start in range(0, len(visits), step)):
-            askers, asked = _listed_cells(chunk)
-            starts = np.searchsorted(held, asked)
-            sizes = np.searchsorted(held, asked, "right") - starts
-            met = np.repeat(askers, sizes) * len(movies) + holders[np.repeat(starts, sizes) + counting_runs(sizes)]
-            query, movie = np.divmod(np.unique(met), len(movies))
-            cosine = vectors.dot_rows(movie, SparseRows.from_arrow(chunk).dense(width), query)
-            score = chunk["offset"].to_numpy()[query] + (prior[movie] + self.gain * cosine)
-            self.effort.add(Counter(visits=len(chunk), pairs=len(query)))
-
-            depth = chunk["depth"].to_numpy()
-            good = np.flatnonzero(score >= list_ends(chunk, "score")[query] - TIE_MARGIN)
-            best, places = best_per_row(query[good], score[good].round(RANK_DECIMALS), depth.max())
-            best = good[best][places < depth[query[good][best]]]
-            listed = {name: movies[name].take(movie[best]) for name in ("movie_id", *self.tie_breakers)}
-            keys = {self.key: chunk[self.key].take(query[best])}
-            lists.append(pa.table({**keys, **listed, "score": score[best], "similarity": cosine[best]}))
-        return pa.concat_tables(lists).combine_chunks()
-
-
-def _listed_cells(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """For every cell that a row lists, the row's position and the cell."""
-    return pc.list_parent_indices(rows["cells"]).to_numpy(), pc.list_flatten(rows["cells"]).to_numpy()
+    def __call__(self, queries: pa.Table) -> pa.Table:
+        directory, vectors = self.directory.value, SparseRows.from_arrow(queries)
+        width = max(vectors.width, directory.width)
+        loads = np.maximum(directory.count_cells(vectors), max(width, self.block_size // 2))
+        return stacked(self._lists(queries[span], width) for span in even_spans(loads, CHUNK_CELLS))
+
+    def _lists(self, queries: pa.Table, width: int) -> pa.Table:
+        vectors, offset = SparseRows.from_arrow(queries), queries["offset"].to_numpy()
+        first, (query, cell, reach) = self.directory.value.routes(vectors, self.k + queries["n_excluded"].to_numpy())
+        dense, ends = vectors.dense(width), np.full(len(queries), np.inf)
+        if not len(lists := self._extended(pa.table({}), queries, dense, first, -ends)):
+            return lists
+        # A list that is not full by now already holds all that the query doesn't exclude.
+        last = lists.filter(pc.equal(lists["rank"], self.k))
+        ends[last[self.key].to_numpy()] = last["score"].to_numpy() - TIE_MARGIN
+        remains = reach >= (ends - offset)[query]
+        lists = self._extended(lists, queries, dense, (query[remains], cell[remains]), ends)
+        return lists.set_column(0, self.key, queries[self.key].take(lists[self.key]))
+
+    def _extended(
+        self, lists: pa.Table, queries: pa.Table, dense: np.ndarray, route: tuple[np.ndarray, ...], ends: np.ndarray
+    ) -> pa.Table:
+        """``lists`` with the movies that reach their ``ends``, out of the pairs of queries and cells of a ``route``."""
+        found, offset = [lists], queries["offset"].to_numpy()
+        for movies in map(self.blocks.read, self.blocks.numbers):
+            if (is_met := _met(movies, len(queries), *route)) is None:
+                continue
+            is_met[listed_pairs(queries["excluded"], movies)] = False
+            if len(lists):
+                places = pc.index_in(lists["movie_id"], value_set=movies["movie_id"])
+                is_met[lists[self.key].filter(places.is_valid()).to_numpy(), places.drop_null().to_numpy()] = False
+            query, movie = np.divmod(np.flatnonzero(is_met), len(movies))
+            cosine = SparseRows.from_arrow(movies).dot_rows(movie, dense, query)
+            score = offset[query] + (movies["prior"].to_numpy()[movie] + self.gain * cosine)
+            self.effort.add(Counter(visits=int(is_met.any(axis=1).sum()), pairs=len(query)))
+
+            good = np.flatnonzero(score >= ends[query])
+            best, ranks = best_per_row(query[good], score[good].round(RANK_DECIMALS), self.k)
+            best = good[best]
+            columns = {self.key: query[best], "rank": pa.array(ranks + 1, pa.int32())}
+            columns |= {name: movies[name].take(movie[best]) for name in self.shown}
+            found.append(pa.table(columns | {"score": score[best], "similarity": cosine[best]}))
+        return ranked_again(stacked(found), self.key, self.k, self.tie_breakers)
+
+
+def _met(movies: pa.Table, n_queries: int, asker: np.ndarray, cell: np.ndarray) -> np.ndarray | None:
+    """Whether each query has each movie of a block in one of its cells; None if no query has any."""
+    held, holders = (pc.list_flatten(movies[name]).to_numpy() for name in ("cells", "holders"))
+    starts = np.searchsorted(held, cell)
+    sizes = np.searchsorted(held, cell, "right") - starts
+    if not sizes.any():
+        return None
+    is_met = np.zeros((n_queries, len(movies)), bool)
+    for span in even_spans(sizes, CHUNK_CELLS):
+        postings = np.repeat(starts[span], sizes[span]) + counting_runs(sizes[span])
+        is_met[np.repeat(asker[span], sizes[span]), holders[postings]] = True
+    return is_met

@@ -6,32 +6,30 @@ If a term is the rarest that a query and a movie share, their cosine is at most
 product of their rests (the prefix and norm filters of Anastasiu and Karypis, "L2AP", ICDE 2014).
 
 A query first joins its most promising cells, which gives it a list. Then it joins the cells whose bound reaches the end
-of that list. The long postings of common terms have small rests, so they are rarely joined.
+of that list. The long postings of common terms have small rests, so they are rarely joined. Each movie is stored
+once, in a block with its postings, and the join runs in the task that holds the query.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import replace
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.functions.sparse import VECTOR_COLUMNS
-from reelrank.operators.buckets import apply_to_blocks, count_buckets, count_visits, schema_of
 from reelrank.operators.joins import lookup_join
-from reelrank.operators.matching import Queries, list_order
-from reelrank.operators.posting_cells import NO_TERM, ROUTE_TYPE, CellDirectory, CellRanker, Probing
+from reelrank.operators.matching import QUERY, Queries, list_order
+from reelrank.operators.posting_cells import NO_TERM, CellDirectory, CellRanker, Probing, with_inverted_cells
 from reelrank.operators.ranking import with_position
 from reelrank.operators.vectors import vector_entries
 from reelrank.runtime import BLOCK_MOVIES, named_counts
 from reelrank.sources.scratch import stage
+from reelrank.sources.shared_blocks import share_blocks
 
 # Weights and rests from 0 to 1 are cut into this many levels, finer towards 0.
 _LEVELS = 12
-# In the size of a block, a posting counts as one movie for every so many terms of its vector, and as half beside them.
-_TERMS_PER_MOVIE = 100
 _CELL = ["term_id", "tier", "weight_level", "rest_level"]
 
 
@@ -50,73 +48,39 @@ class PostingIndex:
         spark = movies.sparkSession
         self._gain, self._tie_breakers, self.effort = gain, tuple(tie_breakers), named_counts(spark)
         self._movies = stage(movies)
-        postings = stage(_postings(self._movies, tie_breakers))
-        cells = stage(_cells(postings, BLOCK_MOVIES.of(spark)))
-        block = F.col("first_block") + F.pmod(F.xxhash64("movie_id"), "n_blocks").cast("int")
-        placed = lookup_join(postings, cells.select(*_CELL, "cell", "first_block", "n_blocks"), _CELL)
-        members = placed.groupBy("movie_id", block.alias("block")).agg(F.collect_list("cell").alias("cells"))
-        vectors = self._movies.select("movie_id", *tie_breakers, "prior", *VECTOR_COLUMNS)
-        self._blocks = stage(members.join(vectors, "movie_id"))
-        self._directory = CellDirectory(cells.toArrow(), gain, probing)
+        n_movies, has_priors = self._movies.agg(F.count("*"), F.min("prior") < F.max("prior")).first()
+        self._block_size = min(BLOCK_MOVIES.of(spark), max(n_movies, 1))
+        postings = stage(_postings(self._movies, tie_breakers, has_priors))
+        cells = stage(_cells(postings))
+        block = F.floor((F.col("position") - 1) / self._block_size).cast("int").alias("block")
+        placed = lookup_join(postings.select(*_CELL, "movie_id", block), cells.select(*_CELL, "cell"), _CELL)
+        members = placed.groupBy("movie_id").agg(F.min("block").alias("block"), F.collect_list("cell").alias("cells"))
+        self._blocks = share_blocks(
+            members.join(self._movies, "movie_id"),
+            max(math.ceil(n_movies / self._block_size), 1),
+            partial(with_inverted_cells, tie_breakers=self._tie_breakers),
+        )
+        self._directory = spark.sparkContext.broadcast(CellDirectory(cells.toArrow(), gain, probing))
 
     def best(self, queries: Queries) -> DataFrame:
         """Each query's list, with the columns that ``MovieIndex`` gives one way. Scores are always the true ones.
 
-        A query asks for as many further movies as it excludes, and a join then removes those. So lists are full, and
-        no task needs all exclusions of a query.
+        A query asks for as many further movies as it excludes, so lists are full.
         """
-        if queries.excluded is None:
-            queries = replace(queries, vectors=queries.vectors.table(), excluded=queries.vectors.rows)
-        key, excluded = queries.key, queries.excluded.select(queries.key, "movie_id")
-        depth = (queries.k + F.coalesce("count", F.lit(0))).alias("depth")
-        counted = queries.vectors.join(excluded.groupBy(key).count(), key, "left")
-        first = self._routed(counted.select(key, "offset", depth, *VECTOR_COLUMNS), queries)
-        lists = self._lists(queries, self._scored(first, key).join(excluded, [key, "movie_id"], "anti"))
-        # A list that is not full by now already holds all that the query doesn't exclude.
-        ends = lists.where(F.col("rank") == queries.k).select(key, "score")
-        more = self._scored(self._routed(first.drop("route").join(ends, key), queries), key)
-        lists = self._lists(queries, more.join(excluded, [key, "movie_id"], "anti").unionByName(lists.drop("rank")))
-        shown = [name for name in queries.shown if name not in lists.columns]
-        return lookup_join(lists, self._movies.select("movie_id", *shown), "movie_id") if shown else lists
-
-    def _routed(self, vectors: DataFrame, queries: Queries) -> DataFrame:
-        """Add each query's ``route``: the blocks that it visits, and its cells in each."""
-        directory = self._directory
-
-        @F.arrow_udf(ROUTE_TYPE)
-        def route(rows: pa.Array) -> pa.Array:
-            return directory.routes(pa.Table.from_struct_array(rows))
-
-        spread = vectors.repartition(count_buckets(vectors.sparkSession, queries.count), queries.key)
-        return stage(spread.withColumn("route", route(F.struct(*vectors.drop(queries.key).columns))))
-
-    def _scored(self, routed: DataFrame, key: str) -> DataFrame:
-        visits = routed.select(*routed.drop("route").columns, F.inline("route"))
-        listed = schema_of(self._blocks, ["movie_id", *self._tie_breakers])
-        schema = f"{schema_of(visits, [key])}, {listed}, score double, similarity double"
-        ranker = CellRanker(key, self._gain, self._tie_breakers, self.effort)
-        return apply_to_blocks(visits, key, count_visits(visits), self._blocks, ranker, schema)
-
-    def _lists(self, queries: Queries, found: DataFrame) -> DataFrame:
-        """A movie may have been found through several terms. Its rows are equal, so they share a rank."""
-        order = Window.partitionBy(queries.key).orderBy(*list_order("score", self._tie_breakers))
-        ranked = found.withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= queries.k)
-        return stage(ranked.dropDuplicates([queries.key, "rank"]))
-
-
-def _postings(movies: DataFrame, tie_breakers: Sequence[str]) -> DataFrame:
+        shown = list(dict.fromkeys(["movie_id", *queries.shown, *self._tie_breakers]))
+        index = self._directory, self._blocks, self._block_size
+        ranker = CellRanker(*index, QUERY, queries.k, self._gain, self._tie_breakers, shown, self.effort)
+        return stage(queries.answered(ranker, self._movies.select(shown)))
+
+
+def _postings(movies: DataFrame, tie_breakers: Sequence[str], has_priors: bool) -> DataFrame:
     """Every entry of every vector with its cell, and each movie once more under ``NO_TERM``.
 
     Tiers follow the order of priors and double in size, so the cells of the best priors stay small in any catalog.
     """
-    (has_priors,) = movies.agg(F.min("prior") < F.max("prior")).first()
-    tiered = with_position(movies, list_order("prior", tie_breakers), "position").withColumns(
-        {
-            "tier": F.length(F.bin("position")) - 1,
-            "load": 0.5 + F.coalesce(F.array_size("terms"), F.lit(0)) / _TERMS_PER_MOVIE,
-        }
-    )
-    of_movie = ["movie_id", "prior", "tier", "load"]
+    numbered = with_position(movies, list_order("prior", tie_breakers), "position")
+    tiered = numbered.withColumn("tier", F.length(F.bin("position")) - 1).repartition("movie_id")
+    of_movie = ["movie_id", "prior", "tier", "position"]
     # There is one count for each term of the vocabulary, whose size its settings cap.
     counts = F.broadcast(vector_entries(movies).groupBy("term_id").count())
     commonest_first = Window.partitionBy("movie_id").orderBy(F.desc("count"), F.desc("term_id"))
@@ -129,15 +93,12 @@ def _postings(movies: DataFrame, tie_breakers: Sequence[str]) -> DataFrame:
     return postings.withColumns({"weight_level": weight_level, "rest_level": F.lit(0) if has_priors else rest_level})
 
 
-def _cells(postings: DataFrame, block_size: int) -> DataFrame:
-    """Each cell's number, size, largest values and blocks. Cells of one tier and term lie together."""
+def _cells(postings: DataFrame) -> DataFrame:
+    """Each cell's number, size and largest values."""
     cells = postings.groupBy(_CELL).agg(
         F.count("*").alias("size"),
-        (F.sum("load") / block_size).alias("load"),
         *(F.max(name).alias(name) for name in ("prior", "weight", "rest")),
         F.max(F.hypot("weight", "rest")).alias("length"),
     )
     in_turn = Window.orderBy("tier", "term_id", "weight_level", "rest_level")
-    earlier = F.coalesce(F.sum("load").over(in_turn.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    places = {"cell": F.row_number().over(in_turn), "first_block": F.floor(earlier), "n_blocks": F.ceil("load")}
-    return cells.withColumns({name: place.cast("int") for name, place in places.items()}).drop("load")
+    return cells.withColumn("cell", F.row_number().over(in_turn))

@@ -15,6 +15,7 @@ from reelrank.operators import vectors
 from reelrank.operators.linear_model import NUMBER_FEATURES, LinearModel, with_predictions
 from reelrank.operators.movie_features import FeatureStore
 from reelrank.operators.movie_rows import MovieRows
+from reelrank.operators.posting_cells import Probing
 from reelrank.operators.recommender import Recommender
 from reelrank.operators.tastes import Profiles, Tastes, tastes_beside_catalog
 from reelrank.operators.text_features import TextFeatures
@@ -116,3 +117,9 @@ def test_shared_movies_are_fetched_from_many_blocks_and_from_a_remote_store(spar
     remote, locate = fs.SubTreeFileSystem("/", fs.LocalFileSystem()), shared_blocks.in_task_store
     monkeypatch.setattr(shared_blocks, "in_task_store", lambda path: (remote, locate(path)[1].lstrip("/")))
     assert_same_rows(blocks.read(0), pa.table({"id": [0, 1, 2]}))
+
+
+def test_approximate_lists_store_no_tastes(world, stored):
+    lists = Recommender(world.store, world.model, probing=Probing()).recommend(world.served, 3)
+    found, exact = tuples(lists, "user_id", "movie_id"), [cell[::2] for cell in best_cells(world.cosines, 3)]
+    assert len(found) == len(exact) and len(set(found) & set(exact)) > 0.9 * len(exact)
