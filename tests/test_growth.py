@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -17,8 +19,10 @@ from reelrank.operators.movie_features import FeatureStore
 from reelrank.operators.movie_rows import MovieRows
 from reelrank.operators.posting_cells import Probing
 from reelrank.operators.recommender import Recommender
+from reelrank.operators.ridge import movie_moments, ridge_solver
 from reelrank.operators.tastes import Profiles, Tastes, tastes_beside_catalog
 from reelrank.operators.text_features import TextFeatures
+from reelrank.plans import experiments
 from reelrank.runtime import BLOCK_MOVIES, BUCKET_KEYS, BUCKET_ROWS, HOT_KEY_ROWS
 from reelrank.sources import scratch, shared_blocks
 from tests.support import assert_same_rows
@@ -123,3 +127,34 @@ def test_approximate_lists_store_no_tastes(world, stored):
     lists = Recommender(world.store, world.model, probing=Probing()).recommend(world.served, 3)
     found, exact = tuples(lists, "user_id", "movie_id"), [cell[::2] for cell in best_cells(world.cosines, 3)]
     assert len(found) == len(exact) and len(set(found) & set(exact)) > 0.9 * len(exact)
+
+
+def test_a_learning_curve_holds_one_fit_at_a_time(spark, monkeypatch):
+    running = []
+
+    def fit(*_):
+        running.append(True)
+        time.sleep(1)
+        raise MemoryError
+
+    monkeypatch.setattr(experiments, "fit_and_test", _only_for(None, fit, experiments.fit_and_test))
+    rows = spark.range(100).selectExpr("id AS user_id", "id AS movie_id", "4D AS rating", "id AS rated_at")
+    with pytest.raises(MemoryError):
+        experiments.learning_curve(rows, None)
+    assert len(running) == 1
+
+
+def _only_for(store, stand_in, original):
+    return lambda rows, given: (stand_in if given is store else original)(rows, given)
+
+
+def test_a_fit_makes_no_copies_of_its_normal_equations(spark):
+    n_terms, rng = 3_000, np.random.default_rng(0)
+    movies = SparseRows.from_dense(rng.random((2, n_terms))).append_to(pa.table({"movie_id": [0, 1]}))
+    design = spark.range(2).selectExpr("id AS movie_id", *(f"1D AS {name}" for name in ["rating", *NUMBER_FEATURES]))
+    tracemalloc.start()
+    ridge_solver(design, TextFeatures(spark.range(n_terms), spark.createDataFrame(movies))).fit()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # The bands arrive as one and a half times the matrix.
+    assert peak < 3 * 8 * n_terms**2
