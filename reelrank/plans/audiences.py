@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from reelrank.functions.ratings import RANK_DECIMALS, is_finite
-from reelrank.functions.sparse import VECTOR_COLUMNS
+from reelrank.functions.ratings import is_finite
+from reelrank.operators.audiences import closest_users
 from reelrank.operators.interactions import latest_ratings
 from reelrank.operators.joins import lookup_join
-from reelrank.operators.matching import MovieIndex, Queries
 from reelrank.operators.merges import last_records
 from reelrank.operators.tastes import MIN_PROFILE_RATINGS, Profiles, Tastes
 from reelrank.operators.text_features import tag_tokens, tfidf_vectors, token_counts
 from reelrank.plans.feature_store import load_store, load_tallies
 from reelrank.plans.ingest import judged_of_kinds
-from reelrank.runtime import BUCKET_KEYS, concurrently
+from reelrank.runtime import concurrently
 from reelrank.sources.deliveries import MOVIES, RATINGS, TAGS
 from reelrank.sources.scratch import stage
 
@@ -46,17 +44,6 @@ def find_audiences(
         return stage(tfidf_vectors(token_counts(stage(new), tags, tallies.stop_words), store.text.vocabulary))
 
     vectors, raters = concurrently(spark, vectorize, lambda: Profiles.of(current, store.movies, "user_id"))
-    votes = current.select(_PAIR).union(RATINGS.table_of(judged).where(is_finite("rating")).select(_PAIR))
-    rated = lookup_join(votes, vectors.select("movie_id"), "movie_id", "semi").distinct()
-    return _closest_users(vectors, Tastes.of(raters.with_at_least(MIN_PROFILE_RATINGS), store.text), rated, size)
-
-
-def _closest_users(movies: DataFrame, tastes: Tastes, rated: DataFrame, size: int) -> DataFrame:
-    """Matching with the roles swapped: movies ask, and users are ranked. Tastes are long, so their blocks are small."""
-    zero = F.lit(0.0)
-    users = tastes.vectors.select(F.col("user_id").alias("movie_id"), zero.alias("prior"), *VECTOR_COLUMNS)
-    asking = movies.withColumnRenamed("movie_id", "asking_id").withColumn("offset", zero)
-    queries = Queries("asking_id", asking, movies.count(), rated.select(_PAIR).toDF("movie_id", "asking_id"), size)
-    lists = MovieIndex(users, block_limit=BUCKET_KEYS).best(queries)
-    matches = lists.where(F.round("similarity", RANK_DECIMALS) > 0)
-    return matches.selectExpr("asking_id AS movie_id", "rank", "movie_id AS user_id", "similarity")
+    delivered = RATINGS.table_of(judged).where(is_finite("rating")).select(_PAIR)
+    rated = stage(lookup_join(delivered, vectors.select("movie_id"), "movie_id", "semi").distinct())
+    return closest_users(vectors, Tastes.of(raters.with_at_least(MIN_PROFILE_RATINGS), store.text), rated, size)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.sparse import SparseRows
 from reelrank.operators import vectors
+from reelrank.operators.audiences import closest_users
 from reelrank.operators.linear_model import NUMBER_FEATURES, LinearModel, with_predictions
 from reelrank.operators.movie_features import FeatureStore
 from reelrank.operators.movie_rows import MovieRows
@@ -158,3 +159,12 @@ def test_a_fit_makes_no_copies_of_its_normal_equations(spark):
     tracemalloc.stop()
     # The bands arrive as one and a half times the matrix.
     assert peak < 3 * 8 * n_terms**2
+
+
+def test_audiences_from_waves_of_users_are_exact(world, stored):
+    cosines = np.where(world.cosines > 1e-9, world.cosines, -np.inf).T
+    fan = int(cosines[5].argmax())
+    cosines[5, fan] = -np.inf
+    rated = world.spark.createDataFrame([(fan, 5)], "user_id bigint, movie_id bigint")
+    lists = closest_users(world.text.vectors, world.served, rated, 4)
+    assert tuples(lists, "movie_id", "rank", "user_id") == best_cells(cosines, 4)
