@@ -3,23 +3,36 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.draws import DEFAULT_SEED
-from reelrank.functions.ratings import NOISE
-from reelrank.functions.sparse import VECTOR_COLUMNS, SparseRows
+from reelrank.functions.draws import DEFAULT_SEED, draw
+from reelrank.functions.ratings import NOISE, RANK_DECIMALS
+from reelrank.functions.sparse import VECTOR_COLUMNS, VECTOR_SCHEMA, SparseRows
+from reelrank.operators.buckets import apply_to_piles, piles, positions, schema_of, slices, stacked
 from reelrank.operators.ml_vectors import stage_ml_vectors
+from reelrank.operators.vectors import Centroids
 from reelrank.sources.scratch import stage
 
 _USERS_PER_PARTITION = 5_000
+# The first centres are those of this many users.
+_START_USERS = 5_000
+# Users whose movies a task looks up at once, and users whose tastes it spells out at once.
+_USERS_PER_PILE, _USERS_PER_MATRIX = 20_000, 200
+# Passes end when at most this share of all users is nearer to another centre than to their own, by more than the gap.
+_MISPLACED_SHARE, _MISPLACED_GAP = 0.005, 1e-3
+_MAX_PASSES = 200
+_TALLY = "segment int, n_users bigint, n_misplaced bigint, total array<double>"
 
 
 @dataclass(frozen=True)
@@ -52,6 +65,126 @@ def segment_users(tastes: DataFrame, n_users: int, n_terms: int, k: int = 8, see
         assigned = assigned.withColumn("segment", F.coalesce(founded, "segment"))
 
 
+def segment_centroids(
+    tastes: Centroids, n_users: int, n_terms: int, k: int = 8, seed: int = DEFAULT_SEED, n_start: int = _START_USERS
+) -> Segments:
+    """``segment_users`` for any number of users, without storing their vectors.
+
+    The segments of ``n_start`` users give the first centres. Lloyd's passes over all users then move them until the
+    segments settle. Those passes read a taste as the mixture of its few movies.
+    """
+    if n_users <= n_start:
+        return segment_users(tastes.table(), n_users, n_terms, k, seed)
+    tastes = replace(tastes, movies=tastes.movies.shared())
+    mixtures, read = stage(tastes.mixtures()), partial(_Mixtures, tastes.movies.fetch, n_terms)
+    user = schema_of(mixtures, ["user_id"])
+
+    def members(choosing: np.ndarray, centres: np.ndarray) -> DataFrame:
+        schema = f"{user}, segment int, sq_distance double"
+        return apply_to_piles(mixtures, _USERS_PER_PILE, lambda pile: read(pile).members(choosing, centres), schema)
+
+    def vectors_of(users: DataFrame) -> DataFrame:
+        def spell_out(pile: pa.Table) -> pa.Table:
+            return stacked(read(some).vectors() for some in slices(pile, _USERS_PER_MATRIX))
+
+        chosen = mixtures.join(F.broadcast(users.select("user_id")), "user_id")
+        return apply_to_piles(chosen, _USERS_PER_MATRIX, spell_out, f"{user}, {VECTOR_SCHEMA}")
+
+    centres = np.zeros((k, n_terms))
+    starters = members(centres[:1], centres[:1]).orderBy(draw(seed, "segments", "user_id"), "user_id").limit(n_start)
+    start = segment_users(vectors_of(starters), n_start, n_terms, k, seed)
+    for row in start.centres.collect():
+        centres[row.segment] = row.centre
+    if not centres.any():
+        return start
+
+    # Users choose their segment by the centres of one pass, and the means of those segments are the next centres.
+    choosing, (sizes, _, centres) = centres, _lloyd_pass(mixtures, read, centres, centres)
+    for _ in range(_MAX_PASSES):
+        following = centres
+        if not sizes.all():
+            # K-means can leave a segment empty. The user who fits worst then founds it.
+            misfits = members(choosing, centres).where(F.round("sq_distance", RANK_DECIMALS) > 0)
+            worst = misfits.orderBy(F.desc(F.round("sq_distance", RANK_DECIMALS)), "user_id").limit(1)
+            if founder := vectors_of(worst).first():
+                following = centres.copy()
+                following[sizes.argmin(), founder.terms] = founder.weights
+        new_sizes, n_misplaced, means = _lloyd_pass(mixtures, read, choosing, following)
+        if following is centres and n_misplaced <= _MISPLACED_SHARE * sizes.sum():
+            break
+        choosing, sizes, centres = following, new_sizes, means
+    used = np.flatnonzero(sizes).astype(np.int32)
+    table = pa.table({"segment": used, "n_users": sizes[used], "centre": list(centres[used])})
+    return Segments(members(choosing, centres), mixtures.sparkSession.createDataFrame(table))
+
+
+class _Mixtures:
+    """The non-zero tastes among some rows of ``Centroids.mixtures``. A centre of zeros stands for an empty segment."""
+
+    def __init__(self, fetch: Callable[[pa.ChunkedArray], pa.Table], n_terms: int, rows: pa.Table):
+        ids = pc.list_flatten(rows["movie_ids"])
+        movies, lengths = fetch(ids), pc.list_value_length(rows["shares"]).fill_null(0).to_numpy()
+        shares = SparseRows(lengths, positions(ids, movies["movie_id"]), pc.list_flatten(rows["shares"]).to_numpy())
+        self._movies, spelled = SparseRows.from_arrow(movies), SparseRows.from_arrow(rows)
+        kept = np.flatnonzero(np.bincount(shares.rows, self._movies.lengths[shares.terms], len(rows)) + spelled.lengths)
+        self._shares, self._spelled, self._n_terms = shares.take(kept), spelled.take(kept), n_terms
+        self._users = rows.select(["user_id"]).take(kept)
+
+    def sq_distances(self, *sets: np.ndarray) -> list[np.ndarray]:
+        """For each set of centres, the squared distance of every taste to each of them."""
+        centres = np.vstack(sets)
+        products = self._shares.times(self._movies.times(centres.T)) + self._spelled.times(centres.T)
+        squares = np.where(centres.any(axis=1), (centres**2).sum(axis=1), np.inf)
+        return np.hsplit(np.maximum(1 + squares - 2 * products, 0), len(sets))
+
+    def sums(self, groups: np.ndarray, n_groups: int) -> np.ndarray:
+        """The sum of the tastes in each group."""
+        shares, shape, everyone = self._shares, (n_groups, self._n_terms), np.arange(len(groups))
+        cells, places = np.unique(shares.terms * np.int64(n_groups) + shares.per_entry(groups), return_inverse=True)
+        mixed = self._movies.sum_by(cells // n_groups, np.bincount(places, shares.weights), cells % n_groups, shape)
+        return mixed + self._spelled.sum_by(everyone, np.ones(len(groups)), groups, shape)
+
+    def vectors(self) -> pa.Table:
+        """Each user with the terms and weights of their taste."""
+        n_users = len(self._users)
+        return SparseRows.from_dense(self.sums(np.arange(n_users), n_users)).append_to(self._users)
+
+    def members(self, choosing: np.ndarray, centres: np.ndarray) -> pa.Table:
+        """Each user with the nearest segment by ``choosing``, and the squared distance to that one of ``centres``."""
+        by_choice, distances = self.sq_distances(choosing, centres)
+        segment = _nearest(by_choice)
+        own = distances[np.arange(len(segment)), segment]
+        return pa.table({"user_id": self._users["user_id"], "segment": segment.astype(np.int32), "sq_distance": own})
+
+
+def _nearest(sq_distances: np.ndarray) -> np.ndarray:
+    return sq_distances.round(RANK_DECIMALS).argmin(axis=1)
+
+
+def _lloyd_pass(
+    mixtures: DataFrame, read: Callable[[pa.Table], _Mixtures], earlier: np.ndarray, centres: np.ndarray
+) -> tuple[np.ndarray, int, np.ndarray]:
+    """The sizes of the segments around ``centres``, the users whom the ``earlier`` centres misplace, and the means."""
+    k = len(centres)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes, misplaced, totals = np.zeros(k, np.int64), np.zeros(k, np.int64), np.zeros_like(centres)
+        for users in map(read, piles(batches, _USERS_PER_PILE)):
+            before, distances = users.sq_distances(earlier, centres)
+            segment = _nearest(distances)
+            gaps = distances[np.arange(len(segment)), _nearest(before)] - distances.min(axis=1)
+            sizes += np.bincount(segment, minlength=k)
+            misplaced += np.bincount(segment[gaps > _MISPLACED_GAP], minlength=k)
+            totals += users.sums(segment, k)
+        columns = [np.arange(k, dtype=np.int32), sizes, misplaced, list(totals)]
+        yield pa.record_batch(columns, names=["segment", "n_users", "n_misplaced", "total"])
+
+    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("total"))))
+    tallies = mixtures.mapInArrow(tally, _TALLY).groupBy("segment").agg(F.sum("n_users"), F.sum("n_misplaced"), total)
+    _, sizes, misplaced, totals = map(np.array, zip(*sorted(tallies.collect())))
+    return sizes, misplaced.sum(), totals / np.maximum(sizes, 1)[:, None]
+
+
 def _k_means(points: DataFrame, n_points: int, k: int, seed: int) -> DataFrame:
     if points.isEmpty():
         return points.withColumn("segment", F.lit(0))

@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from reelrank.functions.sparse import SparseRows
 from reelrank.operators import vectors
 from reelrank.operators.audiences import closest_users
+from reelrank.operators.design import Raters
 from reelrank.operators.linear_model import NUMBER_FEATURES, LinearModel, with_predictions
 from reelrank.operators.movie_features import FeatureStore
 from reelrank.operators.movie_rows import MovieRows
 from reelrank.operators.posting_cells import Probing
 from reelrank.operators.recommender import Recommender
 from reelrank.operators.ridge import movie_moments, ridge_solver
+from reelrank.operators.segments import segment_centroids
 from reelrank.operators.tastes import Profiles, Tastes, tastes_beside_catalog
 from reelrank.operators.text_features import TextFeatures
 from reelrank.plans import experiments
@@ -168,3 +170,15 @@ def test_audiences_from_waves_of_users_are_exact(world, stored):
     rated = world.spark.createDataFrame([(fan, 5)], "user_id bigint, movie_id bigint")
     lists = closest_users(world.text.vectors, world.served, rated, 4)
     assert tuples(lists, "movie_id", "rank", "user_id") == best_cells(cosines, 4)
+
+
+@pytest.mark.parametrize("n_start", [3, 30])
+def test_segments_that_start_from_a_few_users_settle_on_all(world, n_start):
+    tastes = Raters.of(world.ratings).centroids(world.text)
+    segments = segment_centroids(tastes, _N_USERS, _N_TERMS, k=4, n_start=n_start)
+    members = segments.members.toPandas().set_index("user_id").sort_index()
+    centres = pd.DataFrame(world.tastes).groupby(members.segment).mean().to_numpy()
+    distances = ((world.tastes[:, None] - centres) ** 2).sum(axis=2)
+    assert len(centres) == 4 and (members.sq_distance <= distances.min(axis=1) + 1e-3).all()
+    np.testing.assert_allclose(members.sq_distance, distances[np.arange(_N_USERS), members.segment], atol=1e-9)
+    np.testing.assert_allclose([row[1] for row in tuples(segments.centres, "segment", "centre")], centres, atol=1e-9)
