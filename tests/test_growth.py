@@ -17,6 +17,7 @@ from reelrank.operators import vectors
 from reelrank.operators.audiences import closest_users
 from reelrank.operators.design import Raters
 from reelrank.operators.linear_model import NUMBER_FEATURES, LinearModel, with_predictions
+from reelrank.operators.list_reports import ranking_agreement, strongest_reasons
 from reelrank.operators.movie_features import FeatureStore
 from reelrank.operators.movie_rows import MovieRows
 from reelrank.operators.posting_cells import Probing
@@ -182,3 +183,10 @@ def test_segments_that_start_from_a_few_users_settle_on_all(world, n_start):
     assert len(centres) == 4 and (members.sq_distance <= distances.min(axis=1) + 1e-3).all()
     np.testing.assert_allclose(members.sq_distance, distances[np.arange(_N_USERS), members.segment], atol=1e-9)
     np.testing.assert_allclose([row[1] for row in tuples(segments.centres, "segment", "centre")], centres, atol=1e-9)
+
+
+def test_compared_rankings_are_cut_before_they_leave_their_task(world, stored, capsys):
+    agreed = ranking_agreement(Recommender(world.store, world.model), world.served, 10, 2)
+    assert tuples(agreed, "user_id", "rank_model", "movie_id") == best_cells(world.cosines, 2)
+    agreed.explain()
+    assert "Window" not in capsys.readouterr().out
