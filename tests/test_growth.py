@@ -20,6 +20,7 @@ from reelrank.operators.linear_model import NUMBER_FEATURES, LinearModel, with_p
 from reelrank.operators.list_reports import ranking_agreement, strongest_reasons
 from reelrank.operators.movie_features import FeatureStore
 from reelrank.operators.movie_rows import MovieRows
+from reelrank.operators.neighbours import neighbours, rater_agreement
 from reelrank.operators.posting_cells import Probing
 from reelrank.operators.recommender import Recommender
 from reelrank.operators.ridge import movie_moments, ridge_solver
@@ -190,3 +191,9 @@ def test_compared_rankings_are_cut_before_they_leave_their_task(world, stored, c
     assert tuples(agreed, "user_id", "rank_model", "movie_id") == best_cells(world.cosines, 2)
     agreed.explain()
     assert "Window" not in capsys.readouterr().out
+
+
+def test_the_postings_of_neighbours_store_each_vector_once(world, stored):
+    cosines = np.where(np.eye(_N_MOVIES), -np.inf, world.movies @ world.movies.T)
+    assert tuples(neighbours(world.store, 3), "movie_id", "rank", "similar_id") == best_cells(cosines, 3)
+    assert max(table.count() for table in stored if "terms" in table.columns) == _N_MOVIES
