@@ -28,6 +28,8 @@ from reelrank.operators.segments import segment_centroids
 from reelrank.operators.tastes import Profiles, Tastes, tastes_beside_catalog
 from reelrank.operators.text_features import TextFeatures
 from reelrank.plans import experiments
+from reelrank.queries.catalogue import all_queries
+from reelrank.queries.expected import stated_in_sql
 from reelrank.runtime import BLOCK_MOVIES, BUCKET_KEYS, BUCKET_ROWS, HOT_KEY_ROWS
 from reelrank.sources import scratch, shared_blocks
 from tests.support import assert_same_rows
@@ -197,3 +199,16 @@ def test_the_postings_of_neighbours_store_each_vector_once(world, stored):
     cosines = np.where(np.eye(_N_MOVIES), -np.inf, world.movies @ world.movies.T)
     assert tuples(neighbours(world.store, 3), "movie_id", "rank", "similar_id") == best_cells(cosines, 3)
     assert max(table.count() for table in stored if "terms" in table.columns) == _N_MOVIES
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "holdout_ranking_metrics",
+    ],
+)
+def test_queries_with_many_buckets_and_blocks_move_no_vectors(spark, odd, stored, name):
+    result = all_queries()[name](watched_session(spark, {BUCKET_KEYS: 8}), odd.folder).toArrow()
+    assert len(result)
+    if name in stated_in_sql():
+        assert_same_rows(result, odd.expected(name))
