@@ -201,6 +201,20 @@ def test_the_postings_of_neighbours_store_each_vector_once(world, stored):
     assert max(table.count() for table in stored if "terms" in table.columns) == _N_MOVIES
 
 
+def test_raters_meet_neighbour_lists_inside_their_bucket(world, stored, capsys):
+    lists = world.spark.range(3 * _N_MOVIES).selectExpr("id DIV 3 AS movie_id", f"id % {_N_MOVIES} AS similar_id")
+    agreement, likes = rater_agreement(lists, world.ratings), world.preferences > 0
+    found = agreement.toPandas()
+    sides = {"n_common": (world.rated, world.rated), "n_fans": (likes, world.rated), "n_both": (likes, likes)}
+    for name, (first, second) in sides.items():
+        assert list(found[name]) == list((first[:, found.movie_id] & second[:, found.similar_id]).sum(axis=0))
+    np.testing.assert_allclose(found.base_rate, (likes.sum(axis=0) / world.rated.sum(axis=0))[found.similar_id])
+    stored.clear()
+    for table in [rater_agreement(lists, world.ratings.where("user_id > 0")), *stored]:
+        table.explain()
+    assert "explode(similar_ids" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     "name",
     [
