@@ -219,6 +219,7 @@ def test_raters_meet_neighbour_lists_inside_their_bucket(world, stored, capsys):
     "name",
     [
         "holdout_ranking_metrics",
+        "refresh_recommendations",
     ],
 )
 def test_queries_with_many_buckets_and_blocks_move_no_vectors(spark, odd, stored, name):
