@@ -220,6 +220,7 @@ def test_raters_meet_neighbour_lists_inside_their_bucket(world, stored, capsys):
     [
         "holdout_ranking_metrics",
         "refresh_recommendations",
+        "recommendation_cards",
     ],
 )
 def test_queries_with_many_buckets_and_blocks_move_no_vectors(spark, odd, stored, name):
