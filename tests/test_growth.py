@@ -215,6 +215,13 @@ def test_raters_meet_neighbour_lists_inside_their_bucket(world, stored, capsys):
     assert "explode(similar_ids" not in capsys.readouterr().out
 
 
+def test_reasons_are_found_without_sending_a_vector_for_each_list_entry(world, stored):
+    lists = world.spark.range(_N_USERS).selectExpr("id AS user_id", "1 AS rank", "0L AS movie_id")
+    reasons = strongest_reasons(lists, world.served.profiles, world.store)
+    contributions = world.preferences * (world.movies @ world.movies[0])
+    assert tuples(reasons, "user_id", "rank", "liked_id") == best_cells(contributions, 1)
+
+
 @pytest.mark.parametrize(
     "name",
     [
