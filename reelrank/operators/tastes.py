@@ -170,10 +170,14 @@ def tastes_beside_catalog(tastes: Tastes, vocabulary: DataFrame, n_tokens: int =
     widespread = [row.term_id for row in by_importance.take(n_tokens)]
 
     # Term ids follow the order of tokens, so a short profile is filled up with zeros from the lowest ids.
-    always = F.lit(sorted({*widespread, *range(len(widespread))})).cast("array<int>")
-    padded = tastes.vectors.where(F.size("terms") > 0).withColumns(
-        {"peak": F.array_max("weights"), "terms": F.array_union("terms", always)}
+    always = sorted({*widespread, *range(len(widespread))})
+    schema = f"{schema_of(tastes.profiles.stats, [key])}, peak double, {VECTOR_SCHEMA}"
+    cut = partial(_strongest_entries, key, n_tokens, always)
+    short = tastes.centroids().apply(
+        lambda some: stacked(map(cut, slices(some, _TASTES_PER_STEP))), schema, tastes.movies.table.limit(0)
     )
+    terms = F.array_union("terms", F.lit(always).cast("array<int>"))
+    padded = short.where(F.size("terms") > 0).withColumn("terms", terms)
     share = F.coalesce(F.col("weight") / F.col("peak"), F.lit(0.0))
     entries = vector_entries(padded, key, "peak").select(
         key, "term_id", share.alias("user_profile"), F.round(share, RANK_DECIMALS).alias("rounded")
@@ -186,3 +190,12 @@ def tastes_beside_catalog(tastes: Tastes, vocabulary: DataFrame, n_tokens: int =
         .join(F.broadcast(tokens), "term_id")
         .select(key, "token", "user_profile", "global_importance", "list_position")
     )
+
+
+def _strongest_entries(key: str, n: int, always: list[int], tastes: pa.Table) -> pa.Table:
+    """Each taste's ``peak`` weight, and its vector cut down to its ``n`` strongest terms and those of ``always``."""
+    vectors, peaks = SparseRows.from_arrow(tastes), np.full(len(tastes), -np.inf)
+    np.maximum.at(peaks, vectors.rows, vectors.weights)
+    wanted = np.isin(vectors.terms, always)
+    wanted[best_per_row(vectors.rows, (vectors.weights / vectors.per_entry(peaks)).round(RANK_DECIMALS), n)[0]] = True
+    return vectors.keep(wanted).append_to(pa.table({key: tastes[key], "peak": peaks}))

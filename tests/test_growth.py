@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 import tracemalloc
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -222,6 +223,17 @@ def test_reasons_are_found_without_sending_a_vector_for_each_list_entry(world, s
     assert tuples(reasons, "user_id", "rank", "liked_id") == best_cells(contributions, 1)
 
 
+def test_only_the_strongest_tokens_of_a_taste_become_rows(world, monkeypatch):
+    def counted(spell_out, table, *columns):
+        if table.sparkSession is world.spark:
+            assert spell_out(table).count() <= 4 * _N_USERS
+        return spell_out(table, *columns)
+
+    monkeypatch.setattr("reelrank.operators.tastes.vector_entries", partial(counted, vectors.vector_entries))
+    expected = {(user, str(term)) for user, place, best in best_cells(world.tastes, 2) for term in (best, place - 1)}
+    assert tuples(tastes_beside_catalog(world.served, world.text.vocabulary, 2), "user_id", "token") == sorted(expected)
+
+
 @pytest.mark.parametrize(
     "name",
     [
