@@ -240,6 +240,7 @@ def test_only_the_strongest_tokens_of_a_taste_become_rows(world, monkeypatch):
         "holdout_ranking_metrics",
         "refresh_recommendations",
         "recommendation_cards",
+        "stream_recommendation_refresh",
     ],
 )
 def test_queries_with_many_buckets_and_blocks_move_no_vectors(spark, odd, stored, name):
