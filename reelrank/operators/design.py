@@ -112,10 +112,10 @@ class FrozenFeatures:
         users = stage(users.select("user_id", "user_mean_rating", n_rows.alias("n_rows")))
 
         # The new rows have no preference, so they are compared with their user's taste without changing it.
-        new = lookup_join(rows, users.drop("n_rows"), "user_id", reused=True).withColumn("preference", F.lit(0.0))
-        history = lookup_join(self.liked.shards_of(users), users, "user_id", "semi", reused=True)
-        both = new.unionByName(history, allowMissingColumns=True)
-        scored = _as_design(with_centroid_similarity(both, "user_id", self.movies, users).where("preference = 0"))
+        new = rows.withColumn("preference", F.lit(0.0))
+        both = new.unionByName(self.liked.shards_of(users), allowMissingColumns=True)
+        compared = with_centroid_similarity(both, "user_id", self.movies, users, lambda joined: joined.drop("n_rows"))
+        scored = _as_design(compared.where("preference = 0"))
         return scored.withColumns(
             {
                 "is_known": F.isnotnull("user_mean_rating"),
