@@ -244,6 +244,7 @@ def test_only_the_strongest_tokens_of_a_taste_become_rows(world, monkeypatch):
         "raw_to_recommendations",
         "retrain_and_promote",
         "serve_named_profiles",
+        "top_movies_for_profile",
     ],
 )
 def test_queries_with_many_buckets_and_blocks_move_no_vectors(spark, odd, stored, name):
