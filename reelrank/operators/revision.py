@@ -8,16 +8,20 @@ the neighbours cost little.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.sparse import SparseRows
 from reelrank.operators.block_ranking import TIE_MARGIN
+from reelrank.operators.buckets import positions, schema_of, stacked
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.matching import MovieIndex, Queries, list_order
 from reelrank.operators.ranking import top_per_group
 from reelrank.operators.recommender import Recommender, candidate_movies
 from reelrank.operators.tastes import Tastes
-from reelrank.operators.vectors import vector_entries
+from reelrank.operators.vectors import divide_by_heat, key_chunks, unit_centroids
 from reelrank.sources.scratch import stage
 
 _PAIR = ["profile", "movie_id"]
@@ -50,7 +54,7 @@ def proven_lists(
 
 
 def _neighbour_lists(recommender: Recommender, rated: DataFrame, k: int) -> DataFrame:
-    """Each rated movie's vector, its closest candidates as ``neighbours``, and the ``farthest`` one's similarity."""
+    """Each rated movie's closest candidates as ``neighbours``, and the ``farthest`` one's similarity."""
     store, zero = recommender.store, F.lit(0.0)
     vectors = stage(store.text.vectors.join(rated.select("movie_id").distinct(), "movie_id"))
     asked = vectors.withColumnRenamed("movie_id", "asked_id").withColumn("offset", zero)
@@ -58,21 +62,36 @@ def _neighbour_lists(recommender: Recommender, rated: DataFrame, k: int) -> Data
     index = MovieIndex(candidate_movies(store, recommender.eligibility, zero))
     lists = index.best(Queries("asked_id", asked, asked.count(), itself, k)).groupBy("asked_id")
     summary = F.collect_list("movie_id").alias("neighbours"), F.min("similarity").alias("farthest")
-    return stage(lists.agg(*summary).withColumnRenamed("asked_id", "movie_id").join(vectors, "movie_id"))
+    return stage(lists.agg(*summary).withColumnRenamed("asked_id", "movie_id"))
 
 
 def _gains(rated: DataFrame, before: Tastes, after: Tastes) -> DataFrame:
-    """For each profile, the most that the cosine of a movie can ``gain`` unless it is a neighbour of a rated one."""
-    of_term, move = ["profile", "term_id"], F.sum("move").alias("move")
-    old = vector_entries(before.vectors.join(after.profiles.stats, "profile", "semi"), "profile")
-    new = vector_entries(after.vectors, "profile")
-    moves = stage(old.select(*of_term, (-F.col("weight")).alias("move")).union(new).groupBy(of_term).agg(move))
-    entries = vector_entries(rated, *_PAIR, "farthest")
-    share = F.greatest(F.sum(F.col("move") * F.col("weight")), F.lit(0.0)).alias("share")
-    shares = stage(entries.join(moves, of_term).groupBy(*_PAIR, "farthest").agg(share))
-    explained = entries.join(shares, _PAIR).select(*of_term, -F.col("share") * F.col("weight"))
-    # No movie has a negative weight, so a term that fell cannot raise a cosine.
-    rises = moves.union(explained).groupBy(of_term).agg(move).where("move > 0")
-    by_rest = rises.groupBy("profile").agg(F.sqrt(F.sum(F.col("move") ** 2)).alias("gain"))
-    by_rated = shares.select("profile", F.col("share") * F.col("farthest"))
-    return by_rest.union(by_rated).groupBy("profile").agg(F.sum("gain").alias("gain"))
+    """For each profile, the most that the cosine of a movie can ``gain`` unless it is a neighbour of a rated one.
+
+    A profile with too many ratings for one task gets no finite bound, so it is searched for again.
+    """
+    old = before.profiles.liked().select(*_PAIR, F.col("preference").alias("old"))
+    new = after.profiles.liked().select(*_PAIR, F.col("preference").alias("new"))
+    rows = rated.select(*_PAIR, "farthest")
+    for liked in (old, new):
+        rows = rows.unionByName(liked, allowMissingColumns=True)
+    sizes = after.profiles.stats.select("profile", (2 * F.col("n_saved")).alias("n_rows"))
+    parts = divide_by_heat(rows, "profile", sizes, lambda joined: joined.fillna(0.0, ["old", "new"]).drop("n_rows"))
+    gains = parts.apply(after.movies, _bucket_gains, f"{schema_of(rows, ['profile'])}, gain double")
+    return gains if parts.hot is None else gains.union(parts.hot.select("profile", F.lit(np.inf)).distinct())
+
+
+def _bucket_gains(rows: pa.Table, movies: pa.Table) -> pa.Table:
+    vectors, movie = SparseRows.from_arrow(movies), positions(rows["movie_id"], movies["movie_id"])
+    (old, new, farthest), gains = (rows[name].to_numpy() for name in ("old", "new", "farthest")), []
+    for members, owner, firsts in key_chunks(rows["profile"], vectors.width):
+        moves, _ = unit_centroids(vectors, movie[members], new[members], owner)
+        moves -= unit_centroids(vectors, movie[members], old[members], owner)[0]
+        is_rated = ~np.isnan(farthest[members])
+        rated, rater = members[is_rated], owner[is_rated]
+        shares = np.maximum(vectors.dot_rows(movie[rated], moves, rater), 0)
+        # No movie has a negative weight, so a term that fell cannot raise a cosine.
+        rises = np.maximum(moves - vectors.sum_by(movie[rated], shares, rater, moves.shape), 0)
+        gain = np.linalg.norm(rises, axis=1) + np.bincount(rater, shares * farthest[rated], len(firsts))
+        gains.append(pa.table({"profile": rows["profile"].take(firsts), "gain": gain}))
+    return stacked(gains)

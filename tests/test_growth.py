@@ -246,6 +246,7 @@ def test_only_the_strongest_tokens_of_a_taste_become_rows(world, monkeypatch):
         "serve_named_profiles",
         "top_movies_for_profile",
         "recommendation_exposure",
+        "two_phase_session",
     ],
 )
 def test_queries_with_many_buckets_and_blocks_move_no_vectors(spark, odd, stored, name):
