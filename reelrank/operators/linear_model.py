@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.joins import lookup_join
 from reelrank.operators.movie_features import MOVIE_NUMBERS
+from reelrank.operators.movie_rows import with_movie_columns
 from reelrank.operators.ranking import top_overall
 from reelrank.operators.text_features import TextFeatures
 from reelrank.operators.vectors import dot_with
@@ -76,7 +76,7 @@ class LinearModel:
 def with_predictions(design: DataFrame, text: TextFeatures, models: Mapping[str, LinearModel]) -> DataFrame:
     """Add each model's prediction to design rows, in a column of the given name. One join serves all models."""
     effects = text.vectors.select("movie_id", *(model.text_effect().alias(name) for name, model in models.items()))
-    return lookup_join(design, stage(effects), "movie_id", "left").withColumns(
+    return with_movie_columns(design, stage(effects)).withColumns(
         {name: model.prediction(F.coalesce(name, F.lit(0.0))) for name, model in models.items()}
     )
 

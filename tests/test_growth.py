@@ -234,6 +234,16 @@ def test_only_the_strongest_tokens_of_a_taste_become_rows(world, monkeypatch):
     assert tuples(tastes_beside_catalog(world.served, world.text.vocabulary, 2), "user_id", "token") == sorted(expected)
 
 
+def test_predictions_leave_design_rows_where_they_are(world, cramped_spark, capsys):
+    text = TextFeatures(world.text.vocabulary, cramped_spark.createDataFrame(world.text.vectors.toArrow()))
+    numbers = (f"0D AS {name}" for name in NUMBER_FEATURES)
+    design = cramped_spark.range(_N_MOVIES + 1).selectExpr("id AS movie_id", *numbers)
+    scored = with_predictions(design, text, {"sum": LinearModel(np.ones_like(world.model.weights), 0.0)})
+    np.testing.assert_allclose([row[1] for row in tuples(scored, "movie_id", "sum")], [*world.movies.sum(axis=1), 0])
+    scored.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     "name",
     [
