@@ -244,6 +244,16 @@ def test_predictions_leave_design_rows_where_they_are(world, cramped_spark, caps
     assert "Exchange" not in capsys.readouterr().out
 
 
+def test_tasks_send_ten_sums_for_a_movie(spark, capsys):
+    names = ["rating", *NUMBER_FEATURES]
+    rows = pd.DataFrame(np.random.default_rng(0).random((9, len(names))), columns=names).assign(movie_id=1, one=1.0)
+    moments = movie_moments(spark.createDataFrame(rows))
+    for name, value in moments.drop("movie_id").first().asDict().items():
+        assert value == pytest.approx(rows.eval(name.replace("_by_", " * ")).sum())
+    moments.explain()
+    assert [line for line in capsys.readouterr().out.splitlines() if "partial_sum" in line][-1].count("partial_") == 10
+
+
 @pytest.mark.parametrize(
     "name",
     [
