@@ -28,7 +28,12 @@ def keep_active(rows: DataFrame, key: str, minimum: int) -> DataFrame:
     """The rows whose key has at least ``minimum`` rows; 0 turns the filter off."""
     if minimum <= 1:
         return rows
-    return lookup_join(rows, stage(_active_keys(rows, key, minimum)), key, "semi", reused=True).select(rows.columns)
+    counts, is_active = stage(row_counts(rows, key)), F.col("n_rows") >= minimum
+    # The shorter of the two lists of keys is the likelier to be broadcast, which leaves the rows where they are.
+    (most_are_active,) = counts.agg(F.count_if(is_active) > F.count_if(~is_active)).first()
+    listed, how = (~is_active, "anti") if most_are_active else (is_active, "semi")
+    keys = stage(counts.where(listed).select(key))
+    return lookup_join(rows.where(F.isnotnull(key)), keys, key, how, reused=True).select(rows.columns)
 
 
 def _active_keys(rows: DataFrame, key: str, minimum: int) -> DataFrame:

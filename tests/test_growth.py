@@ -17,6 +17,7 @@ from reelrank.functions.sparse import SparseRows
 from reelrank.operators import vectors
 from reelrank.operators.audiences import closest_users
 from reelrank.operators.design import Raters
+from reelrank.operators.interactions import keep_active
 from reelrank.operators.linear_model import NUMBER_FEATURES, LinearModel, with_predictions
 from reelrank.operators.list_reports import ranking_agreement, strongest_reasons
 from reelrank.operators.movie_features import FeatureStore
@@ -254,6 +255,13 @@ def test_tasks_send_ten_sums_for_a_movie(spark, capsys):
     assert [line for line in capsys.readouterr().out.splitlines() if "partial_sum" in line][-1].count("partial_") == 10
 
 
+@pytest.mark.parametrize(("minimum", "n_kept"), [(2, 200), (3, 4)])
+def test_the_activity_filter_joins_the_shorter_list_of_keys(world, stored, minimum, n_kept):
+    rows = world.spark.createDataFrame(pa.table({"user_id": [*range(99), *range(100), 0, 0, None, None, None]}))
+    assert keep_active(rows, "user_id", minimum).count() == n_kept
+    assert stored[-1].count() <= 2
+
+
 @pytest.mark.parametrize(
     "name",
     [
