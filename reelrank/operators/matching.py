@@ -163,10 +163,13 @@ class _Tour:
         first = cosines.argmax(axis=1) * self.shelves.n_blocks * self.has_equal_priors
         ranks = {"score": "rank", "similarity": SIMILARITY_RANK} if ranker.both_ways else {"score": "rank"}
         ends = {measure: np.full(len(queries), -np.inf) for measure in ranks}
+        # Without a prior all movies tie for a zero vector, so its list is final if the leading block fills it.
+        is_final = (SparseRows.from_arrow(queries).lengths == 0) & (self.has_equal_priors and not ranker.both_ways)
         for is_first, block in product((True, False), self.blocks.numbers):
             visits = first == block
             if not is_first:
-                visits = ~visits & self._could_enter(queries, cosines, block // self.shelves.n_blocks, ends)
+                is_final &= ends["score"] > -np.inf
+                visits = ~visits & ~is_final & self._could_enter(queries, cosines, block // self.shelves.n_blocks, ends)
             if not visits.any():
                 continue
             asked = pa.table([*queries.columns, *ends.values()], [*queries.column_names, *ends])
@@ -186,10 +189,7 @@ class _Tour:
         enters = ceiling >= ends["score"] - TIE_MARGIN
         if self.ranker.both_ways:
             enters |= cosines[:, shelf] >= ends["similarity"] - TIE_MARGIN
-        elif self.has_equal_priors:
-            # All movies tie for a zero vector, and the leading block holds those that win ties.
-            enters &= SparseRows.from_arrow(queries).lengths > 0
-        return np.isneginf(ends["score"]) | enters
+        return enters
 
 
 class _Shelves:
