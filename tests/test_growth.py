@@ -277,6 +277,7 @@ def test_the_activity_filter_joins_the_shorter_list_of_keys(world, stored, minim
         "two_phase_session",
         "evaluate_without_leakage",
         "refine_recommendations",
+        "prediction_calibration",
     ],
 )
 def test_queries_with_many_buckets_and_blocks_move_no_vectors(spark, odd, stored, name):
