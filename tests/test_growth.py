@@ -32,7 +32,7 @@ from reelrank.operators.text_features import TextFeatures
 from reelrank.plans import experiments
 from reelrank.queries.catalogue import all_queries
 from reelrank.queries.expected import stated_in_sql
-from reelrank.runtime import BLOCK_MOVIES, BUCKET_KEYS, BUCKET_ROWS, HOT_KEY_ROWS
+from reelrank.runtime import BLOCK_ENTRIES, BLOCK_MOVIES, BUCKET_KEYS, BUCKET_ROWS, HOT_KEY_ROWS
 from reelrank.sources import scratch, shared_blocks
 from tests.support import assert_same_rows
 
@@ -285,3 +285,15 @@ def test_queries_with_many_buckets_and_blocks_move_no_vectors(spark, odd, stored
     assert len(result)
     if name in stated_in_sql():
         assert_same_rows(result, odd.expected(name))
+
+
+def test_long_vectors_fill_more_blocks_and_give_the_same_lists(spark):
+    world = World(spark)
+    world.spark.conf.set(BLOCK_ENTRIES.name, 60)
+    recommender = Recommender(world.store, world.model)
+    blocks = [SparseRows.from_arrow(recommender.index._blocks.read(n)) for n in range(recommender.index.n_blocks)]
+    assert sum(map(len, blocks)) == _N_MOVIES
+    assert all(len(block) <= 12 and block.lengths.sum() - block.lengths.max() < 60 for block in blocks)
+    lists = scratch.stage(recommender.rank_both_ways(world.served, 3))
+    for rank in ("rank_model", "rank_profile"):
+        assert tuples(lists, "user_id", rank, "movie_id") == best_cells(world.cosines, 3)
