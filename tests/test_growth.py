@@ -32,7 +32,7 @@ from reelrank.operators.text_features import TextFeatures
 from reelrank.plans import experiments
 from reelrank.queries.catalogue import all_queries
 from reelrank.queries.expected import stated_in_sql
-from reelrank.runtime import BLOCK_ENTRIES, BLOCK_MOVIES, BUCKET_KEYS, BUCKET_ROWS, HOT_KEY_ROWS
+from reelrank.runtime import BLOCK_ENTRIES, BLOCK_MOVIES, BUCKET_ENTRIES, BUCKET_KEYS, BUCKET_ROWS, HOT_KEY_ROWS
 from reelrank.sources import scratch, shared_blocks
 from tests.support import assert_same_rows
 
@@ -297,3 +297,18 @@ def test_long_vectors_fill_more_blocks_and_give_the_same_lists(spark):
     lists = scratch.stage(recommender.rank_both_ways(world.served, 3))
     for rank in ("rank_model", "rank_profile"):
         assert tuples(lists, "user_id", rank, "movie_id") == best_cells(world.cosines, 3)
+
+
+def test_a_bucket_looks_up_a_bounded_number_of_entries_at_a_time(spark):
+    session = watched_session(spark, {BUCKET_ENTRIES: 1_000})
+    rows = session.range(200, numPartitions=1).selectExpr("id % 50 AS user_id", "id AS movie_id")
+    movies = rows.selectExpr("movie_id", "sequence(1, 100) AS terms", "array_repeat(0.1D, 100) AS weights")
+
+    def sizes(bucket, found):
+        counts = bucket.group_by("user_id").aggregate([("movie_id", "count")])
+        return counts.append_column("n_entries", [[len(SparseRows.from_arrow(found).terms)] * len(counts)])
+
+    schema = "user_id bigint, movie_id_count bigint, n_entries bigint"
+    seen = vectors.KeyParts("user_id", rows, 9, None).apply(MovieRows(movies), sizes, schema).collect()
+    assert sorted(row[:2] for row in seen) == [(user, 4) for user in range(50)]
+    assert max(row.n_entries for row in seen) <= 1_000
