@@ -48,6 +48,16 @@ class _Pairs(NamedTuple):
     cosine: np.ndarray
 
 
+class _Postings(NamedTuple):
+    """The sort key, reach and holder of each posting, and for each term its first posting and its largest reach."""
+
+    keys: np.ndarray
+    reaches: np.ndarray
+    holders: np.ndarray
+    starts: np.ndarray
+    peaks: np.ndarray
+
+
 @dataclass(frozen=True)
 class BlockRanker:
     """Ranks a block of movies for the queries of a bucket; ``both_ways`` also by their cosines alone.
@@ -221,34 +231,42 @@ class _Strip:
 
     A posting's reach is its weight times its movie's number of terms, and each term's postings are ordered by it. If a
     query stops reading where its own weight times the reach falls below ``x``, then all that it has not read of any
-    one movie adds up to less than ``x``.
+    one movie adds up to less than ``x``. Vectors are copied and postings are sorted only once a query needs them.
     """
 
     def __init__(self, block: SparseRows, movies: np.ndarray, term_shares: np.ndarray):
-        self.movies, self._vectors, self._term_shares = movies, block.take(movies), term_shares
-        reaches = np.abs(self._vectors.weights) * self._vectors.per_entry(self._vectors.lengths)
-        keys = _posting_keys(self._vectors.terms, reaches)
+        self.movies, self._block, self._term_shares = movies, block, term_shares
+
+    @cached_property
+    def _vectors(self) -> SparseRows:
+        return self._block.take(self.movies)
+
+    @cached_property
+    def _postings(self) -> _Postings:
+        vectors, peaks = self._vectors, np.zeros(len(self._term_shares))
+        reaches = np.abs(vectors.weights) * vectors.per_entry(vectors.lengths)
+        np.maximum.at(peaks, vectors.terms, reaches)
+        keys = _posting_keys(vectors.terms, reaches)
         order = np.argsort(keys)
-        self._keys, self._reaches, self._holders = keys[order], reaches[order], self._vectors.rows[order]
-        self._starts, self._peaks = np.searchsorted(self._keys, np.arange(len(term_shares))), np.zeros(len(term_shares))
-        np.maximum.at(self._peaks, self._vectors.terms, reaches)
+        keys, reaches = keys[order], reaches[order]
+        return _Postings(keys, reaches, vectors.rows[order], np.searchsorted(keys, np.arange(len(peaks))), peaks)
 
     def depths(self, queries: SparseRows, unread: np.ndarray) -> np.ndarray:
         """For each entry of the queries, how many postings of its term must be read to leave less than ``unread``."""
         weights, limits = np.abs(queries.weights), queries.per_entry(unread)
-        reads = np.flatnonzero(weights * self._peaks[queries.terms] >= limits)
+        reads = np.flatnonzero(weights * self._postings.peaks[queries.terms] >= limits)
         terms, depths = queries.terms[reads], np.zeros(len(weights), np.int64)
-        ends = np.searchsorted(self._keys, _posting_keys(terms, limits[reads] / weights[reads]), "right")
-        depths[reads] = ends - self._starts[terms]
+        ends = np.searchsorted(self._postings.keys, _posting_keys(terms, limits[reads] / weights[reads]), "right")
+        depths[reads] = ends - self._postings.starts[terms]
         return depths
 
     def ceilings(self, queries: SparseRows, depths: np.ndarray, unread: np.ndarray) -> tuple[np.ndarray, ...]:
         """The queries and places that could have the cosine needed, with a bound on their absolute cosine."""
         entries, n_movies = np.flatnonzero(depths), len(self.movies)
         query, weights, depths = queries.rows[entries], np.abs(queries.weights[entries]), depths[entries]
-        postings = np.repeat(self._starts[queries.terms[entries]], depths) + counting_runs(depths)
-        excess = np.repeat(weights / unread[query], depths) * self._reaches[postings] - 1
-        cells = np.repeat(query * n_movies, depths) + self._holders[postings]
+        postings = np.repeat(self._postings.starts[queries.terms[entries]], depths) + counting_runs(depths)
+        excess = np.repeat(weights / unread[query], depths) * self._postings.reaches[postings] - 1
+        cells = np.repeat(query * n_movies, depths) + self._postings.holders[postings]
         sums, lengths = np.bincount(cells, excess, len(queries) * n_movies), self._vectors.lengths
         cells = np.flatnonzero(sums.reshape(-1, n_movies) > (1 / _UNREAD_SHARE - 1) * lengths)
         query, place = np.divmod(cells, n_movies)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.sparse import SparseRows
 from reelrank.operators import vectors
 from reelrank.operators.audiences import closest_users
+from reelrank.operators.block_ranking import BlockRanker
 from reelrank.operators.design import Raters
 from reelrank.operators.interactions import keep_active
 from reelrank.operators.linear_model import NUMBER_FEATURES, LinearModel, with_predictions
@@ -312,3 +313,17 @@ def test_a_bucket_looks_up_a_bounded_number_of_entries_at_a_time(spark):
     seen = vectors.KeyParts("user_id", rows, 9, None).apply(MovieRows(movies), sizes, schema).collect()
     assert sorted(row[:2] for row in seen) == [(user, 4) for user in range(50)]
     assert max(row.n_entries for row in seen) <= 1_000
+
+
+def test_movies_that_cannot_reach_a_list_are_not_copied():
+    n_movies, n_terms = 4_000, 400
+    terms, weights = np.tile(np.arange(n_terms), n_movies), np.full(n_movies * n_terms, n_terms**-0.5)
+    numbers = pa.table({"movie_id": np.arange(n_movies), "prior": -np.arange(n_movies, dtype=float)})
+    movies = SparseRows(np.full(n_movies, n_terms), terms, weights).append_to(numbers)
+    query = pa.table({"id": [0], "offset": [0.0], "excluded": [[1]], "terms": [[0]], "weights": [[1.0]]})
+    tracemalloc.start()
+    lists = BlockRanker("id", 3, 1.0, first_strip=10)(query, movies)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert lists.sort_by("rank")["movie_id"].to_pylist() == [0, 2, 3]
+    assert peak < 2 * movies.nbytes
