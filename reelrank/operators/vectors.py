@@ -216,7 +216,8 @@ class KeyParts:
 
         A bucket with many long vectors comes in parts of whole keys. ``gather`` makes one table of their results.
         """
-        if self.n_buckets <= _MAX_COPIES:
+        are_few = self.n_buckets <= _MAX_COPIES
+        if are_few and not movies.fetch:
             rows = self.ordinary.withColumn(BUCKET, bucket_of(self.key, self.n_buckets))
             needed = rows.select(BUCKET, "movie_id").distinct().join(movies.table, "movie_id", "left")
             return apply_to_buckets(rows, needed, self.n_buckets, lambda *sides: gather([function(*sides)]), schema)
@@ -227,7 +228,8 @@ class KeyParts:
             parts = halved(bucket, key, lambda rows: count_entries(rows["movie_id"]) <= max_entries)
             return gather(function(rows, fetch(rows["movie_id"])) for rows in parts)
 
-        return apply_to_piles(self.ordinary, BUCKET_ROWS.of(spark), apply, schema, key)
+        by_key = self.ordinary.repartition(self.n_buckets, key) if are_few else self.ordinary
+        return apply_to_piles(by_key, BUCKET_ROWS.of(spark), apply, schema, key)
 
 
 def divide_by_heat(rows: DataFrame, key: str, sizes: DataFrame, finish: Finish | None = None) -> KeyParts:

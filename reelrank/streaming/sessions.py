@@ -23,6 +23,7 @@ from reelrank.operators.answers import (
     upsert_ratings,
 )
 from reelrank.operators.joins import lookup_join
+from reelrank.operators.movie_rows import MovieRows
 from reelrank.operators.recommender import Recommender
 from reelrank.operators.tastes import MIN_PROFILE_RATINGS, Profiles, Tastes
 from reelrank.sources.scratch import stage
@@ -75,7 +76,7 @@ class RecommendationRefreshJob(_SessionJob):
 
     def __init__(self, spark: SparkSession, folder: str, saved: DataFrame, recommender: Recommender, **limits: int):
         super().__init__(spark, folder, saved, **limits)
-        self._recommender = recommender
+        self._recommender, self._vectors = recommender, MovieRows(recommender.store.text.vectors).shared()
 
     def _rows_of(self, touched: DataFrame, judged: DataFrame, saved: DataFrame) -> DataFrame:
         store = self._recommender.store
@@ -83,7 +84,7 @@ class RecommendationRefreshJob(_SessionJob):
         profiles = Profiles.of(stage(upsert_ratings(saved, new)), store.movies)
         served = profiles.with_at_least(self._min_ratings).among(new.select("profile").distinct())
         entries = F.collect_list(F.struct("rank", "movie_id", "pred_rating")).alias("entries")
-        lists = self._recommender.recommend(Tastes.of(served, store.text)).groupBy("profile").agg(entries)
+        lists = self._recommender.recommend(Tastes(served, self._vectors)).groupBy("profile").agg(entries)
         # A profile that is no longer served gets a row without entries, which withdraws its earlier list.
         return touched.join(lists.join(profiles.stats.select("profile", "n_saved"), "profile"), "profile", "left")
 

@@ -14,7 +14,7 @@ from pyarrow import fs
 from pyspark.sql import functions as F
 
 from reelrank.functions.sparse import SparseRows
-from reelrank.operators import vectors
+from reelrank.operators import movie_rows, vectors
 from reelrank.operators.audiences import closest_users
 from reelrank.operators.block_ranking import BlockRanker
 from reelrank.operators.design import Raters
@@ -327,3 +327,29 @@ def test_movies_that_cannot_reach_a_list_are_not_copied():
     tracemalloc.stop()
     assert lists.sort_by("rank")["movie_id"].to_pylist() == [0, 2, 3]
     assert peak < 2 * movies.nbytes
+
+
+@pytest.fixture
+def vector_copies(monkeypatch):
+    """How the test's movie vectors reached tasks each time: 'shared' once for all, or 'sent' to each bucket."""
+    ways = []
+
+    def watch(module, name: str, way: str, place: int) -> None:
+        original = getattr(module, name)
+
+        def watched(*arguments):
+            if arguments[place].sparkSession.conf.get(_WATCHED, None) and "terms" in arguments[place].columns:
+                ways.append(way)
+            return original(*arguments)
+
+        monkeypatch.setattr(module, name, watched)
+
+    watch(movie_rows, "share_blocks", "shared", 0)
+    watch(vectors, "apply_to_buckets", "sent", 1)
+    return ways
+
+
+def test_all_batches_of_a_refresh_use_one_copy_of_the_vectors(spark, odd, vector_copies):
+    name = "stream_recommendation_refresh"
+    assert_same_rows(all_queries()[name](watched_session(spark, {}), odd.folder).toArrow(), odd.expected(name))
+    assert vector_copies == ["shared"]
