@@ -18,7 +18,7 @@ from reelrank.operators import movie_rows, vectors
 from reelrank.operators.audiences import closest_users
 from reelrank.operators.block_ranking import BlockRanker
 from reelrank.operators.design import Raters
-from reelrank.operators.interactions import keep_active
+from reelrank.operators.interactions import keep_active, trainable
 from reelrank.operators.linear_model import NUMBER_FEATURES, LinearModel, with_predictions
 from reelrank.operators.list_reports import ranking_agreement, strongest_reasons
 from reelrank.operators.movie_features import FeatureStore
@@ -31,10 +31,12 @@ from reelrank.operators.segments import segment_centroids
 from reelrank.operators.tastes import Profiles, Tastes, tastes_beside_catalog
 from reelrank.operators.text_features import TextFeatures
 from reelrank.plans import experiments
+from reelrank.plans.interactions import export_interactions
 from reelrank.queries.catalogue import all_queries
 from reelrank.queries.expected import stated_in_sql
 from reelrank.runtime import BLOCK_ENTRIES, BLOCK_MOVIES, BUCKET_ENTRIES, BUCKET_KEYS, BUCKET_ROWS, HOT_KEY_ROWS
 from reelrank.sources import scratch, shared_blocks
+from reelrank.sources.interaction_files import read_interactions
 from tests.support import assert_same_rows
 
 _N_USERS, _N_MOVIES, _N_TERMS = 120, 40, 60
@@ -353,3 +355,26 @@ def test_all_batches_of_a_refresh_use_one_copy_of_the_vectors(spark, odd, vector
     name = "stream_recommendation_refresh"
     assert_same_rows(all_queries()[name](watched_session(spark, {}), odd.folder).toArrow(), odd.expected(name))
     assert vector_copies == ["shared"]
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    session = watched_session(spark, {})
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
+def test_exported_votes_are_stored_once_and_without_titles(without_broadcasts, odd, stored, tmp_path):
+    path = str(tmp_path / "rows.csv")
+    report = export_interactions(without_broadcasts, odd.folder, path, 5, 5)
+    for rows in (report.rows, read_interactions(without_broadcasts, path)):
+        assert_same_rows(rows, odd.expected("build_interactions"))
+    assert ["title" in table.columns for table in stored if "rating" in table.columns] == [False]
+
+
+def test_votes_are_checked_against_a_large_catalog_where_they_are(without_broadcasts, capsys):
+    votes = without_broadcasts.range(9).selectExpr("4D AS rating", "nullif(id, 3) AS movie_id")
+    known = trainable(votes, without_broadcasts.range(0, 30, 3).toDF("movie_id"), reused=False)
+    assert tuples(known, "*") == [(4.0, 0), (4.0, 6)]
+    known.explain()
+    assert "Exchange" not in capsys.readouterr().out
