@@ -112,7 +112,9 @@ class Centroids:
         """
         parts, kept = self._divided()
         gather = partial(_pile_by_pile, function)
-        result = parts.apply(self.movies, partial(_bucket_centroids, self.key, kept), schema, gather)
+        # A bucket that is sent its movies holds all their vectors at once, which only a small catalog bounds.
+        movies = self.movies if self.movies.fetch or fits_broadcast(self.movies.table) else self.movies.shared()
+        result = parts.apply(movies, partial(_bucket_centroids, self.key, kept), schema, gather)
         if parts.hot is None:
             return result
         hot = _hot_centroids(parts.hot, kept, self.movies.table).join(movie_lists(parts.hot, self.key, among), self.key)

@@ -378,3 +378,9 @@ def test_votes_are_checked_against_a_large_catalog_where_they_are(without_broadc
     assert tuples(known, "*") == [(4.0, 0), (4.0, 6)]
     known.explain()
     assert "Exchange" not in capsys.readouterr().out
+
+
+def test_a_few_profiles_are_not_sent_the_vectors_of_a_large_catalog(without_broadcasts, odd, vector_copies):
+    name = "serve_named_profiles"
+    assert_same_rows(all_queries()[name](without_broadcasts, odd.folder).toArrow(), odd.expected(name))
+    assert vector_copies == ["shared"]
