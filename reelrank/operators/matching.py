@@ -21,11 +21,11 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import RANK_DECIMALS
-from reelrank.functions.sparse import VECTOR_COLUMNS, SparseRows
+from reelrank.functions.sparse import VECTOR_COLUMNS, VECTOR_SCHEMA, SparseRows
 from reelrank.operators.block_ranking import (
     CHUNK_CELLS,
     SIMILARITY_RANK,
@@ -121,7 +121,7 @@ class MovieIndex:
         load = F.least(F.greatest(F.array_size("terms"), F.lit(share)), F.lit(capacity))
         total_load, self._has_equal_priors = movies.agg(F.sum(load), F.min("prior") == F.max("prior")).first()
         self.n_blocks = math.ceil((total_load or 1) / capacity)
-        self._movies = movies.withColumn("block", F.lit(0))
+        blocked = movies.withColumn("block", F.lit(0))
         if self.n_blocks > 1:
             leading = top_overall(movies.drop(*VECTOR_COLUMNS), list_order("prior", tie_breakers), block_size, "lead")
             marked = movies.join(leading.select("movie_id", "lead"), "movie_id", "left")
@@ -131,9 +131,9 @@ class MovieIndex:
             order = [F.asc_nulls_last("lead"), "length_class", F.desc("prior"), "strongest_term", "movie_id"]
             block = F.floor((F.col("filled") - 1) / capacity).cast("int").alias("block")
             placed = with_running_total(keys, order, "load", "filled").select("movie_id", block)
-            self._movies = movies.join(placed, "movie_id")
+            blocked = movies.join(placed, "movie_id")
         self._listed = movies.drop(*VECTOR_COLUMNS)
-        self._blocks = share_blocks(self._movies, self.n_blocks, partial(in_tie_order, tie_breakers=self._tie_breakers))
+        self._blocks = share_blocks(blocked, self.n_blocks, partial(in_tie_order, tie_breakers=self._tie_breakers))
 
     def best(self, queries: Queries) -> DataFrame:
         """Each query's list: its key, ``rank``, ``movie_id``, the columns shown, ``score`` and ``similarity``.
@@ -147,7 +147,8 @@ class MovieIndex:
 
     @cached_property
     def _shelves(self) -> _Shelves | None:
-        return _Shelves(self._movies, math.ceil(self.n_blocks / _MAX_SHELVES)) if self.n_blocks > 1 else None
+        spark, per_shelf = self._listed.sparkSession, math.ceil(self.n_blocks / _MAX_SHELVES)
+        return _Shelves(spark, self._blocks, per_shelf) if self.n_blocks > 1 else None
 
 
 @dataclass(frozen=True)
@@ -200,16 +201,17 @@ class _Tour:
 class _Shelves:
     """Runs of ``n_blocks`` blocks, with their best ``priors``, most terms and largest weight of each term."""
 
-    def __init__(self, movies: DataFrame, n_blocks: int):
-        self.n_blocks = n_blocks
-        shelved = movies.withColumn("shelf", F.floor(F.col("block") / n_blocks).cast("int"))
-        most_terms = F.coalesce(F.max(F.array_size("terms")), F.lit(0))
-        summaries = shelved.groupBy("shelf").agg(F.max("prior"), most_terms).collect()
-        _, self.priors, self._most_terms = map(np.array, zip(*sorted(summaries)))
-        peaks = vector_entries(shelved, "shelf").groupBy("term_id", "shelf").agg(F.max(F.abs("weight"))).toArrow()
-        terms, shelves, weights = (column.to_numpy() for column in peaks.columns)
-        self._peaks = np.zeros((terms.max(initial=0) + 1, len(summaries)))
-        self._peaks[terms, shelves] = weights
+    def __init__(self, spark: SparkSession, blocks: SharedBlocks, n_blocks: int):
+        def summarize(shelves: pa.Table) -> pa.Table:
+            firsts = shelves["id"].to_pylist()
+            return stacked(_shelf_bounds(blocks, blocks.numbers[first : first + n_blocks]) for first in firsts)
+
+        schema = f"first bigint, prior double, most_terms bigint, {VECTOR_SCHEMA}"
+        bounds = apply_to_piles(spark.range(0, len(blocks.numbers), n_blocks), 1, summarize, schema)
+        bounds = bounds.toArrow().sort_by("first")
+        self.n_blocks, peaks = n_blocks, SparseRows.from_arrow(bounds)
+        self.priors, self._most_terms = bounds["prior"].to_numpy(), bounds["most_terms"].to_numpy()
+        self._peaks = peaks.dense(peaks.width, "F").T
 
     def highest_cosines(self, queries: pa.Table) -> np.ndarray:
         """For each query and shelf, a bound on the absolute cosine of the query with any movie there."""
@@ -222,3 +224,16 @@ class _Shelves:
             strongest = np.cumsum(np.sort(squares)[:, ::-1], axis=1)[:, self._most_terms - 1]
             bounds.append(np.minimum(weights @ peaks, np.sqrt(np.minimum(squares @ np.sign(peaks), strongest))))
         return np.vstack(bounds)
+
+
+def _shelf_bounds(blocks: SharedBlocks, numbers: list[int]) -> pa.Table:
+    """One row for some blocks, which a task reads in turn. Its vector has the largest weight of each term."""
+    priors, most_terms, peaks = [], 0, np.zeros(0)
+    for movies in map(blocks.read, numbers):
+        vectors = SparseRows.from_arrow(movies)
+        peaks = np.pad(peaks, (0, max(vectors.width - len(peaks), 0)))
+        np.maximum.at(peaks, vectors.terms, np.abs(vectors.weights))
+        priors.append(movies["prior"].drop_null().to_numpy().max(initial=-np.inf))
+        most_terms = max(most_terms, int(vectors.lengths.max()))
+    bounds = pa.table({"first": numbers[:1], "prior": [np.max(priors)], "most_terms": [most_terms]})
+    return SparseRows.from_dense(peaks[None]).append_to(bounds)

@@ -384,3 +384,15 @@ def test_a_few_profiles_are_not_sent_the_vectors_of_a_large_catalog(without_broa
     name = "serve_named_profiles"
     assert_same_rows(all_queries()[name](without_broadcasts, odd.folder).toArrow(), odd.expected(name))
     assert vector_copies == ["shared"]
+
+
+def test_the_bounds_of_blocks_come_from_the_stored_blocks_in_one_stage(world):
+    index, context = Recommender(world.store, world.model).index, world.spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "bounds")
+    shelves, tracker = index._shelves, context.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    bounds = shelves.highest_cosines(SparseRows.from_dense(world.tastes).append_to(pa.table({"id": range(_N_USERS)})))
+    for block in range(index.n_blocks):
+        cosines = world.tastes @ world.movies[index._blocks.read(block)["movie_id"].to_numpy()].T
+        assert (cosines.max(axis=1) <= bounds[:, block] + 1e-12).all()
+    assert sum(len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("bounds")) <= 1
