@@ -14,7 +14,7 @@ from pyarrow import fs
 from pyspark.sql import functions as F
 
 from reelrank.functions.sparse import SparseRows
-from reelrank.operators import movie_rows, vectors
+from reelrank.operators import movie_rows, ridge, vectors
 from reelrank.operators.audiences import closest_users
 from reelrank.operators.block_ranking import BlockRanker
 from reelrank.operators.design import Raters
@@ -396,3 +396,10 @@ def test_the_bounds_of_blocks_come_from_the_stored_blocks_in_one_stage(world):
         cosines = world.tastes @ world.movies[index._blocks.read(block)["movie_id"].to_numpy()].T
         assert (cosines.max(axis=1) <= bounds[:, block] + 1e-12).all()
     assert sum(len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("bounds")) <= 1
+
+
+def test_the_sums_sent_for_a_fit_do_not_grow_with_the_partitions(spark):
+    cores = spark.sparkContext.defaultParallelism
+    movies = spark.range(1_000, numPartitions=4 * cores)
+    n_piles, n_movies = ridge._added_up(movies, lambda pile: [np.array([1.0, len(pile)])], 2)
+    assert n_piles <= cores and n_movies == 1_000
