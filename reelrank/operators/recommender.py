@@ -20,6 +20,7 @@ from reelrank.operators.movie_features import FeatureStore
 from reelrank.operators.posting_cells import Probing
 from reelrank.operators.postings import PostingIndex
 from reelrank.operators.tastes import Profiles, Tastes
+from reelrank.sources.scratch import stage
 
 LIST_LENGTH = 10
 
@@ -95,7 +96,7 @@ class Recommender:
     def with_predictions(self, pairs: DataFrame, tastes: Tastes) -> DataFrame:
         """The same for pairs that are known to be such and have their ``user_mean``; adds the tie breakers too."""
         movies = candidate_movies(self.store, Eligibility(None, None), self.model.movie_effect())
-        priced = movies.select("movie_id", *self.tie_breakers, "prior")
+        priced = stage(movies.select("movie_id", *self.tie_breakers, "prior"))
         prediction = self.profile_effect() + (F.col("prior") + self.gain * F.col("similarity"))
         return tastes.with_similarity(pairs, priced).withColumn("pred_rating", prediction)
 

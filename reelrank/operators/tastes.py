@@ -14,7 +14,7 @@ from reelrank.functions.ratings import NOISE, RANK_DECIMALS, steady_mean
 from reelrank.functions.sparse import VECTOR_SCHEMA, SparseRows, best_per_row
 from reelrank.operators.buckets import schema_of, slices, stacked
 from reelrank.operators.joins import lookup_join
-from reelrank.operators.movie_rows import MovieRows
+from reelrank.operators.movie_rows import MovieRows, with_movie_columns
 from reelrank.operators.text_features import TextFeatures
 from reelrank.operators.vectors import Centroids, vector_entries, with_centroid_similarity
 from reelrank.sources.scratch import stage
@@ -136,11 +136,12 @@ class Tastes:
         scored = with_centroid_similarity(
             asked.unionByName(self.profiles.ratings, allowMissingColumns=True),
             key,
-            movies.join(self.movies.table, "movie_id", "full"),
+            self.movies,
             sizes,
             lambda rows: rows.select(*asked.columns, preference),
         )
-        return scored.where("_is_pair").drop("_is_pair", "preference")
+        compared = with_movie_columns(scored.where("_is_pair").drop("_is_pair", "preference"), movies)
+        return compared.select(*pairs.columns, *movies.drop("movie_id").columns, "similarity")
 
     def staged(self) -> Tastes:
         """The same tastes, with the movies' vectors shared now for use in several places."""

@@ -169,15 +169,16 @@ def with_similarity(
 
 
 def with_centroid_similarity(
-    rows: DataFrame, key: str, movies: DataFrame, sizes: DataFrame, finish: Finish | None = None
+    rows: DataFrame, key: str, movies: DataFrame | MovieRows, sizes: DataFrame, finish: Finish | None = None
 ) -> DataFrame:
     """``with_similarity`` to the ``Centroids`` of the same rows, in one shuffle and without storing them."""
-    parts = divide_by_heat(rows, key, sizes, finish)
+    movies = movies if isinstance(movies, MovieRows) else MovieRows(movies)
+    parts, table = divide_by_heat(rows, key, sizes, finish), movies.table
     function = partial(_bucket_centroid_similarity, key=key)
-    result = parts.apply(MovieRows(movies), function, _similarity_schema(parts.ordinary, movies))
+    result = parts.apply(movies, function, _similarity_schema(parts.ordinary, table))
     if parts.hot is None:
         return result
-    return result.unionByName(_hot_similarity(parts.hot, key, _hot_centroids(parts.hot, [key], movies), movies))
+    return result.unionByName(_hot_similarity(parts.hot, key, _hot_centroids(parts.hot, [key], table), table))
 
 
 def with_movie_similarity(rows: DataFrame, other: str, movies: MovieRows) -> DataFrame:

@@ -403,3 +403,9 @@ def test_the_sums_sent_for_a_fit_do_not_grow_with_the_partitions(spark):
     movies = spark.range(1_000, numPartitions=4 * cores)
     n_piles, n_movies = ridge._added_up(movies, lambda pile: [np.array([1.0, len(pile)])], 2)
     assert n_piles <= cores and n_movies == 1_000
+
+
+def test_both_searches_of_a_refinement_and_its_proof_use_one_copy_of_the_vectors(spark, odd, vector_copies):
+    name = "refine_recommendations"
+    assert_same_rows(all_queries()[name](watched_session(spark, {}), odd.folder).toArrow(), odd.expected(name))
+    assert vector_copies == ["shared"]
