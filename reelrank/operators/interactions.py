@@ -65,10 +65,10 @@ def titled_votes(
 
 
 def training_votes(ratings: DataFrame, movies: DataFrame, minimum: int = MIN_ACTIVITY) -> DataFrame:
-    """The ``trainable`` ones of the ``active_votes``, with both checks on the movie done in one join."""
-    votes = keep_active(clean_votes(ratings), "user_id", minimum)
+    """The ``trainable`` ones of the ``active_votes``, with both checks on the movie done in one lookup."""
+    votes = keep_active(clean_votes(ratings), "user_id", minimum, reused=False)
     wanted = stage(_active_keys(votes, "movie_id", minimum).join(movies, "movie_id", "semi"))
-    return lookup_join(votes.dropna(subset="rating"), wanted, "movie_id", "semi", reused=True).select(votes.columns)
+    return filter_by_ids(votes.dropna(subset="rating"), wanted, reused=True)
 
 
 def activity_core(

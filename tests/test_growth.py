@@ -409,3 +409,9 @@ def test_both_searches_of_a_refinement_and_its_proof_use_one_copy_of_the_vectors
     name = "refine_recommendations"
     assert_same_rows(all_queries()[name](watched_session(spark, {}), odd.folder).toArrow(), odd.expected(name))
     assert vector_copies == ["shared"]
+
+
+def test_calibration_stores_the_training_votes_once(without_broadcasts, odd, stored):
+    name = "prediction_calibration"
+    assert_same_rows(all_queries()[name](without_broadcasts, odd.folder).toArrow(), odd.expected(name))
+    assert sum("rating" in table.columns for table in stored) == 1
